@@ -1,0 +1,34 @@
+"""What the jobs compute, stated a second time in plain DuckDB SQL so that tests can compare the two.
+
+Each file in `sql/` is one SELECT over the input tables. It may build on other files, which it names
+in a line `-- uses: a, b`.
+"""
+
+from __future__ import annotations
+
+import re
+from importlib import resources
+
+_FOLDER = resources.files(__package__).joinpath("sql")
+_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+
+
+def _gather(name: str, texts: dict[str, str]) -> dict[str, str]:
+    if name not in texts:
+        text = _FOLDER.joinpath(f"{name}.sql").read_text(encoding="utf-8")
+        for line in _USES.findall(text):
+            for used in line.split(", "):
+                _gather(used, texts)
+        texts[name] = text
+    return texts
+
+
+def has_statement(name: str) -> bool:
+    """Whether the result of this name is stated in SQL."""
+    return _FOLDER.joinpath(f"{name}.sql").is_file()
+
+
+def statement(name: str) -> str:
+    """One self-contained query for the result of this name."""
+    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{text})" for step, text in _gather(name, {}).items())
+    return f"WITH {steps}\nSELECT * FROM {name}"

@@ -1,0 +1,149 @@
+"""Parquet results that can be replaced or upserted without ever being seen half-written.
+
+Overwriting a Parquet folder destroys the old rows before the new ones exist, and cannot read what
+it replaces. Here every write goes to a new numbered folder, `<table>/v000001` and so on, and counts
+only once its manifest is there. A stopped job leaves the last complete version in force. A table
+has one writer at a time.
+"""
+
+from __future__ import annotations
+
+import json
+import logging
+import re
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from wardline.functions.flags import quoted
+from wardline.sources.files import StoragePath
+from wardline.sources.workspace import side_by_side
+
+log = logging.getLogger(__name__)
+
+# Upserts write only the changed rows. After this many, the table is written whole again.
+MAX_PENDING_UPSERTS = 8
+
+_VERSION = re.compile(r"v(\d+)")
+
+
+@dataclass(frozen=True)
+class _Manifest:
+    schema: dict
+    keys: list[str]
+    whole: int
+    upserts: list[int]
+    note: str | None
+
+
+class SavedTable:
+    """A table in the folder `path`. Upserts need its unique non-null `keys`."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()):
+        self.spark = spark
+        self.path = path
+        self.keys = list(keys)
+        self._own_versions: list[int] = []
+
+    def exists(self) -> bool:
+        """Whether a complete version has been saved."""
+        return self._latest() is not None
+
+    @property
+    def note(self) -> str | None:
+        """What the writer recorded about the origin of the rows, if anything."""
+        manifest = self._latest()
+        return manifest and manifest.note
+
+    @property
+    def version(self) -> int:
+        """A number that grows with every write."""
+        manifest = self._required()
+        return max([manifest.whole, *manifest.upserts])
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        manifest = self._required()
+        schema = StructType.fromJson(manifest.schema)
+        rows = self.spark.read.schema(schema).parquet(self._folder(manifest.whole))
+        if manifest.upserts:
+            marked = StructType.fromJson(manifest.schema).add("_version", "long").add("_removed", "boolean")
+            changes = self.spark.read.schema(marked).parquet(*map(self._folder, manifest.upserts))
+            newest = F.max("_version").over(Window.partitionBy(*manifest.keys))
+            current = changes.withColumn("_newest", newest).where("_version = _newest AND NOT _removed")
+            untouched = rows.join(changes, manifest.keys, "left_anti")
+            rows = untouched.unionByName(current.drop("_version", "_newest", "_removed"))
+        return rows.select(*map(quoted, schema.names))
+
+    def replace(self, rows: DataFrame, note: str | None = None, partition_by: Sequence[str] = ()) -> SavedTable:
+        """Make `rows` the whole content of the table."""
+        previous = self._latest()
+        version = self._write(rows, partition_by)
+        self._commit(version, _Manifest(rows.schema.jsonValue(), self.keys, version, [], note))
+        if previous:
+            self._discard_own_versions(before=previous.whole)
+        return self
+
+    def upsert(self, rows: DataFrame, removed: Column | bool = False) -> SavedTable:
+        """Insert or overwrite `rows` by key, and delete the keys of those for which `removed` holds."""
+        if not self.keys:
+            raise ValueError("an upsert needs the table's keys")
+        manifest = self._required()
+        columns = map(quoted, StructType.fromJson(manifest.schema).names)
+        marks = F.lit(self._next_version()).cast("long").alias("_version"), F.lit(removed).alias("_removed")
+        version = self._write(rows.select(*columns, *marks))
+        upserts = [*manifest.upserts, version]
+        self._commit(version, _Manifest(manifest.schema, self.keys, manifest.whole, upserts, manifest.note))
+        return self.replace(self.read(), manifest.note) if len(upserts) >= MAX_PENDING_UPSERTS else self
+
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/v{version:06d}"
+
+    def _manifest_file(self, version: int) -> StoragePath:
+        return StoragePath(self.spark, f"{self._folder(version)}/_manifest.json")
+
+    def _versions(self) -> list[int]:
+        names = StoragePath(self.spark, self.path).names()
+        return sorted(int(match[1]) for match in map(_VERSION.fullmatch, names) if match)
+
+    def _next_version(self) -> int:
+        return max(self._versions(), default=0) + 1
+
+    def _latest(self) -> _Manifest | None:
+        for version in reversed(self._versions()):
+            file = self._manifest_file(version)
+            if file.exists():
+                return _Manifest(**json.loads(file.read_text()))
+        return None
+
+    def _required(self) -> _Manifest:
+        manifest = self._latest()
+        if manifest is None:
+            raise FileNotFoundError(f"no complete table has been saved in {self.path}")
+        return manifest
+
+    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
+        version = self._next_version()
+        rows.write.partitionBy(*partition_by).parquet(self._folder(version))
+        self._own_versions.append(version)
+        return version
+
+    def _commit(self, version: int, manifest: _Manifest) -> None:
+        self._manifest_file(version).create_text(json.dumps(asdict(manifest)))
+        log.info("saved %s", self._folder(version))
+
+    def _discard_own_versions(self, before: int) -> None:
+        """Keep a long-running writer from piling up copies. Folders of other runs are never touched."""
+        while self._own_versions and self._own_versions[0] < before:
+            StoragePath(self.spark, self._folder(self._own_versions.pop(0))).remove()
+
+
+def save_all(results: Mapping[str, DataFrame], folder: str) -> dict[str, SavedTable]:
+    """Save each result in the subfolder of its name."""
+    spark = next(iter(results.values())).sparkSession
+    writes = {name: partial(SavedTable(spark, f"{folder}/{name}").replace, rows) for name, rows in results.items()}
+    return side_by_side(spark, writes)
