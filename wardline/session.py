@@ -11,6 +11,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Spark then discards a checkpoint once no DataFrame points to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The jobs share most of their stages, so compiled code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Without the web page, nobody reads the long form of the plans that Spark writes up for it.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
