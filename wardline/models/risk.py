@@ -1,73 +1,101 @@
-"""A mortality risk learned from all history codes, by ridge logistic regression in MLlib."""
+"""A mortality risk learned from all history codes, by ridge logistic regression in MLlib.
+
+The model is a plain table of `(kind, feature, log_odds)` rows, which a clinician can read and any
+SQL engine can apply.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.flags import as_flag
 from wardline.operators.diagnoses import code_stem
+from wardline.operators.joins import lookup_join
+from wardline.sources.literals import literal_frame
+from wardline.sources.workspace import materialize
 
-# Codes are hashed into this many features, which also bounds the list that any patient can have.
-CODE_BUCKETS = 2**15
 # The ridge penalty is a normal prior with this deviation on each code's log odds ratio. Its pull
 # fades as the cohort grows, so it needs no tuning to the cohort's size.
-CODE_EFFECT_SD = 0.15
+CODE_EFFECT_SD = 0.1
+# Under that prior a rarer code would get next to no weight of its own. It still counts through its stem.
+MIN_CARRIERS = 20
 # Age, gender and intensive care are scaled up by this factor, which widens their prior as much.
-CLINICAL_SCALE = 5.0
+CLINICAL_SCALE = 20.0
 # Any other age is taken for a wrong birth date.
 PLAUSIBLE_AGES = (0, 110)
-TYPICAL_AGE, AGE_UNIT = 75, 20
+TYPICAL_AGE = 75
+
+_ICD_SHAPE = r"\A[A-Z][0-9]{2,4}\z"
+_IRREGULAR_CODE_BUCKETS = 4096
+_MODEL_SCHEMA = "kind string, feature string, log_odds double"
+
+
+def _token(code: Column) -> Column:
+    bucket = F.concat(F.lit("#"), F.pmod(F.xxhash64(code), F.lit(_IRREGULAR_CODE_BUCKETS)))
+    return F.when(code.rlike(_ICD_SHAPE), code).otherwise(bucket)
+
 
+def with_code_features(patients: DataFrame, codes: DataFrame) -> DataFrame:
+    """Add `codes`: each patient's `concept_code` values, and their stems in the form 'I50*'.
 
-def with_code_buckets(patients: DataFrame, codes: DataFrame) -> DataFrame:
-    """Add `code_buckets`: the hashed `concept_code` values of each patient, and their stems."""
-    hashes = F.array(F.xxhash64("concept_code"), F.xxhash64(code_stem(), F.lit("stem")))
-    buckets = (
-        codes.select("patient_id", F.explode(hashes).alias("hash"))
-        .groupBy("patient_id")
-        .agg(F.collect_set(F.pmod("hash", F.lit(CODE_BUCKETS * 32)).cast("int")).alias("code_buckets"))
-    )
-    return patients.join(buckets, "patient_id", "left").withColumn("code_buckets", F.coalesce("code_buckets", F.array()))
+    Texts that are not shaped like ICD-10 codes are hashed into a fixed number of buckets, so no
+    patient's list can outgrow the code system.
+    """
+    tokens = F.array(_token(F.col("concept_code")), F.concat(_token(code_stem()), F.lit("*")))
+    lists = codes.select("patient_id", F.explode(tokens)).groupBy("patient_id").agg(F.collect_set("col").alias("codes"))
+    return patients.join(lists, "patient_id", "left").withColumn("codes", F.coalesce("codes", F.array()))
 
 
 def _clinical_features() -> dict[str, Column]:
     age, gender = F.col("age_at_admission"), F.col("gender")
     plausible = age.between(*PLAUSIBLE_AGES)
-    features = {
-        "feature_age": F.when(plausible, (age - TYPICAL_AGE) / AGE_UNIT).otherwise(0),
-        "feature_age_unknown": 1 - as_flag(plausible),
-        "feature_gender": (as_flag(gender == "M") - as_flag(gender == "F")) / 2,
-        "feature_icu": F.col("icu_stay_flag"),
+    return {
+        "decades_over_typical_age": F.when(plausible, (age - TYPICAL_AGE) / 10).otherwise(0),
+        "age_unknown": 1 - as_flag(plausible),
+        "male": as_flag(gender == "M"),
+        "female": as_flag(gender == "F"),
+        "intensive_care": F.col("icu_stay_flag"),
     }
-    return {name: value * CLINICAL_SCALE for name, value in features.items()}
 
 
-def fit_risk_model(patients: DataFrame) -> PipelineModel:
-    """Learn `event` from age, gender, intensive care and `code_buckets`."""
+def fit_risk_model(patients: DataFrame) -> DataFrame:
+    """Learn `event` from age, gender, intensive care and `codes`. Without patients, the model is empty."""
     size = patients.count()
     if not size:
-        raise ValueError("there are no patients to learn from")
-    clinical = _clinical_features()
-    stages = [
-        HashingTF(inputCol="code_buckets", outputCol="feature_codes", numFeatures=CODE_BUCKETS, binary=True),
-        VectorAssembler(inputCols=[*clinical, "feature_codes"], outputCol="features"),
-        LogisticRegression(labelCol="event", regParam=1 / (size * CODE_EFFECT_SD**2), standardization=False),
+        return literal_frame(patients.sparkSession, [], _MODEL_SCHEMA)
+    clinical = {name: value * CLINICAL_SCALE for name, value in _clinical_features().items()}
+    encoder = CountVectorizer(inputCol="codes", outputCol="code_vector", minDF=MIN_CARRIERS).fit(patients)
+    assembler = VectorAssembler(inputCols=[*clinical, *(["code_vector"] if encoder.vocabulary else [])], outputCol="features")
+    examples = materialize(assembler.transform(encoder.transform(patients.withColumns(clinical))).select("event", "features"))
+    penalty = 1 / (size * CODE_EFFECT_SD**2)
+    fit = LogisticRegression(labelCol="event", regParam=penalty, standardization=False, tol=1e-4).fit(examples)
+    features = [*(("clinical", name) for name in clinical), *(("code", code) for code in encoder.vocabulary)]
+    rows = [
+        (kind, feature, weight * (CLINICAL_SCALE if kind == "clinical" else 1))
+        for (kind, feature), weight in zip(features, fit.coefficients.toArray())
     ]
-    return Pipeline(stages=stages).fit(patients.withColumns(clinical))
+    return literal_frame(patients.sparkSession, [("clinical", "intercept", fit.intercept), *rows], _MODEL_SCHEMA)
 
 
-def with_risk(patients: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add `risk`, the predicted probability of `event` 1."""
-    scored = model.transform(patients.withColumns(_clinical_features()))
-    return scored.select(*patients.columns, vector_to_array(F.col("probability"))[1].alias("risk"))
+def with_risk(patients: DataFrame, model: DataFrame) -> DataFrame:
+    """Replace `codes` by `risk`, the predicted probability of `event` 1. Unseen codes count for nothing."""
+    values = {"intercept": F.lit(1), **_clinical_features()}
+    clinical = sorted(model.where("kind = 'clinical'").select("feature", "log_odds").collect())
+    # Decimals add up to the same total in any order, so equal patients get exactly equal risks.
+    code_weights = model.where("kind = 'code'").select("feature", F.col("log_odds").cast("decimal(18, 14)"))
+    columns = [name for name in patients.columns if name != "codes"]
+    carried = lookup_join(patients.withColumn("feature", F.explode_outer("codes")), code_weights, ["feature"], "left")
+    from_codes = F.coalesce(F.sum("log_odds").cast("double"), F.lit(0.0))
+    log_odds = sum((values[feature] * weight for feature, weight in clinical), from_codes)
+    return carried.groupBy(*columns).agg((1 / (1 + F.exp(-log_odds))).alias("risk"))
 
 
-def area_under_roc(scored: DataFrame) -> float:
-    """The chance that a death has a higher `risk` than a survivor, a tie counting half."""
-    return BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="event", numBins=0).evaluate(scored)
+def area_under_roc(scored: DataFrame) -> float | None:
+    """The chance that a death has a higher `risk` than a survivor, a tie counting half; None without both."""
+    (comparable,) = scored.agg(F.min("event") < F.max("event")).first()
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="event", numBins=0)
+    return evaluator.evaluate(scored) if comparable else None

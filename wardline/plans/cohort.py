@@ -31,10 +31,11 @@ DEMOGRAPHIC_COLUMNS = ("gender", "birth_date", "death_date", "last_seen_date", "
 CHARLSON_COLUMNS = ("categories", "charlson_score", "charlson_alt_score")
 FRAILTY_COLUMNS = ("stems", "hfrs_score")
 
-_SCORES = (
-    (CHARLSON_COLUMNS, "charlson_map", scores.CharlsonIndex, scores.charlson_from_codes),
-    (FRAILTY_COLUMNS, "frailty_map", scores.FrailtyScore, scores.frailty_from_codes),
-)
+# Per score table: the one-pass measure, and the join that takes over if the table is too large for it.
+_SCORES = {
+    "charlson_map": (scores.CharlsonIndex, scores.charlson_from_codes),
+    "frailty_map": (scores.FrailtyScore, scores.frailty_from_codes),
+}
 
 
 def patient_table_columns(diseases: Collection[str] = tuple(DISEASES)) -> list[str]:
@@ -65,24 +66,33 @@ def build_cohort(tables: Warehouse, columns: Sequence[str], diseases: Mapping[st
     """
     wanted = {*columns, *(CARDIOVASCULAR if "cv_history" in columns else ())}
     flags = {name: codes for name, codes in {**diseases, "coded_history": ANY_CODE}.items() if name in wanted}
-    cohort = _index_and_history(tables, wanted, flags)
-    if wanted.intersection(THERAPY_COLUMNS):
+    needed_for = {
+        "unit_mapping": ["icu_stay_flag"],
+        "document_data": [*flags, *CHARLSON_COLUMNS, *FRAILTY_COLUMNS],
+        "charlson_map": CHARLSON_COLUMNS,
+        "frailty_map": FRAILTY_COLUMNS,
+        "traitement": THERAPY_COLUMNS,
+        "patient": DEMOGRAPHIC_COLUMNS,
+    }
+    needed = tables.check("stay", *(table for table, served in needed_for.items() if wanted.intersection(served)))
+    cohort = _index_and_history(tables, needed, flags)
+    if "traitement" in needed:
         cohort = attach(cohort, patient_therapy(tables["traitement"]))
-    if wanted.intersection(DEMOGRAPHIC_COLUMNS):
+    if "patient" in needed:
         cohort = with_demographics(cohort, tables["patient"])
     return _select(cohort, columns)
 
 
-def _index_and_history(tables: Warehouse, wanted: set[str], diseases: Mapping[str, CodeSet]) -> DataFrame:
+def _index_and_history(tables: Warehouse, needed: Collection[str], diseases: Mapping[str, CodeSet]) -> DataFrame:
     measures, joined_scores = [DiseaseFlags(diseases)] if diseases else [], []
-    for columns, table, measure, from_codes in _SCORES:
-        if wanted.intersection(columns):
+    for table, (measure, from_codes) in _SCORES.items():
+        if table in needed:
             rows = scores.load_score_table(tables[table])
             if rows is None:
                 joined_scores.append(from_codes(history_codes_of(tables), tables[table]))
             else:
                 measures.append(measure(rows))
-    stays = stays_of(tables, icu="icu_stay_flag" in wanted)
+    stays = stays_of(tables, icu="unit_mapping" in needed)
     if measures:
         profile = HistoryProfile(*measures)
         cohort = profile.cohort(profile.summarize(profile.evidence(stays, diagnosis_facts(tables["document_data"]))))

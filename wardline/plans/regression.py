@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import logging
-import uuid
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -155,20 +153,19 @@ def mortality_risk_model(
 ) -> DataFrame:
     """Learn the whole cohort's risk from all history codes, and test it on admissions from `test_from` on.
 
-    The model is saved, and everyone is scored from the saved copy. The table `evaluation` holds
-    that copy's path and its area under the ROC curve on the test patients.
+    The `model` is saved and everyone is scored from the saved copy. The area under the ROC curve
+    on the test patients is logged, and saved as `evaluation`.
     """
     cohort = valid(load_followup(spark, data_dir, ["age_at_admission", "gender", "icu_stay_flag"], patient_table))
     subset = F.when(F.col(ADMISSION) < F.lit(test_from).cast("timestamp_ntz"), "train").otherwise("test")
     codes = history_codes_of(Warehouse(spark, data_dir))
-    patients = materialize(risk.with_code_buckets(cohort.withColumn("subset", subset), codes))
+    patients = materialize(risk.with_code_features(cohort.withColumn("subset", subset), codes))
 
     folder = f"{output_folder(spark, output_dir)}/mortality_risk_model"
-    path = f"{folder}/model-{uuid.uuid4().hex}"
-    risk.fit_risk_model(patients.where("subset = 'train'")).save(path)
-    scored = risk.with_risk(patients, PipelineModel.load(path)).select("patient_id", "subset", "event", "risk")
+    model = SavedTable(spark, f"{folder}/model").replace(risk.fit_risk_model(patients.where("subset = 'train'")))
+    scored = materialize(risk.with_risk(patients, model.read()).select("patient_id", "subset", "event", "risk"))
 
     test_auc = risk.area_under_roc(scored.where("subset = 'test'"))
-    log.info("area under the ROC curve on the test patients: %.4f", test_auc)
-    SavedTable(spark, f"{folder}/evaluation").replace(literal_frame(spark, [(path, test_auc)], "model string, test_auc double"))
+    log.info("area under the ROC curve on the test patients: %s", test_auc)
+    SavedTable(spark, f"{folder}/evaluation").replace(literal_frame(spark, [(test_auc,)], "test_auc double"))
     return scored

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,7 @@ from wardline.presets.scores import PUBLISHED_SCORE_TABLES
 from wardline.sources.files import StoragePath
 from wardline.sources.literals import literal_frame
 from wardline.sources.schemas import SCHEMAS, conform
+from wardline.sources.workspace import side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +35,7 @@ class Warehouse:
 
     def check(self, *names: str) -> dict[str, DataFrame]:
         """Open the tables now, so that a bad schema stops a job before it has written anything."""
+        side_by_side(self.spark, {name: partial(self.__getitem__, name) for name in names if name not in self._tables})
         return {name: self[name] for name in names}
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
