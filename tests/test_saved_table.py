@@ -1,0 +1,60 @@
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+
+from tests.compare import assert_rows
+from wardline.sources import saved_table
+from wardline.sources.saved_table import SavedTable
+
+SCHEMA = "value string, id int"
+
+
+def versions(folder) -> list[str]:
+    return sorted(path.name for path in folder.iterdir())
+
+
+def test_an_unsaved_table_cannot_be_read(spark, tmp_path):
+    table = SavedTable(spark, str(tmp_path / "nothing"))
+    assert not table.exists()
+    with pytest.raises(FileNotFoundError):
+        table.read()
+
+
+def test_a_table_can_be_replaced_from_its_own_rows(spark, frame, tmp_path):
+    table = SavedTable(spark, str(tmp_path)).replace(frame([("a", 1)], SCHEMA), note="first")
+    table.replace(table.read().withColumn("id", F.col("id") + 1))
+    assert_rows(table.read(), [("a", 2)])
+    assert (table.version, table.note) == (2, None)
+
+
+def test_a_failed_write_leaves_the_last_version_in_force(spark, frame, tmp_path):
+    table = SavedTable(spark, str(tmp_path)).replace(frame([("a", 1)], SCHEMA))
+    with pytest.raises(PySparkException):
+        table.replace(spark.range(3).selectExpr("if(id = 2, raise_error('lost'), 'b') AS value", "int(id)"))
+    assert_rows(table.read(), [("a", 1)])
+
+
+def test_files_without_a_manifest_do_not_count(spark, frame, tmp_path):
+    frame([("half", 1)], SCHEMA).write.parquet(str(tmp_path / "v000001"))
+    table = SavedTable(spark, str(tmp_path))
+    assert not table.exists()
+    assert_rows(table.replace(frame([("whole", 1)], SCHEMA)).read(), [("whole", 1)])
+
+
+def test_upserts_and_removals_survive_compaction(spark, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr(saved_table, "MAX_PENDING_UPSERTS", 3)
+    expected = {1: "a", 2: "b", 3: "c"}
+    table = SavedTable(spark, str(tmp_path), ["id"]).replace(frame(zip(expected.values(), expected), SCHEMA), "kept")
+    for changes in ({1: "x", 4: None}, {1: "gone", 2: "gone"}, {1: "back"}, {}, {3: "gone", 9: "gone"}):
+        table.upsert(frame(zip(changes.values(), changes), SCHEMA), removed=F.col("value") == "gone")
+        expected = {key: value for key, value in (expected | changes).items() if value != "gone"}
+        assert_rows(SavedTable(spark, str(tmp_path)).read(), zip(expected.values(), expected))
+    assert table.note == "kept"
+
+
+def test_a_writer_discards_only_its_own_superseded_versions(spark, frame, tmp_path):
+    SavedTable(spark, str(tmp_path)).replace(frame([("earlier run", 0)], SCHEMA))
+    table = SavedTable(spark, str(tmp_path))
+    for number in range(4):
+        table.replace(frame([("this run", number)], SCHEMA))
+    assert versions(tmp_path) == ["v000001", "v000004", "v000005"]

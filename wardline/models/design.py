@@ -65,7 +65,7 @@ class Design:
             self.populations[model] = Population(patients, events, np.array(centre), np.array(spread))
             size += count
         if size <= CELLS_PER_TASK:
-            self.cells = stored.coalesce(1)
+            self.cells = stored.coalesce(1).sortWithinPartitions(*stored.columns)
         else:
             # Ranges keep a key's cells together, so a task's sums are few; term values split a crowded key.
             self.cells = materialize(stored.repartitionByRange(math.ceil(size / CELLS_PER_TASK), *stored.columns))

@@ -33,6 +33,13 @@ def with_demographics(cohort: DataFrame, patients: DataFrame) -> DataFrame:
     )
 
 
+def outdated_demographics(cohort: DataFrame, patients: DataFrame) -> DataFrame:
+    """The `patient_id` of the cohort rows whose gender, birth or death is no longer that in `patients`."""
+    person = F.struct("gender", "birth_date", "death_date")
+    compared = with_demographics(cohort.select("patient_id", ADMISSION, person.alias("saved")), patients)
+    return compared.where(F.col("saved") != person).select("patient_id")
+
+
 def unversioned(patients: DataFrame) -> DataFrame:
     """Give rows the null version, which every update supersedes."""
     return patients.withColumns({"extracted_at": F.lit(None).cast("timestamp_ntz"), "update_id": F.lit(None).cast("long")})

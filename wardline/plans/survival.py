@@ -76,13 +76,13 @@ def chi_square_test(spark: SparkSession, data_dir: str, *, patient_table: str |
 def logrank_two_sample(spark: SparkSession, data_dir: str, *, patient_table: str | None = None) -> DataFrame:
     """The log-rank test of survival with against without intensive care, and its verdict."""
     events = _events(spark, data_dir, patient_table, ["icu_stay_flag"])
-    return logrank.with_verdict(logrank.two_sample(events, F.col("icu_stay_flag") == 1)).drop("patients", "strata")
+    return logrank.with_verdict(logrank.two_sample(events, F.col("icu_stay_flag") == 1))
 
 
 def logrank_stratified(spark: SparkSession, data_dir: str, *, patient_table: str | None = None) -> DataFrame:
     """The intensive-care test within centres, so that differences between centres do not confound it."""
     events = _events(spark, data_dir, patient_table, ["centre", "icu_stay_flag"])
-    return logrank.two_sample(events, F.col("icu_stay_flag") == 1, strata=["centre"]).drop("patients")
+    return logrank.two_sample(events, F.col("icu_stay_flag") == 1, strata=["centre"])
 
 
 def logrank_k_sample(spark: SparkSession, data_dir: str, *, patient_table: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from wardline.functions.flags import quoted
 from wardline.operators import scores
 from wardline.operators.changes import accumulate, replace_patients, rows_of_patients
 from wardline.operators.comorbidities import DiseaseFlags
-from wardline.operators.demographics import newer_versions, unversioned, with_demographics
+from wardline.operators.demographics import newer_versions, outdated_demographics, unversioned, with_demographics
 from wardline.operators.diagnoses import diagnosis_facts
 from wardline.operators.history import HistoryProfile
 from wardline.operators.hospitalizations import HOSPITALIZATION_KEY
@@ -60,7 +60,7 @@ def refresh_patient_table(delivery: Warehouse, output_dir: str, diseases: Mappin
 
     The delivery's `stay`, `document_data` and `traitement` hold the new rows; its other tables are
     whole. Earlier deliveries are never read again: a summary per hospitalisation and per patient is
-    kept beside the table, and only the patients whom the delivery concerns are worked out anew.
+    kept beside the table, and only patients with new rows or changed demographics are worked out anew.
     Returns the whole table, with the `merge_action` that this delivery caused.
     """
     delivery.check(*CLINICAL_TABLES)
@@ -76,7 +76,10 @@ def refresh_patient_table(delivery: Warehouse, output_dir: str, diseases: Mappin
     new_hospitalizations = accumulate(hospitalizations, profile.summarize(evidence), profile.summarize, definitions)
     new_drugs = accumulate(drugs, ever_mentioned(flag_mentions(delivery["traitement"])), ever_mentioned)
 
-    concerned = materialize(new_hospitalizations.select("patient_id").union(new_drugs.select("patient_id")).distinct())
+    concerned = new_hospitalizations.select("patient_id").union(new_drugs.select("patient_id"))
+    if table.exists():
+        concerned = concerned.union(outdated_demographics(table.read(), delivery["patient"]))
+    concerned = materialize(concerned.distinct())
     rows = attach(profile.cohort(rows_of_patients(hospitalizations, concerned)), drugs.read())
     rows = with_demographics(rows.withColumn("omt_score", therapy_score()), delivery["patient"])
     rows = rows.select("patient_id", *map(quoted, patient_table_columns(diseases)))

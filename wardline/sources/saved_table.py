@@ -94,7 +94,7 @@ class SavedTable:
             raise ValueError("an upsert needs the table's keys")
         manifest = self._required()
         columns = map(quoted, StructType.fromJson(manifest.schema).names)
-        marks = F.lit(self._next_version()).cast("long").alias("_version"), F.lit(removed).alias("_removed")
+        marks = F.lit(self._next_version()).cast("long").alias("_version"), F.lit(removed).eqNullSafe(True).alias("_removed")
         version = self._write(rows.select(*columns, *marks))
         upserts = [*manifest.upserts, version]
         self._commit(version, _Manifest(manifest.schema, self.keys, manifest.whole, upserts, manifest.note))

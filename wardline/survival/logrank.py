@@ -31,12 +31,18 @@ def with_verdict(test: DataFrame, level: float = 0.05) -> DataFrame:
     return test.withColumn("significant", F.col("p_value") < level)
 
 
-def two_sample(events: DataFrame, exposed: Column, strata: Sequence[str] = (), by: Sequence[str] = ()) -> DataFrame:
-    """Test the `exposed` rows against the others: one row, or one for each group of `by`.
+def two_sample(events: DataFrame, exposed: Column, strata: Sequence[str] = ()) -> DataFrame:
+    """Test the `exposed` rows against the others; `observed`, `expected` and `variance` are of their deaths.
 
-    Patients are compared only within their stratum. `observed`, `expected` and `variance` are
-    those of the deaths among the exposed.
+    With `strata`, patients are compared only within their stratum, and the strata are counted.
     """
+    test = _two_sample_tests(events, exposed, strata=strata).drop("patients")
+    return test if strata else test.drop("strata")
+
+
+def _two_sample_tests(
+    events: DataFrame, exposed: Column, strata: Sequence[str] = (), by: Sequence[str] = ()
+) -> DataFrame:
     within = [*by, *strata]
     days = events.groupBy(*within, "time_days").agg(
         F.sum("events").alias("events"),
@@ -124,7 +130,7 @@ def pairwise(events: DataFrame, group: str, levels: Sequence | None = None) -> D
     )
     contrast = Window.partitionBy("low", "high")
     occupied = contrasts.withColumn("both", F.min(level).over(contrast) < F.max(level).over(contrast)).where("both")
-    tests = two_sample(occupied, level == F.col("high"), by=["low", "high"])
+    tests = _two_sample_tests(occupied, level == F.col("high"), by=["low", "high"])
     adjusted = F.least(F.col("p_value") * F.count("*").over(Window.partitionBy()), F.lit(1.0))
     return tests.select("low", "high", "patients", "statistic", "p_value", adjusted.alias("adjusted_p"))
 
