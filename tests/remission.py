@@ -6,6 +6,8 @@ _WEEKS = {
 }
 
 REMISSION = [
-    (placebo, int(week.rstrip("+")), int("+" not in week)) for placebo, weeks in _WEEKS.items() for week in weeks.split()
+    (placebo, int(week.rstrip("+")), int("+" not in week))
+    for placebo, weeks in _WEEKS.items()
+    for week in weeks.split()
 ]
 REMISSION_SCHEMA = "arm int, time_days int, event int"

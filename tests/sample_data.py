@@ -78,7 +78,13 @@ _TEN_DRUGS = {
     "P010": "C01BD01",
 }
 
-_WARDS = {"101": "Cardiologie", "102": "Urgences", "103": "Pneumologie", "104": "Médecine interne", "105": "Réanimation"}
+_WARDS = {
+    "101": "Cardiologie",
+    "102": "Urgences",
+    "103": "Pneumologie",
+    "104": "Médecine interne",
+    "105": "Réanimation",
+}
 
 
 def ten_patients() -> Tables:
@@ -94,19 +100,21 @@ def ten_patients() -> Tables:
         details = {"hosp_admission_datetime": datetime.fromisoformat(admitted), "inclusion_flag": int(flag)}
         stays += [{**key, **details, "unit_code": ward} for ward in wards.split(",")]
         facts += [{**key, "terminology_code": "CIM-10", "concept_code": code} for code in codes]
-    units = [(centre, code, f"{name} {centre}", name) for centre in set(centres.values()) for code, name in _WARDS.items()]
+    towns = sorted(set(centres.values()))
+    units = [(town, code, f"{name} {town}", name) for town in towns for code, name in _WARDS.items()]
+    mentions = [{"patient_id": who, "code_atc": code} for who, codes in _TEN_DRUGS.items() for code in codes.split()]
     return {
         "patient": _rows("patient", patients),
         "stay": stays,
         "unit_mapping": _rows("unit_mapping", units),
         "document_data": facts,
-        "traitement": [{"patient_id": who, "code_atc": code} for who, codes in _TEN_DRUGS.items() for code in codes.split()],
+        "traitement": mentions,
     }
 
 
 _CENTRES = ["nord", "île d'or", "007", ""]
 _UNITS = [
-    ("1", "RÉA  polyvalente", None),
+    ("1", "RÉA\u00a0 polyvalente", None),
     ("1", "Cardiologie", "Médecine"),
     ("2", None, "soins\tintensifs"),
     ("3", "USC", "Néonatologie"),
@@ -132,9 +140,10 @@ _CHARLSON = [
     ("K70", "mild_liver", 1, 1, "infarction"),
     ("K72", "severe_liver", 4, 3, "mild_liver"),
 ]
-_FRAILTY = {"I69": "3.7", "N18": "1.4", "F00": "7.1", "R2": "0.1", "C3": "0.2", "I500": "9.9", "Z95": "0.0", "B20": "-0.3"}
+_FRAILTY_TENTHS = {"I69": 37, "N18": 14, "F00": 71, "R2": 1, "C3": 2, "I500": 99, "Z95": 0, "B20": -3}
 _DICTIONARIES = [
-    ("cardiac", '{"A": {"I48": "x"}, "B.1": {"I21": "old", "": "", "I21": "new"}, "A": {"I500": "\\u00e9", "I21": ""}, "C": {}}'),
+    ("repeated_code", '{"B.1": {"I21": "old", "": "", "I21": "new"}, "C": {}}'),
+    ("repeated_disease", '{"A": {"I48": "x"}, "B": {"I21": "y"}, "A": {"I500": "\\u00e9", "I21": ""}}'),
     ("cut_off", '{"A": {"I48": "x"}, "B": {"I2'),
 ]
 
@@ -209,7 +218,7 @@ def awkward_tables(patients: int = 120, seed: int = 1) -> Tables:
             )
     tables["unit_mapping"] = _rows("unit_mapping", [(centre, *unit) for centre in _CENTRES[:3] for unit in _UNITS])
     tables["charlson_map"] = _rows("charlson_map", _CHARLSON)
-    tables["frailty_map"] = _rows("frailty_map", [(stem, Decimal(weight)) for stem, weight in _FRAILTY.items()])
+    tables["frailty_map"] = [{"code_stem": stem, "weight": Decimal(n) / 10} for stem, n in _FRAILTY_TENTHS.items()]
     tables["code_dictionary"] = _rows("code_dictionary", _DICTIONARIES)
     for rows in tables.values():
         draw.shuffle(rows)

@@ -48,7 +48,8 @@ def test_history_may_follow_the_index_unless_told_otherwise(frame, before_index,
 
 def test_therapy_score(frame):
     drugs = {"acei and arb": ["C09AA05", "C09DX01"], "arni": ["C09DX04"], "lower case": ["c07ab02"], "uncoded": [None]}
-    mentions = frame([(who, code) for who, codes in drugs.items() for code in codes], "patient_id string, code_atc string")
+    rows = [(who, code) for who, codes in drugs.items() for code in codes]
+    mentions = frame(rows, "patient_id string, code_atc string")
     assert_rows(patient_therapy(mentions).select("patient_id", "omt_score"), zip(drugs, [1, 0, 1, 0]))
 
 
@@ -85,7 +86,7 @@ def test_followup_rules_at_their_edges(frame):
     )
     assert_rows(
         followup.under_every_rule(patients).select("patient_id", "followup_rule", "time_days", "event"),
-        [(str(case), rule, *result) for case, results in cases.items() for rule, result in zip(followup.RULES, results)],
+        [(str(case), rule, *result) for case in cases for rule, result in zip(followup.RULES, cases[case])],
     )
 
 
@@ -103,7 +104,12 @@ def both_forms(frame, codes: dict[str, list[str]], table: str, rows: list[tuple]
 
 
 def test_a_severe_category_cancels_the_mild_one(frame):
-    codes = {"diabetes": ["E119", "E112"], "cancer": ["C349", "C780"], "liver": ["K703", "K721"], "twice": ["I21", "I22"]}
+    codes = {
+        "diabetes": ["E119", "E112"],
+        "cancer": ["C349", "C780"],
+        "liver": ["K703", "K721"],
+        "twice": ["I21", "I22"],
+    }
     for result in both_forms(frame, codes, "charlson_map", PUBLISHED_SCORE_TABLES["charlson_map"]):
         assert_rows(result, [("diabetes", 1, 2, 1), ("cancer", 1, 6, 6), ("liver", 1, 3, 4), ("twice", 1, 1, 0)])
 

@@ -52,7 +52,8 @@ def test_histogram_edges(frame):
 
 def test_numbers_sort_as_numbers_and_text_as_text(frame):
     rows = frame([(10, "10"), (9, "9"), (9, None)], "number int, text string")
-    expected = [("number", 1, "9", 2), ("number", 2, "10", 1), ("text", 0, None, 1), ("text", 1, "10", 1), ("text", 2, "9", 1)]
+    expected = [("number", 1, "9", 2), ("number", 2, "10", 1)]
+    expected += [("text", 0, None, 1), ("text", 1, "10", 1), ("text", 2, "9", 1)]
     assert_rows(descriptive.level_counts(rows, ["number", "text"]), expected)
 
 

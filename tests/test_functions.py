@@ -22,9 +22,9 @@ def values(rows, column) -> list:
 def test_normalize_text(frame):
     cases = {
         None: "",
-        "  RÉA   Médicale\t\n": "rea medicale",
+        "  RÉA\u00a0\u202f Médicale\t\n": "rea medicale",
         "ÈÊËÀÂÇÏÎÔÙÛ": "eeeaaciiouu",
-        "Cœur ü réa": "cœur ü réa",
+        "Cœur ü re\u0301a": "cœur ü re\u0301a",
     }
     assert values(frame([(text,) for text in cases], "text string"), normalize_text(F.col("text"))) == [*cases.values()]
 
@@ -33,12 +33,12 @@ def test_intensive_care_wards(frame):
     cases = {
         ("RÉA polyvalente", None): 1,
         (None, "USIC"): 1,
-        ("Soins  intensifs", ""): 1,
+        ("Soins\u00a0 intensifs", ""): 1,
         ("rea-chir", "Orthopédie"): 1,
         ("x" * 30_000 + " usc", None): 1,
         ("Réadaptation", None): 0,
         ("rea_med", "usc2"): 0,
-        ("usí", "œusi"): 0,
+        ("usi\u0301", "œusi"): 0,
         ("Soins", "intensifs"): 0,
         ("Réanimation pédiatrique", None): 0,
         ("USC", "Néonatologie"): 0,
@@ -58,7 +58,12 @@ def test_whole_days_truncate_toward_zero(frame, cases):
 
 
 def test_age_counts_years_of_365_and_a_quarter_days(frame):
-    cases = {datetime(2002, 1, 1, 23): 0, datetime(2002, 1, 2): 1, datetime(2000, 12, 31, 1): 0, datetime(2000, 12, 31): -1}
+    cases = {
+        datetime(2002, 1, 1, 23): 0,
+        datetime(2002, 1, 2): 1,
+        datetime(2000, 12, 31, 1): 0,
+        datetime(2000, 12, 31): -1,
+    }
     moments = frame([(moment,) for moment in (*cases, None)], "moment timestamp_ntz")
     assert values(moments, age_in_years(F.lit(date(2001, 1, 1)), F.col("moment"))) == [*cases.values(), None]
 

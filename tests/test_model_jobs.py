@@ -3,6 +3,7 @@
 import math
 from collections import defaultdict
 from datetime import datetime
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -11,7 +12,7 @@ import pytest
 from tests import brute_force
 from tests.compare import assert_rows, run_sql
 from tests.sample_data import awkward_tables, write_tables
-from wardline.plans import cohort, diagnoses, regression
+from wardline.plans import diagnoses, regression
 from wardline.plans.statements import statement
 from wardline.sources.saved_table import SavedTable
 
@@ -58,7 +59,8 @@ def test_stratified_model(spark, medium_dir, everyone):
 
 
 def test_adjusted_model(spark, medium_dir, complete):
-    assert_rows(regression.cox_adjusted(spark, medium_dir), summary(ADJUSTED, brute_force.cox(*arrays(complete, ADJUSTED))))
+    expected = summary(ADJUSTED, brute_force.cox(*arrays(complete, ADJUSTED)))
+    assert_rows(regression.cox_adjusted(spark, medium_dir), expected)
 
 
 def test_fit_statistics(spark, medium_dir, everyone):
@@ -75,9 +77,13 @@ def test_fit_statistics(spark, medium_dir, everyone):
 def test_proportional_hazards_check(spark, medium_dir, everyone):
     time, event, x = arrays(cardiovascular(everyone), THERAPY)
     beta = np.append(brute_force.cox(time, event, x)[0], 0)
+
+    def with_trend_in_weeks(column: np.ndarray, day: int) -> np.ndarray:
+        return np.column_stack([x, column * day / 7])
+
     expected = []
     for term, column in zip(THERAPY, x.T):
-        _, score, information = brute_force.efron(time, event, lambda day, v=column: np.column_stack([x, v * day / 7]), beta)
+        _, score, information = brute_force.efron(time, event, partial(with_trend_in_weeks, column), beta)
         statistic = score[3] ** 2 * np.linalg.inv(information)[3, 3]
         expected.append((term, statistic, math.erfc(math.sqrt(statistic / 2))))
     assert_rows(regression.cox_proportional_hazards_check(spark, medium_dir), expected)
@@ -115,7 +121,8 @@ def test_time_varying_therapy(spark, request, tables):
         for pillar, prefixes in enumerate(pillars):
             if len(str(digits)) == 8 and code and code.startswith(prefixes) and not code.startswith("C09DX04"):
                 first[patient][pillar] = min(first[patient][pillar], started)
-    offsets = np.array([first[row.patient_id] - row.hosp_admission_datetime.toordinal() for row in patients.itertuples()])
+    admissions = zip(patients.patient_id, patients.hosp_admission_datetime)
+    offsets = np.array([first[patient] - admitted.toordinal() for patient, admitted in admissions])
     time, event, _ = arrays(patients, [])
     (coef,), (se,) = brute_force.cox(time, event, lambda day: (offsets < day).sum(axis=1, keepdims=True))
     expected = ("current_omt_score", len(time), event.sum(), *brute_force.wald_row(coef, se))
@@ -154,18 +161,19 @@ def test_learned_risk_is_calibrated_and_beats_age_on_later_admissions(spark, lar
     train, test = patients[patients.subset == "train"], patients[patients.subset == "test"]
     assert train.risk.mean() == pytest.approx(train.event.mean(), abs=0.005)
     aged = test.dropna(subset="age_at_admission")
-    by_risk, by_age = (brute_force.auc(aged.event.to_numpy(), aged[name].to_numpy()) for name in ("risk", "age_at_admission"))
-    assert by_risk > by_age + 0.04
+    _, event, rankings = arrays(aged, ["risk", "age_at_admission"])
+    assert brute_force.auc(event, rankings[:, 0]) > brute_force.auc(event, rankings[:, 1]) + 0.04
     reported = SavedTable(spark, f"{tmp_path}/mortality_risk_model/evaluation").read().first().test_auc
     assert reported == pytest.approx(brute_force.auc(test.event.to_numpy(), test.risk.to_numpy()))
 
 
 def test_later_outcomes_never_reach_the_risk_model(spark, awkward_dir, tmp_path):
-    later = cohort.load_cohort(spark, awkward_dir, ["hosp_admission_datetime"]).where("year(hosp_admission_datetime) >= 2022")
-    held_out, tables = {row.patient_id for row in later.collect()}, awkward_tables()
+    index, tables = table(statement("index_hospitalization"), awkward_dir), awkward_tables()
+    held_out = set(index.patient_id[index.hosp_admission_datetime >= "2022-01-01"])
     revived = {"internal_death_date": None, "external_death_date": None}
     tables["patient"] = [row | revived if row["patient_id"] in held_out else row for row in tables["patient"]]
-    original, changed = (regression.mortality_risk_model(spark, d) for d in (awkward_dir, write_tables(tmp_path, tables)))
+    original = regression.mortality_risk_model(spark, awkward_dir)
+    changed = regression.mortality_risk_model(spark, write_tables(tmp_path, tables))
     assert original.where("event = 1").count() > changed.where("event = 1").count()
     # Patients who were recorded as dead before their admission have a row only once they are revived.
     assert_rows(changed.join(original, "patient_id", "left_semi").drop("event"), original.drop("event"))

@@ -63,4 +63,5 @@ def test_a_newer_patient_table_makes_results_unfinished(spark, ten_patients_dir,
     run_all.study_run_all(spark, ten_patients_dir, output_dir=str(tmp_path))
     cohort.patient_table(spark, awkward_dir, output_dir=str(tmp_path))
     run_all.study_run_all(spark, awkward_dir, output_dir=str(tmp_path))
-    assert_matches_sql(SavedTable(spark, f"{tmp_path}/omt_distribution").read(), statement("omt_distribution"), awkward_dir)
+    result = SavedTable(spark, f"{tmp_path}/omt_distribution").read()
+    assert_matches_sql(result, statement("omt_distribution"), awkward_dir)

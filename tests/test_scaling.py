@@ -64,7 +64,8 @@ def test_running_minimum_spans_tasks(spark, shuffled):
 def test_the_patient_table_scans_each_input_once_and_narrowly(spark, small_dir, configure):
     configure("spark.sql.maxMetadataStringLength", "1000")
     plan = plan_of(build_cohort(Warehouse(spark, small_dir), patient_table_columns()))
-    scans = {table: re.findall(rf"FileScan.*/{table}\.parquet.*", plan) for table in ("stay", "document_data", "traitement")}
+    large = "stay", "document_data", "traitement"
+    scans = {table: re.findall(rf"FileScan.*/{table}\.parquet.*", plan) for table in large}
     assert [len(found) for found in scans.values()] == [1, 1, 1]
     assert "In(terminology_code" in scans["document_data"][0]
     assert "text_value" not in scans["document_data"][0]

@@ -34,8 +34,8 @@ def test_source_spellings_and_extra_columns_are_accepted(spark, awkward_dir):
 
 def test_dates_and_times_are_converted(spark, awkward_dir):
     updates = Warehouse(spark, awkward_dir)["patient_update"].drop("extracted_at", "birth_date")
-    swapped = updates.selectExpr("*", "DATE '2025-01-02' AS extracted_at", "TIMESTAMP_NTZ '1950-03-04 23:00' birth_date")
-    row = conform(swapped, "patient_update").first()
+    swapped = "DATE '2025-01-02' AS extracted_at", "TIMESTAMP_NTZ '1950-03-04 23:00' AS birth_date"
+    row = conform(updates.selectExpr("*", *swapped), "patient_update").first()
     assert (row.extracted_at, row.birth_date) == (datetime(2025, 1, 2), date(1950, 3, 4))
 
 
@@ -85,7 +85,7 @@ def test_a_large_dictionary_is_read_whole(frame):
 
 
 def test_dictionary_files(spark, tmp_path, caplog):
-    (tmp_path / "heart + lung.json").write_text('﻿{"Cœur": {"I50": "Défaillance"}}', encoding="utf-8")
+    (tmp_path / "heart + lung.json").write_text('\ufeff{"Cœur": {"I50": "Défaillance"}}', encoding="utf-8")
     (tmp_path / "draft.json").write_text('{"Cœur": ', encoding="utf-8")
     with caplog.at_level(logging.WARNING):
         entries = diagnoses.load_code_dictionary(spark, None, dictionary=str(tmp_path))

@@ -17,7 +17,8 @@ def events_of(frame):
 
 
 def test_textbook_curves(events_of):
-    curve = {(row.arm, row.time_days): row for row in curves.curve_with_interval(events_of(REMISSION), ["arm"]).collect()}
+    rows = curves.curve_with_interval(events_of(REMISSION), ["arm"]).collect()
+    curve = {(row.arm, row.time_days): row for row in rows}
     treated = [curve[0, week] for week in (0, 6, 7, 10, 13, 16, 22, 23)]
     assert [row.at_risk for row in treated] == [21, 21, 17, 15, 12, 11, 7, 6]
     expected = [1, 0.857143, 0.806723, 0.752941, 0.690196, 0.627451, 0.537815, 0.448179]
@@ -90,7 +91,8 @@ def test_numbers_at_risk_at_either_end_of_a_day(events_of):
 
 def test_life_table_months_are_closed_on_the_right(events_of):
     events = events_of([(0, 0, 1), (0, 30, 1), (0, 31, 0), (0, 365, 1), (0, 900, 1)])
-    assert_rows(curves.monthly_life_table(events).where("removed > 0"), [(1, 5, 2, 0, 2), (2, 3, 0, 1, 1), (12, 2, 1, 1, 2)])
+    months = curves.monthly_life_table(events).where("removed > 0")
+    assert_rows(months, [(1, 5, 2, 0, 2), (2, 3, 0, 1, 1), (12, 2, 1, 1, 2)])
 
 
 @settings(max_examples=5, deadline=None, database=None)
@@ -103,7 +105,8 @@ def test_without_censoring_the_curve_is_the_share_still_alive(events_of, days):
 @pytest.mark.parametrize("distinct_risks", [1, 2, 5, 10_000])
 def test_concordance_counts_every_pair(frame, distinct_risks):
     draw = np.random.default_rng(distinct_risks)
-    time, event, risk = draw.integers(0, 15, 400), draw.integers(0, 2, 400), draw.integers(0, distinct_risks, 400) / 7 - 3
+    time, event = draw.integers(0, 15, 400), draw.integers(0, 2, 400)
+    risk = draw.integers(0, distinct_risks, 400) / 7 - 3
     patients = frame(zip(time, event, risk), "time_days int, event int, risk double")
     counted = concordance(curves.event_table(patients, ["risk"]), "risk")
     assert_rows(counted, [(400, *brute_force.pair_counts(time, event, risk))])

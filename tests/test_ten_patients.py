@@ -11,18 +11,27 @@ from wardline.presets.diseases import DISEASES
 from wardline.presets.drugs import DRUG_CLASSES
 from wardline.sources.saved_table import SavedTable
 
-# Index hospitalisation, intensive care, age, OMT, Charlson, frailty, death, and the flags that are 1.
+MEASURES = ["hosp_id", "icu_stay_flag", "age_at_admission", "omt_score", "charlson_score", "hfrs_score", "death_flag"]
 EXPECTED = {
-    "P001": (1002, 0, 85, 2, 0, 0.0, 1, "ischemic_heart_disease atrial_fibrillation beta_blocker acei"),
-    "P002": (2002, 0, 84, 0, 1, 0.0, 0, "diabetes"),
-    "P003": (3002, 0, 83, 2, 3, 1.4, 1, "heart_failure chronic_kidney_disease beta_blocker anti_aldosterone furosemide"),
-    "P004": (4002, 1, 82, 1, 1, 0.0, 0, "ischemic_heart_disease beta_blocker"),
-    "P005": (5002, 0, 81, 0, 2, 0.0, 1, "active_cancer dyslipidemia"),
-    "P006": (6002, 0, 81, 0, 0, 0.0, 0, ""),
-    "P007": (7001, 0, 81, 0, 0, 0.0, 0, ""),
-    "P008": (8002, 1, 80, 0, 1, 3.7, 1, "prior_stroke"),
-    "P009": (9002, 0, 83, 0, 0, 0.0, 0, ""),
-    "P010": (10002, 0, 83, 0, 0, 0.0, 1, "atrial_fibrillation"),
+    "P001": (1002, 0, 85, 2, 0, 0.0, 1),
+    "P002": (2002, 0, 84, 0, 1, 0.0, 0),
+    "P003": (3002, 0, 83, 2, 3, 1.4, 1),
+    "P004": (4002, 1, 82, 1, 1, 0.0, 0),
+    "P005": (5002, 0, 81, 0, 2, 0.0, 1),
+    "P006": (6002, 0, 81, 0, 0, 0.0, 0),
+    "P007": (7001, 0, 81, 0, 0, 0.0, 0),
+    "P008": (8002, 1, 80, 0, 1, 3.7, 1),
+    "P009": (9002, 0, 83, 0, 0, 0.0, 0),
+    "P010": (10002, 0, 83, 0, 0, 0.0, 1),
+}
+FLAGS_SET = {
+    "P001": ["ischemic_heart_disease", "atrial_fibrillation", "beta_blocker", "acei"],
+    "P002": ["diabetes"],
+    "P003": ["heart_failure", "chronic_kidney_disease", "beta_blocker", "anti_aldosterone", "furosemide"],
+    "P004": ["ischemic_heart_disease", "beta_blocker"],
+    "P005": ["active_cancer", "dyslipidemia"],
+    "P008": ["prior_stroke"],
+    "P010": ["atrial_fibrillation"],
 }
 
 
@@ -34,11 +43,10 @@ def saved(spark, ten_patients_dir, tmp_path_factory) -> str:
 
 
 def test_patient_table(spark, saved):
-    measures = "hosp_id", "icu_stay_flag", "age_at_admission", "omt_score", "charlson_score", "hfrs_score", "death_flag"
-    assert EXPECTED == {
-        row.patient_id: (*(row[name] for name in measures), " ".join(f for f in (*DISEASES, *DRUG_CLASSES) if row[f]))
-        for row in SavedTable(spark, saved).read().collect()
-    }
+    patients = SavedTable(spark, saved).read()
+    assert_rows(patients.select("patient_id", *MEASURES), [(who, *values) for who, values in EXPECTED.items()])
+    for row in patients.collect():
+        assert [flag for flag in (*DISEASES, *DRUG_CLASSES) if row[flag] != 0] == FLAGS_SET.get(row.patient_id, [])
 
 
 def test_updated_charlson_weights(spark, ten_patients_dir):

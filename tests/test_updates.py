@@ -18,7 +18,7 @@ def test_a_refresh_ends_where_a_rebuild_would_even_if_stopped_or_repeated(spark,
     late = write_tables(tmp_path / "late", tables | {name: tables[name][cut:] for name, cut in cuts.items()})
     before = {row[0]: row for row in run_sql(statement("patient_table"), early)[1]}
     after = run_sql(statement("patient_table"), awkward_dir)[1]
-    actions = ["inserted" if row[0] not in before else "unchanged" if row == before[row[0]] else "updated" for row in after]
+    actions = [{None: "inserted", row: "unchanged"}.get(before.get(row[0]), "updated") for row in after]
     assert len(set(actions)) == 3
 
     assert_rows(patient_table_refresh(spark, early, output_dir=output), [(*row, "inserted") for row in before.values()])

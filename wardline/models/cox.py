@@ -32,7 +32,7 @@ def _per_stratum(design: Design, points: Mapping[int, np.ndarray], report: Repor
     cells, centres, coefficients = design.parameters(points)
     size = len(design.terms)
     sums = cells.mapInArrow(
-        lambda batches: (day_sums(batch, centres, coefficients) for batch in batches),
+        lambda batches: day_sums(batches, centres, coefficients),
         "model int, stratum string, time_days int, sums array<double>",
     )
     return sums.groupBy("model", "stratum").applyInArrow(
@@ -115,9 +115,10 @@ def fit_cox_on_periods(periods: DataFrame, terms: Terms) -> CoxFit:
     day is then a stratum of its own. The fit's `population.patients` are therefore person-days.
     """
     values = value_columns(len(terms))
+    entering, dying, gone = "first_day, patients, 0L", "time_days, 0L, events", "time_days + 1, -patients, 0L"
     movements = count_cells(periods, terms, ["first_day", "time_days"]).selectExpr(
         *values,
-        "stack(3, first_day, patients, 0L, time_days, 0L, events, time_days + 1, -patients, 0L) AS (since, net, events)",
+        f"stack(3, {entering}, {dying}, {gone}) AS (since, net, events)",
     )
     in_order = Window.partitionBy(*values).orderBy("since")
     daily = (

@@ -16,12 +16,7 @@ from wardline.survival.concordance import concordance, concordance_index
 def fit_statistics(fit: CoxFit) -> DataFrame:
     """One row: size, likelihoods, AIC, the likelihood-ratio test and the concordance of the fitted risks."""
     estimate, size = fit.estimate, len(fit.design.terms)
-    c_index = None
-    if not estimate.failure:
-        risk = sum(F.col(x) * coefficient for x, coefficient in zip(value_columns(size), estimate.coefficients.tolist()))
-        cells = fit.design.cells.withColumns({"risk": risk, "censored": F.expr("patients - events")})
-        pooled = [F.sum(kind).alias(kind) for kind in ("concordant", "discordant", "tied")]
-        (c_index,) = concordance(cells, "risk", by=["stratum"]).agg(*pooled).select(concordance_index()).first()
+    c_index = None if estimate.failure else _concordance_of(fit)
     row = (fit.population.patients, fit.population.events, estimate.log_likelihood, estimate.start_log_likelihood)
     return (
         fit.table([row], "patients bigint, events bigint, log_likelihood double, null_log_likelihood double")
@@ -30,10 +25,19 @@ def fit_statistics(fit: CoxFit) -> DataFrame:
             f"{2 * size} - 2 * log_likelihood AS aic",
             "2 * (greatest(log_likelihood, null_log_likelihood) - null_log_likelihood) AS lr_statistic",
         )
-        .withColumns({"lr_p": chi_square_tail(F.col("lr_statistic"), size), "concordance": F.lit(c_index).cast("double")})
+        .withColumn("lr_p", chi_square_tail(F.col("lr_statistic"), size))
+        .withColumn("concordance", F.lit(c_index).cast("double"))
     )
 
 
+def _concordance_of(fit: CoxFit) -> float | None:
+    coefficients = fit.estimate.coefficients.tolist()
+    risk = sum(F.col(x) * coefficient for x, coefficient in zip(value_columns(len(coefficients)), coefficients))
+    cells = fit.design.cells.withColumns({"risk": risk, "censored": F.expr("patients - events")})
+    over_strata = [F.sum(kind).alias(kind) for kind in ("concordant", "discordant", "tied")]
+    return concordance(cells, "risk", by=["stratum"]).agg(*over_strata).select(concordance_index()).first()[0]
+
+
 def proportional_hazards_test(fit: CoxFit) -> DataFrame:
     """Per term, the score test for adding the term times the follow-up day to the model."""
     statistics = [None] * len(fit.design.terms) if fit.estimate.failure else _time_trend_statistics(fit)
@@ -77,7 +81,8 @@ def bootstrap(fit: CoxFit, resamples: int = 200, seed: int = 0) -> DataFrame:
         draws = [coefficients[i] for coefficients in refits]
         spread = (np.std(draws, ddof=1), *np.quantile(draws, [0.025, 0.975])) if len(draws) > 1 else (None,) * 3
         rows.append((term, None if estimate.failure else estimate.coefficients[i], len(draws), *spread))
-    return fit.table(rows, "term string, coef double, replicates int, boot_se double, boot_lower double, boot_upper double")
+    schema = "term string, coef double, replicates int, boot_se double, boot_lower double, boot_upper double"
+    return fit.table(rows, schema)
 
 
 def _resampled_cells(design: Design, resamples: int, seed: int) -> DataFrame:
@@ -85,7 +90,8 @@ def _resampled_cells(design: Design, resamples: int, seed: int) -> DataFrame:
 
     @F.pandas_udf("array<bigint>")
     def poisson(keys: pd.Series, means: pd.Series) -> pd.Series:
-        return pd.Series([np.random.default_rng(key % 2**64).poisson(mean, resamples) for key, mean in zip(keys, means)])
+        generators = (np.random.default_rng(key % 2**64) for key in keys)
+        return pd.Series([generator.poisson(mean, resamples) for generator, mean in zip(generators, means)])
 
     def drawn(count: str) -> Column:
         return poisson(F.xxhash64(F.lit(seed), F.lit(count), *identity), F.expr(count))

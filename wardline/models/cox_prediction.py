@@ -23,7 +23,8 @@ def save_model(fit: CoxFit, path: str) -> None:
         raise ValueError("a stratified model has no single baseline hazard")
     failed = fit.estimate.failure
     coefficients = [None] * len(fit.design.terms) if failed else fit.estimate.coefficients
-    model = fit.table([(*term, None, None) for term in zip(fit.design.terms, coefficients, fit.population.centre)], _SCHEMA)
+    terms = zip(fit.design.terms, coefficients, fit.population.centre)
+    model = fit.table([(*term, None, None) for term in terms], _SCHEMA)
     if not failed:
         baseline = fit.per_stratum(
             lambda days: {"time_days": days.day[::-1], "cumulative_hazard": days.hazard[::-1].cumsum()},

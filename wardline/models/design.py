@@ -43,6 +43,20 @@ def count_cells(rows: DataFrame, terms: Terms, keys: Sequence[Column | str] = ()
     )
 
 
+def _summarize(cells: DataFrame, size: int, intercept: bool) -> DataFrame:
+    centres = [f"sum(patients * {x}) / sum(patients)" for x in value_columns(size)]
+    spreads = [f"max({x}) - min({x})" for x in value_columns(size)]
+    if intercept:
+        centres[0], spreads[0] = "0D", "1D"
+    return cells.groupBy("model").agg(
+        F.count("*").alias("cells"),
+        F.sum("patients").alias("patients"),
+        F.sum("events").alias("events"),
+        F.expr(f"array({', '.join(centres)})").alias("centre"),
+        F.expr(f"array({', '.join(spreads)})").alias("spread"),
+    )
+
+
 class Design:
     """Cells from `count_cells`, checkpointed for the repeated passes of a fit.
 
@@ -54,17 +68,13 @@ class Design:
         """With `intercept`, the first term is the constant 1."""
         self.terms = list(terms)
         stored = materialize(cells if "model" in cells.columns else cells.selectExpr("0 AS model", "*"))
-        centres = [f"sum(patients * {x}) / sum(patients)" for x in value_columns(len(terms))]
-        spreads = [f"max({x}) - min({x})" for x in value_columns(len(terms))]
-        if intercept:
-            centres[0], spreads[0] = "0D", "1D"
-        measures = "count(*)", "sum(patients)", "sum(events)", f"array({','.join(centres)})", f"array({','.join(spreads)})"
         self.populations = [Population(0, 0, np.zeros(len(terms)), np.zeros(len(terms)))] * models
-        size = 0
-        for model, count, patients, events, centre, spread in stored.groupBy("model").agg(*map(F.expr, measures)).collect():
+        summaries = _summarize(stored, len(terms), intercept).collect()
+        for model, _, patients, events, centre, spread in summaries:
             self.populations[model] = Population(patients, events, np.array(centre), np.array(spread))
-            size += count
+        size = sum(summary.cells for summary in summaries)
         if size <= CELLS_PER_TASK:
+            # A fixed order of summation makes the estimates repeat to the last digit.
             self.cells = stored.coalesce(1).sortWithinPartitions(*stored.columns)
         else:
             # Ranges keep a key's cells together, so a task's sums are few; term values split a crowded key.
@@ -75,5 +85,4 @@ class Design:
         centres = np.array([population.centre for population in self.populations])
         coefficients = np.zeros_like(centres)
         coefficients[list(points)] = list(points.values())
-        cells = self.cells if len(points) == len(centres) else self.cells.where(f"model IN ({','.join(map(str, points))})")
-        return cells, centres, coefficients
+        return self.cells.where(f"model IN ({', '.join(map(str, points))})"), centres, coefficients

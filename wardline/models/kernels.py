@@ -7,6 +7,7 @@ and compile than to compute, so tasks take their cells as Arrow batches instead.
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -60,29 +61,45 @@ def _sum_by(group: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return order[starts], np.add.reduceat(values[order], starts)
 
 
-def day_sums(cells: pa.RecordBatch, centres: np.ndarray, coefficients: np.ndarray) -> pa.RecordBatch:
-    """Per model, stratum and day, the additive `sums` that `death_days` needs.
+def _sum_by_day(keys: pa.RecordBatch, values: np.ndarray) -> tuple[pa.RecordBatch, np.ndarray]:
+    codes = [column.dictionary_encode().indices.to_numpy() for column in keys.columns]
+    rows, sums = _sum_by(np.ravel_multi_index(codes, [code.max() + 1 for code in codes]), values)
+    return keys.take(rows), sums
 
-    With u = (1, terms), they are: the linear predictor and u over the dead; risk * u * u' over the
-    dead; and risk * u * u' over the censored.
-    """
+
+def _cell_moments(cells: pa.RecordBatch, centres: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
     terms, predictor, dead, censored = _unpack(cells, centres, coefficients)
     u = np.column_stack([np.ones(len(terms)), terms])
-    keys = cells.select(["model", "stratum", "time_days"])
-    codes = [column.dictionary_encode().indices.to_numpy() for column in keys.columns]
+    risk = np.exp(np.maximum(predictor, _LOWEST_PREDICTOR))
+    moments = np.einsum("n,ni,nj->nij", risk, u, u).reshape(len(u), -1)
+    return np.column_stack([dead[:, None] * np.column_stack([predictor, u, moments]), censored[:, None] * moments])
+
+
+def day_sums(
+    batches: Iterable[pa.RecordBatch], centres: np.ndarray, coefficients: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """Reduce a task's cells to one row of additive `sums` per model, stratum and day.
+
+    With u = (1, terms), they are: the linear predictor, u and risk * u * u' over the dead; and
+    risk * u * u' over the censored.
+    """
     with np.errstate(over="ignore", invalid="ignore"):
-        weighted = u * np.exp(np.maximum(predictor, _LOWEST_PREDICTOR))[:, None]
-        moments = (weighted[:, :, None] * u[:, None, :]).reshape(len(u), -1)
-        values = np.column_stack([dead * predictor, dead[:, None] * u, dead[:, None] * moments, censored[:, None] * moments])
-        rows, sums = _sum_by(np.ravel_multi_index(codes, [code.max() + 1 for code in codes]), values)
-    return keys.take(rows).append_column("sums", to_lists(sums))
+        parts = [
+            _sum_by_day(cells.select(["model", "stratum", "time_days"]), _cell_moments(cells, centres, coefficients))
+            for cells in batches
+        ]
+        if parts:
+            keys, sums = zip(*parts)
+            days, task_sums = _sum_by_day(pa.concat_batches(keys), np.vstack(sums))
+            yield days.append_column("sums", to_lists(task_sums))
 
 
 def tie_sums(c: np.ndarray, deaths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sums of c/(c+k), of its square and of ln(c+k) over k = 1..deaths, in constant time."""
     k = np.arange(1, _DIRECT_TERMS + 1)
-    size, counted = c[:, None] + k, k <= deaths[:, None]
-    shares, squares, logs = ((term * counted).sum(axis=1) for term in (c[:, None] / size, (c[:, None] / size) ** 2, np.log(size)))
+    counted = k <= deaths[:, None]
+    share = counted * c[:, None] / (c[:, None] + k)
+    shares, squares, logs = share.sum(axis=1), (share**2).sum(axis=1), (counted * np.log(c[:, None] + k)).sum(axis=1)
 
     rest = np.maximum(deaths - _DIRECT_TERMS, 0)
     a, b = c + (deaths - rest) + 0.5, c + deaths + 0.5

@@ -23,6 +23,8 @@ from wardline.sources.workspace import materialize
 CODE_EFFECT_SD = 0.1
 # Under that prior a rarer code would get next to no weight of its own. It still counts through its stem.
 MIN_CARRIERS = 20
+# Later steps only shift weight between a code and its stem, which leaves the risks as they are.
+MAX_STEPS = 20
 # Age, gender and intensive care are scaled up by this factor, which widens their prior as much.
 CLINICAL_SCALE = 20.0
 # Any other age is taken for a wrong birth date.
@@ -69,10 +71,12 @@ def fit_risk_model(patients: DataFrame) -> DataFrame:
         return literal_frame(patients.sparkSession, [], _MODEL_SCHEMA)
     clinical = {name: value * CLINICAL_SCALE for name, value in _clinical_features().items()}
     encoder = CountVectorizer(inputCol="codes", outputCol="code_vector", minDF=MIN_CARRIERS).fit(patients)
-    assembler = VectorAssembler(inputCols=[*clinical, *(["code_vector"] if encoder.vocabulary else [])], outputCol="features")
-    examples = materialize(assembler.transform(encoder.transform(patients.withColumns(clinical))).select("event", "features"))
+    inputs = [*clinical, "code_vector"] if encoder.vocabulary else list(clinical)
+    encoded = encoder.transform(patients.withColumns(clinical))
+    assembled = VectorAssembler(inputCols=inputs, outputCol="features").transform(encoded)
+    examples = materialize(assembled.select("event", "features"))
     penalty = 1 / (size * CODE_EFFECT_SD**2)
-    fit = LogisticRegression(labelCol="event", regParam=penalty, standardization=False, tol=1e-4).fit(examples)
+    fit = LogisticRegression(labelCol="event", regParam=penalty, standardization=False, maxIter=MAX_STEPS).fit(examples)
     features = [*(("clinical", name) for name in clinical), *(("code", code) for code in encoder.vocabulary)]
     rows = [
         (kind, feature, weight * (CLINICAL_SCALE if kind == "clinical" else 1))

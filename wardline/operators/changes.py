@@ -8,27 +8,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.flags import quoted
-from wardline.operators.joins import lookup_join
+from wardline.operators.joins import KeySet
 from wardline.sources.saved_table import SavedTable
 from wardline.sources.workspace import materialize
 
 
-def accumulate(saved: SavedTable, delivered: DataFrame, combine: Callable[[DataFrame], DataFrame], note: str | None = None) -> DataFrame:
-    """Fold delivered summary rows into a saved summary, rewriting only their keys; return a stored copy of them.
+def accumulate(
+    saved: SavedTable, rows: DataFrame, summarize: Callable[[DataFrame], DataFrame], note: str | None = None
+) -> DataFrame:
+    """Fold new rows into a saved summary, rewriting only their keys. Returns their `patient_id` values.
 
-    `combine` reduces rows to one per key. It has to ignore repeats, as minima and maxima do.
+    `summarize` reduces rows, or earlier summaries, to one row per key. It has to ignore repeats,
+    as minima and maxima do.
     """
     if not saved.exists():
-        return saved.replace(delivered, note).read()
-    delivered = materialize(delivered)
-    known = saved.read().join(delivered, saved.keys, "left_semi")
-    saved.upsert(combine(known.unionByName(delivered)))
-    return delivered
-
-
-def rows_of_patients(saved: SavedTable, patients: DataFrame) -> DataFrame:
-    """The saved rows of the given distinct `patient_id` values."""
-    return lookup_join(saved.read(), patients, ["patient_id"], "left_semi")
+        return saved.replace(summarize(rows), note).read().select("patient_id")
+    delivered = materialize(summarize(rows))
+    known = KeySet(delivered.select(*saved.keys)).pick(saved.read())
+    saved.upsert(summarize(known.unionByName(delivered)))
+    return delivered.select("patient_id")
 
 
 def differences(before: DataFrame, after: DataFrame, keys: list[str]) -> DataFrame:
@@ -44,10 +42,21 @@ def differences(before: DataFrame, after: DataFrame, keys: list[str]) -> DataFra
     )
 
 
-def replace_patients(saved: SavedTable, patients: DataFrame, rows: DataFrame, note: str | None = None) -> DataFrame:
-    """Make `rows` the saved rows of `patients`, removing any of them without one. Returns the differences."""
+def replace_patients(
+    saved: SavedTable,
+    patients: DataFrame,
+    build: Callable[..., DataFrame],
+    *inputs: DataFrame,
+    note: str | None = None,
+) -> DataFrame:
+    """Work out the saved rows of some patients anew, as `build` of their rows in the `inputs`.
+
+    A patient who no longer gets a row is removed. The first call builds the whole table.
+    Returns the `differences` that were saved.
+    """
     if not saved.exists():
-        return saved.replace(rows, note).read().withColumn("merge_action", F.lit("inserted"))
-    changes = materialize(differences(saved.read().join(patients, "patient_id", "left_semi"), rows, saved.keys))
+        return saved.replace(build(*inputs), note).read().withColumn("merge_action", F.lit("inserted"))
+    concerned = KeySet(patients)
+    changes = materialize(differences(concerned.pick(saved.read()), build(*map(concerned.pick, inputs)), saved.keys))
     saved.upsert(changes, removed=F.col("merge_action") == "removed")
     return changes

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardline.functions.codes import CodeSet
 from wardline.operators.code_bits import CodeBits
 from wardline.operators.history import HistoryProfile
-from wardline.operators.hospitalizations import ADMISSION, is_history, pick_index
+from wardline.operators.hospitalizations import ADMISSION, HOSPITALIZATION_KEY, is_history, pick_index
 from wardline.operators.joins import lookup_join
 
 
@@ -30,14 +30,16 @@ def dictionary_matches(diagnoses: DataFrame, entries: DataFrame) -> DataFrame:
 
     The result has a row per match rather than a column per disease, so dictionaries may be any size.
     """
-    listed = entries.where(F.col("code") != "").select("dictionary_name", "disease", F.col("code").alias("concept_code"))
+    disease = ["dictionary_name", "disease"]
+    listed = entries.where(F.col("code") != "").select(*disease, F.col("code").alias("concept_code"))
+    matches = lookup_join(diagnoses, listed, ["concept_code"], "inner")
+    showing = matches.select(*disease, *HOSPITALIZATION_KEY).distinct()
+    coded = lookup_join(diagnoses.select("patient_id", "concept_code").distinct(), listed, ["concept_code"], "inner")
     return (
-        lookup_join(diagnoses, listed, ["concept_code"], "inner")
-        .groupBy("dictionary_name", "disease", "patient_id")
-        .agg(
-            F.count_distinct("hosp_id", "centre").alias("hospitalizations"),
-            F.count_distinct("concept_code").alias("codes"),
-        )
+        showing.selectExpr(*disease, "patient_id", "1 AS hospitalizations", "0 AS codes")
+        .union(coded.selectExpr(*disease, "patient_id", "0", "1"))
+        .groupBy(*disease, "patient_id")
+        .agg(F.sum("hospitalizations").alias("hospitalizations"), F.sum("codes").alias("codes"))
     )
 
 

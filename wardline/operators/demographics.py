@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardline.functions.dates import age_in_years
 from wardline.functions.flags import as_flag, recode
 from wardline.operators.hospitalizations import ADMISSION
+from wardline.operators.joins import KeySet
 
 VERSION = ["extracted_at", "update_id"]
 
@@ -42,7 +43,7 @@ def outdated_demographics(cohort: DataFrame, patients: DataFrame) -> DataFrame:
 
 def unversioned(patients: DataFrame) -> DataFrame:
     """Give rows the null version, which every update supersedes."""
-    return patients.withColumns({"extracted_at": F.lit(None).cast("timestamp_ntz"), "update_id": F.lit(None).cast("long")})
+    return patients.selectExpr("*", "CAST(NULL AS timestamp_ntz) AS extracted_at", "CAST(NULL AS bigint) AS update_id")
 
 
 def newer_versions(updates: DataFrame, current: DataFrame) -> DataFrame:
@@ -56,5 +57,6 @@ def newer_versions(updates: DataFrame, current: DataFrame) -> DataFrame:
         .agg(F.max_by(F.struct(*values), F.struct(*VERSION)).alias("latest"))
         .select("patient_id", "latest.*")
     )
-    paired = latest.join(current.select("patient_id", F.struct("*").alias("previous")), "patient_id", "left")
+    concerned = KeySet(updates.select("patient_id")).pick(current)
+    paired = latest.join(concerned.select("patient_id", F.struct("*").alias("previous")), "patient_id", "left")
     return paired.where(F.struct(*VERSION) > F.struct(*(f"previous.{name}" for name in VERSION)))

@@ -1,4 +1,4 @@
-"""Diagnoses among the coded facts, which also hold procedures and laboratory results."""
+"""Diagnoses and laboratory results, from the mixed table of coded facts."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.operators.hospitalizations import HOSPITALIZATION_KEY, is_history
+from wardline.operators.joins import lookup_join
 
 # The spellings of French ICD-10: 'CIM-10' exactly, or 'cim10' in any case. Listing them, rather
 # than lower-casing the column, lets the filter reach the Parquet reader.
@@ -28,18 +29,22 @@ def diagnosis_facts(facts: DataFrame) -> DataFrame:
     )
 
 
+def laboratory_results(facts: DataFrame) -> DataFrame:
+    """The hospitalisation, test and finite `numeric_value` of every laboratory fact, each fact once."""
+    finite = F.abs("numeric_value") < float("inf")
+    results = facts.where((F.col("terminology_code") == "LOINC") & F.col("concept_code").isNotNull() & finite)
+    return results.select(*HOSPITALIZATION_KEY, "document_data_id", "concept_code", "numeric_value").distinct()
+
+
 def with_diagnoses(hospitalizations: DataFrame, diagnoses: DataFrame) -> DataFrame:
     """One row per hospitalisation and distinct code; an uncoded hospitalisation gets a null code."""
     return hospitalizations.join(diagnoses.distinct(), HOSPITALIZATION_KEY, "left")
 
 
 def history_diagnoses(hospitalizations: DataFrame, diagnoses: DataFrame) -> DataFrame:
-    """The distinct non-null codes of each history hospitalisation, for all patients.
-
-    Repeats go first, so a hospitalisation brings at most one row per code to the join.
-    """
-    coded = diagnoses.where(F.col("concept_code").isNotNull()).distinct()
-    return coded.join(hospitalizations.where(is_history()), HOSPITALIZATION_KEY, "left_semi")
+    """The diagnoses of history hospitalisations that have a code, for all patients and with repeats."""
+    history = hospitalizations.where(is_history()).select(*HOSPITALIZATION_KEY)
+    return lookup_join(diagnoses.dropna(), history, HOSPITALIZATION_KEY, "left_semi")
 
 
 def history_codes(hospitalizations: DataFrame, diagnoses: DataFrame) -> DataFrame:

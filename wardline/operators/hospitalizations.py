@@ -52,9 +52,9 @@ def pick_index(hospitalizations: DataFrame, *extra: Column) -> DataFrame:
     )
 
 
-def included_patients(hospitalizations: DataFrame) -> DataFrame:
-    """The distinct `patient_id` values of the cohort."""
-    return hospitalizations.where(is_inclusion()).select("patient_id").distinct()
+def included_patients(stays: DataFrame) -> DataFrame:
+    """The distinct `patient_id` values of the cohort. Stays flagged below 1 cannot change it, so are not read."""
+    return collapse(stays.where(F.col("inclusion_flag") >= 1)).where(is_inclusion()).select("patient_id").distinct()
 
 
 def cohort_history(stays: DataFrame, before_index: bool = False) -> DataFrame:
@@ -66,7 +66,7 @@ def cohort_history(stays: DataFrame, before_index: bool = False) -> DataFrame:
     hospitalizations = collapse(stays)
     history = hospitalizations.where(is_history())
     if not before_index:
-        return lookup_join(history, included_patients(hospitalizations), ["patient_id"], "left_semi", census=stays)
+        return lookup_join(history, included_patients(stays), ["patient_id"], "left_semi", census=stays)
     index = pick_index(hospitalizations).select("patient_id", F.col(ADMISSION).alias("index_admission"))
     dated = lookup_join(history, index, ["patient_id"], "inner", census=stays)
     return dated.where(F.col(ADMISSION) < F.col("index_admission")).drop("index_admission")

@@ -3,48 +3,43 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardline.functions.flags import quoted
 from wardline.sources.literals import literal_frame
+from wardline.sources.workspace import materialize
 
 # A key with more rows than this is spread over many tasks.
-HOT_KEY_ROWS = 200_000
+HOT_KEY_ROWS = 100_000
 # The share of rows that is counted to find such keys. It steers the partitioning, never the result.
 CENSUS_FRACTION = 0.001
 # Any key beyond the heaviest thousand holds under a thousandth of the rows, and is joined as it is.
 MAX_HOT_KEYS = 1_000
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _broadcast_limit(rows.sparkSession)
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    census = rows.select(F.xxhash64(*keys).alias("key")).sample(CENSUS_FRACTION, seed=0).groupBy("key").count()
+def _hot_key_hashes(rows: DataFrame, keys: list[str]) -> list[int]:
+    census = rows.select(*keys).sample(CENSUS_FRACTION, seed=0).groupBy(F.xxhash64(*keys).alias("key")).count()
     hot = census.where(F.col("count") > HOT_KEY_ROWS * CENSUS_FRACTION)
     return [row.key for row in hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
 
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, census: DataFrame | None = None
-) -> DataFrame:
-    """Join possibly skewed `rows` to a `lookup` with few rows per key (inner, left, semi or anti).
-
-    A small lookup is broadcast. Otherwise the rows of hot keys are salted, and only those keys'
-    lookup rows are copied for each salt. Hot keys are looked for in `census` if that is given,
-    which pays when it is cheaper to scan than `rows`.
-    """
-    keys = list(keys)
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), keys, how)
-    hot = [] if rows.isStreaming else _hot_key_hashes(rows if census is None else census, keys)
+def _shuffled_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, census: DataFrame) -> DataFrame:
+    """Salt the rows of hot keys, and copy only those keys' lookup rows for each salt."""
+    hot = [] if rows.isStreaming else _hot_key_hashes(census, keys)
     if not hot:
         return rows.join(lookup, keys, how)
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -55,6 +50,46 @@ def lookup_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, census: DataFrame | None = None
+) -> DataFrame:
+    """Join possibly skewed `rows` to a `lookup` with few rows per key (inner, left, semi or anti).
+
+    A small lookup is broadcast; otherwise hot keys are salted. They are looked for in `census` if
+    that is given, which pays when it is cheaper to scan than `rows`.
+    """
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return _shuffled_join(rows, lookup, list(keys), how, rows if census is None else census)
+
+
+class KeySet:
+    """The distinct rows of `keys`, for picking their rows out of large tables. Nulls count as equal.
+
+    Spark cannot foresee how few keys a delivery or an anti-join has. They are therefore stored and
+    measured on first use; if they fit a broadcast, the large tables are scanned but never shuffled.
+    """
+
+    def __init__(self, keys: DataFrame):
+        self._keys = keys
+
+    @cached_property
+    def _stored(self) -> DataFrame:
+        return materialize(self._keys.distinct().select(F.struct("*").alias("_key")))
+
+    @cached_property
+    def _is_small(self) -> bool:
+        (size,) = self._stored.selectExpr("coalesce(sum(octet_length(to_json(_key))), 0)").first()
+        return size <= _broadcast_limit(self._keys.sparkSession)
+
+    def pick(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is in the set."""
+        keyed = rows.withColumn("_key", F.struct(*self._keys.columns))
+        if self._is_small:
+            return keyed.join(F.broadcast(self._stored), "_key", "left_semi").drop("_key")
+        return _shuffled_join(keyed, self._stored, ["_key"], "left_semi", keyed).drop("_key")
+
+
 def attach(rows: DataFrame, measures: DataFrame, keys: Sequence[str] = ("patient_id",)) -> DataFrame:
     """Add the columns of `measures`, which has one row per key; rows without a partner get zeros."""
     added = [name for name in measures.columns if name not in keys]

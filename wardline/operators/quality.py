@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.flags import quoted
 from wardline.operators.descriptive import frequencies
 from wardline.operators.hospitalizations import HOSPITALIZATION_KEY, collapse, is_history, is_inclusion
-from wardline.operators.joins import lookup_join
+from wardline.operators.joins import KeySet, fits_broadcast
 
 
 def stack_reports(reports: Mapping[str, DataFrame], label: str) -> DataFrame:
@@ -30,7 +30,7 @@ def null_counts(rows: DataFrame) -> DataFrame:
 def cardinalities(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, exactly: its distinct non-null values, how many of them repeat, and whether it has a null."""
 
-    def summary(name: str):
+    def summary(name: str) -> Column:
         own = F.col("variable") == name
         known = own & F.col("value").isNotNull()
         return F.struct(
@@ -45,8 +45,15 @@ def cardinalities(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def unmatched(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows, repeats included, whose keys equal those of no partner. A null key equals nothing."""
-    return lookup_join(rows, partners.select(*keys).distinct(), keys, "left_anti").select(*rows.columns)
+    """The rows, repeats included, whose keys equal those of no partner. A null key equals nothing.
+
+    If the partners are too many to broadcast, only distinct keys are compared; the far wider rows
+    are then fetched for the keys that failed.
+    """
+    known = partners.select(*keys).distinct()
+    if fits_broadcast(known):
+        return rows.join(F.broadcast(known), list(keys), "left_anti").select(*rows.columns)
+    return KeySet(rows.select(*keys).distinct().join(known, list(keys), "left_anti")).pick(rows)
 
 
 def followup_losses(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:

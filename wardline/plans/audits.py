@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,10 +12,10 @@ from wardline.operators.diagnoses import diagnosis_facts
 from wardline.operators.hospitalizations import HOSPITALIZATION_KEY
 from wardline.operators.wards import UNIT_KEY
 from wardline.plans.cohort import stays_of
-from wardline.sources.saved_table import save_all
+from wardline.sources.saved_table import SavedTable
 from wardline.sources.schemas import CLINICAL_TABLES
 from wardline.sources.warehouse import Warehouse
-from wardline.sources.workspace import output_folder
+from wardline.sources.workspace import output_folder, side_by_side
 
 KEY_COLUMNS = {
     "patient": ["patient_id"],
@@ -65,12 +67,18 @@ def link_audit(spark: SparkSession, data_dir: str, *, output_dir: str | None = N
     Each check's failing rows are saved in `<output_dir>/link_audit/<check_name>`.
     """
     tables = Warehouse(spark, data_dir).check(*CLINICAL_TABLES)
-    failing = {check: quality.unmatched(tables[rows], tables[partners], key) for check, (rows, partners, key) in LINKS.items()}
-    reports = {}
-    for check, saved in save_all(failing, f"{output_folder(spark, output_dir)}/link_audit").items():
-        checked = tables[LINKS[check][0]].agg(F.count("*")).scalar()
-        counts = saved.read().agg(F.count("*").alias("rows_failed"), F.count_distinct("patient_id").alias("patients_affected"))
-        reports[check] = counts.select(checked.alias("rows_checked"), "*")
+    folder = f"{output_folder(spark, output_dir)}/link_audit"
+
+    def audit(check: str) -> DataFrame:
+        table, partners, key = LINKS[check]
+        saved = SavedTable(spark, f"{folder}/{check}")
+        saved.replace(quality.unmatched(tables[table], tables[partners], key))
+        failures = saved.read().agg(
+            F.count("*").alias("rows_failed"), F.count_distinct("patient_id").alias("patients_affected")
+        )
+        return failures.select(tables[table].agg(F.count("*")).scalar().alias("rows_checked"), "*")
+
+    reports = side_by_side(spark, {check: partial(audit, check) for check in LINKS})
     return quality.stack_reports(reports, "check_name")
 
 

@@ -41,7 +41,8 @@ _SCORES = {
 def patient_table_columns(diseases: Collection[str] = tuple(DISEASES)) -> list[str]:
     """The columns of the patient table that follow `patient_id`."""
     person = ("gender", "birth_date", "death_date", "age_at_admission")
-    return [*INDEX_COLUMNS, *diseases, *DRUG_CLASSES, *person, "charlson_score", "hfrs_score", "omt_score", "death_flag"]
+    totals = ("charlson_score", "hfrs_score", "omt_score")
+    return [*INDEX_COLUMNS, *diseases, *DRUG_CLASSES, *person, *totals, "death_flag"]
 
 
 def stays_of(tables: Warehouse, icu: bool = False, stays: DataFrame | None = None) -> DataFrame:
@@ -108,7 +109,9 @@ def _select(cohort: DataFrame, columns: Sequence[str]) -> DataFrame:
     return cohort.select("patient_id", *chosen)
 
 
-def load_cohort(spark: SparkSession, data_dir: str | None, columns: Sequence[str], saved: str | None = None) -> DataFrame:
+def load_cohort(
+    spark: SparkSession, data_dir: str | None, columns: Sequence[str], saved: str | None = None
+) -> DataFrame:
     """The columns of `build_cohort`, from the patient table saved at `saved` or else from the input tables.
 
     A saved table needs `data_dir` only for `last_seen_date`, which it does not hold.

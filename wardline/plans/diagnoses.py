@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.operators.comorbidities import DiseaseFlags, counts_under_rules, dictionary_matches
-from wardline.operators.diagnoses import diagnosis_facts, history_diagnoses, with_diagnoses
+from wardline.operators.diagnoses import diagnosis_facts, history_diagnoses, laboratory_results, with_diagnoses
 from wardline.operators.history import HistoryProfile
 from wardline.operators.hospitalizations import HOSPITALIZATION_KEY, cohort_history, collapse, included_patients
 from wardline.operators.joins import lookup_join
@@ -78,10 +78,10 @@ def load_code_dictionary(spark: SparkSession, data_dir: str, *, dictionary: str
 def dictionary_comorbidities(spark: SparkSession, data_dir: str, *, dictionary: str | None = None) -> DataFrame:
     """The cohort patients whose history shows each disease of the users' dictionaries."""
     tables = Warehouse(spark, data_dir)
-    hospitalizations = collapse(stays_of(tables))
-    history = history_diagnoses(hospitalizations, diagnosis_facts(tables["document_data"]))
+    stays = stays_of(tables)
+    history = history_diagnoses(collapse(stays), diagnosis_facts(tables["document_data"]))
     matches = dictionary_matches(history, load_code_dictionary(spark, data_dir, dictionary=dictionary))
-    return matches.join(included_patients(hospitalizations), "patient_id", "left_semi").select(*matches.columns)
+    return matches.join(included_patients(stays), "patient_id", "left_semi").select(*matches.columns)
 
 
 def patient_record_lookup(spark: SparkSession, data_dir: str, *, patient_id: str = "PT9E3779B97F") -> DataFrame:
@@ -101,17 +101,12 @@ def approx_code_patient_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_lab_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of each laboratory test during the index hospitalisation, by intensive care."""
     tables = Warehouse(spark, data_dir)
-    value = F.col("numeric_value")
-    results = (
-        tables["document_data"]
-        .where((F.col("terminology_code") == "LOINC") & F.col("concept_code").isNotNull() & (F.abs(value) < float("inf")))
-        .select(*HOSPITALIZATION_KEY, "document_data_id", "concept_code", value)
-        .distinct()
-    )
+    results = laboratory_results(tables["document_data"])
     index = build_cohort(tables, ["hosp_id", "centre", "icu_stay_flag"])
+    quartiles = F.percentile_approx("numeric_value", [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
     return (
         lookup_join(results, index, HOSPITALIZATION_KEY, "inner", census=tables["document_data"])
         .groupBy("concept_code", "icu_stay_flag")
-        .agg(F.count("*").alias("n"), F.percentile_approx(value, [0.25, 0.5, 0.75], QUANTILE_ACCURACY).alias("q"))
+        .agg(F.count("*").alias("n"), quartiles.alias("q"))
         .selectExpr("concept_code", "icu_stay_flag", "n", "q[0] AS q1", "q[1] AS median", "q[2] AS q3")
     )

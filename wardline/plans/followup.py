@@ -19,6 +19,15 @@ from wardline.survival.curves import event_table
 
 OUTCOME_COLUMNS = ("patient_id", "time_days", "event")
 DATE_COLUMNS = (ADMISSION, "death_date", "last_seen_date")
+ANALYSIS_VARIABLES = (
+    "age_at_admission",
+    "charlson_score",
+    "hfrs_score",
+    "icu_stay_flag",
+    "cv_history",
+    "furosemide",
+    "omt_score",
+)
 
 
 def load_followup(
@@ -34,12 +43,9 @@ def load_followup(
 
 
 def load_analysis_frame(
-    spark: SparkSession, data_dir: str | None, saved: str | None = None, icu: bool = True
+    spark: SparkSession, data_dir: str | None, saved: str | None = None, variables: Sequence[str] = ANALYSIS_VARIABLES
 ) -> DataFrame:
-    """The patients with usable one-year follow-up, with the numeric variables of the regressions."""
-    variables = ["age_at_admission", "charlson_score", "hfrs_score", "icu_stay_flag", "cv_history", "furosemide", "omt_score"]
-    if not icu:
-        variables.remove("icu_stay_flag")
+    """The patients with usable one-year follow-up, with `male` and the other numeric `variables`."""
     rows = followup.valid(load_followup(spark, data_dir, ["gender", *variables], saved))
     return rows.select(*OUTCOME_COLUMNS, is_male().alias("male"), *variables)
 

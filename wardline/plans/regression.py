@@ -18,7 +18,7 @@ from wardline.operators.hospitalizations import ADMISSION
 from wardline.operators.quality import null_counts
 from wardline.operators.treatments import therapy_periods
 from wardline.plans.cohort import history_codes_of
-from wardline.plans.followup import load_analysis_frame, load_followup
+from wardline.plans.followup import ANALYSIS_VARIABLES, OUTCOME_COLUMNS, load_analysis_frame, load_followup
 from wardline.plans.survival import LANDMARK_DAYS
 from wardline.presets.diseases import DISEASES
 from wardline.presets.drugs import DRUG_CLASSES
@@ -50,7 +50,8 @@ def _cardiovascular(spark: SparkSession, data_dir: str, saved: str | None, colum
 
 
 def _complete_cardiovascular(spark: SparkSession, data_dir: str, saved: str | None, icu: bool = False) -> DataFrame:
-    return load_analysis_frame(spark, data_dir, saved, icu).dropna().where(F.col("cv_history") == 1)
+    variables = [name for name in ANALYSIS_VARIABLES if icu or name != "icu_stay_flag"]
+    return load_analysis_frame(spark, data_dir, saved, variables).dropna().where(F.col("cv_history") == 1)
 
 
 def _therapy_fit(spark: SparkSession, data_dir: str, saved: str | None, strata: Sequence[str] = ()) -> CoxFit:
@@ -69,10 +70,11 @@ def study_cox_omt_furosemide(
     variables = ["gender", "age_at_admission", "omt_score", "furosemide"]
     patients = materialize(_cardiovascular(spark, data_dir, patient_table, variables))
     fit = fit_cox(valid(patients), therapy_terms())
+    failure = F.lit(fit.estimate.failure).cast("string")
     tables = {
         "suspect_followup": suspects(patients),
-        "null_counts": null_counts(valid(patients).select("time_days", "event", *variables)),
-        "fit_statistics": cox_checks.fit_statistics(fit).withColumn("failure", F.lit(fit.estimate.failure).cast("string")),
+        "null_counts": null_counts(valid(patients).select(*OUTCOME_COLUMNS, "cv_history", *variables)),
+        "fit_statistics": cox_checks.fit_statistics(fit).withColumn("failure", failure),
     }
     save_all(tables, f"{output_folder(spark, output_dir)}/study_cox_omt_furosemide")
     return fit.summary()
@@ -83,7 +85,9 @@ def cox_fit_statistics(spark: SparkSession, data_dir: str, *, patient_table: str
     return cox_checks.fit_statistics(_therapy_fit(spark, data_dir, patient_table))
 
 
-def cox_proportional_hazards_check(spark: SparkSession, data_dir: str, *, patient_table: str | None = None) -> DataFrame:
+def cox_proportional_hazards_check(
+    spark: SparkSession, data_dir: str, *, patient_table: str | None = None
+) -> DataFrame:
     """Whether the effects in the therapy model change over the year."""
     return cox_checks.proportional_hazards_test(_therapy_fit(spark, data_dir, patient_table))
 
@@ -118,7 +122,8 @@ def cox_predicted_survival(
 
 def cox_univariable_screen(spark: SparkSession, data_dir: str, *, patient_table: str | None = None) -> DataFrame:
     """For a forest plot: the crude hazard ratio of every flag and score, over the whole cohort."""
-    variables = [*DISEASES, *DRUG_CLASSES, "icu_stay_flag", "omt_score", "age_at_admission", "charlson_score", "hfrs_score"]
+    flags = [*DISEASES, *DRUG_CLASSES, "icu_stay_flag"]
+    variables = [*flags, "omt_score", "age_at_admission", "charlson_score", "hfrs_score"]
     return univariable_screen(valid(load_followup(spark, data_dir, variables, patient_table)), variables)
 
 
@@ -136,7 +141,10 @@ def cox_time_varying_omt(spark: SparkSession, data_dir: str, *, patient_table: s
 
 
 def propensity_weighted_survival(spark: SparkSession, data_dir: str, *, patient_table: str | None = None) -> DataFrame:
-    """Survival with a high against a low OMT score, weighted to make the groups alike in age, gender, scores and care."""
+    """Survival with a high against a low OMT score, weighted to make the two groups alike.
+
+    The weights balance age, gender, comorbidity, frailty, intensive care and furosemide.
+    """
     patients = _complete_cardiovascular(spark, data_dir, patient_table, icu=True)
     patients = materialize(patients.withColumn("treated", as_flag(F.col("omt_score") >= HIGH_OMT)).drop("patient_id"))
     weighted = with_treatment_weights(patients, "treated", _columns(*ADJUSTMENTS, "icu_stay_flag", "furosemide"))

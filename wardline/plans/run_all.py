@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,13 +48,14 @@ def study_run_all(spark: SparkSession, data_dir: str, *, output_dir: str | None
         cohort.patient_table(spark, data_dir, output_dir=folder)
     origin = f"patient table version {patients.version}"
 
-    def finish(analysis) -> SavedTable:
+    def finish(analysis: Callable[..., DataFrame]) -> SavedTable:
         result = SavedTable(spark, f"{folder}/{analysis.__name__}")
         if result.note != origin:
             saves = {"output_dir": folder} if "output_dir" in inspect.signature(analysis).parameters else {}
             result.replace(analysis(spark, data_dir, patient_table=patients.path, **saves), origin)
         return result
 
-    results = side_by_side(spark, {analysis.__name__: partial(finish, analysis) for analysis in ANALYSES})
-    counts = {name: saved.read().agg(F.count("*").alias("row_count")) for name, saved in {"patient_table": patients, **results}.items()}
+    finished = side_by_side(spark, {analysis.__name__: partial(finish, analysis) for analysis in ANALYSES})
+    results = {"patient_table": patients, **finished}
+    counts = {name: saved.read().agg(F.count("*").alias("row_count")) for name, saved in results.items()}
     return stack_reports(counts, "output_name")

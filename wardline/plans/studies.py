@@ -6,6 +6,7 @@ The cohort is read once per study; every table comes from the same event table.
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -23,16 +24,28 @@ from wardline.sources.saved_table import save_all
 from wardline.sources.workspace import materialize, output_folder
 from wardline.survival import contingency, curves, logrank
 
-_TICK_DAYS_WITHOUT_350 = tuple(day for day in TICK_DAYS if day != 350)
+_FEWER_TICK_DAYS = tuple(day for day in TICK_DAYS if day != 350)
 _OMT_LABELS = {level: f"OMT {level}" for level in OMT_LEVELS}
 
 
+def subcohort(cohort: DataFrame, population: Mapping[str, int]) -> DataFrame:
+    """The patients who have all the given values, without those columns."""
+    for name, value in population.items():
+        cohort = cohort.where(F.col(name) == value)
+    return cohort.drop(*population)
+
+
+def _with_test(curve: DataFrame, test: SavedTable, **columns: str) -> DataFrame:
+    """Repeat columns of a saved test on every row, under the names given as keywords."""
+    values = test.read().select(F.first(F.struct(*(F.col(old).alias(new) for new, old in columns.items()))))
+    return curve.withColumn("test", values.scalar()).select(*curve.columns, "test.*")
+
+
 @dataclass(frozen=True)
-class Comparison:
+class Comparison(ABC):
     """A study of one-year survival between the labelled levels of `group`.
 
-    `population` holds the values that a patient must have to take part. A 0/1 group gets the
-    two-sample log-rank test and the chi-square test; any other gets the test across all levels.
+    `population` holds the values that a patient must have to take part.
     """
 
     name: str
@@ -42,35 +55,38 @@ class Comparison:
     tick_days: Sequence[int] = TICK_DAYS
     with_overall_tables: bool = False
 
-    def run(self, spark: SparkSession, data_dir: str, saved: str | None = None, output_dir: str | None = None) -> DataFrame:
+    def run(
+        self, spark: SparkSession, data_dir: str, patient_table: str | None = None, output_dir: str | None = None
+    ) -> DataFrame:
         """Save the supporting tables and return the curves, with the tests on every row."""
-        cohort = load_followup(spark, data_dir, [self.group, *self.population], saved)
+        cohort = load_followup(spark, data_dir, [self.group, *self.population], patient_table)
         patients = materialize(subcohort(cohort, self.population))
         events = materialize(curves.event_table(valid(patients), [self.group]))
         tables = {
             "suspect_followup": suspects(patients),
             "at_risk": curves.numbers_at_risk(events, [self.group], self.tick_days),
+            **self._tests(events),
         }
         if self.with_overall_tables:
             pooled = curves.pool(events)
-            tables |= {"overall_curve": curves.curve_with_interval(pooled), "life_table": curves.monthly_life_table(pooled)}
-        if set(self.labels) == {0, 1}:
-            tables |= self._two_group_tables(events)
-            reported = {
-                "logrank": {"statistic": "logrank_statistic", "p_value": "logrank_p"},
-                "chi_square": {"statistic": "chi2_statistic", "p_value": "chi2_p"},
-            }
-        else:
-            tables["logrank"] = logrank.with_verdict(logrank.across_groups(events, self.group, list(self.labels)))
-            reported = {"logrank": {"statistic": "logrank_statistic", "dof": "logrank_dof", "p_value": "logrank_p"}}
-        delivered = save_all(tables, f"{output_folder(spark, output_dir)}/{self.name}")
-        result = curves.curve_with_interval(events, [self.group])
-        for test, names in reported.items():
-            values = delivered[test].read().select(F.first(F.struct(*(F.col(old).alias(new) for old, new in names.items()))))
-            result = result.withColumn("test", values.scalar()).select(*result.columns, "test.*")
-        return result
-
-    def _two_group_tables(self, events: DataFrame) -> dict[str, DataFrame]:
+            tables["overall_curve"] = curves.curve_with_interval(pooled)
+            tables["life_table"] = curves.monthly_life_table(pooled)
+        saved = save_all(tables, f"{output_folder(spark, output_dir)}/{self.name}")
+        return self._with_tests(curves.curve_with_interval(events, [self.group]), saved)
+
+    @abstractmethod
+    def _tests(self, events: DataFrame) -> dict[str, DataFrame]:
+        """The tables that compare the groups."""
+
+    @abstractmethod
+    def _with_tests(self, curve: DataFrame, saved: Mapping[str, SavedTable]) -> DataFrame:
+        """The curves with the results of those tests."""
+
+
+class TwoGroupComparison(Comparison):
+    """Compares the levels 0 and 1 by the log-rank test, and by the chi-square test of their outcomes."""
+
+    def _tests(self, events: DataFrame) -> dict[str, DataFrame]:
         cells = contingency.outcome_cells(events, self.group)
         return {
             "outcomes": contingency.outcomes_by_group(events, self.group, self.labels),
@@ -78,19 +94,27 @@ class Comparison:
             "logrank": logrank.with_verdict(logrank.two_sample(events, F.col(self.group) == 1)),
         }
 
+    def _with_tests(self, curve: DataFrame, saved: Mapping[str, SavedTable]) -> DataFrame:
+        curve = _with_test(curve, saved["logrank"], logrank_statistic="statistic", logrank_p="p_value")
+        return _with_test(curve, saved["chi_square"], chi2_statistic="statistic", chi2_p="p_value")
 
-def subcohort(cohort: DataFrame, population: Mapping[str, int]) -> DataFrame:
-    """The patients who have all the given values, without those columns."""
-    for name, value in population.items():
-        cohort = cohort.where(F.col(name) == value)
-    return cohort.drop(*population)
+
+class MultiGroupComparison(Comparison):
+    """Compares any number of levels by one log-rank test across all of them."""
+
+    def _tests(self, events: DataFrame) -> dict[str, DataFrame]:
+        return {"logrank": logrank.with_verdict(logrank.across_groups(events, self.group, list(self.labels)))}
+
+    def _with_tests(self, curve: DataFrame, saved: Mapping[str, SavedTable]) -> DataFrame:
+        test = saved["logrank"]
+        return _with_test(curve, test, logrank_statistic="statistic", logrank_dof="dof", logrank_p="p_value")
 
 
 def study_icu(
     spark: SparkSession, data_dir: str, *, patient_table: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """One-year survival with and without intensive care, with the overall curve and life table."""
-    study = Comparison("study_icu", "icu_stay_flag", ICU_LABELS, with_overall_tables=True)
+    study = TwoGroupComparison("study_icu", "icu_stay_flag", ICU_LABELS, with_overall_tables=True)
     return study.run(spark, data_dir, patient_table, output_dir)
 
 
@@ -98,7 +122,7 @@ def study_cv_in_icu(
     spark: SparkSession, data_dir: str, *, patient_table: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """One-year survival by cardiovascular history among intensive-care patients."""
-    study = Comparison("study_cv_in_icu", "cv_history", CV_LABELS, {"icu_stay_flag": 1}, _TICK_DAYS_WITHOUT_350)
+    study = TwoGroupComparison("study_cv_in_icu", "cv_history", CV_LABELS, {"icu_stay_flag": 1}, _FEWER_TICK_DAYS)
     return study.run(spark, data_dir, patient_table, output_dir)
 
 
@@ -106,7 +130,7 @@ def study_cv_outside_icu(
     spark: SparkSession, data_dir: str, *, patient_table: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """One-year survival by cardiovascular history among patients without intensive care."""
-    study = Comparison("study_cv_outside_icu", "cv_history", CV_LABELS, {"icu_stay_flag": 0}, _TICK_DAYS_WITHOUT_350)
+    study = TwoGroupComparison("study_cv_outside_icu", "cv_history", CV_LABELS, {"icu_stay_flag": 0}, _FEWER_TICK_DAYS)
     return study.run(spark, data_dir, patient_table, output_dir)
 
 
@@ -114,14 +138,15 @@ def study_omt(
     spark: SparkSession, data_dir: str, *, patient_table: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """One-year survival by OMT score in the whole cohort."""
-    return Comparison("study_omt", "omt_score", _OMT_LABELS).run(spark, data_dir, patient_table, output_dir)
+    study = MultiGroupComparison("study_omt", "omt_score", _OMT_LABELS)
+    return study.run(spark, data_dir, patient_table, output_dir)
 
 
 def study_omt_in_cv(
     spark: SparkSession, data_dir: str, *, patient_table: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """One-year survival by OMT score among patients with a cardiovascular history."""
-    study = Comparison("study_omt_in_cv", "omt_score", _OMT_LABELS, {"cv_history": 1})
+    study = MultiGroupComparison("study_omt_in_cv", "omt_score", _OMT_LABELS, {"cv_history": 1})
     return study.run(spark, data_dir, patient_table, output_dir)
 
 
@@ -129,7 +154,7 @@ def study_omt_in_icu_cv(
     spark: SparkSession, data_dir: str, *, patient_table: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """One-year survival by OMT score among intensive-care patients with a cardiovascular history."""
-    study = Comparison("study_omt_in_icu_cv", "omt_score", _OMT_LABELS, {"icu_stay_flag": 1, "cv_history": 1})
+    study = MultiGroupComparison("study_omt_in_icu_cv", "omt_score", _OMT_LABELS, {"icu_stay_flag": 1, "cv_history": 1})
     return study.run(spark, data_dir, patient_table, output_dir)
 
 

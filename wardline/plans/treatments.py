@@ -9,7 +9,13 @@ from wardline.functions.numbers import percent
 from wardline.operators.followup import fixed_horizon, valid
 from wardline.operators.hospitalizations import ADMISSION
 from wardline.operators.joins import with_all_levels
-from wardline.operators.treatments import ever_mentioned, flag_mentions, patient_therapy, pillar_start_dates, therapy_score
+from wardline.operators.treatments import (
+    ever_mentioned,
+    flag_mentions,
+    patient_therapy,
+    pillar_start_dates,
+    therapy_score,
+)
 from wardline.plans.cohort import build_cohort
 from wardline.presets.drugs import DRUG_CLASSES, FOUR_PILLARS, NEWER_DRUG_CLASSES, OMT_LEVELS
 from wardline.sources.warehouse import Warehouse
@@ -34,7 +40,8 @@ def omt_rule_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Warehouse(spark, data_dir)
     classes = {**DRUG_CLASSES, **NEWER_DRUG_CLASSES}
-    therapy = ever_mentioned(flag_mentions(tables["traitement"], classes), list(classes), pillar_start_dates().alias("starts"))
+    mentions = flag_mentions(tables["traitement"], classes)
+    therapy = ever_mentioned(mentions, list(classes), pillar_start_dates().alias("starts"))
     begun_before = F.filter("starts", lambda start: start < F.col(ADMISSION).cast("date"))
     rules = {
         "all_time": therapy_score(),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Mapping
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from wardline.functions.codes import CodeSet
 from wardline.functions.flags import quoted
 from wardline.operators import scores
-from wardline.operators.changes import accumulate, replace_patients, rows_of_patients
+from wardline.operators.changes import accumulate, replace_patients
 from wardline.operators.comorbidities import DiseaseFlags
 from wardline.operators.demographics import newer_versions, outdated_demographics, unversioned, with_demographics
 from wardline.operators.diagnoses import diagnosis_facts
@@ -24,7 +25,7 @@ from wardline.presets.diseases import DISEASES
 from wardline.sources.saved_table import SavedTable
 from wardline.sources.schemas import CLINICAL_TABLES
 from wardline.sources.warehouse import Warehouse
-from wardline.sources.workspace import materialize, output_folder
+from wardline.sources.workspace import output_folder, side_by_side
 
 
 def merge_patient_updates(saved: SavedTable, patients: DataFrame, updates: DataFrame) -> None:
@@ -55,7 +56,9 @@ def _full_profile(tables: Warehouse, diseases: Mapping[str, CodeSet]) -> History
     return HistoryProfile(DiseaseFlags(diseases), scores.CharlsonIndex(charlson_map), scores.FrailtyScore(frailty_map))
 
 
-def refresh_patient_table(delivery: Warehouse, output_dir: str, diseases: Mapping[str, CodeSet] = DISEASES) -> DataFrame:
+def refresh_patient_table(
+    delivery: Warehouse, output_dir: str, diseases: Mapping[str, CodeSet] = DISEASES
+) -> DataFrame:
     """Merge a delivery into `<output_dir>/patient_table`, which the first delivery creates.
 
     The delivery's `stay`, `document_data` and `traitement` hold the new rows; its other tables are
@@ -73,18 +76,22 @@ def refresh_patient_table(delivery: Warehouse, output_dir: str, diseases: Mappin
         raise ValueError(f"{table.path} was not built by a refresh with these code sets and weights; use a new folder")
 
     evidence = profile.evidence(stays_of(delivery, icu=True), diagnosis_facts(delivery["document_data"]))
-    new_hospitalizations = accumulate(hospitalizations, profile.summarize(evidence), profile.summarize, definitions)
-    new_drugs = accumulate(drugs, ever_mentioned(flag_mentions(delivery["traitement"])), ever_mentioned)
-
-    concerned = new_hospitalizations.select("patient_id").union(new_drugs.select("patient_id"))
+    merges = {
+        "hospitalizations": partial(accumulate, hospitalizations, evidence, profile.summarize, definitions),
+        "drugs": partial(accumulate, drugs, flag_mentions(delivery["traitement"]), ever_mentioned),
+    }
+    concerned = reduce(DataFrame.union, side_by_side(spark, merges).values())
     if table.exists():
         concerned = concerned.union(outdated_demographics(table.read(), delivery["patient"]))
-    concerned = materialize(concerned.distinct())
-    rows = attach(profile.cohort(rows_of_patients(hospitalizations, concerned)), drugs.read())
-    rows = with_demographics(rows.withColumn("omt_score", therapy_score()), delivery["patient"])
-    rows = rows.select("patient_id", *map(quoted, patient_table_columns(diseases)))
-    changes = replace_patients(table, concerned, rows, definitions).select("patient_id", "merge_action")
-    return table.read().join(changes, "patient_id", "left").fillna("unchanged", ["merge_action"])
+
+    def patient_rows(summary: DataFrame, drug_flags: DataFrame, patients: DataFrame) -> DataFrame:
+        treated = attach(profile.cohort(summary), drug_flags).withColumn("omt_score", therapy_score())
+        return with_demographics(treated, patients).select("patient_id", *map(quoted, patient_table_columns(diseases)))
+
+    inputs = hospitalizations.read(), drugs.read(), delivery["patient"]
+    changes = replace_patients(table, concerned, patient_rows, *inputs, note=definitions)
+    actions = changes.select("patient_id", "merge_action")
+    return table.read().join(actions, "patient_id", "left").fillna("unchanged", ["merge_action"])
 
 
 def patient_table_refresh(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

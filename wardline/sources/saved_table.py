@@ -81,21 +81,28 @@ class SavedTable:
 
     def replace(self, rows: DataFrame, note: str | None = None, partition_by: Sequence[str] = ()) -> SavedTable:
         """Make `rows` the whole content of the table."""
-        previous = self._latest()
-        version = self._write(rows, partition_by)
+        previous, version = self._latest(), self._next_version()
+        self._write(version, rows, partition_by)
         self._commit(version, _Manifest(rows.schema.jsonValue(), self.keys, version, [], note))
         if previous:
             self._discard_own_versions(before=previous.whole)
         return self
 
     def upsert(self, rows: DataFrame, removed: Column | bool = False) -> SavedTable:
-        """Insert or overwrite `rows` by key, and delete the keys of those for which `removed` holds."""
+        """Insert or overwrite `rows` by key, and delete the keys of those for which `removed` holds.
+
+        The first upsert creates the table. After that, columns that the table lacks are ignored.
+        """
         if not self.keys:
             raise ValueError("an upsert needs the table's keys")
-        manifest = self._required()
+        removed = F.lit(removed).eqNullSafe(True)
+        manifest = self._latest()
+        if manifest is None:
+            return self.replace(rows.where(~removed))
+        version = self._next_version()
         columns = map(quoted, StructType.fromJson(manifest.schema).names)
-        marks = F.lit(self._next_version()).cast("long").alias("_version"), F.lit(removed).eqNullSafe(True).alias("_removed")
-        version = self._write(rows.select(*columns, *marks))
+        marks = F.lit(version).cast("long").alias("_version"), removed.alias("_removed")
+        self._write(version, rows.select(*columns, *marks))
         upserts = [*manifest.upserts, version]
         self._commit(version, _Manifest(manifest.schema, self.keys, manifest.whole, upserts, manifest.note))
         return self.replace(self.read(), manifest.note) if len(upserts) >= MAX_PENDING_UPSERTS else self
@@ -126,11 +133,9 @@ class SavedTable:
             raise FileNotFoundError(f"no complete table has been saved in {self.path}")
         return manifest
 
-    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
-        version = self._next_version()
+    def _write(self, version: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         rows.write.partitionBy(*partition_by).parquet(self._folder(version))
         self._own_versions.append(version)
-        return version
 
     def _commit(self, version: int, manifest: _Manifest) -> None:
         self._manifest_file(version).create_text(json.dumps(asdict(manifest)))

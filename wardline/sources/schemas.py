@@ -79,14 +79,15 @@ CLINICAL_TABLES = ("patient", "stay", "unit_mapping", "document_data", "traiteme
 _ALIASES = {"frequency_duration": "frequency/duration"}
 
 # Stored types that are converted to a declared type. Any other difference is an error.
+# A timestamp with a zone becomes the wall-clock time of the session's zone.
 _CONVERTIBLE = {
     _TEXT: (T.IntegralType,),
     _INT: (T.IntegralType,),
     _LONG: (T.IntegralType,),
     _DOUBLE: (T.NumericType,),
     _TENTHS: (T.NumericType,),
-    _DATE: (T.TimestampNTZType,),
-    _TIME: (T.DateType,),
+    _DATE: (T.TimestampNTZType, T.TimestampType),
+    _TIME: (T.DateType, T.TimestampType),
 }
 
 

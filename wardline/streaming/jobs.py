@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.flags import any_flag
-from wardline.operators.changes import accumulate, replace_patients, rows_of_patients
+from wardline.operators.changes import accumulate, replace_patients
 from wardline.operators.comorbidities import DiseaseFlags
 from wardline.operators.demographics import death_date, newer_versions, unversioned
 from wardline.operators.descriptive import monthly_inclusions
@@ -84,10 +84,12 @@ def stream_patient_comorbidities(
     profile = HistoryProfile(DiseaseFlags(DISEASES))
     hospitalizations, flags = feed.state("hospitalizations", HOSPITALIZATION_KEY), feed.result(["patient_id"])
 
+    def patient_flags(summary: DataFrame) -> DataFrame:
+        return profile.cohort(summary).select("patient_id", *DISEASES, any_flag(CARDIOVASCULAR).alias("cv_history"))
+
     def merge(evidence: DataFrame) -> None:
-        concerned = accumulate(hospitalizations, profile.summarize(evidence), profile.summarize).select("patient_id").distinct()
-        cohort = profile.cohort(rows_of_patients(hospitalizations, concerned))
-        replace_patients(flags, concerned, cohort.select("patient_id", *DISEASES, any_flag(CARDIOVASCULAR).alias("cv_history")))
+        concerned = accumulate(hospitalizations, evidence, profile.summarize)
+        replace_patients(flags, concerned, patient_flags, hospitalizations.read())
 
     stays = stays_of(tables, stays=tables.stream("stay", files_per_batch))
     diagnoses = diagnosis_facts(tables.stream("document_data", files_per_batch))
@@ -111,8 +113,8 @@ def stream_monthly_inclusions(
     cohort, counts = feed.state("cohort", ["patient_id"]), feed.result()
 
     def merge(stays: DataFrame) -> None:
-        concerned = accumulate(hospitalizations, collapse(stays), collapse).select("patient_id").distinct()
-        replace_patients(cohort, concerned, pick_index(rows_of_patients(hospitalizations, concerned)))
+        concerned = accumulate(hospitalizations, stays, collapse)
+        replace_patients(cohort, concerned, pick_index, hospitalizations.read())
         counts.replace(monthly_inclusions(cohort.read()))
 
     return feed.maintain(stays_of(tables, icu=True, stays=tables.stream("stay", files_per_batch)), merge, counts)
@@ -138,7 +140,8 @@ def stream_survival_refresh(
 
     def merge(updates: DataFrame) -> None:
         newer = newer_versions(updates, cohort.read()).where(F.col("previous").isNotNull())
-        cohort.upsert(newer.select("*", "previous.icu_stay_flag", f"previous.{ADMISSION}", death_date().alias("death_date")))
+        index = "previous.icu_stay_flag", f"previous.{ADMISSION}"
+        cohort.upsert(newer.select("*", *index, death_date().alias("death_date")))
         events = event_table(valid(open_ended(cohort.read())), ["icu_stay_flag"])
         curves.replace(kaplan_meier(events, ["icu_stay_flag"]))
 

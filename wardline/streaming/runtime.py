@@ -64,7 +64,7 @@ class Feed:
     def upsert(self, aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Write the rows of a streaming aggregate as they change."""
         result = self.result(keys)
-        return self.maintain(aggregate, lambda rows: result.upsert(rows) if result.exists() else result.replace(rows), result)
+        return self.maintain(aggregate, result.upsert, result)
 
     def append(self, stream: DataFrame) -> DataFrame:
         """Write every row exactly once, through Spark's own Parquet sink, to the subfolder `rows`."""

@@ -46,7 +46,8 @@ def kaplan_meier(events: DataFrame, by: Sequence[str] = (), from_day_zero: bool
 
     With `from_day_zero`, a group that has no row for day 0 gets one.
     """
-    rows = events.select(*by, "time_days", F.sum(leaving()).over(from_day_on(by)).alias("at_risk"), "events", "censored")
+    at_risk = F.sum(leaving()).over(from_day_on(by))
+    rows = events.select(*by, "time_days", at_risk.alias("at_risk"), "events", "censored")
     if from_day_zero:
         own = F.struct("time_days", "at_risk", "events", "censored")
         origin = F.expr("struct(0 AS time_days, at_risk, 0L AS events, 0L AS censored)")
