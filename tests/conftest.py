@@ -15,7 +15,6 @@ from wardline.sources.literals import literal_frame
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     settings = {
-        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         # A zone with clock changes, which no result may depend on.
         "spark.sql.session.timeZone": "America/Sao_Paulo",

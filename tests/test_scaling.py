@@ -55,6 +55,21 @@ def test_numbering_spans_tasks(spark, shuffled):
     assert largest_partition(numbered) < 1_500
 
 
+def test_numbering_copies_spans_tasks(spark, shuffled):
+    numbered = with_row_number(spark.range(0, 3_000, 1, 16).selectExpr("'copy' AS text"), ["text"], "row_no")
+    assert_rows(numbered, [(number, "copy") for number in range(1, 3_001)])
+    assert largest_partition(numbered) < 1_500
+
+
+@pytest.mark.parametrize(("limit", "strategy"), [("10m", "BroadcastHashJoin"), ("20", "SortMergeJoin")])
+def test_a_key_set_is_broadcast_only_if_it_measures_small(spark, frame, configure, limit, strategy):
+    configure("spark.sql.autoBroadcastJoinThreshold", limit)
+    keys = joins.KeySet(frame([(1, "a"), (1, "a"), (None, "a"), (2, "b")], "number bigint, text string"))
+    picked = keys.pick(spark.range(6).selectExpr("nullif(id % 3, 0) AS number", "'a' AS text", "id"))
+    assert strategy in plan_of(picked)
+    assert sorted(row.id for row in picked.collect()) == [0, 1, 3, 4]
+
+
 def test_running_minimum_spans_tasks(spark, shuffled):
     values = [(7919 * (number + 1)) % 1009 for number in range(500)]
     lowest = with_running_minimum(spark.range(500), ["id"], "lowest", F.expr("7919 * (id + 1) % 1009"))

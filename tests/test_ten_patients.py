@@ -73,6 +73,13 @@ def test_overall_curve_needs_only_the_saved_table(spark, saved):
     assert (curve[-1].ci_lower, curve[-1].ci_upper) == pytest.approx((0.252669, 0.827221), abs=1e-6)
 
 
+def test_a_subcohort_of_a_plain_parquet_copy(spark, saved, tmp_path):
+    SavedTable(spark, saved).read().write.parquet(f"{tmp_path}/copy")
+    condition = "any_comorbidity = 1 AND cv_history = 0"
+    chosen = cohort.select_subcohort(spark, None, patient_table=f"{tmp_path}/copy", where=condition)
+    assert_rows(chosen.select("patient_id"), [("P002",), ("P005",)])
+
+
 def test_stage_counts(spark, ten_patients_dir):
     stages = audits.cohort_attrition(spark, ten_patients_dir).orderBy("stage_no").collect()
     assert [row.row_count for row in stages] == [24, 20, 11, 10, 9, 9, 17, 12, 10]

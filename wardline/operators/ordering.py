@@ -19,8 +19,10 @@ def _running(
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
     """Cut the order into ranges, accumulate within each, and carry the earlier ranges' totals in."""
+    # Ties are broken by input partition, so that even a long run of copies spans several ranges.
+    in_ranges = rows.withColumn("_range", F.spark_partition_id()).repartitionByRange(*order, "_range")
     # Range limits are chosen anew at each evaluation; the checkpoint fixes them for both uses below.
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranged = materialize(in_ranges.withColumn("_range", F.spark_partition_id()))
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         ranged.groupBy("_range")

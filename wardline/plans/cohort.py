@@ -20,7 +20,7 @@ from wardline.operators.wards import classify_units, mark_icu_stays
 from wardline.presets.diseases import CARDIOVASCULAR, DISEASES
 from wardline.presets.drugs import DRUG_CLASSES
 from wardline.sources.dictionaries import read_code_sets
-from wardline.sources.saved_table import SavedTable
+from wardline.sources.saved_table import SavedTable, read_table
 from wardline.sources.schemas import CLINICAL_TABLES
 from wardline.sources.warehouse import Warehouse
 from wardline.sources.workspace import output_folder
@@ -119,7 +119,7 @@ def load_cohort(
     tables = Warehouse(spark, data_dir)
     if saved is None:
         return build_cohort(tables, columns)
-    cohort = SavedTable(spark, saved).read()
+    cohort = read_table(spark, saved)
     if "last_seen_date" in columns:
         cohort = cohort.join(tables["patient"].select("patient_id", "last_seen_date"), "patient_id", "left")
     return _select(cohort, columns)
@@ -137,3 +137,15 @@ def patient_table(
     diseases = read_code_sets(spark, dictionary) if dictionary else DISEASES
     rows = build_cohort(tables, patient_table_columns(diseases), diseases)
     return SavedTable(spark, f"{output_folder(spark, output_dir)}/patient_table").replace(rows).read()
+
+
+def select_subcohort(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    patient_table: str | None = None,
+    where: str = "icu_stay_flag = 1 AND cv_history = 1",
+) -> DataFrame:
+    """The patient table's rows that meet a SQL condition, with `cv_history` and `any_comorbidity` added."""
+    cohort = load_cohort(spark, data_dir, [*patient_table_columns(), "cv_history"], patient_table)
+    return cohort.withColumn("any_comorbidity", any_flag(DISEASES)).where(where)

@@ -147,6 +147,12 @@ class SavedTable:
             StoragePath(self.spark, self._folder(self._own_versions.pop(0))).remove()
 
 
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a saved table, or of a plain Parquet file or folder."""
+    saved = SavedTable(spark, path)
+    return saved.read() if saved.exists() else spark.read.parquet(path)
+
+
 def save_all(results: Mapping[str, DataFrame], folder: str) -> dict[str, SavedTable]:
     """Save each result in the subfolder of its name."""
     spark = next(iter(results.values())).sparkSession

@@ -16,6 +16,11 @@ CONCURRENT_ACTIONS = 8
 Result = TypeVar("Result")
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs its tasks in its own process rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names.
 
@@ -24,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_single_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="wardline-")
     if not context.getCheckpointDir():

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wardline.sources.literals import literal_frame
 from wardline.sources.saved_table import SavedTable
-from wardline.sources.workspace import output_folder
+from wardline.sources.workspace import is_single_machine, output_folder
 
 # State that is never evicted has to live on disk, not on the executors' heaps.
 _STATE_SETTINGS = {
@@ -18,15 +18,20 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Apply the settings that the session leaves open. A stream keeps those it was started with."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+    settings = dict(_STATE_SETTINGS)
+    if is_single_machine(spark):
+        # Each shuffle partition gets a store of its own, and Spark's default of 200 is meant for a cluster.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
@@ -73,7 +78,7 @@ class Feed:
         return self._spark.read.schema(stream.schema).parquet(path)
 
     def _run(self, writer: DataStreamWriter) -> None:
-        with _state_on_disk(self._spark):
+        with _state_settings(self._spark):
             query = writer.option("checkpointLocation", f"{self._folder}/progress").trigger(**self._trigger).start()
         try:
             query.awaitTermination()

@@ -168,7 +168,6 @@ def each_against_rest(subgroup_events: DataFrame, all_events: DataFrame, subgrou
 
 def with_false_discovery_rate(tests: DataFrame) -> DataFrame:
     """Add `q_value`, the Benjamini-Hochberg adjustment of `p_value`."""
-    # The other columns only spread a long run of equal p-values over several tasks.
-    ranked = with_row_number(tests, ["p_value", *(name for name in tests.columns if name != "p_value")], "rank")
+    ranked = with_row_number(tests, ["p_value"], "rank")
     scaled = ranked.withColumn("scaled", F.col("p_value") * (ranked.agg(F.count("*")).scalar() / F.col("rank")))
     return with_running_minimum(scaled, [F.desc("rank")], "q_value", F.col("scaled")).select(*tests.columns, "q_value")
