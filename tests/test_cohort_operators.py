@@ -9,9 +9,9 @@ from wardline.operators.history import HistoryProfile
 from wardline.operators.hospitalizations import cohort_history, collapse, pick_index
 from wardline.operators.treatments import patient_therapy, therapy_periods
 from wardline.plans import cohort
-from wardline.plans.statements import statement
 from wardline.presets.scores import PUBLISHED_SCORE_TABLES
 from wardline.sources.schemas import SCHEMAS
+from wardline.statements import statement
 
 STAYS = "patient_id string, hosp_id bigint, centre string, hosp_admission_datetime timestamp_ntz, inclusion_flag bigint"
 DIAGNOSES = "patient_id string, hosp_id bigint, centre string, concept_code string"

@@ -1,11 +1,14 @@
 """Every job that SQL can state gives the rows of its statement."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+from itertools import product
+
 import pytest
 
 from tests.compare import assert_matches_sql
 from wardline.catalog import JOBS
 from wardline.operators import joins
-from wardline.plans.statements import has_statement, statement
+from wardline.statements import has_statement, statement
 
 STATED = [name for name in JOBS if has_statement(name)]
 
@@ -32,20 +35,27 @@ FIXED_LAYOUTS = [
 
 WITH_LOOKUPS = ["stays_with_icu", "history_with_diagnoses", "dictionary_comorbidities", "link_audit", "patient_table"]
 
+CASES = [*product(["small_dir", "awkward_dir"], STATED), *product(["empty_dir"], FIXED_LAYOUTS)]
+
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_warehouse_extract(spark, small_dir, name):
-    assert_matches_sql(JOBS[name](spark, small_dir), statement(name), small_dir)
+def compare(spark, name: str, folder: str) -> None:
+    assert_matches_sql(JOBS[name](spark, folder), statement(name), folder)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), statement(name), awkward_dir)
+@pytest.fixture(scope="module")
+def comparisons(spark, request) -> dict[tuple[str, str], Future]:
+    """The outcome of each selected case. Jobs this small leave most cores idle, so several run at a time."""
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    cases = [(params["tables"], params["name"]) for params in selected]
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            (tables, name): pool.submit(compare, spark, name, request.getfixturevalue(tables)) for tables, name in cases
+        }
 
 
-@pytest.mark.parametrize("name", FIXED_LAYOUTS)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(JOBS[name](spark, empty_dir), statement(name), empty_dir)
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_job_matches_its_statement(comparisons, tables, name):
+    comparisons[tables, name].result()
 
 
 @pytest.mark.parametrize("name", WITH_LOOKUPS)
@@ -53,4 +63,4 @@ def test_with_salting_in_place_of_broadcasts(spark, awkward_dir, configure, monk
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(joins, "CENSUS_FRACTION", 1.0)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 15)
-    assert_matches_sql(JOBS[name](spark, awkward_dir), statement(name), awkward_dir)
+    compare(spark, name, awkward_dir)

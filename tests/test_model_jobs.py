@@ -13,8 +13,8 @@ from tests import brute_force
 from tests.compare import assert_rows, run_sql
 from tests.sample_data import awkward_tables, write_tables
 from wardline.plans import diagnoses, regression
-from wardline.plans.statements import statement
 from wardline.sources.saved_table import SavedTable
+from wardline.statements import statement
 
 THERAPY = ["omt_score", "furosemide", "omt_x_furosemide"]
 ADJUSTED = [*THERAPY, "age_at_admission", "male", "charlson_score", "hfrs_score"]

@@ -3,8 +3,8 @@ import pytest
 from tests.compare import assert_matches_sql, assert_rows
 from tests.interruption import stopped_while_saving
 from wardline.plans import cohort, reports, run_all
-from wardline.plans.statements import has_statement, statement
 from wardline.sources.saved_table import SavedTable
+from wardline.statements import has_statement, statement
 
 RESULTS = ["patient_table", *(analysis.__name__ for analysis in run_all.ANALYSES)]
 

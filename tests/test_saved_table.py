@@ -41,7 +41,9 @@ def test_files_without_a_manifest_do_not_count(spark, frame, tmp_path):
     assert_rows(table.replace(frame([("whole", 1)], SCHEMA)).read(), [("whole", 1)])
 
 
-def test_upserts_and_removals_survive_compaction(spark, frame, tmp_path, monkeypatch):
+@pytest.mark.parametrize(("rewrite_share", "rewritten"), [(0, True), (1_000, False)])
+def test_upserts_and_removals_survive_compaction(spark, frame, tmp_path, monkeypatch, rewrite_share, rewritten):
+    monkeypatch.setattr(saved_table, "REWRITE_SHARE", rewrite_share)
     monkeypatch.setattr(saved_table, "MAX_PENDING_UPSERTS", 3)
     expected = {1: "a", 2: "b", 3: "c"}
     table = SavedTable(spark, str(tmp_path), ["id"]).replace(frame(zip(expected.values(), expected), SCHEMA), "kept")
@@ -50,6 +52,7 @@ def test_upserts_and_removals_survive_compaction(spark, frame, tmp_path, monkeyp
         expected = {key: value for key, value in (expected | changes).items() if value != "gone"}
         assert_rows(SavedTable(spark, str(tmp_path)).read(), zip(expected.values(), expected))
     assert table.note == "kept"
+    assert ("v000001" not in versions(tmp_path)) == rewritten
 
 
 def test_a_writer_discards_only_its_own_superseded_versions(spark, frame, tmp_path):

@@ -4,8 +4,8 @@ from tests.compare import assert_matches_sql
 from tests.interruption import stopped_while_saving
 from tests.sample_data import awkward_tables, write_tables
 from wardline.catalog import JOBS
-from wardline.plans.statements import statement
 from wardline.sources import saved_table
+from wardline.statements import statement
 
 # Per stream: the tables that arrive, and the statement of its final result.
 STREAMS = {

@@ -97,9 +97,10 @@ def test_a_single_furosemide_patient_leaves_the_model_unidentified(spark, saved,
     assert NOT_IDENTIFIED in caplog.text
 
 
-def test_own_dictionary_gives_its_own_columns(spark, ten_patients_dir, tmp_path):
-    diseases = {"Antécédent d'A.V.C.": {"I693": ""}, "Tumeur `maligne`": {"C00-C97": ""}, "À définir": {"": ""}}
+def test_own_dictionary_gives_its_own_columns(spark, ten_patients_dir, tmp_path, caplog):
+    diseases = {"Antécédent d'A.V.C.": {"I69": ""}, "Tumeur `maligne`": {"C00-C97": ""}, "À définir": {"": ""}}
     dictionary = tmp_path / "diseases.json"
     dictionary.write_text(json.dumps(diseases, ensure_ascii=False), encoding="utf-8")
-    rows = cohort.patient_table(spark, ten_patients_dir, dictionary=str(dictionary)).collect()
+    rows = cohort.patient_table(spark, ten_patients_dir, dictionary=str(dictionary), subcodes=True).collect()
     assert [[row.patient_id for row in rows if row[disease]] for disease in diseases] == [["P008"], ["P005"], []]
+    assert "'À définir' lists no code" in caplog.text

@@ -5,8 +5,8 @@ import pytest
 from tests.compare import assert_matches_sql, assert_rows, run_sql
 from tests.interruption import stopped_while_saving
 from tests.sample_data import awkward_tables, ten_patients, write_tables
-from wardline.plans.statements import statement
 from wardline.plans.updates import patient_table_refresh, patient_upsert
+from wardline.statements import statement
 
 DELIVERED = ("stay", "document_data", "traitement")
 

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from wardline.functions.flags import quoted
 from wardline.functions.numbers import Z_95, chi_square_tail
@@ -53,6 +54,13 @@ def _stratum(columns: Sequence[str] = ()) -> Column:
     return (F.to_json(F.struct(*columns)) if columns else F.lit("")).alias("stratum")
 
 
+def _in_whole_days(followup: DataFrame) -> DataFrame:
+    """The rows with a known time and outcome. Whole days are what keeps a stratum's sums few."""
+    if not isinstance(followup.schema["time_days"].dataType, IntegralType):
+        raise TypeError("time_days has to be a whole number of days")
+    return followup.dropna(subset=["time_days", "event"]).withColumn("time_days", F.col("time_days").cast("int"))
+
+
 def _coefficient(estimate: Estimate, term: int) -> tuple[float | None, float | None]:
     return (None, None) if estimate.failure else (estimate.coefficients[term], np.sqrt(estimate.covariance[term, term]))
 
@@ -103,8 +111,7 @@ def _fit(cells: DataFrame, terms: Terms, stratified: bool) -> CoxFit:
 
 def fit_cox(followup: DataFrame, terms: Terms, strata: Sequence[str] = ()) -> CoxFit:
     """Model `time_days` and `event` by the numeric `terms`, with a baseline hazard for each stratum."""
-    day = F.col("time_days").cast("int").alias("time_days")
-    return _fit(count_cells(followup, terms, [_stratum(strata), day]), terms, bool(strata))
+    return _fit(count_cells(_in_whole_days(followup), terms, [_stratum(strata), "time_days"]), terms, bool(strata))
 
 
 def fit_cox_on_periods(periods: DataFrame, terms: Terms) -> CoxFit:
@@ -116,7 +123,7 @@ def fit_cox_on_periods(periods: DataFrame, terms: Terms) -> CoxFit:
     """
     values = value_columns(len(terms))
     entering, dying, gone = "first_day, patients, 0L", "time_days, 0L, events", "time_days + 1, -patients, 0L"
-    movements = count_cells(periods, terms, ["first_day", "time_days"]).selectExpr(
+    movements = count_cells(_in_whole_days(periods), terms, ["first_day", "time_days"]).selectExpr(
         *values,
         f"stack(3, {entering}, {dying}, {gone}) AS (since, net, events)",
     )
@@ -135,7 +142,8 @@ def fit_cox_on_periods(periods: DataFrame, terms: Terms) -> CoxFit:
 def univariable_screen(followup: DataFrame, variables: Sequence[str]) -> DataFrame:
     """One single-term model per variable, over the patients who have a value, all fitted side by side."""
     values = ", ".join(f"double({quoted(name)})" for name in variables)
-    stacked = followup.selectExpr("int(time_days)", "event", f"posexplode(array({values})) AS (model, value)")
+    per_model = f"posexplode(array({values})) AS (model, value)"
+    stacked = _in_whole_days(followup).selectExpr("time_days", "event", per_model)
     cells = count_cells(stacked, {"value": F.col("value")}, ["model", _stratum(), "time_days"])
     design = Design(cells, ["value"], len(variables))
     rows = []

@@ -33,6 +33,7 @@ TYPICAL_AGE = 75
 
 _ICD_SHAPE = r"\A[A-Z][0-9]{2,4}\z"
 _IRREGULAR_CODE_BUCKETS = 4096
+_POSSIBLE_TOKENS = 2 * (26 * (100 + 1_000 + 10_000) + _IRREGULAR_CODE_BUCKETS)
 _MODEL_SCHEMA = "kind string, feature string, log_odds double"
 
 
@@ -70,7 +71,8 @@ def fit_risk_model(patients: DataFrame) -> DataFrame:
     if not size:
         return literal_frame(patients.sparkSession, [], _MODEL_SCHEMA)
     clinical = {name: value * CLINICAL_SCALE for name, value in _clinical_features().items()}
-    encoder = CountVectorizer(inputCol="codes", outputCol="code_vector", minDF=MIN_CARRIERS).fit(patients)
+    counter = CountVectorizer(inputCol="codes", outputCol="code_vector", minDF=MIN_CARRIERS, vocabSize=_POSSIBLE_TOKENS)
+    encoder = counter.fit(patients)
     inputs = [*clinical, "code_vector"] if encoder.vocabulary else list(clinical)
     encoded = encoder.transform(patients.withColumns(clinical))
     assembled = VectorAssembler(inputCols=inputs, outputCol="features").transform(encoded)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from wardline.functions.codes import CodeSet
 from wardline.operators.code_bits import CodeBits
+from wardline.operators.diagnoses import history_diagnoses
 from wardline.operators.history import HistoryProfile
-from wardline.operators.hospitalizations import ADMISSION, HOSPITALIZATION_KEY, is_history, pick_index
+from wardline.operators.hospitalizations import ADMISSION, is_history, pick_index
 from wardline.operators.joins import lookup_join
 
 
@@ -25,21 +26,21 @@ class DiseaseFlags:
         return {disease: bits.has(code_set) for disease, code_set in self._diseases.items()}
 
 
-def dictionary_matches(diagnoses: DataFrame, entries: DataFrame) -> DataFrame:
-    """Per dictionary, disease and patient: the hospitalisations and codes that match it exactly.
+def dictionary_matches(hospitalizations: DataFrame, diagnoses: DataFrame, entries: DataFrame) -> DataFrame:
+    """Per dictionary, disease and patient: the history hospitalisations and the codes that match it exactly.
 
     The result has a row per match rather than a column per disease, so dictionaries may be any size.
+    Unlisted codes go before the join to history; a code is copied for its diseases only after it.
     """
-    disease = ["dictionary_name", "disease"]
-    listed = entries.where(F.col("code") != "").select(*disease, F.col("code").alias("concept_code"))
-    matches = lookup_join(diagnoses, listed, ["concept_code"], "inner")
-    showing = matches.select(*disease, *HOSPITALIZATION_KEY).distinct()
-    coded = lookup_join(diagnoses.select("patient_id", "concept_code").distinct(), listed, ["concept_code"], "inner")
+    listed = entries.where(F.col("code") != "").withColumnRenamed("code", "concept_code").drop("label")
+    relevant = lookup_join(diagnoses, listed.select("concept_code").distinct(), ["concept_code"], "left_semi")
     return (
-        showing.selectExpr(*disease, "patient_id", "1 AS hospitalizations", "0 AS codes")
-        .union(coded.selectExpr(*disease, "patient_id", "0", "1"))
-        .groupBy(*disease, "patient_id")
-        .agg(F.sum("hospitalizations").alias("hospitalizations"), F.sum("codes").alias("codes"))
+        lookup_join(history_diagnoses(hospitalizations, relevant), listed, ["concept_code"], "inner", census=diagnoses)
+        .groupBy("dictionary_name", "disease", "patient_id")
+        .agg(
+            F.count_distinct("hosp_id", "centre").alias("hospitalizations"),
+            F.count_distinct("concept_code").alias("codes"),
+        )
     )
 
 

@@ -113,9 +113,9 @@ def _cell_text() -> Column:
 
 
 def display_table(baseline: DataFrame, labels: Mapping[int, str]) -> DataFrame:
-    """`characteristics` as it is printed: one row per variable and one text column per stratum."""
+    """The few dozen `characteristics` as printed: one row per variable and one text column per stratum."""
     cells = [F.max(F.when(F.col("stratum") == name, F.col("cell"))).alias(name) for name in (WHOLE, *labels.values())]
-    return baseline.groupBy("row_no", "variable").agg(*cells).orderBy("row_no")
+    return baseline.coalesce(1).groupBy("row_no", "variable").agg(*cells).orderBy("row_no")
 
 
 def drug_use_by_disease(cohort: DataFrame, diseases: Sequence[str], drugs: Sequence[str], score: str) -> DataFrame:

@@ -126,15 +126,23 @@ def load_cohort(
 
 
 def patient_table(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, dictionary: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    dictionary: str | None = None,
+    subcodes: bool = False,
 ) -> DataFrame:
     """Build the patient table, save it as `<output_dir>/patient_table` and return what was saved.
 
-    `dictionary` is a JSON file of diseases to flag in place of the study's twelve.
+    `dictionary` is a JSON file of diseases to flag in place of the study's twelve. With `subcodes`,
+    a disease's codes also match as prefixes.
     """
     tables = Warehouse(spark, data_dir)
     tables.check(*CLINICAL_TABLES)
     diseases = read_code_sets(spark, dictionary) if dictionary else DISEASES
+    if subcodes:
+        diseases = {name: codes.with_subcodes() for name, codes in diseases.items()}
     rows = build_cohort(tables, patient_table_columns(diseases), diseases)
     return SavedTable(spark, f"{output_folder(spark, output_dir)}/patient_table").replace(rows).read()
 

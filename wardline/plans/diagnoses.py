@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.operators.comorbidities import DiseaseFlags, counts_under_rules, dictionary_matches
-from wardline.operators.diagnoses import diagnosis_facts, history_diagnoses, laboratory_results, with_diagnoses
+from wardline.operators.diagnoses import diagnosis_facts, laboratory_results, with_diagnoses
 from wardline.operators.history import HistoryProfile
 from wardline.operators.hospitalizations import HOSPITALIZATION_KEY, cohort_history, collapse, included_patients
 from wardline.operators.joins import lookup_join
@@ -79,8 +79,8 @@ def dictionary_comorbidities(spark: SparkSession, data_dir: str, *, dictionary:
     """The cohort patients whose history shows each disease of the users' dictionaries."""
     tables = Warehouse(spark, data_dir)
     stays = stays_of(tables)
-    history = history_diagnoses(collapse(stays), diagnosis_facts(tables["document_data"]))
-    matches = dictionary_matches(history, load_code_dictionary(spark, data_dir, dictionary=dictionary))
+    entries = materialize(load_code_dictionary(spark, data_dir, dictionary=dictionary))
+    matches = dictionary_matches(collapse(stays), diagnosis_facts(tables["document_data"]), entries)
     return matches.join(included_patients(stays), "patient_id", "left_semi").select(*matches.columns)
 
 

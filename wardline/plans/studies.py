@@ -61,7 +61,8 @@ class Comparison(ABC):
         """Save the supporting tables and return the curves, with the tests on every row."""
         cohort = load_followup(spark, data_dir, [self.group, *self.population], patient_table)
         patients = materialize(subcohort(cohort, self.population))
-        events = materialize(curves.event_table(valid(patients), [self.group]))
+        # With at most 366 rows per level, the event table needs no further shuffle.
+        events = materialize(curves.event_table(valid(patients), [self.group])).coalesce(1)
         tables = {
             "suspect_followup": suspects(patients),
             "at_risk": curves.numbers_at_risk(events, [self.group], self.tick_days),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from wardline.functions.codes import CodeSet
 from wardline.sources.files import StoragePath
 
+log = logging.getLogger(__name__)
+
 _SPACE = r"[ \t\r\n]*+"
 _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 
@@ -62,6 +65,9 @@ def parse_code_sets(json_text: str) -> dict[str, CodeSet]:
     diseases = json.loads(json_text.removeprefix("\ufeff"))
     if not isinstance(diseases, dict) or not all(isinstance(codes, dict) for codes in diseases.values()):
         raise ValueError("a disease dictionary has the shape {disease: {code: label}}")
+    for disease, codes in diseases.items():
+        if not any(codes):
+            log.warning("%r lists no code and will never be flagged; a block of codes is written 'C00-C97'", disease)
     return {disease: CodeSet.from_entries(codes) for disease, codes in diseases.items()}
 
 

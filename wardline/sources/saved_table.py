@@ -12,8 +12,8 @@ import json
 import logging
 import re
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,20 +25,27 @@ from wardline.sources.workspace import side_by_side
 
 log = logging.getLogger(__name__)
 
-# Upserts write only the changed rows. After this many, the table is written whole again.
+# An upsert writes only the changed rows. This many upserts are merged into one.
 MAX_PENDING_UPSERTS = 8
+# The whole table is written again only when the changes have grown to this share of its size.
+REWRITE_SHARE = 0.2
 
 _VERSION = re.compile(r"v(\d+)")
 
 
-@dataclass(frozen=True)
-class _Manifest:
+class _Manifest(NamedTuple):
+    """The table is the version `whole`, amended by the versions in `upserts`."""
+
     schema: dict
     keys: list[str]
     whole: int
     upserts: list[int]
     note: str | None
 
+    @property
+    def versions(self) -> list[int]:
+        return [self.whole, *self.upserts]
+
 
 class SavedTable:
     """A table in the folder `path`. Upserts need its unique non-null `keys`."""
@@ -47,7 +54,7 @@ class SavedTable:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
-        self._own_versions: list[int] = []
+        self._own_versions: set[int] = set()
 
     def exists(self) -> bool:
         """Whether a complete version has been saved."""
@@ -62,30 +69,23 @@ class SavedTable:
     @property
     def version(self) -> int:
         """A number that grows with every write."""
-        manifest = self._required()
-        return max([manifest.whole, *manifest.upserts])
+        return max(self._required().versions)
 
     def read(self) -> DataFrame:
         """The current rows."""
         manifest = self._required()
         schema = StructType.fromJson(manifest.schema)
+        columns = list(map(quoted, schema.names))
         rows = self.spark.read.schema(schema).parquet(self._folder(manifest.whole))
-        if manifest.upserts:
-            marked = StructType.fromJson(manifest.schema).add("_version", "long").add("_removed", "boolean")
-            changes = self.spark.read.schema(marked).parquet(*map(self._folder, manifest.upserts))
-            newest = F.max("_version").over(Window.partitionBy(*manifest.keys))
-            current = changes.withColumn("_newest", newest).where("_version = _newest AND NOT _removed")
-            untouched = rows.join(changes, manifest.keys, "left_anti")
-            rows = untouched.unionByName(current.drop("_version", "_newest", "_removed"))
-        return rows.select(*map(quoted, schema.names))
+        if not manifest.upserts:
+            return rows.select(*columns)
+        changes = self._changes(manifest)
+        untouched = rows.join(changes, manifest.keys, "left_anti").select(*columns)
+        return untouched.union(_newest(changes, manifest.keys).where("NOT _removed").select(*columns))
 
     def replace(self, rows: DataFrame, note: str | None = None, partition_by: Sequence[str] = ()) -> SavedTable:
         """Make `rows` the whole content of the table."""
-        previous, version = self._latest(), self._next_version()
-        self._write(version, rows, partition_by)
-        self._commit(version, _Manifest(rows.schema.jsonValue(), self.keys, version, [], note))
-        if previous:
-            self._discard_own_versions(before=previous.whole)
+        self._save(rows, _Manifest(rows.schema.jsonValue(), self.keys, self._next_version(), [], note), partition_by)
         return self
 
     def upsert(self, rows: DataFrame, removed: Column | bool = False) -> SavedTable:
@@ -96,16 +96,41 @@ class SavedTable:
         if not self.keys:
             raise ValueError("an upsert needs the table's keys")
         removed = F.lit(removed).eqNullSafe(True)
-        manifest = self._latest()
+        manifest, version = self._latest(), self._next_version()
         if manifest is None:
             return self.replace(rows.where(~removed))
-        version = self._next_version()
+        manifest = manifest._replace(keys=self.keys, upserts=[*manifest.upserts, version])
         columns = map(quoted, StructType.fromJson(manifest.schema).names)
-        marks = F.lit(version).cast("long").alias("_version"), removed.alias("_removed")
-        self._write(version, rows.select(*columns, *marks))
-        upserts = [*manifest.upserts, version]
-        self._commit(version, _Manifest(manifest.schema, self.keys, manifest.whole, upserts, manifest.note))
-        return self.replace(self.read(), manifest.note) if len(upserts) >= MAX_PENDING_UPSERTS else self
+        self._save(rows.select(*columns, F.lit(version).alias("_version"), removed.alias("_removed")), manifest)
+        if len(manifest.upserts) >= MAX_PENDING_UPSERTS:
+            self._compact(manifest)
+        return self
+
+    def _compact(self, manifest: _Manifest) -> None:
+        whole, *upserts = (StoragePath(self.spark, self._folder(version)).size() for version in manifest.versions)
+        if sum(upserts) > REWRITE_SHARE * whole:
+            self.replace(self.read(), manifest.note)
+        else:
+            self._save(_newest(self._changes(manifest), self.keys), manifest._replace(upserts=[self._next_version()]))
+
+    def _changes(self, manifest: _Manifest) -> DataFrame:
+        schema = StructType.fromJson(manifest.schema).add("_version", "integer").add("_removed", "boolean")
+        return self.spark.read.schema(schema).parquet(*map(self._folder, manifest.upserts))
+
+    def _save(self, rows: DataFrame, manifest: _Manifest, partition_by: Sequence[str] = ()) -> None:
+        """Write `rows` as the newest version that `manifest` names, and put the manifest in force."""
+        previous, version = self._latest(), max(manifest.versions)
+        rows.write.partitionBy(*partition_by).parquet(self._folder(version))
+        self._own_versions.add(version)
+        self._commit(version, manifest)
+        # A long-running writer clears up after itself, sparing what a reader of the previous state needs.
+        for superseded in self._own_versions.difference(manifest.versions, previous.versions if previous else ()):
+            StoragePath(self.spark, self._folder(superseded)).remove()
+            self._own_versions.remove(superseded)
+
+    def _commit(self, version: int, manifest: _Manifest) -> None:
+        self._manifest_file(version).create_text(json.dumps(manifest._asdict()))
+        log.info("saved %s", self._folder(version))
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/v{version:06d}"
@@ -133,18 +158,10 @@ class SavedTable:
             raise FileNotFoundError(f"no complete table has been saved in {self.path}")
         return manifest
 
-    def _write(self, version: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        rows.write.partitionBy(*partition_by).parquet(self._folder(version))
-        self._own_versions.append(version)
-
-    def _commit(self, version: int, manifest: _Manifest) -> None:
-        self._manifest_file(version).create_text(json.dumps(asdict(manifest)))
-        log.info("saved %s", self._folder(version))
 
-    def _discard_own_versions(self, before: int) -> None:
-        """Keep a long-running writer from piling up copies. Folders of other runs are never touched."""
-        while self._own_versions and self._own_versions[0] < before:
-            StoragePath(self.spark, self._folder(self._own_versions.pop(0))).remove()
+def _newest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    newest = F.max("_version").over(Window.partitionBy(*keys))
+    return changes.withColumn("_newest", newest).where("_version = _newest").drop("_newest")
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """What the jobs compute, stated a second time in plain DuckDB SQL so that tests can compare the two.
 
-Each file in `sql/` is one SELECT over the input tables. It may build on other files, which it names
-in a line `-- uses: a, b`.
+Each file in the `sql` folders beside the jobs is one SELECT over the input tables. It may build on
+other files, which it names in a line `-- uses: a, b`.
 """
 
 from __future__ import annotations
@@ -9,13 +9,17 @@ from __future__ import annotations
 import re
 from importlib import resources
 
-_FOLDER = resources.files(__package__).joinpath("sql")
+_FILES = {
+    file.name.removesuffix(".sql"): file
+    for package in ("wardline.plans", "wardline.streaming")
+    for file in resources.files(package).joinpath("sql").iterdir()
+}
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 def _gather(name: str, texts: dict[str, str]) -> dict[str, str]:
     if name not in texts:
-        text = _FOLDER.joinpath(f"{name}.sql").read_text(encoding="utf-8")
+        text = _FILES[name].read_text(encoding="utf-8")
         for line in _USES.findall(text):
             for used in line.split(", "):
                 _gather(used, texts)
@@ -25,7 +29,7 @@ def _gather(name: str, texts: dict[str, str]) -> dict[str, str]:
 
 def has_statement(name: str) -> bool:
     """Whether the result of this name is stated in SQL."""
-    return _FOLDER.joinpath(f"{name}.sql").is_file()
+    return name in _FILES
 
 
 def statement(name: str) -> str:
