@@ -65,7 +65,7 @@ def is_flat(information: np.ndarray, spread: np.ndarray, events: int) -> bool:
     return not spread.all() or np.linalg.eigvalsh(information / np.outer(spread, spread))[0] < FLAT * events
 
 
-def _climb(point: np.ndarray, population: Population) -> Generator[np.ndarray, Likelihood, Estimate]:
+def climb(point: np.ndarray, population: Population) -> Generator[np.ndarray, Likelihood, Estimate]:
     """Yield points to evaluate, receive the likelihood at each, and finish with the estimate."""
     if not population.events:
         return Estimate(failure=NO_EVENTS)
@@ -96,7 +96,7 @@ def maximize(
     `evaluate` maps those models' coefficients to rows of `TOTALS`, with the model as their key.
     """
     size = len(design.terms)
-    climbs = [_climb(np.zeros(size) if start is None else start, population) for population in design.populations]
+    climbs = [climb(np.zeros(size) if start is None else start, population) for population in design.populations]
     estimates = [Estimate(failure=f"the fit has not settled after {MAX_PASSES} passes")] * len(climbs)
     likelihoods = dict.fromkeys(range(len(climbs)))
     for _ in range(MAX_PASSES):
