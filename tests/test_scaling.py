@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from wardline.catalog import JOBS
-from wardline.operators import joins
+from wardline.operators import joins, ordering
 from wardline.operators.ordering import with_row_number, with_running_minimum
 from wardline.plans.cohort import build_cohort, patient_table_columns
 from wardline.sources.warehouse import Warehouse
@@ -28,6 +28,7 @@ def shuffled(configure, monkeypatch):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     monkeypatch.setattr(joins, "CENSUS_FRACTION", 0.5)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 100)
+    monkeypatch.setattr(ordering, "ROWS_PER_RANGE", 100)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import product
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from wardline.operators.joins import lookup_join
 
 # The spellings of French ICD-10: 'CIM-10' exactly, or 'cim10' in any case. Listing them, rather
 # than lower-casing the column, lets the filter reach the Parquet reader.
-DIAGNOSIS_TERMINOLOGIES = ["CIM-10", *("".join(letters) + "10" for letters in product("cC", "iI", "mM"))]
+DIAGNOSIS_TERMINOLOGIES = ["CIM-10", "cim10", "ciM10", "cIm10", "cIM10", "Cim10", "CiM10", "CIm10", "CIM10"]
 
 STEM_LENGTH = 3
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,6 +10,9 @@ from pyspark.sql import functions as F
 
 from wardline.sources.workspace import materialize
 
+# The most rows that one task is given to sort.
+ROWS_PER_RANGE = 200_000
+
 
 def _running(
     rows: DataFrame,
@@ -19,8 +23,14 @@ def _running(
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
     """Cut the order into ranges, accumulate within each, and carry the earlier ranges' totals in."""
-    # Ties are broken by input partition, so that even a long run of copies spans several ranges.
-    in_ranges = rows.withColumn("_range", F.spark_partition_id()).repartitionByRange(*order, "_range")
+    stored = materialize(rows)
+    ranges = math.ceil(stored.count() / ROWS_PER_RANGE)
+    so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    if ranges <= 1:
+        return stored.coalesce(1).select(aggregate(value).over(so_far).alias(name), *rows.columns)
+
+    # Ties are broken by stored partition, so that even a long run of copies spans several ranges.
+    in_ranges = stored.withColumn("_range", F.spark_partition_id()).repartitionByRange(ranges, *order, "_range")
     # Range limits are chosen anew at each evaluation; the checkpoint fixes them for both uses below.
     ranged = materialize(in_ranges.withColumn("_range", F.spark_partition_id()))
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
@@ -29,11 +39,8 @@ def _running(
         .agg(aggregate(value).alias("_total"))
         .select("_range", aggregate(F.col("_total")).over(earlier).alias("_carried"))
     )
-    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    # `carried` has one row per shuffle partition, however large the table is.
-    return ranged.join(F.broadcast(carried), "_range").select(
-        combine(aggregate(value).over(so_far), F.col("_carried")).alias(name), *rows.columns
-    )
+    within_range = aggregate(value).over(so_far.partitionBy("_range"))
+    return ranged.join(carried, "_range").select(combine(within_range, F.col("_carried")).alias(name), *rows.columns)
 
 
 def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

@@ -1,33 +1,13 @@
 -- Cohort patients per disease under four matching rules.
--- uses: history_with_diagnoses, index_hospitalization
-WITH diseases (disease, pattern) AS (
-    VALUES
-        ('ischemic_heart_disease', 'I2[0125]|I25[1-689]'),
-        ('atrial_fibrillation', 'I48[0-49]?'),
-        ('heart_failure', 'I50[019]?'),
-        ('pacemaker', 'Z950|Z450|T821'),
-        ('coronary_bypass', 'Z951'),
-        ('chronic_kidney_disease', 'N18[1-59]?'),
-        ('prior_stroke', 'Z867|I6[13]|I69[0-48]'),
-        ('cirrhosis', 'K703|K717|K74[0-6]'),
-        ('active_cancer', '(?s)C([0-8][0-9]|9[0-7]).*'),
-        ('immunosuppression', 'B20|Z94|Z796|D84[0189]'),
-        ('dyslipidemia', 'E78[0-689]?'),
-        ('diabetes', 'E1[0-3][0-9]?')
-),
-codes AS (
+-- uses: history_with_diagnoses, index_hospitalization, disease_matches
+WITH codes AS (
     SELECT patient_id, concept_code, history.hosp_admission_datetime < cohort.hosp_admission_datetime AS earlier
     FROM history_with_diagnoses AS history JOIN index_hospitalization AS cohort USING (patient_id)
-),
-matches AS (
-    SELECT disease, concept_code, regexp_full_match(concept_code, pattern) AS exact
-    FROM diseases
-    LEFT JOIN (SELECT DISTINCT concept_code FROM codes) ON regexp_matches(concept_code, '^(' || pattern || ')')
 )
 SELECT disease,
     count(DISTINCT patient_id) FILTER (exact) AS exact_all,
     count(DISTINCT patient_id) FILTER (exact AND earlier) AS exact_before,
     count(DISTINCT patient_id) AS prefix_all,
     count(DISTINCT patient_id) FILTER (earlier) AS prefix_before
-FROM matches LEFT JOIN codes USING (concept_code)
+FROM disease_matches LEFT JOIN codes USING (concept_code)
 GROUP BY disease

@@ -9,9 +9,15 @@ WITH normalized AS (
     FROM unit_mapping
 )
 SELECT centre, unit_code, unit_name, unit_group, name_text, group_text,
-    ((regexp_matches(texts, 'reanimation|soins intensifs|soin intensif|surveillance continue')
-            OR regexp_matches(texts, 'soins critiques|soin critique')
-            OR regexp_matches(texts, '[^\pL\p{Nd}\pM_](rea|usi|usc|usic|usinv)[^\pL\p{Nd}\pM_]'))
+    (
+        (
+            -- Terms and abbreviations for intensive care.
+            regexp_matches(texts,
+                'reanimation|soins intensifs|soin intensif|surveillance continue|soins critiques|soin critique')
+            OR regexp_matches(texts, '[^\pL\p{Nd}\pM_](rea|usi|usc|usic|usinv)[^\pL\p{Nd}\pM_]')
+        )
+        -- Terms and abbreviations for the care of children and newborns.
         AND NOT regexp_matches(texts, 'pediatr|neonat|enfant|nourrisson')
-        AND NOT regexp_matches(texts, '[^\pL\p{Nd}\pM_](ped|neona)[^\pL\p{Nd}\pM_]'))::INT AS icu_unit_flag
+        AND NOT regexp_matches(texts, '[^\pL\p{Nd}\pM_](ped|neona)[^\pL\p{Nd}\pM_]')
+    )::INT AS icu_unit_flag
 FROM normalized

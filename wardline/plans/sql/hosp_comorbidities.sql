@@ -1,17 +1,17 @@
 -- The twelve disease flags per history hospitalisation.
--- uses: history_with_diagnoses
+-- uses: history_with_diagnoses, disease_matches
 SELECT patient_id, hosp_id, centre,
-    max(regexp_full_match(code, 'I2[0125]|I25[1-689]'))::INT AS ischemic_heart_disease,
-    max(regexp_full_match(code, 'I48[0-49]?'))::INT AS atrial_fibrillation,
-    max(regexp_full_match(code, 'I50[019]?'))::INT AS heart_failure,
-    max(regexp_full_match(code, 'Z950|Z450|T821'))::INT AS pacemaker,
-    max(regexp_full_match(code, 'Z951'))::INT AS coronary_bypass,
-    max(regexp_full_match(code, 'N18[1-59]?'))::INT AS chronic_kidney_disease,
-    max(regexp_full_match(code, 'Z867|I6[13]|I69[0-48]'))::INT AS prior_stroke,
-    max(regexp_full_match(code, 'K703|K717|K74[0-6]'))::INT AS cirrhosis,
-    max(regexp_full_match(code, '(?s)C([0-8][0-9]|9[0-7]).*'))::INT AS active_cancer,
-    max(regexp_full_match(code, 'B20|Z94|Z796|D84[0189]'))::INT AS immunosuppression,
-    max(regexp_full_match(code, 'E78[0-689]?'))::INT AS dyslipidemia,
-    max(regexp_full_match(code, 'E1[0-3][0-9]?'))::INT AS diabetes
-FROM (SELECT *, coalesce(concept_code, '') AS code FROM history_with_diagnoses)
+    max(if(disease = 'ischemic_heart_disease', 1, 0)) AS ischemic_heart_disease,
+    max(if(disease = 'atrial_fibrillation', 1, 0)) AS atrial_fibrillation,
+    max(if(disease = 'heart_failure', 1, 0)) AS heart_failure,
+    max(if(disease = 'pacemaker', 1, 0)) AS pacemaker,
+    max(if(disease = 'coronary_bypass', 1, 0)) AS coronary_bypass,
+    max(if(disease = 'chronic_kidney_disease', 1, 0)) AS chronic_kidney_disease,
+    max(if(disease = 'prior_stroke', 1, 0)) AS prior_stroke,
+    max(if(disease = 'cirrhosis', 1, 0)) AS cirrhosis,
+    max(if(disease = 'active_cancer', 1, 0)) AS active_cancer,
+    max(if(disease = 'immunosuppression', 1, 0)) AS immunosuppression,
+    max(if(disease = 'dyslipidemia', 1, 0)) AS dyslipidemia,
+    max(if(disease = 'diabetes', 1, 0)) AS diabetes
+FROM history_with_diagnoses LEFT JOIN (FROM disease_matches WHERE exact) USING (concept_code)
 GROUP BY ALL
