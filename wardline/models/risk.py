@@ -23,7 +23,7 @@ from wardline.sources.workspace import materialize
 CODE_EFFECT_SD = 0.1
 # Under that prior a rarer code would get next to no weight of its own. It still counts through its stem.
 MIN_CARRIERS = 20
-# Later steps only shift weight between a code and its stem, which leaves the risks as they are.
+# Further optimiser steps cost a pass each and hardly improve the ranking or the calibration.
 MAX_STEPS = 20
 # Age, gender and intensive care are scaled up by this factor, which widens their prior as much.
 CLINICAL_SCALE = 20.0

@@ -65,6 +65,10 @@ class CodeBits:
         values = [F.col(word) if where is None else F.when(where, F.col(word)) for word in self.words]
         return [F.coalesce(F.bit_or(value), F.lit(0)).alias(word) for word, value in zip(self.words, values)]
 
+    def any_set(self) -> Column:
+        """Whether any of the sets occurs."""
+        return F.expr(f"({' | '.join(self.words)}) != 0")
+
     def has(self, code_set: CodeSet) -> str:
         """A SQL expression: 1 if the set occurs, else 0."""
         return self.total({code_set: 1})

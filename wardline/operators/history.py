@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.codes import CodeSet
 from wardline.operators.code_bits import CodeBits
-from wardline.operators.hospitalizations import HOSPITALIZATION_KEY, collapse, is_history, pick_index
+from wardline.operators.hospitalizations import HOSPITALIZATION_KEY, collapse, is_history, is_inclusion, pick_index
 from wardline.operators.joins import attach
 
 
@@ -45,7 +45,8 @@ class HistoryProfile:
 
     def cohort(self, summary: DataFrame) -> DataFrame:
         """Each included patient's index hospitalisation, with the measures of their history."""
-        return self._decode(pick_index(summary, *self.bits.merged(where=is_history())))
+        relevant = summary.where(is_inclusion() | (is_history() & self.bits.any_set()))
+        return self._decode(pick_index(relevant, *self.bits.merged(where=is_history())))
 
     def per_hospitalization(self, hospitalizations: DataFrame, diagnoses: DataFrame) -> DataFrame:
         """The given hospitalisations, each with the measures of its own diagnoses."""

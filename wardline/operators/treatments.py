@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,12 @@ from wardline.presets.drugs import DRUG_CLASSES, OMT_PILLARS
 Pillars = Sequence[Sequence[str]]
 
 
+def relevant_mentions(mentions: DataFrame, classes: Mapping[str, DrugClass] = DRUG_CLASSES) -> DataFrame:
+    """The mentions that may set a flag. Where a missing patient counts as untreated, the rest need no shuffle."""
+    prefixes = "|".join(re.escape(prefix) for drug_class in classes.values() for prefix in drug_class.prefixes)
+    return mentions.where(F.upper("code_atc").rlike(f"^(?:{prefixes})"))
+
+
 def flag_mentions(mentions: DataFrame, classes: Mapping[str, DrugClass] = DRUG_CLASSES) -> DataFrame:
     """Upper-case `code_atc`, null becoming '', and add a 0/1 column per class."""
     code = F.col("code_atc")
@@ -49,7 +56,7 @@ def therapy_periods(followup: DataFrame, mentions: DataFrame) -> DataFrame:
 
     A pillar counts from the day after its first dated mention. Only the last period keeps the `event`.
     """
-    starts = flag_mentions(mentions).groupBy("patient_id").agg(pillar_start_dates().alias("starts"))
+    starts = flag_mentions(relevant_mentions(mentions)).groupBy("patient_id").agg(pillar_start_dates().alias("starts"))
     rises = F.transform("starts", lambda start: F.greatest(calendar_days(F.col(ADMISSION), start) + 1, F.lit(0)))
     last_day = F.least(F.get("rises", F.col("omt_score")) - 1, F.col("time_days"))
     return (

@@ -15,13 +15,13 @@ from wardline.operators.diagnoses import diagnosis_facts, history_codes
 from wardline.operators.history import HistoryProfile
 from wardline.operators.hospitalizations import ADMISSION, DISCHARGE, HOSPITALIZATION_KEY, collapse, pick_index
 from wardline.operators.joins import attach
-from wardline.operators.treatments import patient_therapy
+from wardline.operators.treatments import patient_therapy, relevant_mentions
 from wardline.operators.wards import classify_units, mark_icu_stays
 from wardline.presets.diseases import CARDIOVASCULAR, DISEASES
 from wardline.presets.drugs import DRUG_CLASSES
 from wardline.sources.dictionaries import read_code_sets
 from wardline.sources.saved_table import SavedTable, read_table
-from wardline.sources.schemas import CLINICAL_TABLES
+from wardline.sources.schemas import CLINICAL_TABLES, SCORE_TABLES
 from wardline.sources.warehouse import Warehouse
 from wardline.sources.workspace import output_folder
 
@@ -78,14 +78,15 @@ def build_cohort(tables: Warehouse, columns: Sequence[str], diseases: Mapping[st
     needed = tables.check("stay", *(table for table, served in needed_for.items() if wanted.intersection(served)))
     cohort = _index_and_history(tables, needed, flags)
     if "traitement" in needed:
-        cohort = attach(cohort, patient_therapy(tables["traitement"]))
+        cohort = attach(cohort, patient_therapy(relevant_mentions(tables["traitement"])))
     if "patient" in needed:
         cohort = with_demographics(cohort, tables["patient"])
     return _select(cohort, columns)
 
 
 def _index_and_history(tables: Warehouse, needed: Collection[str], diseases: Mapping[str, CodeSet]) -> DataFrame:
-    measures, joined_scores = [DiseaseFlags(diseases)] if diseases else [], []
+    measures = [DiseaseFlags(diseases)] if diseases else []
+    joined_scores = []
     for table, (measure, from_codes) in _SCORES.items():
         if table in needed:
             rows = scores.load_score_table(tables[table])
@@ -139,7 +140,7 @@ def patient_table(
     a disease's codes also match as prefixes.
     """
     tables = Warehouse(spark, data_dir)
-    tables.check(*CLINICAL_TABLES)
+    tables.check(*CLINICAL_TABLES, *SCORE_TABLES)
     diseases = read_code_sets(spark, dictionary) if dictionary else DISEASES
     if subcodes:
         diseases = {name: codes.with_subcodes() for name, codes in diseases.items()}

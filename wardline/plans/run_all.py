@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wardline.operators.quality import stack_reports
 from wardline.plans import cohort, regression, reports, studies
 from wardline.sources.saved_table import SavedTable
-from wardline.sources.schemas import CLINICAL_TABLES
+from wardline.sources.schemas import CLINICAL_TABLES, SCORE_TABLES
 from wardline.sources.warehouse import Warehouse
 from wardline.sources.workspace import output_folder, side_by_side
 
@@ -41,7 +41,7 @@ def study_run_all(spark: SparkSession, data_dir: str, *, output_dir: str | None
     Run again on the same `output_dir`, it keeps the finished results and does the others. A result
     is finished once it is completely saved and stems from the current version of the patient table.
     """
-    Warehouse(spark, data_dir).check(*CLINICAL_TABLES, "charlson_map", "frailty_map")
+    Warehouse(spark, data_dir).check(*CLINICAL_TABLES, *SCORE_TABLES)
     folder = output_folder(spark, output_dir)
     patients = SavedTable(spark, f"{folder}/patient_table")
     if not patients.exists():

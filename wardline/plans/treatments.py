@@ -14,6 +14,7 @@ from wardline.operators.treatments import (
     flag_mentions,
     patient_therapy,
     pillar_start_dates,
+    relevant_mentions,
     therapy_score,
 )
 from wardline.plans.cohort import build_cohort
@@ -40,7 +41,7 @@ def omt_rule_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Warehouse(spark, data_dir)
     classes = {**DRUG_CLASSES, **NEWER_DRUG_CLASSES}
-    mentions = flag_mentions(tables["traitement"], classes)
+    mentions = flag_mentions(relevant_mentions(tables["traitement"], classes), classes)
     therapy = ever_mentioned(mentions, list(classes), pillar_start_dates().alias("starts"))
     begun_before = F.filter("starts", lambda start: start < F.col(ADMISSION).cast("date"))
     rules = {

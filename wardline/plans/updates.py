@@ -19,11 +19,11 @@ from wardline.operators.diagnoses import diagnosis_facts
 from wardline.operators.history import HistoryProfile
 from wardline.operators.hospitalizations import HOSPITALIZATION_KEY
 from wardline.operators.joins import attach
-from wardline.operators.treatments import ever_mentioned, flag_mentions, therapy_score
+from wardline.operators.treatments import ever_mentioned, flag_mentions, relevant_mentions, therapy_score
 from wardline.plans.cohort import patient_table_columns, stays_of
 from wardline.presets.diseases import DISEASES
 from wardline.sources.saved_table import SavedTable
-from wardline.sources.schemas import CLINICAL_TABLES
+from wardline.sources.schemas import CLINICAL_TABLES, SCORE_TABLES
 from wardline.sources.warehouse import Warehouse
 from wardline.sources.workspace import output_folder, side_by_side
 
@@ -50,7 +50,7 @@ def patient_upsert(spark: SparkSession, data_dir: str, *, output_dir: str | None
 
 
 def _full_profile(tables: Warehouse, diseases: Mapping[str, CodeSet]) -> HistoryProfile:
-    charlson_map, frailty_map = (scores.load_score_table(tables[name]) for name in ("charlson_map", "frailty_map"))
+    charlson_map, frailty_map = (scores.load_score_table(tables[name]) for name in SCORE_TABLES)
     if charlson_map is None or frailty_map is None:
         raise ValueError("the score tables are too large for a refreshable table; rebuild it with patient_table")
     return HistoryProfile(DiseaseFlags(diseases), scores.CharlsonIndex(charlson_map), scores.FrailtyScore(frailty_map))
@@ -64,9 +64,10 @@ def refresh_patient_table(
     The delivery's `stay`, `document_data` and `traitement` hold the new rows; its other tables are
     whole. Earlier deliveries are never read again: a summary per hospitalisation and per patient is
     kept beside the table, and only patients with new rows or changed demographics are worked out anew.
+    A stay keeps the intensive-care flag that the ward list gave it on arrival.
     Returns the whole table, with the `merge_action` that this delivery caused.
     """
-    delivery.check(*CLINICAL_TABLES)
+    delivery.check(*CLINICAL_TABLES, *SCORE_TABLES)
     spark, profile = delivery.spark, _full_profile(delivery, diseases)
     table = SavedTable(spark, f"{output_dir}/patient_table", ["patient_id"])
     hospitalizations = SavedTable(spark, f"{table.path}/hospitalization_summary", HOSPITALIZATION_KEY)
@@ -78,7 +79,7 @@ def refresh_patient_table(
     evidence = profile.evidence(stays_of(delivery, icu=True), diagnosis_facts(delivery["document_data"]))
     merges = {
         "hospitalizations": partial(accumulate, hospitalizations, evidence, profile.summarize, definitions),
-        "drugs": partial(accumulate, drugs, flag_mentions(delivery["traitement"]), ever_mentioned),
+        "drugs": partial(accumulate, drugs, flag_mentions(relevant_mentions(delivery["traitement"])), ever_mentioned),
     }
     concerned = reduce(DataFrame.union, side_by_side(spark, merges).values())
     if table.exists():

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -24,9 +25,12 @@ class StoragePath:
         """The bytes in this file, or in all files below this folder."""
         return self._files.getContentSummary(self._path).getLength()
 
-    def names(self) -> list[str]:
-        """The names in this folder; none if it does not exist."""
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)] if self.exists() else []
+    def names(self) -> Iterator[str]:
+        """The names in this folder, fetched as they are asked for; none if it does not exist."""
+        if self.exists():
+            entries = self._files.listStatusIterator(self._path)
+            while entries.hasNext():
+                yield entries.next().getPath().getName()
 
     def read_text(self) -> str:
         with closing(self._files.open(self._path)) as stream:

@@ -74,6 +74,7 @@ SCHEMAS = {
 }
 
 CLINICAL_TABLES = ("patient", "stay", "unit_mapping", "document_data", "traitement")
+SCORE_TABLES = ("charlson_map", "frailty_map")
 
 # Other names that hospital extracts give to a declared column.
 _ALIASES = {"frequency_duration": "frequency/duration"}
