@@ -53,6 +53,28 @@ def test_supporting_tables(medium_dir, saved, table, stated):
     assert_matches_sql(saved(table).read(), statement(stated), medium_dir)
 
 
+def test_a_study_of_a_subcohort_tabulates_only_its_own_patients(medium_dir, saved):
+    sql = f"""
+        SELECT cv_history, tick_day, count(*) FILTER (time_days > tick_day) AS at_risk
+        FROM ({statement("one_year_outcomes")}), unnest([0, 50, 100, 150, 200, 250, 300, 365]) AS ticks (tick_day)
+        WHERE icu_stay_flag = 1
+        GROUP BY ALL
+    """
+    assert_matches_sql(saved("study_cv_in_icu/at_risk").read().drop("events", "censored"), sql, medium_dir)
+
+
+def test_the_regression_study_reports_its_nulls_and_suspects(medium_dir, saved):
+    with_history = f"SELECT patient_id FROM ({statement('patient_comorbidities')}) WHERE cv_history = 1"
+    suspects = f"SELECT * FROM ({statement('suspect_followup')}) WHERE patient_id IN ({with_history})"
+    assert_matches_sql(saved("study_cox_omt_furosemide/suspect_followup").read(), suspects, medium_dir)
+    genders = f"""
+        SELECT 'gender' AS column_name, count(*) AS row_count, count(*) - count(gender) AS null_count
+        FROM ({statement("one_year_outcomes")}) WHERE cv_history = 1
+    """
+    nulls = saved("study_cox_omt_furosemide/null_counts").read()
+    assert_matches_sql(nulls.where("column_name = 'gender'"), genders, medium_dir)
+
+
 def test_the_long_term_study_reports_whom_it_leaves_out(medium_dir, saved):
     sql = f"SELECT * EXCLUDE followup_rule FROM ({statement('followup_audit')}) WHERE followup_rule = 'open_ended'"
     assert_matches_sql(saved("study_cv_long_term/followup_audit").read(), sql, medium_dir)

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardline.sources.workspace import materialize
+from wardline.sources.workspace import materialize, task_count
 
-# The most rows that one task is given to sort.
+# Fewer rows than this are not worth a task of their own.
 ROWS_PER_RANGE = 200_000
 
 
@@ -24,9 +23,9 @@ def _running(
 ) -> DataFrame:
     """Cut the order into ranges, accumulate within each, and carry the earlier ranges' totals in."""
     stored = materialize(rows)
-    ranges = math.ceil(stored.count() / ROWS_PER_RANGE)
+    ranges = task_count(rows.sparkSession, stored.count(), ROWS_PER_RANGE)
     so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    if ranges <= 1:
+    if ranges == 1:
         return stored.coalesce(1).select(aggregate(value).over(so_far).alias(name), *rows.columns)
 
     # Ties are broken by stored partition, so that even a long run of copies spans several ranges.

@@ -1,7 +1,8 @@
-"""Intermediate data, kept in the cluster's shared folder so that it outlives any executor."""
+"""Using the cluster: its shared folder, where intermediate data outlives any executor, and its cores."""
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
@@ -48,6 +49,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """How many tasks so many rows are worth, up to as many as the session's other shuffles get."""
+    widest = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return max(1, min(math.ceil(rows / rows_per_task), widest))
+
+
 def side_by_side(spark: SparkSession, actions: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
     """Run independent Spark actions at the same time, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
