@@ -7,11 +7,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
+from tests.remission import REMISSION, REMISSION_SCHEMA
 from wardline.catalog import JOBS
+from wardline.models.cox import partial_likelihood
+from wardline.models.design import Design
+from wardline.models.newton import maximize
 from wardline.operators import joins, ordering
 from wardline.operators.ordering import with_row_number, with_running_minimum
 from wardline.plans.cohort import build_cohort, patient_table_columns
 from wardline.sources.warehouse import Warehouse
+from wardline.survival import contingency, curves, logrank
+from wardline.survival.concordance import concordance, concordance_index
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -77,6 +83,27 @@ def test_running_minimum_spans_tasks(spark, shuffled):
     assert_rows(lowest, [(min(values[: number + 1]), number) for number in range(500)])
 
 
+def test_statistics_hold_up_for_hundreds_of_billions_of_patients(frame):
+    events = curves.event_table(frame(REMISSION, REMISSION_SCHEMA), ["arm"])
+
+    def statistics(copies: int) -> list[float]:
+        many = events.withColumns({name: F.col(name) * copies for name in ("events", "censored")})
+        cells = many.selectExpr("'' stratum", "time_days", "double(arm) x0", "events + censored patients", "events")
+        (estimate,) = maximize(Design(cells, ["arm"]), partial_likelihood)
+        outcomes = contingency.outcome_cells(many, "arm")
+        return [
+            estimate.coefficients[0],
+            estimate.covariance[0, 0] * copies,
+            concordance(many, "arm").select(concordance_index()).first()[0],
+            logrank.across_groups(many, "arm").first().statistic / copies,
+            logrank.each_against_rest(many, curves.pool(many), "arm").first().statistic / copies,
+            contingency.independence_test(outcomes, "arm", "event").first().statistic / copies,
+            curves.curve_with_interval(many, ["arm"]).selectExpr("max(ci_upper - ci_lower)").first()[0] * copies**0.5,
+        ]
+
+    assert statistics(10**10) == pytest.approx(statistics(10**5), rel=1e-5)
+
+
 def test_the_patient_table_scans_each_input_once_and_narrowly(spark, small_dir, configure):
     configure("spark.sql.maxMetadataStringLength", "1000")
     plan = plan_of(build_cohort(Warehouse(spark, small_dir), patient_table_columns()))

@@ -10,7 +10,7 @@ from wardline.models.cox import CoxFit, partial_likelihood
 from wardline.models.design import Design, value_columns
 from wardline.models.kernels import DeathDays, to_lists, totals
 from wardline.models.newton import TOTALS, add_up, is_flat, maximize
-from wardline.survival.concordance import concordance, concordance_index
+from wardline.survival.concordance import PAIR_KINDS, concordance, concordance_index
 
 
 def fit_statistics(fit: CoxFit) -> DataFrame:
@@ -34,7 +34,7 @@ def _concordance_of(fit: CoxFit) -> float | None:
     coefficients = fit.estimate.coefficients.tolist()
     risk = sum(F.col(x) * coefficient for x, coefficient in zip(value_columns(len(coefficients)), coefficients))
     cells = fit.design.cells.withColumns({"risk": risk, "censored": F.expr("patients - events")})
-    over_strata = [F.sum(kind).alias(kind) for kind in ("concordant", "discordant", "tied")]
+    over_strata = [F.sum(kind).alias(kind) for kind in PAIR_KINDS]
     return concordance(cells, "risk", by=["stratum"]).agg(*over_strata).select(concordance_index()).first()[0]
 
 

@@ -21,6 +21,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _LOWEST_PREDICTOR = -300.0
 # Beyond this many terms, the Euler-Maclaurin formula gives a sum over tied deaths to eleven decimals.
 _DIRECT_TERMS = 32
+# Keeps a task's arrays to a few megabytes, however many terms a model has.
+_MOMENTS_AT_A_TIME = 200_000
 
 
 class DeathDays(NamedTuple):
@@ -83,10 +85,12 @@ def day_sums(
     With u = (1, terms), they are: the linear predictor, u and risk * u * u' over the dead; and
     risk * u * u' over the censored.
     """
+    step = 1 + _MOMENTS_AT_A_TIME // (centres.shape[1] + 1) ** 2
+    slices = (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step))
     with np.errstate(over="ignore", invalid="ignore"):
         parts = [
             _sum_by_day(cells.select(["model", "stratum", "time_days"]), _cell_moments(cells, centres, coefficients))
-            for cells in batches
+            for cells in slices
         ]
         if parts:
             keys, sums = zip(*parts)
@@ -101,6 +105,7 @@ def tie_sums(c: np.ndarray, deaths: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     share = counted * c[:, None] / (c[:, None] + k)
     shares, squares, logs = share.sum(axis=1), (share**2).sum(axis=1), (counted * np.log(c[:, None] + k)).sum(axis=1)
 
+    # The other terms: an integral over (a, b), corrected by the first and third derivatives at its ends.
     rest = np.maximum(deaths - _DIRECT_TERMS, 0)
     a, b = c + (deaths - rest) + 0.5, c + deaths + 0.5
     ends = {power: b**-power - a**-power for power in range(1, 6)}
@@ -130,6 +135,7 @@ def death_days(stratum: pa.Table, size: int) -> DeathDays:
     with np.errstate(all="ignore"):
         rows, sums = _sum_by(-days, stratum["sums"].combine_chunks().flatten().to_numpy().reshape(len(days), -1))
         dead, censored = sums[:, size + 2 :].reshape(-1, 2, size + 1, size + 1).swapaxes(0, 1)
+        # A day's survivors are those censored on it and everyone who leaves later.
         alive = censored.copy()
         alive[1:] += np.cumsum(dead + censored, axis=0)[:-1]
         fatal = sums[:, 1] > 0

@@ -19,7 +19,7 @@ from wardline.sources.saved_table import SavedTable
 from wardline.sources.warehouse import Warehouse
 from wardline.sources.workspace import materialize, output_folder
 from wardline.survival import contingency, curves, logrank
-from wardline.survival.concordance import concordance, concordance_index
+from wardline.survival.concordance import PAIR_KINDS, concordance, concordance_index
 from wardline.survival.curves import event_table
 
 # The days for which numbers at risk are printed under a one-year curve.
@@ -133,4 +133,5 @@ def score_concordance(spark: SparkSession, data_dir: str, *, patient_table: str
     outcomes = valid(load_followup(spark, data_dir, scores, patient_table, open_ended))
     events = event_table(outcomes.unpivot(["time_days", "event"], scores, "score", "value"), ["score", "value"])
     pairs = with_all_levels(concordance(materialize(events), "value", by=["score"]), score=scores)
-    return pairs.withColumn("c_index", concordance_index())
+    counts = [F.col(kind).cast("long") for kind in PAIR_KINDS]
+    return pairs.select("score", "patients", *counts, concordance_index().alias("c_index"))

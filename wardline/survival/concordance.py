@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from wardline.operators.ordering import with_row_number
 
+PAIR_KINDS = ("concordant", "discordant", "tied")
+
 
 def concordance(events: DataFrame, risk: str, by: Sequence[str] = ()) -> DataFrame:
     """Count the pairs in an event table that is split by the value of `risk`. It is read twice.
 
     A death pairs with everyone who has a later time or is censored on the same day. The pair is
-    concordant, discordant or tied as the death's risk is the higher, the lower or the same.
+    concordant, discordant or tied as the death's risk is the higher, the lower or the same. The
+    counts are decimals, because the pairs among some billions of patients outgrow a bigint.
 
     Risks are ranked, and the ranks are halved again and again. Two different ranks part at exactly
     one level, into the lower and upper half of one block; so per block, running counts over the
@@ -43,9 +46,9 @@ def concordance(events: DataFrame, risk: str, by: Sequence[str] = ()) -> DataFra
     }
     counts = {
         "patients": "if(level = 0, lower_events + lower_censored, 0)",
-        "concordant": "upper_events * lower_outliving",
-        "discordant": "lower_events * upper_outliving",
-        "tied": "if(level = 0, lower_events * lower_outliving, 0)",
+        "concordant": "CAST(upper_events AS decimal(18)) * lower_outliving",
+        "discordant": "CAST(lower_events AS decimal(18)) * upper_outliving",
+        "tied": "if(level = 0, CAST(lower_events AS decimal(18)) * lower_outliving, 0)",
     }
     return (
         blocks.withColumns(outliving)
@@ -56,4 +59,4 @@ def concordance(events: DataFrame, risk: str, by: Sequence[str] = ()) -> DataFra
 
 def concordance_index() -> Column:
     """The concordant share of the counted pairs, a tie counting half; null without pairs."""
-    return F.expr("try_divide(concordant + tied / 2, double(concordant) + discordant + tied)")
+    return F.expr("try_divide(concordant + tied * 0.5D, double(concordant + discordant + tied))")
