@@ -15,7 +15,7 @@ def test_one_job_feeds_the_next(spark, ten_patients_dir, tmp_path, capsys):
     main(["patient_table", ten_patients_dir, "--output-dir", str(tmp_path), "--show", "1"])
     assert "patient_id" in capsys.readouterr().out
     from_saved = ["--patient-table", f"{tmp_path}/patient_table"]
-    main(["km_by_group", ten_patients_dir, *from_saved, "--group", "gender", "--save", f"{tmp_path}/curves"])
+    main(["km_by_group", *from_saved, "--group", "gender", "--save", f"{tmp_path}/curves"])
     assert {row.gender for row in SavedTable(spark, f"{tmp_path}/curves").read().collect()} == {"F", "M"}
 
 

@@ -83,6 +83,21 @@ def test_running_minimum_spans_tasks(spark, shuffled):
     assert_rows(lowest, [(min(values[: number + 1]), number) for number in range(500)])
 
 
+def test_results_survive_the_loss_of_some_shuffle_output(spark, frame, shuffled):
+    context = spark._jsc.sc()
+    first_shuffle = context.newShuffleId()
+    rows = spark.range(0, 2_000, 1, 16).selectExpr("if(id % 2 = 0, 'hot', string(id)) AS key", "id").distinct()
+    joined = joins.lookup_join(rows, frame([("hot", 1)], "key string, value int"), ["key"], "left")
+    results = [joined, with_row_number(joined, ["key", "id"], "row_no")]
+    before = [result.collect() for result in results]
+
+    tracker, executor = context.env().mapOutputTracker(), context.env().blockManager().shuffleServerId()
+    for shuffle in filter(tracker.containsShuffle, range(first_shuffle, context.newShuffleId())):
+        tracker.unregisterMapOutput(shuffle, 0, executor)
+    for result, expected in zip(results, before):
+        assert_rows(result, expected)
+
+
 def test_statistics_hold_up_for_hundreds_of_billions_of_patients(frame):
     events = curves.event_table(frame(REMISSION, REMISSION_SCHEMA), ["arm"])
 

@@ -17,6 +17,15 @@ _HELP = {
     "output_dir": "folder for the tables that the job saves (default: a new one under spark.checkpoint.dir)",
     "patient_table": "start from the patient table saved at this path instead of building it",
     "dictionary": "JSON disease dictionary to use",
+    "subcodes": "let a disease's codes match as prefixes too",
+    "before_index": "keep only history that was admitted before the index",
+    "where": "SQL condition on the patient table's columns",
+    "group": "column of the patient table to compare by",
+    "patient_id": "patient to look up",
+    "rows": "number of patients to preview",
+    "resamples": "number of bootstrap resamples",
+    "seed": "seed of the resampling",
+    "test_from": "first day of the admissions that are held out",
     "files_per_batch": "most new files to take into one micro-batch",
     "every": "keep running, looking for new files at this interval, such as '5 minutes'",
 }
@@ -32,13 +41,13 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
-        command.add_argument("data_dir", help="folder with the input tables")
+        command.add_argument("data_dir", nargs="?", help="folder with the input tables, unless a saved table is enough")
         command.add_argument("--save", metavar="PATH", help="save the job's result as the table at this path")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default: 20)")
         for option in _job_options(job):
             flag, kind = "--" + option.name.replace("_", "-"), option.annotation.split(" | ")[0]
             reading = {"action": "store_true"} if kind == "bool" else {"type": int if kind == "int" else str}
-            described = _HELP.get(option.name, f"default: {option.default}")
+            described = _HELP[option.name] + (" (default: %(default)s)" if option.default else "")
             command.add_argument(flag, default=option.default, help=described, **reading)
     return parser
 
