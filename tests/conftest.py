@@ -1,3 +1,5 @@
+"""The session and the input folders that the tests share."""
+
 from __future__ import annotations
 
 import os

@@ -1,3 +1,5 @@
+"""The command line."""
+
 import pytest
 
 from wardline.catalog import JOBS

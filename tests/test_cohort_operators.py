@@ -1,14 +1,15 @@
+"""The steps of the cohort build at their edges. All patients here are made up for the tests."""
+
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
-import pytest
-
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, run_sql
 from wardline.operators import followup, scores
 from wardline.operators.history import HistoryProfile
-from wardline.operators.hospitalizations import cohort_history, collapse, pick_index
+from wardline.operators.hospitalizations import cohort_history, collapse, pick_index, without_later_history
 from wardline.operators.treatments import patient_therapy, therapy_periods
 from wardline.plans import cohort
+from wardline.presets.diseases import DISEASES
 from wardline.presets.scores import PUBLISHED_SCORE_TABLES
 from wardline.sources.schemas import SCHEMAS
 from wardline.statements import statement
@@ -39,11 +40,18 @@ def test_choice_of_the_index(frame):
     )
 
 
-@pytest.mark.parametrize(("before_index", "expected"), [(False, [2, 3, 4]), (True, [2])])
-def test_history_may_follow_the_index_unless_told_otherwise(frame, before_index, expected):
+def test_history_may_follow_the_index_unless_told_otherwise(frame):
     visits = [(1, LATE, 1), (2, EARLY, 0), (3, LATE, 0), (4, None, 0), (5, EARLY, None)]
     stays = frame([*(("p", number, "a", *rest) for number, *rest in visits), ("outsider", 6, "a", EARLY, 0)], STAYS)
-    assert sorted(row.hosp_id for row in cohort_history(stays, before_index).collect()) == expected
+    assert_rows(cohort_history(stays).select("hosp_id"), [(2,), (3,), (4,)])
+    assert_rows(cohort_history(without_later_history(stays)).select("hosp_id"), [(2,)])
+
+
+def test_a_patient_table_under_the_other_rules_has_the_counts_that_the_sensitivity_job_gives(spark, awkward_dir):
+    patients = cohort.patient_table(spark, awkward_dir, subcodes=True, before_index=True)
+    counts = patients.unpivot([], list(DISEASES), "disease", "flag").groupBy("disease").sum("flag")
+    sql = f"SELECT disease, prefix_before FROM ({statement('comorbidity_rule_sensitivity')})"
+    assert_rows(counts, run_sql(sql, awkward_dir)[1])
 
 
 def test_therapy_score(frame):

@@ -1,3 +1,5 @@
+"""Descriptive tables on tiny made-up cohorts."""
+
 from collections import Counter
 
 import numpy as np

@@ -1,3 +1,5 @@
+"""Column expressions. The ward names are made up for the tests, odd spellings included."""
+
 import math
 from datetime import date, datetime, time, timedelta
 

@@ -1,3 +1,5 @@
+"""The whole study, stopped and resumed."""
+
 import pytest
 
 from tests.compare import assert_matches_sql, assert_rows

@@ -1,3 +1,5 @@
+"""Replacing and upserting saved tables."""
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F

@@ -1,3 +1,5 @@
+"""Schemas, dictionaries and the shared folder."""
+
 import logging
 from datetime import date, datetime
 from pathlib import Path

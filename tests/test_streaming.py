@@ -1,3 +1,5 @@
+"""Every stream ends with the rows of its batch job."""
+
 import pytest
 
 from tests.compare import assert_matches_sql

@@ -1,3 +1,5 @@
+"""Curves and tests, against textbook values and brute force."""
+
 import numpy as np
 import pytest
 from hypothesis import given, settings

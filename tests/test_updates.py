@@ -1,3 +1,5 @@
+"""Refreshing the patient table and merging patient updates."""
+
 from datetime import date, datetime
 
 import pytest

@@ -57,16 +57,16 @@ def included_patients(stays: DataFrame) -> DataFrame:
     return collapse(stays.where(F.col("inclusion_flag") >= 1)).where(is_inclusion()).select("patient_id").distinct()
 
 
-def cohort_history(stays: DataFrame, before_index: bool = False) -> DataFrame:
-    """The history hospitalisations of cohort patients.
+def cohort_history(stays: DataFrame) -> DataFrame:
+    """The history hospitalisations of cohort patients. That is a matter of the flag, so they may follow the index."""
+    history = collapse(stays).where(is_history())
+    return lookup_join(history, included_patients(stays), ["patient_id"], "left_semi", census=stays)
 
-    History is a matter of the flag alone, so it may follow the index. With `before_index`, only
-    hospitalisations admitted strictly before the index are kept.
-    """
+
+def without_later_history(stays: DataFrame) -> DataFrame:
+    """The stays, less those of history that is not known to have been admitted before the patient's index."""
     hospitalizations = collapse(stays)
-    history = hospitalizations.where(is_history())
-    if not before_index:
-        return lookup_join(history, included_patients(stays), ["patient_id"], "left_semi", census=stays)
     index = pick_index(hospitalizations).select("patient_id", F.col(ADMISSION).alias("index_admission"))
-    dated = lookup_join(history, index, ["patient_id"], "inner", census=stays)
-    return dated.where(F.col(ADMISSION) < F.col("index_admission")).drop("index_admission")
+    history = lookup_join(hospitalizations.where(is_history()), index, ["patient_id"], "inner", census=stays)
+    later = history.where(f"({ADMISSION} < index_admission) IS NOT TRUE").select(*HOSPITALIZATION_KEY)
+    return lookup_join(stays, later, HOSPITALIZATION_KEY, "left_anti").select(*stays.columns)

@@ -13,7 +13,14 @@ from wardline.operators.comorbidities import DiseaseFlags
 from wardline.operators.demographics import with_demographics
 from wardline.operators.diagnoses import diagnosis_facts, history_codes
 from wardline.operators.history import HistoryProfile
-from wardline.operators.hospitalizations import ADMISSION, DISCHARGE, HOSPITALIZATION_KEY, collapse, pick_index
+from wardline.operators.hospitalizations import (
+    ADMISSION,
+    DISCHARGE,
+    HOSPITALIZATION_KEY,
+    collapse,
+    pick_index,
+    without_later_history,
+)
 from wardline.operators.joins import attach
 from wardline.operators.treatments import patient_therapy, relevant_mentions
 from wardline.operators.wards import classify_units, mark_icu_stays
@@ -133,14 +140,17 @@ def patient_table(
     output_dir: str | None = None,
     dictionary: str | None = None,
     subcodes: bool = False,
+    before_index: bool = False,
 ) -> DataFrame:
     """Build the patient table, save it as `<output_dir>/patient_table` and return what was saved.
 
     `dictionary` is a JSON file of diseases to flag in place of the study's twelve. With `subcodes`,
-    a disease's codes also match as prefixes.
+    a disease's codes also match as prefixes. With `before_index`, history has to precede the index.
     """
     tables = Warehouse(spark, data_dir)
     tables.check(*CLINICAL_TABLES, *SCORE_TABLES)
+    if before_index:
+        tables = Warehouse(spark, data_dir, stay=without_later_history(tables["stay"]))
     diseases = read_code_sets(spark, dictionary) if dictionary else DISEASES
     if subcodes:
         diseases = {name: codes.with_subcodes() for name, codes in diseases.items()}

@@ -4,7 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardline.operators.hospitalizations import ADMISSION, cohort_history, collapse, is_history, is_inclusion
+from wardline.operators.hospitalizations import (
+    ADMISSION,
+    cohort_history,
+    collapse,
+    is_history,
+    is_inclusion,
+    without_later_history,
+)
 from wardline.operators.ordering import first_rows
 from wardline.operators.wards import classify_units, label_stays
 from wardline.plans.cohort import DEMOGRAPHIC_COLUMNS, INDEX_COLUMNS, load_cohort, stays_of
@@ -39,7 +46,8 @@ def history_hosps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_of_included(spark: SparkSession, data_dir: str, *, before_index: bool = False) -> DataFrame:
     """The history hospitalisations of cohort patients; with `before_index`, only those preceding the index."""
-    return cohort_history(stays_of(Warehouse(spark, data_dir), icu=True), before_index)
+    stays = stays_of(Warehouse(spark, data_dir), icu=True)
+    return cohort_history(without_later_history(stays) if before_index else stays)
 
 
 def index_hospitalization(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,5 @@
 """Survival curves and tests.
 
 Patients are reduced once to an event table, with one row per group and follow-up day. Everything
-else works on that, so no window ever spans more rows than there are days.
+else works on that, so its cost does not grow with the number of patients.
 """
