@@ -68,6 +68,16 @@ def test_one_patient_gives_no_evidence(events_of):
     assert_rows(contingency.independence_test(cells, "arm", "event"), [(1, 1, 1, 1.0, 0.0, 0, 1.0)])
 
 
+def test_nobody_gives_no_evidence(events_of):
+    assert_rows(logrank.across_groups(events_of([]), "arm"), [(0, 0, 0.0, 1.0)])
+    assert_rows(logrank.pairwise(events_of([]), "arm"), [])
+
+
+def test_too_many_levels_are_refused(events_of):
+    with pytest.raises(ValueError, match="levels"):
+        logrank.across_groups(events_of([(arm, 1, 1) for arm in range(logrank.MAX_GROUPS + 1)]), "arm")
+
+
 def test_a_group_that_leaves_before_any_death_only_adds_a_degree_of_freedom(events_of):
     test = logrank.across_groups(events_of([*REMISSION, (2, 0, 0)]), "arm").first()
     assert (test.dof, test.statistic) == pytest.approx((2, 16.792941))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import combinations
 
 import numpy as np
@@ -75,48 +75,51 @@ def _levels(events: DataFrame, group: str, levels: Sequence | None) -> list:
     return list(levels)
 
 
+def _daily_shares(events: DataFrame, group: str, levels: list) -> DataFrame:
+    """Per day: `events` and `at_risk` in all, and for the g-th level `events_g`, `leaving_g` and `share_g` at risk."""
+    counts = {"events": F.col("events"), "leaving": leaving()}
+    by_level = {
+        f"{name}_{g}": F.when(F.col(group) == level, count).otherwise(0)
+        for g, level in enumerate(levels)
+        for name, count in counts.items()
+    }
+    sums = [F.sum(count).alias(name) for name, count in (counts | by_level).items()]
+    days = events.where(F.col(group).isin(levels)).groupBy("time_days").agg(*sums)
+    at_risk = F.sum("leaving").over(from_day_on())
+    shares = {f"share_{g}": F.sum(f"leaving_{g}").over(from_day_on()) / at_risk for g in range(len(levels))}
+    return days.withColumns({"at_risk": at_risk, **shares})
+
+
+def _totals(terms: Iterable[str]) -> Column:
+    return F.array(*(F.expr(f"coalesce(sum({term}), 0)") for term in terms))
+
+
+def _statistic(excess: np.ndarray, overlaps: Sequence[float]) -> float:
+    """Two groups' covariance is minus their overlap, and a group's variance is the sum of its overlaps."""
+    overlap = np.zeros((len(excess), len(excess)))
+    overlap[np.triu_indices(len(excess), 1)] = overlaps
+    overlap = overlap + overlap.T
+    covariance = np.diag(overlap.sum(axis=1)) - overlap
+    return float(excess @ np.linalg.pinv(covariance, rcond=1e-13, hermitian=True) @ excess)
+
+
 def across_groups(events: DataFrame, group: str, levels: Sequence | None = None) -> DataFrame:
     """Test all levels of `group` at once. Naming the possible `levels` saves looking them up.
 
     Spark sums each group's excess deaths and their covariances; only that small system is solved here.
     """
     levels = _levels(events, group, levels)
-    members = [F.col(group) == level for level in levels]
     groups = range(len(levels))
-    pairs = list(combinations(groups, 2))
-    days = (
-        events.where(F.col(group).isin(levels))
-        .groupBy("time_days")
-        .agg(
-            F.sum("events").alias("events"),
-            F.sum(leaving()).alias("leaving"),
-            *(F.sum(F.when(members[g], F.col("events")).otherwise(0)).alias(f"events_{g}") for g in groups),
-            *(F.sum(F.when(members[g], leaving()).otherwise(0)).alias(f"leaving_{g}") for g in groups),
-        )
-    )
-    at_risk = F.sum("leaving").over(from_day_on())
-    shares = {f"share_{g}": F.sum(f"leaving_{g}").over(from_day_on()) / at_risk for g in groups}
-
-    def sums(terms) -> Column:
-        return F.expr(f"array({', '.join(f'coalesce(sum({term}), 0)' for term in terms)})")
-
-    sizes, excess, overlaps = (
-        days.withColumns({"at_risk": at_risk, **shares})
-        .agg(
-            sums(f"leaving_{g}" for g in groups),
-            sums(f"events_{g} - events * share_{g}" for g in groups),
-            sums(f"{_DAY_VARIANCE} * share_{g} * share_{h}" for g, h in pairs),
-        )
-        .first()
+    sums = _daily_shares(events, group, levels).agg(
+        F.expr("coalesce(sum(leaving), 0)"),
+        _totals(f"leaving_{g}" for g in groups),
+        _totals(f"events_{g} - events * share_{g}" for g in groups),
+        _totals(f"{_DAY_VARIANCE} * share_{g} * share_{h}" for g, h in combinations(groups, 2)),
     )
-    overlap = np.zeros((len(levels), len(levels)))
-    for (g, h), value in zip(pairs, overlaps):
-        overlap[g, h] = overlap[h, g] = value
-    covariance = np.diag(overlap.sum(axis=1)) - overlap
-    dof = max(np.count_nonzero(sizes) - 1, 0)
-    statistic = np.array(excess) @ np.linalg.pinv(covariance, rcond=1e-13, hermitian=True) @ excess if dof else 0.0
-    result = [(sum(sizes), int(dof), float(statistic))]
-    test = literal_frame(events.sparkSession, result, "patients bigint, dof int, statistic double")
+    patients, sizes, excess, overlaps = sums.first()
+    dof = max(sum(size > 0 for size in sizes) - 1, 0)
+    result = patients, dof, _statistic(np.array(excess), overlaps) if dof else 0.0
+    test = literal_frame(events.sparkSession, [result], "patients bigint, dof int, statistic double")
     return test.withColumn("p_value", chi_square_tail(F.col("statistic"), F.col("dof")))
 
 
