@@ -12,6 +12,7 @@ import pytest
 from tests import brute_force
 from tests.compare import assert_rows, run_sql
 from tests.sample_data import awkward_tables, write_tables
+from wardline.models import design
 from wardline.plans import diagnoses, regression
 from wardline.sources.saved_table import SavedTable
 from wardline.statements import statement
@@ -98,7 +99,8 @@ def test_bootstrap_errors_are_near_the_models_own(spark, medium_dir, everyone):
         assert (row.boot_lower, row.boot_upper) == pytest.approx((coef - 1.96 * se, coef + 1.96 * se), abs=se)
 
 
-def test_univariable_screen(spark, medium_dir, everyone):
+def test_univariable_screen_over_several_tasks(spark, medium_dir, everyone, monkeypatch):
+    monkeypatch.setattr(design, "CELLS_PER_TASK", 4_000)
     screen = regression.cox_univariable_screen(spark, medium_dir).collect()
     assert len(screen) == 22
     for row in screen:

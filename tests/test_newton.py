@@ -23,8 +23,8 @@ def fit_in_one_batch(time, event, x) -> newton.Estimate:
     climb, likelihood = newton.climb(np.zeros(3), population), None
     try:
         for _ in range(newton.MAX_PASSES):
-            sums = kernels.day_sums([cells], population.centre[None], climb.send(likelihood)[None])
-            totals = kernels.totals(kernels.death_days(pa.Table.from_batches(sums), 3))
+            (sums,) = kernels.day_sums([cells], population.centre[None], climb.send(likelihood)[None])
+            totals = kernels.totals_by_model(kernels.death_days(sums, 3))["totals"].flatten().to_numpy()
             likelihood = newton.Likelihood(totals[0], totals[1:4], totals[4:].reshape(3, 3))
     except StopIteration as finished:
         return finished.value

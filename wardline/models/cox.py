@@ -7,7 +7,7 @@ are shuffled by stratum and accumulated into risk sets; and the strata's likelih
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,35 +19,39 @@ from pyspark.sql.types import IntegralType
 from wardline.functions.flags import quoted
 from wardline.functions.numbers import Z_95, chi_square_tail
 from wardline.models.design import Design, Population, Terms, count_cells, value_columns
-from wardline.models.kernels import DeathDays, day_sums, death_days, to_lists, totals
+from wardline.models.kernels import DeathDays, day_sums, death_days, totals_by_model
 from wardline.models.newton import TOTALS, Estimate, maximize
 from wardline.sources.literals import literal_frame
 
 log = logging.getLogger(__name__)
 
-Report = Callable[[int, DeathDays], dict]
+Report = Callable[[DeathDays], dict]
+Batches = Iterable[pa.RecordBatch]
 
 
-def _per_stratum(design: Design, points: Mapping[int, np.ndarray], report: Report, schema: str) -> DataFrame:
-    """The columns that `report` makes of each model's and stratum's death days at the given coefficients."""
+def _evaluate(design: Design, points: Mapping[int, np.ndarray], report: Report, schema: str) -> DataFrame:
+    """The columns that `report` makes of the death days at the given coefficients, some whole strata at a time."""
     cells, centres, coefficients = design.parameters(points)
     size = len(design.terms)
-    sums = cells.mapInArrow(
-        lambda batches: day_sums(batches, centres, coefficients),
-        "model int, stratum string, time_days int, sums array<double>",
-    )
-    return sums.groupBy("model", "stratum").applyInArrow(
-        lambda key, stratum: pa.table(report(key[0].as_py(), death_days(stratum, size))), schema
-    )
 
+    def reduce_cells(batches: Batches) -> Batches:
+        return day_sums(batches, centres, coefficients)
 
-def partial_likelihood(design: Design, points: Mapping[int, np.ndarray]) -> DataFrame:
-    """Each stratum's part of its model's likelihood at the given coefficients."""
+    def finish_strata(batches: Batches) -> Batches:
+        if sums := list(batches):
+            days = death_days(pa.concat_batches(sums), size)
+            if len(days.day):
+                yield pa.record_batch(report(days))
 
-    def report(model: int, days: DeathDays) -> dict:
-        return {"key": [model], "totals": to_lists(totals(days)[None])}
+    if design.tasks == 1:
+        return cells.mapInArrow(lambda batches: finish_strata(reduce_cells(batches)), schema)
+    sums = cells.mapInArrow(reduce_cells, "model int, stratum string, time_days int, sums array<double>")
+    return sums.repartition(design.tasks, "model", "stratum").mapInArrow(finish_strata, schema)
 
-    return _per_stratum(design, points, report, TOTALS)
+
+def partial_likelihood(design: Design, points: Mapping[int, np.ndarray]) -> DataFrame:
+    """Parts of each model's likelihood at the given coefficients, which add up to the whole."""
+    return _evaluate(design, points, totals_by_model, TOTALS)
 
 
 def _stratum(columns: Sequence[str] = ()) -> Column:
@@ -91,9 +95,9 @@ class CoxFit:
         """A small result about this fit."""
         return literal_frame(self.design.cells.sparkSession, rows, schema)
 
-    def per_stratum(self, report: Callable[[DeathDays], dict], schema: str) -> DataFrame:
-        """The columns that `report` makes of each stratum's death days at the fitted coefficients."""
-        return _per_stratum(self.design, {0: self.estimate.coefficients}, lambda _, days: report(days), schema)
+    def evaluate(self, report: Report, schema: str) -> DataFrame:
+        """The columns that `report` makes of the death days at the fitted coefficients."""
+        return _evaluate(self.design, {0: self.estimate.coefficients}, report, schema)
 
     def summary(self) -> DataFrame:
         """Per term: coefficient, standard error, hazard ratio with 95% interval, and Wald test."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardline.functions.numbers import chi_square_tail
 from wardline.models.cox import CoxFit, partial_likelihood
 from wardline.models.design import Design, value_columns
-from wardline.models.kernels import DeathDays, to_lists, totals
+from wardline.models.kernels import totals_by_power_of_day
 from wardline.models.newton import TOTALS, add_up, is_flat, maximize
 from wardline.survival.concordance import PAIR_KINDS, concordance, concordance_index
 
@@ -48,11 +48,7 @@ def proportional_hazards_test(fit: CoxFit) -> DataFrame:
 def _time_trend_statistics(fit: CoxFit) -> list[float | None]:
     """On one day, the added term is a multiple of the old one; so its derivatives are sums weighted by day."""
     size, population = len(fit.design.terms), fit.population
-
-    def by_power_of_day(days: DeathDays) -> dict:
-        return {"key": [0, 1, 2], "totals": to_lists(np.array([totals(days, power) for power in (0, 1, 2)]))}
-
-    plain, by_day, by_day_squared = add_up(fit.per_stratum(by_power_of_day, TOTALS), size).values()
+    plain, by_day, by_day_squared = add_up(fit.evaluate(totals_by_power_of_day, TOTALS), size).values()
     statistics = []
     for term in range(size):
         cross = by_day.information[:, [term]]

@@ -26,7 +26,7 @@ def save_model(fit: CoxFit, path: str) -> None:
     terms = zip(fit.design.terms, coefficients, fit.population.centre)
     model = fit.table([(*term, None, None) for term in terms], _SCHEMA)
     if not failed:
-        baseline = fit.per_stratum(
+        baseline = fit.evaluate(
             lambda days: {"time_days": days.day[::-1], "cumulative_hazard": days.hazard[::-1].cumsum()},
             "time_days int, cumulative_hazard double",
         )

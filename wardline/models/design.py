@@ -72,13 +72,13 @@ class Design:
         summaries = _summarize(stored, len(terms), intercept).collect()
         for model, _, patients, events, centre, spread in summaries:
             self.populations[model] = Population(patients, events, np.array(centre), np.array(spread))
-        tasks = task_count(cells.sparkSession, sum(summary.cells for summary in summaries), CELLS_PER_TASK)
-        if tasks == 1:
+        self.tasks = task_count(cells.sparkSession, sum(summary.cells for summary in summaries), CELLS_PER_TASK)
+        if self.tasks == 1:
             # A fixed order of summation makes the estimates repeat to the last digit.
             self.cells = stored.coalesce(1).sortWithinPartitions(*stored.columns)
         else:
             # Ranges keep a key's cells together, so a task's sums are few; term values split a crowded key.
-            self.cells = materialize(stored.repartitionByRange(tasks, *stored.columns))
+            self.cells = materialize(stored.repartitionByRange(self.tasks, *stored.columns))
 
     def parameters(self, points: Mapping[int, np.ndarray]) -> tuple[DataFrame, np.ndarray, np.ndarray]:
         """The cells of the models in `points`, and every model's term means and coefficients as matrix rows."""

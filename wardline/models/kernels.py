@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -26,8 +27,12 @@ _MOMENTS_AT_A_TIME = 200_000
 
 
 class DeathDays(NamedTuple):
-    """One stratum's days with a death, latest first, and what each contributes to the partial likelihood."""
+    """Each model's and stratum's days with a death, latest first, and their parts of the partial likelihood.
 
+    `hazard` is Breslow's baseline hazard for a patient with every term at its mean.
+    """
+
+    model: np.ndarray
     day: np.ndarray
     hazard: np.ndarray
     value: np.ndarray
@@ -40,6 +45,10 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
 
 
+def _to_matrix(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
 def _unpack(cells: pa.RecordBatch, centres: np.ndarray, coefficients: np.ndarray) -> tuple[np.ndarray, ...]:
     """The cells' centred terms, linear predictors, patients with the event and patients without."""
     model, events = cells["model"].to_numpy(), cells["events"].to_numpy()
@@ -63,10 +72,17 @@ def _sum_by(group: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return order[starts], np.add.reduceat(values[order], starts)
 
 
-def _sum_by_day(keys: pa.RecordBatch, values: np.ndarray) -> tuple[pa.RecordBatch, np.ndarray]:
-    codes = [column.dictionary_encode().indices.to_numpy() for column in keys.columns]
-    rows, sums = _sum_by(np.ravel_multi_index(codes, [code.max() + 1 for code in codes]), values)
-    return keys.take(rows), sums
+def _strata(rows: pa.RecordBatch) -> np.ndarray:
+    """A number for each row's model and stratum."""
+    stratum = rows["stratum"].dictionary_encode()
+    return rows["model"].to_numpy().astype(np.int64) * len(stratum.dictionary) + stratum.indices.to_numpy()
+
+
+def _sum_by_day(rows: pa.RecordBatch, values: np.ndarray) -> tuple[pa.RecordBatch, np.ndarray]:
+    """The distinct models, strata and days, with a stratum's latest day first, and their summed values."""
+    day = rows["time_days"].to_numpy()
+    firsts, sums = _sum_by(_strata(rows) * (np.ptp(day) + 1) - day, values)
+    return rows.select(["model", "stratum", "time_days"]).take(firsts), sums
 
 
 def _cell_moments(cells: pa.RecordBatch, centres: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
@@ -89,7 +105,7 @@ def day_sums(
     slices = (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step))
     with np.errstate(over="ignore", invalid="ignore"):
         parts = [
-            _sum_by_day(cells.select(["model", "stratum", "time_days"]), _cell_moments(cells, centres, coefficients))
+            _sum_by_day(cells, _cell_moments(cells, centres, coefficients))
             for cells in slices
         ]
         if parts:
@@ -124,20 +140,25 @@ def _distribution(moments: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return risk, mean, scaled[:, 1:, 1:] - mean[:, :, None] * mean[:, None, :]
 
 
-def death_days(stratum: pa.Table, size: int) -> DeathDays:
-    """Cox's partial likelihood with Efron's rule for ties (Efron 1977), from one stratum's `day_sums`.
+def _survivors(strata: np.ndarray, dead: np.ndarray, censored: np.ndarray) -> np.ndarray:
+    """A day's survivors are those censored on it and everyone of its stratum who leaves later."""
+    alive, leaving = censored.copy(), dead + censored
+    for start, end in pairwise([0, *(np.flatnonzero(np.diff(strata)) + 1), len(strata)]):
+        alive[start + 1 : end] += np.cumsum(leaving[start : end - 1], axis=0)
+    return alive
+
+
+def death_days(whole_strata: pa.RecordBatch, size: int) -> DeathDays:
+    """Cox's partial likelihood with Efron's rule for ties (Efron 1977), from all the `day_sums` of some strata.
 
     On a day with d deaths the rule takes d risk sets: the day's survivors in full, and its dead at
     weight k/d for k = 1..d. If c is the survivors' total risk in units of the dead's mean risk,
     the survivors make up c/(c+k) of the k-th set. So each set is a mixture of the same two parties.
     """
-    days = stratum["time_days"].to_numpy()
     with np.errstate(all="ignore"):
-        rows, sums = _sum_by(-days, stratum["sums"].combine_chunks().flatten().to_numpy().reshape(len(days), -1))
+        days, sums = _sum_by_day(whole_strata, _to_matrix(whole_strata["sums"]))
         dead, censored = sums[:, size + 2 :].reshape(-1, 2, size + 1, size + 1).swapaxes(0, 1)
-        # A day's survivors are those censored on it and everyone who leaves later.
-        alive = censored.copy()
-        alive[1:] += np.cumsum(dead + censored, axis=0)[:-1]
+        alive = _survivors(_strata(days), dead, censored)
         fatal = sums[:, 1] > 0
         predictor, deaths, observed = sums[fatal, 0], sums[fatal, 1], sums[fatal, 2 : size + 2]
         alive_risk, alive_mean, alive_covariance = _distribution(alive[fatal])
@@ -145,7 +166,8 @@ def death_days(stratum: pa.Table, size: int) -> DeathDays:
         shares, squares, logs = tie_sums(alive_risk / dead_risk * deaths, deaths)
         gap = dead_mean - alive_mean
         return DeathDays(
-            day=days[rows][fatal],
+            model=days["model"].to_numpy()[fatal],
+            day=days["time_days"].to_numpy()[fatal],
             hazard=deaths / (alive_risk + dead_risk),
             value=predictor - deaths * np.log(dead_risk / deaths) - logs,
             score=observed - deaths[:, None] * dead_mean + shares[:, None] * gap,
@@ -155,7 +177,17 @@ def death_days(stratum: pa.Table, size: int) -> DeathDays:
         )
 
 
-def totals(days: DeathDays, power: int = 0) -> np.ndarray:
-    """The value, score and information end to end, each day weighted by its number to the given power."""
-    parts = [days.value[:, None], days.score, days.information.reshape(len(days.day), days.score.shape[1] ** 2)]
-    return days.day.astype(float) ** power @ np.hstack(parts)
+def _contributions(days: DeathDays) -> np.ndarray:
+    return np.column_stack([days.value, days.score, days.information.reshape(len(days.day), -1)])
+
+
+def totals_by_model(days: DeathDays) -> dict:
+    """Under each model as `key`: its value, score and information end to end, as `totals`."""
+    firsts, totals = _sum_by(days.model, _contributions(days))
+    return {"key": days.model[firsts].astype(np.int64), "totals": to_lists(totals)}
+
+
+def totals_by_power_of_day(days: DeathDays) -> dict:
+    """Under the keys 0, 1 and 2: the totals with each day weighted by its number to that power."""
+    powers = np.arange(3)
+    return {"key": powers, "totals": to_lists(days.day.astype(float) ** powers[:, None] @ _contributions(days))}
