@@ -7,10 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardline.sources.workspace import materialize, task_count
-
-# Fewer rows than this are not worth a task of their own.
-ROWS_PER_RANGE = 200_000
+from wardline.sources.workspace import materialize
 
 
 def _running(
@@ -22,14 +19,8 @@ def _running(
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
     """Cut the order into ranges, accumulate within each, and carry the earlier ranges' totals in."""
-    stored = materialize(rows)
-    ranges = task_count(rows.sparkSession, stored.count(), ROWS_PER_RANGE)
-    so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    if ranges == 1:
-        return stored.coalesce(1).select(aggregate(value).over(so_far).alias(name), *rows.columns)
-
-    # Ties are broken by stored partition, so that even a long run of copies spans several ranges.
-    in_ranges = stored.withColumn("_range", F.spark_partition_id()).repartitionByRange(ranges, *order, "_range")
+    # Ties are broken by input partition, so that even a long run of copies spans several ranges.
+    in_ranges = rows.withColumn("_range", F.spark_partition_id()).repartitionByRange(*order, "_range")
     # Range limits are chosen anew at each evaluation; the checkpoint fixes them for both uses below.
     ranged = materialize(in_ranges.withColumn("_range", F.spark_partition_id()))
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
@@ -38,13 +29,19 @@ def _running(
         .agg(aggregate(value).alias("_total"))
         .select("_range", aggregate(F.col("_total")).over(earlier).alias("_carried"))
     )
-    within_range = aggregate(value).over(so_far.partitionBy("_range"))
+    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    within_range = aggregate(value).over(so_far)
     return ranged.join(carried, "_range").select(combine(within_range, F.col("_carried")).alias(name), *rows.columns)
 
 
+def with_running_total(rows: DataFrame, order: Sequence[Column | str], name: str, value: Column) -> DataFrame:
+    """The sum of `value` up to and including each row in the given order, as a new first column."""
+    return _running(rows, order, name, value, F.sum, lambda own, carried: own + F.coalesce(carried, F.lit(0)))
+
+
 def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number the rows from 1 in the given order, as a new first column of type bigint."""
-    return _running(rows, order, name, F.lit(1), F.sum, lambda own, carried: own + F.coalesce(carried, F.lit(0)))
+    return with_running_total(rows, order, name, F.lit(1))
 
 
 def with_running_minimum(rows: DataFrame, order: Sequence[Column | str], name: str, value: Column) -> DataFrame:
