@@ -43,12 +43,15 @@ def flat_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches whose `column` holds at most `max_bytes`, or else a single value."""
+def small_batches(
+    batches: Iterator[pa.RecordBatch], column: str, max_bytes: int, max_rows: int = 10_000
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most `max_rows`, whose `column` holds `max_bytes` at most or a single value."""
     for batch in batches:
         _, offsets = flat_bytes(batch[column])
         start = 0
         while start < len(batch):
-            end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + max_bytes, "right")) - 1)
-            yield batch.slice(start, end - start)
-            start = end
+            fitting = int(np.searchsorted(offsets, offsets[start] + max_bytes, "right")) - 1 - start
+            rows = min(max(fitting, 1), max_rows)
+            yield batch.slice(start, rows)
+            start += rows
