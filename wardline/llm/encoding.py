@@ -59,6 +59,7 @@ _CUTS = _cut_table()
 def _piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Cut at every text, before the blank that precedes a word, after such a line break, and before its stop."""
     cuts = _CUTS.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+    cuts[offsets[(0 < offsets) & (offsets < len(data))] - 1] = 0
     starts = np.zeros(len(data) + 1, np.uint8)
     starts[: len(cuts)] = cuts & 1
     starts[1 : len(cuts) + 1] |= cuts >> 1

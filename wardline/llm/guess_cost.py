@@ -15,7 +15,8 @@ from typing import NamedTuple
 
 # Common passwords, placeholders and words that follow "password:" in prose, the likeliest first.
 COMMON_WORDS = """
-password secret token key admin test example changeme your my the api pass passwd root user default none null
+password secret token key api_key your_ _here my_
+admin test example changeme your my the api pass passwd root user default none null
 true false required optional empty hidden redacted placeholder here value string sample dummy fake demo guest
 login letmein welcome master hello love iloveyou dragon monkey football baseball sunshine princess shadow
 superman trustno summer winter spring autumn access private public new old change me insert enter replace todo
