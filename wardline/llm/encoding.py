@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from functools import lru_cache
 from pathlib import Path
 
@@ -13,13 +14,13 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from wardline.llm.tasks import flat_bytes, ship_library
+from wardline.llm.tasks import cut_bytes, flat_bytes, ship_library
 
 # Together these keep the memo of a worker under about 100 MB.
 MEMO_PIECES = 600_000
 MEMO_PIECE_BYTES = 48
-PIECES_PER_CALL = 2_000
 
 # The settings under which `_piece_starts` cuts only where the tokenizer itself does.
 _LOCAL_NORMALIZERS = [
@@ -29,13 +30,15 @@ _LOCAL_NORMALIZERS = [
 ]
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
-_WORD_SPLITTERS = [
-    [_BYTE_LEVEL | {"use_regex": True}],
-    [
-        {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
-        _BYTE_LEVEL | {"use_regex": False},
-    ],
+_KEEPING_SPACES = [_BYTE_LEVEL | {"use_regex": True}]
+_DROPPING_SPACES = [
+    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    _BYTE_LEVEL | {"use_regex": False},
 ]
+# Under those settings, such a piece is exactly one word and can go straight to the model.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# Byte-level models write a printable byte as its Latin-1 character, and the others in order from U+0100.
+_STAND_INS = {byte: 256 + rank for rank, byte in enumerate(sorted({*range(256)} - {*map(ord, ByteLevel.alphabet())}))}
 
 
 def _byte_set(pattern: bytes) -> np.ndarray:
@@ -78,7 +81,7 @@ def _splits_at_words(settings: dict) -> bool:
 
     return (
         all(step in _LOCAL_NORMALIZERS for step in _steps(settings["normalizer"], "normalizers"))
-        and _steps(settings["pre_tokenizer"], "pretokenizers") in _WORD_SPLITTERS
+        and _steps(settings["pre_tokenizer"], "pretokenizers") in (_KEEPING_SPACES, _DROPPING_SPACES)
         and all(map(is_plain, settings["added_tokens"]))
     )
 
@@ -99,30 +102,36 @@ class Encoder:
         settings = json.loads(definition)
         self.splits_at_words = _splits_at_words(settings)
         self.longest_special = max((len(token["content"]) for token in settings["added_tokens"]), default=0)
+        self._keeps_spaces = [settings["pre_tokenizer"]] == _KEEPING_SPACES
+        self._normalize = self.tokenizer.normalizer.normalize_str if settings["normalizer"] else str
+        self._model = self.tokenizer.model
         self._memo: dict[bytes, bytes] = {}
 
+    def _piece_ids(self, piece: str) -> list[int]:
+        if not (self.splits_at_words and _PLAIN_WORD.fullmatch(piece)):
+            return self.tokenizer.encode(piece, add_special_tokens=False).ids
+        word = self._normalize(piece if self._keeps_spaces else piece.lstrip())
+        return [token.id for token in self._model.tokenize(word.encode().decode("latin-1").translate(_STAND_INS))]
+
     def _encode_pieces(self, pieces: list[bytes]) -> pa.Array:
         encoded = list(map(self._memo.get, pieces))
-        unknown = [index for index, ids in enumerate(encoded) if ids is None]
-        if len(self._memo) + len(unknown) > MEMO_PIECES:
-            self._memo.clear()
-        for start in range(0, len(unknown), PIECES_PER_CALL):
-            indices = unknown[start : start + PIECES_PER_CALL]
-            results = self.tokenizer.encode_batch_fast([pieces[i].decode() for i in indices], add_special_tokens=False)
-            for index, result in zip(indices, results):
-                encoded[index] = np.array(result.ids, "<u4").tobytes()
-                if len(pieces[index]) <= MEMO_PIECE_BYTES:
-                    self._memo[pieces[index]] = encoded[index]
+        for index in [index for index, ids in enumerate(encoded) if ids is None]:
+            encoded[index] = array("I", self._piece_ids(pieces[index].decode())).tobytes()
+            if len(pieces[index]) <= MEMO_PIECE_BYTES:
+                self._memo[pieces[index]] = encoded[index]
+        if len(self._memo) > MEMO_PIECES:
+            # Frequent words are met early, so the latest third is the one to forget.
+            for _ in range(len(self._memo) - MEMO_PIECES * 2 // 3):
+                self._memo.popitem()
         return pa.array(encoded, pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts, end to end, and the `len(texts) + 1` offsets that delimit them."""
         data, offsets = flat_bytes(texts)
         starts = _piece_starts(data, offsets) if self.splits_at_words else np.unique(offsets)
-        buffers = [None, pa.py_buffer(starts), pa.py_buffer(data)]
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, buffers).dictionary_encode()
+        pieces = cut_bytes(data, starts).dictionary_encode()
         ids, bounds = flat_bytes(self._encode_pieces(pieces.dictionary.to_numpy(False).tolist()).take(pieces.indices))
-        return ids.view("<u4"), bounds[np.searchsorted(starts, offsets)] // 4
+        return ids.view(np.uint32), bounds[np.searchsorted(starts, offsets)] // 4
 
 
 @lru_cache(maxsize=1)

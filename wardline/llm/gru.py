@@ -11,24 +11,25 @@ from typing import NamedTuple
 
 import numpy as np
 
-# The symbol that fills a short segment. Its update gate is shut, so the state passes through it unchanged.
+# The symbol that fills a short segment. The state passes through it unchanged.
 PAD = 256
-_SHUT = -50.0
-LEARNING_RATE = 0.03
+LEARNING_RATE = 0.05
 MAX_GRADIENT_NORM = 1.0
 
 
 class Weights(NamedTuple):
-    """Per direction, what a symbol and the last state add to the update gate, the reset gate and the candidate
-    state, and what the state adds to each label's score."""
+    """A vector per symbol; per direction, what that vector and the last state add to the update gate, the reset
+    gate and the candidate state; and what each direction's state adds to the labels' scores."""
 
     symbols: np.ndarray
+    inputs: np.ndarray
     recurrent: np.ndarray
     output: np.ndarray
     bias: np.ndarray
 
 
 class _Step(NamedTuple):
+    vectors: np.ndarray
     before: np.ndarray
     update: np.ndarray
     reset: np.ndarray
@@ -38,34 +39,42 @@ class _Step(NamedTuple):
 
 
 def initial_weights(units: int, n_labels: int, random: np.random.Generator) -> Weights:
-    """Small random weights. Those of the symbols are zero, so that a byte never trained on says nothing."""
-    symbols = np.zeros((2, 3 * units, PAD + 1), np.float32)
-    symbols[:, :units, PAD] = _SHUT
-    recurrent, output = (random.normal(0, units**-0.5, (2, rows, units)) for rows in (3 * units, n_labels))
-    return Weights(symbols, recurrent.astype(np.float32), output.astype(np.float32), np.zeros((n_labels, 1), np.float32))
+    """Random weights for so many units per direction, which is also the size of a symbol's vector."""
+    shapes = (PAD + 1, units), (2, 3 * units, units), (2, 3 * units, units), (2, n_labels, units)
+    drawn = (random.normal(0, units**-0.5, shape).astype(np.float32) for shape in shapes)
+    return Weights(*drawn, np.zeros((n_labels, 1), np.float32))
+
+
+def _squash(values: np.ndarray) -> None:
+    """x / (1 + |x|), in place. It has the shape of tanh at a fraction of the cost."""
+    sizes = np.abs(values)
+    sizes += 1
+    values /= sizes
+
+
+def _slope(squashed: np.ndarray) -> np.ndarray:
+    return (1 - np.abs(squashed)) ** 2
 
 
 def _run(weights: Weights, segments: np.ndarray) -> Iterator[_Step]:
     units = weights.recurrent.shape[2]
     state = np.zeros((2, units, segments.shape[1]), weights.recurrent.dtype)
-    for both_ends in zip(segments, segments[::-1]):
-        gates = np.empty((2, 3 * units, segments.shape[1]), state.dtype)
-        for direction, symbols in enumerate(both_ends):
-            weights.symbols[direction].take(symbols, axis=1, out=gates[direction], mode="clip")
-        recalled = weights.recurrent @ state
+    for symbols in np.stack([segments, segments[::-1]], axis=1):
+        vectors = weights.symbols.take(symbols, axis=0)
+        gates, recalled = weights.inputs @ vectors.swapaxes(1, 2), weights.recurrent @ state
         switches, candidate = gates[:, : 2 * units], gates[:, 2 * units :]
-        # The logistic function by way of tanh, which cannot overflow, and in place.
         switches += recalled[:, : 2 * units]
-        np.tanh(switches, out=switches)
+        _squash(switches)
         switches += 1
         switches *= 0.5
         update, reset, recalled = switches[:, :units], switches[:, units:], recalled[:, 2 * units :]
+        update *= (symbols != PAD).astype(state.dtype)[:, None]
         candidate += reset * recalled
-        np.tanh(candidate, out=candidate)
+        _squash(candidate)
         before, state = state, candidate - state
         state *= update
         state += before
-        yield _Step(before, update, reset, recalled, candidate, state)
+        yield _Step(vectors, before, update, reset, recalled, candidate, state)
 
 
 def _probabilities(weights: Weights, steps: Iterable[_Step], segments: np.ndarray) -> np.ndarray:
@@ -88,19 +97,22 @@ def gradients(weights: Weights, segments: np.ndarray, labels: np.ndarray) -> Wei
     errors /= is_byte.sum()
     total = Weights(*map(np.zeros_like, weights))
     total.bias[:, 0] = errors.sum(axis=(0, 2))
-    one_hot, d_state = np.eye(PAD + 1, dtype=errors.dtype), np.zeros_like(steps[0].state)
+    d_state, d_vectors = np.zeros_like(steps[0].state), np.zeros((len(steps), *steps[0].vectors.shape), errors.dtype)
     for time, step in reversed(list(enumerate(steps))):
         d_scores = errors[[time, -1 - time]]
         d_state += weights.output.swapaxes(1, 2) @ d_scores
-        d_candidate = d_state * step.update * (1 - step.candidate**2)
-        d_update = d_state * (step.candidate - step.before) * 2 * step.update * (1 - step.update)
-        d_reset = d_candidate * step.recalled * 2 * step.reset * (1 - step.reset)
+        d_candidate = d_state * step.update * _slope(step.candidate)
+        d_update = d_state * (step.candidate - step.before) * _slope(2 * step.update - 1) / 2
+        d_reset = d_candidate * step.recalled * _slope(2 * step.reset - 1) / 2
         d_recalled = np.concatenate([d_update, d_reset, d_candidate * step.reset], axis=1)
         d_gates = np.concatenate([d_update, d_reset, d_candidate], axis=1)
         total.output[...] += d_scores @ step.state.swapaxes(1, 2)
         total.recurrent[...] += d_recalled @ step.before.swapaxes(1, 2)
-        total.symbols[...] += d_gates @ one_hot[segments[[time, -1 - time]]]
+        total.inputs[...] += d_gates @ step.vectors
+        d_vectors[time] = d_gates.swapaxes(1, 2) @ weights.inputs
         d_state = d_state * (1 - step.update) + weights.recurrent.swapaxes(1, 2) @ d_recalled
+    for column, slopes in zip(total.symbols.T, np.moveaxis(d_vectors[:, 0] + d_vectors[::-1, 1], 2, 0)):
+        column[:] = np.bincount(segments.ravel(), slopes.ravel(), PAD + 1)
     return total
 
 

@@ -21,7 +21,7 @@ from wardline.llm.tasks import flat_bytes, ship_library, small_batches
 
 UNDETERMINED = "und"
 SEGMENT_BYTES = 64
-SEGMENTS_PER_PASS = 512
+SEGMENTS_PER_PASS = 500
 SEGMENTS_PER_TRAINING_STEP = 96
 BATCH_BYTES = 8 << 20
 
@@ -37,7 +37,7 @@ class Training:
     max_documents: int = 8_192
     excerpt_bytes: int = 2_048
     max_languages: int = 512
-    units: int = 16
+    units: int = 8
     steps: int = 200
     seed: int = 0
 

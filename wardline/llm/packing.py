@@ -12,7 +12,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,7 +21,7 @@ from wardline.llm.corpus import row_key, text_or_empty
 from wardline.llm.encoding import encoder_for, send_tokenizer
 from wardline.llm.hilbert import hilbert_keys
 from wardline.llm.shuffles import store
-from wardline.llm.tasks import small_batches
+from wardline.llm.tasks import cut_bytes, flat_bytes, small_batches
 from wardline.operators.ordering import with_running_total
 
 BATCH_BYTES = 2 << 20
@@ -48,17 +49,28 @@ def curve_keys(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return hilbert_keys(np.minimum(cells, (1 << CELL_BITS) - 1), CELL_BITS)
 
 
-def _tokenized(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    definition = send_tokenizer(documents.sparkSession, tokenizer)
+def _narrowest_type(definition: Broadcast, end_id: int) -> np.dtype:
+    """Ids are stored and shuffled in no more bytes than the vocabulary needs."""
+    return np.min_scalar_type(max(end_id, *encoder_for(definition.value).tokenizer.get_vocab().values()))
+
+
+def _widened(ids: Column, stored_as: np.dtype) -> Column:
+    def widen(pieces: pa.Array) -> pa.Array:
+        data, offsets = flat_bytes(pieces)
+        return cut_bytes(data.view(stored_as).astype("<u4"), offsets // stored_as.itemsize)
+
+    return F.arrow_udf(widen, "binary")(ids)
+
+
+def _tokenized(documents: DataFrame, definition: Broadcast, end_id: int, stored_as: np.dtype) -> DataFrame:
     texts = documents.select(row_key().alias("row_key"), text_or_empty().alias("text"))
     schema = StructType([texts.schema["row_key"]]).add("curve_key", "long").add("doc_tokens", "long").add("ids", "binary")
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", BATCH_BYTES, BATCH_ROWS):
             ids, offsets = encoder_for(definition.value).encode(batch["text"])
-            ended, bounds = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
-            buffers = [None, pa.py_buffer(bounds * ID_BYTES), pa.py_buffer(ended)]
-            packed = pa.Array.from_buffers(pa.large_binary(), len(batch), buffers).cast(pa.binary())
+            bounds = offsets + np.arange(len(offsets))
+            packed = cut_bytes(np.insert(ids.astype(stored_as), offsets[1:], end_id), bounds)
             yield pa.record_batch([batch["row_key"], curve_keys(ids, offsets), np.diff(bounds), packed], schema.names)
 
     return texts.mapInArrow(tokenize, schema)
@@ -76,14 +88,17 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int, sequence_t
     """
     if sequence_tokens < 1:
         raise ValueError("a sequence needs room for one token at least")
-    tokens = store(_tokenized(documents, tokenizer, end_id).withColumn("row_no", F.monotonically_increasing_id()))
+    definition = send_tokenizer(documents.sparkSession, tokenizer)
+    stored_as = _narrowest_type(definition, end_id)
+    tokens = _tokenized(documents, definition, end_id, stored_as)
+    tokens = store(tokens.withColumn("row_no", F.monotonically_increasing_id()))
     along_curve = ["curve_key", "row_key", "row_no"]
     layout = with_running_total(tokens.drop("ids"), along_curve, "end", F.col("doc_tokens")).select("row_no", "end")
 
     placed = tokens.join(layout, "row_no").withColumn("begin", F.col("end") - F.col("doc_tokens"))
     sequences = F.expr(f"sequence(begin div {sequence_tokens}, (end - 1) div {sequence_tokens})")
     floor = F.col("sequence_id") * sequence_tokens
-    first = F.greatest("begin", floor)
+    first, width = F.greatest("begin", floor), stored_as.itemsize
     start, length = first - F.col("begin"), F.least("end", floor + sequence_tokens) - first
     return placed.withColumn("sequence_id", F.explode(sequences)).select(
         "row_key.doc_id",
@@ -93,7 +108,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int, sequence_t
         "sequence_id",
         (first - floor).alias("offset"),
         "curve_key",
-        F.substring("ids", start * ID_BYTES + 1, length * ID_BYTES).alias("ids"),
+        _widened(F.substring("ids", start * width + 1, length * width), stored_as).alias("ids"),
     )
 
 

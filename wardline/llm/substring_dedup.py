@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from wardline.llm.anchors import Anchors, Texts, window_distances
 from wardline.llm.corpus import text_or_empty
 from wardline.llm.suffix_runs import FOLLOWER, Runs, find_repeats, sort_runs
-from wardline.llm.tasks import flat_bytes, ship_library
+from wardline.llm.tasks import cut_bytes, flat_bytes, ship_library
 
 SUFFIXES_PER_SORT = 1 << 16
 ROW_OVERHEAD_BYTES = 32
@@ -48,9 +48,7 @@ _RESULT = pa.schema({"doc_id": pa.int64(), "n_bytes": pa.int64(), "spans": pa.li
 
 def _cut(values: np.ndarray, firsts: np.ndarray) -> pa.Array:
     """The rows of `values` as one binary value from each of `firsts` up to the next."""
-    offsets = np.append(firsts, len(values)) * values.itemsize * math.prod(values.shape[1:])
-    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(values.tobytes())]
-    return pa.Array.from_buffers(pa.binary(), len(firsts), buffers)
+    return cut_bytes(values, np.append(firsts, len(values)))
 
 
 def _joined(column: pa.ChunkedArray, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
@@ -170,7 +168,7 @@ class _Exchange:
         origins, bounds = texts.offsets[texts.document_of(starts)], np.searchsorted(starts, texts.offsets)
         spans = pa.StructArray.from_arrays([starts - origins, ends - origins], fields=list(_SPAN))
         kept_offsets = texts.offsets - np.append(0, np.cumsum(ends - starts))[bounds]
-        kept = _cut(texts.data[~covered], kept_offsets)[:-1]
+        kept = cut_bytes(texts.data[~covered], kept_offsets)
         return pa.table([doc_ids, np.diff(texts.offsets), pa.ListArray.from_arrays(bounds, spans), kept], schema=_RESULT)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import zipfile
 from collections.abc import Iterator
@@ -43,6 +44,13 @@ def flat_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def cut_bytes(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One binary value for the rows of `values` between each two consecutive `bounds`."""
+    offsets = np.asarray(bounds, np.int64) * values.itemsize * math.prod(values.shape[1:])
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values).ravel())]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+
+
 def small_batches(
     batches: Iterator[pa.RecordBatch], column: str, max_bytes: int, max_rows: int = 10_000
 ) -> Iterator[pa.RecordBatch]:
