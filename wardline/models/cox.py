@@ -43,10 +43,9 @@ def _evaluate(design: Design, points: Mapping[int, np.ndarray], report: Report,
             if len(days.day):
                 yield pa.record_batch(report(days))
 
-    if design.tasks == 1:
-        return cells.mapInArrow(lambda batches: finish_strata(reduce_cells(batches)), schema)
     sums = cells.mapInArrow(reduce_cells, "model int, stratum string, time_days int, sums array<double>")
-    return sums.repartition(design.tasks, "model", "stratum").mapInArrow(finish_strata, schema)
+    by_stratum = sums.withColumn("task", F.spark_partition_id()).repartition(design.tasks, "model", "stratum")
+    return by_stratum.sortWithinPartitions("model", "stratum", "time_days", "task").mapInArrow(finish_strata, schema)
 
 
 def partial_likelihood(design: Design, points: Mapping[int, np.ndarray]) -> DataFrame:

@@ -1,8 +1,11 @@
 """How far a fitted Cox model can be trusted: goodness of fit, constant effects and resampling."""
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.numbers import chi_square_tail
@@ -12,6 +15,8 @@ from wardline.models.kernels import totals_by_power_of_day
 from wardline.models.newton import TOTALS, add_up, is_flat, maximize
 from wardline.survival.concordance import PAIR_KINDS, concordance, concordance_index
 
+DRAWS_AT_A_TIME = 100_000
+
 
 def fit_statistics(fit: CoxFit) -> DataFrame:
     """One row: size, likelihoods, AIC, the likelihood-ratio test and the concordance of the fitted risks."""
@@ -64,7 +69,7 @@ def bootstrap(fit: CoxFit, resamples: int = 200, seed: int = 0) -> DataFrame:
     """Per term, the standard deviation and the 2.5% and 97.5% quantiles of its resampled coefficient.
 
     Each patient enters a resample a Poisson number of times with mean 1, so a cell of n like
-    patients enters a Poisson number of times with mean n. The draws depend only on the cell and the
+    patients enters a Poisson number of times with mean n. The draws depend only on the cells and the
     seed, and the resamples are fitted side by side, starting from the original estimate.
     """
     estimate, refits = fit.estimate, []
@@ -82,19 +87,17 @@ def bootstrap(fit: CoxFit, resamples: int = 200, seed: int = 0) -> DataFrame:
 
 
 def _resampled_cells(design: Design, resamples: int, seed: int) -> DataFrame:
-    identity = [name for name in design.cells.columns if name not in ("model", "patients", "events")]
-
-    @F.pandas_udf("array<bigint>")
-    def poisson(keys: pd.Series, means: pd.Series) -> pd.Series:
-        generators = (np.random.default_rng(key % 2**64) for key in keys)
-        return pd.Series([generator.poisson(mean, resamples) for generator, mean in zip(generators, means)])
-
-    def drawn(count: str) -> Column:
-        return poisson(F.xxhash64(F.lit(seed), F.lit(count), *identity), F.expr(count))
-
-    outcomes = F.arrays_zip(drawn("events").alias("events"), drawn("patients - events").alias("censored"))
-    return (
-        design.cells.select(*identity, F.posexplode(outcomes).alias("model", "drawn"))
-        .selectExpr("model", *identity, "drawn.events + drawn.censored AS patients", "drawn.events")
-        .where("patients > 0")
-    )
+    """A design's cells have a fixed task and order, so one generator per task gives repeatable draws."""
+    step = 1 + DRAWS_AT_A_TIME // max(resamples, 1)
+
+    def resample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        random = np.random.default_rng([seed % 2**64, TaskContext.get().partitionId()])
+        for cells in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
+            copies = cells.take(np.repeat(np.arange(len(cells)), resamples))
+            dead, everyone = copies["events"].to_numpy(), copies["patients"].to_numpy()
+            events = random.poisson(dead)
+            model = np.tile(np.arange(resamples, dtype=np.int32), len(cells))
+            drawn = {"model": model, "patients": events + random.poisson(everyone - dead), "events": events}
+            yield pa.record_batch(dict(zip(copies.schema.names, copies.columns)) | drawn)
+
+    return design.cells.mapInArrow(resample, design.cells.schema).where("patients > 0")

@@ -9,17 +9,19 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.sources.workspace import materialize, task_count
+from wardline.sources.workspace import materialize, side_by_side, task_count
 
 # Fewer cells than this are not worth a task of their own.
 CELLS_PER_TASK = 100_000
+# The parts of a crowded key are small enough for a task to take several, which evens the tasks out.
+PARTS_PER_TASK = 4
 
 Terms = Mapping[str, Column]
 
 
 @dataclass(frozen=True)
 class Population:
-    """One model's size, and the mean and range of each of its terms."""
+    """One model's size, and the rounded mean and the range of each of its terms."""
 
     patients: int
     events: int
@@ -57,6 +59,12 @@ def _summarize(cells: DataFrame, size: int, intercept: bool) -> DataFrame:
     )
 
 
+def _rounded(means: Sequence[float], spreads: Sequence[float]) -> np.ndarray:
+    """Terms are centred on their means to a thousandth of their ranges, which the order of summation cannot move."""
+    steps = np.ldexp(1.0, np.frexp(spreads)[1] - 10)
+    return np.round(means / steps) * steps
+
+
 class Design:
     """Cells from `count_cells`, checkpointed for the repeated passes of a fit.
 
@@ -69,16 +77,18 @@ class Design:
         self.terms = list(terms)
         stored = materialize(cells if "model" in cells.columns else cells.selectExpr("0 AS model", "*"))
         self.populations = [Population(0, 0, np.zeros(len(terms)), np.zeros(len(terms)))] * models
-        summaries = _summarize(stored, len(terms), intercept).collect()
+        values = value_columns(len(terms))
+        keys = [name for name in stored.columns if name not in (*values, "patients", "events")]
+        largest_key = stored.groupBy(*keys).count().selectExpr("coalesce(max(count), 0)")
+        census = {"summaries": _summarize(stored, len(terms), intercept).collect, "largest": largest_key.first}
+        summaries, (largest,) = side_by_side(cells.sparkSession, census).values()
         for model, _, patients, events, centre, spread in summaries:
-            self.populations[model] = Population(patients, events, np.array(centre), np.array(spread))
+            self.populations[model] = Population(patients, events, _rounded(centre, spread), np.array(spread))
         self.tasks = task_count(cells.sparkSession, sum(summary.cells for summary in summaries), CELLS_PER_TASK)
-        if self.tasks == 1:
-            # A fixed order of summation makes the estimates repeat to the last digit.
-            self.cells = stored.coalesce(1).sortWithinPartitions(*stored.columns)
-        else:
-            # Ranges keep a key's cells together, so a task's sums are few; term values split a crowded key.
-            self.cells = materialize(stored.repartitionByRange(self.tasks, *stored.columns))
+        # A key's cells stay together, so a task's sums are few, unless a key is crowded: then term values split them.
+        part = F.pmod(F.xxhash64(*values), F.lit(1 + PARTS_PER_TASK * largest // CELLS_PER_TASK))
+        # The cells' own values decide their task and order, which makes the estimates repeat to the last digit.
+        self.cells = materialize(stored.repartition(self.tasks, *keys, part).sortWithinPartitions(*stored.columns))
 
     def parameters(self, points: Mapping[int, np.ndarray]) -> tuple[DataFrame, np.ndarray, np.ndarray]:
         """The cells of the models in `points`, and every model's term means and coefficients as matrix rows."""

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -18,8 +17,10 @@ from pyspark import cloudpickle
 # These functions travel with each task, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A floor under the linear predictor, so that no risk underflows to 0.
-_LOWEST_PREDICTOR = -300.0
+# Stands in for the greatest linear predictor of nobody.
+_NOBODY = -1e300
+# A ratio of risks with this logarithm is as good as infinite in every sum but that of the logarithms themselves.
+_OVERWHELMING = 100.0
 # Beyond this many terms, the Euler-Maclaurin formula gives a sum over tied deaths to eleven decimals.
 _DIRECT_TERMS = 32
 # Keeps a task's arrays to a few megabytes, however many terms a model has.
@@ -65,11 +66,30 @@ def logistic_totals(cells: pa.RecordBatch, centres: np.ndarray, coefficients: np
     return np.concatenate([[events @ log_p + others @ log_q], score, information.ravel()])
 
 
-def _sum_by(group: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each distinct group, ascending: the position of one of its rows, and the sum of its rows."""
+def _groups(group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows in ascending order of their groups, and where in that order each group starts."""
     order = np.argsort(group, kind="stable")
-    starts = np.flatnonzero(np.diff(group[order], prepend=group.min() - 1))
-    return order[starts], np.add.reduceat(values[order], starts)
+    return order, np.flatnonzero(np.diff(group[order], prepend=group.min() - 1))
+
+
+def _pool(risks: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Add up consecutive rows of risk sums.
+
+    Such a row is the greatest linear predictor of some patients, followed by their sums of risk * u * u' with
+    every risk taken relative to that patient's. So no risk overflows, and none that matters underflows.
+    """
+    greatest = np.maximum.reduceat(risks[:, 0], starts)
+    scale = np.exp(risks[:, 0] - np.repeat(greatest, np.diff(starts, append=len(risks))))
+    return np.column_stack([greatest, np.add.reduceat(risks[:, 1:] * scale[:, None], starts)])
+
+
+def _pool_pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return _pool(np.hstack([first, second]).reshape(-1, first.shape[1]), np.arange(0, 2 * len(first), 2))
+
+
+def _split(sums: np.ndarray, size: int) -> list[np.ndarray]:
+    """The plain sums over the dead, the risk sums of the dead and those of the censored."""
+    return [sums[:, : size + 2], *np.split(sums[:, size + 2 :], 2, axis=1)]
 
 
 def _strata(rows: pa.RecordBatch) -> np.ndarray:
@@ -78,39 +98,38 @@ def _strata(rows: pa.RecordBatch) -> np.ndarray:
     return rows["model"].to_numpy().astype(np.int64) * len(stratum.dictionary) + stratum.indices.to_numpy()
 
 
-def _sum_by_day(rows: pa.RecordBatch, values: np.ndarray) -> tuple[pa.RecordBatch, np.ndarray]:
-    """The distinct models, strata and days, with a stratum's latest day first, and their summed values."""
+def _sum_by_day(rows: pa.RecordBatch, sums: np.ndarray, size: int) -> tuple[pa.RecordBatch, np.ndarray]:
+    """The distinct models, strata and days, with a stratum's latest day first, and their pooled sums."""
     day = rows["time_days"].to_numpy()
-    firsts, sums = _sum_by(_strata(rows) * (np.ptp(day) + 1) - day, values)
-    return rows.select(["model", "stratum", "time_days"]).take(firsts), sums
+    order, starts = _groups(_strata(rows) * (np.ptp(day) + 1) - day)
+    plain, dead, censored = _split(sums[order], size)
+    pooled = np.hstack([np.add.reduceat(plain, starts), _pool(dead, starts), _pool(censored, starts)])
+    return rows.select(["model", "stratum", "time_days"]).take(order[starts]), pooled
 
 
-def _cell_moments(cells: pa.RecordBatch, centres: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
+def _cell_sums(cells: pa.RecordBatch, centres: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
     terms, predictor, dead, censored = _unpack(cells, centres, coefficients)
     u = np.column_stack([np.ones(len(terms)), terms])
-    risk = np.exp(np.maximum(predictor, _LOWEST_PREDICTOR))
-    moments = np.einsum("n,ni,nj->nij", risk, u, u).reshape(len(u), -1)
-    return np.column_stack([dead[:, None] * np.column_stack([predictor, u, moments]), censored[:, None] * moments])
+    moments = np.einsum("ni,nj->nij", u, u).reshape(len(u), -1)
+    risks = [(np.where(count > 0, predictor, _NOBODY), count[:, None] * moments) for count in (dead, censored)]
+    return np.column_stack([dead[:, None] * np.column_stack([predictor, u]), *risks[0], *risks[1]])
 
 
 def day_sums(
     batches: Iterable[pa.RecordBatch], centres: np.ndarray, coefficients: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    """Reduce a task's cells to one row of additive `sums` per model, stratum and day.
+    """Reduce a task's cells to one row of `sums` per model, stratum and day.
 
-    With u = (1, terms), they are: the linear predictor, u and risk * u * u' over the dead; and
-    risk * u * u' over the censored.
+    With u = (1, terms), they are the linear predictor and u over the dead, and then the risk sums of the dead
+    and of the censored.
     """
-    step = 1 + _MOMENTS_AT_A_TIME // (centres.shape[1] + 1) ** 2
+    size = centres.shape[1]
+    step = 1 + _MOMENTS_AT_A_TIME // (size + 1) ** 2
     slices = (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step))
     with np.errstate(over="ignore", invalid="ignore"):
-        parts = [
-            _sum_by_day(cells, _cell_moments(cells, centres, coefficients))
-            for cells in slices
-        ]
-        if parts:
+        if parts := [_sum_by_day(cells, _cell_sums(cells, centres, coefficients), size) for cells in slices]:
             keys, sums = zip(*parts)
-            days, task_sums = _sum_by_day(pa.concat_batches(keys), np.vstack(sums))
+            days, task_sums = _sum_by_day(pa.concat_batches(keys), np.vstack(sums), size)
             yield days.append_column("sums", to_lists(task_sums))
 
 
@@ -132,19 +151,23 @@ def tie_sums(c: np.ndarray, deaths: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return shares, squares, logs
 
 
-def _distribution(moments: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Total risk, and the risk-weighted mean and covariance of the terms, from sums of risk * u * u'."""
-    risk = moments[:, 0, 0]
-    scaled = moments / np.where(risk == 0, 1, risk)[:, None, None]
+def _distribution(risks: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """From risk sums: the logarithm of the total risk, and the risk-weighted mean and covariance of the terms."""
+    total = risks[:, 1]
+    scaled = (risks[:, 1:] / np.where(total == 0, 1, total)[:, None]).reshape(-1, size + 1, size + 1)
     mean = scaled[:, 0, 1:]
-    return risk, mean, scaled[:, 1:, 1:] - mean[:, :, None] * mean[:, None, :]
+    return risks[:, 0] + np.log(total), mean, scaled[:, 1:, 1:] - mean[:, :, None] * mean[:, None, :]
 
 
 def _survivors(strata: np.ndarray, dead: np.ndarray, censored: np.ndarray) -> np.ndarray:
-    """A day's survivors are those censored on it and everyone of its stratum who leaves later."""
-    alive, leaving = censored.copy(), dead + censored
-    for start, end in pairwise([0, *(np.flatnonzero(np.diff(strata)) + 1), len(strata)]):
-        alive[start + 1 : end] += np.cumsum(leaving[start : end - 1], axis=0)
+    """A day's survivors are those censored on it and everyone of its stratum who leaves later.
+
+    Each day first takes in the dead of the next, and then twice as many later days in every step.
+    """
+    alive = censored.copy()
+    for later, reach in [(dead, 1), *((alive, 1 << step) for step in range(len(strata).bit_length()))]:
+        if len(days := np.flatnonzero(strata[reach:] == strata[:-reach]) + reach):
+            alive[days] = _pool_pairs(alive[days], later[days - reach])
     return alive
 
 
@@ -156,20 +179,21 @@ def death_days(whole_strata: pa.RecordBatch, size: int) -> DeathDays:
     the survivors make up c/(c+k) of the k-th set. So each set is a mixture of the same two parties.
     """
     with np.errstate(all="ignore"):
-        days, sums = _sum_by_day(whole_strata, _to_matrix(whole_strata["sums"]))
-        dead, censored = sums[:, size + 2 :].reshape(-1, 2, size + 1, size + 1).swapaxes(0, 1)
+        days, sums = _sum_by_day(whole_strata, _to_matrix(whole_strata["sums"]), size)
+        plain, dead, censored = _split(sums, size)
         alive = _survivors(_strata(days), dead, censored)
-        fatal = sums[:, 1] > 0
-        predictor, deaths, observed = sums[fatal, 0], sums[fatal, 1], sums[fatal, 2 : size + 2]
-        alive_risk, alive_mean, alive_covariance = _distribution(alive[fatal])
-        dead_risk, dead_mean, dead_covariance = _distribution(dead[fatal])
-        shares, squares, logs = tie_sums(alive_risk / dead_risk * deaths, deaths)
+        fatal = plain[:, 1] > 0
+        predictor, deaths, observed = plain[fatal, 0], plain[fatal, 1], plain[fatal, 2:]
+        log_alive, alive_mean, alive_covariance = _distribution(alive[fatal], size)
+        log_dead, dead_mean, dead_covariance = _distribution(dead[fatal], size)
+        log_unit = np.maximum(log_dead, log_alive - _OVERWHELMING) - np.log(deaths)
+        shares, squares, logs = tie_sums(np.exp(log_alive - log_unit), deaths)
         gap = dead_mean - alive_mean
         return DeathDays(
             model=days["model"].to_numpy()[fatal],
             day=days["time_days"].to_numpy()[fatal],
-            hazard=deaths / (alive_risk + dead_risk),
-            value=predictor - deaths * np.log(dead_risk / deaths) - logs,
+            hazard=deaths * np.exp(-np.logaddexp(log_alive, log_dead)),
+            value=predictor - deaths * log_unit - logs,
             score=observed - deaths[:, None] * dead_mean + shares[:, None] * gap,
             information=shares[:, None, None] * alive_covariance
             + (deaths - shares)[:, None, None] * dead_covariance
@@ -183,8 +207,9 @@ def _contributions(days: DeathDays) -> np.ndarray:
 
 def totals_by_model(days: DeathDays) -> dict:
     """Under each model as `key`: its value, score and information end to end, as `totals`."""
-    firsts, totals = _sum_by(days.model, _contributions(days))
-    return {"key": days.model[firsts].astype(np.int64), "totals": to_lists(totals)}
+    order, starts = _groups(days.model)
+    totals = np.add.reduceat(_contributions(days)[order], starts)
+    return {"key": days.model[order[starts]].astype(np.int64), "totals": to_lists(totals)}
 
 
 def totals_by_power_of_day(days: DeathDays) -> dict:

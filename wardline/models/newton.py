@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Generator, Mapping
 from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardline.models.design import Design, Population
 
@@ -51,11 +50,15 @@ class Estimate:
 
 
 def add_up(parts: DataFrame, size: int) -> dict[int, Likelihood]:
-    """Sum rows of `TOTALS` into one likelihood per key, in the keys' order."""
-    entries = parts.selectExpr("key", "posexplode(totals)").groupBy("key", "pos").sum("col").collect()
+    """Sum rows of `TOTALS` into one likelihood per key, in the keys' order.
+
+    A key has one row per task at most. They are sorted first, so that their sum does not depend on which comes first.
+    """
+    zeros = f"array_repeat(0D, {1 + size + size * size})"
+    total = f"aggregate(sort_array(collect_list(totals)), {zeros}, (sum, row) -> zip_with(sum, row, (a, b) -> a + b))"
     likelihoods = {}
-    for key, rows in groupby(sorted(entries), itemgetter(0)):
-        value, score, information = np.split(np.array([row[2] for row in rows]), [1, 1 + size])
+    for key, entries in sorted(parts.groupBy("key").agg(F.expr(total)).collect()):
+        value, score, information = np.split(np.array(entries), [1, 1 + size])
         likelihoods[key] = Likelihood(value.item(), score, information.reshape(size, size))
     return likelihoods
 

@@ -20,11 +20,11 @@ log = logging.getLogger(__name__)
 def _likelihood(design: Design, points: Mapping[int, np.ndarray]) -> DataFrame:
     cells, centres, coefficients = design.parameters(points)
 
-    def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch({"key": [0], "totals": to_lists(logistic_totals(batch, centres, coefficients)[None])})
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if totals := [logistic_totals(batch, centres, coefficients) for batch in batches]:
+            yield pa.record_batch({"key": [0], "totals": to_lists(sum(totals)[None])})
 
-    return cells.mapInArrow(per_batch, TOTALS)
+    return cells.mapInArrow(per_task, TOTALS)
 
 
 def fit_log_odds(rows: DataFrame, outcome: str, terms: Terms) -> Column | None:
