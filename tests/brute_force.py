@@ -47,6 +47,17 @@ def wald_row(coef: float, se: float) -> tuple[float, ...]:
     return coef, se, math.exp(coef), *bounds, coef / se, math.erfc(abs(coef / se) / math.sqrt(2))
 
 
+def logrank(time, event, group) -> float:
+    """The statistic across all groups, from their full covariance matrix."""
+    members = group[:, None] == np.unique(group)
+    excess, covariance = event @ members.astype(float), np.zeros((members.shape[1],) * 2)
+    for day in set(time[event == 1]):
+        n, d, shares = (time >= day).sum(), event[time == day].sum(), members[time >= day].mean(axis=0)
+        excess -= d * shares
+        covariance += d * (n - d) / max(n - 1, 1) * (np.diag(shares) - np.outer(shares, shares))
+    return excess @ np.linalg.pinv(covariance, 1e-11, hermitian=True) @ excess
+
+
 def pair_counts(time, event, risk) -> tuple[int, int, int]:
     """Concordant, discordant and tied pairs."""
     counts = np.zeros(3, dtype=int)

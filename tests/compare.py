@@ -7,10 +7,22 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from wardline.sources.schemas import SCHEMAS
 
+# The Spark types that may stand for each of DuckDB's, which widens integers more freely.
+_SPARK_TYPES = {
+    **dict.fromkeys(("INTEGER", "BIGINT", "HUGEINT"), ("int", "bigint")),
+    "DOUBLE": ("double",),
+    "BOOLEAN": ("boolean",),
+    "VARCHAR": ("string",),
+    "VARCHAR[]": ("array<string>",),
+    "DATE": ("date",),
+    "TIMESTAMP": ("timestamp_ntz",),
+}
+
 
 def _sorted(rows: Iterable[Sequence]) -> list[tuple]:
     def key(row: tuple):
@@ -33,19 +45,26 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | It
     assert len(actual) == len(expected)
 
 
-def run_sql(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows that DuckDB gives for `sql` over the tables in `folder`."""
+def run_sql(sql: str, folder: str) -> tuple[dict[str, str], list[tuple]]:
+    """The column types by name and the rows that DuckDB gives for `sql` over the tables in `folder`."""
     with duckdb.connect() as database:
         for name in SCHEMAS:
             path = Path(folder, f"{name}.parquet")
             if path.exists():
                 database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
         result = database.sql(sql)
-        return result.columns, result.fetchall()
+        return dict(zip(result.columns, map(str, result.types))), result.fetchall()
+
+
+def sql_table(sql: str, folder: str) -> pd.DataFrame:
+    """The result of `run_sql` for brute-force calculations."""
+    columns, rows = run_sql(sql, folder)
+    return pd.DataFrame(rows, columns=list(columns))
 
 
 def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
-    """`actual` has the columns and rows of `sql` over the tables in `folder`."""
+    """`actual` has the columns, types and rows of `sql` over the tables in `folder`."""
     columns, rows = run_sql(sql, folder)
-    assert actual.columns == columns
+    assert actual.columns == list(columns)
+    assert not [(name, kind, columns[name]) for name, kind in actual.dtypes if kind not in _SPARK_TYPES[columns[name]]]
     assert_rows(actual, rows)

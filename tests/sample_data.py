@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from wardline.presets.scores import PUBLISHED_SCORE_TABLES
 from wardline.sources.schemas import SCHEMAS
 
 Tables = Mapping[str, list[dict]]
@@ -88,7 +89,7 @@ _WARDS = {
 
 
 def ten_patients() -> Tables:
-    """Five clean clinical tables, small enough to work every result out by hand. There are no score tables."""
+    """Five clean clinical tables, small enough to work every result out by hand, and the published score tables."""
     patients = [
         (*fields[:3], *(None if day == "-" else date.fromisoformat(day) for day in fields[3:]))
         for fields in map(str.split, _TEN_PATIENTS.strip().splitlines())
@@ -109,6 +110,7 @@ def ten_patients() -> Tables:
         "unit_mapping": _rows("unit_mapping", units),
         "document_data": facts,
         "traitement": mentions,
+        **{name: _rows(name, rows) for name, rows in PUBLISHED_SCORE_TABLES.items()},
     }
 
 
@@ -151,7 +153,7 @@ _DICTIONARIES = [
 def awkward_tables(patients: int = 120, seed: int = 1) -> Tables:
     """All the tables, dense with nulls, repeats, ties, malformed codes and dates on the edges of the rules."""
     draw = random.Random(seed)
-    pick = draw.choice
+    pick, pick_span = draw.choice, random.Random(seed + 1).choice
     tables = {name: [] for name in SCHEMAS}
 
     def add(table: str, **row) -> None:
@@ -194,6 +196,8 @@ def awkward_tables(patients: int = 120, seed: int = 1) -> Tables:
                     unit_code=pick(["1", "2", "3", "4", "01", "9", None]),
                     hosp_admission_datetime=admitted,
                     hosp_discharge_datetime=pick([None, start - timedelta(days=1), start + timedelta(days=9)]),
+                    unit_admission_datetime=admitted,
+                    unit_discharge_datetime=pick_span([None, *(start + timedelta(hours=h) for h in (-0.1, 0, 1, 99))]),
                     inclusion_flag=pick([flag] * 5 + [0, None]),
                 )
             for _ in range(pick([0, 2, 8])):
@@ -215,6 +219,7 @@ def awkward_tables(patients: int = 120, seed: int = 1) -> Tables:
                 code_atc=pick(_DRUGS),
                 dose=pick([None, [], ["5 mg", None]]),
                 ent_start=pick([dated] * 14 + [None, 0, 20170231, 20171301, 9990101, -20170101, 99991231, 2**62]),
+                ent_end=pick_span([dated + more for more in (0, 1, 300, 10_000, -1)] + [None, 0, 99991231, 99991231]),
             )
     tables["unit_mapping"] = _rows("unit_mapping", [(centre, *unit) for centre in _CENTRES[:3] for unit in _UNITS])
     tables["charlson_map"] = _rows("charlson_map", _CHARLSON)

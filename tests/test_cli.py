@@ -4,7 +4,6 @@ import pytest
 
 from wardline.catalog import JOBS
 from wardline.cli import main
-from wardline.sources.saved_table import SavedTable
 
 
 def test_help_lists_every_job(capsys):
@@ -18,9 +17,11 @@ def test_one_job_feeds_the_next(spark, ten_patients_dir, tmp_path, capsys):
     assert "patient_id" in capsys.readouterr().out
     from_saved = ["--patient-table", f"{tmp_path}/patient_table"]
     main(["km_by_group", *from_saved, "--group", "gender", "--save", f"{tmp_path}/curves"])
-    assert {row.gender for row in SavedTable(spark, f"{tmp_path}/curves").read().collect()} == {"F", "M"}
+    assert {row.gender for row in spark.read.parquet(f"{tmp_path}/curves").collect()} == {"F", "M"}
 
 
 def test_options_keep_their_types(spark, ten_patients_dir, tmp_path):
     main(["cohort_preview", ten_patients_dir, "--rows", "3", "--save", str(tmp_path)])
-    assert SavedTable(spark, str(tmp_path)).read().count() == 3
+    assert spark.read.parquet(str(tmp_path)).count() == 3
+    main(["prevalence_matrix", ten_patients_dir, "--diseases", "diabetes", "cirrhosis", "--save", str(tmp_path)])
+    assert spark.read.parquet(str(tmp_path)).count() == 2 * 5

@@ -3,12 +3,15 @@
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
+import pytest
+
 from tests.compare import assert_matches_sql, assert_rows, run_sql
+from tests.sample_data import awkward_tables, write_tables
 from wardline.operators import followup, scores
 from wardline.operators.history import HistoryProfile
 from wardline.operators.hospitalizations import cohort_history, collapse, pick_index, without_later_history
 from wardline.operators.treatments import patient_therapy, therapy_periods
-from wardline.plans import cohort
+from wardline.plans import cohort, updates
 from wardline.presets.diseases import DISEASES
 from wardline.presets.scores import PUBLISHED_SCORE_TABLES
 from wardline.sources.schemas import SCHEMAS
@@ -98,17 +101,12 @@ def test_followup_rules_at_their_edges(frame):
     )
 
 
-def both_forms(frame, codes: dict[str, list[str]], table: str, rows: list[tuple]) -> list:
-    """The scores of patients with one hospitalisation each, by the one-pass measure and by the join."""
+def scored(frame, codes: dict[str, list[str]], table: str, rows: list[tuple]):
+    """The scores of patients with one hospitalisation each."""
     diagnoses = frame([(who, 1, "a", code) for who, listed in codes.items() for code in listed], DIAGNOSES)
-    weights = frame(rows, SCHEMAS[table])
-    measure, join = {
-        "charlson_map": (scores.CharlsonIndex, scores.charlson_from_codes),
-        "frailty_map": (scores.FrailtyScore, scores.frailty_from_codes),
-    }[table]
-    profile = HistoryProfile(measure(scores.load_score_table(weights)))
+    profile = HistoryProfile(scores=scores.score_rules(**{table: frame(rows, SCHEMAS[table])}))
     measured = profile.per_hospitalization(diagnoses.drop("concept_code").distinct(), diagnoses)
-    return [measured.drop("hosp_id", "centre"), join(diagnoses, weights)]
+    return measured.select("patient_id", *(cohort.CHARLSON_COLUMNS if table == "charlson_map" else cohort.FRAILTY_COLUMNS))
 
 
 def test_a_severe_category_cancels_the_mild_one(frame):
@@ -118,24 +116,35 @@ def test_a_severe_category_cancels_the_mild_one(frame):
         "liver": ["K703", "K721"],
         "twice": ["I21", "I22"],
     }
-    for result in both_forms(frame, codes, "charlson_map", PUBLISHED_SCORE_TABLES["charlson_map"]):
-        assert_rows(result, [("diabetes", 1, 2, 1), ("cancer", 1, 6, 6), ("liver", 1, 3, 4), ("twice", 1, 1, 0)])
+    result = scored(frame, codes, "charlson_map", PUBLISHED_SCORE_TABLES["charlson_map"])
+    assert_rows(result, [("diabetes", 1, 2, 1), ("cancer", 1, 6, 6), ("liver", 1, 3, 4), ("twice", 1, 1, 0)])
 
 
 def test_prefixes_are_literal_and_may_be_empty(frame):
     rules = [("", "any", 1, 1, None), ("I_%", "odd", 10, 10, None), ("K1", "self", 100, 100, "self")]
-    for result in both_forms(frame, {"a": ["I21", ""], "b": ["I_%1"], "c": ["K10"]}, "charlson_map", rules):
-        assert_rows(result, [("a", 1, 1, 1), ("b", 2, 11, 11), ("c", 1, 1, 1)])
+    result = scored(frame, {"a": ["I21", ""], "b": ["I_%1"], "c": ["K10"]}, "charlson_map", rules)
+    assert_rows(result, [("a", 1, 1, 1), ("b", 2, 11, 11), ("c", 1, 1, 1)])
 
 
 def test_each_frailty_stem_counts_once(frame):
     published = PUBLISHED_SCORE_TABLES["frailty_map"]
     assert (len(published), sum(weight for _, weight in published)) == (109, Decimal("173.2"))
     codes = {"stroke": ["I693", "I694", "i69"], "everything": [stem + "9" for stem, _ in published]}
-    for result in both_forms(frame, codes, "frailty_map", published):
-        assert sorted(map(tuple, result.collect())) == [("everything", 109, 173.2), ("stroke", 1, 3.7)]
+    result = scored(frame, codes, "frailty_map", published)
+    assert sorted(map(tuple, result.collect())) == [("everything", 109, 173.2), ("stroke", 1, 3.7)]
 
 
-def test_oversized_score_tables_are_joined_instead(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(scores, "MAX_SCORE_TABLE_ROWS", 3)
-    assert_matches_sql(cohort.patient_table(spark, awkward_dir), statement("patient_table"), awkward_dir)
+@pytest.mark.parametrize("size", [1_500, 5_000])
+def test_score_tables_may_have_thousands_of_categories(spark, tmp_path, size):
+    tables = awkward_tables()
+    prefixes = [f"{chr(ord('A') + number % 26)}{number // 26:02d}" for number in range(size)]
+    tables["charlson_map"] += [
+        {"code_prefix": prefix, "category": prefix, "weight": 1 + no % 5, "alt_weight": 1, "cancels": prefixes[no // 2]}
+        for no, prefix in enumerate(prefixes)
+    ]
+    tables["frailty_map"] = [{"code_stem": stem, "weight": Decimal(no % 90) / 10} for no, stem in enumerate(prefixes)]
+    folder, output = write_tables(tmp_path / "in", tables), str(tmp_path / "out")
+    early = write_tables(tmp_path / "early", tables | {"document_data": tables["document_data"][::2]})
+    assert_matches_sql(cohort.patient_table(spark, early, output_dir=output), statement("patient_table"), early)
+    refreshed = updates.patient_table_refresh(spark, folder, output_dir=output).drop("merge_action")
+    assert_matches_sql(refreshed, statement("patient_table"), folder)

@@ -31,9 +31,17 @@ FIXED_LAYOUTS = [
     "distinct_counts",
     "link_audit",
     "cohort_attrition",
+    "dictionary_reports",
 ]
 
-WITH_LOOKUPS = ["stays_with_icu", "history_with_diagnoses", "dictionary_comorbidities", "link_audit", "patient_table"]
+WITH_LOOKUPS = [
+    "stays_with_icu",
+    "history_with_diagnoses",
+    "dictionary_comorbidities",
+    "therapy_coverage",
+    "link_audit",
+    "patient_table",
+]
 
 CASES = [*product(["small_dir", "awkward_dir"], STATED), *product(["empty_dir"], FIXED_LAYOUTS)]
 

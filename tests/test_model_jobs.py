@@ -10,22 +10,16 @@ import pandas as pd
 import pytest
 
 from tests import brute_force
-from tests.compare import assert_rows, run_sql
+from tests.compare import assert_rows, run_sql, sql_table
 from tests.sample_data import awkward_tables, write_tables
 from wardline.models import design
 from wardline.plans import diagnoses, regression
-from wardline.sources.saved_table import SavedTable
 from wardline.statements import statement
 
 THERAPY = ["omt_score", "furosemide", "omt_x_furosemide"]
 ADJUSTED = [*THERAPY, "age_at_admission", "male", "charlson_score", "hfrs_score"]
 
 
-def table(sql: str, folder: str) -> pd.DataFrame:
-    columns, rows = run_sql(sql, folder)
-    return pd.DataFrame(rows, columns=columns)
-
-
 def cardiovascular(patients: pd.DataFrame) -> pd.DataFrame:
     return patients.assign(omt_x_furosemide=patients.omt_score * patients.furosemide)[patients.cv_history == 1]
 
@@ -40,12 +34,12 @@ def summary(terms: list[str], fit: tuple[np.ndarray, np.ndarray]) -> list[tuple]
 
 @pytest.fixture(scope="module")
 def everyone(medium_dir) -> pd.DataFrame:
-    return table(statement("one_year_outcomes"), medium_dir)
+    return sql_table(statement("one_year_outcomes"), medium_dir)
 
 
 @pytest.fixture(scope="module")
 def complete(medium_dir) -> pd.DataFrame:
-    return cardiovascular(table(statement("complete_cases"), medium_dir))
+    return cardiovascular(sql_table(statement("complete_cases"), medium_dir))
 
 
 def test_therapy_model(spark, medium_dir, everyone):
@@ -112,7 +106,7 @@ def test_univariable_screen_over_several_tasks(spark, medium_dir, everyone, monk
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
 def test_time_varying_therapy(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    patients = cardiovascular(table(statement("one_year_outcomes"), folder))
+    patients = cardiovascular(sql_table(statement("one_year_outcomes"), folder))
     pillars = [("C07",), ("C09A", "C09B", "C09C", "C09D"), ("C03DA",)]
     first = defaultdict(lambda: np.full(3, np.inf))
     for patient, code, digits in run_sql("SELECT patient_id, upper(code_atc), ent_start FROM traitement", folder)[1]:
@@ -157,7 +151,7 @@ def test_propensity_weighted_survival(spark, medium_dir, complete):
 
 def test_learned_risk_is_calibrated_and_beats_age_on_later_admissions(spark, large_dir, tmp_path):
     scored = regression.mortality_risk_model(spark, large_dir, output_dir=str(tmp_path)).toPandas()
-    patients = table(statement("one_year_outcomes"), large_dir).merge(scored, on=["patient_id", "event"], how="outer")
+    patients = sql_table(statement("one_year_outcomes"), large_dir).merge(scored, on=["patient_id", "event"], how="outer")
     assert len(patients) == len(scored) and patients.risk.between(0, 1).all()
     assert ((patients.hosp_admission_datetime < "2022-01-01") == (patients.subset == "train")).all()
     train, test = patients[patients.subset == "train"], patients[patients.subset == "test"]
@@ -165,12 +159,14 @@ def test_learned_risk_is_calibrated_and_beats_age_on_later_admissions(spark, lar
     aged = test.dropna(subset="age_at_admission")
     _, event, rankings = arrays(aged, ["risk", "age_at_admission"])
     assert brute_force.auc(event, rankings[:, 0]) > brute_force.auc(event, rankings[:, 1]) + 0.04
-    reported = SavedTable(spark, f"{tmp_path}/mortality_risk_model/evaluation").read().first().test_auc
-    assert reported == pytest.approx(brute_force.auc(test.event.to_numpy(), test.risk.to_numpy()))
+    evaluation, model = (pd.read_parquet(tmp_path / "mortality_risk_model_tables" / name) for name in ("evaluation", "model"))
+    assert evaluation.test_auc.item() == pytest.approx(brute_force.auc(test.event.to_numpy(), test.risk.to_numpy()))
+    assert evaluation.converged.item()
+    assert set(sql_table(statement("score_input"), large_dir).merge(train.patient_id).concept_code) < set(model.feature)
 
 
 def test_later_outcomes_never_reach_the_risk_model(spark, awkward_dir, tmp_path):
-    index, tables = table(statement("index_hospitalization"), awkward_dir), awkward_tables()
+    index, tables = sql_table(statement("index_hospitalization"), awkward_dir), awkward_tables()
     held_out = set(index.patient_id[index.hosp_admission_datetime >= "2022-01-01"])
     revived = {"internal_death_date": None, "external_death_date": None}
     tables["patient"] = [row | revived if row["patient_id"] in held_out else row for row in tables["patient"]]

@@ -1,36 +1,45 @@
 """The whole study, stopped and resumed."""
 
+from pathlib import Path
+
+import pandas as pd
 import pytest
 
 from tests.compare import assert_matches_sql, assert_rows
 from tests.interruption import stopped_while_saving
+from tests.sample_data import ten_patients, write_tables
 from wardline.plans import cohort, reports, run_all
-from wardline.sources.saved_table import SavedTable
+from wardline.sources.results import ResultTable
 from wardline.statements import has_statement, statement
 
 RESULTS = ["patient_table", *(analysis.__name__ for analysis in run_all.ANALYSES)]
 
 
+def files_of(folder: str) -> dict[str, set]:
+    return {name: set(Path(folder, name).glob("part-*")) for name in RESULTS}
+
+
 @pytest.fixture(scope="module")
-def resumed(spark, medium_dir, tmp_path_factory) -> tuple[str, list]:
-    """The folder and the report of a run that was stopped once and started again."""
+def resumed(spark, medium_dir, tmp_path_factory) -> tuple[str, list, dict]:
+    """The folder and the report of a run that was stopped and started again, and the files that the stop left."""
     folder = str(tmp_path_factory.mktemp("study"))
     with stopped_while_saving("study_omt"):
         run_all.study_run_all(spark, medium_dir, output_dir=folder)
-    return folder, run_all.study_run_all(spark, medium_dir, output_dir=folder).collect()
+    left = files_of(folder)
+    return folder, run_all.study_run_all(spark, medium_dir, output_dir=folder).collect(), left
 
 
 @pytest.fixture(scope="module")
 def saved(spark, resumed):
-    return lambda name: SavedTable(spark, f"{resumed[0]}/{name}")
+    return lambda name: ResultTable(spark, f"{resumed[0]}/{name}")
 
 
-def test_only_the_half_written_result_is_done_again(saved):
-    assert {name: saved(name).version for name in RESULTS} == dict.fromkeys(RESULTS, 1) | {"study_omt": 2}
+def test_only_the_half_written_result_is_done_again(resumed):
+    assert [name for name, files in files_of(resumed[0]).items() if files != resumed[2][name]] == ["study_omt"]
 
 
-def test_the_report_counts_what_was_saved(resumed, saved):
-    assert_rows(resumed[1], [(name, saved(name).read().count()) for name in RESULTS])
+def test_the_report_counts_what_any_reader_finds(resumed):
+    assert_rows(resumed[1], [(name, len(pd.read_parquet(f"{resumed[0]}/{name}"))) for name in RESULTS])
 
 
 @pytest.mark.parametrize("name", list(filter(has_statement, RESULTS)))
@@ -41,14 +50,14 @@ def test_saved_results(medium_dir, saved, name):
 @pytest.mark.parametrize(
     ("table", "stated"),
     [
-        ("baseline_table/display", "baseline_display_table"),
-        ("study_icu/suspect_followup", "suspect_followup"),
-        ("study_icu/overall_curve", "km_overall"),
-        ("study_icu/life_table", "life_table"),
-        ("study_icu/outcomes", "outcome_table"),
-        ("study_icu/chi_square", "chi_square_test"),
-        ("study_icu/logrank", "logrank_two_sample"),
-        ("study_omt/at_risk", "at_risk_table"),
+        ("baseline_table_tables/display", "baseline_display_table"),
+        ("study_icu_tables/suspect_followup", "suspect_followup"),
+        ("study_icu_tables/overall_curve", "km_overall"),
+        ("study_icu_tables/life_table", "life_table"),
+        ("study_icu_tables/outcomes", "outcome_table"),
+        ("study_icu_tables/chi_square", "chi_square_test"),
+        ("study_icu_tables/logrank", "logrank_two_sample"),
+        ("study_omt_tables/at_risk", "at_risk_table"),
     ],
 )
 def test_supporting_tables(medium_dir, saved, table, stated):
@@ -62,30 +71,38 @@ def test_a_study_of_a_subcohort_tabulates_only_its_own_patients(medium_dir, save
         WHERE icu_stay_flag = 1
         GROUP BY ALL
     """
-    assert_matches_sql(saved("study_cv_in_icu/at_risk").read().drop("events", "censored"), sql, medium_dir)
+    assert_matches_sql(saved("study_cv_in_icu_tables/at_risk").read().drop("events", "censored"), sql, medium_dir)
 
 
 def test_the_regression_study_reports_its_nulls_and_suspects(medium_dir, saved):
     with_history = f"SELECT patient_id FROM ({statement('patient_comorbidities')}) WHERE cv_history = 1"
     suspects = f"SELECT * FROM ({statement('suspect_followup')}) WHERE patient_id IN ({with_history})"
-    assert_matches_sql(saved("study_cox_omt_furosemide/suspect_followup").read(), suspects, medium_dir)
+    assert_matches_sql(saved("study_cox_omt_furosemide_tables/suspect_followup").read(), suspects, medium_dir)
     genders = f"""
         SELECT 'gender' AS column_name, count(*) AS row_count, count(*) - count(gender) AS null_count
         FROM ({statement("one_year_outcomes")}) WHERE cv_history = 1
     """
-    nulls = saved("study_cox_omt_furosemide/null_counts").read()
+    nulls = saved("study_cox_omt_furosemide_tables/null_counts").read()
     assert_matches_sql(nulls.where("column_name = 'gender'"), genders, medium_dir)
+    assert nulls.count() == 10 and nulls.where("column_name IN ('charlson_score', 'hfrs_score')").count() == 2
 
 
 def test_the_long_term_study_reports_whom_it_leaves_out(medium_dir, saved):
     sql = f"SELECT * EXCLUDE followup_rule FROM ({statement('followup_audit')}) WHERE followup_rule = 'open_ended'"
-    assert_matches_sql(saved("study_cv_long_term/followup_audit").read(), sql, medium_dir)
+    assert_matches_sql(saved("study_cv_long_term_tables/followup_audit").read(), sql, medium_dir)
 
 
-def test_a_newer_patient_table_makes_results_unfinished(spark, ten_patients_dir, awkward_dir, tmp_path, monkeypatch):
+def test_a_table_from_other_files_or_options_is_never_reused(spark, awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(run_all, "ANALYSES", (reports.omt_distribution,))
-    run_all.study_run_all(spark, ten_patients_dir, output_dir=str(tmp_path))
-    cohort.patient_table(spark, awkward_dir, output_dir=str(tmp_path))
-    run_all.study_run_all(spark, awkward_dir, output_dir=str(tmp_path))
-    result = SavedTable(spark, f"{tmp_path}/omt_distribution").read()
-    assert_matches_sql(result, statement("omt_distribution"), awkward_dir)
+    output, changing = str(tmp_path / "out"), write_tables(tmp_path / "in", ten_patients())
+
+    def assert_current(folder: str) -> None:
+        run_all.study_run_all(spark, folder, output_dir=output)
+        for name in ("patient_table", "omt_distribution"):
+            assert_matches_sql(spark.read.parquet(f"{output}/{name}"), statement(name), folder)
+
+    cohort.patient_table(spark, awkward_dir, output_dir=output, before_index=True)
+    assert_current(awkward_dir)
+    assert_current(changing)
+    write_tables(tmp_path / "in", {"traitement": [{"patient_id": "P008", "code_atc": "C07AB07"}]}, part=1)
+    assert_current(changing)

@@ -2,8 +2,13 @@
 
 from urllib.parse import unquote
 
+import pandas as pd
+import pytest
+
 from tests.compare import assert_matches_sql
-from wardline.plans import audits, cohort, followup, survival
+from tests.interruption import stopped_while_saving
+from wardline.plans import audits, cohort, followup, studies, survival
+from wardline.sources.results import ResultTable
 from wardline.sources.saved_table import read_table
 from wardline.statements import statement
 
@@ -11,19 +16,45 @@ from wardline.statements import statement
 def test_a_second_build_replaces_the_patient_table(spark, ten_patients_dir, awkward_dir, tmp_path):
     for folder in (ten_patients_dir, awkward_dir):
         cohort.patient_table(spark, folder, output_dir=str(tmp_path))
-    assert_matches_sql(read_table(spark, f"{tmp_path}/patient_table"), statement("patient_table"), awkward_dir)
+    saved = spark.read.parquet(f"{tmp_path}/patient_table")
+    assert_matches_sql(saved, statement("patient_table"), awkward_dir)
+    assert pd.read_parquet(tmp_path / "patient_table").shape == (saved.count(), 32)
+
+
+def test_a_rerun_replaces_an_extract_even_with_an_empty_one(spark, ten_patients_dir, empty_dir, tmp_path):
+    for folder, patients in ((ten_patients_dir, 2), (empty_dir, 0)):
+        studies.study_population_extracts(spark, folder, output_dir=str(tmp_path), populations=["icu"])
+        assert pd.read_parquet(tmp_path / "study_population_extracts_tables" / "icu").shape == (patients, 35)
+
+
+def test_a_half_written_result_never_counts(spark, tmp_path):
+    result = ResultTable(spark, f"{tmp_path}/result").replace(spark.range(3))
+    with stopped_while_saving("result"):
+        result.replace(spark.range(5))
+    with pytest.raises(FileNotFoundError):
+        read_table(spark, result.path)
+    assert result.replace(spark.range(4, numPartitions=2)).exists()
+    next((tmp_path / "result").glob("part-*")).unlink()
+    assert not result.exists()
+
+
+def test_a_folder_of_other_files_is_never_overwritten(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/theirs")
+    with pytest.raises(FileExistsError):
+        ResultTable(spark, f"{tmp_path}/theirs").replace(spark.range(5))
+    assert read_table(spark, f"{tmp_path}/theirs").count() == 3
 
 
 def test_the_link_audit_sets_the_failing_rows_aside(spark, awkward_dir, tmp_path):
     audits.link_audit(spark, awkward_dir, output_dir=str(tmp_path))
     for check, (table, partners, key) in audits.LINKS.items():
         failing = f"SELECT * FROM {table} ANTI JOIN {partners} USING ({', '.join(key)})"
-        assert_matches_sql(read_table(spark, f"{tmp_path}/link_audit/{check}"), failing, awkward_dir)
+        assert_matches_sql(read_table(spark, f"{tmp_path}/link_audit_tables/{check}"), failing, awkward_dir)
 
 
 def test_nulls_are_reported_before_incomplete_cases_go(spark, awkward_dir, tmp_path):
     followup.complete_cases(spark, awkward_dir, output_dir=str(tmp_path))
-    reported = read_table(spark, f"{tmp_path}/complete_cases/null_counts")
+    reported = read_table(spark, f"{tmp_path}/complete_cases_tables/null_counts")
     assert_matches_sql(reported, statement("analysis_null_counts"), awkward_dir)
 
 

@@ -12,7 +12,7 @@ SCHEMA = "value string, id int"
 
 
 def versions(folder) -> list[str]:
-    return sorted(path.name for path in folder.iterdir())
+    return sorted(path.name for path in (folder / "_versions").iterdir())
 
 
 def test_an_unsaved_table_cannot_be_read(spark, tmp_path):
@@ -26,7 +26,7 @@ def test_a_table_can_be_replaced_from_its_own_rows(spark, frame, tmp_path):
     table = SavedTable(spark, str(tmp_path)).replace(frame([("a", 1)], SCHEMA), note="first")
     table.replace(table.read().withColumn("id", F.col("id") + 1))
     assert_rows(table.read(), [("a", 2)])
-    assert (table.version, table.note) == (2, None)
+    assert (versions(tmp_path), table.note) == (["v000001", "v000002"], None)
 
 
 def test_a_failed_write_leaves_the_last_version_in_force(spark, frame, tmp_path):
@@ -37,7 +37,7 @@ def test_a_failed_write_leaves_the_last_version_in_force(spark, frame, tmp_path)
 
 
 def test_files_without_a_manifest_do_not_count(spark, frame, tmp_path):
-    frame([("half", 1)], SCHEMA).write.parquet(str(tmp_path / "v000001"))
+    frame([("half", 1)], SCHEMA).write.parquet(str(tmp_path / "_versions" / "v000001"))
     table = SavedTable(spark, str(tmp_path))
     assert not table.exists()
     assert_rows(table.replace(frame([("whole", 1)], SCHEMA)).read(), [("whole", 1)])
@@ -50,7 +50,7 @@ def test_upserts_and_removals_survive_compaction(spark, frame, tmp_path, monkeyp
     expected = {1: "a", 2: "b", 3: "c"}
     table = SavedTable(spark, str(tmp_path), ["id"]).replace(frame(zip(expected.values(), expected), SCHEMA), "kept")
     for changes in ({1: "x", 4: None}, {1: "gone", 2: "gone"}, {1: "back"}, {}, {3: "gone", 9: "gone"}):
-        table.upsert(frame(zip(changes.values(), changes), SCHEMA), removed=F.col("value") == "gone")
+        table.upsert(frame(zip(changes.values(), changes), SCHEMA).withColumn("gone", F.expr("value = 'gone'")), "gone")
         expected = {key: value for key, value in (expected | changes).items() if value != "gone"}
         assert_rows(SavedTable(spark, str(tmp_path)).read(), zip(expected.values(), expected))
     assert table.note == "kept"

@@ -12,9 +12,10 @@ from wardline.catalog import JOBS
 from wardline.models.cox import partial_likelihood
 from wardline.models.design import Design
 from wardline.models.newton import maximize
-from wardline.operators import joins, ordering
+from wardline.operators import joins
 from wardline.operators.ordering import with_row_number, with_running_minimum
 from wardline.plans.cohort import build_cohort, patient_table_columns
+from wardline.sources.saved_table import SavedTable
 from wardline.sources.warehouse import Warehouse
 from wardline.survival import contingency, curves, logrank
 from wardline.survival.concordance import concordance, concordance_index
@@ -34,7 +35,6 @@ def shuffled(configure, monkeypatch):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     monkeypatch.setattr(joins, "CENSUS_FRACTION", 0.5)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 100)
-    monkeypatch.setattr(ordering, "ROWS_PER_RANGE", 100)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -129,7 +129,33 @@ def test_the_patient_table_scans_each_input_once_and_narrowly(spark, small_dir,
     assert "text_value" not in scans["document_data"][0]
     assert "ReadSchema: struct<patient_id:string,code_atc:string>" in scans["traitement"][0]
     assert len(re.findall(r"Exchange hashpartitioning\(patient_id", plan)) == 3
-    assert "Window" not in plan
+    assert not re.search("Window.*patient_id", plan)
+
+
+@pytest.mark.parametrize(
+    ("name", "shuffles"),
+    [
+        ("score_input", 3),
+        ("score_input_age_summary", 5),
+        ("history_with_diagnoses", 5),
+        ("cohort_attrition", 3),
+        ("approx_lab_quartiles", 6),
+    ],
+)
+def test_diagnoses_are_shuffled_once(spark, large_dir, configure, name, shuffles):
+    configure("spark.sql.autoBroadcastJoinThreshold", "100k")
+    assert len(re.findall(r"\bExchange ", plan_of(JOBS[name](spark, large_dir)))) <= shuffles
+
+
+def test_one_patient_is_picked_from_a_small_part_of_a_large_state(spark, frame, configure, tmp_path):
+    configure("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(0, 400_000, 1, 4).selectExpr("md5(string(id)) AS patient_id", "id")
+    state = SavedTable(spark, str(tmp_path), ["patient_id"]).replace(rows).upsert(rows.where("id % 10 = 0"))
+    picked = joins.KeySet(rows.where("id = 7").select("patient_id")).pick(state.read())
+    assert [row.id for row in picked.collect()] == [7]
+    scans = picked._jdf.queryExecution().executedPlan().collectLeaves()
+    metrics = [scans.apply(no).metrics().get("numOutputRows") for no in range(scans.size())]
+    assert 0 < sum(metric.get().value() for metric in metrics if metric.isDefined()) < 400_000 / 100
 
 
 @pytest.mark.parametrize(

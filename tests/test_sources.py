@@ -10,10 +10,10 @@ import pytest
 
 from tests.compare import assert_rows
 from tests.sample_data import ten_patients, write_tables
-from wardline.plans import cohort, diagnoses, run_all
+from wardline.plans import cohort, diagnoses, run_all, scores
 from wardline.sources.dictionaries import dictionary_entries, malformed_dictionaries
 from wardline.sources.schemas import SCHEMAS, SchemaError, conform
-from wardline.sources.warehouse import Warehouse
+from wardline.sources.warehouse import BUILT_IN_WEIGHTS, Warehouse
 from wardline.sources.workspace import shared_folder
 
 UNITS = "centre string, unit_code {}, unit_name string, unit_group string"
@@ -51,6 +51,14 @@ def test_a_missing_column_stops_a_job_before_it_writes(spark, tmp_path, job):
     assert not (tmp_path / "out").exists()
 
 
+def test_built_in_weights_are_used_only_when_asked_for(spark, tmp_path, configure):
+    folder = write_tables(tmp_path, {name: rows for name, rows in ten_patients().items() if name != "charlson_map"})
+    with pytest.raises(SchemaError, match="table charlson_map is missing"):
+        scores.charlson_index(spark, folder)
+    configure(BUILT_IN_WEIGHTS, "true")
+    assert sum(row.charlson_score for row in cohort.patient_table(spark, folder).collect()) == 8
+
+
 def test_only_json_of_the_right_shape_is_read(frame):
     # These texts are made up for the test, each broken on purpose in its own way.
     broken = [

@@ -1,10 +1,12 @@
 """Every stream ends with the rows of its batch job."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_matches_sql
 from tests.interruption import stopped_while_saving
-from tests.sample_data import awkward_tables, write_tables
+from tests.sample_data import awkward_tables, ten_patients, write_tables
 from wardline.catalog import JOBS
 from wardline.sources import saved_table
 from wardline.statements import statement
@@ -16,6 +18,7 @@ STREAMS = {
     "stream_patient_treatments": (["traitement"], "patient_treatments"),
     "stream_patient_comorbidities": (["stay", "document_data"], "patient_comorbidities"),
     "stream_monthly_inclusions": (["stay"], "monthly_inclusions"),
+    "stream_icu_occupancy": (["stay"], "icu_occupancy"),
     "stream_survival_refresh": (["patient_update"], "updated_survival_by_icu"),
 }
 
@@ -40,12 +43,13 @@ def test_batches_repeats_and_restarts_change_nothing(spark, tmp_path, configure,
     assert_matches_sql(run(), statement(stated), folder)
 
     # The job is lost after it has written a batch but before it has noted that, so the batch comes again.
-    for note in (tmp_path / "out" / name / "progress" / "commits").iterdir():
+    for note in (tmp_path / "out" / f"{name}_state" / "progress" / "commits").iterdir():
         note.unlink()
     deliver(1)
     deliver(2)
     if name != "stream_diagnoses":
-        with stopped_while_saving(name):
+        # A stream that keeps counts is stopped after it has changed them, but before it has saved the patients.
+        with stopped_while_saving("cohort" if name in ("stream_monthly_inclusions", "stream_survival_refresh") else name):
             run()
     deliver(3)
     assert_matches_sql(run(), statement(stated), folder)
@@ -54,3 +58,12 @@ def test_batches_repeats_and_restarts_change_nothing(spark, tmp_path, configure,
 def test_a_table_may_be_a_single_file(spark, small_dir):
     assert_matches_sql(JOBS["stream_hospitalizations"](spark, small_dir), statement("collapse_stays"), small_dir)
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+@pytest.mark.parametrize("name", ["stream_hospitalizations", "stream_monthly_inclusions"])
+def test_unit_codes_may_be_integers(spark, ten_patients_dir, tmp_path, configure, name):
+    configure("spark.sql.shuffle.partitions", "2")
+    folder, file = write_tables(tmp_path, ten_patients()), tmp_path / "stay.parquet" / "part-0.parquet"
+    stays = pq.read_table(file)
+    pq.write_table(stays.drop_columns("unit_code").append_column("unit_code", stays["unit_code"].cast(pa.int64())), file)
+    assert_matches_sql(JOBS[name](spark, folder), statement(STREAMS[name][1]), ten_patients_dir)

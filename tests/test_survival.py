@@ -37,7 +37,6 @@ def test_textbook_logrank_by_every_route(events_of):
         logrank.two_sample(events, F.col("arm") == 1),
         logrank.two_sample(events, F.col("arm") == 0),
         logrank.across_groups(events, "arm"),
-        logrank.across_groups(events, "arm", [0, 1, 2]),
         logrank.pairwise(events, "arm"),
         logrank.each_against_rest(events, curves.pool(events), "arm"),
     ]
@@ -63,7 +62,7 @@ def test_one_patient_gives_no_evidence(events_of):
     events = events_of([(1, 5, 1)])
     assert_rows(logrank.two_sample(events, F.col("arm") == 1), [(1, 1.0, 0.0, 0.0, 1.0)])
     assert_rows(logrank.across_groups(events, "arm"), [(1, 0, 0.0, 1.0)])
-    assert_rows(logrank.pairwise(events, "arm", [0, 1]), [])
+    assert_rows(logrank.pairwise(events, "arm"), [])
     cells = contingency.outcome_cells(events, "arm")
     assert_rows(contingency.independence_test(cells, "arm", "event"), [(1, 1, 1, 1.0, 0.0, 0, 1.0)])
 
@@ -73,9 +72,23 @@ def test_nobody_gives_no_evidence(events_of):
     assert_rows(logrank.pairwise(events_of([]), "arm"), [])
 
 
-def test_too_many_levels_are_refused(events_of):
-    with pytest.raises(ValueError, match="levels"):
-        logrank.across_groups(events_of([(arm, 1, 1) for arm in range(logrank.MAX_GROUPS + 1)]), "arm")
+@pytest.mark.parametrize("days", [12, 365])
+def test_two_hundred_levels_match_the_full_covariance_matrix(events_of, configure, monkeypatch, days):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    monkeypatch.setattr(logrank, "GROUPS_AT_A_TIME", 7)
+    draw = np.random.default_rng(days)
+    arm, time, event = np.arange(900) % 200, draw.integers(0, days, 900), draw.integers(0, 2, 900)
+    test = logrank.across_groups(events_of([*zip(arm, time, event), (None, 3, 1)]), "arm").first()
+    assert test[:3] == (900, 199, pytest.approx(brute_force.logrank(time, event, arm)))
+
+
+def test_strata_add_up_and_three_contrasts_triple_a_p_value(frame, events_of):
+    sites = frame(REMISSION, REMISSION_SCHEMA).selectExpr("*", "explode(array(0, 1)) AS site")
+    events = curves.event_table(sites.withColumn("time_days", F.expr("time_days + 9 * site")), ["site", "arm"])
+    test = logrank.two_sample(events, F.col("arm") == 1, ["site"]).first()
+    assert (test.strata, test.statistic) == (2, pytest.approx(2 * 16.792941))
+    contrast = logrank.pairwise(events_of([*REMISSION, (2, 1, 0)]), "arm").where("high = 1").first()
+    assert contrast.adjusted_p == pytest.approx(3 * 4.168809e-05)
 
 
 def test_a_group_that_leaves_before_any_death_only_adds_a_degree_of_freedom(events_of):

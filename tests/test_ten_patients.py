@@ -6,10 +6,10 @@ import pytest
 
 from tests.compare import assert_rows
 from wardline.models.newton import NOT_IDENTIFIED
-from wardline.plans import audits, cohort, followup, regression, scores, survival
+from wardline.plans import audits, cohort, followup, regression, reports, scores, survival
 from wardline.presets.diseases import DISEASES
 from wardline.presets.drugs import DRUG_CLASSES
-from wardline.sources.saved_table import SavedTable
+from wardline.sources.results import ResultTable
 
 MEASURES = ["hosp_id", "icu_stay_flag", "age_at_admission", "omt_score", "charlson_score", "hfrs_score", "death_flag"]
 EXPECTED = {
@@ -43,7 +43,7 @@ def saved(spark, ten_patients_dir, tmp_path_factory) -> str:
 
 
 def test_patient_table(spark, saved):
-    patients = SavedTable(spark, saved).read()
+    patients = ResultTable(spark, saved).read()
     assert_rows(patients.select("patient_id", *MEASURES), [(who, *values) for who, values in EXPECTED.items()])
     for row in patients.collect():
         assert [flag for flag in (*DISEASES, *DRUG_CLASSES) if row[flag] != 0] == FLAGS_SET.get(row.patient_id, [])
@@ -74,7 +74,7 @@ def test_overall_curve_needs_only_the_saved_table(spark, saved):
 
 
 def test_a_subcohort_of_a_plain_parquet_copy(spark, saved, tmp_path):
-    SavedTable(spark, saved).read().write.parquet(f"{tmp_path}/copy")
+    ResultTable(spark, saved).read().write.parquet(f"{tmp_path}/copy")
     condition = "any_comorbidity = 1 AND cv_history = 0"
     chosen = cohort.select_subcohort(spark, None, patient_table=f"{tmp_path}/copy", where=condition)
     assert_rows(chosen.select("patient_id"), [("P002",), ("P005",)])
@@ -92,7 +92,7 @@ def test_untreated_patients(spark, ten_patients_dir):
 def test_a_single_furosemide_patient_leaves_the_model_unidentified(spark, saved, tmp_path, caplog):
     summary = regression.study_cox_omt_furosemide(spark, None, patient_table=saved, output_dir=str(tmp_path))
     assert_rows(summary, [(term, *[None] * 7) for term in regression.therapy_terms()])
-    statistics = SavedTable(spark, f"{tmp_path}/study_cox_omt_furosemide/fit_statistics").read()
+    statistics = ResultTable(spark, f"{tmp_path}/study_cox_omt_furosemide_tables/fit_statistics").read()
     assert_rows(statistics, [(5, 3, *[None] * 6, NOT_IDENTIFIED)])
     assert NOT_IDENTIFIED in caplog.text
 
@@ -104,3 +104,27 @@ def test_own_dictionary_gives_its_own_columns(spark, ten_patients_dir, tmp_path,
     rows = cohort.patient_table(spark, ten_patients_dir, dictionary=str(dictionary), subcodes=True).collect()
     assert [[row.patient_id for row in rows if row[disease]] for disease in diseases] == [["P008"], ["P005"], []]
     assert "'À définir' lists no code" in caplog.text
+
+
+def test_reports_follow_the_dictionary_of_a_saved_table(spark, ten_patients_dir, tmp_path):
+    (tmp_path / "own.json").write_text(json.dumps({"A.F.": {"I48": ""}, "Kidney `x`": {"N18": ""}, "None": {"Q00": ""}}))
+    options = {"dictionary": f"{tmp_path}/own.json", "cardiovascular": ["A.F."]}
+    cohort.patient_table(spark, ten_patients_dir, output_dir=str(tmp_path), **options)
+
+    def run(job, **options):
+        return job(spark, None, patient_table=f"{tmp_path}/patient_table", **options)
+
+    treated = [("A.F.", "acei", 2, 1, 50.0), ("Kidney `x`", "acei", 1, 0, 0.0), ("None", "acei", 0, 0, 0.0)]
+    assert_rows(run(reports.prevalence_matrix, drugs=["acei"]), treated)
+    assert_rows(run(reports.medication_by_comorbidity, drugs=["acei"]), [("A.F.", 2, 20.0, 50.0, 0, 2)])
+    assert_rows(run(reports.omt_distribution).select("population", "population_size").distinct(), [("any", 3), ("cardiovascular", 2)])
+    assert run(reports.baseline_display_table, diseases=["Kidney `x`"], drugs=[]).tail(1)[0][1:3] == ("Kidney `x`", "1 (10.0%)")
+    assert_rows(run(survival.crosstab_margins).where("level = '1'"), [("1", 0, 2, 2)])
+    assert_rows(
+        run(reports.dictionary_reports, drugs=["acei"]),
+        [
+            ("own", "A.F.", 2, 20.0, 0, 0.0, 2, 25.0, 50.0, 0, 2),
+            ("own", "Kidney `x`", 1, 10.0, 0, 0.0, 1, 12.5, 0.0, 2, 2),
+            ("own", "None", 0, 0.0, 0, 0.0, 0, 0.0, 0.0, None, None),
+        ],
+    )

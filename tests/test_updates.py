@@ -7,6 +7,7 @@ import pytest
 from tests.compare import assert_matches_sql, assert_rows, run_sql
 from tests.interruption import stopped_while_saving
 from tests.sample_data import awkward_tables, ten_patients, write_tables
+from wardline.plans.cohort import patient_table
 from wardline.plans.updates import patient_table_refresh, patient_upsert
 from wardline.statements import statement
 
@@ -23,12 +24,20 @@ def test_a_refresh_ends_where_a_rebuild_would_even_if_stopped_or_repeated(spark,
     actions = [{None: "inserted", row: "unchanged"}.get(before.get(row[0]), "updated") for row in after]
     assert len(set(actions)) == 3
 
-    assert_rows(patient_table_refresh(spark, early, output_dir=output), [(*row, "inserted") for row in before.values()])
-    for table in ("drug_summary", "patient_table"):
+    assert_rows(patient_table(spark, early, output_dir=output), before.values())
+    for table in ("drugs", "patient_table", "patients"):
         with stopped_while_saving(table):
             patient_table_refresh(spark, late, output_dir=output)
     assert_rows(patient_table_refresh(spark, late, output_dir=output), [(*row, a) for row, a in zip(after, actions)])
     assert_rows(patient_table_refresh(spark, early, output_dir=output), [(*row, "unchanged") for row in after])
+    assert_rows(spark.read.parquet(f"{output}/patient_table"), after)
+
+
+def test_a_refresh_refuses_a_build_that_was_stopped(spark, ten_patients_dir, tmp_path):
+    with stopped_while_saving("patient_table"):
+        patient_table(spark, ten_patients_dir, output_dir=str(tmp_path))
+    with pytest.raises(ValueError, match="did not finish"):
+        patient_table_refresh(spark, ten_patients_dir, output_dir=str(tmp_path))
 
 
 def test_a_refresh_lowers_flags_removes_patients_and_sees_new_deaths(spark, ten_patients_dir, tmp_path):

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from wardline.plans import (
     audits,
     cohort,
+    comparisons,
     diagnoses,
     followup,
     hospitalizations,
@@ -34,6 +35,7 @@ _MODULES = (
     reports,
     survival,
     studies,
+    comparisons,
     regression,
     audits,
     updates,

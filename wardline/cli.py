@@ -11,12 +11,20 @@ from pyspark.sql import DataFrame
 
 from wardline.catalog import JOBS
 from wardline.session import build_session
-from wardline.sources.saved_table import SavedTable
+from wardline.sources.results import ResultTable
+from wardline.sources.warehouse import BUILT_IN_WEIGHTS
+from wardline.sources.workspace import materialize
 
 _HELP = {
     "output_dir": "folder for the tables that the job saves (default: a new one under spark.checkpoint.dir)",
     "patient_table": "start from the patient table saved at this path instead of building it",
     "dictionary": "JSON disease dictionary to use",
+    "diseases": "disease columns to report on",
+    "cardiovascular": "disease columns that make a cardiovascular history",
+    "drugs": "drug columns to report on",
+    "variables": "columns of the patient table to compare by, one at a time",
+    "populations": "study populations to extract",
+    "max_age_gap": "most years by which the ages in a pair may differ",
     "subcodes": "let a disease's codes match as prefixes too",
     "before_index": "keep only history that was admitted before the index",
     "where": "SQL condition on the patient table's columns",
@@ -29,6 +37,7 @@ _HELP = {
     "files_per_batch": "most new files to take into one micro-batch",
     "every": "keep running, looking for new files at this interval, such as '5 minutes'",
 }
+_READING = {"bool": {"action": "store_true"}, "int": {"type": int}, "str": {}, "Sequence[str]": {"nargs": "+"}}
 
 
 def _job_options(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
@@ -44,11 +53,11 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", nargs="?", help="folder with the input tables, unless a saved table is enough")
         command.add_argument("--save", metavar="PATH", help="save the job's result as the table at this path")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default: 20)")
+        command.add_argument("--built-in-weights", action="store_true", help="score without the two score tables")
         for option in _job_options(job):
             flag, kind = "--" + option.name.replace("_", "-"), option.annotation.split(" | ")[0]
-            reading = {"action": "store_true"} if kind == "bool" else {"type": int if kind == "int" else str}
             described = _HELP[option.name] + (" (default: %(default)s)" if option.default else "")
-            command.add_argument(flag, default=option.default, help=described, **reading)
+            command.add_argument(flag, default=option.default, help=described, **_READING[kind])
     return parser
 
 
@@ -58,8 +67,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("wardline").setLevel(logging.INFO)
     spark, job = build_session(), JOBS[arguments.job]
+    if arguments.built_in_weights:
+        spark.conf.set(BUILT_IN_WEIGHTS, True)
     options = {option.name: getattr(arguments, option.name) for option in _job_options(job)}
     result = job(spark, arguments.data_dir, **options)
     if arguments.save:
-        result = SavedTable(spark, arguments.save).replace(result).read()
+        # The result may itself be read from the folder that it is to replace.
+        result = ResultTable(spark, arguments.save).replace(materialize(result)).read()
     result.show(arguments.show, truncate=40)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardline.models.cox import CoxFit
 from wardline.models.design import Terms
-from wardline.sources.saved_table import SavedTable
+from wardline.sources.results import ResultTable
 
 _SCHEMA = "term string, coef double, mean double, time_days int, cumulative_hazard double"
 
@@ -31,12 +31,12 @@ def save_model(fit: CoxFit, path: str) -> None:
             "time_days int, cumulative_hazard double",
         )
         model = model.unionByName(baseline, allowMissingColumns=True)
-    SavedTable(model.sparkSession, path).replace(model.hint("rebalance"))
+    ResultTable(model.sparkSession, path).replace(model.hint("rebalance"))
 
 
 def predict_survival(patients: DataFrame, terms: Terms, path: str, days: Sequence[int]) -> DataFrame:
     """Add the uncentred `linear_predictor` and `survival_<day>`; all null if the model has no estimate."""
-    model = SavedTable(patients.sparkSession, path).read()
+    model = ResultTable(patients.sparkSession, path).read()
     fitted, *hazards = model.selectExpr(
         "sort_array(collect_list(struct(term, coef, mean)) FILTER (WHERE term IS NOT NULL))",
         *(f"coalesce(max(cumulative_hazard) FILTER (WHERE time_days <= {day}), 0D)" for day in days),

@@ -6,51 +6,54 @@ SQL engine can apply.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+import logging
+from functools import partial
+from typing import NamedTuple
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.flags import as_flag
-from wardline.operators.diagnoses import code_stem
+from wardline.operators.diagnoses import STEM_LENGTH
 from wardline.operators.joins import lookup_join
 from wardline.sources.literals import literal_frame
-from wardline.sources.workspace import materialize
-
-# The ridge penalty is a normal prior with this deviation on each code's log odds ratio. Its pull
-# fades as the cohort grows, so it needs no tuning to the cohort's size.
-CODE_EFFECT_SD = 0.1
-# Under that prior a rarer code would get next to no weight of its own. It still counts through its stem.
-MIN_CARRIERS = 20
-# Further optimiser steps cost a pass each and hardly improve the ranking or the calibration.
-MAX_STEPS = 20
+from wardline.sources.workspace import materialize, side_by_side
+
+log = logging.getLogger(__name__)
+
+# The ridge penalty is a normal prior on each code's log odds ratio, with one of these deviations. A tie
+# goes to the earlier one. Rare codes need no special rule: the prior keeps their weights near 0.
+PRIOR_WIDTHS = (0.1, 0.03, 0.3)
+TOLERANCE = 1e-6
+# A fit that has not met the tolerance by then is reported as not converged.
+MAX_STEPS = 2_000
 # Age, gender and intensive care are scaled up by this factor, which widens their prior as much.
 CLINICAL_SCALE = 20.0
 # Any other age is taken for a wrong birth date.
 PLAUSIBLE_AGES = (0, 110)
 TYPICAL_AGE = 75
 
-_ICD_SHAPE = r"\A[A-Z][0-9]{2,4}\z"
-_IRREGULAR_CODE_BUCKETS = 4096
-_POSSIBLE_TOKENS = 2 * (26 * (100 + 1_000 + 10_000) + _IRREGULAR_CODE_BUCKETS)
+_EVERY_CODE = 2**31 - 1
 _MODEL_SCHEMA = "kind string, feature string, log_odds double"
 
 
-def _token(code: Column) -> Column:
-    bucket = F.concat(F.lit("#"), F.pmod(F.xxhash64(code), F.lit(_IRREGULAR_CODE_BUCKETS)))
-    return F.when(code.rlike(_ICD_SHAPE), code).otherwise(bucket)
+class RiskFit(NamedTuple):
+    """The model's table, the width of the prior that was chosen, and how the optimiser ended."""
 
+    model: DataFrame
+    prior_width: float | None = None
+    steps: int = 0
+    converged: bool = True
 
-def with_code_features(patients: DataFrame, codes: DataFrame) -> DataFrame:
-    """Add `codes`: each patient's `concept_code` values, and their stems in the form 'I50*'.
 
-    Texts that are not shaped like ICD-10 codes are hashed into a fixed number of buckets, so no
-    patient's list can outgrow the code system.
-    """
-    tokens = F.array(_token(F.col("concept_code")), F.concat(_token(code_stem()), F.lit("*")))
-    lists = codes.select("patient_id", F.explode(tokens)).groupBy("patient_id").agg(F.collect_set("col").alias("codes"))
-    return patients.join(lists, "patient_id", "left").withColumn("codes", F.coalesce("codes", F.array()))
+def with_stems(patients: DataFrame) -> DataFrame:
+    """Add to each patient's `codes` their stems, in the form 'I50*'."""
+    stems = F.transform("codes", lambda code: F.concat(F.substring(code, 1, STEM_LENGTH), F.lit("*")))
+    return patients.withColumn("codes", F.array_union("codes", stems))
 
 
 def _clinical_features() -> dict[str, Column]:
@@ -65,26 +68,51 @@ def _clinical_features() -> dict[str, Column]:
     }
 
 
-def fit_risk_model(patients: DataFrame) -> DataFrame:
-    """Learn `event` from age, gender, intensive care and `codes`. Without patients, the model is empty."""
-    size = patients.count()
-    if not size:
-        return literal_frame(patients.sparkSession, [], _MODEL_SCHEMA)
+def _fit_ridge(examples: DataFrame, prior_width: float) -> LogisticRegressionModel:
+    penalty = 1 / (examples.count() * prior_width**2)
+    options = {"regParam": penalty, "standardization": False, "tol": TOLERANCE, "maxIter": MAX_STEPS}
+    return LogisticRegression(labelCol="event", **options).fit(examples)
+
+
+def _best_prior_width(examples: DataFrame) -> float:
+    """The width whose fit to the other examples gives those marked `validation` the greatest likelihood."""
+    fitting, validation = examples.where("NOT validation"), examples.where("validation")
+    if validation.isEmpty() or fitting.select("event").distinct().count() < 2:
+        return PRIOR_WIDTHS[0]
+
+    def likelihood(width: float) -> float:
+        chance_of_outcome = vector_to_array("probability")[F.col("event")]
+        return _fit_ridge(fitting, width).transform(validation).agg(F.avg(F.log(chance_of_outcome))).first()[0]
+
+    scores = side_by_side(examples.sparkSession, {str(width): partial(likelihood, width) for width in PRIOR_WIDTHS})
+    return max(PRIOR_WIDTHS, key=lambda width: scores[str(width)])
+
+
+def fit_risk_model(patients: DataFrame, validation: Column) -> RiskFit:
+    """Learn `event` from age, gender, intensive care and all `codes`. Without patients, the model is empty.
+
+    The patients for whom `validation` holds choose the width of the prior, and all of them then make the fit.
+    """
+    if patients.isEmpty():
+        return RiskFit(literal_frame(patients.sparkSession, [], _MODEL_SCHEMA))
     clinical = {name: value * CLINICAL_SCALE for name, value in _clinical_features().items()}
-    counter = CountVectorizer(inputCol="codes", outputCol="code_vector", minDF=MIN_CARRIERS, vocabSize=_POSSIBLE_TOKENS)
-    encoder = counter.fit(patients)
-    inputs = [*clinical, "code_vector"] if encoder.vocabulary else list(clinical)
+    encoder = CountVectorizer(inputCol="codes", outputCol="code_vector", vocabSize=_EVERY_CODE).fit(patients)
+    vocabulary = encoder.vocabulary
+    inputs = [*clinical, "code_vector"] if vocabulary else list(clinical)
     encoded = encoder.transform(patients.withColumns(clinical))
     assembled = VectorAssembler(inputCols=inputs, outputCol="features").transform(encoded)
-    examples = materialize(assembled.select("event", "features"))
-    penalty = 1 / (size * CODE_EFFECT_SD**2)
-    fit = LogisticRegression(labelCol="event", regParam=penalty, standardization=False, maxIter=MAX_STEPS).fit(examples)
-    features = [*(("clinical", name) for name in clinical), *(("code", code) for code in encoder.vocabulary)]
+    examples = materialize(assembled.select("event", "features", validation.alias("validation")))
+    prior_width = _best_prior_width(examples)
+    fit = _fit_ridge(examples, prior_width)
+    if (steps := fit.summary.totalIterations) >= MAX_STEPS:
+        log.warning("the risk model has not converged after %d steps", steps)
+    features = [*(("clinical", name) for name in clinical), *(("code", code) for code in vocabulary)]
     rows = [
         (kind, feature, weight * (CLINICAL_SCALE if kind == "clinical" else 1))
         for (kind, feature), weight in zip(features, fit.coefficients.toArray())
     ]
-    return literal_frame(patients.sparkSession, [("clinical", "intercept", fit.intercept), *rows], _MODEL_SCHEMA)
+    model = literal_frame(patients.sparkSession, [("clinical", "intercept", fit.intercept), *rows], _MODEL_SCHEMA)
+    return RiskFit(model, prior_width, steps, steps < MAX_STEPS)
 
 
 def with_risk(patients: DataFrame, model: DataFrame) -> DataFrame:

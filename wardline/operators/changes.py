@@ -1,62 +1,80 @@
-"""Merging new deliveries into saved tables. Every step can be repeated with the same outcome."""
+"""Merging new deliveries into saved tables. Every step can be repeated with the same outcome.
+
+A table of changes has one row per changed patient, with their whole row before and after as the structs `old`
+and `new`. One of the two is null for a patient who is added or removed.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.functions.flags import quoted
 from wardline.operators.joins import KeySet
 from wardline.sources.saved_table import SavedTable
 from wardline.sources.workspace import materialize
 
 
-def accumulate(
-    saved: SavedTable, rows: DataFrame, summarize: Callable[[DataFrame], DataFrame], note: str | None = None
-) -> DataFrame:
-    """Fold new rows into a saved summary, rewriting only their keys. Returns their `patient_id` values.
+def accumulate(saved: SavedTable, rows: DataFrame, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Fold new rows into a saved summary, reading and writing only their keys. Returns their `patient_id` values.
 
     `summarize` reduces rows, or earlier summaries, to one row per key. It has to ignore repeats,
     as minima and maxima do.
     """
-    if not saved.exists():
-        return saved.replace(summarize(rows), note).read().select("patient_id")
     delivered = materialize(summarize(rows))
     known = KeySet(delivered.select(*saved.keys)).pick(saved.read())
     saved.upsert(summarize(known.unionByName(delivered)))
     return delivered.select("patient_id")
 
 
-def differences(before: DataFrame, after: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows that differ, nulls being equal, with `merge_action` 'inserted', 'updated' or 'removed'."""
-    values = F.struct(*(quoted(name) for name in after.columns if name not in keys))
-    old, new = F.col("old"), F.col("new")
-    action = F.when(old.isNull(), "inserted").when(new.isNull(), "removed").otherwise("updated")
-    return (
-        before.select(*keys, values.alias("old"))
-        .join(after.select(*keys, values.alias("new")), keys, "full")
-        .where(~old.eqNullSafe(new))
-        .select(*keys, "new.*", action.alias("merge_action"))
-    )
-
-
-def replace_patients(
-    saved: SavedTable,
-    patients: DataFrame,
-    build: Callable[..., DataFrame],
-    *inputs: DataFrame,
-    note: str | None = None,
-) -> DataFrame:
-    """Work out the saved rows of some patients anew, as `build` of their rows in the `inputs`.
-
-    A patient who no longer gets a row is removed. The first call builds the whole table.
-    Returns the `differences` that were saved.
+def revise(saved: SavedTable, patients: DataFrame, build: Callable[..., DataFrame], *inputs: DataFrame) -> DataFrame:
+    """The changes that come of working some patients out anew, as `build` of their rows in the `inputs`.
+
+    If nothing has been saved yet, everyone is worked out.
     """
+
+    def whole_rows(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("patient_id", F.struct("*").alias(name))
+
     if not saved.exists():
-        return saved.replace(build(*inputs), note).read().withColumn("merge_action", F.lit("inserted"))
-    concerned = KeySet(patients)
-    changes = materialize(differences(concerned.pick(saved.read()), build(*map(concerned.pick, inputs)), saved.keys))
-    saved.upsert(changes, removed=F.col("merge_action") == "removed")
-    return changes
+        return materialize(whole_rows(build(*inputs), "new").withColumn("old", F.when(F.lit(False), F.col("new"))))
+    concerned = KeySet(patients.select("patient_id"))
+    old, new = whole_rows(concerned.pick(saved.read()), "old"), whole_rows(build(*map(concerned.pick, inputs)), "new")
+    return materialize(old.join(new, "patient_id", "full").where("NOT old <=> new"))
+
+
+def merge_action() -> Column:
+    """Whether a change is 'inserted', 'updated' or 'removed'."""
+    return F.when(F.col("old").isNull(), "inserted").when(F.col("new").isNull(), "removed").otherwise("updated")
+
+
+def _side(changes: DataFrame, name: str) -> DataFrame:
+    return changes.where(F.col(name).isNotNull()).select(f"{name}.*")
+
+
+def with_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """The rows as they are after the changes."""
+    return rows.join(changes, "patient_id", "left_anti").unionByName(_side(changes, "new"))
+
+
+def save_changes(saved: SavedTable, changes: DataFrame) -> None:
+    """Write just the changed rows."""
+    rows = changes.select(F.coalesce("new", "old").alias("row"), F.col("new").isNull().alias("_gone"))
+    saved.upsert(rows.select("row.*", "_gone"), removed="_gone")
+
+
+def retally(counts: SavedTable, changes: DataFrame, tally: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
+    """Keep `counts` equal to `tally` of a table: take off the changed patients' old rows and add their new ones.
+
+    Call it before `save_changes`. The counts remember their batch, so one that comes again is not added twice.
+    """
+    if counts.note == batch_id:
+        return
+    gained, lost = tally(_side(changes, "new")), tally(_side(changes, "old"))
+    numbers = [name for name in gained.columns if name not in counts.keys]
+    terms = gained.union(lost.withColumns({name: -F.col(name) for name in numbers}))
+    if counts.exists():
+        terms = terms.unionByName(counts.read())
+    totals = terms.groupBy(*counts.keys).agg(*(F.sum(name).alias(name) for name in numbers))
+    counts.replace(totals.where(" OR ".join(f"{name} != 0" for name in numbers)), batch_id)

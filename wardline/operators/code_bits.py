@@ -7,10 +7,9 @@ before its only shuffle, and costs the same per patient however many diagnoses t
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.codes import CodeSet
@@ -39,26 +38,57 @@ def match_patterns(diagnoses: DataFrame, patterns: DataFrame, prefix_lengths: Co
     return candidates.where(matches).drop("_start", "pattern", "is_prefix")
 
 
+class RuleTable:
+    """Code sets that come as a table of `pattern`, `is_prefix` and further columns that say what a match means.
+
+    Rows with the same meaning are one rule, and `rows` numbers the rules from 0 as `rule_no`. Only a summary
+    of the table reaches the driver.
+    """
+
+    def __init__(self, patterns: DataFrame):
+        by_meaning = Window.orderBy(*patterns.drop("pattern", "is_prefix").columns)
+        self.rows = patterns.coalesce(1).withColumn("rule_no", F.dense_rank().over(by_meaning) - 1)
+        self.n_words, self.prefix_lengths, self.fingerprint = self.rows.selectExpr(
+            f"coalesce(max(rule_no), 0) div {_BITS_PER_WORD} + 1",
+            "collect_set(length(pattern)) FILTER (WHERE is_prefix)",
+            "string(sum(CAST(xxhash64(*) AS decimal(20))))",
+        ).first()
+
+
+def rule_numbers(words: Sequence[str]) -> Column:
+    """The numbers of the rules whose bits are set in `words`."""
+    set_bits = f"filter(sequence(0, {_BITS_PER_WORD - 1}), bit -> getbit(word, bit) = 1)"
+    numbers = f"if(word = 0, array(), transform({set_bits}, bit -> word_no * {_BITS_PER_WORD} + bit))"
+    return F.expr(f"flatten(transform(array({', '.join(words)}), (word, word_no) -> {numbers}))")
+
+
 class CodeBits:
-    """A layout of code sets in the bigint columns `words`."""
+    """A layout in the bigint columns `words`: first the code sets, and then in `rule_words` a table's rules."""
 
-    def __init__(self, code_sets: Iterable[CodeSet]):
-        self.code_sets = tuple(dict.fromkeys(code_sets))
-        self.words = [f"code_bits_{word}" for word in range(len(self.code_sets) // _BITS_PER_WORD + 1)]
-        self._places = {code_set: divmod(place, _BITS_PER_WORD) for place, code_set in enumerate(self.code_sets)}
+    def __init__(self, code_sets: Iterable[CodeSet], rules: RuleTable | None = None):
+        self.code_sets, self._rules = tuple(dict.fromkeys(code_sets)), rules
+        self._places = {code_set: place for place, code_set in enumerate(self.code_sets)}
+        self._set_words = -(-len(self.code_sets) // _BITS_PER_WORD)
+        self.words = [f"code_bits_{word}" for word in range(max(self._set_words + (rules.n_words if rules else 0), 1))]
+        self.rule_words = self.words[self._set_words :]
 
     def encode(self, diagnoses: DataFrame) -> DataFrame:
         """Replace `concept_code` by the words of each pattern it matches. Other codes give no row."""
-        words_of = defaultdict(lambda: [0] * len(self.words))
-        for code_set, (word, bit) in self._places.items():
-            for code in code_set.codes:
-                words_of[code, False][word] |= 1 << bit
-            for prefix in code_set.prefixes:
-                words_of[prefix, True][word] |= 1 << bit
-        schema = ", ".join(["pattern string", "is_prefix boolean", *(f"{word} bigint" for word in self.words)])
-        patterns = literal_frame(diagnoses.sparkSession, [(*key, *words) for key, words in words_of.items()], schema)
-        prefix_lengths = {len(pattern) for pattern, is_prefix in words_of if is_prefix}
-        return match_patterns(diagnoses, patterns, prefix_lengths).drop("concept_code")
+        listed = [
+            (pattern, is_prefix, place)
+            for code_set, place in self._places.items()
+            for is_prefix, entries in ((False, code_set.codes), (True, code_set.prefixes))
+            for pattern in entries
+        ]
+        patterns = literal_frame(diagnoses.sparkSession, listed, "pattern string, is_prefix boolean, place int")
+        prefix_lengths = {len(pattern) for pattern, is_prefix, _ in listed if is_prefix}
+        if self._rules:
+            place = F.col("rule_no") + self._set_words * _BITS_PER_WORD
+            patterns = patterns.union(self._rules.rows.select("pattern", "is_prefix", place))
+            prefix_lengths.update(self._rules.prefix_lengths)
+        bit = f"shiftleft(1L, place % {_BITS_PER_WORD})"
+        words = [f"if(place div {_BITS_PER_WORD} = {no}, {bit}, 0L) AS {word}" for no, word in enumerate(self.words)]
+        return match_patterns(diagnoses, patterns, prefix_lengths).selectExpr("*", *words).drop("concept_code", "place")
 
     def merged(self, where: Column | None = None) -> list[Column]:
         """Aggregates that unite the words of a group's rows, or of those for which `where` holds."""
@@ -67,22 +97,9 @@ class CodeBits:
 
     def any_set(self) -> Column:
         """Whether any of the sets occurs."""
-        return F.expr(f"({' | '.join(self.words)}) != 0")
+        return F.greatest(F.lit(0), *self.words) > 0
 
     def has(self, code_set: CodeSet) -> str:
         """A SQL expression: 1 if the set occurs, else 0."""
-        return self.total({code_set: 1})
-
-    def total(self, points: Mapping[CodeSet, int]) -> str:
-        """A SQL expression: the sum of the points of the sets that occur.
-
-        Points are split into powers of two and each power is counted at once over all the sets,
-        which keeps the expression short however many sets there are.
-        """
-        masks = defaultdict(int)
-        for code_set, value in points.items():
-            word, bit = self._places[code_set]
-            for power in (1 << place for place in range(value.bit_length()) if abs(value) >> place & 1):
-                masks[self.words[word], power if value > 0 else -power] |= 1 << bit
-        terms = [f"{power} * bit_count({word} & {mask}L)" for (word, power), mask in masks.items()]
-        return f"({' + '.join(terms) or 0})"
+        word, bit = divmod(self._places[code_set], _BITS_PER_WORD)
+        return f"int(getbit({self.words[word]}, {bit}))"

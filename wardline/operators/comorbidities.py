@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from wardline.functions.codes import CodeSet
 from wardline.operators.code_bits import CodeBits
-from wardline.operators.diagnoses import history_diagnoses
+from wardline.operators.diagnoses import coded_hospitalizations
 from wardline.operators.history import HistoryProfile
-from wardline.operators.hospitalizations import ADMISSION, is_history, pick_index
+from wardline.operators.hospitalizations import ADMISSION, cohort_history, is_history, pick_index
 from wardline.operators.joins import lookup_join
 
 
@@ -26,20 +26,22 @@ class DiseaseFlags:
         return {disease: bits.has(code_set) for disease, code_set in self._diseases.items()}
 
 
-def dictionary_matches(hospitalizations: DataFrame, diagnoses: DataFrame, entries: DataFrame) -> DataFrame:
-    """Per dictionary, disease and patient: the history hospitalisations and the codes that match it exactly.
+def dictionary_matches(stays: DataFrame, diagnoses: DataFrame, entries: DataFrame) -> DataFrame:
+    """Per dictionary, disease and cohort patient: the history hospitalisations and codes that match it exactly.
 
     The result has a row per match rather than a column per disease, so dictionaries may be any size.
-    Unlisted codes go before the join to history; a code is copied for its diseases only after it.
+    Unlisted codes go before the first shuffle; a code is copied for its diseases only within the cohort.
     """
     listed = entries.where(F.col("code") != "").withColumnRenamed("code", "concept_code").drop("label")
     relevant = lookup_join(diagnoses, listed.select("concept_code").distinct(), ["concept_code"], "left_semi")
+    history = cohort_history(stays, coded_hospitalizations(stays, relevant))
+    codes = history.withColumn("concept_code", F.explode("codes"))
     return (
-        lookup_join(history_diagnoses(hospitalizations, relevant), listed, ["concept_code"], "inner", census=diagnoses)
+        lookup_join(codes, listed, ["concept_code"], "inner", census=diagnoses)
         .groupBy("dictionary_name", "disease", "patient_id")
         .agg(
             F.count_distinct("hosp_id", "centre").alias("hospitalizations"),
-            F.count_distinct("concept_code").alias("codes"),
+            F.size(F.collect_set("concept_code")).cast("long").alias("codes"),
         )
     )
 

@@ -137,6 +137,35 @@ def drug_use_by_disease(cohort: DataFrame, diseases: Sequence[str], drugs: Seque
     return with_all_levels(counts, disease=diseases).withColumns(score_range)
 
 
+def disease_profiles(diseases: DataFrame, ill: DataFrame, cohort: DataFrame, drugs: Sequence[str]) -> DataFrame:
+    """Per row of `diseases`: its prevalence overall and by intensive care, its drug use and its range of OMT scores.
+
+    `ill` has a row for each disease of each patient of `cohort`, so there may be any number of diseases.
+    """
+    in_icu = F.col("icu_stay_flag") == 1
+    strata = {"patients": ("cohort", F.lit(True)), "icu_patients": ("icu", in_icu), "non_icu_patients": ("non_icu", ~in_icu)}
+    sizes = [F.count_if(member).alias(name) for name, (_, member) in strata.items()]
+    counts = ill.groupBy(*diseases.columns).agg(
+        *sizes,
+        *(F.count_if(F.col(drug) == 1).alias(drug) for drug in drugs),
+        F.min("omt_score").alias("min_omt_score"),
+        F.max("omt_score").alias("max_omt_score"),
+    )
+    rows = diseases.join(counts, diseases.columns, "left").fillna(0, list(strata))
+    prevalences = [
+        column
+        for name, (stratum, _) in strata.items()
+        for column in (name, percent_or_zero(name, f"everyone.{name}").alias(f"pct_of_{stratum}"))
+    ]
+    return rows.withColumn("everyone", cohort.agg(F.struct(*sizes)).scalar()).select(
+        *diseases.columns,
+        *prevalences,
+        *(percent_or_zero(drug, "patients").alias(f"pct_{drug}") for drug in drugs),
+        "min_omt_score",
+        "max_omt_score",
+    )
+
+
 def score_distribution(
     cohort: DataFrame, score: str, levels: Sequence[int], populations: Mapping[str, Column]
 ) -> DataFrame:
@@ -188,10 +217,9 @@ def histograms(cohort: DataFrame, scores: Sequence[str], bins: int = 20, decimal
 
 
 def monthly_inclusions(cohort: DataFrame) -> DataFrame:
-    """Patients and their intensive-care share per centre and month of admission, where that is known."""
+    """All patients and those in intensive care, per centre and month of admission, where that is known."""
     return (
         cohort.where(F.col(ADMISSION).isNotNull())
         .groupBy("centre", F.trunc(ADMISSION, "month").alias("month_start"))
         .agg(F.count("*").alias("patients"), F.sum("icu_stay_flag").alias("icu_patients"))
-        .withColumn("icu_pct", percent_or_zero("icu_patients", "patients"))
     )

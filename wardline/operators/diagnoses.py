@@ -5,21 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.operators.hospitalizations import HOSPITALIZATION_KEY, is_history
-from wardline.operators.joins import lookup_join
+from wardline.operators.hospitalizations import HOSPITALIZATION_KEY, collapse, is_history, is_inclusion, pick_index
 
 # The spellings of French ICD-10: 'CIM-10' exactly, or 'cim10' in any case. Listing them, rather
 # than lower-casing the column, lets the filter reach the Parquet reader.
 DIAGNOSIS_TERMINOLOGIES = ["CIM-10", "cim10", "ciM10", "cIm10", "cIM10", "Cim10", "CiM10", "CIm10", "CIM10"]
 
+# A code's stem, its ICD-10 category, is its first so many characters.
 STEM_LENGTH = 3
 
 
-def code_stem() -> Column:
-    """The ICD-10 category of `concept_code`: its first three characters."""
-    return F.substring("concept_code", 1, STEM_LENGTH)
-
-
 def diagnosis_facts(facts: DataFrame) -> DataFrame:
     """The hospitalisation and `concept_code` of every diagnosis, as written and with repeats."""
     return facts.where(F.col("terminology_code").isin(DIAGNOSIS_TERMINOLOGIES)).select(
@@ -28,23 +23,25 @@ def diagnosis_facts(facts: DataFrame) -> DataFrame:
 
 
 def laboratory_results(facts: DataFrame) -> DataFrame:
-    """The hospitalisation, test and finite `numeric_value` of every laboratory fact, each fact once."""
+    """The hospitalisation, test and finite `numeric_value` of every laboratory fact, with repeats."""
     finite = F.abs("numeric_value") < float("inf")
     results = facts.where((F.col("terminology_code") == "LOINC") & F.col("concept_code").isNotNull() & finite)
-    return results.select(*HOSPITALIZATION_KEY, "document_data_id", "concept_code", "numeric_value").distinct()
-
+    return results.select(*HOSPITALIZATION_KEY, "document_data_id", "concept_code", "numeric_value")
 
-def with_diagnoses(hospitalizations: DataFrame, diagnoses: DataFrame) -> DataFrame:
-    """One row per hospitalisation and distinct code; an uncoded hospitalisation gets a null code."""
-    return hospitalizations.join(diagnoses.distinct(), HOSPITALIZATION_KEY, "left")
 
+def coded_hospitalizations(stays: DataFrame, diagnoses: DataFrame, *extra: Column) -> DataFrame:
+    """`collapse` of the stays, with the distinct `codes` of each hospitalisation, null among them.
 
-def history_diagnoses(hospitalizations: DataFrame, diagnoses: DataFrame) -> DataFrame:
-    """The diagnoses of history hospitalisations that have a code, for all patients and with repeats."""
-    history = hospitalizations.where(is_history()).select(*HOSPITALIZATION_KEY)
-    return lookup_join(diagnoses.dropna(), history, HOSPITALIZATION_KEY, "left_semi")
+    Both inputs are reduced before their one shuffle. Diagnoses without a stay get a row with null flags.
+    """
+    coded = diagnoses.select(*HOSPITALIZATION_KEY, F.struct("concept_code").alias("code"))
+    codes = F.collect_set("code")["concept_code"].alias("codes")
+    return collapse(stays.unionByName(coded, allowMissingColumns=True), codes, *extra)
 
 
-def history_codes(hospitalizations: DataFrame, diagnoses: DataFrame) -> DataFrame:
-    """The distinct `(patient_id, concept_code)` pairs of `history_diagnoses`."""
-    return history_diagnoses(hospitalizations, diagnoses).select("patient_id", "concept_code").distinct()
+def cohort_with_codes(stays: DataFrame, diagnoses: DataFrame) -> DataFrame:
+    """Each included patient's index hospitalisation, with the distinct non-null `codes` of their history."""
+    hospitalizations = coded_hospitalizations(stays, diagnoses.dropna())
+    relevant = hospitalizations.where(is_inclusion() | (is_history() & (F.size("codes") > 0)))
+    per_code = relevant.withColumn("code", F.explode_outer(F.when(is_history(), F.col("codes"))))
+    return pick_index(per_code, F.collect_set("code").alias("codes"))

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.codes import CodeSet
-from wardline.operators.code_bits import CodeBits
+from wardline.operators.code_bits import CodeBits, RuleTable
 from wardline.operators.hospitalizations import HOSPITALIZATION_KEY, collapse, is_history, is_inclusion, pick_index
 from wardline.operators.joins import attach
+from wardline.operators.scores import with_scores
 
 
 class Measure(Protocol):
-    """Columns that follow from which code sets a patient has, such as disease flags or a score."""
+    """Columns that follow from which code sets a patient has, such as disease flags."""
 
     code_sets: Sequence[CodeSet]
 
@@ -24,15 +25,15 @@ class Measure(Protocol):
 
 
 class HistoryProfile:
-    """Computes several measures together.
+    """Computes several measures together, and with the `score_rules` given as `scores` those too.
 
     `summarize(evidence(...))` gives one fixed-width row per hospitalisation. Such rows can be saved
     and later summarised again with newer evidence, which is how refreshes and streams work.
     """
 
-    def __init__(self, *measures: Measure):
-        self.measures = measures
-        self.bits = CodeBits(code_set for measure in measures for code_set in measure.code_sets)
+    def __init__(self, *measures: Measure, scores: RuleTable | None = None):
+        self.measures, self._scores = measures, scores
+        self.bits = CodeBits((code_set for measure in measures for code_set in measure.code_sets), scores)
 
     def evidence(self, stays: DataFrame, diagnoses: DataFrame) -> DataFrame:
         """Stays and relevant diagnoses as one table, so that grouping brings them together without a join."""
@@ -55,8 +56,11 @@ class HistoryProfile:
 
     def describe(self) -> str:
         """A text that changes whenever the meaning of a summary's bits, or of a measure's columns, does."""
-        return repr((self.bits.code_sets, [measure.columns(self.bits) for measure in self.measures]))
+        columns = [measure.columns(self.bits) for measure in self.measures]
+        return repr((self.bits.code_sets, columns, self._scores and self._scores.fingerprint))
 
     def _decode(self, rows: DataFrame) -> DataFrame:
+        if self._scores:
+            rows = with_scores(rows, self._scores, self.bits.rule_words)
         columns = {name: F.expr(sql) for measure in self.measures for name, sql in measure.columns(self.bits).items()}
         return rows.withColumns(columns).drop(*self.bits.words)

@@ -57,9 +57,12 @@ def included_patients(stays: DataFrame) -> DataFrame:
     return collapse(stays.where(F.col("inclusion_flag") >= 1)).where(is_inclusion()).select("patient_id").distinct()
 
 
-def cohort_history(stays: DataFrame) -> DataFrame:
-    """The history hospitalisations of cohort patients. That is a matter of the flag, so they may follow the index."""
-    history = collapse(stays).where(is_history())
+def cohort_history(stays: DataFrame, hospitalizations: DataFrame | None = None) -> DataFrame:
+    """The history hospitalisations of cohort patients. That is a matter of the flag, so they may follow the index.
+
+    They are taken from `hospitalizations`, if the stays have been collapsed with further columns.
+    """
+    history = (collapse(stays) if hospitalizations is None else hospitalizations).where(is_history())
     return lookup_join(history, included_patients(stays), ["patient_id"], "left_semi", census=stays)
 
 

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import product
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +21,10 @@ HOT_KEY_ROWS = 100_000
 CENSUS_FRACTION = 0.001
 # Any key beyond the heaviest thousand holds under a thousandth of the rows, and is joined as it is.
 MAX_HOT_KEYS = 1_000
+# So many keys are also handed to the Parquet reader, which then skips the pages that hold none of them.
+MAX_PUSHED_KEYS = 1_000
+# Spark pushes a longer list down only as the range from its least to its greatest value.
+_KEYS_PER_LIST = 10
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -67,7 +72,7 @@ class KeySet:
     """The distinct rows of `keys`, for picking their rows out of large tables. Nulls count as equal.
 
     Spark cannot foresee how few keys a delivery or an anti-join has. They are therefore stored and
-    measured on first use; if they fit a broadcast, the large tables are scanned but never shuffled.
+    measured on first use; if they fit a broadcast, the large tables are never shuffled.
     """
 
     def __init__(self, keys: DataFrame):
@@ -78,14 +83,24 @@ class KeySet:
         return materialize(self._keys.distinct().select(F.struct("*").alias("_key")))
 
     @cached_property
-    def _is_small(self) -> bool:
-        (size,) = self._stored.selectExpr("coalesce(sum(octet_length(to_json(_key))), 0)").first()
-        return size <= _broadcast_limit(self._keys.sparkSession)
+    def _size(self) -> Row:
+        size = "coalesce(sum(octet_length(to_json(_key))), 0) AS bytes"
+        return self._stored.selectExpr("count(*) AS keys", size).first()
+
+    @cached_property
+    def _pushed_filter(self) -> Column:
+        name, kind = self._keys.dtypes[0]
+        if kind != "string" or self._size.keys > MAX_PUSHED_KEYS:
+            return F.lit(True)
+        values = {row[0] for row in self._stored.select(F.col("_key")[name]).collect()}
+        known = sorted(values - {None})
+        lists = [F.col(name).isin(known[at : at + _KEYS_PER_LIST]) for at in range(0, len(known), _KEYS_PER_LIST)]
+        return reduce(or_, lists, F.col(name).isNull() & F.lit(None in values))
 
     def pick(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the set."""
-        keyed = rows.withColumn("_key", F.struct(*self._keys.columns))
-        if self._is_small:
+        keyed = rows.where(self._pushed_filter).withColumn("_key", F.struct(*self._keys.columns))
+        if self._size.bytes <= _broadcast_limit(rows.sparkSession):
             return keyed.join(F.broadcast(self._stored), "_key", "left_semi").drop("_key")
         return _shuffled_join(keyed, self._stored, ["_key"], "left_semi", keyed).drop("_key")
 

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.flags import quoted
 from wardline.operators.descriptive import frequencies
-from wardline.operators.hospitalizations import HOSPITALIZATION_KEY, collapse, is_history, is_inclusion
+from wardline.operators.diagnoses import coded_hospitalizations
+from wardline.operators.hospitalizations import is_history, is_inclusion
 from wardline.operators.joins import KeySet, fits_broadcast
 
 
@@ -75,27 +76,24 @@ def attrition(stays: DataFrame, diagnoses: DataFrame) -> DataFrame:
 
     Every stage's rows are counted per patient; a stage's patients are those with a count above 0.
     """
-    hospitalizations = collapse(stays, F.count("*").alias("stays"))
-    coded = diagnoses.distinct().withColumn("coded", F.lit(True))
-    # A hospitalisation appears once per distinct code; its own counts go on the first of those rows.
-    once = F.row_number().over(Window.partitionBy(*HOSPITALIZATION_KEY).orderBy("concept_code")) == 1
-    first = F.col("first")
-    per_code = (
-        hospitalizations.join(coded, HOSPITALIZATION_KEY, "full")
-        .withColumn("first", once & F.col("stays").isNotNull())
-        .groupBy("patient_id", F.when(is_history(), F.col("concept_code")).alias("history_code"))
+    stay_count = F.count_if(F.col("code").isNull()).alias("stays")
+    history_codes = F.posexplode_outer(F.when(is_history(), F.col("codes"))).alias("code_no", "history_code")
+    # A history hospitalisation has a row per code; its own counts go on the first of them.
+    first = F.coalesce("code_no", F.lit(0)) == 0
+    per_patient = (
+        coded_hospitalizations(stays, diagnoses, stay_count)
+        .select("patient_id", "inclusion_flag", "stays", F.size("codes").alias("n_codes"), history_codes)
+        .groupBy("patient_id")
         .agg(
             F.sum(F.when(first, F.col("stays"))).alias("stays"),
-            F.count_if(first).alias("hospitalizations"),
-            F.count_if(first & is_inclusion()).alias("inclusions"),
+            F.count_if(first & (F.col("stays") > 0)).alias("hospitalizations"),
+            F.count_if(is_inclusion()).alias("inclusions"),
             F.count_if(first & is_history()).alias("history"),
-            F.count("coded").alias("diagnoses"),
+            F.sum(F.when(first, F.col("n_codes"))).alias("diagnoses"),
             F.count_if(is_history()).alias("history_diagnoses"),
+            F.size(F.collect_set("history_code")).alias("history_codes"),
         )
     )
-    per_patient = per_code.groupBy("patient_id").agg(
-        *(F.sum(name).alias(name) for name in per_code.columns[2:]), F.count("history_code").alias("history_codes")
-    )
     stages = {
         "stays": "stays",
         "hospitalizations": "hospitalizations",

@@ -1,35 +1,31 @@
 """The Charlson comorbidity index and the hospital frailty risk score (HFRS).
 
-Each score comes in two forms with equal results. The function joins any table of patients' codes
-to a score table of any size. The class is a measure for `HistoryProfile`, which shares one pass
-with the disease flags but needs the score table in hand, from `load_score_table`.
+The score tables stay tables, whatever their size. Each of their rules gets a bit beside those of the diseases,
+so one pass over the diagnoses serves flags and scores alike. A patient's bits are then joined back to the rules.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable
-from typing import NamedTuple
+from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.functions.codes import CodeSet
-from wardline.operators.code_bits import CodeBits, match_patterns
-from wardline.operators.diagnoses import STEM_LENGTH, code_stem
+from wardline.operators.code_bits import RuleTable, rule_numbers
+from wardline.operators.diagnoses import STEM_LENGTH
 from wardline.operators.joins import lookup_join
 
-# Published score tables have a few hundred rows.
-MAX_SCORE_TABLE_ROWS = 3_000
-
 # Each of these ages adds one point to the Charlson index.
 AGE_POINT_LIMITS = (50, 60, 70, 80)
 
-
-def load_score_table(table: DataFrame) -> list[Row] | None:
-    """The rows of a score table in a fixed order, or None if it is too large to hold."""
-    rows = table.coalesce(1).take(MAX_SCORE_TABLE_ROWS + 1)
-    return sorted(rows, key=repr) if len(rows) <= MAX_SCORE_TABLE_ROWS else None
+_TOTALS = {
+    "categories": "int(count_if(NOT is_frailty AND NOT cancelled))",
+    "charlson_score": "int(sum(if(NOT is_frailty AND NOT cancelled, weight, 0)))",
+    "charlson_alt_score": "int(sum(if(NOT is_frailty AND NOT cancelled, alt_weight, 0)))",
+    "stems": "int(count_if(is_frailty))",
+    "hfrs_score": "sum(if(is_frailty, weight, 0)) / 10D",
+}
 
 
 def age_points(age: Column) -> Column:
@@ -37,88 +33,34 @@ def age_points(age: Column) -> Column:
     return sum((age >= limit).cast("int") for limit in AGE_POINT_LIMITS)
 
 
-def charlson_from_codes(codes: DataFrame, charlson_map: DataFrame) -> DataFrame:
-    """The index of each patient with a matching `concept_code`.
+def score_rules(charlson_map: DataFrame | None = None, frailty_map: DataFrame | None = None) -> RuleTable | None:
+    """The rules of either score or both. A frailty stem is a category, weighted in tenths to keep sums exact."""
+    is_whole_stem, tenths = f"length(code_stem) = {STEM_LENGTH}", "int(weight * 10)"
+    forms = [
+        (charlson_map, ["code_prefix", "true", "false", "category", "weight", "alt_weight", "cancels"]),
+        (frailty_map, ["code_stem", is_whole_stem, "true", "code_stem", tenths, "0", "string(null)"]),
+    ]
+    names = "pattern", "is_prefix", "is_frailty", "category", "weight", "alt_weight", "cancels"
+    tables = [table.selectExpr(*columns).toDF(*names) for table, columns in forms if table is not None]
+    if not tables:
+        return None
+    return RuleTable(reduce(DataFrame.union, tables).where(f"NOT is_frailty OR length(pattern) <= {STEM_LENGTH}"))
 
-    A category counts once, at its greatest matching weight, unless a matching row cancels it.
-    """
-    patterns = charlson_map.withColumnRenamed("code_prefix", "pattern").withColumn("is_prefix", F.lit(True))
-    (prefix_lengths,) = patterns.agg(F.collect_set(F.length("pattern"))).first()
-    claims = match_patterns(codes.select("patient_id", "concept_code"), patterns, prefix_lengths).selectExpr(
-        "patient_id",
-        "stack(2, category, weight, alt_weight, false, cancels, null, null, true)"
-        " AS (category, weight, alt_weight, cancelled)",
-    )
-    return (
-        claims.where(F.col("category").isNotNull())
-        .groupBy("patient_id", "category")
-        .agg(*(F.max(name).alias(name) for name in ("weight", "alt_weight", "cancelled")))
-        .where(~F.col("cancelled"))
-        .groupBy("patient_id")
-        .agg(
-            F.count("*").cast("int").alias("categories"),
-            F.sum("weight").cast("int").alias("charlson_score"),
-            F.sum("alt_weight").cast("int").alias("charlson_alt_score"),
-        )
-    )
 
+def with_scores(rows: DataFrame, rules: RuleTable, words: Sequence[str]) -> DataFrame:
+    """Replace the `words` that hold the bits of `score_rules` by the scores. The other columns identify a row.
 
-def frailty_from_codes(codes: DataFrame, frailty_map: DataFrame) -> DataFrame:
-    """The score of each patient with a matching `concept_code`. Each three-character stem counts once."""
-    stems = codes.select("patient_id", code_stem().alias("code_stem"))
+    A category counts once, at its greatest matching weight, unless a matching rule cancels it. Rows that are
+    already partitioned by one of their columns are not shuffled again.
+    """
+    own = [name for name in rows.columns if name not in words]
+    claim = "stack(2, category, false, cancels, true) AS (category, cancelled)"
+    claims = rules.rows.selectExpr("rule_no", "is_frailty", "weight", "alt_weight", claim).dropna(subset="category")
+    hits = rows.select(*own, F.explode_outer(rule_numbers(words)).alias("rule_no"))
     return (
-        lookup_join(stems, frailty_map, ["code_stem"], "inner")
-        .distinct()
-        .groupBy("patient_id")
-        .agg(F.count("*").cast("int").alias("stems"), F.sum("weight").cast("double").alias("hfrs_score"))
+        lookup_join(hits, claims.distinct(), ["rule_no"], "left")
+        .groupBy(*own, "is_frailty", "category")
+        .agg(*(F.max(name).alias(name) for name in ("weight", "alt_weight", "cancelled")))
+        .groupBy(*own)
+        .agg(*(F.expr(total).alias(name) for name, total in _TOTALS.items()))
     )
-
-
-class _Rule(NamedTuple):
-    category: str
-    weight: int
-    alt_weight: int
-    cancels: str | None
-
-
-class CharlsonIndex:
-    """The measure with the columns of `charlson_from_codes`."""
-
-    def __init__(self, charlson_map: Iterable[Row]):
-        prefixes = defaultdict(list)
-        for row in charlson_map:
-            prefixes[_Rule(row.category, row.weight, row.alt_weight, row.cancels)].append(row.code_prefix)
-        self._rules = {rule: CodeSet(prefixes=tuple(listed)) for rule, listed in prefixes.items()}
-        self.code_sets = list(self._rules.values())
-
-    def columns(self, bits: CodeBits) -> dict[str, str]:
-        return {
-            "categories": self._sum(bits, dict.fromkeys(self._rules, 1)),
-            "charlson_score": self._sum(bits, {rule: rule.weight for rule in self._rules}),
-            "charlson_alt_score": self._sum(bits, {rule: rule.alt_weight for rule in self._rules}),
-        }
-
-    def _sum(self, bits: CodeBits, points: dict[_Rule, int]) -> str:
-        """Per category, the first case that applies: cancelled, or else its rules from the heaviest down."""
-        cases = {rule.category: [] for rule in self._rules}
-        for rule, code_set in self._rules.items():
-            if rule.cancels in cases:
-                cases[rule.cancels].append(f"WHEN {bits.has(code_set)} = 1 THEN 0")
-        for rule in sorted(points, key=points.get, reverse=True):
-            cases[rule.category].append(f"WHEN {bits.has(self._rules[rule])} = 1 THEN {points[rule]}")
-        return " + ".join(f"CASE {' '.join(branches)} ELSE 0 END" for branches in cases.values()) or "0"
-
-
-class FrailtyScore:
-    """The measure with the columns of `frailty_from_codes`. Adding whole tenths keeps the sum exact."""
-
-    def __init__(self, frailty_map: Iterable[Row]):
-        self._tenths = {
-            CodeSet(prefixes=(stem,)) if len(stem) == STEM_LENGTH else CodeSet(codes=(stem,)): int(weight * 10)
-            for stem, weight in frailty_map
-            if len(stem) <= STEM_LENGTH
-        }
-        self.code_sets = list(self._tenths)
-
-    def columns(self, bits: CodeBits) -> dict[str, str]:
-        return {"stems": bits.total(dict.fromkeys(self._tenths, 1)), "hfrs_score": f"{bits.total(self._tenths)} / 10D"}

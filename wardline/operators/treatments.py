@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 from wardline.functions.codes import DrugClass
 from wardline.functions.dates import calendar_days, date_from_digits
 from wardline.functions.flags import any_flag, as_flag
+from wardline.operators.followup import ONE_YEAR
 from wardline.operators.hospitalizations import ADMISSION
+from wardline.operators.joins import attach, lookup_join
 from wardline.presets.drugs import DRUG_CLASSES, OMT_PILLARS
 
 Pillars = Sequence[Sequence[str]]
 
+_DAYS_PER_WORD = 62
+
 
 def relevant_mentions(mentions: DataFrame, classes: Mapping[str, DrugClass] = DRUG_CLASSES) -> DataFrame:
     """The mentions that may set a flag. Where a missing patient counts as untreated, the rest need no shuffle."""
@@ -75,6 +79,39 @@ def therapy_periods(followup: DataFrame, mentions: DataFrame) -> DataFrame:
     )
 
 
+def days_on_therapy(followup: DataFrame, mentions: DataFrame, horizon: int = ONE_YEAR) -> DataFrame:
+    """Per patient: the days of `time_days`, at most `horizon`, that mentions of each class and of all pillars cover.
+
+    A mention runs from `ent_start` through `ent_end`, or for one day without a usable end. Covered days are bits,
+    so overlapping mentions unite by bitwise or before the shuffle, and no mention is expanded into days.
+    """
+    observed = followup.select("patient_id", ADMISSION, "time_days")
+    dates = [date_from_digits(F.col(name)).alias(name) for name in ("ent_start", "ent_end")]
+    dated = flag_mentions(relevant_mentions(mentions)).select("patient_id", *DRUG_CLASSES, *dates)
+    first, last = (calendar_days(F.col(ADMISSION), F.col(name)) for name in ("ent_start", "ent_end"))
+    spans = lookup_join(dated.where("ent_start IS NOT NULL"), observed, ["patient_id"], "inner", census=mentions)
+    spans = spans.withColumns({"begin": first, "end": F.least(F.greatest(first, last) + 1, "time_days")})
+
+    def bits_below(day: str) -> str:
+        return f"shiftleft(1L, least(greatest({day} - word * {_DAYS_PER_WORD}, 0), {_DAYS_PER_WORD}))"
+
+    words = (
+        spans.withColumn("word", F.explode(F.lit(list(range(horizon // _DAYS_PER_WORD + 1)))))
+        .withColumn("days", F.expr(f"{bits_below('end')} - {bits_below('begin')}"))
+        .where("days > 0")
+        .groupBy("patient_id", "word")
+        .agg(*(F.expr(f"bit_or({name} * days) AS {name}") for name in DRUG_CLASSES))
+    )
+    pillars = [f"({' | '.join(classes)})" for classes in OMT_PILLARS]
+    counts = {f"{name}_days": f"bit_count({name})" for name in DRUG_CLASSES} | {
+        "full_omt_days": f"bit_count({' & '.join(pillars)})",
+        "points": " + ".join(f"bit_count{pillar}" for pillar in pillars),
+    }
+    totals = words.groupBy("patient_id").agg(*(F.expr(f"int(sum({days})) AS {name}") for name, days in counts.items()))
+    covered = attach(observed.drop(ADMISSION), totals)
+    return covered.withColumn("mean_omt_score", F.try_divide("points", "time_days")).drop("points")
+
+
 def patient_therapy(
     mentions: DataFrame, classes: Mapping[str, DrugClass] = DRUG_CLASSES, pillars: Pillars = OMT_PILLARS
 ) -> DataFrame:

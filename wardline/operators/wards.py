@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardline.functions.dates import calendar_days
 from wardline.functions.flags import as_flag
 from wardline.functions.text import Terms, normalize_text
 from wardline.operators.joins import lookup_join
@@ -47,3 +48,24 @@ def mark_icu_stays(stays: DataFrame, classified_units: DataFrame) -> DataFrame:
     return lookup_join(stays, icu_units, UNIT_KEY, "left").select(
         *stays.columns, F.coalesce("icu_unit_flag", F.lit(0)).alias("icu_stay_flag")
     )
+
+
+def icu_occupancy(stays: DataFrame, classified_units: DataFrame) -> DataFrame:
+    """Per centre and `census_date`: the distinct `patients` in intensive care, and those on an inclusion stay.
+
+    A visit covers every date from its admission to its discharge, and none if they are unknown or reversed.
+    Removing repeats and then counting is also open to streams, which cannot count distinct values.
+    """
+    admitted, discharged = F.col("unit_admission_datetime"), F.col("unit_discharge_datetime")
+    visits = mark_icu_stays(stays, classified_units).where((F.col("icu_stay_flag") == 1) & (admitted <= discharged))
+    nights = calendar_days(admitted, discharged.cast("date"))
+    # An inclusion stay has a second row for each day, which counts towards `inclusion_patients`.
+    counted_as = F.when(F.col("inclusion_flag") == 1, F.lit([False, True])).otherwise(F.lit([False]))
+    return (
+        visits.withColumn("day", F.explode(F.sequence(F.lit(0), nights)))
+        .withColumn("census_date", F.date_add(admitted.cast("date"), F.col("day")))
+        .select("centre", "census_date", "patient_id", F.explode(counted_as).alias("included"))
+        .dropDuplicates()
+        .groupBy("centre", "census_date")
+        .agg(F.count_if(~F.col("included")).alias("patients"), F.count_if("included").alias("inclusion_patients"))
+    )

@@ -12,10 +12,10 @@ from wardline.operators.diagnoses import diagnosis_facts
 from wardline.operators.hospitalizations import HOSPITALIZATION_KEY
 from wardline.operators.wards import UNIT_KEY
 from wardline.plans.cohort import stays_of
-from wardline.sources.saved_table import SavedTable
+from wardline.sources.results import ResultTable, supporting_folder
 from wardline.sources.schemas import CLINICAL_TABLES
 from wardline.sources.warehouse import Warehouse
-from wardline.sources.workspace import output_folder, side_by_side
+from wardline.sources.workspace import side_by_side
 
 KEY_COLUMNS = {
     "patient": ["patient_id"],
@@ -64,14 +64,14 @@ def untreated_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_audit(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Count the rows whose keys find no partner, which the cohort build would pass over in silence.
 
-    Each check's failing rows are saved in `<output_dir>/link_audit/<check_name>`.
+    Each check's failing rows are saved in `<output_dir>/link_audit_tables/<check_name>`.
     """
     tables = Warehouse(spark, data_dir).check(*CLINICAL_TABLES)
-    folder = f"{output_folder(spark, output_dir)}/link_audit"
+    folder = supporting_folder(spark, output_dir, "link_audit")
 
     def audit(check: str) -> DataFrame:
         table, partners, key = LINKS[check]
-        saved = SavedTable(spark, f"{folder}/{check}")
+        saved = ResultTable(spark, f"{folder}/{check}")
         saved.replace(quality.unmatched(tables[table], tables[partners], key))
         failures = saved.read().agg(
             F.count("*").alias("rows_failed"), F.count_distinct("patient_id").alias("patients_affected")

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.functions.codes import ANY_CODE, CodeSet
 from wardline.functions.flags import any_flag, quoted
-from wardline.operators import scores
 from wardline.operators.comorbidities import DiseaseFlags
 from wardline.operators.demographics import with_demographics
-from wardline.operators.diagnoses import diagnosis_facts, history_codes
+from wardline.operators.diagnoses import cohort_with_codes, diagnosis_facts
 from wardline.operators.history import HistoryProfile
 from wardline.operators.hospitalizations import (
     ADMISSION,
@@ -22,27 +25,32 @@ from wardline.operators.hospitalizations import (
     without_later_history,
 )
 from wardline.operators.joins import attach
-from wardline.operators.treatments import patient_therapy, relevant_mentions
+from wardline.operators.scores import score_rules
+from wardline.operators.treatments import (
+    ever_mentioned,
+    flag_mentions,
+    patient_therapy,
+    relevant_mentions,
+    therapy_score,
+)
 from wardline.operators.wards import classify_units, mark_icu_stays
 from wardline.presets.diseases import CARDIOVASCULAR, DISEASES
 from wardline.presets.drugs import DRUG_CLASSES
-from wardline.sources.dictionaries import read_code_sets
-from wardline.sources.saved_table import SavedTable, read_table
+from wardline.sources.dictionaries import parse_code_sets
+from wardline.sources.files import StoragePath
+from wardline.sources.results import ResultTable
+from wardline.sources.saved_table import read_table
 from wardline.sources.schemas import CLINICAL_TABLES, SCORE_TABLES
 from wardline.sources.warehouse import Warehouse
-from wardline.sources.workspace import output_folder
+from wardline.sources.workspace import output_folder, side_by_side
 
 INDEX_COLUMNS = ("hosp_id", "centre", ADMISSION, DISCHARGE, "inclusion_flag", "icu_stay_flag")
 THERAPY_COLUMNS = (*DRUG_CLASSES, "omt_score")
 DEMOGRAPHIC_COLUMNS = ("gender", "birth_date", "death_date", "last_seen_date", "age_at_admission", "death_flag")
 CHARLSON_COLUMNS = ("categories", "charlson_score", "charlson_alt_score")
 FRAILTY_COLUMNS = ("stems", "hfrs_score")
-
-# Per score table: the one-pass measure, and the join that takes over if the table is too large for it.
-_SCORES = {
-    "charlson_map": (scores.CharlsonIndex, scores.charlson_from_codes),
-    "frailty_map": (scores.FrailtyScore, scores.frailty_from_codes),
-}
+# The summaries that are kept beside a saved table, so that a refresh need not read earlier input, and their keys.
+SUMMARY_KEYS = {"hospitalizations": HOSPITALIZATION_KEY, "drugs": ["patient_id"]}
 
 
 def patient_table_columns(diseases: Collection[str] = tuple(DISEASES)) -> list[str]:
@@ -61,9 +69,10 @@ def stays_of(tables: Warehouse, icu: bool = False, stays: DataFrame | None = Non
     return stays.select(*columns)
 
 
-def history_codes_of(tables: Warehouse) -> DataFrame:
-    """The distinct history codes of every patient, in the cohort or not."""
-    return history_codes(collapse(stays_of(tables)), diagnosis_facts(tables["document_data"]))
+def coded_cohort(tables: Warehouse, icu: bool = False) -> DataFrame:
+    """Every included patient's index and demographics, with the distinct `codes` of their history."""
+    cohort = cohort_with_codes(stays_of(tables, icu), diagnosis_facts(tables["document_data"]))
+    return with_demographics(cohort, tables["patient"])
 
 
 def build_cohort(tables: Warehouse, columns: Sequence[str], diseases: Mapping[str, CodeSet] = DISEASES) -> DataFrame:
@@ -92,31 +101,93 @@ def build_cohort(tables: Warehouse, columns: Sequence[str], diseases: Mapping[st
 
 
 def _index_and_history(tables: Warehouse, needed: Collection[str], diseases: Mapping[str, CodeSet]) -> DataFrame:
-    measures = [DiseaseFlags(diseases)] if diseases else []
-    joined_scores = []
-    for table, (measure, from_codes) in _SCORES.items():
-        if table in needed:
-            rows = scores.load_score_table(tables[table])
-            if rows is None:
-                joined_scores.append(from_codes(history_codes_of(tables), tables[table]))
-            else:
-                measures.append(measure(rows))
     stays = stays_of(tables, icu="unit_mapping" in needed)
-    if measures:
-        profile = HistoryProfile(*measures)
-        cohort = profile.cohort(profile.summarize(profile.evidence(stays, diagnosis_facts(tables["document_data"]))))
-    else:
-        cohort = pick_index(collapse(stays))
-    for score in joined_scores:
-        cohort = attach(cohort, score)
-    return cohort
-
-
-def _select(cohort: DataFrame, columns: Sequence[str]) -> DataFrame:
-    chosen = [any_flag(CARDIOVASCULAR).alias(name) if name == "cv_history" else quoted(name) for name in columns]
+    if "document_data" not in needed:
+        return pick_index(collapse(stays))
+    scores = score_rules(**{name: tables[name] for name in SCORE_TABLES if name in needed})
+    profile = HistoryProfile(DiseaseFlags(diseases), scores=scores)
+    return profile.cohort(profile.summarize(profile.evidence(stays, diagnosis_facts(tables["document_data"]))))
+
+
+def _select(cohort: DataFrame, columns: Sequence[str], cardiovascular: Sequence[str] = CARDIOVASCULAR) -> DataFrame:
+    chosen = [any_flag(cardiovascular).alias(name) if name == "cv_history" else quoted(name) for name in columns]
     return cohort.select("patient_id", *chosen)
 
 
+@dataclass(frozen=True)
+class Definitions:
+    """How a patient table is built. They are saved with it, for its reports and refreshes to follow."""
+
+    dictionary_name: str | None = None
+    dictionary_text: str | None = None
+    cardiovascular: Sequence[str] | None = None
+    subcodes: bool = False
+    before_index: bool = False
+
+    @classmethod
+    def of(cls, spark: SparkSession, saved: str | None) -> Definitions:
+        """Those of the table at `saved`; the study's own for no table, or for one that records none."""
+        return cls(**(ResultTable(spark, saved).note.get("definitions", {}) if saved else {}))
+
+    @cached_property
+    def diseases(self) -> Mapping[str, CodeSet]:
+        """The code set of each disease column."""
+        listed = DISEASES if self.dictionary_text is None else parse_code_sets(self.dictionary_text)
+        return {name: codes.with_subcodes() if self.subcodes else codes for name, codes in listed.items()}
+
+    def cardiovascular_diseases(self) -> Sequence[str]:
+        """The disease columns that make a cardiovascular history."""
+        names = self.cardiovascular or CARDIOVASCULAR
+        if unknown := [name for name in names if name not in self.diseases]:
+            raise ValueError(f"the dictionary lacks {', '.join(unknown)}; name its cardiovascular diseases")
+        return names
+
+
+class TableBuilder:
+    """The steps that a first build and a refresh share: from input rows to summaries, and on to patient rows."""
+
+    def __init__(self, tables: Warehouse, definitions: Definitions):
+        tables.check(*CLINICAL_TABLES, *SCORE_TABLES)
+        self._tables, self._definitions = tables, definitions
+        scores = score_rules(**{name: tables[name] for name in SCORE_TABLES})
+        self._profile = HistoryProfile(DiseaseFlags(definitions.diseases), scores=scores)
+        self.rules_digest = hashlib.sha256(self._profile.describe().encode()).hexdigest()
+        self.evidence = {
+            "hospitalizations": self._profile.evidence(stays_of(tables, True), diagnosis_facts(tables["document_data"])),
+            "drugs": flag_mentions(relevant_mentions(tables["traitement"])),
+        }
+        self.summarize = {"hospitalizations": self._profile.summarize, "drugs": ever_mentioned}
+
+    def patient_rows(self, hospitalizations: DataFrame, drugs: DataFrame, patients: DataFrame) -> DataFrame:
+        """The table's rows for the patients in the summaries."""
+        if self._definitions.before_index:
+            hospitalizations = without_later_history(hospitalizations)
+        treated = attach(self._profile.cohort(hospitalizations), drugs).withColumn("omt_score", therapy_score())
+        return _select(with_demographics(treated, patients), patient_table_columns(self._definitions.diseases))
+
+    def origin(self) -> dict:
+        """What decides the rows of a build: its input files, definitions and weights."""
+        return {
+            "inputs": self._tables.fingerprint(*CLINICAL_TABLES, *SCORE_TABLES),
+            "definitions": asdict(self._definitions),
+            "rules": self.rules_digest,
+            "built_in_weights": self._tables.built_in_weights,
+        }
+
+    def save(self, folder: str) -> ResultTable:
+        """Replace `<folder>/patient_table`, and its summaries in `<folder>/patient_table_state`."""
+        spark, build = self._tables.spark, uuid.uuid4().hex
+        note = {"build": build, "version": build, **self.origin()}
+
+        def save_summary(name: str) -> DataFrame:
+            summary = ResultTable(spark, f"{folder}/patient_table_state/{name}")
+            return summary.replace(self.summarize[name](self.evidence[name]), note, keys=SUMMARY_KEYS[name]).read()
+
+        summaries = side_by_side(spark, {name: partial(save_summary, name) for name in SUMMARY_KEYS})
+        rows = self.patient_rows(**summaries, patients=self._tables["patient"])
+        return ResultTable(spark, f"{folder}/patient_table").replace(rows, note)
+
+
 def load_cohort(
     spark: SparkSession, data_dir: str | None, columns: Sequence[str], saved: str | None = None
 ) -> DataFrame:
@@ -130,7 +201,8 @@ def load_cohort(
     cohort = read_table(spark, saved)
     if "last_seen_date" in columns:
         cohort = cohort.join(tables["patient"].select("patient_id", "last_seen_date"), "patient_id", "left")
-    return _select(cohort, columns)
+    cardiovascular = Definitions.of(spark, saved).cardiovascular_diseases() if "cv_history" in columns else ()
+    return _select(cohort, columns, cardiovascular)
 
 
 def patient_table(
@@ -139,23 +211,20 @@ def patient_table(
     *,
     output_dir: str | None = None,
     dictionary: str | None = None,
+    cardiovascular: Sequence[str] | None = None,
     subcodes: bool = False,
     before_index: bool = False,
 ) -> DataFrame:
     """Build the patient table, save it as `<output_dir>/patient_table` and return what was saved.
 
-    `dictionary` is a JSON file of diseases to flag in place of the study's twelve. With `subcodes`,
-    a disease's codes also match as prefixes. With `before_index`, history has to precede the index.
+    `dictionary` is a JSON file of diseases to flag in place of the study's twelve, and `cardiovascular` names
+    those of them that make a cardiovascular history. With `subcodes`, a disease's codes also match as
+    prefixes. With `before_index`, history has to precede the index.
     """
-    tables = Warehouse(spark, data_dir)
-    tables.check(*CLINICAL_TABLES, *SCORE_TABLES)
-    if before_index:
-        tables = Warehouse(spark, data_dir, stay=without_later_history(tables["stay"]))
-    diseases = read_code_sets(spark, dictionary) if dictionary else DISEASES
-    if subcodes:
-        diseases = {name: codes.with_subcodes() for name, codes in diseases.items()}
-    rows = build_cohort(tables, patient_table_columns(diseases), diseases)
-    return SavedTable(spark, f"{output_folder(spark, output_dir)}/patient_table").replace(rows).read()
+    name = dictionary and dictionary.rpartition("/")[2].removesuffix(".json")
+    text = dictionary and StoragePath(spark, dictionary).read_text()
+    builder = TableBuilder(Warehouse(spark, data_dir), Definitions(name, text, cardiovascular, subcodes, before_index))
+    return builder.save(output_folder(spark, output_dir)).read()
 
 
 def select_subcohort(
@@ -166,5 +235,6 @@ def select_subcohort(
     where: str = "icu_stay_flag = 1 AND cv_history = 1",
 ) -> DataFrame:
     """The patient table's rows that meet a SQL condition, with `cv_history` and `any_comorbidity` added."""
-    cohort = load_cohort(spark, data_dir, [*patient_table_columns(), "cv_history"], patient_table)
-    return cohort.withColumn("any_comorbidity", any_flag(DISEASES)).where(where)
+    diseases = Definitions.of(spark, patient_table).diseases
+    cohort = load_cohort(spark, data_dir, [*patient_table_columns(diseases), "cv_history"], patient_table)
+    return cohort.withColumn("any_comorbidity", any_flag(diseases)).where(where)

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.operators.comorbidities import DiseaseFlags, counts_under_rules, dictionary_matches
-from wardline.operators.diagnoses import diagnosis_facts, laboratory_results, with_diagnoses
+from wardline.operators.diagnoses import coded_hospitalizations, diagnosis_facts, laboratory_results
 from wardline.operators.history import HistoryProfile
-from wardline.operators.hospitalizations import HOSPITALIZATION_KEY, cohort_history, collapse, included_patients
+from wardline.operators.hospitalizations import HOSPITALIZATION_KEY, cohort_history
 from wardline.operators.joins import lookup_join
 from wardline.operators.ordering import with_row_number
 from wardline.plans.cohort import build_cohort, load_cohort, stays_of
@@ -35,7 +35,9 @@ def extract_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_with_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort's medical history: one row per history hospitalisation and diagnosis code."""
     tables = Warehouse(spark, data_dir)
-    return with_diagnoses(cohort_history(stays_of(tables, icu=True)), diagnosis_facts(tables["document_data"]))
+    stays = stays_of(tables, icu=True)
+    history = cohort_history(stays_of(tables), coded_hospitalizations(stays, diagnosis_facts(tables["document_data"])))
+    return history.withColumn("concept_code", F.explode_outer("codes")).drop("codes")
 
 
 def hosp_comorbidities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,10 +81,8 @@ def load_code_dictionary(spark: SparkSession, data_dir: str, *, dictionary: str
 def dictionary_comorbidities(spark: SparkSession, data_dir: str, *, dictionary: str | None = None) -> DataFrame:
     """The cohort patients whose history shows each disease of the users' dictionaries."""
     tables = Warehouse(spark, data_dir)
-    stays = stays_of(tables)
     entries = materialize(load_code_dictionary(spark, data_dir, dictionary=dictionary))
-    matches = dictionary_matches(collapse(stays), diagnosis_facts(tables["document_data"]), entries)
-    return matches.join(included_patients(stays), "patient_id", "left_semi").select(*matches.columns)
+    return dictionary_matches(stays_of(tables), diagnosis_facts(tables["document_data"]), entries)
 
 
 def patient_record_lookup(spark: SparkSession, data_dir: str, *, patient_id: str = "PT9E3779B97F") -> DataFrame:
@@ -107,6 +107,7 @@ def approx_lab_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     quartiles = F.percentile_approx("numeric_value", [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
     return (
         lookup_join(results, index, HOSPITALIZATION_KEY, "inner", census=tables["document_data"])
+        .distinct()
         .groupBy("concept_code", "icu_stay_flag")
         .agg(F.count("*").alias("n"), quartiles.alias("q"))
         .selectExpr("concept_code", "icu_stay_flag", "n", "q[0] AS q1", "q[1] AS median", "q[2] AS q3")

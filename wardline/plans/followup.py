@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardline.operators import followup
 from wardline.operators.demographics import is_male
@@ -12,9 +13,10 @@ from wardline.operators.followup import FollowupRule, fixed_horizon, last_seen_h
 from wardline.operators.hospitalizations import ADMISSION
 from wardline.operators.joins import with_all_levels
 from wardline.operators.quality import followup_losses, null_counts
-from wardline.plans.cohort import load_cohort
-from wardline.sources.saved_table import SavedTable
-from wardline.sources.workspace import materialize, output_folder
+from wardline.plans.cohort import coded_cohort, load_cohort
+from wardline.sources.results import save_all, supporting_folder
+from wardline.sources.warehouse import Warehouse
+from wardline.sources.workspace import materialize
 from wardline.survival.curves import event_table
 
 OUTCOME_COLUMNS = ("patient_id", "time_days", "event")
@@ -39,7 +41,17 @@ def load_followup(
 ) -> DataFrame:
     """`load_cohort` with every patient's `time_days` and `event`, usable or not, and the dates behind them."""
     dates = (ADMISSION, "death_date") if rule is fixed_horizon else DATE_COLUMNS
-    return rule(load_cohort(spark, data_dir, [*dates, *columns], saved))
+    return rule(load_cohort(spark, data_dir, list(dict.fromkeys([*dates, *columns])), saved))
+
+
+def load_coded_followup(spark: SparkSession, data_dir: str, columns: Sequence[str], saved: str | None) -> DataFrame:
+    """The patients with usable one-year follow-up, with their history `codes` and some index or personal `columns`."""
+    coded = coded_cohort(Warehouse(spark, data_dir), icu=not saved and "icu_stay_flag" in columns)
+    if saved:
+        cohort = load_cohort(spark, data_dir, [ADMISSION, "death_date", *columns], saved)
+        coded = cohort.join(coded.select("patient_id", "codes"), "patient_id", "left")
+    codes = F.coalesce("codes", F.array()).alias("codes")
+    return followup.valid(fixed_horizon(coded)).select(*OUTCOME_COLUMNS, ADMISSION, *columns, codes)
 
 
 def load_analysis_frame(
@@ -87,5 +99,5 @@ def complete_cases(
 ) -> DataFrame:
     """The numeric, null-free frame for regression. The nulls per column are saved before rows are dropped."""
     frame = materialize(load_analysis_frame(spark, data_dir, patient_table))
-    SavedTable(spark, f"{output_folder(spark, output_dir)}/complete_cases/null_counts").replace(null_counts(frame))
+    save_all({"null_counts": null_counts(frame)}, supporting_folder(spark, output_dir, "complete_cases"))
     return frame.dropna()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,15 +18,20 @@ from wardline.operators.followup import suspects, valid
 from wardline.operators.hospitalizations import ADMISSION
 from wardline.operators.quality import null_counts
 from wardline.operators.treatments import therapy_periods
-from wardline.plans.cohort import history_codes_of
-from wardline.plans.followup import ANALYSIS_VARIABLES, OUTCOME_COLUMNS, load_analysis_frame, load_followup
+from wardline.plans.followup import (
+    ANALYSIS_VARIABLES,
+    OUTCOME_COLUMNS,
+    load_analysis_frame,
+    load_coded_followup,
+    load_followup,
+)
 from wardline.plans.survival import LANDMARK_DAYS
 from wardline.presets.diseases import DISEASES
 from wardline.presets.drugs import DRUG_CLASSES
 from wardline.sources.literals import literal_frame
-from wardline.sources.saved_table import SavedTable, save_all
+from wardline.sources.results import ResultTable, save_all, supporting_folder
 from wardline.sources.warehouse import Warehouse
-from wardline.sources.workspace import materialize, output_folder
+from wardline.sources.workspace import materialize, side_by_side
 from wardline.survival.curves import weighted_kaplan_meier
 
 log = logging.getLogger(__name__)
@@ -33,6 +39,8 @@ log = logging.getLogger(__name__)
 ADJUSTMENTS = ("age_at_admission", "male", "charlson_score", "hfrs_score")
 # From this OMT score on, a patient counts as treated in the weighted comparison.
 HIGH_OMT = 2
+# The admissions of so many years before the test period choose how strongly the risk model is shrunk.
+VALIDATION_YEARS = 2
 
 
 def _columns(*names: str) -> Terms:
@@ -67,16 +75,17 @@ def study_cox_omt_furosemide(
     Also saves the fit statistics, with the reason if there is no estimate; the nulls per column;
     and the patients with suspect follow-up.
     """
-    variables = ["gender", "age_at_admission", "omt_score", "furosemide"]
+    variables = ["gender", "age_at_admission", "charlson_score", "hfrs_score", "furosemide", "omt_score"]
     patients = materialize(_cardiovascular(spark, data_dir, patient_table, variables))
-    fit = fit_cox(valid(patients), therapy_terms())
-    failure = F.lit(fit.estimate.failure).cast("string")
-    tables = {
+    folder = supporting_folder(spark, output_dir, "study_cox_omt_furosemide")
+    audits = {
         "suspect_followup": suspects(patients),
         "null_counts": null_counts(valid(patients).select(*OUTCOME_COLUMNS, "cv_history", *variables)),
-        "fit_statistics": cox_checks.fit_statistics(fit).withColumn("failure", failure),
     }
-    save_all(tables, f"{output_folder(spark, output_dir)}/study_cox_omt_furosemide")
+    steps = {"fit": partial(fit_cox, valid(patients), therapy_terms()), "audits": partial(save_all, audits, folder)}
+    fit = side_by_side(spark, steps)["fit"]
+    failure = F.lit(fit.estimate.failure).cast("string")
+    save_all({"fit_statistics": cox_checks.fit_statistics(fit).withColumn("failure", failure)}, folder)
     return fit.summary()
 
 
@@ -114,7 +123,7 @@ def cox_predicted_survival(
 ) -> DataFrame:
     """Fit and save the adjusted model, then predict from it each patient's survival at 30, 90 and 365 days."""
     patients = materialize(_complete_cardiovascular(spark, data_dir, patient_table))
-    terms, path = therapy_terms(ADJUSTMENTS), f"{output_folder(spark, output_dir)}/cox_predicted_survival/model"
+    terms, path = therapy_terms(ADJUSTMENTS), supporting_folder(spark, output_dir, "cox_predicted_survival") + "/model"
     cox_prediction.save_model(fit_cox(patients, terms), path)
     predicted = cox_prediction.predict_survival(patients, terms, path, LANDMARK_DAYS)
     return predicted.select("patient_id", "linear_predictor", *(f"survival_{day}" for day in LANDMARK_DAYS))
@@ -162,18 +171,22 @@ def mortality_risk_model(
     """Learn the whole cohort's risk from all history codes, and test it on admissions from `test_from` on.
 
     The `model` is saved and everyone is scored from the saved copy. The area under the ROC curve
-    on the test patients is logged, and saved as `evaluation`.
+    on the test patients is logged, and saved as `evaluation` with whether the fit converged.
     """
-    cohort = valid(load_followup(spark, data_dir, ["age_at_admission", "gender", "icu_stay_flag"], patient_table))
-    subset = F.when(F.col(ADMISSION) < F.lit(test_from).cast("timestamp_ntz"), "train").otherwise("test")
-    codes = history_codes_of(Warehouse(spark, data_dir))
-    patients = materialize(risk.with_code_features(cohort.withColumn("subset", subset), codes))
-
-    folder = f"{output_folder(spark, output_dir)}/mortality_risk_model"
-    model = SavedTable(spark, f"{folder}/model").replace(risk.fit_risk_model(patients.where("subset = 'train'")))
+    cohort = load_coded_followup(spark, data_dir, ["age_at_admission", "gender", "icu_stay_flag"], patient_table)
+    test_start = F.lit(test_from).cast("timestamp_ntz")
+    subset = F.when(F.col(ADMISSION) < test_start, "train").otherwise("test")
+    patients = materialize(risk.with_stems(cohort.withColumn("subset", subset)))
+    validation = F.col(ADMISSION) >= test_start - F.make_ym_interval(F.lit(VALIDATION_YEARS))
+    fit = risk.fit_risk_model(patients.where("subset = 'train'"), validation)
+
+    folder = supporting_folder(spark, output_dir, "mortality_risk_model")
+    model = ResultTable(spark, f"{folder}/model").replace(fit.model)
     scored = materialize(risk.with_risk(patients, model.read()).select("patient_id", "subset", "event", "risk"))
 
     test_auc = risk.area_under_roc(scored.where("subset = 'test'"))
     log.info("area under the ROC curve on the test patients: %s", test_auc)
-    SavedTable(spark, f"{folder}/evaluation").replace(literal_frame(spark, [(test_auc,)], "test_auc double"))
+    evaluation = [(test_auc, fit.prior_width, fit.steps, fit.converged)]
+    schema = "test_auc double, prior_width double, steps int, converged boolean"
+    save_all({"evaluation": literal_frame(spark, evaluation, schema)}, folder)
     return scored

@@ -1,79 +1,162 @@
-"""Descriptive reports on the cohort."""
+"""Descriptive reports on the cohort.
+
+Unless `diseases`, `cardiovascular` or `drugs` list other columns, a report covers the study's own, or for a table
+that was built with a dictionary, that dictionary's.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wardline.functions.flags import any_flag
+from wardline.functions.flags import any_flag, quoted
 from wardline.functions.numbers import percent_or_zero
 from wardline.operators import descriptive
-from wardline.plans.cohort import THERAPY_COLUMNS, load_cohort
-from wardline.presets.diseases import CARDIOVASCULAR, DISEASES
+from wardline.operators.comorbidities import dictionary_matches
+from wardline.operators.diagnoses import diagnosis_facts
+from wardline.plans.cohort import Definitions, load_cohort, stays_of
+from wardline.plans.diagnoses import load_code_dictionary
 from wardline.presets.drugs import DRUG_CLASSES, OMT_LEVELS, OMT_PILLARS
 from wardline.presets.wards import ICU_LABELS
-from wardline.sources.saved_table import SavedTable
-from wardline.sources.workspace import materialize, output_folder
+from wardline.sources.literals import literal_frame
+from wardline.sources.results import save_all, supporting_folder
+from wardline.sources.warehouse import Warehouse
+from wardline.sources.workspace import materialize
 
 SCORES = ("charlson_score", "hfrs_score")
+DRUGS = tuple(DRUG_CLASSES)
+OMT_DRUGS = tuple(drug for pillar in OMT_PILLARS for drug in pillar)
 
 
-def _baseline(spark: SparkSession, data_dir: str, saved: str | None) -> DataFrame:
+def _baseline(
+    spark: SparkSession, data_dir: str, saved: str | None, diseases: Sequence[str] | None, drugs: Sequence[str]
+) -> DataFrame:
     continuous = ["age_at_admission", *SCORES]
-    binary = [*CARDIOVASCULAR, *(drug for pillar in OMT_PILLARS for drug in pillar)]
+    binary = [*(diseases or Definitions.of(spark, saved).cardiovascular_diseases()), *drugs]
     cohort = load_cohort(spark, data_dir, ["icu_stay_flag", *continuous, *binary], saved)
     return descriptive.characteristics(cohort, "icu_stay_flag", ICU_LABELS, continuous, binary)
 
 
 def baseline_table(
-    spark: SparkSession, data_dir: str, *, patient_table: str | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    patient_table: str | None = None,
+    output_dir: str | None = None,
+    diseases: Sequence[str] | None = None,
+    drugs: Sequence[str] = OMT_DRUGS,
 ) -> DataFrame:
     """Baseline characteristics, overall and by intensive care. The printable form is saved as `display`."""
-    baseline = materialize(_baseline(spark, data_dir, patient_table))
-    display = SavedTable(spark, f"{output_folder(spark, output_dir)}/baseline_table/display")
-    display.replace(descriptive.display_table(baseline, ICU_LABELS))
+    baseline = materialize(_baseline(spark, data_dir, patient_table, diseases, drugs))
+    display = descriptive.display_table(baseline, ICU_LABELS)
+    save_all({"display": display}, supporting_folder(spark, output_dir, "baseline_table"))
     return baseline
 
 
-def baseline_display_table(spark: SparkSession, data_dir: str, *, patient_table: str | None = None) -> DataFrame:
-    """The baseline characteristics as printed: 14 rows, with one text column per stratum."""
-    return descriptive.display_table(_baseline(spark, data_dir, patient_table), ICU_LABELS)
+def baseline_display_table(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    patient_table: str | None = None,
+    diseases: Sequence[str] | None = None,
+    drugs: Sequence[str] = OMT_DRUGS,
+) -> DataFrame:
+    """The baseline characteristics as printed: one row per variable, with one text column per stratum."""
+    return descriptive.display_table(_baseline(spark, data_dir, patient_table, diseases, drugs), ICU_LABELS)
 
 
-def _drug_use(spark: SparkSession, data_dir: str, saved: str | None, diseases: Sequence[str]) -> DataFrame:
-    cohort = load_cohort(spark, data_dir, [*diseases, *THERAPY_COLUMNS], saved)
-    return descriptive.drug_use_by_disease(cohort, diseases, list(DRUG_CLASSES), "omt_score")
+def _drug_use(
+    spark: SparkSession, data_dir: str, saved: str | None, diseases: Sequence[str], drugs: Sequence[str]
+) -> DataFrame:
+    cohort = load_cohort(spark, data_dir, [*diseases, *drugs, "omt_score"], saved)
+    return descriptive.drug_use_by_disease(cohort, diseases, drugs, "omt_score")
 
 
-def medication_by_comorbidity(spark: SparkSession, data_dir: str, *, patient_table: str | None = None) -> DataFrame:
+def medication_by_comorbidity(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    patient_table: str | None = None,
+    diseases: Sequence[str] | None = None,
+    drugs: Sequence[str] = DRUGS,
+) -> DataFrame:
     """Per cardiovascular disease: its patients, their share on each drug class and their range of OMT scores."""
-    return _drug_use(spark, data_dir, patient_table, CARDIOVASCULAR).select(
+    diseases = diseases or Definitions.of(spark, patient_table).cardiovascular_diseases()
+    return _drug_use(spark, data_dir, patient_table, diseases, drugs).select(
         "disease",
         "patients",
         percent_or_zero("patients", "cohort_size").alias("pct_of_cohort"),
-        *(percent_or_zero(drug, "patients").alias(f"pct_{drug}") for drug in DRUG_CLASSES),
+        *(percent_or_zero(drug, "patients").alias(f"pct_{drug}") for drug in drugs),
         "min_omt_score",
         "max_omt_score",
     )
 
 
-def prevalence_matrix(spark: SparkSession, data_dir: str, *, patient_table: str | None = None) -> DataFrame:
+def prevalence_matrix(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    patient_table: str | None = None,
+    diseases: Sequence[str] | None = None,
+    drugs: Sequence[str] = DRUGS,
+) -> DataFrame:
     """The disease by drug heat map in numbers: the share of each disease's patients on each drug class."""
+    diseases = diseases or list(Definitions.of(spark, patient_table).diseases)
     return (
-        _drug_use(spark, data_dir, patient_table, list(DISEASES))
-        .unpivot(["disease", "patients"], list(DRUG_CLASSES), "drug", "treated")
+        _drug_use(spark, data_dir, patient_table, diseases, drugs)
+        .unpivot(["disease", "patients"], list(drugs), "drug", "treated")
         .select("disease", "drug", "patients", "treated", percent_or_zero("treated", "patients").alias("pct"))
     )
 
 
-def omt_distribution(spark: SparkSession, data_dir: str, *, patient_table: str | None = None) -> DataFrame:
-    """OMT scores among patients with a cardiovascular disease, and among those with any of the twelve."""
-    populations = {"cardiovascular": any_flag(CARDIOVASCULAR) == 1, "any": any_flag(DISEASES) == 1}
-    cohort = load_cohort(spark, data_dir, [*DISEASES, "omt_score"], patient_table)
+def omt_distribution(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    patient_table: str | None = None,
+    diseases: Sequence[str] | None = None,
+    cardiovascular: Sequence[str] | None = None,
+) -> DataFrame:
+    """OMT scores among patients with a cardiovascular disease, and among those with any disease."""
+    definitions = Definitions.of(spark, patient_table)
+    diseases, cardiovascular = diseases or definitions.diseases, cardiovascular or definitions.cardiovascular_diseases()
+    populations = {"cardiovascular": any_flag(cardiovascular) == 1, "any": any_flag(diseases) == 1}
+    cohort = load_cohort(spark, data_dir, [*dict.fromkeys([*diseases, *cardiovascular]), "omt_score"], patient_table)
     return descriptive.score_distribution(cohort, "omt_score", OMT_LEVELS, populations)
 
 
+def dictionary_reports(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    patient_table: str | None = None,
+    dictionary: str | None = None,
+    diseases: Sequence[str] | None = None,
+    drugs: Sequence[str] = DRUGS,
+) -> DataFrame:
+    """For every disease of the users' dictionaries: its prevalence by intensive care, drug use and OMT scores.
+
+    The diseases are columns of the patient table if `diseases` lists some, or if the table was built with a
+    dictionary and no other is given. Otherwise they are looked for in the history, as `dictionary_comorbidities` does.
+    """
+    traits, built_with = ["icu_stay_flag", *drugs, "omt_score"], Definitions.of(spark, patient_table)
+    if diseases or (built_with.dictionary_name and not dictionary):
+        names = list(diseases or built_with.diseases)
+        cohort = load_cohort(spark, data_dir, [*traits, *names], patient_table)
+        own = F.array_compact(F.array(*(F.when(F.col(quoted(name)) == 1, name) for name in names)))
+        source = built_with.dictionary_name or "study"
+        ill = cohort.select(*traits, F.lit(source).alias("dictionary_name"), F.explode(own).alias("disease"))
+        listed = literal_frame(spark, [(source, name) for name in names], "dictionary_name string, disease string")
+    else:
+        tables, cohort = Warehouse(spark, data_dir), materialize(load_cohort(spark, data_dir, traits, patient_table))
+        entries = materialize(load_code_dictionary(spark, data_dir, dictionary=dictionary))
+        matches = dictionary_matches(stays_of(tables), diagnosis_facts(tables["document_data"]), entries)
+        ill, listed = matches.join(cohort, "patient_id"), entries.select("dictionary_name", "disease").distinct()
+    return descriptive.disease_profiles(listed, ill, cohort, drugs)
+
+
 def score_histogram(spark: SparkSession, data_dir: str, *, patient_table: str | None = None) -> DataFrame:
     """Twenty-bin histograms of the comorbidity and frailty scores."""
     return descriptive.histograms(load_cohort(spark, data_dir, SCORES, patient_table), SCORES)

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.operators.quality import stack_reports
-from wardline.plans import cohort, regression, reports, studies
-from wardline.sources.saved_table import SavedTable
-from wardline.sources.schemas import CLINICAL_TABLES, SCORE_TABLES
+from wardline.plans import regression, reports, studies
+from wardline.plans.cohort import Definitions, TableBuilder
+from wardline.sources.results import ResultTable
 from wardline.sources.warehouse import Warehouse
 from wardline.sources.workspace import output_folder, side_by_side
 
@@ -38,18 +38,18 @@ ANALYSES = (
 def study_run_all(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Save the patient table and every report and study made from it; return each result's row count.
 
-    Run again on the same `output_dir`, it keeps the finished results and does the others. A result
-    is finished once it is completely saved and stems from the current version of the patient table.
+    Run again on the same `output_dir`, it keeps the finished results and does the others. The patient
+    table is finished if it was built by the study's definitions from the very files now in `data_dir`.
+    Any other result is finished once it is completely saved and stems from that table.
     """
-    Warehouse(spark, data_dir).check(*CLINICAL_TABLES, *SCORE_TABLES)
-    folder = output_folder(spark, output_dir)
-    patients = SavedTable(spark, f"{folder}/patient_table")
-    if not patients.exists():
-        cohort.patient_table(spark, data_dir, output_dir=folder)
-    origin = f"patient table version {patients.version}"
-
-    def finish(analysis: Callable[..., DataFrame]) -> SavedTable:
-        result = SavedTable(spark, f"{folder}/{analysis.__name__}")
+    builder, folder = TableBuilder(Warehouse(spark, data_dir), Definitions()), output_folder(spark, output_dir)
+    patients = ResultTable(spark, f"{folder}/patient_table")
+    if not builder.origin().items() <= patients.note.items():
+        builder.save(folder)
+    origin = {"patient_table": patients.note["version"]}
+
+    def finish(analysis: Callable[..., DataFrame]) -> ResultTable:
+        result = ResultTable(spark, f"{folder}/{analysis.__name__}")
         if result.note != origin:
             saves = {"output_dir": folder} if "output_dir" in inspect.signature(analysis).parameters else {}
             result.replace(analysis(spark, data_dir, patient_table=patients.path, **saves), origin)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardline.operators.descriptive import describe
 from wardline.operators.scores import age_points
-from wardline.plans.cohort import CHARLSON_COLUMNS, FRAILTY_COLUMNS, build_cohort, history_codes_of, load_cohort
+from wardline.plans.cohort import CHARLSON_COLUMNS, FRAILTY_COLUMNS, coded_cohort, load_cohort
 from wardline.sources.warehouse import Warehouse
 
 
@@ -34,20 +34,13 @@ def frailty_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the scores are made from: each cohort patient's distinct history codes, with their age."""
-    tables = Warehouse(spark, data_dir)
-    return history_codes_of(tables).join(build_cohort(tables, ["age_at_admission"]), "patient_id")
+    cohort = coded_cohort(Warehouse(spark, data_dir))
+    return cohort.select("patient_id", F.explode("codes").alias("concept_code"), "age_at_admission")
 
 
 def score_input_age_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of age over the rows of `score_input`, in which a patient counts once per code."""
-    tables = Warehouse(spark, data_dir)
-    ages = (
-        history_codes_of(tables)
-        .groupBy("patient_id")
-        .count()
-        .join(build_cohort(tables, ["age_at_admission"]), "patient_id")
-        .groupBy(F.col("age_at_admission").alias("value"))
-        .agg(F.sum("count").alias("frequency"))
-    )
+    cohort = coded_cohort(Warehouse(spark, data_dir)).where(F.size("codes") > 0)
+    ages = cohort.groupBy(F.col("age_at_admission").alias("value")).agg(F.sum(F.size("codes")).alias("frequency"))
     names = {"rows": "input_rows", "mean": "mean_age", "sd": "sd_age", "min": "min_age", "max": "max_age"}
     return describe(ages).withColumnsRenamed(names)

@@ -1,6 +1,6 @@
 """Whole survival studies.
 
-Each returns its curves with its tests, and saves its other tables in `<output_dir>/<study>/`.
+Each returns its curves with its tests, and saves its other tables in `<output_dir>/<study>_tables/`.
 The cohort is read once per study; every table comes from the same event table.
 """
 
@@ -13,29 +13,40 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.functions.flags import quoted
 from wardline.operators.followup import FollowupRule, fixed_horizon, last_seen_horizon, open_ended, suspects, valid
-from wardline.operators.quality import followup_losses
+from wardline.operators.quality import followup_losses, stack_reports
+from wardline.plans.cohort import Definitions, patient_table_columns
 from wardline.plans.followup import load_followup
 from wardline.plans.survival import TICK_DAYS
 from wardline.presets.diseases import CV_LABELS
 from wardline.presets.drugs import OMT_LEVELS
 from wardline.presets.wards import ICU_LABELS
-from wardline.sources.saved_table import save_all
-from wardline.sources.workspace import materialize, output_folder
+from wardline.sources.results import ResultTable, save_all, supporting_folder
+from wardline.sources.workspace import materialize
 from wardline.survival import contingency, curves, logrank
 
-_FEWER_TICK_DAYS = tuple(day for day in TICK_DAYS if day != 350)
+# The study populations, each with the values that a patient must have.
+POPULATIONS = {
+    "all": {},
+    "icu": {"icu_stay_flag": 1},
+    "non_icu": {"icu_stay_flag": 0},
+    "cv": {"cv_history": 1},
+    "icu_cv": {"icu_stay_flag": 1, "cv_history": 1},
+}
+
+_FEWER_TICKS = tuple(day for day in TICK_DAYS if day != 350)
 _OMT_LABELS = {level: f"OMT {level}" for level in OMT_LEVELS}
 
 
 def subcohort(cohort: DataFrame, population: Mapping[str, int]) -> DataFrame:
-    """The patients who have all the given values, without those columns."""
+    """The patients who have all the given values."""
     for name, value in population.items():
         cohort = cohort.where(F.col(name) == value)
-    return cohort.drop(*population)
+    return cohort
 
 
-def _with_test(curve: DataFrame, test: SavedTable, **columns: str) -> DataFrame:
+def _with_test(curve: DataFrame, test: ResultTable, **columns: str) -> DataFrame:
     """Repeat columns of a saved test on every row, under the names given as keywords."""
     values = test.read().select(F.first(F.struct(*(F.col(old).alias(new) for new, old in columns.items()))))
     return curve.withColumn("test", values.scalar()).select(*curve.columns, "test.*")
@@ -60,11 +71,11 @@ class Comparison(ABC):
     ) -> DataFrame:
         """Save the supporting tables and return the curves, with the tests on every row."""
         cohort = load_followup(spark, data_dir, [self.group, *self.population], patient_table)
-        patients = materialize(subcohort(cohort, self.population))
+        counted = materialize(curves.event_table_with_suspects(subcohort(cohort, self.population), [self.group]))
         # With at most 366 rows per level, the event table needs no further shuffle.
-        events = materialize(curves.event_table(valid(patients), [self.group])).coalesce(1)
+        events = materialize(curves.pool(valid(counted), [self.group])).coalesce(1)
         tables = {
-            "suspect_followup": suspects(patients),
+            "suspect_followup": suspects(counted),
             "at_risk": curves.numbers_at_risk(events, [self.group], self.tick_days),
             **self._tests(events),
         }
@@ -72,7 +83,7 @@ class Comparison(ABC):
             pooled = curves.pool(events)
             tables["overall_curve"] = curves.curve_with_interval(pooled)
             tables["life_table"] = curves.monthly_life_table(pooled)
-        saved = save_all(tables, f"{output_folder(spark, output_dir)}/{self.name}")
+        saved = save_all(tables, supporting_folder(spark, output_dir, self.name))
         return self._with_tests(curves.curve_with_interval(events, [self.group]), saved)
 
     @abstractmethod
@@ -80,7 +91,7 @@ class Comparison(ABC):
         """The tables that compare the groups."""
 
     @abstractmethod
-    def _with_tests(self, curve: DataFrame, saved: Mapping[str, SavedTable]) -> DataFrame:
+    def _with_tests(self, curve: DataFrame, saved: Mapping[str, ResultTable]) -> DataFrame:
         """The curves with the results of those tests."""
 
 
@@ -95,7 +106,7 @@ class TwoGroupComparison(Comparison):
             "logrank": logrank.with_verdict(logrank.two_sample(events, F.col(self.group) == 1)),
         }
 
-    def _with_tests(self, curve: DataFrame, saved: Mapping[str, SavedTable]) -> DataFrame:
+    def _with_tests(self, curve: DataFrame, saved: Mapping[str, ResultTable]) -> DataFrame:
         curve = _with_test(curve, saved["logrank"], logrank_statistic="statistic", logrank_p="p_value")
         return _with_test(curve, saved["chi_square"], chi2_statistic="statistic", chi2_p="p_value")
 
@@ -104,9 +115,9 @@ class MultiGroupComparison(Comparison):
     """Compares any number of levels by one log-rank test across all of them."""
 
     def _tests(self, events: DataFrame) -> dict[str, DataFrame]:
-        return {"logrank": logrank.with_verdict(logrank.across_groups(events, self.group, list(self.labels)))}
+        return {"logrank": logrank.with_verdict(logrank.across_groups(events, self.group))}
 
-    def _with_tests(self, curve: DataFrame, saved: Mapping[str, SavedTable]) -> DataFrame:
+    def _with_tests(self, curve: DataFrame, saved: Mapping[str, ResultTable]) -> DataFrame:
         test = saved["logrank"]
         return _with_test(curve, test, logrank_statistic="statistic", logrank_dof="dof", logrank_p="p_value")
 
@@ -123,7 +134,7 @@ def study_cv_in_icu(
     spark: SparkSession, data_dir: str, *, patient_table: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """One-year survival by cardiovascular history among intensive-care patients."""
-    study = TwoGroupComparison("study_cv_in_icu", "cv_history", CV_LABELS, {"icu_stay_flag": 1}, _FEWER_TICK_DAYS)
+    study = TwoGroupComparison("study_cv_in_icu", "cv_history", CV_LABELS, POPULATIONS["icu"], _FEWER_TICKS)
     return study.run(spark, data_dir, patient_table, output_dir)
 
 
@@ -131,7 +142,7 @@ def study_cv_outside_icu(
     spark: SparkSession, data_dir: str, *, patient_table: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """One-year survival by cardiovascular history among patients without intensive care."""
-    study = TwoGroupComparison("study_cv_outside_icu", "cv_history", CV_LABELS, {"icu_stay_flag": 0}, _FEWER_TICK_DAYS)
+    study = TwoGroupComparison("study_cv_outside_icu", "cv_history", CV_LABELS, POPULATIONS["non_icu"], _FEWER_TICKS)
     return study.run(spark, data_dir, patient_table, output_dir)
 
 
@@ -147,7 +158,7 @@ def study_omt_in_cv(
     spark: SparkSession, data_dir: str, *, patient_table: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """One-year survival by OMT score among patients with a cardiovascular history."""
-    study = MultiGroupComparison("study_omt_in_cv", "omt_score", _OMT_LABELS, {"cv_history": 1})
+    study = MultiGroupComparison("study_omt_in_cv", "omt_score", _OMT_LABELS, POPULATIONS["cv"])
     return study.run(spark, data_dir, patient_table, output_dir)
 
 
@@ -155,7 +166,7 @@ def study_omt_in_icu_cv(
     spark: SparkSession, data_dir: str, *, patient_table: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """One-year survival by OMT score among intensive-care patients with a cardiovascular history."""
-    study = MultiGroupComparison("study_omt_in_icu_cv", "omt_score", _OMT_LABELS, {"icu_stay_flag": 1, "cv_history": 1})
+    study = MultiGroupComparison("study_omt_in_icu_cv", "omt_score", _OMT_LABELS, POPULATIONS["icu_cv"])
     return study.run(spark, data_dir, patient_table, output_dir)
 
 
@@ -180,5 +191,27 @@ def study_cv_long_term(
 ) -> DataFrame:
     """Long-term curves by cardiovascular history. The count of patients left out is saved as `followup_audit`."""
     events = materialize(_events_by_history(spark, data_dir, patient_table, open_ended))
-    save_all({"followup_audit": followup_losses(events)}, f"{output_folder(spark, output_dir)}/study_cv_long_term")
+    save_all({"followup_audit": followup_losses(events)}, supporting_folder(spark, output_dir, "study_cv_long_term"))
     return curves.kaplan_meier(valid(events), ["cv_history"])
+
+
+def study_population_extracts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    patient_table: str | None = None,
+    output_dir: str | None = None,
+    populations: Sequence[str] = tuple(POPULATIONS),
+) -> DataFrame:
+    """Hand over the patient table with one-year follow-up, as one plain Parquet folder per study population.
+
+    Nobody is dropped for a null or a negative time. Returns the rows that are read back from the extracts.
+    """
+    if unknown := set(populations) - set(POPULATIONS):
+        raise ValueError(f"there is no population {', '.join(sorted(unknown))}; choose from {', '.join(POPULATIONS)}")
+    columns = [*patient_table_columns(Definitions.of(spark, patient_table).diseases), "cv_history"]
+    cohort = load_followup(spark, data_dir, columns, patient_table)
+    cohort = materialize(cohort.select("patient_id", *map(quoted, columns), "time_days", "event"))
+    extracts = {name: subcohort(cohort, POPULATIONS[name]) for name in populations}
+    saved = save_all(extracts, supporting_folder(spark, output_dir, "study_population_extracts"))
+    return stack_reports({name: extract.read() for name, extract in saved.items()}, "population")

@@ -7,16 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.operators.diagnoses import code_stem, diagnosis_facts, history_codes
+from wardline.operators.diagnoses import STEM_LENGTH
 from wardline.operators.followup import open_ended, under_every_rule, valid
-from wardline.operators.hospitalizations import ADMISSION, collapse
+from wardline.operators.hospitalizations import ADMISSION
 from wardline.operators.joins import with_all_levels
-from wardline.plans.cohort import load_cohort, stays_of
-from wardline.plans.followup import DATE_COLUMNS, OUTCOME_COLUMNS, load_followup
-from wardline.presets.drugs import OMT_LEVELS
+from wardline.plans.cohort import load_cohort
+from wardline.plans.followup import DATE_COLUMNS, load_coded_followup, load_followup
 from wardline.presets.wards import ICU_LABELS
-from wardline.sources.saved_table import SavedTable
-from wardline.sources.warehouse import Warehouse
+from wardline.sources.results import ResultTable
 from wardline.sources.workspace import materialize, output_folder
 from wardline.survival import contingency, curves, logrank
 from wardline.survival.concordance import PAIR_KINDS, concordance, concordance_index
@@ -87,23 +85,24 @@ def logrank_stratified(spark: SparkSession, data_dir: str, *, patient_table: str
 
 def logrank_k_sample(spark: SparkSession, data_dir: str, *, patient_table: str | None = None) -> DataFrame:
     """The log-rank test of survival across all OMT scores."""
-    return logrank.across_groups(_events(spark, data_dir, patient_table, ["omt_score"]), "omt_score", OMT_LEVELS)
+    return logrank.across_groups(materialize(_events(spark, data_dir, patient_table, ["omt_score"])), "omt_score")
 
 
 def logrank_pairwise_omt(spark: SparkSession, data_dir: str, *, patient_table: str | None = None) -> DataFrame:
     """Which OMT scores differ in survival: a log-rank test for each two, Bonferroni-adjusted."""
-    tests = logrank.pairwise(_events(spark, data_dir, patient_table, ["omt_score"]), "omt_score", OMT_LEVELS)
+    tests = logrank.pairwise(_events(spark, data_dir, patient_table, ["omt_score"]), "omt_score")
     return tests.withColumnsRenamed({"low": "omt_low", "high": "omt_high"})
 
 
 def logrank_code_screen(spark: SparkSession, data_dir: str, *, patient_table: str | None = None) -> DataFrame:
     """Test the carriers of every history code stem against all other patients, controlling false discoveries."""
-    tables = Warehouse(spark, data_dir)
-    outcomes = materialize(valid(load_followup(spark, data_dir, saved=patient_table)).select(*OUTCOME_COLUMNS))
-    stems = diagnosis_facts(tables["document_data"]).where("concept_code != ''").withColumn("concept_code", code_stem())
-    carriers = history_codes(collapse(stays_of(tables)), stems).withColumnRenamed("concept_code", "code_stem")
-    carrier_events = event_table(carriers.join(outcomes, "patient_id"), ["code_stem"])
-    tests = logrank.each_against_rest(carrier_events, event_table(outcomes), "code_stem")
+    stems = F.array_distinct(F.transform(F.array_remove("codes", ""), lambda code: F.substring(code, 1, STEM_LENGTH)))
+    # Every patient also counts under the null stem, which stands for the whole population.
+    carried = F.explode(F.array_append(stems, F.lit(None).cast("string")))
+    patients = load_coded_followup(spark, data_dir, [], patient_table)
+    events = materialize(event_table(patients.withColumn("code_stem", carried), ["code_stem"]))
+    carriers, everyone = events.where("code_stem IS NOT NULL"), events.where("code_stem IS NULL")
+    tests = logrank.each_against_rest(carriers, everyone, "code_stem")
     return logrank.with_false_discovery_rate(tests.drop("variance"))
 
 
@@ -121,7 +120,7 @@ def survival_by_centre(
     by = ["centre", "admission_year", "icu_stay_flag"]
     outcomes = valid(load_followup(spark, data_dir, ["centre", "icu_stay_flag"], patient_table, open_ended))
     events = event_table(outcomes.withColumn("admission_year", F.year(ADMISSION)), by)
-    saved = SavedTable(spark, f"{output_folder(spark, output_dir)}/survival_by_centre")
+    saved = ResultTable(spark, f"{output_folder(spark, output_dir)}/survival_by_centre")
     saved.replace(curves.curve_with_interval(events, by).hint("rebalance", "centre"), partition_by=["centre"])
     # A centre is never null, but one with an empty name is read back from its folder as null.
     return saved.read().fillna("", ["centre"])

@@ -10,6 +10,7 @@ from wardline.operators.followup import fixed_horizon, valid
 from wardline.operators.hospitalizations import ADMISSION
 from wardline.operators.joins import with_all_levels
 from wardline.operators.treatments import (
+    days_on_therapy,
     ever_mentioned,
     flag_mentions,
     patient_therapy,
@@ -18,8 +19,10 @@ from wardline.operators.treatments import (
     therapy_score,
 )
 from wardline.plans.cohort import build_cohort
+from wardline.plans.followup import load_followup
 from wardline.presets.drugs import DRUG_CLASSES, FOUR_PILLARS, NEWER_DRUG_CLASSES, OMT_LEVELS
 from wardline.sources.warehouse import Warehouse
+from wardline.sources.workspace import materialize
 
 
 def flag_treatments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +36,12 @@ def patient_treatments(spark: SparkSession, data_dir: str) -> DataFrame:
     return patient_therapy(Warehouse(spark, data_dir)["traitement"])
 
 
+def therapy_coverage(spark: SparkSession, data_dir: str, *, patient_table: str | None = None) -> DataFrame:
+    """How many days of the year after admission each patient is documented on each drug class and on full therapy."""
+    observed = materialize(load_followup(spark, data_dir, saved=patient_table).where("time_days > 0"))
+    return days_on_therapy(observed, Warehouse(spark, data_dir)["traitement"])
+
+
 def omt_rule_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-year deaths by OMT score under three rules.
 

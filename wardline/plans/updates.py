@@ -2,28 +2,17 @@
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Mapping
+import uuid
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.functions.codes import CodeSet
-from wardline.functions.flags import quoted
-from wardline.operators import scores
-from wardline.operators.changes import accumulate, replace_patients
-from wardline.operators.comorbidities import DiseaseFlags
-from wardline.operators.demographics import newer_versions, outdated_demographics, unversioned, with_demographics
-from wardline.operators.diagnoses import diagnosis_facts
-from wardline.operators.history import HistoryProfile
-from wardline.operators.hospitalizations import HOSPITALIZATION_KEY
-from wardline.operators.joins import attach
-from wardline.operators.treatments import ever_mentioned, flag_mentions, relevant_mentions, therapy_score
-from wardline.plans.cohort import patient_table_columns, stays_of
-from wardline.presets.diseases import DISEASES
+from wardline.operators.changes import accumulate, merge_action, revise, save_changes, with_changes
+from wardline.operators.demographics import newer_versions, outdated_demographics, unversioned
+from wardline.plans.cohort import SUMMARY_KEYS, Definitions, TableBuilder
+from wardline.sources.results import ResultTable
 from wardline.sources.saved_table import SavedTable
-from wardline.sources.schemas import CLINICAL_TABLES, SCORE_TABLES
 from wardline.sources.warehouse import Warehouse
 from wardline.sources.workspace import output_folder, side_by_side
 
@@ -49,49 +38,41 @@ def patient_upsert(spark: SparkSession, data_dir: str, *, output_dir: str | None
     return saved.read().drop("extracted_at")
 
 
-def _full_profile(tables: Warehouse, diseases: Mapping[str, CodeSet]) -> HistoryProfile:
-    charlson_map, frailty_map = (scores.load_score_table(tables[name]) for name in SCORE_TABLES)
-    if charlson_map is None or frailty_map is None:
-        raise ValueError("the score tables are too large for a refreshable table; rebuild it with patient_table")
-    return HistoryProfile(DiseaseFlags(diseases), scores.CharlsonIndex(charlson_map), scores.FrailtyScore(frailty_map))
-
-
-def refresh_patient_table(
-    delivery: Warehouse, output_dir: str, diseases: Mapping[str, CodeSet] = DISEASES
-) -> DataFrame:
-    """Merge a delivery into `<output_dir>/patient_table`, which the first delivery creates.
+def refresh_patient_table(delivery: Warehouse, output_dir: str) -> DataFrame:
+    """Merge a delivery into the table that `patient_table` saved in `output_dir`, or build it if there is none.
 
     The delivery's `stay`, `document_data` and `traitement` hold the new rows; its other tables are
-    whole. Earlier deliveries are never read again: a summary per hospitalisation and per patient is
-    kept beside the table, and only patients with new rows or changed demographics are worked out anew.
+    whole. Earlier input is never read again: only patients with new rows or changed demographics are
+    worked out anew, from their saved summaries, and the others' rows are copied.
     A stay keeps the intensive-care flag that the ward list gave it on arrival.
     Returns the whole table, with the `merge_action` that this delivery caused.
     """
-    delivery.check(*CLINICAL_TABLES, *SCORE_TABLES)
-    spark, profile = delivery.spark, _full_profile(delivery, diseases)
-    table = SavedTable(spark, f"{output_dir}/patient_table", ["patient_id"])
-    hospitalizations = SavedTable(spark, f"{table.path}/hospitalization_summary", HOSPITALIZATION_KEY)
-    drugs = SavedTable(spark, f"{table.path}/drug_summary", ["patient_id"])
-    definitions = hashlib.sha256(profile.describe().encode()).hexdigest()
-    if any(saved.exists() and saved.note != definitions for saved in (table, hospitalizations)):
-        raise ValueError(f"{table.path} was not built by a refresh with these code sets and weights; use a new folder")
-
-    evidence = profile.evidence(stays_of(delivery, icu=True), diagnosis_facts(delivery["document_data"]))
-    merges = {
-        "hospitalizations": partial(accumulate, hospitalizations, evidence, profile.summarize, definitions),
-        "drugs": partial(accumulate, drugs, flag_mentions(relevant_mentions(delivery["traitement"])), ever_mentioned),
-    }
-    concerned = reduce(DataFrame.union, side_by_side(spark, merges).values())
-    if table.exists():
-        concerned = concerned.union(outdated_demographics(table.read(), delivery["patient"]))
-
-    def patient_rows(summary: DataFrame, drug_flags: DataFrame, patients: DataFrame) -> DataFrame:
-        treated = attach(profile.cohort(summary), drug_flags).withColumn("omt_score", therapy_score())
-        return with_demographics(treated, patients).select("patient_id", *map(quoted, patient_table_columns(diseases)))
-
-    inputs = hospitalizations.read(), drugs.read(), delivery["patient"]
-    changes = replace_patients(table, concerned, patient_rows, *inputs, note=definitions)
-    actions = changes.select("patient_id", "merge_action")
+    spark, state = delivery.spark, f"{output_dir}/patient_table_state"
+    table = ResultTable(spark, f"{output_dir}/patient_table")
+    if not table.is_claimed():
+        return TableBuilder(delivery, Definitions()).save(output_dir).read().withColumn("merge_action", F.lit("inserted"))
+
+    bases = {name: ResultTable(spark, f"{state}/{name}") for name in SUMMARY_KEYS}
+    note = bases["hospitalizations"].note
+    since_build = f"{state}/refreshes-{note.get('build')}"
+    # The table cannot be read while it is replaced, so refreshes work on a keyed copy of it.
+    patients = SavedTable(spark, f"{since_build}/patients", ["patient_id"])
+    if not note or bases["drugs"].note != note or not (patients.exists() or table.note == note):
+        raise ValueError(f"the last build of {table.path} did not finish; run patient_table again")
+    builder = TableBuilder(delivery, Definitions(**note["definitions"]))
+    if builder.rules_digest != note["rules"]:
+        raise ValueError(f"{table.path} was built with other code sets and weights; run patient_table again")
+    if not patients.exists():
+        patients.replace(table.read())
+
+    summaries = {name: SavedTable(spark, f"{since_build}/{name}", SUMMARY_KEYS[name], bases[name]) for name in bases}
+    merges = {name: partial(accumulate, summaries[name], builder.evidence[name], builder.summarize[name]) for name in bases}
+    concerned = [*side_by_side(spark, merges).values(), outdated_demographics(patients.read(), delivery["patient"])]
+    inputs = summaries["hospitalizations"].read(), summaries["drugs"].read(), delivery["patient"]
+    changes = revise(patients, reduce(DataFrame.union, concerned), builder.patient_rows, *inputs)
+    table.replace(with_changes(patients.read(), changes), note | {"inputs": None, "version": uuid.uuid4().hex})
+    save_changes(patients, changes)
+    actions = changes.select("patient_id", merge_action().alias("merge_action"))
     return table.read().join(actions, "patient_id", "left").fillna("unchanged", ["merge_action"])
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.codes import CodeSet
-from wardline.sources.files import StoragePath
 
 log = logging.getLogger(__name__)
 
@@ -69,8 +68,3 @@ def parse_code_sets(json_text: str) -> dict[str, CodeSet]:
         if not any(codes):
             log.warning("%r lists no code and will never be flagged; a block of codes is written 'C00-C97'", disease)
     return {disease: CodeSet.from_entries(codes) for disease, codes in diseases.items()}
-
-
-def read_code_sets(spark: SparkSession, path: str) -> dict[str, CodeSet]:
-    """Load the dictionary file that defines the disease columns of a patient table."""
-    return parse_code_sets(StoragePath(spark, path).read_text())

@@ -1,9 +1,8 @@
-"""Parquet results that can be replaced or upserted without ever being seen half-written.
+"""Keyed tables that refreshes and streams upsert into, without ever being seen half-written.
 
-Overwriting a Parquet folder destroys the old rows before the new ones exist, and cannot read what
-it replaces. Here every write goes to a new numbered folder, `<table>/v000001` and so on, and counts
-only once its manifest is there. A stopped job leaves the last complete version in force. A table
-has one writer at a time.
+Every write goes to a new numbered folder, `<table>/_versions/v000001` and so on, and counts only once
+its manifest is there. A stopped job leaves the last complete version in force. A table has one writer
+at a time, and is read with `read_table`.
 """
 
 from __future__ import annotations
@@ -11,17 +10,16 @@ from __future__ import annotations
 import json
 import logging
 import re
-from collections.abc import Mapping, Sequence
-from functools import partial
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardline.functions.flags import quoted
 from wardline.sources.files import StoragePath
-from wardline.sources.workspace import side_by_side
+from wardline.sources.results import ResultTable, clustered
 
 log = logging.getLogger(__name__)
 
@@ -34,13 +32,13 @@ _VERSION = re.compile(r"v(\d+)")
 
 
 class _Manifest(NamedTuple):
-    """The table is the version `whole`, amended by the versions in `upserts`."""
+    """The table is the version `whole`, amended by the versions in `upserts`. Version 0 is its base."""
 
     schema: dict
     keys: list[str]
     whole: int
     upserts: list[int]
-    note: str | None
+    note: int | str | None
 
     @property
     def versions(self) -> list[int]:
@@ -48,12 +46,16 @@ class _Manifest(NamedTuple):
 
 
 class SavedTable:
-    """A table in the folder `path`. Upserts need its unique non-null `keys`."""
+    """A table in the folder `path`. Upserts need its unique non-null `keys`.
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()):
+    With a `base`, the table starts out as the rows of that result, which is neither copied nor changed.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), base: ResultTable | None = None):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
+        self._base = base
         self._own_versions: set[int] = set()
 
     def exists(self) -> bool:
@@ -61,16 +63,11 @@ class SavedTable:
         return self._latest() is not None
 
     @property
-    def note(self) -> str | None:
+    def note(self) -> int | str | None:
         """What the writer recorded about the origin of the rows, if anything."""
         manifest = self._latest()
         return manifest and manifest.note
 
-    @property
-    def version(self) -> int:
-        """A number that grows with every write."""
-        return max(self._required().versions)
-
     def read(self) -> DataFrame:
         """The current rows."""
         manifest = self._required()
@@ -83,25 +80,25 @@ class SavedTable:
         untouched = rows.join(changes, manifest.keys, "left_anti").select(*columns)
         return untouched.union(_newest(changes, manifest.keys).where("NOT _removed").select(*columns))
 
-    def replace(self, rows: DataFrame, note: str | None = None, partition_by: Sequence[str] = ()) -> SavedTable:
+    def replace(self, rows: DataFrame, note: int | str | None = None) -> SavedTable:
         """Make `rows` the whole content of the table."""
-        self._save(rows, _Manifest(rows.schema.jsonValue(), self.keys, self._next_version(), [], note), partition_by)
+        self._save(rows, _Manifest(rows.schema.jsonValue(), self.keys, self._next_version(), [], note))
         return self
 
-    def upsert(self, rows: DataFrame, removed: Column | bool = False) -> SavedTable:
-        """Insert or overwrite `rows` by key, and delete the keys of those for which `removed` holds.
+    def upsert(self, rows: DataFrame, removed: str | None = None) -> SavedTable:
+        """Insert or overwrite `rows` by key, and delete the keys of those whose column `removed` is true.
 
         The first upsert creates the table. After that, columns that the table lacks are ignored.
         """
         if not self.keys:
             raise ValueError("an upsert needs the table's keys")
-        removed = F.lit(removed).eqNullSafe(True)
+        is_removed = F.col(removed).eqNullSafe(True) if removed else F.lit(False)
         manifest, version = self._latest(), self._next_version()
         if manifest is None:
-            return self.replace(rows.where(~removed))
+            return self.replace(rows.where(~is_removed).drop(removed) if removed else rows)
         manifest = manifest._replace(keys=self.keys, upserts=[*manifest.upserts, version])
         columns = map(quoted, StructType.fromJson(manifest.schema).names)
-        self._save(rows.select(*columns, F.lit(version).alias("_version"), removed.alias("_removed")), manifest)
+        self._save(rows.select(*columns, F.lit(version).alias("_version"), is_removed.alias("_removed")), manifest)
         if len(manifest.upserts) >= MAX_PENDING_UPSERTS:
             self._compact(manifest)
         return self
@@ -117,10 +114,10 @@ class SavedTable:
         schema = StructType.fromJson(manifest.schema).add("_version", "integer").add("_removed", "boolean")
         return self.spark.read.schema(schema).parquet(*map(self._folder, manifest.upserts))
 
-    def _save(self, rows: DataFrame, manifest: _Manifest, partition_by: Sequence[str] = ()) -> None:
+    def _save(self, rows: DataFrame, manifest: _Manifest) -> None:
         """Write `rows` as the newest version that `manifest` names, and put the manifest in force."""
         previous, version = self._latest(), max(manifest.versions)
-        rows.write.partitionBy(*partition_by).parquet(self._folder(version))
+        clustered(rows, self.keys).parquet(self._folder(version))
         self._own_versions.add(version)
         self._commit(version, manifest)
         # A long-running writer clears up after itself, sparing what a reader of the previous state needs.
@@ -133,13 +130,13 @@ class SavedTable:
         log.info("saved %s", self._folder(version))
 
     def _folder(self, version: int) -> str:
-        return f"{self.path}/v{version:06d}"
+        return f"{self.path}/_versions/v{version:06d}" if version else self._base.path
 
     def _manifest_file(self, version: int) -> StoragePath:
         return StoragePath(self.spark, f"{self._folder(version)}/_manifest.json")
 
     def _versions(self) -> list[int]:
-        names = StoragePath(self.spark, self.path).names()
+        names = StoragePath(self.spark, f"{self.path}/_versions").names()
         return sorted(int(match[1]) for match in map(_VERSION.fullmatch, names) if match)
 
     def _next_version(self) -> int:
@@ -150,7 +147,7 @@ class SavedTable:
             file = self._manifest_file(version)
             if file.exists():
                 return _Manifest(**json.loads(file.read_text()))
-        return None
+        return self._base and _Manifest(self._base.read().schema.jsonValue(), self.keys, 0, [], None)
 
     def _required(self) -> _Manifest:
         manifest = self._latest()
@@ -165,13 +162,8 @@ def _newest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of a saved table, or of a plain Parquet file or folder."""
-    saved = SavedTable(spark, path)
+    """The rows of a complete result, of a keyed table, or of any other Parquet file or folder."""
+    result, saved = ResultTable(spark, path), SavedTable(spark, path)
+    if result.is_claimed():
+        return result.read()
     return saved.read() if saved.exists() else spark.read.parquet(path)
-
-
-def save_all(results: Mapping[str, DataFrame], folder: str) -> dict[str, SavedTable]:
-    """Save each result in the subfolder of its name."""
-    spark = next(iter(results.values())).sparkSession
-    writes = {name: partial(SavedTable(spark, f"{folder}/{name}").replace, rows) for name, rows in results.items()}
-    return side_by_side(spark, writes)

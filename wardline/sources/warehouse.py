@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from wardline.presets.scores import PUBLISHED_SCORE_TABLES
 from wardline.sources.files import StoragePath
 from wardline.sources.literals import literal_frame
-from wardline.sources.schemas import SCHEMAS, conform
+from wardline.sources.schemas import SCHEMAS, SchemaError, conform
 from wardline.sources.workspace import side_by_side
 
 log = logging.getLogger(__name__)
 
+# The session setting with which a caller asks for the weights in `presets.scores` in place of the score tables.
+BUILT_IN_WEIGHTS = "spark.wardline.builtInWeights"
+
 
 class Warehouse:
     """Gives each table by name, checked against its declared schema on first use.
@@ -26,6 +29,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str | None = None, **tables: DataFrame):
         self.spark = spark
         self.folder = folder
+        self.built_in_weights = spark.conf.get(BUILT_IN_WEIGHTS, "false").lower() == "true"
+        self._given = set(tables)
         self._tables = {name: conform(rows, name) for name, rows in tables.items()}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -38,25 +43,40 @@ class Warehouse:
         side_by_side(self.spark, {name: partial(self.__getitem__, name) for name in names if name not in self._tables})
         return {name: self[name] for name in names}
 
+    def fingerprint(self, *names: str) -> str | None:
+        """A digest of the paths, sizes and modification times of the tables' files; None if one is no file."""
+        if self._given.intersection(names):
+            return None
+        paths = [self._path(name) for name in names if not self._is_built_in(name)]
+        files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        return files.selectExpr("concat_ws(':', count(*), bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream of the files that arrive in it, with its declared schema."""
+        """The table as a stream of the files that arrive in it, in its declared schema.
+
+        Files are read in the types of those that are already there, and converted like those of a batch.
+        """
         path = self._path(name)
         stored = StoragePath(self.spark, path)
-        if any(not entry.startswith(("_", ".")) for entry in stored.names()):
-            self.check(name)
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        has_files = any(not entry.startswith(("_", ".")) for entry in stored.names())
+        reader = self.spark.readStream.schema(self._read(name).schema if has_files else SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}" if stored.is_file() else path)
+        return conform(reader.parquet(f"{self.folder}/{{{name}.parquet}}" if stored.is_file() else path), name)
 
     def _path(self, name: str) -> str:
         if self.folder is None:
             raise KeyError(f"table {name} was not given, and there is no folder to read it from")
         return f"{self.folder}/{name}.parquet"
 
+    def _is_built_in(self, name: str) -> bool:
+        return self.built_in_weights and name in PUBLISHED_SCORE_TABLES
+
     def _read(self, name: str) -> DataFrame:
-        if name in PUBLISHED_SCORE_TABLES and not (self.folder and StoragePath(self.spark, self._path(name)).exists()):
-            log.warning("the input has no %s; using the built-in published weights", name)
+        if self._is_built_in(name):
+            log.info("using the built-in weights as %s", name)
             return literal_frame(self.spark, PUBLISHED_SCORE_TABLES[name], SCHEMAS[name])
+        if name in PUBLISHED_SCORE_TABLES and not StoragePath(self.spark, self._path(name)).exists():
+            raise SchemaError(f"table {name} is missing; supply it, or set {BUILT_IN_WEIGHTS} to use the built-in one")
         return self.spark.read.parquet(self._path(name))

@@ -1,4 +1,4 @@
-"""The streaming jobs. Each keeps its table, state and progress in `<output_dir>/<job>/`.
+"""The streaming jobs. Each keeps its table in `<output_dir>/<job>`, and its state in `<output_dir>/<job>_state`.
 
 By default a job processes the files that have arrived, `files_per_batch` at a time, and returns its
 table. Given `every`, an interval such as '5 minutes', it keeps running instead.
@@ -6,11 +6,14 @@ table. Given `every`, an interval such as '5 minutes', it keeps running instead.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.flags import any_flag
-from wardline.operators.changes import accumulate, replace_patients
+from wardline.functions.numbers import percent_or_zero
+from wardline.operators.changes import retally, revise, save_changes
 from wardline.operators.comorbidities import DiseaseFlags
 from wardline.operators.demographics import death_date, newer_versions, unversioned
 from wardline.operators.descriptive import monthly_inclusions
@@ -19,10 +22,13 @@ from wardline.operators.followup import open_ended, valid
 from wardline.operators.history import HistoryProfile
 from wardline.operators.hospitalizations import ADMISSION, HOSPITALIZATION_KEY, collapse, pick_index
 from wardline.operators.treatments import patient_therapy
+from wardline.operators.wards import classify_units, icu_occupancy
 from wardline.plans.cohort import build_cohort, stays_of
 from wardline.plans.followup import DATE_COLUMNS
 from wardline.presets.diseases import CARDIOVASCULAR, DISEASES
+from wardline.sources.saved_table import SavedTable
 from wardline.sources.warehouse import Warehouse
+from wardline.sources.workspace import materialize
 from wardline.streaming.runtime import Feed
 from wardline.survival.curves import event_table, kaplan_meier
 
@@ -67,6 +73,14 @@ def stream_patient_treatments(
     return Feed(spark, "stream_patient_treatments", output_dir, every).upsert(patient_therapy(mentions), ["patient_id"])
 
 
+def _patient_changes(
+    changed: DataFrame, hospitalizations: SavedTable, patients: SavedTable, build: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Save the hospitalisations that Spark's keyed state reports as changed, and work out their patients anew."""
+    changed = materialize(changed)
+    return revise(patients, changed, build, hospitalizations.upsert(changed).read())
+
+
 def stream_patient_comorbidities(
     spark: SparkSession,
     data_dir: str,
@@ -82,18 +96,17 @@ def stream_patient_comorbidities(
     """
     tables, feed = Warehouse(spark, data_dir), Feed(spark, "stream_patient_comorbidities", output_dir, every)
     profile = HistoryProfile(DiseaseFlags(DISEASES))
-    hospitalizations, flags = feed.state("hospitalizations", HOSPITALIZATION_KEY), feed.result(["patient_id"])
+    hospitalizations, flags = feed.state("hospitalizations", HOSPITALIZATION_KEY), feed.keyed_result(["patient_id"])
 
     def patient_flags(summary: DataFrame) -> DataFrame:
         return profile.cohort(summary).select("patient_id", *DISEASES, any_flag(CARDIOVASCULAR).alias("cv_history"))
 
-    def merge(evidence: DataFrame) -> None:
-        concerned = accumulate(hospitalizations, evidence, profile.summarize)
-        replace_patients(flags, concerned, patient_flags, hospitalizations.read())
+    def merge(changed: DataFrame, batch_id: int) -> None:
+        save_changes(flags, _patient_changes(changed, hospitalizations, flags, patient_flags))
 
     stays = stays_of(tables, stays=tables.stream("stay", files_per_batch))
     diagnoses = diagnosis_facts(tables.stream("document_data", files_per_batch))
-    return feed.maintain(profile.evidence(stays, diagnoses), merge, flags)
+    return feed.maintain(profile.summarize(profile.evidence(stays, diagnoses)), merge, flags)
 
 
 def stream_monthly_inclusions(
@@ -110,14 +123,30 @@ def stream_monthly_inclusions(
     """
     tables, feed = Warehouse(spark, data_dir), Feed(spark, "stream_monthly_inclusions", output_dir, every)
     hospitalizations = feed.state("hospitalizations", HOSPITALIZATION_KEY)
-    cohort, counts = feed.state("cohort", ["patient_id"]), feed.result()
+    cohort, counts = feed.state("cohort", ["patient_id"]), feed.state("counts", ["centre", "month_start"])
 
-    def merge(stays: DataFrame) -> None:
-        concerned = accumulate(hospitalizations, stays, collapse)
-        replace_patients(cohort, concerned, pick_index, hospitalizations.read())
-        counts.replace(monthly_inclusions(cohort.read()))
+    def merge(changed: DataFrame, batch_id: int) -> None:
+        changes = _patient_changes(changed, hospitalizations, cohort, pick_index)
+        retally(counts, changes, monthly_inclusions, batch_id)
+        save_changes(cohort, changes)
+        feed.result().replace(counts.read().withColumn("icu_pct", percent_or_zero("icu_patients", "patients")))
 
-    return feed.maintain(stays_of(tables, icu=True, stays=tables.stream("stay", files_per_batch)), merge, counts)
+    stays = stays_of(tables, icu=True, stays=tables.stream("stay", files_per_batch))
+    return feed.maintain(collapse(stays), merge, feed.result())
+
+
+def stream_icu_occupancy(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Keep each centre's daily count of intensive-care patients current, and of those there for an inclusion stay."""
+    tables, feed = Warehouse(spark, data_dir), Feed(spark, "stream_icu_occupancy", output_dir, every)
+    occupancy = icu_occupancy(tables.stream("stay", files_per_batch), classify_units(tables["unit_mapping"]))
+    return feed.upsert(occupancy, ["centre", "census_date"])
 
 
 def stream_survival_refresh(
@@ -134,15 +163,24 @@ def stream_survival_refresh(
     it arrives, and may withdraw a death.
     """
     tables, feed = Warehouse(spark, data_dir), Feed(spark, "stream_survival_refresh", output_dir, every)
-    cohort, curves = feed.state("cohort", ["patient_id"]), feed.result()
-    if not cohort.exists():
-        cohort.replace(unversioned(build_cohort(tables, ["icu_stay_flag", *DATE_COLUMNS])))
+    cohort, events = feed.state("cohort", ["patient_id"]), feed.state("events", ["icu_stay_flag", "time_days"])
 
-    def merge(updates: DataFrame) -> None:
-        newer = newer_versions(updates, cohort.read()).where(F.col("previous").isNotNull())
-        index = "previous.icu_stay_flag", f"previous.{ADMISSION}"
-        cohort.upsert(newer.select("*", *index, death_date().alias("death_date")))
-        events = event_table(valid(open_ended(cohort.read())), ["icu_stay_flag"])
-        curves.replace(kaplan_meier(events, ["icu_stay_flag"]))
+    def tally(patients: DataFrame) -> DataFrame:
+        return event_table(valid(open_ended(patients)), ["icu_stay_flag"])
 
-    return feed.maintain(tables.stream("patient_update", files_per_batch), merge, curves)
+    if not cohort.exists():
+        cohort.replace(unversioned(build_cohort(tables, ["icu_stay_flag", *DATE_COLUMNS])))
+    if not events.exists():
+        events.replace(tally(cohort.read()))
+
+    def merge(updates: DataFrame, batch_id: int) -> None:
+        current = cohort.read()
+        newer = newer_versions(updates, current).where(F.col("previous").isNotNull())
+        newer = newer.select("*", "previous.icu_stay_flag", f"previous.{ADMISSION}", death_date().alias("death_date"))
+        sides = F.col("previous").alias("old"), F.struct(*current.columns).alias("new")
+        changes = materialize(newer.select("patient_id", *sides))
+        retally(events, changes, tally, batch_id)
+        save_changes(cohort, changes)
+        feed.result().replace(kaplan_meier(events.read(), ["icu_stay_flag"]))
+
+    return feed.maintain(tables.stream("patient_update", files_per_batch), merge, feed.result())

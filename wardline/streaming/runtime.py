@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from wardline.sources.literals import literal_frame
+from wardline.sources.results import ResultTable
 from wardline.sources.saved_table import SavedTable
 from wardline.sources.workspace import is_single_machine, output_folder
 
@@ -40,7 +41,7 @@ def _state_settings(spark: SparkSession) -> Iterator[None]:
 
 
 class Feed:
-    """One stream's folder, with its result, its state tables and the record of its progress.
+    """One stream's result, and beside it a folder with its state tables and the record of its progress.
 
     A run processes the files that have arrived and stops; given an interval in `every`, it keeps
     going. The next run on the same folder resumes where the last one ended.
@@ -51,35 +52,41 @@ class Feed:
         self._folder = f"{output_folder(spark, output_dir)}/{name}"
         self._trigger = {"processingTime": every} if every else {"availableNow": True}
 
-    def result(self, keys: Sequence[str] = ()) -> SavedTable:
-        """The table that the stream is there to keep current."""
+    def result(self) -> ResultTable:
+        """The table that the stream keeps current, if it is small enough to be replaced in every batch."""
+        return ResultTable(self._spark, self._folder)
+
+    def keyed_result(self, keys: Sequence[str]) -> SavedTable:
+        """The table that the stream keeps current, if it is upserted."""
         return SavedTable(self._spark, self._folder, keys)
 
     def state(self, name: str, keys: Sequence[str]) -> SavedTable:
         """A table of what the stream has to remember between batches."""
-        return SavedTable(self._spark, f"{self._folder}/{name}", keys)
+        return SavedTable(self._spark, f"{self._folder}_state/{name}", keys)
 
-    def maintain(self, stream: DataFrame, merge: Callable[[DataFrame], object], result: SavedTable) -> DataFrame:
-        """Pass each micro-batch to `merge`, which updates `result`. After a failure, a batch comes again."""
-        self._run(stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: merge(batch)))
+    def maintain(
+        self, stream: DataFrame, merge: Callable[[DataFrame, int], object], result: ResultTable | SavedTable
+    ) -> DataFrame:
+        """Pass each micro-batch and its id to `merge`, which updates `result`. After a failure, a batch comes again."""
+        self._run(stream.writeStream.outputMode("update").foreachBatch(merge))
         if not result.exists():
-            merge(literal_frame(self._spark, [], stream.schema))
+            merge(literal_frame(self._spark, [], stream.schema), -1)
         return result.read()
 
     def upsert(self, aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Write the rows of a streaming aggregate as they change."""
-        result = self.result(keys)
-        return self.maintain(aggregate, result.upsert, result)
+        result = self.keyed_result(keys)
+        return self.maintain(aggregate, lambda batch, _: result.upsert(batch), result)
 
     def append(self, stream: DataFrame) -> DataFrame:
-        """Write every row exactly once, through Spark's own Parquet sink, to the subfolder `rows`."""
-        path = f"{self._folder}/rows"
-        self._run(stream.writeStream.format("parquet").option("path", path))
-        return self._spark.read.schema(stream.schema).parquet(path)
+        """Write every row exactly once, through Spark's own Parquet sink."""
+        self._run(stream.writeStream.format("parquet").option("path", self._folder))
+        return self._spark.read.schema(stream.schema).parquet(self._folder)
 
     def _run(self, writer: DataStreamWriter) -> None:
+        writer = writer.option("checkpointLocation", f"{self._folder}_state/progress").trigger(**self._trigger)
         with _state_settings(self._spark):
-            query = writer.option("checkpointLocation", f"{self._folder}/progress").trigger(**self._trigger).start()
+            query = writer.start()
         try:
             query.awaitTermination()
         finally:

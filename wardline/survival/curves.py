@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardline.functions.numbers import Z_95
 from wardline.operators.followup import ONE_YEAR
+from wardline.operators.hospitalizations import ADMISSION
 from wardline.operators.joins import with_all_levels
 
 # A product that should be exactly one half may come out a few units in the last place above it.
@@ -36,9 +37,18 @@ def event_table(followup: DataFrame, by: Sequence[Column | str] = ()) -> DataFra
     return followup.groupBy(*by, "time_days").agg(F.count_if(died).alias("events"), F.count_if(~died).alias("censored"))
 
 
-def pool(events: DataFrame) -> DataFrame:
-    """The event table of all groups together."""
-    return events.groupBy("time_days").agg(F.sum("events").alias("events"), F.sum("censored").alias("censored"))
+def event_table_with_suspects(followup: DataFrame, by: Sequence[str]) -> DataFrame:
+    """An unfiltered event table in which each patient with a time of 0 or less keeps a row and their dates.
+
+    One pass over the cohort thereby serves both `suspects` and, once pooled, the curves.
+    """
+    identity = ["patient_id", ADMISSION, "death_date"]
+    return event_table(followup, [*by, *(F.when(F.col("time_days") <= 0, F.col(name)).alias(name) for name in identity)])
+
+
+def pool(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The event table of all rows together, or of the coarser groups `by`."""
+    return events.groupBy(*by, "time_days").agg(F.sum("events").alias("events"), F.sum("censored").alias("censored"))
 
 
 def kaplan_meier(events: DataFrame, by: Sequence[str] = (), from_day_zero: bool = False) -> DataFrame:
@@ -71,6 +81,20 @@ def curve_with_interval(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return with_confidence_interval(kaplan_meier(events, by, from_day_zero=True), by)
 
 
+def cumulative_incidence(counts: DataFrame, incidences: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
+    """The Aalen-Johansen estimate for competing outcomes: the share still `event_free`, and that with each outcome.
+
+    `counts` has `censored` and a count per outcome for each group and day; `incidences` names each count's share.
+    """
+    ended, at_risk = sum(map(F.col, incidences)), F.col("at_risk")
+    before_day = up_to_day(by).rowsBetween(Window.unboundedPreceding, -1)
+    rows = counts.withColumn("at_risk", F.sum(ended + F.col("censored")).over(from_day_on(by)))
+    rows = rows.withColumn("entering", F.coalesce(F.product(1 - ended / at_risk).over(before_day), F.lit(1.0)))
+    shares = [F.expr(f"sum(entering * {name} / at_risk)").over(up_to_day(by)).alias(to) for name, to in incidences.items()]
+    event_free = (F.col("entering") * (1 - ended / at_risk)).alias("event_free")
+    return rows.select(*by, "time_days", "at_risk", *incidences, "censored", event_free, *shares)
+
+
 def weighted_kaplan_meier(followup: DataFrame, weight: str, by: Sequence[str] = ()) -> DataFrame:
     """The curve of each group when every patient counts with their weight."""
     died = F.col("event") == 1

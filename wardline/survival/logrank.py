@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from itertools import combinations
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.numbers import chi_square_tail
 from wardline.operators.ordering import with_row_number, with_running_minimum
 from wardline.sources.literals import literal_frame
-from wardline.survival.curves import from_day_on, leaving, up_to_day
+from wardline.survival.curves import from_day_on, leaving, pool, up_to_day
 
-# The covariance matrix of a test across groups has a column per pair of groups.
-MAX_GROUPS = 50
+# Keeps a task's matrix of groups by days small.
+GROUPS_AT_A_TIME = 2_000
 
 # The hypergeometric variance of a day's deaths, before the groups' shares are multiplied in.
 _DAY_VARIANCE = "coalesce(try_divide(double(events) * (at_risk - events), at_risk - 1), 0D)"
@@ -67,73 +67,69 @@ def _two_sample_tests(
     return _with_test(sums)
 
 
-def _levels(events: DataFrame, group: str, levels: Sequence | None) -> list:
-    if levels is None:
-        levels = sorted(row[0] for row in events.select(group).dropna().distinct().take(MAX_GROUPS + 1))
-    if len(levels) > MAX_GROUPS:
-        raise ValueError(f"{group} has more than {MAX_GROUPS} levels; model it with Cox regression instead")
-    return list(levels)
+def _group_factors(events: DataFrame, group: str, days: pa.Table) -> pa.Table:
+    """Rows with the same cross products as the groups' standardised shares at risk per day and excess deaths.
 
-
-def _daily_shares(events: DataFrame, group: str, levels: list) -> DataFrame:
-    """Per day: `events` and `at_risk` in all, and for the g-th level `events_g`, `leaving_g` and `share_g` at risk."""
-    counts = {"events": F.col("events"), "leaving": leaving()}
-    by_level = {
-        f"{name}_{g}": F.when(F.col(group) == level, count).otherwise(0)
-        for g, level in enumerate(levels)
-        for name, count in counts.items()
-    }
-    sums = [F.sum(count).alias(name) for name, count in (counts | by_level).items()]
-    days = events.where(F.col(group).isin(levels)).groupBy("time_days").agg(*sums)
-    at_risk = F.sum("leaving").over(from_day_on())
-    shares = {f"share_{g}": F.sum(f"leaving_{g}").over(from_day_on()) / at_risk for g in range(len(levels))}
-    return days.withColumns({"at_risk": at_risk, **shares})
-
-
-def _totals(terms: Iterable[str]) -> Column:
-    return F.array(*(F.expr(f"coalesce(sum({term}), 0)") for term in terms))
-
-
-def _statistic(excess: np.ndarray, overlaps: Sequence[float]) -> float:
-    """Two groups' covariance is minus their overlap, and a group's variance is the sum of its overlaps."""
-    overlap = np.zeros((len(excess), len(excess)))
-    overlap[np.triu_indices(len(excess), 1)] = overlaps
-    overlap = overlap + overlap.T
-    covariance = np.diag(overlap.sum(axis=1)) - overlap
-    return float(excess @ np.linalg.pinv(covariance, rcond=1e-13, hermitian=True) @ excess)
+    A QR decomposition reduces each task's groups to no more rows than there are days, plus one.
+    """
+    day, deaths, at_risk, weight = (days[name].to_numpy() for name in ("time_days", "events", "at_risk", "weight"))
+    step = GROUPS_AT_A_TIME
+
+    def factorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        factor, count = np.zeros((0, len(day) + 1)), 0
+        for groups in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
+            times, sizes = groups["exits"].flatten().flatten()
+            exits = np.zeros((len(groups), len(day)))
+            np.add.at(exits, (groups["exits"].value_parent_indices().to_numpy(), np.searchsorted(day, times)), sizes)
+            shares = exits[:, ::-1].cumsum(axis=1)[:, ::-1] / at_risk
+            rows = np.column_stack([shares * np.sqrt(weight), groups["observed"].to_numpy() - shares @ deaths])
+            scale = np.sqrt(shares @ weight)
+            factor = np.linalg.qr(np.vstack([factor, rows[scale > 0] / scale[scale > 0, None]]), "r")
+            count += len(groups)
+        yield pa.record_batch({"groups": [count], "factor": [factor.tobytes()]})
+
+    exits = F.collect_list(F.struct("time_days", leaving())).alias("exits")
+    groups = events.groupBy(group).agg(exits, F.sum("events").alias("observed"))
+    return groups.mapInArrow(factorize, "groups bigint, factor binary").toArrow()
+
+
+def _statistic(factor: np.ndarray, weight: np.ndarray) -> float:
+    """The standardised covariance is the identity less the shares' cross products.
+
+    It is singular in one known direction, because the shares add up to 1. The excess deaths have no part in
+    that direction, so filling it in gives the form under the pseudo-inverse.
+    """
+    shares, excess = factor[:, :-1], factor[:, -1]
+    flat = shares @ np.sqrt(weight / weight.sum())
+    return float(excess @ np.linalg.solve(np.eye(len(factor)) - shares @ shares.T + np.outer(flat, flat), excess))
 
 
-def across_groups(events: DataFrame, group: str, levels: Sequence | None = None) -> DataFrame:
-    """Test all levels of `group` at once. Naming the possible `levels` saves looking them up.
+def across_groups(events: DataFrame, group: str) -> DataFrame:
+    """Test all non-null levels of `group` at once, however many there are. The event table is read twice.
 
-    Spark sums each group's excess deaths and their covariances; only that small system is solved here.
+    No matrix of levels by levels is formed: the system solved here is at most as large as the number of days.
     """
-    levels = _levels(events, group, levels)
-    groups = range(len(levels))
-    sums = _daily_shares(events, group, levels).agg(
-        F.expr("coalesce(sum(leaving), 0)"),
-        _totals(f"leaving_{g}" for g in groups),
-        _totals(f"events_{g} - events * share_{g}" for g in groups),
-        _totals(f"{_DAY_VARIANCE} * share_{g} * share_{h}" for g, h in combinations(groups, 2)),
-    )
-    patients, sizes, excess, overlaps = sums.first()
-    dof = max(sum(size > 0 for size in sizes) - 1, 0)
-    result = patients, dof, _statistic(np.array(excess), overlaps) if dof else 0.0
+    events = events.where(F.col(group).isNotNull())
+    pooled = pool(events).withColumn("at_risk", F.sum(leaving()).over(from_day_on()))
+    days = pooled.withColumn("weight", F.expr(_DAY_VARIANCE)).toArrow().sort_by("time_days")
+    parts, weight = _group_factors(events, group, days), days["weight"].to_numpy()
+    factor = np.linalg.qr(np.frombuffer(b"".join(parts["factor"].to_pylist())).reshape(-1, len(days) + 1), "r")
+    patients, dof = max(days["at_risk"].to_pylist(), default=0), max(sum(parts["groups"].to_pylist()) - 1, 0)
+    result = patients, dof, _statistic(factor, weight) if len(factor) > 1 else 0.0
     test = literal_frame(events.sparkSession, [result], "patients bigint, dof int, statistic double")
     return test.withColumn("p_value", chi_square_tail(F.col("statistic"), F.col("dof")))
 
 
-def pairwise(events: DataFrame, group: str, levels: Sequence | None = None) -> DataFrame:
-    """Test each two occupied levels, `low` and `high`, and add the Bonferroni `adjusted_p`."""
+def pairwise(events: DataFrame, group: str) -> DataFrame:
+    """Test each two non-null levels, `low` and `high`, and add the Bonferroni `adjusted_p`."""
     level, other = F.col(group), F.col("other")
     contrasts = (
-        events.withColumn("other", F.explode(F.lit(_levels(events, group, levels))))
+        events.withColumn("levels", F.collect_set(level).over(Window.partitionBy()))
+        .withColumn("other", F.explode("levels"))
         .where(level != other)
         .withColumns({"low": F.least(level, other), "high": F.greatest(level, other)})
     )
-    contrast = Window.partitionBy("low", "high")
-    occupied = contrasts.withColumn("both", F.min(level).over(contrast) < F.max(level).over(contrast)).where("both")
-    tests = _two_sample_tests(occupied, level == F.col("high"), by=["low", "high"])
+    tests = _two_sample_tests(contrasts, level == F.col("high"), by=["low", "high"])
     adjusted = F.least(F.col("p_value") * F.count("*").over(Window.partitionBy()), F.lit(1.0))
     return tests.select("low", "high", "patients", "statistic", "p_value", adjusted.alias("adjusted_p"))
 
