@@ -37,6 +37,8 @@ LOOK_ALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@":
 SEGMENT_BITS = math.log2(5)
 LONGEST_REPEATED_UNIT = 16
 YEARS = 140
+# A value far longer than any password is explained in stretches of this length, which bounds the memory.
+STRETCH = 1 << 16
 
 _RANKS = {word: rank for rank, word in enumerate(COMMON_WORDS, 1)}
 _WORD_STARTS = {word[:length] for word in COMMON_WORDS for length in range(1, len(word) + 1)}
@@ -156,4 +158,5 @@ def cheapest_segmentation(value: str) -> list[Segment]:
 
 def guess_bits(value: str) -> float:
     """The logarithm to base 2 of the guesses that the value costs; 0 for the empty value."""
-    return sum((segment.bits + SEGMENT_BITS for segment in cheapest_segmentation(value)), 0.0)
+    stretches = (cheapest_segmentation(value[start : start + STRETCH]) for start in range(0, len(value), STRETCH))
+    return sum((segment.bits + SEGMENT_BITS for segments in stretches for segment in segments), 0.0)

@@ -7,6 +7,7 @@ import os
 import zipfile
 from collections.abc import Iterator
 from pathlib import Path
+from threading import Lock
 from weakref import WeakSet
 
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.sql import SparkSession
 
 _LIBRARY = Path(__file__).resolve().parents[1]
 _supplied_contexts = WeakSet()
+_shipping = Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -24,14 +26,15 @@ def ship_library(spark: SparkSession) -> None:
     A library that is itself loaded from an archive came by `--py-files`, and has been sent already.
     """
     context = spark.sparkContext
-    if context in _supplied_contexts or not _LIBRARY.is_dir():
-        return
-    path = os.path.join(SparkFiles.getRootDirectory(), f"{_LIBRARY.name}-modules.zip")
-    with zipfile.ZipFile(path, "w") as archive:
-        for module in sorted(_LIBRARY.rglob("*.py")):
-            archive.writestr(zipfile.ZipInfo(module.relative_to(_LIBRARY.parent).as_posix()), module.read_bytes())
-    context.addPyFile(path)
-    _supplied_contexts.add(context)
+    with _shipping:
+        if context in _supplied_contexts or not _LIBRARY.is_dir():
+            return
+        path = os.path.join(SparkFiles.getRootDirectory(), f"{_LIBRARY.name}-modules.zip")
+        with zipfile.ZipFile(path, "w") as archive:
+            for module in sorted(_LIBRARY.rglob("*.py")):
+                archive.writestr(zipfile.ZipInfo(module.relative_to(_LIBRARY.parent).as_posix()), module.read_bytes())
+        context.addPyFile(path)
+        _supplied_contexts.add(context)
 
 
 def flat_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
