@@ -1,6 +1,7 @@
 """Corpora and tokenizers that the tests of the corpus operators share."""
 
 import os
+from pathlib import Path
 
 import pytest
 from tokenizers import Tokenizer
@@ -19,13 +20,20 @@ def corpus(frame):
 
 
 @pytest.fixture(scope="session")
-def library_ids():
+def tokenizer_dir():
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR does not name a folder of tokenizers")
+    return Path(os.environ["TOKENIZER_DIR"])
+
+
+@pytest.fixture(scope="session")
+def library_ids(tokenizer_dir):
     """The ids that the tokenizer library itself gives for a whole text."""
     loaded = {}
 
     def encode(name, text):
         if name not in loaded:
-            loaded[name] = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
+            loaded[name] = Tokenizer.from_file(str(tokenizer_dir / name))
         return loaded[name].encode(text or "", add_special_tokens=False).ids
 
     return encode

@@ -12,7 +12,8 @@ from wardline.llm.statements import statement
 def prose(n_words, seed):
     """So many invented words, the same for the same seed."""
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices("abcdefghijklmnopqrstuvwxyzé", k=chance.randint(2, 8))) for _ in range(n_words))
+    letters = "abcdefghijklmnopqrstuvwxyzé"
+    return " ".join("".join(chance.choices(letters, k=chance.randint(2, 8))) for _ in range(n_words))
 
 
 def odd_rows():

@@ -22,7 +22,8 @@ def brute_force(text, items, rule):
         width = min(size, rule.shingle_words)
         for window in (item[first : first + size] for first in range(len(item) - size + 1)):
             for start in range(len(found) - size + 1):
-                same = [found[start + at : start + at + width] == window[at : at + width] for at in range(size - width + 1)]
+                places = range(size - width + 1)
+                same = [found[start + at : start + at + width] == window[at : at + width] for at in places]
                 if sum(same) >= rule.containment * len(same):
                     hit.update(range(start, start + size))
                     item_ids.add(item_id)

@@ -15,7 +15,8 @@ BRIEF = Training(max_documents=10, steps=25)
 
 def random_network():
     random = np.random.default_rng(0)
-    return random, gru.Weights(*(part + random.normal(0, 0.5, part.shape) for part in gru.initial_weights(3, 2, random)))
+    initial = gru.initial_weights(3, 2, random)
+    return random, gru.Weights(*(part + random.normal(0, 0.5, part.shape) for part in initial))
 
 
 def test_gradients_match_finite_differences():
@@ -41,7 +42,8 @@ def test_a_position_sees_both_sides_and_no_padding():
 
 def two_languages(corpus, partitions):
     # Lower and upper case stand in for two languages.
-    rows = [(i, prose(40, i).upper() if i % 2 else prose(40, i)) for i in range(400)] + [(400, None), (None, "no label")]
+    unusable = [(400, None), (None, "no label")]
+    rows = [(i, prose(40, i).upper() if i % 2 else prose(40, i)) for i in range(400)] + unusable
     return corpus(rows, partitions).withColumn("lang", F.expr("decode(doc_id % 2, 0, 'lower', 1, 'upper')"))
 
 

@@ -12,6 +12,8 @@ from wardline.llm import queries
 from wardline.llm.hilbert import hilbert_keys
 from wardline.llm.packing import assemble_sequences, pack_documents
 
+pytestmark = pytest.mark.usefixtures("tokenizer_dir")
+
 TOKENIZER = queries.PACKING_TOKENIZER
 
 

@@ -8,6 +8,8 @@ from wardline.llm.corpus import read_table
 from wardline.llm.queries import PACKING_TOKENIZER
 from wardline.llm.shuffles import store
 
+pytestmark = pytest.mark.usefixtures("tokenizer_dir")
+
 DOCUMENTS = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
 ).append(pa.field("row_key", pa.string()))

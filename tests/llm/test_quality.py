@@ -16,7 +16,8 @@ def measures(text):
     windows = list(zip(words, words[1:], words[2:]))
     counts = Counter(windows)
     repeated = {start + step for start, window in enumerate(windows) if counts[window] > 1 for step in range(3)}
-    return len(words), len("".join(words)), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines)), len(repeated)
+    symbols = sum(map(text.count, "#*$%&|<>"))
+    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
 def documents(frame, rows):
@@ -51,5 +52,5 @@ def test_other_columns_pass_through_and_an_empty_table_stays_empty(corpus):
     assert filter_by_quality(rows.limit(0)).count() == 0
 
 
-def test_the_job_matches_its_statement_without_python(spark, small_dir):
+def test_the_job_matches_its_statement(spark, small_dir):
     assert_matches_statement(queries.quality_rules, spark, small_dir)

@@ -10,9 +10,9 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, configur
     configure("spark.sql.shuffle.partitions", "32")
     rows = spark.range(9_000, numPartitions=2).selectExpr("id", "if(id % 3 = 0, -1, id) AS key")
     lookup = spark.range(-1, 2, numPartitions=1).selectExpr("id AS key", "id AS found")
-    joined = spread_join(rows, lookup, "key", F.col("id"), "left").select("id", "found", F.spark_partition_id())
-    totals = with_group_total(rows, "key", "top", F.max, F.col("id"), F.col("id")).select("id", "top", F.spark_partition_id())
-    for result, value in ((joined, lambda i: {1: 1}.get(i) if i % 3 else -1), (totals, lambda i: i if i % 3 else 8_997)):
-        found = result.collect()
-        assert_rows([row[:2] for row in found], [(i, value(i)) for i in range(9_000)])
+    joined = spread_join(rows, lookup, "key", F.col("id"), "left").selectExpr("id", "coalesce(found, id)")
+    totals = with_group_total(rows, "key", "top", F.max, F.col("id"), F.col("id")).select("id", "top")
+    for result, of_hot_key in ((joined, -1), (totals, 8_997)):
+        found = result.withColumn("task", F.spark_partition_id()).collect()
+        assert_rows([row[:2] for row in found], [(i, i if i % 3 else of_hot_key) for i in range(9_000)])
         assert max(sum(row[2] == task for row in found) for task in range(32)) < 900

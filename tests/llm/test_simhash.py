@@ -34,7 +34,8 @@ def test_ball_hashing_connects_what_comparing_all_pairs_does(frame, distance):
     while len(prints) < 60:
         prints.append(chance.choice(prints) ^ sum(1 << bit for bit in chance.sample(range(63), chance.randint(0, 4))))
     roots = component_roots(close_fingerprints(frame(zip(prints), "fingerprint long"), distance))
-    assert_rows(roots, [pair for pair in least_reachable(dict(zip(prints, prints)), distance).items() if len(set(pair)) > 1])
+    expected = least_reachable(dict(zip(prints, prints)), distance)
+    assert_rows(roots, [pair for pair in expected.items() if len(set(pair)) > 1])
 
 
 def test_a_long_chain_becomes_one_component(frame):
@@ -48,7 +49,8 @@ def test_groups_of_odd_rows(corpus):
     first = {}
     for doc_id, text in sorted(rows, key=lambda row: (row[0] is None, row[0] or 0)):
         first.setdefault(fingerprint(text), doc_id)
-    groups = [(row.doc_id, row.fingerprint % 2**64, row.component_id) for row in near_duplicate_groups(corpus(rows)).collect()]
+    found = near_duplicate_groups(corpus(rows)).collect()
+    groups = [(row.doc_id, row.fingerprint % 2**64, row.component_id) for row in found]
     assert_rows(groups, [(doc_id, fingerprint(text), first[fingerprint(text)]) for doc_id, text in rows])
 
 

@@ -32,7 +32,8 @@ def brute_force(rows, width):
 
 def assert_like_brute_force(corpus, rows, width, **options):
     result = remove_repeated_substrings(corpus(rows), width, **options).collect()
-    assert_rows([(i, size, list(map(tuple, spans)), bytes(kept)) for i, size, spans, kept in result], brute_force(rows, width))
+    found = [(i, size, list(map(tuple, spans)), bytes(kept)) for i, size, spans, kept in result]
+    assert_rows(found, brute_force(rows, width))
 
 
 def shares(strings):
@@ -91,5 +92,6 @@ def test_tables_without_a_window(corpus):
 def test_the_job_matches_brute_force_and_shuffles_the_texts_once(spark, small_dir):
     expected = brute_force(table_rows(small_dir, "documents", "doc_id", "text"), 50)
     result = queries.repeated_substrings(spark, small_dir)
-    assert_rows(result, [(i, n, n - len(kept), len(spans), hashlib.sha256(kept).hexdigest()) for i, n, spans, kept in expected])
+    digests = [(i, n, n - len(kept), len(spans), hashlib.sha256(kept).hexdigest()) for i, n, spans, kept in expected]
+    assert_rows(result, digests)
     assert result._jdf.queryExecution().executedPlan().toString().count("ReusedExchange") == 2

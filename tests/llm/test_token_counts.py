@@ -13,6 +13,8 @@ from wardline.llm import queries
 from wardline.llm.encoding import Encoder
 from wardline.llm.token_counts import count_in_chunks, count_tokens
 
+pytestmark = pytest.mark.usefixtures("tokenizer_dir")
+
 FRAGMENTS = [
     *"aZ09.,'!<|>-é×İΣ漢🙂",
     *" \n\t\r\u00a0\u0085\u2003\u3000\u0301\u0323\u1100\u1161\x00\x1c",
@@ -43,7 +45,8 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(named_encoder, li
 @given(text=TEXTS, copies=st.integers(1, 6), chunk=st.integers(1, 40), overlap=st.integers(1, 30))
 def test_spliced_chunks_count_like_the_whole_text(named_encoder, library_ids, text, copies, chunk, overlap):
     name, encoder = named_encoder
-    assert count_in_chunks(encoder, text * copies, chunk + overlap, overlap).n_tokens == len(library_ids(name, text * copies))
+    count = count_in_chunks(encoder, text * copies, chunk + overlap, overlap)
+    assert count.n_tokens == len(library_ids(name, text * copies))
 
 
 def test_an_overlap_inside_one_word_is_widened(named_encoder, library_ids):

@@ -63,7 +63,8 @@ def test_odd_pages_come_back_exactly(spark, frame, tmp_path):
     pages += [(1, None, "same", None), (3, "http://a/\r\nPage-ID: 9", "same", None), (None, "", "same", None)]
     folder = tmp_path / "web archives"
     written = write_archives(frame(pages, PAGES), str(folder), min_revisit_bytes=1, archive_bytes=50_000).collect()
-    assert len(written) > 1 and {path.name for path in folder.iterdir()} == {row.archive.split("/")[-1] for row in written}
+    names = {row.archive.split("/")[-1] for row in written}
+    assert len(written) > 1 and {path.name for path in folder.iterdir()} == names
     assert all(gzip.decompress(path.read_bytes()).startswith(b"WARC/1.1\r\n") for path in folder.iterdir())
 
     records = {record.record_id: record for record in read_archives(spark, str(folder)).collect()}

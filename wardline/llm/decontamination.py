@@ -105,7 +105,8 @@ def _verified(candidates: DataFrame) -> DataFrame:
         return found == F.slice(window, place + 1, width)
 
     contained = bounded.where(F.size(F.filter(window_starts(window, width), in_place)) >= F.col("needed"))
-    return contained.select("row_key", "window", F.struct(start.alias("start"), (start + size).alias("end")).alias("span"))
+    span = F.struct(start.alias("start"), (start + size).alias("end"))
+    return contained.select("row_key", "window", span.alias("span"))
 
 
 def find_overlaps(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:

@@ -85,7 +85,8 @@ def _training_sample(documents: DataFrame, training: Training) -> pa.Table:
     if len(sizes) > min(training.max_languages, training.max_documents):
         raise ValueError("the labels name more languages than the training bounds allow")
     quota = training.max_documents // max(len(sizes), 1)
-    size_of = F.map_from_arrays(F.lit(list(sizes)).cast("array<string>"), F.lit(list(sizes.values())).cast("array<long>"))
+    languages = F.lit(list(sizes)).cast("array<string>")
+    size_of = F.map_from_arrays(languages, F.lit(list(sizes.values())).cast("array<long>"))
     # Thinning to a few times the quota first keeps each language's ranking small.
     thinned = labelled.where((F.col("draw") / 2.0**64 + 0.5) * size_of[F.col("lang")] <= 2 * quota + 32)
     start = F.pmod("draw", F.greatest(F.length("bytes") - training.excerpt_bytes + 1, F.lit(1))) + 1

@@ -64,7 +64,7 @@ def _widened(ids: Column, stored_as: np.dtype) -> Column:
 
 def _tokenized(documents: DataFrame, definition: Broadcast, end_id: int, stored_as: np.dtype) -> DataFrame:
     texts = documents.select(row_key().alias("row_key"), text_or_empty().alias("text"))
-    schema = StructType([texts.schema["row_key"]]).add("curve_key", "long").add("doc_tokens", "long").add("ids", "binary")
+    schema = StructType([texts.schema["row_key"], *StructType.fromDDL("curve_key long, doc_tokens long, ids binary")])
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", BATCH_BYTES, BATCH_ROWS):

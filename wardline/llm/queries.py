@@ -66,7 +66,9 @@ def training_pieces(documents: DataFrame) -> DataFrame:
     """The pieces of the packed training sequences, with their token ids and a checksum of them."""
     pieces = pack_documents(documents, PACKING_TOKENIZER, END_OF_DOCUMENT_ID, CONTEXT_TOKENS)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "curve_key", "ids")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "curve_key", "ids"
+    )
 
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:

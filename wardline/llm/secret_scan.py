@@ -112,6 +112,7 @@ def redact_secrets(documents: DataFrame, mask: str = "[SECRET]", min_guess_bits:
         suspects = _texts_with_clues(texts)
         return pa.array([_redacted(text, scan_text(text, min_guess_bits), mask) for text in suspects], pa.string())
 
-    rows = documents.select(F.struct("*").alias("document"), F.arrow_udf(redact, "string")(text_or_empty()).alias("new"))
+    redacted = F.arrow_udf(redact, "string")(text_or_empty())
+    rows = documents.select(F.struct("*").alias("document"), redacted.alias("new"))
     document = with_text(F.col("document"), F.coalesce("new", "document.text"), documents.columns)
     return rows.select(F.inline(F.array(document)))

@@ -56,7 +56,8 @@ def _majority_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
     """`row_key` and a 64-bit `fingerprint`, whose bits are those set in more than half of the shingle hashes."""
     ship_library(documents.sparkSession)
-    hashed = documents.select(row_key().alias("row_key"), shingle_hashes(text_or_empty(), shingle_words).alias("hashes"))
+    hashes = shingle_hashes(text_or_empty(), shingle_words)
+    hashed = documents.select(row_key().alias("row_key"), hashes.alias("hashes"))
     return hashed.mapInArrow(_majority_bits, StructType([hashed.schema["row_key"]]).add("fingerprint", LongType()))
 
 

@@ -169,7 +169,8 @@ class _Exchange:
         spans = pa.StructArray.from_arrays([starts - origins, ends - origins], fields=list(_SPAN))
         kept_offsets = texts.offsets - np.append(0, np.cumsum(ends - starts))[bounds]
         kept = cut_bytes(texts.data[~covered], kept_offsets)
-        return pa.table([doc_ids, np.diff(texts.offsets), pa.ListArray.from_arrays(bounds, spans), kept], schema=_RESULT)
+        columns = [doc_ids, np.diff(texts.offsets), pa.ListArray.from_arrays(bounds, spans), kept]
+        return pa.table(columns, schema=_RESULT)
 
 
 def _in_buckets(messages: DataFrame, step: Callable, schema: pa.Schema) -> DataFrame:

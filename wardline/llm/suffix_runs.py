@@ -72,7 +72,9 @@ def sort_runs(texts: Texts, ranks: np.ndarray, anchors: Anchors, buckets: np.nda
     around = sliding_window_view(texts.data, window + in_before.shape[1])[anchors.position - in_before.shape[1]]
     heads, before = around[:, -window:] * in_head, around[:, -window - 1 :: -1] * in_before
 
-    numbers = np.column_stack([buckets, anchors.nearest, anchors.farthest, anchors.position]).astype(">u4").view(np.uint8)
+    # One sort of byte strings orders by bucket, then by content, and last by position, so by document.
+    numbers = np.column_stack([buckets, anchors.nearest, anchors.farthest, anchors.position])
+    numbers = numbers.astype(">u4").view(np.uint8)
     keys = np.hstack([numbers[:, :4], heads, before, numbers[:, 4:]])
     order = _sort_order(keys)
     is_leader = _shared_prefixes(keys[order]) < keys.shape[1] - 4

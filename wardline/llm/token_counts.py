@@ -95,7 +95,9 @@ def _count_batch(encoder: Encoder, texts: pa.Array, chunk_chars: int, overlap_ch
     return counts
 
 
-def count_tokens(documents: DataFrame, tokenizer: str, chunk_chars: int = 16_384, overlap_chars: int = 128) -> DataFrame:
+def count_tokens(
+    documents: DataFrame, tokenizer: str, chunk_chars: int = 16_384, overlap_chars: int = 128
+) -> DataFrame:
     """One row per input row, without a shuffle: `doc_id`, `n_bytes`, `n_tokens`, `n_chunks` and `n_widenings`.
 
     `tokenizer` is the path of a `tokenizers` file. The count is that of the library for the whole text, with

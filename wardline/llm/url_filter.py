@@ -21,7 +21,8 @@ ALLOW, BLOCK, BLOCKED_DOMAIN = "a", "b", "d"
 
 def _listed_keys(rules: DataFrame, blocked_domains: DataFrame | None) -> DataFrame:
     verdict = F.col("verdict")
-    listed = rules.select(F.when(verdict == "allow", ALLOW).when(verdict == "block", BLOCK).alias("mark"), "host", "path")
+    mark = F.when(verdict == "allow", ALLOW).when(verdict == "block", BLOCK)
+    listed = rules.select(mark.alias("mark"), "host", "path")
     if blocked_domains is not None:
         listed = listed.union(blocked_domains.select(F.lit(BLOCKED_DOMAIN), "host", F.lit("")))
     listed = listed.dropna(subset=["mark", "host"]).fillna("", ["path"])

@@ -133,7 +133,8 @@ def write_archives(
     shared = sizes.where(F.col("size") >= min_revisit_bytes)
     originals = with_group_total(shared, "digest", "original", F.max, F.col("key"), spread=F.col("key"))
     total = sizes.select(F.sum("size")).first()[0] or 0
-    n_archives = max(math.ceil(total / archive_bytes), min(total // BATCH_BYTES, spark.sparkContext.defaultParallelism), 1)
+    busy_cores = min(total // BATCH_BYTES, spark.sparkContext.defaultParallelism)
+    n_archives = max(math.ceil(total / archive_bytes), busy_cores, 1)
 
     originals = originals.select("key", "original").repartition(n_archives, "key").distinct()
     ordered = rows.repartition(n_archives, "key").join(originals, "key", "left").sortWithinPartitions("key")
