@@ -106,7 +106,8 @@ def scored(frame, codes: dict[str, list[str]], table: str, rows: list[tuple]):
     diagnoses = frame([(who, 1, "a", code) for who, listed in codes.items() for code in listed], DIAGNOSES)
     profile = HistoryProfile(scores=scores.score_rules(**{table: frame(rows, SCHEMAS[table])}))
     measured = profile.per_hospitalization(diagnoses.drop("concept_code").distinct(), diagnoses)
-    return measured.select("patient_id", *(cohort.CHARLSON_COLUMNS if table == "charlson_map" else cohort.FRAILTY_COLUMNS))
+    columns = cohort.CHARLSON_COLUMNS if table == "charlson_map" else cohort.FRAILTY_COLUMNS
+    return measured.select("patient_id", *columns)
 
 
 def test_a_severe_category_cancels_the_mild_one(frame):

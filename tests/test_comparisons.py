@@ -36,7 +36,8 @@ def most_pairs(suitable: dict[str, list[str]]) -> int:
 
 def assert_greatest_matching(partners: dict[str, str | None], suitable: dict[str, list[str]]) -> None:
     pairs = {patient: control for patient, control in partners.items() if control}
-    assert partners.keys() == suitable.keys() and all(control in suitable[patient] for patient, control in pairs.items())
+    assert partners.keys() == suitable.keys()
+    assert all(control in suitable[patient] for patient, control in pairs.items())
     assert len(pairs) == len(set(pairs.values())) == most_pairs(suitable)
 
 
@@ -77,8 +78,10 @@ def test_the_matched_study(spark, medium_dir, tmp_path):
     assert all(row[5:7] == tuple(patients.loc[row.control_id, ["time_days", "event"]]) for row in pairs)
     assert all(row.centre_pairs == Counter(pair.centre for pair in pairs)[row.centre] for row in rows)
 
-    balance, curves = (read_table(spark, f"{tmp_path}/study_matched_pairs_tables/{name}") for name in ("balance", "curves"))
-    ages = [patients.age_at_admission[[pair[column] for pair in pairs]].mean() for column in ("control_id", "patient_id")]
+    names = ("balance", "curves")
+    balance, curves = (read_table(spark, f"{tmp_path}/study_matched_pairs_tables/{name}") for name in names)
+    sides = ("control_id", "patient_id")
+    ages = [patients.age_at_admission[[pair[column] for pair in pairs]].mean() for column in sides]
     assert_rows(balance.where("matching = 'after'").select("icu_stay_flag", "mean_age_at_admission"), enumerate(ages))
     assert_rows(curves.where("time_days = 0").select("at_risk"), [(len(pairs),)] * 2)
 
@@ -107,7 +110,8 @@ def test_centres_are_compared_with_their_case_mix(spark, medium_dir):
     for centre, own in patients.groupby("centre"):
         observed, foreseen = int(own.event.sum()), own.risk.sum()
         ratio, margin = observed / foreseen, 1.959964 * np.sqrt((own.risk * (1 - own.risk)).sum()) / foreseen
-        expected.append((centre, len(own), observed, foreseen, ratio, max(1 - margin, 0.0), 1 + margin, bool(abs(ratio - 1) > margin)))
+        is_outlier = bool(abs(ratio - 1) > margin)
+        expected.append((centre, len(own), observed, foreseen, ratio, max(1 - margin, 0.0), 1 + margin, is_outlier))
     assert_rows(comparisons.centre_mortality_ratio(spark, medium_dir), expected)
 
 
@@ -119,6 +123,8 @@ def test_centres_keep_their_counts_without_a_model(spark, tmp_path, caplog):
     assert "cannot be estimated" in caplog.text
 
 
-@pytest.mark.parametrize("job", [comparisons.study_by_factor, comparisons.study_matched_pairs, comparisons.centre_mortality_ratio])
+@pytest.mark.parametrize(
+    "job", [comparisons.study_by_factor, comparisons.study_matched_pairs, comparisons.centre_mortality_ratio]
+)
 def test_an_empty_cohort_gives_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).isEmpty()

@@ -18,7 +18,8 @@ def by_omt_score(rule: str, counts: dict[int, tuple[int, int]]) -> list[tuple]:
 
 
 def shares(population: str, counts: list[int]) -> list[tuple]:
-    return [(population, score, n, 100 * n / sum(counts), sum(counts), 10, 10.0 * sum(counts)) for score, n in enumerate(counts)]
+    size = sum(counts)
+    return [(population, score, n, 100 * n / size, size, 10, 10.0 * size) for score, n in enumerate(counts)]
 
 
 def contrast(observed: int, shares_at_each_death: list[float]) -> tuple[float, float]:
@@ -36,7 +37,8 @@ EXPECTED = {
         [("0", 4, 1, 5), ("1", 2, 3, 5), ("Total", 6, 4, 10)],
     ),
     "followup_audit": (
-        "followup_rule string, n_before long, n_missing long, n_negative long, n_zero long, n_after long, n_removed long",
+        "followup_rule string, n_before long, n_missing long, n_negative long,"
+        " n_zero long, n_after long, n_removed long",
         [(rule, 10, 0, 0, 0, 10, 0) for rule in RULES],
     ),
     "followup_rule_comparison": (
@@ -123,4 +125,5 @@ def test_two_of_the_visits_are_to_intensive_care(spark, ten_patients_dir):
 def test_a_dictionarys_diseases_come_from_history_alone(spark, ten_patients_dir, tmp_path):
     (tmp_path / "own.json").write_text(json.dumps({"Heart": {"I25": "", "I48": "", "I50": ""}, "Lung": {"J960": ""}}))
     matches = JOBS["dictionary_comorbidities"](spark, ten_patients_dir, dictionary=f"{tmp_path}/own.json")
-    assert_rows(matches, [("own", "Heart", "P001", 1, 2), ("own", "Heart", "P003", 1, 1), ("own", "Heart", "P010", 1, 1)])
+    expected = [("own", "Heart", "P001", 1, 2), ("own", "Heart", "P003", 1, 1), ("own", "Heart", "P010", 1, 1)]
+    assert_rows(matches, expected)

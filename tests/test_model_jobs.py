@@ -151,7 +151,8 @@ def test_propensity_weighted_survival(spark, medium_dir, complete):
 
 def test_learned_risk_is_calibrated_and_beats_age_on_later_admissions(spark, large_dir, tmp_path):
     scored = regression.mortality_risk_model(spark, large_dir, output_dir=str(tmp_path)).toPandas()
-    patients = sql_table(statement("one_year_outcomes"), large_dir).merge(scored, on=["patient_id", "event"], how="outer")
+    outcomes = sql_table(statement("one_year_outcomes"), large_dir)
+    patients = outcomes.merge(scored, on=["patient_id", "event"], how="outer")
     assert len(patients) == len(scored) and patients.risk.between(0, 1).all()
     assert ((patients.hosp_admission_datetime < "2022-01-01") == (patients.subset == "train")).all()
     train, test = patients[patients.subset == "train"], patients[patients.subset == "test"]
@@ -159,7 +160,8 @@ def test_learned_risk_is_calibrated_and_beats_age_on_later_admissions(spark, lar
     aged = test.dropna(subset="age_at_admission")
     _, event, rankings = arrays(aged, ["risk", "age_at_admission"])
     assert brute_force.auc(event, rankings[:, 0]) > brute_force.auc(event, rankings[:, 1]) + 0.04
-    evaluation, model = (pd.read_parquet(tmp_path / "mortality_risk_model_tables" / name) for name in ("evaluation", "model"))
+    folder = tmp_path / "mortality_risk_model_tables"
+    evaluation, model = (pd.read_parquet(folder / name) for name in ("evaluation", "model"))
     assert evaluation.test_auc.item() == pytest.approx(brute_force.auc(test.event.to_numpy(), test.risk.to_numpy()))
     assert evaluation.converged.item()
     assert set(sql_table(statement("score_input"), large_dir).merge(train.patient_id).concept_code) < set(model.feature)

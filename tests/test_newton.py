@@ -51,5 +51,6 @@ def test_risks_further_apart_than_a_double_can_hold_do_not_spoil_a_fit():
     time, event = 1 + np.ceil(draw.exponential(20 / np.exp(x @ [1, 0.5, 0]))).astype(int), np.ones(200, int)
     # One patient at overwhelming risk dies first and one at no risk last. Neither says anything about the terms.
     extremes = np.array([[1_500, 0, 0], [-1_500, 0, 0]])
-    estimate = fit_in_one_batch(np.append(time, [0, time.max() + 1]), np.append(event, [1, 1]), np.vstack([x, extremes]))
+    all_times = np.append(time, [0, time.max() + 1])
+    estimate = fit_in_one_batch(all_times, np.append(event, [1, 1]), np.vstack([x, extremes]))
     np.testing.assert_allclose(estimate.coefficients, brute_force.cox(time, event, x)[0], atol=1e-7)

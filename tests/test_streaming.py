@@ -49,7 +49,8 @@ def test_batches_repeats_and_restarts_change_nothing(spark, tmp_path, configure,
     deliver(2)
     if name != "stream_diagnoses":
         # A stream that keeps counts is stopped after it has changed them, but before it has saved the patients.
-        with stopped_while_saving("cohort" if name in ("stream_monthly_inclusions", "stream_survival_refresh") else name):
+        keeps_counts = name in ("stream_monthly_inclusions", "stream_survival_refresh")
+        with stopped_while_saving("cohort" if keeps_counts else name):
             run()
     deliver(3)
     assert_matches_sql(run(), statement(stated), folder)
@@ -65,5 +66,6 @@ def test_unit_codes_may_be_integers(spark, ten_patients_dir, tmp_path, configure
     configure("spark.sql.shuffle.partitions", "2")
     folder, file = write_tables(tmp_path, ten_patients()), tmp_path / "stay.parquet" / "part-0.parquet"
     stays = pq.read_table(file)
-    pq.write_table(stays.drop_columns("unit_code").append_column("unit_code", stays["unit_code"].cast(pa.int64())), file)
+    as_integers = stays["unit_code"].cast(pa.int64())
+    pq.write_table(stays.drop_columns("unit_code").append_column("unit_code", as_integers), file)
     assert_matches_sql(JOBS[name](spark, folder), statement(STREAMS[name][1]), ten_patients_dir)

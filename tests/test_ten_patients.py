@@ -107,7 +107,8 @@ def test_own_dictionary_gives_its_own_columns(spark, ten_patients_dir, tmp_path,
 
 
 def test_reports_follow_the_dictionary_of_a_saved_table(spark, ten_patients_dir, tmp_path):
-    (tmp_path / "own.json").write_text(json.dumps({"A.F.": {"I48": ""}, "Kidney `x`": {"N18": ""}, "None": {"Q00": ""}}))
+    diseases = {"A.F.": {"I48": ""}, "Kidney `x`": {"N18": ""}, "None": {"Q00": ""}}
+    (tmp_path / "own.json").write_text(json.dumps(diseases))
     options = {"dictionary": f"{tmp_path}/own.json", "cardiovascular": ["A.F."]}
     cohort.patient_table(spark, ten_patients_dir, output_dir=str(tmp_path), **options)
 
@@ -117,8 +118,10 @@ def test_reports_follow_the_dictionary_of_a_saved_table(spark, ten_patients_dir,
     treated = [("A.F.", "acei", 2, 1, 50.0), ("Kidney `x`", "acei", 1, 0, 0.0), ("None", "acei", 0, 0, 0.0)]
     assert_rows(run(reports.prevalence_matrix, drugs=["acei"]), treated)
     assert_rows(run(reports.medication_by_comorbidity, drugs=["acei"]), [("A.F.", 2, 20.0, 50.0, 0, 2)])
-    assert_rows(run(reports.omt_distribution).select("population", "population_size").distinct(), [("any", 3), ("cardiovascular", 2)])
-    assert run(reports.baseline_display_table, diseases=["Kidney `x`"], drugs=[]).tail(1)[0][1:3] == ("Kidney `x`", "1 (10.0%)")
+    sizes = run(reports.omt_distribution).select("population", "population_size").distinct()
+    assert_rows(sizes, [("any", 3), ("cardiovascular", 2)])
+    baseline = run(reports.baseline_display_table, diseases=["Kidney `x`"], drugs=[])
+    assert baseline.tail(1)[0][1:3] == ("Kidney `x`", "1 (10.0%)")
     assert_rows(run(survival.crosstab_margins).where("level = '1'"), [("1", 0, 2, 2)])
     assert_rows(
         run(reports.dictionary_reports, drugs=["acei"]),

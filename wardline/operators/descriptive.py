@@ -143,7 +143,11 @@ def disease_profiles(diseases: DataFrame, ill: DataFrame, cohort: DataFrame, dru
     `ill` has a row for each disease of each patient of `cohort`, so there may be any number of diseases.
     """
     in_icu = F.col("icu_stay_flag") == 1
-    strata = {"patients": ("cohort", F.lit(True)), "icu_patients": ("icu", in_icu), "non_icu_patients": ("non_icu", ~in_icu)}
+    strata = {
+        "patients": ("cohort", F.lit(True)),
+        "icu_patients": ("icu", in_icu),
+        "non_icu_patients": ("non_icu", ~in_icu),
+    }
     sizes = [F.count_if(member).alias(name) for name, (_, member) in strata.items()]
     counts = ill.groupBy(*diseases.columns).agg(
         *sizes,

@@ -20,7 +20,8 @@ def readmission_followup(hospitalizations: DataFrame, patients: DataFrame, horiz
     admission, discharge = F.col(ADMISSION), F.col(DISCHARGE)
     cohort = pick_index(hospitalizations, F.collect_set(admission.cast("date")).alias("admissions"))
     later = F.filter("admissions", lambda day: calendar_days(discharge, day) > 0)
-    to_readmission, to_death = calendar_days(discharge, F.array_min(later)), calendar_days(discharge, F.col("death_date"))
+    to_readmission = calendar_days(discharge, F.array_min(later))
+    to_death = calendar_days(discharge, F.col("death_date"))
     reason = (
         F.when(admission.isNull(), "admission unknown")
         .when(discharge.isNull(), "discharge unknown")

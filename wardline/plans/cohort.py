@@ -152,8 +152,9 @@ class TableBuilder:
         scores = score_rules(**{name: tables[name] for name in SCORE_TABLES})
         self._profile = HistoryProfile(DiseaseFlags(definitions.diseases), scores=scores)
         self.rules_digest = hashlib.sha256(self._profile.describe().encode()).hexdigest()
+        stays, diagnoses = stays_of(tables, icu=True), diagnosis_facts(tables["document_data"])
         self.evidence = {
-            "hospitalizations": self._profile.evidence(stays_of(tables, True), diagnosis_facts(tables["document_data"])),
+            "hospitalizations": self._profile.evidence(stays, diagnoses),
             "drugs": flag_mentions(relevant_mentions(tables["traitement"])),
         }
         self.summarize = {"hospitalizations": self._profile.summarize, "drugs": ever_mentioned}

@@ -82,7 +82,8 @@ def study_matched_pairs(
     Outcomes play no part in the pairing. Both groups' means before and after it are saved as `balance`, and the
     matched groups' survival as `curves`.
     """
-    patients = materialize(load_analysis_frame(spark, data_dir, patient_table, ["centre", *ANALYSIS_VARIABLES]).dropna())
+    variables = ["centre", *ANALYSIS_VARIABLES]
+    patients = materialize(load_analysis_frame(spark, data_dir, patient_table, variables).dropna())
     in_icu = F.col("icu_stay_flag") == 1
     pairs = materialize(match_controls(patients, in_icu, MATCHED_EXACTLY, "age_at_admission", max_age_gap))
     matched = pairs.where("control IS NOT NULL").select(F.inline(F.array(F.struct(*patients.columns), "control")))

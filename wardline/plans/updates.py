@@ -50,7 +50,8 @@ def refresh_patient_table(delivery: Warehouse, output_dir: str) -> DataFrame:
     spark, state = delivery.spark, f"{output_dir}/patient_table_state"
     table = ResultTable(spark, f"{output_dir}/patient_table")
     if not table.is_claimed():
-        return TableBuilder(delivery, Definitions()).save(output_dir).read().withColumn("merge_action", F.lit("inserted"))
+        built = TableBuilder(delivery, Definitions()).save(output_dir)
+        return built.read().withColumn("merge_action", F.lit("inserted"))
 
     bases = {name: ResultTable(spark, f"{state}/{name}") for name in SUMMARY_KEYS}
     note = bases["hospitalizations"].note
@@ -66,7 +67,10 @@ def refresh_patient_table(delivery: Warehouse, output_dir: str) -> DataFrame:
         patients.replace(table.read())
 
     summaries = {name: SavedTable(spark, f"{since_build}/{name}", SUMMARY_KEYS[name], bases[name]) for name in bases}
-    merges = {name: partial(accumulate, summaries[name], builder.evidence[name], builder.summarize[name]) for name in bases}
+    merges = {
+        name: partial(accumulate, summary, builder.evidence[name], builder.summarize[name])
+        for name, summary in summaries.items()
+    }
     concerned = [*side_by_side(spark, merges).values(), outdated_demographics(patients.read(), delivery["patient"])]
     inputs = summaries["hospitalizations"].read(), summaries["drugs"].read(), delivery["patient"]
     changes = revise(patients, reduce(DataFrame.union, concerned), builder.patient_rows, *inputs)

@@ -49,7 +49,8 @@ class Warehouse:
             return None
         paths = [self._path(name) for name in names if not self._is_built_in(name)]
         files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
-        return files.selectExpr("concat_ws(':', count(*), bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+        digest = "concat_ws(':', count(*), bit_xor(xxhash64(path, length, modificationTime)))"
+        return files.selectExpr(digest).first()[0]
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that arrive in it, in its declared schema.

@@ -43,7 +43,8 @@ def event_table_with_suspects(followup: DataFrame, by: Sequence[str]) -> DataFra
     One pass over the cohort thereby serves both `suspects` and, once pooled, the curves.
     """
     identity = ["patient_id", ADMISSION, "death_date"]
-    return event_table(followup, [*by, *(F.when(F.col("time_days") <= 0, F.col(name)).alias(name) for name in identity)])
+    is_suspect = F.col("time_days") <= 0
+    return event_table(followup, [*by, *(F.when(is_suspect, F.col(name)).alias(name) for name in identity)])
 
 
 def pool(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -90,7 +91,10 @@ def cumulative_incidence(counts: DataFrame, incidences: Mapping[str, str], by: S
     before_day = up_to_day(by).rowsBetween(Window.unboundedPreceding, -1)
     rows = counts.withColumn("at_risk", F.sum(ended + F.col("censored")).over(from_day_on(by)))
     rows = rows.withColumn("entering", F.coalesce(F.product(1 - ended / at_risk).over(before_day), F.lit(1.0)))
-    shares = [F.expr(f"sum(entering * {name} / at_risk)").over(up_to_day(by)).alias(to) for name, to in incidences.items()]
+    shares = [
+        F.sum(F.col("entering") * F.col(count) / at_risk).over(up_to_day(by)).alias(share)
+        for count, share in incidences.items()
+    ]
     event_free = (F.col("entering") * (1 - ended / at_risk)).alias("event_free")
     return rows.select(*by, "time_days", "at_risk", *incidences, "censored", event_free, *shares)
 
