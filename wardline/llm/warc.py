@@ -89,7 +89,6 @@ def _write_archive(folder: str, date: str, batches: Iterator[pa.RecordBatch]) ->
     files, directory = _locate(folder)
     name = f"pages-{TaskContext.get().partitionId():05d}.warc.gz"
     draft = f"{directory}/.{name}.{uuid.uuid4().hex}"
-    files.create_dir(directory)
     n_records, copy, previous = 0, 0, None
     with files.open_output_stream(draft, compression=None, buffer_size=BATCH_BYTES) as archive:
         for batch in small_batches(batches, "payload", BATCH_BYTES):
@@ -123,6 +122,8 @@ def write_archives(
     target = StoragePath(spark, folder)
     if any(target.names()):
         raise FileExistsError(f"{folder} is not empty")
+    files, directory = _locate(target.qualified())
+    files.create_dir(directory)
     ship_library(spark)
     payload, url = text_or_empty("html").cast("binary"), F.col("url").cast("string")
     digest = F.unhex(F.sha2(payload, 256)).alias("digest")
