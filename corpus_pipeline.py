@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before it kept, and is written as Parquet before the next begins.
-All but the last return the columns that they were given. Null texts fail the quality rules; any other column
-may be null, repeated rows are kept once, and an empty table gives an empty result.
+All but the last return the columns that they were given, whatever their names. In every stage any column may
+be null, texts of any length are taken whole, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -19,27 +19,42 @@ from wardline.llm.simhash import drop_near_duplicates
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove each source's boilerplate lines, and the documents that are short, repetitive or depleted."""
+    """Remove each source's boilerplate lines, and the documents that are short, repetitive or depleted.
+
+    Null and empty texts are short. Repeated rows share a verdict, and null sources count as one.
+    """
     return filter_by_quality(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group whose fingerprints link."""
+    """Keep the document with the least id of each group whose fingerprints link.
+
+    Null and empty texts form one group. A null id comes last, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote the folder's benchmark."""
+    """Drop the documents that quote the folder's benchmark.
+
+    Null and empty texts quote nothing and stay. Repeated rows share a verdict.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def secret_scans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every credential, and keep the text around it."""
+    """Mask every credential, and keep the text around it.
+
+    Every row stays, repeated or not. Null and empty texts are unchanged.
+    """
     return redact_secrets(docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and lay similar ones side by side in full sequences."""
+    """Tokenise the documents and lay similar ones side by side in full sequences.
+
+    A null or empty text is just the end marker. Ties go by id, and a repeated row is packed each time.
+    """
     return training_pieces(docs)
 
 

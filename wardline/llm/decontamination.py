@@ -115,6 +115,7 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule
     `benchmark` has the columns `item_id` and `text`. Case is ignored for A to Z, and ASCII punctuation
     separates words. Null and empty texts have no words, so they match nothing. An item with a null id
     contaminates documents but is not listed. Repeated items and documents count once.
+    Texts of any length are taken whole, other columns are ignored, and an empty table overlaps nothing.
     """
     items = Lookup(_item_windows(benchmark, rule).distinct(), rule.broadcast_bytes)
     shingles = materialize(_window_shingles(items.rows, rule))

@@ -123,6 +123,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     Only the text is looked at, so ids may be null or repeat. If it is null or has no letter, or the model
     knows no language, the prediction is `und` with score 0. A tie goes to the language that sorts first.
+    Texts of any length are taken whole, other columns are ignored, and an empty table gives no rows.
     """
     ship_library(documents.sparkSession)
     texts = documents.select("doc_id", F.when(_has_letter(), text_or_empty()).otherwise("").alias("text"))

@@ -85,6 +85,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int, sequence_t
 
     A null or empty text is just `end_id`. Ties on the curve go by id, null first, and then by text. Every row
     is packed, so a repeated row is packed as often as it occurs.
+    Texts of any length are taken whole, other columns are ignored, and an empty table gives no rows.
     """
     if sequence_tokens < 1:
         raise ValueError("a sequence needs room for one token at least")

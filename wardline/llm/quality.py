@@ -113,6 +113,7 @@ def assess_quality(documents: DataFrame, host: str = "source", limits: QualityLi
     Equal texts on a host count as one document, so copies and repeated rows never deplete each other;
     choosing among them is left to deduplication. A null text has no words and stays null. Rows with a null
     host form one host, and ids may be null. Blank lines are neither counted nor removed.
+    Texts of any length are taken whole, other columns pass through, and an empty table gives no rows.
     """
     key = F.struct(F.xxhash64(host).alias("host"), row_key().alias("row"))
     rows = documents.select(key.alias("key"), text_or_empty().alias("text"), F.struct("*").alias("document"))

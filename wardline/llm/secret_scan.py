@@ -80,6 +80,7 @@ def find_secrets(documents: DataFrame, min_guess_bits: float = MIN_GUESS_BITS) -
     """One row per input row, without a shuffle: `doc_id` and the `findings` of `scan_text`.
 
     A null text is empty and has none. Ids are only passed through, so they may be null or repeat.
+    Texts of any length are taken whole, other columns are ignored, and an empty table gives no rows.
     """
     ship_library(documents.sparkSession)
 

@@ -90,6 +90,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_dist
     `component_id` is the least id that a chain of links reaches, and `is_first` marks the document that has
     it. Null, empty and blank texts have fingerprint zero and link like any other. A null id counts as the
     greatest, so it names a group only if the group has no other. Repeated rows get equal results.
+    Texts of any length are taken whole, other columns are ignored, and an empty table gives no rows.
     """
     if shingle_words < 1 or max_distance < 0:
         raise ValueError("a shingle needs a word at least, and the distance cannot be negative")

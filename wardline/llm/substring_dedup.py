@@ -190,6 +190,7 @@ def remove_repeated_substrings(
     A byte of a text's UTF-8 goes if it lies in a string of `min_bytes` that is also in the original text of a
     document with a smaller id. A cut may fall inside a character, which is why `kept` is binary. A null text is
     empty, a null id counts as the greatest, and rows with equal ids take nothing from each other.
+    Texts of any length are taken whole, other columns are ignored, and an empty table gives no rows.
 
     The other two parameters never change the result. A task needs about 40 times `block_bytes` of memory, and
     larger blocks make for fewer and fuller messages. A seed is hot from `hot_seed_count` occurrences on.

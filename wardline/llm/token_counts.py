@@ -103,6 +103,7 @@ def count_tokens(
     `tokenizer` is the path of a `tokenizers` file. The count is that of the library for the whole text, with
     special strings in it recognised and none added, whatever the chunk and overlap sizes. A null text is
     empty, and ids are only passed through, so they may be null or repeat.
+    Texts of any length are taken whole, other columns are ignored, and an empty table gives no rows.
     """
     if not 0 < overlap_chars <= chunk_chars:
         raise ValueError("the overlap must be positive and no longer than a chunk")

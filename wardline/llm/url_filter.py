@@ -76,6 +76,7 @@ def judge_urls(
     A URL that is null or has no `://` gets an empty host and path, and is allowed. A rule with a null path
     fits every path. Rules are ignored that lack a host or a known verdict, or whose path has no leading slash.
     Page ids may be null, and pages and rules may repeat.
+    URLs of any length are taken whole, other columns are ignored, and an empty table gives no rows.
     """
     host, path = (F.regexp_extract(text_or_empty("url"), HOST_AND_PATH, group) for group in (1, 2))
     listed = _listed_keys(rules, blocked_domains)

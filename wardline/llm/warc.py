@@ -117,6 +117,7 @@ def write_archives(
     of the greatest `page_id` is stored as a response, and the others are revisits of it. An archive gets about
     `archive_bytes` of payload at most. A null id is the least and is left out of the header, a missing URL is
     written as `about:blank`, and a repeated row is a revisit like any other copy.
+    Pages of any length are written whole, other columns are ignored, and an empty table gives an empty folder.
     """
     spark = pages.sparkSession
     target = StoragePath(spark, folder)
