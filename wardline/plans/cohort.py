@@ -166,27 +166,31 @@ class TableBuilder:
         treated = attach(self._profile.cohort(hospitalizations), drugs).withColumn("omt_score", therapy_score())
         return _select(with_demographics(treated, patients), patient_table_columns(self._definitions.diseases))
 
-    def origin(self) -> dict:
-        """What decides the rows of a build: its input files, definitions and weights."""
-        return {
-            "inputs": self._tables.fingerprint(*CLINICAL_TABLES, *SCORE_TABLES),
-            "definitions": asdict(self._definitions),
-            "rules": self.rules_digest,
-            "built_in_weights": self._tables.built_in_weights,
-        }
+    def _rules(self) -> dict:
+        definitions, built_in = asdict(self._definitions), self._tables.built_in_weights
+        return {"definitions": definitions, "rules": self.rules_digest, "built_in_weights": built_in}
+
+    def _inputs(self) -> str | None:
+        return self._tables.fingerprint(*CLINICAL_TABLES, *SCORE_TABLES)
+
+    def has_built(self, table: ResultTable) -> bool:
+        """Whether the saved table is complete, and stems from these very input files, definitions and weights."""
+        inputs = self._inputs()
+        return inputs is not None and {"inputs": inputs, **self._rules()}.items() <= table.note.items()
 
     def save(self, folder: str) -> ResultTable:
         """Replace `<folder>/patient_table`, and its summaries in `<folder>/patient_table_state`."""
-        spark, build = self._tables.spark, uuid.uuid4().hex
-        note = {"build": build, "version": build, **self.origin()}
+        spark, note = self._tables.spark, {"build": uuid.uuid4().hex, **self._rules()}
 
         def save_summary(name: str) -> DataFrame:
             summary = ResultTable(spark, f"{folder}/patient_table_state/{name}")
             return summary.replace(self.summarize[name](self.evidence[name]), note, keys=SUMMARY_KEYS[name]).read()
 
-        summaries = side_by_side(spark, {name: partial(save_summary, name) for name in SUMMARY_KEYS})
-        rows = self.patient_rows(**summaries, patients=self._tables["patient"])
-        return ResultTable(spark, f"{folder}/patient_table").replace(rows, note)
+        saves = {name: partial(save_summary, name) for name in SUMMARY_KEYS}
+        inputs, *summaries = side_by_side(spark, {"inputs": self._inputs, **saves}).values()
+        rows = self.patient_rows(*summaries, self._tables["patient"])
+        table = ResultTable(spark, f"{folder}/patient_table")
+        return table.replace(rows, note | {"inputs": inputs, "version": note["build"]})
 
 
 def load_cohort(

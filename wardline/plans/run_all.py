@@ -44,7 +44,7 @@ def study_run_all(spark: SparkSession, data_dir: str, *, output_dir: str | None
     """
     builder, folder = TableBuilder(Warehouse(spark, data_dir), Definitions()), output_folder(spark, output_dir)
     patients = ResultTable(spark, f"{folder}/patient_table")
-    if not builder.origin().items() <= patients.note.items():
+    if not builder.has_built(patients):
         builder.save(folder)
     origin = {"patient_table": patients.note["version"]}
 

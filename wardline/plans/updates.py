@@ -58,7 +58,7 @@ def refresh_patient_table(delivery: Warehouse, output_dir: str) -> DataFrame:
     since_build = f"{state}/refreshes-{note.get('build')}"
     # The table cannot be read while it is replaced, so refreshes work on a keyed copy of it.
     patients = SavedTable(spark, f"{since_build}/patients", ["patient_id"])
-    if not note or bases["drugs"].note != note or not (patients.exists() or table.note == note):
+    if not note or bases["drugs"].note != note or not (patients.exists() or table.note.get("build") == note["build"]):
         raise ValueError(f"the last build of {table.path} did not finish; run patient_table again")
     builder = TableBuilder(delivery, Definitions(**note["definitions"]))
     if builder.rules_digest != note["rules"]:

@@ -1,4 +1,4 @@
-"""Published score tables, used when the input brings no `charlson_map` or `frailty_map`.
+"""Published score tables, which a caller can ask for in place of `charlson_map` and `frailty_map`.
 
 They have not been proofread against the papers; do that before any clinical use.
 """

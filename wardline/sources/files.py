@@ -36,6 +36,10 @@ class StoragePath:
             while entries.hasNext():
                 yield entries.next().getPath().getName()
 
+    def count_visible(self) -> int:
+        """How many of this folder's names Parquet readers do not skip."""
+        return len(self._files.globStatus(self._path.suffix("/[^._]*")) or ())
+
     def read_text(self) -> str:
         with closing(self._files.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode("utf-8")

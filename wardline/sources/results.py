@@ -78,19 +78,17 @@ class ResultTable:
             self._claim.create_text("")
         writer = clustered(rows, keys).partitionBy(*partition_by).option("partitionOverwriteMode", "static")
         writer.parquet(self.path, mode="overwrite")
-        self._commit({"schema": rows.schema.jsonValue(), "parts": self._count_parts(), "note": dict(note or {})})
+        parts = self._folder.count_visible()
+        self._commit({"schema": rows.schema.jsonValue(), "parts": parts, "note": dict(note or {})})
         return self
 
     def _commit(self, record: dict) -> None:
         self._receipt.create_text(json.dumps(record))
         log.info("saved %s", self.path)
 
-    def _count_parts(self) -> int:
-        return sum(not name.startswith(("_", ".")) for name in self._folder.names())
-
     def _record(self) -> dict | None:
         record = json.loads(self._receipt.read_text()) if self._receipt.exists() else None
-        return record if record and record["parts"] == self._count_parts() else None
+        return record if record and record["parts"] == self._folder.count_visible() else None
 
 
 def supporting_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
