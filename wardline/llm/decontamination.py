@@ -17,8 +17,9 @@ from wardline.llm.corpus import ascii_lower, covered_length, keyed, row_key, tex
 from wardline.llm.shuffles import BROADCAST_BYTES, Lookup
 from wardline.sources.workspace import materialize
 
-# ASCII letters and digits, and every character beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters and digits and of characters beyond ASCII. The separators are listed one by one,
+# because Java looks such a list up in a table but tries ranges in turn.
+WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 # Shingles are first sieved by their hash modulo this number, which bounds the sieve for any benchmark.
 SIEVE_SLOTS = 1 << 22
 
