@@ -11,18 +11,21 @@ from wardline.sources.workspace import materialize, output_folder
 
 # The most that is broadcast, measured as JSON text. Anything larger is joined through a shuffle.
 BROADCAST_BYTES = 32 << 20
-SALTS_PER_PARTITION = 2
+
+
+def shuffle_width(rows: DataFrame) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _salted(rows: DataFrame, spread: Column) -> DataFrame:
-    salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.withColumn("salt", F.pmod(F.xxhash64(spread), F.lit(salts)).cast("int"))
+    return rows.withColumn("salt", F.pmod(F.xxhash64(spread), F.lit(shuffle_width(rows))).cast("int"))
 
 
 def spread_join(rows: DataFrame, lookup: DataFrame, key: str, spread: Column, how: str = "inner") -> DataFrame:
     """Join to a `lookup` with few rows per key (inner, left or semi), splitting each key's rows by `spread`.
 
-    The lookup is copied only to the salts that occur, so a rare key costs one row and a hot one a few per task.
+    The lookup is copied only to the salts that occur, so a rare key costs one row and a hot one a row per task.
     """
     salted = _salted(rows, spread)
     copies = salted.select(key, "salt").distinct().join(lookup, key)

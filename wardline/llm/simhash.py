@@ -19,7 +19,7 @@ from pyspark.sql.types import LongType, StructType
 
 from wardline.llm.components import component_roots
 from wardline.llm.corpus import ascii_lower, bind, keyed, row_key, text_or_empty, window_starts, words
-from wardline.llm.shuffles import spread_join, with_group_total
+from wardline.llm.shuffles import shuffle_width, spread_join, with_group_total
 from wardline.llm.tasks import ship_library
 from wardline.sources.workspace import materialize
 
@@ -77,7 +77,9 @@ def close_fingerprints(prints: DataFrame, max_distance: int = 2) -> DataFrame:
     Those that meet at a variant are paired with the one nearest to it. That one is within reach of both ends
     of any link through the variant, so the components are those of all pairs, which are never formed.
     """
-    masked = prints.select("fingerprint").distinct().withColumn("mask", F.explode(_ball((max_distance + 1) // 2)))
+    # Spark would size these tasks by their input, which is many times smaller than their output.
+    distinct = prints.select("fingerprint").distinct().repartition(shuffle_width(prints))
+    masked = distinct.withColumn("mask", F.explode(_ball((max_distance + 1) // 2)))
     variants = masked.select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("variant"))
     nearest_first = Window.partitionBy("variant").orderBy(_distance("fingerprint", "variant"), "fingerprint")
     met = variants.select("fingerprint", F.first("fingerprint").over(nearest_first).alias("partner"))
