@@ -21,7 +21,7 @@ from wardline.functions.flags import as_flag
 from wardline.operators.diagnoses import STEM_LENGTH
 from wardline.operators.joins import lookup_join
 from wardline.sources.literals import literal_frame
-from wardline.sources.workspace import materialize, side_by_side
+from wardline.sources.workspace import materialize, side_by_side, task_count
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +31,8 @@ PRIOR_WIDTHS = (0.1, 0.03, 0.3)
 TOLERANCE = 1e-6
 # A fit that has not met the tolerance by then is reported as not converged.
 MAX_STEPS = 2_000
+# Fewer examples than this are not worth a task of their own in each of those steps.
+EXAMPLES_PER_TASK = 100_000
 # Age, gender and intensive care are scaled up by this factor, which widens their prior as much.
 CLINICAL_SCALE = 20.0
 # Any other age is taken for a wrong birth date.
@@ -93,7 +95,7 @@ def fit_risk_model(patients: DataFrame, validation: Column) -> RiskFit:
 
     The patients for whom `validation` holds choose the width of the prior, and all of them then make the fit.
     """
-    if patients.isEmpty():
+    if not (size := patients.count()):
         return RiskFit(literal_frame(patients.sparkSession, [], _MODEL_SCHEMA))
     clinical = {name: value * CLINICAL_SCALE for name, value in _clinical_features().items()}
     encoder = CountVectorizer(inputCol="codes", outputCol="code_vector", vocabSize=_EVERY_CODE).fit(patients)
@@ -101,7 +103,8 @@ def fit_risk_model(patients: DataFrame, validation: Column) -> RiskFit:
     inputs = [*clinical, "code_vector"] if vocabulary else list(clinical)
     encoded = encoder.transform(patients.withColumns(clinical))
     assembled = VectorAssembler(inputCols=inputs, outputCol="features").transform(encoded)
-    examples = materialize(assembled.select("event", "features", validation.alias("validation")))
+    tasks = task_count(patients.sparkSession, size, EXAMPLES_PER_TASK)
+    examples = materialize(assembled.select("event", "features", validation.alias("validation")).repartition(tasks))
     prior_width = _best_prior_width(examples)
     fit = _fit_ridge(examples, prior_width)
     if (steps := fit.summary.totalIterations) >= MAX_STEPS:

@@ -42,7 +42,7 @@ class RuleTable:
     """Code sets that come as a table of `pattern`, `is_prefix` and further columns that say what a match means.
 
     Rows with the same meaning are one rule, and `rows` numbers the rules from 0 as `rule_no`. Only a summary
-    of the table reaches the driver.
+    of the table is collected.
     """
 
     def __init__(self, patterns: DataFrame):
