@@ -39,7 +39,7 @@ _CONTEXTS = re.compile(
     rf"""(?ai)(?:{_NAME}["']?[ \t]*(?::=|=>|[:=])[ \t]*|--{_NAME}[ \t]+|{_NAME} is:? (?=["']|[a-z]*[0-9@#$%&*_]))"""
     rf"""{_VALUE}|://[^\s/:@]+:([^\s/@]+)@"""
 )
-_REFERENCE = re.compile(r"\$[A-Z_]+|\$\{\w+\}|\{\{[\w. ]+\}\}|<[A-Za-z_ -]+>|\[[A-Z]+\]")
+_VARIABLE = re.compile(r"\$[A-Z_]+|\$\{\w+\}|\{\{[\w. ]+\}\}|<[A-Za-z_ -]+>|\[[A-Z]+\]")
 # Every finding contains one of these. Arrow's automaton rules out most texts before Python sees them.
 _CLUE = rf"(?i:{_NAME})|AKIA|[0-9a-f]{{32}}|://[^/]*@"
 
@@ -61,7 +61,7 @@ def _findings(text: str, min_guess_bits: float) -> Iterator[Finding]:
         yield from (Finding(kind, *match.span(1)) for match in pattern.finditer(text) if len(match[1]) >= shortest)
     for match in _CONTEXTS.finditer(text):
         value = match[match.lastindex]
-        if not _REFERENCE.fullmatch(value) and (bits := guess_bits(value)) >= min_guess_bits:
+        if not _VARIABLE.fullmatch(value) and (bits := guess_bits(value)) >= min_guess_bits:
             yield Finding("password", *match.span(match.lastindex), bits)
 
 

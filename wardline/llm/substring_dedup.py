@@ -29,7 +29,8 @@ from wardline.llm.corpus import text_or_empty
 from wardline.llm.suffix_runs import FOLLOWER, Runs, find_repeats, sort_runs
 from wardline.llm.tasks import cut_bytes, flat_bytes, ship_library
 
-SUFFIXES_PER_SORT = 1 << 16
+# A block sorts one suffix at a time for every so many of its bytes, which keeps memory in proportion to its size.
+BYTES_PER_SORTED_SUFFIX = 64
 ROW_OVERHEAD_BYTES = 32
 _MAX_COUNT = np.iinfo(np.uint16).max
 
@@ -74,6 +75,7 @@ class _Exchange:
     window: int
     n_buckets: int
     hot_seed_count: int
+    suffixes_per_sort: int
 
     def _open(self, documents: pa.Table) -> tuple[int, pa.ChunkedArray, Texts]:
         documents = documents.sort_by([("doc_id", "ascending"), ("text", "ascending")])
@@ -114,7 +116,7 @@ class _Exchange:
             is_hot = _are_among(keys, hot)
             chosen = anchors.take(_are_among(keys, shared) & ~is_hot), texts.window_by_window(anchors.take(is_hot))
             portion += [part for part in chosen if len(part.position)]
-            if sum(len(part.position) for part in portion) >= SUFFIXES_PER_SORT:
+            if sum(len(part.position) for part in portion) >= self.suffixes_per_sort:
                 yield Anchors(*map(np.concatenate, zip(*portion)))
                 portion = []
         if portion:
@@ -201,7 +203,7 @@ def remove_repeated_substrings(
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().cast("binary").alias("text"))
     (total,) = texts.select(F.sum(F.length("text") + ROW_OVERHEAD_BYTES)).first()
     n_blocks = math.ceil((total or 1) / block_bytes)
-    steps = _Exchange(min_bytes, n_blocks, hot_seed_count)
+    steps = _Exchange(min_bytes, n_blocks, hot_seed_count, math.ceil(block_bytes / BYTES_PER_SORTED_SUFFIX))
 
     def blocks() -> GroupedData:
         """Spark shuffles the texts once, and reuses that for all three visits to the blocks."""
