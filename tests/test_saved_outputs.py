@@ -38,6 +38,13 @@ def test_a_half_written_result_never_counts(spark, tmp_path):
     assert not result.exists()
 
 
+def test_only_an_earlier_runs_result_is_kept_aside(spark, tmp_path):
+    ResultTable(spark, f"{tmp_path}/result").replace(spark.range(3))
+    ResultTable(spark, f"{tmp_path}/result").replace(spark.range(4)).replace(spark.range(5))
+    (kept,) = (tmp_path / "_replaced").iterdir()
+    assert (len(pd.read_parquet(kept)), len(pd.read_parquet(tmp_path / "result"))) == (3, 5)
+
+
 def test_a_folder_of_other_files_is_never_overwritten(spark, tmp_path):
     spark.range(3).write.parquet(f"{tmp_path}/theirs")
     with pytest.raises(FileExistsError):

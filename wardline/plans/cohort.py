@@ -111,7 +111,7 @@ def _index_and_history(tables: Warehouse, needed: Collection[str], diseases: Map
 
 def _select(cohort: DataFrame, columns: Sequence[str], cardiovascular: Sequence[str] = CARDIOVASCULAR) -> DataFrame:
     chosen = [any_flag(cardiovascular).alias(name) if name == "cv_history" else quoted(name) for name in columns]
-    return cohort.select("patient_id", *chosen)
+    return cohort.select(*([] if "patient_id" in columns else ["patient_id"]), *chosen)
 
 
 @dataclass(frozen=True)

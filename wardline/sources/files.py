@@ -52,5 +52,11 @@ class StoragePath:
         if not self._files.rename(draft, self._path):
             raise OSError(f"could not create {self._path.toString()}")
 
+    def move_to(self, target: StoragePath) -> None:
+        """Give this file or folder another path, which must be free."""
+        self._files.mkdirs(target._path.getParent())
+        if not self._files.rename(self._path, target._path):
+            raise OSError(f"could not move {self._path.toString()} to {target._path.toString()}")
+
     def remove(self) -> None:
         self._files.delete(self._path, True)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+import uuid
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -44,6 +45,8 @@ class ResultTable:
         parent, _, name = self._folder.qualified().rpartition("/")
         # The claim lies beside the folder, so that it outlasts a write that is stopped halfway.
         self._claim = StoragePath(spark, f"{parent}/.{name}.wardline")
+        self._shelf = f"{parent}/_replaced/{name}"
+        self._made_folder = False
 
     def is_claimed(self) -> bool:
         """Whether a result has ever been saved here, completely or not."""
@@ -68,20 +71,28 @@ class ResultTable:
     def replace(
         self, rows: DataFrame, note: Mapping | None = None, partition_by: Sequence[str] = (), keys: Sequence[str] = ()
     ) -> ResultTable:
-        """Overwrite the last result with `rows`, which must not be read from it; `keys` are those of `clustered`.
+        """Put `rows`, which must not be read from the last result, in its place; `keys` are those of `clustered`.
 
-        A folder that holds anything but an earlier result is refused, so a mistyped path loses nothing.
+        Nothing of an earlier run is lost: its result goes to the folder `_replaced` beside this one, and a folder
+        that holds anything but a result is refused.
         """
-        if not self.is_claimed():
-            if any(self._folder.names()):
-                raise FileExistsError(f"{self.path} is neither empty nor an earlier result; choose another folder")
-            self._claim.create_text("")
+        if not self._made_folder:
+            self._make_room()
         writer = clustered(rows, keys).partitionBy(*partition_by).option("partitionOverwriteMode", "static")
-        writer.parquet(self.path, mode="overwrite")
+        writer.parquet(self.path, mode="overwrite" if self._made_folder else "append")
         parts = self._folder.count_visible()
         self._commit({"schema": rows.schema.jsonValue(), "parts": parts, "note": dict(note or {})})
         return self
 
+    def _make_room(self) -> None:
+        if any(self._folder.names()):
+            if not self.is_claimed():
+                raise FileExistsError(f"{self.path} is neither empty nor an earlier result; choose another folder")
+            self._folder.move_to(StoragePath(self.spark, f"{self._shelf}-{uuid.uuid4().hex}"))
+        elif not self.is_claimed():
+            self._claim.create_text("")
+        self._made_folder = not self._folder.exists()
+
     def _commit(self, record: dict) -> None:
         self._receipt.create_text(json.dumps(record))
         log.info("saved %s", self.path)

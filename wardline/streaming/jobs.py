@@ -129,10 +129,10 @@ def stream_monthly_inclusions(
         changes = _patient_changes(changed, hospitalizations, cohort, pick_index)
         retally(counts, changes, monthly_inclusions, batch_id)
         save_changes(cohort, changes)
-        feed.result().replace(counts.read().withColumn("icu_pct", percent_or_zero("icu_patients", "patients")))
+        feed.result.replace(counts.read().withColumn("icu_pct", percent_or_zero("icu_patients", "patients")))
 
     stays = stays_of(tables, icu=True, stays=tables.stream("stay", files_per_batch))
-    return feed.maintain(collapse(stays), merge, feed.result())
+    return feed.maintain(collapse(stays), merge, feed.result)
 
 
 def stream_icu_occupancy(
@@ -181,6 +181,6 @@ def stream_survival_refresh(
         changes = materialize(newer.select("patient_id", *sides))
         retally(events, changes, tally, batch_id)
         save_changes(cohort, changes)
-        feed.result().replace(kaplan_meier(events.read(), ["icu_stay_flag"]))
+        feed.result.replace(kaplan_meier(events.read(), ["icu_stay_flag"]))
 
-    return feed.maintain(tables.stream("patient_update", files_per_batch), merge, feed.result())
+    return feed.maintain(tables.stream("patient_update", files_per_batch), merge, feed.result)

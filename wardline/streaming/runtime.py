@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -52,6 +53,7 @@ class Feed:
         self._folder = f"{output_folder(spark, output_dir)}/{name}"
         self._trigger = {"processingTime": every} if every else {"availableNow": True}
 
+    @cached_property
     def result(self) -> ResultTable:
         """The table that the stream keeps current, if it is small enough to be replaced in every batch."""
         return ResultTable(self._spark, self._folder)
