@@ -113,7 +113,7 @@ class Encoder:
         word = self._normalize(piece if self._keeps_spaces else piece.lstrip())
         return [token.id for token in self._model.tokenize(word.encode().decode("latin-1").translate(_STAND_INS))]
 
-    def _encode_pieces(self, pieces: list[bytes]) -> pa.Array:
+    def _look_up(self, pieces: list[bytes]) -> pa.Array:
         encoded = list(map(self._memo.get, pieces))
         for index in [index for index, ids in enumerate(encoded) if ids is None]:
             encoded[index] = array("I", self._piece_ids(pieces[index].decode())).tobytes()
@@ -125,13 +125,18 @@ class Encoder:
                 self._memo.popitem()
         return pa.array(encoded, pa.large_binary())
 
+    def encode_in_pieces(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of the texts between `offsets`, and the bounds of their independent pieces in bytes and in ids."""
+        starts = _piece_starts(data, offsets) if self.splits_at_words else np.unique(offsets)
+        pieces = cut_bytes(data, starts).dictionary_encode()
+        ids, bounds = flat_bytes(self._look_up(pieces.dictionary.to_numpy(False).tolist()).take(pieces.indices))
+        return ids.view(np.uint32), starts, bounds // 4
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts, end to end, and the `len(texts) + 1` offsets that delimit them."""
         data, offsets = flat_bytes(texts)
-        starts = _piece_starts(data, offsets) if self.splits_at_words else np.unique(offsets)
-        pieces = cut_bytes(data, starts).dictionary_encode()
-        ids, bounds = flat_bytes(self._encode_pieces(pieces.dictionary.to_numpy(False).tolist()).take(pieces.indices))
-        return ids.view(np.uint32), bounds[np.searchsorted(starts, offsets)] // 4
+        ids, byte_bounds, id_bounds = self.encode_in_pieces(data, offsets)
+        return ids, id_bounds[np.searchsorted(byte_bounds, offsets)]
 
 
 @lru_cache(maxsize=1)

@@ -39,33 +39,34 @@ class Count(NamedTuple):
 
 
 class _Chunk:
-    """The tokens of `text[start:end]`, with their offsets."""
+    """The tokens of `text[start:end]`. Offsets are known for its pieces, and worked out for tokens on demand."""
 
     def __init__(self, encoder: Encoder, text: str, start: int, end: int):
-        self.start, self.end = start, min(end, len(text))
-        self._encoding = encoder.tokenizer.encode(text[start:end], add_special_tokens=False)
-        self.ids = self._encoding.ids
-
-    def boundaries(self, tokens: range, low: int, high: int) -> dict[int, int]:
-        """Where words start, with their first tokens, for as long as `tokens` lie between `low` and `high`."""
-        chars, word = self._encoding.token_to_chars, self._encoding.token_to_word
-        found = {}
-        for token in tokens:
-            offset = chars(token)[0]
-            if not low <= self.start + offset <= high:
-                break
-            if word(token) != word(token - 1) and chars(token - 1)[1] <= offset:
-                found[self.start + offset] = token
-        return found
+        self._tokenizer, self._text, self.start, self.end = encoder.tokenizer, text, start, min(end, len(text))
+        data = np.frombuffer(text[start:end].encode(), np.uint8)
+        self.ids, byte_bounds, self._id_bounds = encoder.encode_in_pieces(data, np.array([0, len(data)]))
+        continuation_bytes = np.flatnonzero(data >> 6 == 2)
+        self._char_bounds = start + byte_bounds - np.searchsorted(continuation_bytes, byte_bounds)
+
+    def boundaries(self, low: int, high: int) -> dict[int, int]:
+        """Where words start in the pieces that cover `text[low:high]`, with the index of each one's first token."""
+        first, last = np.searchsorted(self._char_bounds, [low + 1, high]) - [1, 0]
+        origin, tokens_before = int(self._char_bounds[first]), int(self._id_bounds[first])
+        encoding = self._tokenizer.encode(self._text[origin : self._char_bounds[last]], add_special_tokens=False)
+        offsets, words = encoding.offsets, encoding.word_ids
+        return {
+            origin + offsets[token][0]: tokens_before + token
+            for token in range(1, len(words))
+            if words[token] != words[token - 1] and offsets[token - 1][1] <= offsets[token][0]
+        }
 
 
 def _splice(left: _Chunk, right: _Chunk, margin: int) -> tuple[int, int] | None:
     """A stable boundary as a token index in each chunk: both have it and the next, and equal ids in between."""
-    in_left = left.boundaries(range(len(left.ids) - 1, 0, -1), right.start, left.end)
-    in_right = right.boundaries(range(1, len(right.ids)), right.start, left.end)
+    in_left, in_right = (chunk.boundaries(right.start, left.end) for chunk in (left, right))
     common = sorted(place for place in in_left.keys() & in_right.keys() if place < left.end - margin)
     for here, there in zip(common, common[1:]):
-        if left.ids[in_left[here] : in_left[there]] == right.ids[in_right[here] : in_right[there]]:
+        if np.array_equal(left.ids[in_left[here] : in_left[there]], right.ids[in_right[here] : in_right[there]]):
             return in_left[here], in_right[here]
     return None
 
