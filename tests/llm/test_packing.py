@@ -1,4 +1,5 @@
 import random
+import re
 import zlib
 from collections import defaultdict
 from itertools import product
@@ -57,6 +58,15 @@ def test_a_power_of_two_is_not_padded_and_an_empty_table_has_no_pieces(corpus):
     assert pack_documents(corpus([]), TOKENIZER, 1).count() == 0
 
 
+def test_the_pieces_of_a_long_document_do_not_each_carry_all_of_it(corpus, library_ids):
+    text = prose(20_000, "book")
+    pieces = pack_documents(corpus([(1, text)]), TOKENIZER, 1, sequence_tokens=4)
+    (carried,) = re.findall(r"Generate .*, \[(.*)\], false", pieces._jdf.queryExecution().sparkPlan().toString())
+    assert "ids#" not in carried
+    ids = pieces.orderBy("sequence_id").toArrow()["ids"].to_pylist()
+    assert as_ids(b"".join(ids)) == [*library_ids(TOKENIZER, text), 1]
+
+
 def test_neighbours_share_a_topic_however_the_input_is_partitioned(corpus):
     topics = [prose(30, topic).split() for topic in range(8)]
     rows = [(i, " ".join(random.Random(i).choices(topics[i % 8], k=400))) for i in range(160)]

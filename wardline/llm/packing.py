@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardline.llm.corpus import row_key, text_or_empty
+from wardline.llm.corpus import bind, row_key, text_or_empty
 from wardline.llm.encoding import encoder_for, send_tokenizer
 from wardline.llm.hilbert import hilbert_keys
 from wardline.llm.shuffles import store
@@ -76,6 +76,27 @@ def _tokenized(documents: DataFrame, definition: Broadcast, end_id: int, stored_
     return texts.mapInArrow(tokenize, schema)
 
 
+def _pieces(ids: Column, id_bytes: int, sequence_tokens: int) -> Column:
+    """The tokens from `begin` to `end` of the corpus, cut wherever a sequence ends.
+
+    They are cut before they become rows. A row that still had to be cut would carry its whole document.
+    """
+
+    def piece(sequence_id: Column) -> Column:
+        floor = sequence_id * sequence_tokens
+        first = F.greatest("begin", floor)
+        start, length = first - F.col("begin"), F.least("end", floor + sequence_tokens) - first
+        return F.struct(
+            start.alias("start"),
+            length.alias("length"),
+            sequence_id.alias("sequence_id"),
+            (first - floor).alias("offset"),
+            F.substring(ids, start * id_bytes + 1, length * id_bytes).alias("ids"),
+        )
+
+    return F.transform(F.expr(f"sequence(begin div {sequence_tokens}, (end - 1) div {sequence_tokens})"), piece)
+
+
 def pack_documents(documents: DataFrame, tokenizer: str, end_id: int, sequence_tokens: int = 2048) -> DataFrame:
     """One row per piece of a document in a sequence; every token lies in exactly one piece.
 
@@ -97,20 +118,10 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int, sequence_t
     layout = with_running_total(tokens.drop("ids"), along_curve, "end", F.col("doc_tokens")).select("row_no", "end")
 
     placed = tokens.join(layout, "row_no").withColumn("begin", F.col("end") - F.col("doc_tokens"))
-    sequences = F.expr(f"sequence(begin div {sequence_tokens}, (end - 1) div {sequence_tokens})")
-    floor = F.col("sequence_id") * sequence_tokens
-    first, width = F.greatest("begin", floor), stored_as.itemsize
-    start, length = first - F.col("begin"), F.least("end", floor + sequence_tokens) - first
-    return placed.withColumn("sequence_id", F.explode(sequences)).select(
-        "row_key.doc_id",
-        start.alias("start"),
-        length.alias("length"),
-        "doc_tokens",
-        "sequence_id",
-        (first - floor).alias("offset"),
-        "curve_key",
-        _widened(F.substring("ids", start * width + 1, length * width), stored_as).alias("ids"),
-    )
+    cut = F.inline(bind(F.col("ids"), lambda ids: _pieces(ids, stored_as.itemsize, sequence_tokens)))
+    pieces = placed.select("row_key.doc_id", "doc_tokens", "curve_key", cut)
+    ids = _widened(F.col("ids"), stored_as).alias("ids")
+    return pieces.select("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "curve_key", ids)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_tokens: int = 2048) -> DataFrame:
