@@ -3,6 +3,7 @@ import gzip
 import hashlib
 import io
 import random
+import tracemalloc
 
 import pytest
 
@@ -10,7 +11,7 @@ from tests.compare import assert_rows
 from tests.llm.samples import odd_rows, table_rows
 from wardline.llm import queries
 from wardline.llm.warc import read_archives, write_archives
-from wardline.llm.warc_records import encode_record, read_records
+from wardline.llm.warc_records import PART_BYTES, encode_record, read_records, sha1_label
 
 PAGES = "page_id long, url string, html string, payload string"
 GOOD = encode_record({"WARC-Type": "resource"}, b"a block")
@@ -28,6 +29,18 @@ def test_blocks_are_framed_by_length_whatever_they_hold():
     assert [record.offset for record in records] == [len(b"".join(members[:i])) for i in range(len(members))]
 
 
+def test_a_huge_record_is_verified_without_being_held():
+    payload = bytes(40 * PART_BYTES)
+    fields = {"Content-Type": "application/http", "WARC-Payload-Digest": sha1_label(payload)}
+    archive = b"".join(encode_record(fields, b"HTTP/1.1 200 OK\r\n\r\n" + payload + extra) for extra in (b"", b"!"))
+    tracemalloc.start()
+    intact, changed = read_records(io.BytesIO(archive), keep_payloads=False)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert (intact.payload, intact.payload_bytes, intact.error) == (None, len(payload), None)
+    assert "warc-payload-digest" in changed.error and peak < 10 * PART_BYTES
+
+
 # The damage is made up for the test.
 @pytest.mark.parametrize(
     ("damaged", "complaint"),
@@ -39,6 +52,7 @@ def test_blocks_are_framed_by_length_whatever_they_hold():
         (altered(b"Length: 7", b"Length: x"), "Content-Length"),
         (gzip.compress(b"no record"), "not a WARC record"),
         (gzip.compress(b"WARC/1.1\r\nunfinished"), "does not end"),
+        (encode_record({"Content-Type": "application/http"}, bytes(2 * PART_BYTES)), "HTTP header"),
         (GOOD[:-8] + bytes(8), "check"),
         (GOOD[:40], ""),
         (b"stray bytes", "header"),

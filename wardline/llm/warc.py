@@ -145,8 +145,8 @@ def write_archives(
     return materialize(ordered.mapInArrow(write, "archive string, n_records long, n_bytes long"))
 
 
-def _record_row(archive: str, record: Record, keep_payload: bool) -> dict:
-    fields, payload = record.fields, record.payload
+def _record_row(archive: str, record: Record) -> dict:
+    fields = record.fields
     return {
         "archive": archive,
         "offset": record.offset,
@@ -157,9 +157,9 @@ def _record_row(archive: str, record: Record, keep_payload: bool) -> dict:
         "refers_to": declared_number(fields.get("refers-to-page-id")),
         "url": fields.get("warc-target-uri"),
         "date": fields.get("warc-date"),
-        "payload_bytes": declared_number(record.http_fields.get("content-length")) if payload is None else len(payload),
+        "payload_bytes": record.payload_bytes,
         "payload_digest": fields.get("warc-payload-digest"),
-        "payload": payload if keep_payload else None,
+        "payload": record.payload,
         "error": record.error,
     }
 
@@ -168,10 +168,10 @@ def _read_archive(path: str, keep_payloads: bool, strict: bool) -> Iterator[pa.R
     files, name = _locate(path)
     rows, size = [], 0
     with files.open_input_file(name) as stream:
-        for record in read_records(stream):
+        for record in read_records(stream, keep_payloads):
             if strict and record.error:
                 raise ValueError(f"{path} is damaged at byte {record.offset}: {record.error}")
-            rows.append(_record_row(path, record, keep_payloads))
+            rows.append(_record_row(path, record))
             size += ROW_OVERHEAD_BYTES + len(rows[-1]["payload"] or b"")
             if size >= BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(rows, RECORDS)

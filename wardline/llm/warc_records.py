@@ -9,9 +9,11 @@ import re
 import zlib
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
+from itertools import chain
 from typing import BinaryIO
 
 READ_BYTES = 16 << 10
+PART_BYTES = 1 << 20
 MAX_HEADER_BYTES = 16 << 20
 END_OF_HEADER = END_OF_RECORD = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b\x08"
@@ -31,6 +33,7 @@ class Record:
     fields: dict[str, str] = field(default_factory=dict)
     http_fields: dict[str, str] = field(default_factory=dict)
     payload: bytes | None = None
+    payload_bytes: int | None = None
     error: str | None = None
 
 
@@ -92,37 +95,53 @@ def declared_number(value: str | None) -> int | None:
     return int(value) if re.fullmatch(r"-?[0-9]{1,19}", value or "") and -(2**63) <= int(value) < 2**63 else None
 
 
-def _read_block(member: BinaryIO, length: int | None) -> bytes:
-    """Reading in steps means that a false Content-Length cannot claim memory for bytes that are not there."""
+def _block_parts(member: BinaryIO, length: int | None) -> Iterator[bytes]:
+    """Reading in parts means that a false Content-Length cannot claim memory for bytes that are not there."""
     if length is None or length < 0:
         raise DamagedRecord("Content-Length is missing or not a size")
-    block = bytearray()
-    while len(block) < length and (more := member.read(min(length - len(block), 64 * READ_BYTES))):
-        block += more
+    while part := member.read(min(length, PART_BYTES)):
+        length -= len(part)
+        yield part
     if member.read(len(END_OF_RECORD) + 1) != END_OF_RECORD:
         raise DamagedRecord("the record does not end where Content-Length says")
-    return bytes(block)
 
 
-def _verify(record: Record, name: str, content: bytes) -> None:
+def _verified(record: Record, name: str, parts: Iterator[bytes]) -> Iterator[bytes]:
+    """The same parts. After the last, their digest is held against the field `name`, if its algorithm is known."""
     algorithm, _, claimed = record.fields.get(name, "").lower().partition(":")
-    if (algorithm := algorithm.replace("-", "")) in _DIGEST_ALGORITHMS:
-        actual = hashlib.new(algorithm, content).digest()
-        if claimed.rstrip("=") not in (base64.b32encode(actual).decode().lower().rstrip("="), actual.hex()):
-            raise DamagedRecord(f"{name} does not match")
-
-
-def _fill(record: Record, member: BinaryIO) -> None:
-    record.fields = _read_header(member)
-    payload = block = _read_block(member, declared_number(record.fields.get("content-length")))
-    _verify(record, "warc-block-digest", block)
-    if record.fields.get("content-type", "").startswith("application/http"):
-        http_header, _, payload = block.partition(END_OF_HEADER)
-        record.http_fields = _parse_fields(http_header)
-    if record.fields.get("warc-type") != "revisit":
-        if "warc-truncated" not in record.fields:
-            _verify(record, "warc-payload-digest", payload)
-        record.payload = payload
+    if (algorithm := algorithm.replace("-", "")) not in _DIGEST_ALGORITHMS:
+        yield from parts
+        return
+    digest = hashlib.new(algorithm)
+    for part in parts:
+        digest.update(part)
+        yield part
+    if claimed.rstrip("=") not in (base64.b32encode(digest.digest()).decode().lower().rstrip("="), digest.hexdigest()):
+        raise DamagedRecord(f"{name} does not match")
+
+
+def _after_http_header(record: Record, parts: Iterator[bytes]) -> Iterator[bytes]:
+    header, end, rest = next(parts, b"").partition(END_OF_HEADER)
+    if len(header) == PART_BYTES and not end:
+        raise DamagedRecord("the HTTP header does not end")
+    record.http_fields = _parse_fields(header)
+    return chain([rest], parts)
+
+
+def _fill(record: Record, member: BinaryIO, keep_payload: bool) -> None:
+    fields = record.fields = _read_header(member)
+    is_revisit = fields.get("warc-type") == "revisit"
+    parts = _verified(record, "warc-block-digest", _block_parts(member, declared_number(fields.get("content-length"))))
+    if fields.get("content-type", "").startswith("application/http"):
+        parts = _after_http_header(record, parts)
+    if not is_revisit and "warc-truncated" not in fields:
+        parts = _verified(record, "warc-payload-digest", parts)
+    payload = b"".join(parts) if keep_payload else None
+    size = len(payload) if keep_payload else sum(map(len, parts))
+    if is_revisit:
+        record.payload_bytes = declared_number(record.http_fields.get("content-length"))
+    else:
+        record.payload, record.payload_bytes = payload, size
 
 
 def _seek_member(stream: BinaryIO, start: int) -> bytes:
@@ -136,13 +155,16 @@ def _seek_member(stream: BinaryIO, start: int) -> bytes:
     return b""
 
 
-def read_records(stream: BinaryIO) -> Iterator[Record]:
-    """The records of an archive in order, one in memory at a time. Reading resumes after a damaged one."""
+def read_records(stream: BinaryIO, keep_payloads: bool = True) -> Iterator[Record]:
+    """The records of an archive in order, one in memory at a time. Reading resumes after a damaged one.
+
+    Without `keep_payloads`, a record of any size is verified and measured in a few megabytes.
+    """
     pending = b""
     while pending := pending or stream.read(READ_BYTES):
         record, member = Record(stream.tell() - len(pending)), _Member(stream, pending)
         try:
-            _fill(record, io.BufferedReader(member))
+            _fill(record, io.BufferedReader(member), keep_payloads)
             pending = member.pending
         except (DamagedRecord, zlib.error) as damage:
             record.error, pending = str(damage), _seek_member(stream, record.offset + 1)
