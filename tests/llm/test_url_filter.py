@@ -18,6 +18,8 @@ CASES = [
     ("x://com/de/://org/", "com", "/de/://org/", "com/de/", "block", None),
     ("http://a.bad.com/fr/", "a.bad.com", "/fr/", "com/fr/", "allow", "bad.com"),
     ("http://a.bad.com#/fr/", "a.bad.com", "", None, "block", "bad.com"),
+    ("http://me@Bad.com.:8080/", "me@bad.com.:8080", "/", None, "block", "bad.com"),
+    ("http://bad.com@good.net/", "bad.com@good.net", "/", None, "allow", None),
     ("http://tie.net/x", "tie.net", "/x", "tie.net", "block", None),
     ("http://É" + ".a" * 5_000 + ".org/\n", "É" + ".a" * 5_000 + ".org", "/\n", "org/", "allow", None),
     ("example.org/es/", "", "", None, "allow", None),

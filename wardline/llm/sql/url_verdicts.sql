@@ -15,5 +15,6 @@ SELECT page_id, urls.host, urls.path, rules.host || rules.path AS rule,
     coalesce(rules.verdict, if(domains.host IS NULL, 'allow', 'block')) AS verdict, domains.host AS blocked_domain
 FROM urls
 LEFT JOIN rules ON ends_with('.' || urls.host, '.' || rules.host) AND starts_with(urls.path, rules.path)
-LEFT JOIN domains ON ends_with('.' || urls.host, '.' || domains.host)
+LEFT JOIN domains ON ends_with(
+    '.' || regexp_replace(split_part(urls.host, '@', -1), '[.]?(:[0-9]*)?$', ''), '.' || domains.host)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC, length(domains.host) DESC) = 1

@@ -15,6 +15,8 @@ from wardline.llm.corpus import ascii_lower, bind, text_or_empty
 from wardline.llm.shuffles import spread_join
 
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+# A login before a domain, and a final dot or a port after it.
+AROUND_DOMAIN = r"(?s)\A.*@|\.?(:[0-9]*)?\z"
 # A key is a rule's host and path behind one of these marks. Of equally long rules, the greater mark wins.
 ALLOW, BLOCK, BLOCKED_DOMAIN = "a", "b", "d"
 
@@ -30,25 +32,33 @@ def _listed_keys(rules: DataFrame, blocked_domains: DataFrame | None) -> DataFra
     return listed.withColumn("key", F.concat("mark", ascii_lower(F.col("host")), "path"))
 
 
+def _suffixes(host: Column, most_labels: int) -> Column:
+    """The host's last label, its last two, and so on."""
+
+    def last_labels(labels: Column) -> Column:
+        counts = F.sequence(F.lit(1), F.least(F.size(labels), F.lit(most_labels)))
+        return F.transform(counts, lambda count: F.array_join(F.slice(labels, -count, count), "."))
+
+    return bind(F.split(host, r"\."), last_labels)
+
+
 def _candidate_keys(listed: DataFrame) -> Column:
     """The keys that could fit a URL: no more labels than a listed host has, and only listed path lengths."""
-    shape = F.struct("mark", F.length("path").alias("length"))
-    most_labels, shapes = listed.select(F.max(F.size(F.split("host", r"\."))), F.collect_set(shape)).first()
+    shape = F.when(F.col("mark") != BLOCKED_DOMAIN, F.struct("mark", F.length("path").alias("length")))
+    n_labels = F.coalesce(F.max(F.size(F.split("host", r"\."))), F.lit(1))
+    most_labels, shapes = listed.select(n_labels, F.collect_set(shape)).first()
     marks = F.lit([mark for mark, _ in shapes]).cast("array<string>")
     lengths = F.lit([length for _, length in shapes]).cast("array<int>")
-    path = F.col("path")
+    host, domain, path = F.col("host"), F.regexp_replace("host", AROUND_DOMAIN, ""), F.col("path")
 
-    def keys_of(suffix: Column) -> Column:
+    def rule_keys(suffix: Column) -> Column:
         def key(mark: Column, length: Column) -> Column:
             return F.when(F.length(path) >= length, F.concat(mark, suffix, F.left(path, length)))
 
         return F.array_compact(F.zip_with(marks, lengths, key))
 
-    def suffixes(labels: Column) -> Column:
-        counts = F.sequence(F.lit(1), F.least(F.size(labels), F.lit(most_labels or 1)))
-        return F.transform(counts, lambda count: F.array_join(F.slice(labels, -count, count), "."))
-
-    return F.flatten(F.transform(bind(F.split("host", r"\."), suffixes), keys_of))
+    domain_keys = F.transform(_suffixes(domain, most_labels), lambda suffix: F.concat(F.lit(BLOCKED_DOMAIN), suffix))
+    return F.concat(F.flatten(F.transform(_suffixes(host, most_labels), rule_keys)), domain_keys)
 
 
 def _matches_by_join(urls: DataFrame, listed: DataFrame) -> DataFrame:
@@ -71,7 +81,7 @@ def judge_urls(
     `rules` has the columns `host`, `path` and `verdict` (`allow` or `block`). A rule fits its host and all
     subdomains, if the URL's path starts with its own. The longest fitting rule decides; of two equally long
     ones, a block. Without a rule, a URL is blocked if its host lies in one of the `blocked_domains` (column
-    `host`), the longest of which is named, and is otherwise allowed.
+    `host`), whatever login, port or final dot it has. The longest such domain is named. All else is allowed.
 
     A URL that is null or has no `://` gets an empty host and path, and is allowed. A rule with a null path
     fits every path. Rules are ignored that lack a host or a known verdict, or whose path has no leading slash.
