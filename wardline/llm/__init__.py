@@ -1,5 +1,6 @@
 """Preparing text corpora for language-model training: filtering, deduplication, scanning and packing.
 
 The operators take DataFrames with the columns `doc_id` and `text` (for web pages: `page_id`, `url` and
-`html`). No other column can clash with theirs. `queries` applies each of them to the tables of a folder.
+`html`). No other column can clash with theirs. Those that decode a text read bytes that are not UTF-8 as U+FFFD.
+`queries` applies each of them to the tables of a folder.
 """

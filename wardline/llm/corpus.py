@@ -22,6 +22,11 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def decodable_text(name: str = "text") -> Column:
+    """`text_or_empty` as Python can decode it. Spark passes on bytes that are not UTF-8; here they become U+FFFD."""
+    return F.make_valid_utf8(text_or_empty(name))
+
+
 def row_key() -> Column:
     """Identifies a document in joins, even if its id is null or shared with another text."""
     return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64(text_or_empty()).alias("text_hash"))

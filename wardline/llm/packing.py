@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardline.llm.corpus import bind, row_key, text_or_empty
+from wardline.llm.corpus import bind, decodable_text, row_key
 from wardline.llm.encoding import encoder_for, send_tokenizer
 from wardline.llm.hilbert import hilbert_keys
 from wardline.llm.shuffles import store
@@ -63,7 +63,7 @@ def _widened(ids: Column, stored_as: np.dtype) -> Column:
 
 
 def _tokenized(documents: DataFrame, definition: Broadcast, end_id: int, stored_as: np.dtype) -> DataFrame:
-    texts = documents.select(row_key().alias("row_key"), text_or_empty().alias("text"))
+    texts = documents.select(row_key().alias("row_key"), decodable_text().alias("text"))
     schema = StructType([texts.schema["row_key"], *StructType.fromDDL("curve_key long, doc_tokens long, ids binary")])
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

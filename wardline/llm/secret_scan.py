@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from wardline.llm.corpus import text_or_empty, with_text
+from wardline.llm.corpus import decodable_text, with_text
 from wardline.llm.guess_cost import guess_bits
 from wardline.llm.tasks import ship_library
 
@@ -88,7 +88,7 @@ def find_secrets(documents: DataFrame, min_guess_bits: float = MIN_GUESS_BITS) -
         return pa.array([scan_text(text, min_guess_bits) for text in _texts_with_clues(texts)], pa.list_(_FINDING))
 
     findings = F.arrow_udf(scan, from_arrow_type(pa.list_(_FINDING)))
-    return documents.select("doc_id", findings(text_or_empty()).alias("findings"))
+    return documents.select("doc_id", findings(decodable_text()).alias("findings"))
 
 
 def describe_findings(findings: Column) -> Column:
@@ -113,7 +113,7 @@ def redact_secrets(documents: DataFrame, mask: str = "[SECRET]", min_guess_bits:
         suspects = _texts_with_clues(texts)
         return pa.array([_redacted(text, scan_text(text, min_guess_bits), mask) for text in suspects], pa.string())
 
-    redacted = F.arrow_udf(redact, "string")(text_or_empty())
+    redacted = F.arrow_udf(redact, "string")(decodable_text())
     rows = documents.select(F.struct("*").alias("document"), redacted.alias("new"))
     document = with_text(F.col("document"), F.coalesce("new", "document.text"), documents.columns)
     return rows.select(F.inline(F.array(document)))

@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from wardline.llm.corpus import text_or_empty
+from wardline.llm.corpus import decodable_text
 from wardline.llm.encoding import Encoder, encoder_for, send_tokenizer
 from wardline.llm.tasks import small_batches
 
@@ -119,4 +119,4 @@ def count_tokens(
             n_bytes = pc.binary_length(batch["text"]).cast(pa.int64())
             yield pa.record_batch([batch["doc_id"], n_bytes, *counts.T], schema.names)
 
-    return documents.select("doc_id", text_or_empty().alias("text")).mapInArrow(count, schema)
+    return documents.select("doc_id", decodable_text().alias("text")).mapInArrow(count, schema)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wardline.llm.corpus import text_or_empty
+from wardline.llm.corpus import decodable_text, text_or_empty
 from wardline.llm.shuffles import with_group_total
 from wardline.llm.tasks import ship_library, small_batches
 from wardline.llm.warc_records import Record, declared_number, encode_record, read_records, sha1_label
@@ -126,7 +126,7 @@ def write_archives(
     files, directory = _locate(target.qualified())
     files.create_dir(directory)
     ship_library(spark)
-    payload, url = text_or_empty("html").cast("binary"), F.col("url").cast("string")
+    payload, url = text_or_empty("html").cast("binary"), decodable_text("url")
     digest = F.unhex(F.sha2(payload, 256)).alias("digest")
     key = F.struct(F.col("page_id").cast("long").alias("page_id"), F.xxhash64(url).alias("url_hash"), digest)
     rows = pages.select(key.alias("key"), url.alias("url"), payload.alias("payload"))
