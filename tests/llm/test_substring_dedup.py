@@ -5,6 +5,7 @@ import re
 from itertools import accumulate
 from os.path import commonprefix
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,7 +14,7 @@ from tests.compare import assert_rows
 from tests.llm.samples import odd_rows, prose, table_rows
 from wardline.llm import queries
 from wardline.llm.loser_tree import merge_runs
-from wardline.llm.substring_dedup import remove_repeated_substrings
+from wardline.llm.substring_dedup import _Exchange, remove_repeated_substrings
 
 
 def brute_force(rows, width):
@@ -84,6 +85,33 @@ def test_odd_rows_and_the_least_length(corpus):
     assert_like_brute_force(corpus, rows, 50)
 
 
+def exchange_in_one_block(rows, width, hot_seed_count, suffixes_per_sort):
+    """The result of the five steps, and the bytes of the runs that were sent."""
+    steps = _Exchange(width, 1, hot_seed_count, suffixes_per_sort)
+    block = pa.Table.from_pylist([{"doc_id": doc_id, "text": text.encode(), "block": 0} for doc_id, text in rows])
+    runs = steps.sort_suffixes(block, steps.find_shared_seeds(steps.count_seeds(block)))
+    result = map(dict.values, steps.remove_repeats(block, steps.merge_suffixes(runs)).to_pylist())
+    return [(i, size, [tuple(span.values()) for span in spans], kept) for i, size, spans, kept in result], runs.nbytes
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(
+    rows=st.lists(st.tuples(st.integers(0, 3), st.text("ab", min_size=6, max_size=25)), min_size=1, max_size=6),
+    copies=st.integers(1, 4),
+    hot_seed_count=st.integers(2, 20),
+)
+def test_hot_passages_that_recur_within_documents_match_brute_force(rows, copies, hot_seed_count):
+    rows = [(doc_id, text * copies) for doc_id, text in rows]
+    assert_rows(exchange_in_one_block(rows, 6, hot_seed_count, 16)[0], brute_force(rows, 6))
+
+
+@pytest.mark.parametrize("rows", [[(i, prose(100, "hot")) for i in range(500)], [(1, "ab" * 100_000), (0, "ba" * 25)]])
+def test_a_hot_passage_costs_less_to_send_than_its_copies_hold(rows):
+    found, sent_bytes = exchange_in_one_block(rows, 50, 100, 65_536)
+    assert_rows(found, brute_force(rows, 50))
+    assert sent_bytes < sum(len(text) for _, text in rows) / 4
+
+
 def test_tables_without_a_window(corpus):
     assert_like_brute_force(corpus, [], 50)
     assert_like_brute_force(corpus, [(1, None), (2, "short"), (3, "short")], 50)

@@ -7,7 +7,7 @@ Neighbouring windows mostly share an anchor: with 50-byte windows, one position
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -26,10 +26,22 @@ class Anchors(NamedTuple):
     farthest: np.ndarray
     hash: np.ndarray
 
-    def take(self, chosen: np.ndarray) -> Anchors:
+    def take(self, chosen: np.ndarray | slice) -> Anchors:
         return Anchors(*(values[chosen] for values in self))
 
 
+def in_portions(parts: Iterable[Anchors], size: int) -> Iterator[Anchors]:
+    """The same anchors, gathered until a portion has `size` of them. No portion is empty."""
+    portion, count = [], 0
+    for part in parts:
+        portion.append(part)
+        if (count := count + len(part.position)) >= size:
+            yield Anchors(*map(np.concatenate, zip(*portion)))
+            portion, count = [], 0
+    if count:
+        yield Anchors(*map(np.concatenate, zip(*portion)))
+
+
 def seed_bytes(window: int) -> int:
     """Seeds are long enough to be rare in prose, and leave at least half the window to choose from."""
     return min(24, window // 2)
@@ -80,8 +92,11 @@ class Texts:
             last = np.minimum(last, self.offsets[document + 1] - self.window - low)
             yield Anchors(low + place, place - last, place - first, hashes[place]).take(first <= last)
 
-    def window_by_window(self, anchors: Anchors) -> Anchors:
+    def window_by_window(self, anchors: Anchors) -> Iterator[Anchors]:
         """The same windows, each anchored at its own start and hashed whole."""
-        owners, distances = window_distances(anchors.nearest, anchors.farthest)
-        starts = anchors.position[owners] - distances
-        return Anchors(starts, np.zeros_like(starts), np.zeros_like(starts), self._hash(starts, self.window))
+        step = -(-WINDOWS_PER_STEP // self.window)
+        for first in range(0, len(anchors.position), step):
+            some = anchors.take(slice(first, first + step))
+            owners, distances = window_distances(some.nearest, some.farthest)
+            starts = some.position[owners] - distances
+            yield Anchors(starts, np.zeros_like(starts), np.zeros_like(starts), self._hash(starts, self.window))

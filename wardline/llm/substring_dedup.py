@@ -9,14 +9,15 @@ The two exchange messages twice:
    equal windows off the common prefixes, and answer which windows occur in an earlier document too.
 
 Hashes only route suffixes and rule them out; every repeat is established on the bytes. Equal suffixes are sent
-once per block, and the windows of a very frequent seed are routed by all their bytes, so no bucket grows hot.
+once per sort, and the windows of a very frequent seed are routed by all their bytes, so no bucket grows hot.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +25,9 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wardline.llm.anchors import Anchors, Texts, window_distances
+from wardline.llm.anchors import Anchors, Texts, in_portions
 from wardline.llm.corpus import text_or_empty
-from wardline.llm.suffix_runs import FOLLOWER, Runs, find_repeats, sort_runs
+from wardline.llm.suffix_runs import Runs, distinct_suffixes, find_repeats, pack_followers, settle_followers, sort_runs
 from wardline.llm.tasks import cut_bytes, flat_bytes, ship_library
 
 # A block sorts one suffix at a time for every so many of its bytes, which keeps memory in proportion to its size.
@@ -104,32 +105,28 @@ class _Exchange:
         blocks, bucket = reports["block"].take(answered), reports["bucket"][0].as_py()
         return _table(_SHARED_SEEDS, len(answered), block=blocks, bucket=bucket, **parts)
 
-    def _candidates(self, texts: Texts, answers: pa.Table) -> Iterator[Anchors]:
-        """The anchors with shared seeds, in portions that are small enough to sort."""
-        shared, hot = (
-            np.sort(answers["bucket"].to_numpy()[rows] << 32 | tags)
-            for tags, rows in (_joined(answers[name], np.uint32) for name in ("shared", "hot"))
-        )
-        portion = []
-        for anchors in texts.anchors():
-            keys = self._keys(anchors)
-            is_hot = _are_among(keys, hot)
-            chosen = anchors.take(_are_among(keys, shared) & ~is_hot), texts.window_by_window(anchors.take(is_hot))
-            portion += [part for part in chosen if len(part.position)]
-            if sum(len(part.position) for part in portion) >= self.suffixes_per_sort:
-                yield Anchors(*map(np.concatenate, zip(*portion)))
-                portion = []
-        if portion:
-            yield Anchors(*map(np.concatenate, zip(*portion)))
+    def _send(self, block: int, texts: Texts, ranks: np.ndarray, anchors: Anchors, is_hot: np.ndarray) -> pa.Table:
+        """The runs of one portion. A hot passage is taken apart into windows once, however often it occurs here."""
+        hot, copies = distinct_suffixes(texts, ranks, anchors.take(is_hot))
+        messages, followers = [], [copies]
+        for part in in_portions(chain([anchors.take(~is_hot)], texts.window_by_window(hot)), self.suffixes_per_sort):
+            runs, copies = sort_runs(texts, ranks, part, self._keys(part) >> 32)
+            messages.append(_table(_RUNS, len(runs.bucket), block=block, **runs._asdict()))
+            followers.append(copies)
+        # Followers are a note from the block to itself, which some bucket passes on unread.
+        note = _table(_RUNS, 1, block=block, bucket=block, followers=[pack_followers(followers)])
+        return pa.concat_tables([*messages, note])
 
     def sort_suffixes(self, documents: pa.Table, answers: pa.Table) -> pa.Table:
         block, doc_ids, texts = self._open(documents)
         ranks, messages = doc_ids.fill_null(np.iinfo(np.int64).max).to_numpy(), [_RUNS.empty_table()]
-        for anchors in self._candidates(texts, answers):
-            runs, followers = sort_runs(texts, ranks, anchors, self._keys(anchors) >> 32)
-            messages.append(_table(_RUNS, len(runs.bucket), block=block, **runs._asdict()))
-            # Followers are a note from the block to itself, which some bucket passes on unread.
-            messages.append(_table(_RUNS, 1, block=block, bucket=block, followers=[followers.tobytes()]))
+        shared, hot = (
+            np.sort(answers["bucket"].to_numpy()[rows] << 32 | tags)
+            for tags, rows in (_joined(answers[name], np.uint32) for name in ("shared", "hot"))
+        )
+        candidates = (anchors.take(_are_among(self._keys(anchors), shared)) for anchors in texts.anchors())
+        for anchors in in_portions(candidates, self.suffixes_per_sort):
+            messages.append(self._send(block, texts, ranks, anchors, _are_among(self._keys(anchors), hot)))
         return pa.concat_tables(messages)
 
     def merge_suffixes(self, messages: pa.Table) -> pa.Table:
@@ -151,10 +148,7 @@ class _Exchange:
             for distance, flagged in enumerate(np.unpackbits(flags, axis=1).view(bool).T):
                 is_repeat[positions[flagged] - distance] = True
         for note in answers["followers"].drop_null().to_pylist():
-            followers = np.frombuffer(note, FOLLOWER)
-            owners, distances = window_distances(followers["nearest"], followers["farthest"])
-            like_leader = is_repeat[followers["leader"][owners] - distances]
-            is_repeat[followers["position"][owners] - distances] = followers["is_later"][owners] | like_leader
+            settle_followers(note, is_repeat)
         return is_repeat
 
     def remove_repeats(self, documents: pa.Table, answers: pa.Table) -> pa.Table:

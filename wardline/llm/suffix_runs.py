@@ -13,14 +13,22 @@ import numpy as np
 import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 
-from wardline.llm.anchors import Anchors, Texts, seed_bytes
+from wardline.llm.anchors import Anchors, Texts, seed_bytes, window_distances
 from wardline.llm.loser_tree import merge_runs
 
-_WINDOWS = [("position", "<u4"), ("nearest", "<u2"), ("farthest", "<u2")]
 # `shared` is the length of the prefix that the head shares with the one before it in its run.
-SUFFIX = np.dtype([*_WINDOWS, ("shared", "<u2"), ("rank", "<i8")])
-# A copy of the suffix at `leader` in the same block. It is a repeat if `is_later`, and else if its leader is.
-FOLLOWER = np.dtype([*_WINDOWS, ("leader", "<u4"), ("is_later", "?")])
+SUFFIX = np.dtype([("position", "<u4"), ("nearest", "<u2"), ("farthest", "<u2"), ("shared", "<u2"), ("rank", "<i8")])
+
+
+class Followers(NamedTuple):
+    """Stretches of `count` windows from `start` that are not sent, because their block has had them before.
+
+    Each is a repeat if the window `shift` bytes earlier is one. A shift of 0 marks those known to be repeats.
+    """
+
+    start: np.ndarray
+    count: np.ndarray
+    shift: np.ndarray
 
 
 class Runs(NamedTuple):
@@ -62,11 +70,10 @@ def _decompress(parts: Iterable[bytes]) -> list[bytes]:
     return list(map(zstandard.ZstdDecompressor().decompress, parts))
 
 
-def sort_runs(texts: Texts, ranks: np.ndarray, anchors: Anchors, buckets: np.ndarray) -> tuple[Runs, np.ndarray]:
-    """Sort some suffixes into a run per bucket. Only the first of equal ones is sent; the rest are its followers.
-
-    `ranks` are the documents' ids, which must not decrease along `texts`.
-    """
+def _sort(
+    texts: Texts, ranks: np.ndarray, anchors: Anchors, buckets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, Followers]:
+    """The first of each set of equal suffixes, in order, as indices, heads and bytes before; and the others."""
     window = texts.window
     in_head, in_before = _in_use(anchors.nearest, anchors.farthest, window)
     around = sliding_window_view(texts.data, window + in_before.shape[1])[anchors.position - in_before.shape[1]]
@@ -78,23 +85,60 @@ def sort_runs(texts: Texts, ranks: np.ndarray, anchors: Anchors, buckets: np.nda
     keys = np.hstack([numbers[:, :4], heads, before, numbers[:, 4:]])
     order = _sort_order(keys)
     is_leader = _shared_prefixes(keys[order]) < keys.shape[1] - 4
-    sent, copies = order[is_leader], order[~is_leader]
-    leaders, rank = sent[np.cumsum(is_leader)[~is_leader] - 1], ranks[texts.document_of(anchors.position)]
-    followers = _records(FOLLOWER, *anchors.take(copies)[:3], anchors.position[leaders], rank[copies] > rank[leaders])
+    sent, copies = order[is_leader], anchors.take(order[~is_leader])
+    leaders = anchors.position[sent[np.cumsum(is_leader)[~is_leader] - 1]]
+    is_later = ranks[texts.document_of(copies.position)] > ranks[texts.document_of(leaders)]
+    shifts = np.where(is_later, 0, copies.position - leaders)
+    followers = Followers(copies.position - copies.farthest, copies.farthest - copies.nearest + 1, shifts)
+    return sent, heads[sent], before[sent], followers
+
 
-    heads, shared = heads[sent], _shared_prefixes(heads[sent])
-    run_buckets, firsts = np.unique(buckets[sent], return_index=True)
+def distinct_suffixes(texts: Texts, ranks: np.ndarray, anchors: Anchors) -> tuple[Anchors, Followers]:
+    """The first of each set of equal suffixes, and the rest as its followers."""
+    firsts, _, _, followers = _sort(texts, ranks, anchors, np.zeros_like(anchors.position))
+    return anchors.take(firsts), followers
+
+
+def sort_runs(texts: Texts, ranks: np.ndarray, anchors: Anchors, buckets: np.ndarray) -> tuple[Runs, Followers]:
+    """Sort some suffixes into a run per bucket. Only the first of equal ones is sent; the rest are its followers.
+
+    `ranks` are the documents' ids, which must not decrease along `texts`.
+    """
+    chosen, heads, before, followers = _sort(texts, ranks, anchors, buckets)
+    sent, shared = anchors.take(chosen), _shared_prefixes(heads)
+    run_buckets, firsts = np.unique(buckets[chosen], return_index=True)
     shared[firsts] = 0
-    in_tail, in_before = in_head[sent] & (np.arange(window) >= shared[:, None]), in_before[sent]
+    in_head, in_before = _in_use(sent.nearest, sent.farthest, texts.window)
+    in_tail = in_head & (np.arange(texts.window) >= shared[:, None])
+    suffixes = _records(SUFFIX, *sent[:3], shared, ranks[texts.document_of(sent.position)])
     runs = Runs(
         run_buckets.tolist(),
-        _compress(_records(SUFFIX, *anchors.take(sent)[:3], shared, rank[sent]), np.ones_like(sent), firsts),
+        _compress(suffixes, np.ones_like(chosen), firsts),
         _compress(heads[in_tail], in_tail.sum(axis=1), firsts),
-        _compress(before[sent][in_before], in_before.sum(axis=1), firsts),
+        _compress(before[in_before], in_before.sum(axis=1), firsts),
     )
     return runs, followers
 
 
+def pack_followers(parts: Iterable[Followers]) -> bytes:
+    """Along a copied passage, stretches adjoin and shifts change steadily, so their differences compress well."""
+    columns = np.hstack([np.stack(part) for part in parts])
+    start, count, shift = columns[:, np.argsort(columns[0])]
+    gaps = np.diff(start + count, prepend=0) - count
+    return zstandard.compress(np.stack([gaps, count, np.diff(shift, prepend=0)]).astype("<i4").tobytes(), 1)
+
+
+def settle_followers(packed: bytes, is_repeat: np.ndarray) -> None:
+    """Fill in the followers' windows in `is_repeat`, which is already right for the windows that were sent."""
+    gaps, count, steps = np.frombuffer(zstandard.decompress(packed), "<i4").reshape(3, -1)
+    owners, distances = window_distances(np.ones_like(count), count)
+    starts, shifts = np.cumsum(gaps + count)[owners] - distances, np.cumsum(steps)[owners]
+    is_repeat[starts] = shifts == 0
+    # A follower's leader may have been taken apart into windows that follow others, but those were sent.
+    for _ in range(2):
+        is_repeat[starts] = is_repeat[starts - shifts]
+
+
 def _decode(runs: Runs, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The suffixes of all runs with their heads and the bytes before them, and the bounds of the runs."""
     parts = _decompress(runs.suffixes)
