@@ -21,6 +21,7 @@ STREAMS = {
     "stream_icu_occupancy": (["stay"], "icu_occupancy"),
     "stream_survival_refresh": (["patient_update"], "updated_survival_by_icu"),
 }
+PLAIN_RESULTS = ("stream_monthly_inclusions", "stream_icu_occupancy", "stream_survival_refresh")
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -54,6 +55,8 @@ def test_batches_repeats_and_restarts_change_nothing(spark, tmp_path, configure,
             run()
     deliver(3)
     assert_matches_sql(run(), statement(stated), folder)
+    if name in PLAIN_RESULTS:
+        assert_matches_sql(spark.read.parquet(str(tmp_path / "out" / name)), statement(stated), folder)
 
 
 def test_a_table_may_be_a_single_file(spark, small_dir):

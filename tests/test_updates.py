@@ -72,3 +72,4 @@ def test_an_older_or_repeated_delivery_never_overwrites_a_newer_version(spark, a
         delivery = write_tables(tmp_path / str(number), {"patient": tables["patient"], "patient_update": updates})
         merged = patient_upsert(spark, delivery, output_dir=str(tmp_path / "out"))
     assert_matches_sql(merged, statement("patient_upsert"), awkward_dir)
+    assert_rows(spark.read.parquet(str(tmp_path / "out" / "patient")), merged)

@@ -30,12 +30,14 @@ def patient_upsert(spark: SparkSession, data_dir: str, *, output_dir: str | None
     """The saved patient list, after merging `patient_update` into it.
 
     A patient's latest version replaces their whole row, so it can withdraw a death. `merge_action`
-    tells how each row stands to the original list.
+    tells how each row stands to the original list. Versions are merged in `<output_dir>/patient_state`,
+    and the list is then saved as plain Parquet in `<output_dir>/patient`, so that it can serve as an input.
     """
     tables = Warehouse(spark, data_dir).check("patient", "patient_update")
-    saved = SavedTable(spark, f"{output_folder(spark, output_dir)}/patient", ["patient_id"])
-    merge_patient_updates(saved, tables["patient"], tables["patient_update"])
-    return saved.read().drop("extracted_at")
+    folder = output_folder(spark, output_dir)
+    versions = SavedTable(spark, f"{folder}/patient_state", ["patient_id"])
+    merge_patient_updates(versions, tables["patient"], tables["patient_update"])
+    return ResultTable(spark, f"{folder}/patient").replace(versions.read().drop("extracted_at")).read()
 
 
 def refresh_patient_table(delivery: Warehouse, output_dir: str) -> DataFrame:

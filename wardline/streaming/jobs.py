@@ -145,8 +145,13 @@ def stream_icu_occupancy(
 ) -> DataFrame:
     """Keep each centre's daily count of intensive-care patients current, and of those there for an inclusion stay."""
     tables, feed = Warehouse(spark, data_dir), Feed(spark, "stream_icu_occupancy", output_dir, every)
+    counts = feed.state("counts", ["centre", "census_date"])
+
+    def merge(changed: DataFrame, batch_id: int) -> None:
+        feed.result.replace(counts.upsert(changed).read())
+
     occupancy = icu_occupancy(tables.stream("stay", files_per_batch), classify_units(tables["unit_mapping"]))
-    return feed.upsert(occupancy, ["centre", "census_date"])
+    return feed.maintain(occupancy, merge, feed.result)
 
 
 def stream_survival_refresh(
