@@ -1,11 +1,15 @@
+import random
 from collections import Counter
 
+import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tests.llm.samples import assert_matches_statement, odd_rows, prose
 from wardline.llm import queries
 from wardline.llm.quality import assess_quality, filter_by_quality
+from wardline.llm.statements import statement
 
 COLUMNS = "doc_id long, text string, source string, n_chars long"
 
@@ -46,6 +50,34 @@ def test_copies_and_rare_lines_are_not_boilerplate(frame):
     assert_rows(filter_by_quality(documents(frame, rows)), documents(frame, rows))
 
 
+def near_copy(text, n_edits, seed):
+    chance, lines = random.Random(seed), [line.split() for line in text.split("\n")]
+    for edit in range(n_edits):
+        line = chance.choice(lines)
+        line[chance.randrange(len(line))] = prose(1, f"{seed} {edit}")
+    return "\n".join(map(" ".join, lines))
+
+
+def test_a_footer_on_a_small_share_of_a_large_host_goes(frame):
+    footers = ["on one percent"] * 20 + ["on four percent"] * 80 + ["above the ceiling"] * 11
+    clean = [(i, prose(60, i) + "\nat the ceiling" * (i >= 1_990), "a") for i in range(2_000)]
+    rows = [(i, f"{text}\n{footer}", host) for (i, text, host), footer in zip(clean, footers)] + clean[len(footers) :]
+    assert_rows(filter_by_quality(documents(frame, rows)), documents(frame, clean))
+
+
+@pytest.mark.parametrize(("n_lines", "n_edits"), [(2, 1), (12, 10)])
+def test_near_copies_on_a_large_host_lose_their_footer_and_nothing_else(frame, n_lines, n_edits):
+    original = "\n".join(prose(30, f"line {number}") for number in range(n_lines))
+    texts = [original, *(near_copy(original, n_edits, i) for i in range(70)), *(prose(60, i) for i in range(2_000))]
+    clean = [(i, text, None) for i, text in enumerate(texts)]
+    rows = documents(frame, [(i, text + "\na common footer" * (i < 90), host) for i, text, host in clean])
+    assessed = assess_quality(rows)
+    assert_rows(assessed.where("kept").select("doc_id", "clean_text", "document.source"), clean)
+    with duckdb.connect() as database:
+        stated = database.register("documents", rows.toArrow()).sql(statement("quality_rules")).fetchall()
+    assert_rows(assessed.drop("clean_text", "document"), stated)
+
+
 def test_other_columns_pass_through_and_an_empty_table_stays_empty(corpus):
     rows = corpus(odd_rows()).withColumn("source", F.lit("a"))
     assert_rows(filter_by_quality(rows), rows.where(F.length("text") > 100))

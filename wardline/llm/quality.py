@@ -18,6 +18,8 @@ from wardline.sources.workspace import materialize
 
 SYMBOL = r"[#*$%&|<>]"
 REPEAT_WINDOW = 3
+# The hashes in a MinHash sketch, by which near copies are recognised.
+SKETCH_SIZE = 32
 
 
 @dataclass(frozen=True)
@@ -25,9 +27,13 @@ class QualityLimits:
     """When a line is boilerplate and when a document is rejected.
 
     A line is boilerplate on a host if it is in more than `max_line_documents` of the host's documents and
-    also in more than `max_line_share` of them. A document is depleted if less than `min_left_share` of its
-    words remain without those lines. It fails the base rules with fewer than `min_words` words, or with more
-    than `max_repeat_percent` of them in three-word windows that it repeats.
+    also in more than `max_line_share` of them. However large the host, that share is not needed once the line
+    is in more than `line_ceiling` documents. Towards the ceiling a group of near copies counts as one document;
+    a near copy has more than `near_copy_share` of its wording in common with others.
+
+    A document is depleted if less than `min_left_share` of its words remain without those lines. It fails the
+    base rules with fewer than `min_words` words, or with more than `max_repeat_percent` of them in three-word
+    windows that it repeats.
     """
 
     max_line_documents: int = 5
@@ -35,6 +41,8 @@ class QualityLimits:
     min_left_share: float = 0.5
     min_words: int = 50
     max_repeat_percent: int = 50
+    line_ceiling: int = 10
+    near_copy_share: float = 0.67
 
 
 def _repeated_words(text_words: Column) -> Column:
@@ -87,14 +95,62 @@ def _hashed_lines(rows: DataFrame) -> DataFrame:
     )
 
 
-def _boilerplate(lines: DataFrame, limits: QualityLimits) -> DataFrame:
-    """The line hashes above both limits. Distinct counts combine before they meet, so hot lines do no harm."""
-    seen = lines.select("key.host", "key.row.text_hash", "line")
-    per_line = seen.groupBy("host", "line").agg(F.count_distinct("text_hash").alias("documents"))
-    per_host = seen.groupBy("host").agg(F.count_distinct("text_hash").alias("host_documents"))
+def _sketch(text: Column) -> Column:
+    """The least hashes of the whole text's three-word windows, normalised like lines.
+
+    A window takes part if its first word is its longest, which picks the same ones wherever a passage stands.
+    The hash is MD5 so that any SQL engine can give the same sketch.
+    """
+
+    def hashes(text_words: Column) -> Column:
+        def window(start: Column) -> list[Column]:
+            return [text_words[start + step] for step in range(REPEAT_WINDOW)]
+
+        def takes_part(start: Column) -> Column:
+            first, *others = map(F.octet_length, window(start))
+            return first >= F.greatest(*others)
+
+        starts = F.filter(window_starts(text_words, REPEAT_WINDOW), takes_part)
+        return F.transform(starts, lambda start: F.md5(F.concat_ws(" ", *window(start))))
+
+    digests = bind(words(F.regexp_replace(F.lower(text), "[0-9]+", "0")), hashes)
+    least = F.slice(F.sort_array(F.array_distinct(digests)), 1, SKETCH_SIZE)
+    return F.transform(least, lambda digest: F.conv(F.substring(digest, 1, 15), 16, 10).cast("long"))
+
+
+def _text_id() -> Column:
+    """The same for equal texts on one host."""
+    return F.xxhash64("key.host", "key.row.text_hash").alias("text_id")
+
+
+def _near_copies(rows: DataFrame, limits: QualityLimits) -> DataFrame:
+    """The `text_id` and `group` of each text whose sketch is mostly windows that its host repeats.
+
+    The group is the least hash in the commoner half of the sketch, where a copy's own edits do not get.
+    No pairs of texts are formed, so a large group costs no more than as many other texts.
+    """
+    sketches = materialize(rows.select("key.host", _text_id(), _sketch(F.col("text")).alias("sketch")).distinct())
+    windows = sketches.select("host", "text_id", F.size("sketch").alias("size"), F.explode("sketch").alias("hash"))
+    windows = windows.withColumn("window", F.xxhash64("host", "hash"))
+    repeated = Lookup(windows.groupBy("window").count().where(F.col("count") > limits.max_line_documents))
+    commonest_first = F.sort_array(F.collect_list(F.struct("count", "hash")), asc=False)["hash"]
+    texts = repeated.join(windows, "window", F.col("text_id")).groupBy("text_id", "size")
+    copies = texts.agg(commonest_first.alias("shared")).where(F.size("shared") > limits.near_copy_share * F.col("size"))
+    commoner_half = F.slice("shared", 1, F.ceil(F.col("size") / 2).cast("int"))
+    return copies.select("text_id", F.array_min(commoner_half).alias("group"))
+
+
+def _boilerplate(lines: DataFrame, near_copies: DataFrame, limits: QualityLimits) -> DataFrame:
+    """The line hashes above the limits. Distinct counts combine before they meet, so hot lines do no harm."""
+    seen = lines.select("key.host", _text_id(), "line")
+    grouped = Lookup(near_copies).join(seen.distinct(), "text_id", F.col("line"), "left")
+    groups = F.count_distinct(F.coalesce("group", "text_id"))
+    per_line = grouped.groupBy("host", "line").agg(F.count("*").alias("documents"), groups.alias("groups"))
+    per_host = seen.groupBy("host").agg(F.count_distinct("text_id").alias("host_documents"))
     hosts = Lookup(per_host.where(F.col("host_documents") > limits.max_line_documents))
     frequent = hosts.join(per_line.where(F.col("documents") > limits.max_line_documents), "host", F.col("line"))
-    return frequent.where(F.col("documents") > limits.max_line_share * F.col("host_documents")).select("line")
+    above_share = F.col("documents") > limits.max_line_share * F.col("host_documents")
+    return frequent.where(above_share | (F.col("groups") > limits.line_ceiling)).select("line")
 
 
 def _without_lines(text: Column, line_numbers: Column) -> Column:
@@ -118,7 +174,8 @@ def assess_quality(documents: DataFrame, host: str = "source", limits: QualityLi
     key = F.struct(F.xxhash64(host).alias("host"), row_key().alias("row"))
     rows = documents.select(key.alias("key"), text_or_empty().alias("text"), F.struct("*").alias("document"))
     lines = materialize(_hashed_lines(rows))
-    removed = Lookup(_boilerplate(lines, limits)).join(lines, "line", F.col("key"), "left_semi")
+    boilerplate = _boilerplate(lines, _near_copies(rows, limits), limits)
+    removed = Lookup(boilerplate).join(lines, "line", F.col("key"), "left_semi")
     removed = removed.groupBy("key").agg(F.collect_set(F.struct("line_no", "n_words")).alias("removed"))
 
     measured = rows.select("key", "document", text_measures(F.col("text")).alias("measures"))

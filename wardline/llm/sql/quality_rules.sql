@@ -18,13 +18,35 @@ WITH texts AS (
         regexp_replace(lower(array_to_string(words, ' ')), '[0-9]+', '0', 'g') AS normalised
     FROM (SELECT doc_id, source, md5(body) AS digest, unnest(string_split(body, chr(10))) AS line FROM texts)
     WHERE len(words) > 0
+), sketches AS (
+    SELECT source, digest, list_sort(list_distinct([
+        md5(array_to_string(words[i:i + 2], ' ')) FOR i IN range(1, len(words) - 1)
+        IF strlen(words[i]) >= greatest(strlen(words[i + 1]), strlen(words[i + 2]))
+    ]))[1:32] AS sketch
+    FROM (
+        SELECT source, md5(body) AS digest,
+            regexp_extract_all(regexp_replace(lower(body), '[0-9]+', '0', 'g'), '[^\x20\x09-\x0D]+') AS words
+        FROM (SELECT DISTINCT source, body FROM texts)
+    )
+), near_copies AS (
+    SELECT source AS copy_source, digest AS copy_digest,
+        list_min(list(hash ORDER BY n_texts DESC, hash DESC)[1:(size + 1) // 2]) AS copy_group
+    FROM (
+        SELECT *, count(*) OVER (PARTITION BY source, hash) AS n_texts
+        FROM (SELECT source, digest, len(sketch) AS size, unnest(sketch) AS hash FROM sketches)
+    )
+    WHERE n_texts > 5
+    GROUP BY source, digest, size
+    HAVING count(*) > 0.67 * size
 ), per_document AS (
     SELECT doc_id, count(*) - count(DISTINCT line) AS dup_lines, count(*) FILTER (is_boilerplate) AS removed_lines,
         sum(len(words)) FILTER (is_boilerplate) AS removed_words
     FROM (
         SELECT *, count(DISTINCT digest) OVER (PARTITION BY source, normalised)
-            > greatest(5, 0.05 * count(DISTINCT digest) OVER (PARTITION BY source)) AS is_boilerplate
-        FROM lines
+            > greatest(5, 0.05 * count(DISTINCT digest) OVER (PARTITION BY source))
+            OR count(DISTINCT coalesce(copy_group, digest)) OVER (PARTITION BY source, normalised) > 10
+            AS is_boilerplate
+        FROM lines LEFT JOIN near_copies ON source IS NOT DISTINCT FROM copy_source AND digest = copy_digest
     )
     GROUP BY doc_id
 ), measures AS (
