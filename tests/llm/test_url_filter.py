@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,6 +51,14 @@ def test_a_cascade_corrects_its_false_positives(spark):
     assert_rows(listed, [(str(key),) for key in range(0, 60_000, 7)])
 
 
+@pytest.mark.parametrize("folder", ["medium_dir", "large_dir"])
+def test_the_job_blocks_the_listed_sites_under_every_suffix(spark, request, folder):
+    pages = queries.url_verdicts(spark, request.getfixturevalue(folder)).collect()
+    listed_site = re.compile(r"(^|\.)(ads-track|adult-x|casino-win|cheap-pills|free-bets|spam-farm)\.")
+    without_rule = {(bool(listed_site.search(page.host)), page.verdict) for page in pages if page.rule is None}
+    assert without_rule == {(True, "block"), (False, "allow")}
+
+
 def test_the_job_matches_its_statement_without_a_join(spark, medium_dir):
     assert_matches_statement(queries.url_verdicts, spark, medium_dir)
     plan = queries.url_verdicts(spark, medium_dir)._jdf.queryExecution().executedPlan().toString()

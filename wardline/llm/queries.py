@@ -33,14 +33,10 @@ URL_RULES = (
     ("com", "/de/", "block"),
 )
 # Advertising, adult, gambling and spam sites, which are blocked wherever no rule decides.
-BLOCKED_DOMAINS = (
-    "ads-track.example.com",
-    "adult-x.example.com",
-    "casino-win.example.net",
-    "cheap-pills.example.net",
-    "free-bets.example.net",
-    "spam-farm.example.org",
-)
+BLOCKED_SITES = ("ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm")
+# The same site turns up under any of these.
+SITE_SUFFIXES = ("example.com", "example.net", "example.org")
+BLOCKED_DOMAINS = tuple(f"{site}.{suffix}" for site in BLOCKED_SITES for suffix in SITE_SUFFIXES)
 
 
 def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,8 +2,9 @@ WITH rules (host, path, verdict) AS (
     VALUES ('org', '/', 'allow'), ('example.org', '/es/', 'block'), ('example.org', '/en/1', 'block'),
         ('com', '/fr/', 'allow'), ('com', '/de/', 'block')
 ), domains (host) AS (
-    VALUES ('ads-track.example.com'), ('adult-x.example.com'), ('casino-win.example.net'),
-        ('cheap-pills.example.net'), ('free-bets.example.net'), ('spam-farm.example.org')
+    SELECT site || '.' || suffix
+    FROM (SELECT unnest(['ads-track', 'adult-x', 'casino-win', 'cheap-pills', 'free-bets', 'spam-farm']) AS site),
+        (SELECT unnest(['example.com', 'example.net', 'example.org']) AS suffix)
 ), urls AS (
     SELECT page_id,
         translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
