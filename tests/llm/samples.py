@@ -1,6 +1,8 @@
 """Made-up texts for the tests, and access to the sample corpus."""
 
 import random
+import re
+from functools import cache
 
 import duckdb
 import pyarrow.parquet as pq
@@ -16,6 +18,17 @@ def prose(n_words, seed):
     return " ".join("".join(chance.choices(letters, k=chance.randint(2, 8))) for _ in range(n_words))
 
 
+@cache
+def huge_prose():
+    """Over three megabytes of invented words, in lines of fifty."""
+    chance, vocabulary = random.Random(0), prose(20_000, "huge").split()
+    return "\n".join(" ".join(chance.choices(vocabulary, k=50)) for _ in range(10_500))
+
+
+def bare_words(text):
+    return re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower())
+
+
 def odd_rows():
     """Nulls, blanks, a long text, repeated rows and ids, and characters of every length."""
     return [
@@ -37,6 +50,10 @@ def table_rows(folder, name, *columns):
     return list(zip(*(table[column].to_pylist() for column in columns)))
 
 
+def plan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_matches_statement(job, spark, folder):
     """The job gives the columns and rows of the SQL statement of its name."""
     with duckdb.connect() as database:

@@ -4,6 +4,6 @@ from wardline.llm.__main__ import JOBS, main
 
 
 def test_a_job_is_run_by_name_and_saved(spark, small_dir, tmp_path):
-    assert len(JOBS) == 10
+    assert len(JOBS) == 13
     main(["secret_findings", small_dir, "--save", f"{tmp_path}/findings"])
     assert_rows(spark.read.parquet(f"{tmp_path}/findings"), queries.secret_findings(spark, small_dir))

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+# A bare word is a run of ASCII letters and digits and of characters beyond ASCII. The separators are listed one by
+# one, because Java looks such a list up in a table but tries ranges in turn.
+BARE_WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,6 +35,11 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64(text_or_empty()).alias("text_hash"))
 
 
+def wide_hash(*values: Column | str) -> Column:
+    """128 bits as the struct `(high, low)`, for sets so large that 64 bits would collide."""
+    return F.struct(F.xxhash64(*values).alias("high"), F.xxhash64(F.lit(1), *values).alias("low"))
+
+
 def keyed(documents: DataFrame) -> DataFrame:
     """Each row as `(row_key, document)`, so that none of its columns can clash with a working column."""
     return documents.select(row_key().alias("row_key"), F.struct("*").alias("document"))
@@ -56,6 +64,16 @@ def words(text: Column, pattern: str = WORD) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
+def bare_words(name: str = "text") -> Column:
+    """The words of a text column without ASCII punctuation, with A to Z in lower case; none for null."""
+    return words(ascii_lower(text_or_empty(name)), BARE_WORD)
+
+
+def share_of(size: Column, share: float) -> Column:
+    """The fewest items that make up at least `share` of so many."""
+    return F.ceil(F.round(size * share, 9)).cast("int")
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` computed once. Spark would compute it anew for each element inside a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

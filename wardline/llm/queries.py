@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from wardline.llm.corpus import read_table
 from wardline.llm.decontamination import measure_contamination
 from wardline.llm.language_id import fit_language_model, identify_languages
+from wardline.llm.license_notices import KEY_PHRASES, NOTICES
+from wardline.llm.license_scan import labels_of, scan_licenses
 from wardline.llm.packing import pack_documents
+from wardline.llm.prefix_trie import build_trie, number_turns, with_turn_texts
 from wardline.llm.quality import assess_quality
 from wardline.llm.secret_scan import BASE_KINDS, describe_findings, find_secrets
 from wardline.llm.simhash import near_duplicate_groups
@@ -16,6 +19,7 @@ from wardline.llm.substring_dedup import remove_repeated_substrings
 from wardline.llm.token_counts import count_tokens
 from wardline.llm.url_filter import judge_urls
 from wardline.llm.warc import read_archives, write_archives
+from wardline.llm.whitening import distinct_vectors, fit_whitening, whiten
 from wardline.sources.literals import literal_frame
 from wardline.sources.workspace import output_folder
 
@@ -132,3 +136,32 @@ def repeated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def conversation_trie(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every distinct opening of the conversations, with its last turn and how much text sharing it saves."""
+    conversations = read_table(spark, sf_dir, "conversations")
+    return with_turn_texts(build_trie(number_turns(conversations)).nodes, conversations).drop("node", "turn")
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding along the 16 principal components of the distinct vectors, scaled to unit variance."""
+    embeddings = read_table(spark, sf_dir, "embeddings")
+    return whiten(embeddings, fit_whitening(distinct_vectors(embeddings))).drop("embedding")
+
+
+def license_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licences that each document names, and where it has one of the three key phrases word for word."""
+    notices = literal_frame(spark, NOTICES, "label string, text string")
+    phrases = [text for _, text in KEY_PHRASES]
+    quoted = F.filter("findings", lambda found: found.template.text.isin(phrases) & (found.n_quotes > 0))
+    return scan_licenses(read_table(spark, sf_dir, "documents"), notices).select(
+        "doc_id",
+        "n_words",
+        F.aggregate(quoted.n_quotes, F.lit(0).cast("long"), lambda total, count: total + count).alias("n_base"),
+        F.array_min(quoted.first_quote).alias("first_word"),
+        F.array_max(quoted.last_quote).alias("last_word"),
+        F.array_join(labels_of(quoted), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import operator
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from wardline.sources.workspace import materialize, output_folder
 
 # The most that is broadcast, measured as JSON text. Anything larger is joined through a shuffle.
 BROADCAST_BYTES = 32 << 20
+# A running total is worked out in runs of 4,096 consecutive positions.
+RUN_BITS = 12
 
 
 def shuffle_width(rows: DataFrame) -> int:
@@ -42,6 +45,30 @@ def with_group_total(
     return salted.join(totals, [key, "salt"]).drop("salt")
 
 
+def with_earlier_totals(
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    values: Mapping[str, Column],
+    aggregate: Callable[[Column], Column] = F.sum,
+    combine: Callable[[Column, Column], Column] = operator.add,
+) -> DataFrame:
+    """Add the total of each of the `values` over the earlier rows of the same key; 0 for its first row.
+
+    A key's rows are split into runs by the integer that leads the `order`. Only the runs' totals meet in one task.
+    """
+    runs = rows.withColumn("run", F.shiftright(F.col(order[0]).cast("long"), RUN_BITS))
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    of_key, of_run = earlier.partitionBy(key).orderBy("run"), earlier.partitionBy(key, "run").orderBy(*order)
+    totals = runs.groupBy(key, "run").agg(*(aggregate(value).alias(name) for name, value in values.items()))
+    carried = totals.withColumns({name: aggregate(F.col(name)).over(of_key) for name in values}).dropna()
+    sums = {
+        name: combine(F.coalesce(name, F.lit(0)), F.coalesce(aggregate(value).over(of_run), F.lit(0)))
+        for name, value in values.items()
+    }
+    return runs.join(carried, [key, "run"], "left").withColumns(sums).drop("run")
+
+
 class Lookup:
     """A table that is computed once and measured, so that joins broadcast it only if it is small."""
 
