@@ -9,22 +9,17 @@ from unittest.mock import patch
 import pytest
 
 from wardline.sources.results import ResultTable
-from wardline.sources.saved_table import SavedTable
 
 
 @contextmanager
 def stopped_while_saving(table: str) -> Iterator[None]:
     """The job inside fails once it has written the files of the table of this name, but not marked them complete."""
+    commit = ResultTable._commit
 
-    def failing(kind: type):
-        commit = kind._commit
+    def fail(saved: ResultTable, *arguments) -> None:
+        if saved.path.endswith(f"/{table}"):
+            raise RuntimeError("stopped on purpose")
+        commit(saved, *arguments)
 
-        def fail(saved: ResultTable | SavedTable, *arguments) -> None:
-            if saved.path.endswith(f"/{table}"):
-                raise RuntimeError("stopped on purpose")
-            commit(saved, *arguments)
-
-        return patch.object(kind, "_commit", fail)
-
-    with failing(ResultTable), failing(SavedTable), pytest.raises(Exception, match="stopped on purpose"):
+    with patch.object(ResultTable, "_commit", fail), pytest.raises(Exception, match="stopped on purpose"):
         yield

@@ -12,7 +12,7 @@ from tests.compare import assert_matches_sql, assert_rows, sql_table
 from tests.sample_data import ten_patients, write_tables
 from wardline.operators.matching import match_controls
 from wardline.plans import comparisons
-from wardline.sources.saved_table import read_table
+from wardline.sources.results import read_table
 from wardline.statements import statement
 
 PATIENTS = "patient_id string, exposed boolean, site int, age int"

@@ -8,8 +8,7 @@ import pytest
 from tests.compare import assert_matches_sql
 from tests.interruption import stopped_while_saving
 from wardline.plans import audits, cohort, followup, studies, survival
-from wardline.sources.results import ResultTable
-from wardline.sources.saved_table import read_table
+from wardline.sources.results import ResultTable, read_table
 from wardline.statements import statement
 
 
@@ -21,6 +20,14 @@ def test_a_second_build_replaces_the_patient_table(spark, ten_patients_dir, awkw
     assert pd.read_parquet(tmp_path / "patient_table").shape == (saved.count(), 32)
 
 
+def test_a_failed_second_build_leaves_the_first_at_its_path(spark, ten_patients_dir, awkward_dir, tmp_path):
+    cohort.patient_table(spark, ten_patients_dir, output_dir=str(tmp_path))
+    with stopped_while_saving("patient_table"):
+        cohort.patient_table(spark, awkward_dir, output_dir=str(tmp_path))
+    assert_matches_sql(read_table(spark, f"{tmp_path}/patient_table"), statement("patient_table"), ten_patients_dir)
+    assert pd.read_parquet(tmp_path / "patient_table").shape == (10, 32)
+
+
 def test_a_rerun_replaces_an_extract_even_with_an_empty_one(spark, ten_patients_dir, empty_dir, tmp_path):
     for folder, patients in ((ten_patients_dir, 2), (empty_dir, 0)):
         studies.study_population_extracts(spark, folder, output_dir=str(tmp_path), populations=["icu"])
@@ -28,7 +35,7 @@ def test_a_rerun_replaces_an_extract_even_with_an_empty_one(spark, ten_patients_
 
 
 def test_a_half_written_result_never_counts(spark, tmp_path):
-    result = ResultTable(spark, f"{tmp_path}/result").replace(spark.range(3))
+    result = ResultTable(spark, f"{tmp_path}/result")
     with stopped_while_saving("result"):
         result.replace(spark.range(5))
     with pytest.raises(FileNotFoundError):

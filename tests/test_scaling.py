@@ -15,7 +15,7 @@ from wardline.models.newton import maximize
 from wardline.operators import joins
 from wardline.operators.ordering import with_row_number, with_running_minimum
 from wardline.plans.cohort import build_cohort, patient_table_columns
-from wardline.sources.saved_table import SavedTable
+from wardline.sources.keyed_table import KeyedTable
 from wardline.sources.warehouse import Warehouse
 from wardline.survival import contingency, curves, logrank
 from wardline.survival.concordance import concordance, concordance_index
@@ -150,7 +150,7 @@ def test_diagnoses_are_shuffled_once(spark, large_dir, configure, name, shuffles
 def test_one_patient_is_picked_from_a_small_part_of_a_large_state(spark, frame, configure, tmp_path):
     configure("spark.sql.adaptive.enabled", "false")
     rows = spark.range(0, 400_000, 1, 4).selectExpr("md5(string(id)) AS patient_id", "id")
-    state = SavedTable(spark, str(tmp_path), ["patient_id"]).replace(rows).upsert(rows.where("id % 10 = 0"))
+    state = KeyedTable(spark, f"{tmp_path}/state", ["patient_id"]).replace(rows).upsert(rows.where("id % 10 = 0"))
     picked = joins.KeySet(rows.where("id = 7").select("patient_id")).pick(state.read())
     assert [row.id for row in picked.collect()] == [7]
     scans = picked._jdf.queryExecution().executedPlan().collectLeaves()

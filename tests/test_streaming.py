@@ -4,11 +4,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_rows, run_sql
 from tests.interruption import stopped_while_saving
 from tests.sample_data import awkward_tables, ten_patients, write_tables
 from wardline.catalog import JOBS
-from wardline.sources import saved_table
 from wardline.statements import statement
 
 # Per stream: the tables that arrive, and the statement of its final result.
@@ -20,14 +19,14 @@ STREAMS = {
     "stream_monthly_inclusions": (["stay"], "monthly_inclusions"),
     "stream_icu_occupancy": (["stay"], "icu_occupancy"),
     "stream_survival_refresh": (["patient_update"], "updated_survival_by_icu"),
+    "stream_patient_table": (["stay", "document_data", "traitement", "patient_update"], "updated_patient_table"),
 }
-PLAIN_RESULTS = ("stream_monthly_inclusions", "stream_icu_occupancy", "stream_survival_refresh")
+FURTHER_TABLES = {"stream_patient_table": ["collapse_stays", "patient_treatments", "patient_comorbidities"]}
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_batches_repeats_and_restarts_change_nothing(spark, tmp_path, configure, monkeypatch, name):
+def test_batches_repeats_and_restarts_change_nothing(spark, tmp_path, configure, name):
     configure("spark.sql.shuffle.partitions", "2")
-    monkeypatch.setattr(saved_table, "MAX_PENDING_UPSERTS", 3)
     (arriving, stated), tables = STREAMS[name], awkward_tables()
     folder = write_tables(tmp_path / "in", {table: rows for table, rows in tables.items() if table not in arriving})
     for table in arriving:
@@ -42,6 +41,7 @@ def test_batches_repeats_and_restarts_change_nothing(spark, tmp_path, configure,
     assert run().isEmpty() == (name != "stream_survival_refresh")
     deliver(0)
     assert_matches_sql(run(), statement(stated), folder)
+    result, (_, first_rows) = str(tmp_path / "out" / name), run_sql(statement(stated), folder)
 
     # The job is lost after it has written a batch but before it has noted that, so the batch comes again.
     for note in (tmp_path / "out" / f"{name}_state" / "progress" / "commits").iterdir():
@@ -53,10 +53,12 @@ def test_batches_repeats_and_restarts_change_nothing(spark, tmp_path, configure,
         keeps_counts = name in ("stream_monthly_inclusions", "stream_survival_refresh")
         with stopped_while_saving("cohort" if keeps_counts else name):
             run()
+        assert_rows(zip(*pq.read_table(result).to_pydict().values()), first_rows)
     deliver(3)
     assert_matches_sql(run(), statement(stated), folder)
-    if name in PLAIN_RESULTS:
-        assert_matches_sql(spark.read.parquet(str(tmp_path / "out" / name)), statement(stated), folder)
+    assert_matches_sql(spark.read.parquet(result), statement(stated), folder)
+    for table in FURTHER_TABLES.get(name, ()):
+        assert_matches_sql(spark.read.parquet(f"{result}_tables/{table}"), statement(table), folder)
 
 
 def test_a_table_may_be_a_single_file(spark, small_dir):

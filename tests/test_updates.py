@@ -25,9 +25,10 @@ def test_a_refresh_ends_where_a_rebuild_would_even_if_stopped_or_repeated(spark,
     assert len(set(actions)) == 3
 
     assert_rows(patient_table(spark, early, output_dir=output), before.values())
-    for table in ("drugs", "patient_table", "patients"):
+    for table in ("drugs", "hospitalizations", "patient_table"):
         with stopped_while_saving(table):
             patient_table_refresh(spark, late, output_dir=output)
+        assert_rows(spark.read.parquet(f"{output}/patient_table"), before.values())
     assert_rows(patient_table_refresh(spark, late, output_dir=output), [(*row, a) for row, a in zip(after, actions)])
     assert_rows(patient_table_refresh(spark, early, output_dir=output), [(*row, "unchanged") for row in after])
     assert_rows(spark.read.parquet(f"{output}/patient_table"), after)
@@ -58,6 +59,19 @@ def test_a_refresh_lowers_flags_removes_patients_and_sees_new_deaths(spark, ten_
     assert refreshed.count() == 9
 
 
+@pytest.mark.parametrize("job", [patient_table_refresh, patient_upsert])
+def test_a_delivery_for_one_patient_rewrites_one_bucket_of_each_table(spark, tmp_path, job):
+    output, tables = tmp_path / "out", ten_patients() | dict.fromkeys(DELIVERED, [])
+    job(spark, write_tables(tmp_path / "first", ten_patients() | {"patient_update": []}), output_dir=str(output))
+    before = {file.name for file in output.rglob("part-*")}
+    tables["traitement"] = [{"patient_id": "P008", "code_atc": "C07AB07"}]
+    tables["patient_update"] = [{"update_id": 1, "extracted_at": datetime(2025, 1, 1), "patient_id": "P008"}]
+    merged = job(spark, write_tables(tmp_path / "late", tables), output_dir=str(output))
+    assert_rows(merged.where("merge_action != 'unchanged'").select("patient_id"), [("P008",)])
+    written = [file for file in output.rglob("part-*") if file.name not in before]
+    assert len(written) == len({file.parent for file in written}) == 2 < len(before) / 2
+
+
 def test_a_refresh_refuses_other_definitions(spark, ten_patients_dir, awkward_dir, tmp_path):
     patient_table_refresh(spark, ten_patients_dir, output_dir=str(tmp_path))
     with pytest.raises(ValueError, match="code sets and weights"):

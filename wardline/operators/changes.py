@@ -6,41 +6,51 @@ and `new`. One of the two is null for a patient who is added or removed.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.operators.joins import KeySet
-from wardline.sources.saved_table import SavedTable
+from wardline.sources.keyed_table import KeyedTable
+from wardline.sources.results import ResultTable
 from wardline.sources.workspace import materialize
 
 
-def accumulate(saved: SavedTable, rows: DataFrame, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Fold new rows into a saved summary, reading and writing only their keys. Returns their `patient_id` values.
+def accumulate(saved: KeyedTable, rows: DataFrame, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Fold new rows into a saved summary, reading and writing only their buckets. Returns their `patient_id` values.
 
     `summarize` reduces rows, or earlier summaries, to one row per key. It has to ignore repeats,
     as minima and maxima do.
     """
     delivered = materialize(summarize(rows))
-    known = KeySet(delivered.select(*saved.keys)).pick(saved.read())
-    saved.upsert(summarize(known.unionByName(delivered)))
+    if saved.is_new():
+        saved.replace(delivered)
+    else:
+        known = KeySet(delivered.select(*saved.keys)).pick(saved.read_around(delivered))
+        saved.upsert(materialize(summarize(known.unionByName(delivered))))
     return delivered.select("patient_id")
 
 
-def revise(saved: SavedTable, patients: DataFrame, build: Callable[..., DataFrame], *inputs: DataFrame) -> DataFrame:
+def revise(
+    saved: KeyedTable, patients: DataFrame, build: Callable[..., DataFrame], *inputs: KeyedTable | DataFrame
+) -> DataFrame:
     """The changes that come of working some patients out anew, as `build` of their rows in the `inputs`.
 
     If nothing has been saved yet, everyone is worked out.
     """
+    concerned = KeySet(patients.select("patient_id"))
 
     def whole_rows(rows: DataFrame, name: str) -> DataFrame:
         return rows.select("patient_id", F.struct("*").alias(name))
 
-    if not saved.exists():
-        return materialize(whole_rows(build(*inputs), "new").withColumn("old", F.when(F.lit(False), F.col("new"))))
-    concerned = KeySet(patients.select("patient_id"))
-    old, new = whole_rows(concerned.pick(saved.read()), "old"), whole_rows(build(*map(concerned.pick, inputs)), "new")
+    def their_rows(table: KeyedTable | DataFrame) -> DataFrame:
+        return concerned.pick(table.read_around(patients) if isinstance(table, KeyedTable) else table)
+
+    if saved.is_new():
+        everyone = build(*(table.read() if isinstance(table, KeyedTable) else table for table in inputs))
+        return materialize(whole_rows(everyone, "new").withColumn("old", F.when(F.lit(False), F.col("new"))))
+    old, new = whole_rows(their_rows(saved), "old"), whole_rows(build(*map(their_rows, inputs)), "new")
     return materialize(old.join(new, "patient_id", "full").where("NOT old <=> new"))
 
 
@@ -53,28 +63,29 @@ def _side(changes: DataFrame, name: str) -> DataFrame:
     return changes.where(F.col(name).isNotNull()).select(f"{name}.*")
 
 
-def with_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:
-    """The rows as they are after the changes."""
-    return rows.join(changes, "patient_id", "left_anti").unionByName(_side(changes, "new"))
-
-
-def save_changes(saved: SavedTable, changes: DataFrame) -> None:
-    """Write just the changed rows."""
-    rows = changes.select(F.coalesce("new", "old").alias("row"), F.col("new").isNull().alias("_gone"))
-    saved.upsert(rows.select("row.*", "_gone"), removed="_gone")
+def save_changes(
+    saved: KeyedTable,
+    changes: DataFrame,
+    note: Mapping | None = None,
+    view: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
+    """Rewrite just the buckets of the changed patients, in their table or in one that holds a `view` of its rows."""
+    saved.upsert(view(_side(changes, "new")), changes.where("new IS NULL"), note)
 
 
-def retally(counts: SavedTable, changes: DataFrame, tally: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
-    """Keep `counts` equal to `tally` of a table: take off the changed patients' old rows and add their new ones.
+def retally(
+    counts: ResultTable, keys: Sequence[str], changes: DataFrame, tally: Callable[[DataFrame], DataFrame], batch_id: int
+) -> None:
+    """Keep `counts` by `keys` equal to `tally` of a table: take off the changed patients' old rows, add their new ones.
 
     Call it before `save_changes`. The counts remember their batch, so one that comes again is not added twice.
     """
-    if counts.note == batch_id:
+    if counts.note.get("batch") == batch_id:
         return
     gained, lost = tally(_side(changes, "new")), tally(_side(changes, "old"))
-    numbers = [name for name in gained.columns if name not in counts.keys]
+    numbers = [name for name in gained.columns if name not in keys]
     terms = gained.union(lost.withColumns({name: -F.col(name) for name in numbers}))
     if counts.exists():
         terms = terms.unionByName(counts.read())
-    totals = terms.groupBy(*counts.keys).agg(*(F.sum(name).alias(name) for name in numbers))
-    counts.replace(totals.where(" OR ".join(f"{name} != 0" for name in numbers)), batch_id)
+    totals = terms.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in numbers))
+    counts.replace(totals.where(" OR ".join(f"{name} != 0" for name in numbers)), {"batch": batch_id})

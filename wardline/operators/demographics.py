@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from wardline.functions.dates import age_in_years
 from wardline.functions.flags import as_flag, recode
 from wardline.operators.hospitalizations import ADMISSION
-from wardline.operators.joins import KeySet
 
 VERSION = ["extracted_at", "update_id"]
 
@@ -41,22 +40,18 @@ def outdated_demographics(cohort: DataFrame, patients: DataFrame) -> DataFrame:
     return compared.where(F.col("saved") != person).select("patient_id")
 
 
-def unversioned(patients: DataFrame) -> DataFrame:
-    """Give rows the null version, which every update supersedes."""
-    return patients.selectExpr("*", "CAST(NULL AS timestamp_ntz) AS extracted_at", "CAST(NULL AS bigint) AS update_id")
+def as_version(updates: DataFrame) -> DataFrame:
+    """`patient_id` and the rest of each update as the struct `version`, of which the greatest is the latest."""
+    values = updates.drop("patient_id", *VERSION).columns
+    return updates.select("patient_id", F.struct(*VERSION, *values).alias("version"))
 
 
-def newer_versions(updates: DataFrame, current: DataFrame) -> DataFrame:
-    """Each patient's latest update, by `extracted_at` and then `update_id`, if it supersedes `current`.
+def latest_versions(updates: DataFrame) -> DataFrame:
+    """Each patient's latest update, by `extracted_at` and then `update_id`."""
+    latest = as_version(updates).groupBy("patient_id").agg(F.max("version").alias("version"))
+    return latest.select("patient_id", "version.*")
 
-    The row that it supersedes comes along as the struct `previous`, which is null for a new patient.
-    """
-    values = [name for name in updates.columns if name != "patient_id"]
-    latest = (
-        updates.groupBy("patient_id")
-        .agg(F.max_by(F.struct(*values), F.struct(*VERSION)).alias("latest"))
-        .select("patient_id", "latest.*")
-    )
-    concerned = KeySet(updates.select("patient_id")).pick(current)
-    paired = latest.join(concerned.select("patient_id", F.struct("*").alias("previous")), "patient_id", "left")
-    return paired.where(F.struct(*VERSION) > F.struct(*(f"previous.{name}" for name in VERSION)))
+
+def with_versions(patients: DataFrame, latest: DataFrame) -> DataFrame:
+    """The patient list in which the `latest_versions` replace whole rows, nulls included, or add them."""
+    return patients.join(latest, "patient_id", "left_anti").unionByName(latest.select(*patients.columns))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.codes import CodeSet
@@ -40,9 +41,9 @@ class HistoryProfile:
         linked = diagnoses.where(F.col("hosp_id").isNotNull())
         return stays.unionByName(self.bits.encode(linked), allowMissingColumns=True)
 
-    def summarize(self, evidence: DataFrame) -> DataFrame:
-        """One row per hospitalisation. If only its diagnoses are known so far, its flags are null."""
-        return collapse(evidence, *self.bits.merged())
+    def summarize(self, evidence: DataFrame, *extra: Column) -> DataFrame:
+        """One row per hospitalisation, with any `extra` aggregates. If only its diagnoses are known, flags are null."""
+        return collapse(evidence, *self.bits.merged(), *extra)
 
     def cohort(self, summary: DataFrame) -> DataFrame:
         """Each included patient's index hospitalisation, with the measures of their history."""
@@ -54,10 +55,11 @@ class HistoryProfile:
         found = self.bits.encode(diagnoses).groupBy(*HOSPITALIZATION_KEY).agg(*self.bits.merged())
         return self._decode(attach(hospitalizations, found, HOSPITALIZATION_KEY))
 
-    def describe(self) -> str:
-        """A text that changes whenever the meaning of a summary's bits, or of a measure's columns, does."""
+    def digest(self) -> str:
+        """A hash that changes whenever the meaning of a summary's bits, or of a measure's columns, does."""
         columns = [measure.columns(self.bits) for measure in self.measures]
-        return repr((self.bits.code_sets, columns, self._scores and self._scores.fingerprint))
+        meaning = self.bits.code_sets, columns, self._scores and self._scores.fingerprint
+        return hashlib.sha256(repr(meaning).encode()).hexdigest()
 
     def _decode(self, rows: DataFrame) -> DataFrame:
         if self._scores:

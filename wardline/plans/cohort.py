@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
@@ -38,8 +37,8 @@ from wardline.presets.diseases import CARDIOVASCULAR, DISEASES
 from wardline.presets.drugs import DRUG_CLASSES
 from wardline.sources.dictionaries import parse_code_sets
 from wardline.sources.files import StoragePath
-from wardline.sources.results import ResultTable
-from wardline.sources.saved_table import read_table
+from wardline.sources.keyed_table import KeyedTable
+from wardline.sources.results import ResultTable, read_table
 from wardline.sources.schemas import CLINICAL_TABLES, SCORE_TABLES
 from wardline.sources.warehouse import Warehouse
 from wardline.sources.workspace import output_folder, side_by_side
@@ -114,6 +113,14 @@ def _select(cohort: DataFrame, columns: Sequence[str], cardiovascular: Sequence[
     return cohort.select(*([] if "patient_id" in columns else ["patient_id"]), *chosen)
 
 
+def table_rows(
+    cohort: DataFrame, drugs: DataFrame, patients: DataFrame, diseases: Collection[str] = tuple(DISEASES)
+) -> DataFrame:
+    """The patient table, from the cohort with its diseases and scores, the drug flags and the patient list."""
+    treated = attach(cohort, drugs).withColumn("omt_score", therapy_score())
+    return _select(with_demographics(treated, patients), patient_table_columns(diseases))
+
+
 @dataclass(frozen=True)
 class Definitions:
     """How a patient table is built. They are saved with it, for its reports and refreshes to follow."""
@@ -151,7 +158,7 @@ class TableBuilder:
         self._tables, self._definitions = tables, definitions
         scores = score_rules(**{name: tables[name] for name in SCORE_TABLES})
         self._profile = HistoryProfile(DiseaseFlags(definitions.diseases), scores=scores)
-        self.rules_digest = hashlib.sha256(self._profile.describe().encode()).hexdigest()
+        self.rules_digest = self._profile.digest()
         stays, diagnoses = stays_of(tables, icu=True), diagnosis_facts(tables["document_data"])
         self.evidence = {
             "hospitalizations": self._profile.evidence(stays, diagnoses),
@@ -163,8 +170,7 @@ class TableBuilder:
         """The table's rows for the patients in the summaries."""
         if self._definitions.before_index:
             hospitalizations = without_later_history(hospitalizations)
-        treated = attach(self._profile.cohort(hospitalizations), drugs).withColumn("omt_score", therapy_score())
-        return _select(with_demographics(treated, patients), patient_table_columns(self._definitions.diseases))
+        return table_rows(self._profile.cohort(hospitalizations), drugs, patients, self._definitions.diseases)
 
     def _rules(self) -> dict:
         definitions, built_in = asdict(self._definitions), self._tables.built_in_weights
@@ -183,13 +189,13 @@ class TableBuilder:
         spark, note = self._tables.spark, {"build": uuid.uuid4().hex, **self._rules()}
 
         def save_summary(name: str) -> DataFrame:
-            summary = ResultTable(spark, f"{folder}/patient_table_state/{name}")
-            return summary.replace(self.summarize[name](self.evidence[name]), note, keys=SUMMARY_KEYS[name]).read()
+            summary = KeyedTable(spark, f"{folder}/patient_table_state/{name}", SUMMARY_KEYS[name])
+            return summary.replace(self.summarize[name](self.evidence[name]), note).read()
 
         saves = {name: partial(save_summary, name) for name in SUMMARY_KEYS}
         inputs, *summaries = side_by_side(spark, {"inputs": self._inputs, **saves}).values()
         rows = self.patient_rows(*summaries, self._tables["patient"])
-        table = ResultTable(spark, f"{folder}/patient_table")
+        table = KeyedTable(spark, f"{folder}/patient_table", ["patient_id"])
         return table.replace(rows, note | {"inputs": inputs, "version": note["build"]})
 
 

@@ -8,36 +8,35 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.operators.changes import accumulate, merge_action, revise, save_changes, with_changes
-from wardline.operators.demographics import newer_versions, outdated_demographics, unversioned
+from wardline.operators.changes import accumulate, merge_action, revise, save_changes
+from wardline.operators.demographics import latest_versions, outdated_demographics
 from wardline.plans.cohort import SUMMARY_KEYS, Definitions, TableBuilder
-from wardline.sources.results import ResultTable
-from wardline.sources.saved_table import SavedTable
+from wardline.sources.keyed_table import KeyedTable
 from wardline.sources.warehouse import Warehouse
-from wardline.sources.workspace import output_folder, side_by_side
+from wardline.sources.workspace import materialize, output_folder, side_by_side
 
 
-def merge_patient_updates(saved: SavedTable, patients: DataFrame, updates: DataFrame) -> None:
-    """Merge newer versions of patient rows into `saved`, which starts out as `patients`."""
-    if not saved.exists():
-        saved.replace(unversioned(patients).withColumn("merge_action", F.lit("unchanged")))
-    was_listed = F.col("previous.merge_action") != "inserted"
-    action = F.when(was_listed, "updated").otherwise("inserted")
-    saved.upsert(newer_versions(updates, saved.read()).withColumn("merge_action", action))
+def _as_listed(latest: DataFrame, listed: DataFrame) -> DataFrame:
+    """The latest versions as rows of the saved list."""
+    action = F.when(F.col("merge_action") != "inserted", "updated").otherwise("inserted")
+    known = latest.join(listed.select("patient_id", "merge_action"), "patient_id", "left")
+    return known.withColumn("merge_action", action).select(*listed.columns)
 
 
 def patient_upsert(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """The saved patient list, after merging `patient_update` into it.
 
     A patient's latest version replaces their whole row, so it can withdraw a death. `merge_action`
-    tells how each row stands to the original list. Versions are merged in `<output_dir>/patient_state`,
-    and the list is then saved as plain Parquet in `<output_dir>/patient`, so that it can serve as an input.
+    tells how each row stands to the original list. The list is plain Parquet in `<output_dir>/patient`, so that it
+    can serve as an input; it starts out as `patient`, and a delivery rewrites only the buckets that it changes.
     """
-    tables = Warehouse(spark, data_dir).check("patient", "patient_update")
-    folder = output_folder(spark, output_dir)
-    versions = SavedTable(spark, f"{folder}/patient_state", ["patient_id"])
-    merge_patient_updates(versions, tables["patient"], tables["patient_update"])
-    return ResultTable(spark, f"{folder}/patient").replace(versions.read().drop("extracted_at")).read()
+    tables, folder = Warehouse(spark, data_dir).check("patient", "patient_update"), output_folder(spark, output_dir)
+    patients, versions = (KeyedTable(spark, f"{folder}/{name}", ["patient_id"]) for name in ("patient", "patient_state"))
+    if patients.is_new():
+        patients.replace(tables["patient"].selectExpr("*", "bigint(NULL) AS update_id", "'unchanged' AS merge_action"))
+    delivered = accumulate(versions, tables["patient_update"], latest_versions)
+    save_changes(patients, revise(patients, delivered, _as_listed, versions, patients))
+    return patients.read()
 
 
 def refresh_patient_table(delivery: Warehouse, output_dir: str) -> DataFrame:
@@ -45,39 +44,32 @@ def refresh_patient_table(delivery: Warehouse, output_dir: str) -> DataFrame:
 
     The delivery's `stay`, `document_data` and `traitement` hold the new rows; its other tables are
     whole. Earlier input is never read again: only patients with new rows or changed demographics are
-    worked out anew, from their saved summaries, and the others' rows are copied.
+    worked out anew, from their saved summaries, and only the buckets of changed rows are rewritten.
     A stay keeps the intensive-care flag that the ward list gave it on arrival.
     Returns the whole table, with the `merge_action` that this delivery caused.
     """
     spark, state = delivery.spark, f"{output_dir}/patient_table_state"
-    table = ResultTable(spark, f"{output_dir}/patient_table")
+    table = KeyedTable(spark, f"{output_dir}/patient_table", ["patient_id"])
     if not table.is_claimed():
         built = TableBuilder(delivery, Definitions()).save(output_dir)
         return built.read().withColumn("merge_action", F.lit("inserted"))
 
-    bases = {name: ResultTable(spark, f"{state}/{name}") for name in SUMMARY_KEYS}
-    note = bases["hospitalizations"].note
-    since_build = f"{state}/refreshes-{note.get('build')}"
-    # The table cannot be read while it is replaced, so refreshes work on a keyed copy of it.
-    patients = SavedTable(spark, f"{since_build}/patients", ["patient_id"])
-    if not note or bases["drugs"].note != note or not (patients.exists() or table.note.get("build") == note["build"]):
+    summaries = {name: KeyedTable(spark, f"{state}/{name}", keys) for name, keys in SUMMARY_KEYS.items()}
+    note = summaries["hospitalizations"].note
+    if not note or summaries["drugs"].note != note or table.note.get("build") != note["build"]:
         raise ValueError(f"the last build of {table.path} did not finish; run patient_table again")
     builder = TableBuilder(delivery, Definitions(**note["definitions"]))
     if builder.rules_digest != note["rules"]:
         raise ValueError(f"{table.path} was built with other code sets and weights; run patient_table again")
-    if not patients.exists():
-        patients.replace(table.read())
 
-    summaries = {name: SavedTable(spark, f"{since_build}/{name}", SUMMARY_KEYS[name], bases[name]) for name in bases}
     merges = {
         name: partial(accumulate, summary, builder.evidence[name], builder.summarize[name])
         for name, summary in summaries.items()
     }
-    concerned = [*side_by_side(spark, merges).values(), outdated_demographics(patients.read(), delivery["patient"])]
-    inputs = summaries["hospitalizations"].read(), summaries["drugs"].read(), delivery["patient"]
-    changes = revise(patients, reduce(DataFrame.union, concerned), builder.patient_rows, *inputs)
-    table.replace(with_changes(patients.read(), changes), note | {"inputs": None, "version": uuid.uuid4().hex})
-    save_changes(patients, changes)
+    outdated = partial(materialize, outdated_demographics(table.read(), delivery["patient"]))
+    concerned = reduce(DataFrame.union, side_by_side(spark, merges | {"demographics": outdated}).values())
+    changes = revise(table, concerned, builder.patient_rows, *summaries.values(), delivery["patient"])
+    save_changes(table, changes, note | {"inputs": None, "version": uuid.uuid4().hex})
     actions = changes.select("patient_id", merge_action().alias("merge_action"))
     return table.read().join(actions, "patient_id", "left").fillna("unchanged", ["merge_action"])
 

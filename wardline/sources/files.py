@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import closing
+import copy
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import ExitStack, closing
 
 from pyspark.sql import SparkSession
 
@@ -12,9 +13,15 @@ class StoragePath:
     """The few file operations that the DataFrame reader and writer do not offer."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._make_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._make_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def __truediv__(self, relative: str) -> StoragePath:
+        joined = copy.copy(self)
+        joined._path = self._make_path(self._path, relative)
+        return joined
+
     def qualified(self) -> str:
         """The absolute path with its scheme, which means the same on every machine."""
         return self._files.makeQualified(self._path).toString()
@@ -60,3 +67,18 @@ class StoragePath:
 
     def remove(self) -> None:
         self._files.delete(self._path, True)
+
+
+def move_all(moves: Iterable[tuple[StoragePath, StoragePath]]) -> None:
+    """Make the moves in order. If one fails, those before it are taken back."""
+    with ExitStack() as undo:
+        for source, target in moves:
+            source.move_to(target)
+            undo.callback(target.move_to, source)
+        undo.pop_all()
+
+
+def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A digest of the paths, sizes and modification times of the files at or below `paths`."""
+    files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("concat_ws(':', count(*), bit_xor(xxhash64(path, length, modificationTime)))").first()[0]

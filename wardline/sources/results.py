@@ -1,52 +1,44 @@
-"""Results as plain Parquet folders, which any reader opens as exactly their current rows."""
+"""Results as plain Parquet folders, which any reader opens as exactly their current rows.
+
+New rows are written beside the folder and swapped in by renaming once they are complete, so a job that fails leaves
+the last result where it was. A table has one writer at a time. That writer discards what it has itself written and
+superseded; what an earlier run wrote goes to the folder `_replaced` beside the table.
+"""
 
 from __future__ import annotations
 
 import json
 import logging
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial
+from itertools import starmap
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from wardline.functions.flags import quoted
-from wardline.sources.files import StoragePath
+from wardline.sources.files import StoragePath, move_all
 from wardline.sources.workspace import output_folder, side_by_side
 
 log = logging.getLogger(__name__)
 
-ROWS_PER_PAGE = 2_000
-
-
-def clustered(rows: DataFrame, keys: Sequence[str]) -> DataFrameWriter:
-    """A writer that lets a filter on the first key skip nearly everything else.
-
-    Bloom filters rule out the row groups without the key, and within the others it is on few small pages.
-    """
-    if not keys:
-        return rows.write
-    layout = {
-        f"parquet.bloom.filter.enabled#{keys[0]}": True,
-        "parquet.bloom.filter.adaptive.enabled": True,
-        "parquet.page.row.count.limit": ROWS_PER_PAGE,
-    }
-    return rows.sortWithinPartitions(keys[0]).write.options(**layout)
+_RECEIPT = "_result.json"
+_WHOLE = "."
 
 
 class ResultTable:
-    """The result in the folder `path`. It counts only once its `_result.json`, which is written last, is there."""
+    """The result in the folder `path`. It counts only if it has its receipt, and as many parts as that says."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._folder, self._receipt = StoragePath(spark, path), StoragePath(spark, f"{path}/_result.json")
-        parent, _, name = self._folder.qualified().rpartition("/")
-        # The claim lies beside the folder, so that it outlasts a write that is stopped halfway.
-        self._claim = StoragePath(spark, f"{parent}/.{name}.wardline")
-        self._shelf = f"{parent}/_replaced/{name}"
-        self._made_folder = False
+        self._folder = StoragePath(spark, path)
+        self._name = self._folder.qualified().rpartition("/")[2]
+        self._claim, self._staged = self._beside("wardline"), self._beside("staged")
+        # The names in the folder that this writer has made, as long as its last write is the table's last.
+        self._made, self._last_write = set(), None
 
     def is_claimed(self) -> bool:
         """Whether a result has ever been saved here, completely or not."""
@@ -63,44 +55,104 @@ class ResultTable:
 
     def read(self) -> DataFrame:
         """The rows, with their columns in the order and types that were saved."""
-        if (record := self._record()) is None:
-            raise FileNotFoundError(f"no complete result has been saved in {self.path}")
-        schema = StructType.fromJson(record["schema"])
-        return self.spark.read.schema(schema).parquet(self.path).select(*map(quoted, schema.names))
+        return self._read(self.path)
 
     def replace(
-        self, rows: DataFrame, note: Mapping | None = None, partition_by: Sequence[str] = (), keys: Sequence[str] = ()
+        self, rows: DataFrame, note: Mapping | None = None, partition_by: Sequence[str] = (), **options: str | int
     ) -> ResultTable:
-        """Put `rows`, which must not be read from the last result, in its place; `keys` are those of `clustered`.
+        """Put `rows`, which may be read from the last result, in its place. The `options` are Parquet's.
 
-        Nothing of an earlier run is lost: its result goes to the folder `_replaced` beside this one, and a folder
-        that holds anything but a result is refused.
+        A folder that holds anything but a result is refused.
         """
-        if not self._made_folder:
-            self._make_room()
-        writer = clustered(rows, keys).partitionBy(*partition_by).option("partitionOverwriteMode", "static")
-        writer.parquet(self.path, mode="overwrite" if self._made_folder else "append")
-        parts = self._folder.count_visible()
-        self._commit({"schema": rows.schema.jsonValue(), "parts": parts, "note": dict(note or {})})
+        return self._replace(rows.write.partitionBy(*partition_by).options(**options), rows.schema, note)
+
+    def finish_swap(self) -> ResultTable:
+        """Publish the complete result, if any, that a writer left behind when it was stopped during the renaming."""
+        if self._staged.exists():
+            self._swap(_receipt_in(self._staged), is_own=False)
         return self
 
-    def _make_room(self) -> None:
-        if any(self._folder.names()):
-            if not self.is_claimed():
+    def _replace(self, writer: DataFrameWriter, schema: StructType, note: Mapping | None, **layout: int) -> ResultTable:
+        with self._draft(writer) as draft:
+            record = {"schema": schema.jsonValue(), "parts": draft.count_visible(), "note": dict(note or {})}
+            self._commit(draft, record | layout)
+        return self
+
+    @contextmanager
+    def _draft(self, writer: DataFrameWriter) -> Iterator[StoragePath]:
+        if not self.is_claimed():
+            if any(self._folder.names()):
                 raise FileExistsError(f"{self.path} is neither empty nor an earlier result; choose another folder")
-            self._folder.move_to(StoragePath(self.spark, f"{self._shelf}-{uuid.uuid4().hex}"))
-        elif not self.is_claimed():
             self._claim.create_text("")
-        self._made_folder = not self._folder.exists()
-
-    def _commit(self, record: dict) -> None:
-        self._receipt.create_text(json.dumps(record))
+        draft = self._beside(f"draft-{uuid.uuid4().hex}")
+        try:
+            writer.parquet(draft.qualified())
+            yield draft
+        finally:
+            draft.remove()
+
+    def _commit(self, draft: StoragePath, record: dict, retired: Collection[str] | None = None) -> None:
+        """Swap the draft in for the whole folder, or only its files for the `retired` ones."""
+        self.finish_swap()
+        record = record | {"write": uuid.uuid4().hex, "retired": retired}
+        (draft / _RECEIPT).create_text(json.dumps(record))
+        draft.move_to(self._staged)
+        self._swap(record, is_own=True)
         log.info("saved %s", self.path)
 
+    def _swap(self, record: dict, is_own: bool) -> None:
+        """Moves that were made before a stop are skipped. If one fails, the last result is put back."""
+        if _receipt_in(self._folder).get("write") != self._last_write:
+            self._made = set()
+        shelf = self._folder / f"../_replaced/{self._name}-{uuid.uuid4().hex}"
+        scrap = self._beside(f"superseded-{uuid.uuid4().hex}")
+
+        def move(name: str, arrives: bool) -> tuple[StoragePath, StoragePath]:
+            aside = scrap if self._made & {name, _WHOLE} else shelf
+            return (self._staged / name, self._folder / name) if arrives else (self._folder / name, aside / name)
+
+        steps = self._swap_steps(record["retired"]) if record else []
+        moves = [*starmap(move, steps), (self._staged, (scrap if is_own else shelf) / "_emptied")]
+        move_all((source, target) for source, target in moves if source.exists())
+        scrap.remove()
+        if is_own:
+            self._last_write = record["write"]
+            self._made = self._made - {name for name, _ in steps} | {name for name, arrives in steps if arrives}
+
+    def _swap_steps(self, retired: Collection[str] | None) -> list[tuple[str, bool]]:
+        """The names that move, and whether they arrive or leave. Sorting puts a file next to its successor."""
+        if retired is None:
+            return [(_WHOLE, False), (_WHOLE, True)]
+        arriving = [(name, True) for name in self._staged.names() if not name.startswith(("_", "."))]
+        return [(_RECEIPT, False), *sorted(arriving + [(name, False) for name in retired]), (_RECEIPT, True)]
+
+    def _beside(self, ending: str) -> StoragePath:
+        return self._folder / f"../.{self._name}.{ending}"
+
     def _record(self) -> dict | None:
-        record = json.loads(self._receipt.read_text()) if self._receipt.exists() else None
+        record = _receipt_in(self._folder)
         return record if record and record["parts"] == self._folder.count_visible() else None
 
+    def _required_record(self) -> dict:
+        if (record := self._record()) is None:
+            raise FileNotFoundError(f"no complete result has been saved in {self.path}")
+        return record
+
+    def _read(self, *paths: str) -> DataFrame:
+        schema = StructType.fromJson(self._required_record()["schema"])
+        return self.spark.read.schema(schema).parquet(*paths).select(*map(quoted, schema.names))
+
+
+def _receipt_in(folder: StoragePath) -> dict:
+    receipt = folder / _RECEIPT
+    return json.loads(receipt.read_text()) if receipt.exists() else {}
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a result, which has to be complete, or of any other Parquet file or folder."""
+    result = ResultTable(spark, path)
+    return result.read() if result.is_claimed() else spark.read.parquet(path)
+
 
 def supporting_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     """Where a job saves its further tables: beside its own result, never inside it."""

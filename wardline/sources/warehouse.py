@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.presets.scores import PUBLISHED_SCORE_TABLES
-from wardline.sources.files import StoragePath
+from wardline.sources.files import StoragePath, fingerprint
 from wardline.sources.literals import literal_frame
 from wardline.sources.schemas import SCHEMAS, SchemaError, conform
 from wardline.sources.workspace import side_by_side
@@ -19,6 +19,11 @@ log = logging.getLogger(__name__)
 BUILT_IN_WEIGHTS = "spark.wardline.builtInWeights"
 
 
+def published_table(spark: SparkSession, name: str) -> DataFrame:
+    """The published code lists and weights, in the form of the score table of this name."""
+    return literal_frame(spark, PUBLISHED_SCORE_TABLES[name], SCHEMAS[name])
+
+
 class Warehouse:
     """Gives each table by name, checked against its declared schema on first use.
 
@@ -47,10 +52,7 @@ class Warehouse:
         """A digest of the paths, sizes and modification times of the tables' files; None if one is no file."""
         if self._given.intersection(names):
             return None
-        paths = [self._path(name) for name in names if not self._is_built_in(name)]
-        files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
-        digest = "concat_ws(':', count(*), bit_xor(xxhash64(path, length, modificationTime)))"
-        return files.selectExpr(digest).first()[0]
+        return fingerprint(self.spark, [self._path(name) for name in names if not self._is_built_in(name)])
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that arrive in it, in its declared schema.
@@ -77,7 +79,7 @@ class Warehouse:
     def _read(self, name: str) -> DataFrame:
         if self._is_built_in(name):
             log.info("using the built-in weights as %s", name)
-            return literal_frame(self.spark, PUBLISHED_SCORE_TABLES[name], SCHEMAS[name])
+            return published_table(self.spark, name)
         if name in PUBLISHED_SCORE_TABLES and not StoragePath(self.spark, self._path(name)).exists():
             raise SchemaError(f"table {name} is missing; supply it, or set {BUILT_IN_WEIGHTS} to use the built-in one")
         return self.spark.read.parquet(self._path(name))

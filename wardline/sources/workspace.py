@@ -53,6 +53,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """Into how many parts lasting state is divided: the shuffle partitions, whose default is meant for a cluster."""
+    if is_single_machine(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
     """How many tasks so many rows are worth, up to as many as the session's other shuffles get."""
     widest = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

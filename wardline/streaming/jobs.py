@@ -6,16 +6,12 @@ table. Given `every`, an interval such as '5 minutes', it keeps running instead.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wardline.functions.flags import any_flag
 from wardline.functions.numbers import percent_or_zero
 from wardline.operators.changes import retally, revise, save_changes
 from wardline.operators.comorbidities import DiseaseFlags
-from wardline.operators.demographics import death_date, newer_versions, unversioned
+from wardline.operators.demographics import death_date, latest_versions
 from wardline.operators.descriptive import monthly_inclusions
 from wardline.operators.diagnoses import diagnosis_facts
 from wardline.operators.followup import open_ended, valid
@@ -25,10 +21,9 @@ from wardline.operators.treatments import patient_therapy
 from wardline.operators.wards import classify_units, icu_occupancy
 from wardline.plans.cohort import build_cohort, stays_of
 from wardline.plans.followup import DATE_COLUMNS
-from wardline.presets.diseases import CARDIOVASCULAR, DISEASES
-from wardline.sources.saved_table import SavedTable
+from wardline.presets.diseases import DISEASES
 from wardline.sources.warehouse import Warehouse
-from wardline.sources.workspace import materialize
+from wardline.streaming.live_cohort import LiveCohort, comorbidity_flags
 from wardline.streaming.runtime import Feed
 from wardline.survival.curves import event_table, kaplan_meier
 
@@ -73,14 +68,6 @@ def stream_patient_treatments(
     return Feed(spark, "stream_patient_treatments", output_dir, every).upsert(patient_therapy(mentions), ["patient_id"])
 
 
-def _patient_changes(
-    changed: DataFrame, hospitalizations: SavedTable, patients: SavedTable, build: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Save the hospitalisations that Spark's keyed state reports as changed, and work out their patients anew."""
-    changed = materialize(changed)
-    return revise(patients, changed, build, hospitalizations.upsert(changed).read())
-
-
 def stream_patient_comorbidities(
     spark: SparkSession,
     data_dir: str,
@@ -99,10 +86,10 @@ def stream_patient_comorbidities(
     hospitalizations, flags = feed.state("hospitalizations", HOSPITALIZATION_KEY), feed.keyed_result(["patient_id"])
 
     def patient_flags(summary: DataFrame) -> DataFrame:
-        return profile.cohort(summary).select("patient_id", *DISEASES, any_flag(CARDIOVASCULAR).alias("cv_history"))
+        return comorbidity_flags(profile.cohort(summary))
 
     def merge(changed: DataFrame, batch_id: int) -> None:
-        save_changes(flags, _patient_changes(changed, hospitalizations, flags, patient_flags))
+        save_changes(flags, revise(flags, changed, patient_flags, hospitalizations.upsert(changed)))
 
     stays = stays_of(tables, stays=tables.stream("stay", files_per_batch))
     diagnoses = diagnosis_facts(tables.stream("document_data", files_per_batch))
@@ -123,11 +110,11 @@ def stream_monthly_inclusions(
     """
     tables, feed = Warehouse(spark, data_dir), Feed(spark, "stream_monthly_inclusions", output_dir, every)
     hospitalizations = feed.state("hospitalizations", HOSPITALIZATION_KEY)
-    cohort, counts = feed.state("cohort", ["patient_id"]), feed.state("counts", ["centre", "month_start"])
+    cohort, counts = feed.state("cohort", ["patient_id"]), feed.counts()
 
     def merge(changed: DataFrame, batch_id: int) -> None:
-        changes = _patient_changes(changed, hospitalizations, cohort, pick_index)
-        retally(counts, changes, monthly_inclusions, batch_id)
+        changes = revise(cohort, changed, pick_index, hospitalizations.upsert(changed))
+        retally(counts, ["centre", "month_start"], changes, monthly_inclusions, batch_id)
         save_changes(cohort, changes)
         feed.result.replace(counts.read().withColumn("icu_pct", percent_or_zero("icu_patients", "patients")))
 
@@ -145,13 +132,8 @@ def stream_icu_occupancy(
 ) -> DataFrame:
     """Keep each centre's daily count of intensive-care patients current, and of those there for an inclusion stay."""
     tables, feed = Warehouse(spark, data_dir), Feed(spark, "stream_icu_occupancy", output_dir, every)
-    counts = feed.state("counts", ["centre", "census_date"])
-
-    def merge(changed: DataFrame, batch_id: int) -> None:
-        feed.result.replace(counts.upsert(changed).read())
-
     occupancy = icu_occupancy(tables.stream("stay", files_per_batch), classify_units(tables["unit_mapping"]))
-    return feed.maintain(occupancy, merge, feed.result)
+    return feed.upsert(occupancy, ["census_date", "centre"])
 
 
 def stream_survival_refresh(
@@ -168,24 +150,40 @@ def stream_survival_refresh(
     it arrives, and may withdraw a death.
     """
     tables, feed = Warehouse(spark, data_dir), Feed(spark, "stream_survival_refresh", output_dir, every)
-    cohort, events = feed.state("cohort", ["patient_id"]), feed.state("events", ["icu_stay_flag", "time_days"])
+    cohort, events = feed.state("cohort", ["patient_id"]), feed.counts()
 
     def tally(patients: DataFrame) -> DataFrame:
         return event_table(valid(open_ended(patients)), ["icu_stay_flag"])
 
-    if not cohort.exists():
-        cohort.replace(unversioned(build_cohort(tables, ["icu_stay_flag", *DATE_COLUMNS])))
-    if not events.exists():
-        events.replace(tally(cohort.read()))
+    def updated(patients: DataFrame, latest: DataFrame) -> DataFrame:
+        reported = latest.select("patient_id", death_date().alias("death_date"), "last_seen_date")
+        return patients.select("patient_id", "icu_stay_flag", ADMISSION).join(reported, "patient_id")
 
-    def merge(updates: DataFrame, batch_id: int) -> None:
-        current = cohort.read()
-        newer = newer_versions(updates, current).where(F.col("previous").isNotNull())
-        newer = newer.select("*", "previous.icu_stay_flag", f"previous.{ADMISSION}", death_date().alias("death_date"))
-        sides = F.col("previous").alias("old"), F.struct(*current.columns).alias("new")
-        changes = materialize(newer.select("patient_id", *sides))
-        retally(events, changes, tally, batch_id)
+    def merge(latest: DataFrame, batch_id: int) -> None:
+        changes = revise(cohort, latest, updated, cohort, latest)
+        retally(events, ["icu_stay_flag", "time_days"], changes, tally, batch_id)
         save_changes(cohort, changes)
         feed.result.replace(kaplan_meier(events.read(), ["icu_stay_flag"]))
 
-    return feed.maintain(tables.stream("patient_update", files_per_batch), merge, feed.result)
+    if cohort.is_new():
+        cohort.replace(build_cohort(tables, ["icu_stay_flag", *DATE_COLUMNS]))
+    if not events.exists():
+        events.replace(tally(cohort.read()))
+    return feed.maintain(latest_versions(tables.stream("patient_update", files_per_batch)), merge, feed.result)
+
+
+def stream_patient_table(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Keep the whole patient table current as ward visits, coded facts, drug mentions and patient updates arrive.
+
+    The tables `collapse_stays`, `patient_treatments` and `patient_comorbidities` are kept current beside it.
+    """
+    feed = Feed(spark, "stream_patient_table", output_dir, every)
+    live = LiveCohort(Warehouse(spark, data_dir), feed)
+    return feed.maintain(live.summaries(files_per_batch), lambda changed, _: live.merge(changed), live.table)

@@ -9,10 +9,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from wardline.sources.files import StoragePath
+from wardline.sources.keyed_table import KeyedTable
 from wardline.sources.literals import literal_frame
 from wardline.sources.results import ResultTable
-from wardline.sources.saved_table import SavedTable
-from wardline.sources.workspace import is_single_machine, output_folder
+from wardline.sources.workspace import materialize, output_folder, state_partitions
 
 # State that is never evicted has to live on disk, not on the executors' heaps.
 _STATE_SETTINGS = {
@@ -27,10 +28,7 @@ _STATE_SETTINGS = {
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Apply the settings that the session leaves open. A stream keeps those it was started with."""
-    settings = dict(_STATE_SETTINGS)
-    if is_single_machine(spark):
-        # Each shuffle partition gets a store of its own, and Spark's default of 200 is meant for a cluster.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    settings = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(state_partitions(spark))}
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])
@@ -58,19 +56,29 @@ class Feed:
         """The table that the stream keeps current, if it is small enough to be replaced in every batch."""
         return ResultTable(self._spark, self._folder)
 
-    def keyed_result(self, keys: Sequence[str]) -> SavedTable:
-        """The table that the stream keeps current, if it is upserted."""
-        return SavedTable(self._spark, self._folder, keys)
+    def keyed_result(self, keys: Sequence[str], name: str | None = None) -> KeyedTable:
+        """The table that the stream keeps current, if it is upserted; with a `name`, a further one beside it."""
+        return KeyedTable(self._spark, f"{self._folder}_tables/{name}" if name else self._folder, keys)
 
-    def state(self, name: str, keys: Sequence[str]) -> SavedTable:
-        """A table of what the stream has to remember between batches."""
-        return SavedTable(self._spark, f"{self._folder}_state/{name}", keys)
+    def state(self, name: str, keys: Sequence[str]) -> KeyedTable:
+        """A copy of what Spark's keyed state has reported, in which all rows of a patient can be looked up."""
+        return KeyedTable(self._spark, f"{self._folder}_state/{name}", keys)
 
-    def maintain(
-        self, stream: DataFrame, merge: Callable[[DataFrame, int], object], result: ResultTable | SavedTable
-    ) -> DataFrame:
+    def counts(self) -> ResultTable:
+        """A small table of running counts."""
+        return ResultTable(self._spark, f"{self._folder}_state/counts").finish_swap()
+
+    def keep_rules(self, digest: str) -> None:
+        """Refuse to go on from state that was gathered under other rules than those of this digest."""
+        recorded = StoragePath(self._spark, f"{self._folder}_state/rules")
+        if not recorded.exists():
+            recorded.create_text(digest)
+        elif recorded.read_text() != digest:
+            raise ValueError(f"{self._folder} was begun with other code sets and weights; choose another folder")
+
+    def maintain(self, stream: DataFrame, merge: Callable[[DataFrame, int], object], result: ResultTable) -> DataFrame:
         """Pass each micro-batch and its id to `merge`, which updates `result`. After a failure, a batch comes again."""
-        self._run(stream.writeStream.outputMode("update").foreachBatch(merge))
+        self._run(stream.writeStream.outputMode("update").foreachBatch(lambda rows, no: merge(materialize(rows), no)))
         if not result.exists():
             merge(literal_frame(self._spark, [], stream.schema), -1)
         return result.read()
