@@ -18,6 +18,7 @@ from wardline.plans import (
     reports,
     run_all,
     scores,
+    sharing,
     studies,
     survival,
     treatments,
@@ -37,6 +38,7 @@ _MODULES = (
     studies,
     comparisons,
     regression,
+    sharing,
     audits,
     updates,
     run_all,

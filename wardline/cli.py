@@ -13,7 +13,6 @@ from wardline.catalog import JOBS
 from wardline.session import build_session
 from wardline.sources.results import ResultTable
 from wardline.sources.warehouse import BUILT_IN_WEIGHTS
-from wardline.sources.workspace import materialize
 
 _HELP = {
     "output_dir": "folder for the tables that the job saves (default: a new one under spark.checkpoint.dir)",
@@ -25,6 +24,9 @@ _HELP = {
     "variables": "columns of the patient table to compare by, one at a time",
     "populations": "study populations to extract",
     "max_age_gap": "most years by which the ages in a pair may differ",
+    "min_patients": "fewest patients who must share a combination",
+    "one_in": "at least one in so many patients must share a combination",
+    "k": "fewest patients who must be alike in what is released of their identity",
     "subcodes": "let a disease's codes match as prefixes too",
     "before_index": "keep only history that was admitted before the index",
     "where": "SQL condition on the patient table's columns",
@@ -72,6 +74,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = {option.name: getattr(arguments, option.name) for option in _job_options(job)}
     result = job(spark, arguments.data_dir, **options)
     if arguments.save:
-        # The result may itself be read from the folder that it is to replace.
-        result = ResultTable(spark, arguments.save).replace(materialize(result)).read()
+        result = ResultTable(spark, arguments.save).replace(result).read()
     result.show(arguments.show, truncate=40)

@@ -18,6 +18,8 @@ from wardline.operators.joins import lookup_join
 
 # Each of these ages adds one point to the Charlson index.
 AGE_POINT_LIMITS = (50, 60, 70, 80)
+# The frailty scores from the first through the second of these mean an intermediate risk (Gilbert 2018).
+INTERMEDIATE_FRAILTY = (5, 15)
 
 _TOTALS = {
     "categories": "int(count_if(NOT is_frailty AND NOT cancelled))",
@@ -33,6 +35,12 @@ def age_points(age: Column) -> Column:
     return sum((age >= limit).cast("int") for limit in AGE_POINT_LIMITS)
 
 
+def frailty_risk(score: Column) -> Column:
+    """The band of a frailty score: 'low', 'intermediate' or 'high'."""
+    least, greatest = INTERMEDIATE_FRAILTY
+    return F.when(score < least, "low").when(score <= greatest, "intermediate").when(score > greatest, "high")
+
+
 def score_rules(charlson_map: DataFrame | None = None, frailty_map: DataFrame | None = None) -> RuleTable | None:
     """The rules of either score or both. A frailty stem is a category, weighted in tenths to keep sums exact."""
     is_whole_stem, tenths = f"length(code_stem) = {STEM_LENGTH}", "int(weight * 10)"

@@ -1,4 +1,4 @@
-"""Studies beyond the protocol's own: by any factor, in matched pairs, of readmission and between centres."""
+"""Studies beyond the protocol's own: of other groups, such as matched pairs or centres, and of other outcomes."""
 
 from __future__ import annotations
 
@@ -9,21 +9,32 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.flags import quoted
-from wardline.functions.numbers import Z_95
+from wardline.functions.numbers import Z_95, percent
 from wardline.models.propensity import fit_log_odds
-from wardline.operators.followup import suspects, valid
-from wardline.operators.hospitalizations import ADMISSION, collapse
+from wardline.operators.demographics import with_demographics
+from wardline.operators.diagnoses import STEM_LENGTH
+from wardline.operators.followup import fixed_horizon, suspects, valid
+from wardline.operators.hospital_days import with_hospital_days
+from wardline.operators.hospitalizations import ADMISSION, collapse, pick_index
 from wardline.operators.joins import lookup_join
 from wardline.operators.matching import match_controls
+from wardline.operators.patterns import frequent_patterns
 from wardline.operators.quality import stack_reports
 from wardline.operators.readmission import readmission_followup
 from wardline.plans.cohort import stays_of
-from wardline.plans.followup import ANALYSIS_VARIABLES, OUTCOME_COLUMNS, load_analysis_frame, load_followup
+from wardline.plans.followup import (
+    ANALYSIS_VARIABLES,
+    OUTCOME_COLUMNS,
+    load_analysis_frame,
+    load_coded_followup,
+    load_followup,
+)
 from wardline.plans.survival import TICK_DAYS
 from wardline.sources.results import save_all, supporting_folder
 from wardline.sources.warehouse import Warehouse
 from wardline.sources.workspace import materialize, side_by_side
 from wardline.survival import curves, logrank
+from wardline.survival.rank_sum import mann_whitney
 
 CASE_MIX = ("age_at_admission", "male", "charlson_score", "hfrs_score", "icu_stay_flag")
 MATCHED_EXACTLY = ("centre", "male", "cv_history", "charlson_score")
@@ -127,6 +138,40 @@ def study_readmission(spark: SparkSession, data_dir: str, *, output_dir: str | N
     return curves.cumulative_incidence(counted.where("reason IS NULL"), incidences, ["icu_stay_flag"])
 
 
+def study_days_out_of_hospital(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Days alive and out of hospital in the year after admission by intensive care, with the Mann-Whitney test.
+
+    Each patient's days are saved as `hospital_days`, and those without usable follow-up as `excluded`.
+    """
+    tables = Warehouse(spark, data_dir)
+    hospitalizations = materialize(collapse(stays_of(tables, icu=True)))
+    cohort = fixed_horizon(with_demographics(pick_index(hospitalizations), tables["patient"]))
+    cohort = materialize(cohort.select("patient_id", "icu_stay_flag", ADMISSION, "death_date", "time_days"))
+    per_patient = {
+        "hospital_days": with_hospital_days(valid(cohort), hospitalizations).drop(ADMISSION, "death_date"),
+        "excluded": cohort.where("(time_days >= 0) IS NOT TRUE"),
+    }
+    saved = save_all(per_patient, supporting_folder(spark, output_dir, "study_days_out_of_hospital"))
+    counts = saved["hospital_days"].read().groupBy("icu_stay_flag", "days_out").agg(F.count("*").alias("patients"))
+    counts = materialize(counts)
+    test = mann_whitney(counts, F.col("icu_stay_flag") == 1, "days_out").select(F.struct("*"))
+    return counts.withColumn("test", test.scalar()).select(*counts.columns, "test.*")
+
+
+def multimorbidity_patterns(
+    spark: SparkSession, data_dir: str, *, patient_table: str | None = None, min_patients: int = 5, one_in: int = 1_000
+) -> DataFrame:
+    """Every frequent combination of history diagnoses, with its one-year mortality and its lift over chance.
+
+    Diagnoses count by their stems. A combination is frequent if at least `min_patients` have it, and at least
+    `one_in` so many of all patients with usable follow-up.
+    """
+    patients = load_coded_followup(spark, data_dir, [], patient_table)
+    stems = F.transform(F.array_remove("codes", ""), lambda code: F.substring(code, 1, STEM_LENGTH))
+    patterns = frequent_patterns(patients, stems, min_patients, one_in)
+    return patterns.select(*patterns.columns[:-1], percent("events", "patients").alias("mortality_pct"), "lift")
+
+
 def centre_mortality_ratio(spark: SparkSession, data_dir: str, *, patient_table: str | None = None) -> DataFrame:
     """Each centre's one-year deaths against those expected from its case mix, with the limits of a funnel plot.
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.operators.descriptive import describe
-from wardline.operators.scores import age_points
-from wardline.plans.cohort import CHARLSON_COLUMNS, FRAILTY_COLUMNS, coded_cohort, load_cohort
-from wardline.sources.warehouse import Warehouse
+from wardline.operators.scores import age_points, frailty_risk
+from wardline.plans.cohort import CHARLSON_COLUMNS, FRAILTY_COLUMNS, build_cohort, coded_cohort, load_cohort
+from wardline.sources.schemas import SCORE_TABLES
+from wardline.sources.warehouse import Warehouse, published_table
 
 
 def charlson_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +33,17 @@ def frailty_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_cohort(spark, data_dir, FRAILTY_COLUMNS)
 
 
+def published_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both scores of each cohort patient under the published code lists and weights; no score table is read.
+
+    `charlson_score` has the original weights and `charlson_alt_score` the updated ones. `frailty_risk` is the
+    frailty score's band.
+    """
+    tables = Warehouse(spark, data_dir, **{name: published_table(spark, name) for name in SCORE_TABLES})
+    scored = build_cohort(tables, [*CHARLSON_COLUMNS, *FRAILTY_COLUMNS])
+    return scored.withColumn("frailty_risk", frailty_risk(F.col("hfrs_score")))
+
+
 def score_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the scores are made from: each cohort patient's distinct history codes, with their age."""
     cohort = coded_cohort(Warehouse(spark, data_dir))

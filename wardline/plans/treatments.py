@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.numbers import percent
+from wardline.operators.drug_codes import resolve_codes
 from wardline.operators.followup import fixed_horizon, valid
 from wardline.operators.hospitalizations import ADMISSION
-from wardline.operators.joins import with_all_levels
+from wardline.operators.joins import lookup_join, with_all_levels
 from wardline.operators.treatments import (
     days_on_therapy,
     ever_mentioned,
@@ -42,6 +43,19 @@ def therapy_coverage(spark: SparkSession, data_dir: str, *, patient_table: str |
     return days_on_therapy(observed, Warehouse(spark, data_dir)["traitement"])
 
 
+def recover_drug_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each drug mention with its own ATC code or else that of its name, and its patient's OMT score before and after."""
+    mentions = resolve_codes(Warehouse(spark, data_dir)["traitement"])
+
+    def score(code: str, name: str) -> DataFrame:
+        coded = relevant_mentions(mentions.select("patient_id", F.col(code).alias("code_atc")))
+        return patient_therapy(coded).select("patient_id", F.col("omt_score").alias(name))
+
+    scores = score("resolved_atc", "omt_after").join(score("code_atc", "omt_before"), "patient_id", "left")
+    scored = lookup_join(mentions, scores, ["patient_id"], "left")
+    return scored.select("ent_id", "patient_id", "resolved_atc", "code_source", "omt_before", "omt_after").fillna(0)
+
+
 def omt_rule_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-year deaths by OMT score under three rules.
 
