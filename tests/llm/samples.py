@@ -25,6 +25,15 @@ def huge_prose():
     return "\n".join(" ".join(chance.choices(vocabulary, k=50)) for _ in range(10_500))
 
 
+def near_copy(text, n_edits, seed):
+    """The text with so many of its words replaced."""
+    chance, lines = random.Random(seed), [line.split() for line in text.split("\n")]
+    for edit in range(n_edits):
+        line = chance.choice(list(filter(None, lines)))
+        line[chance.randrange(len(line))] = prose(1, f"{seed} {edit}")
+    return "\n".join(map(" ".join, lines))
+
+
 def bare_words(text):
     return re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower())
 

@@ -1,18 +1,32 @@
 """How many guesses a password costs an attacker who knows common patterns (after Wheeler, 2016).
 
 A value is explained as a sequence of words, dates, repeats, keyboard walks and brute-force spans. Costs are
-in bits, the logarithm of the guesses, so they add up, and the cheapest explanation is a shortest path.
+in bits, the logarithm of the guesses, so they add up, and the cheapest explanation is a shortest path through all
+such segments. Besides `SEGMENT_BITS`, they cost:
+
+- a word: its rank in the dictionary, and a bit for each capital or look-alike;
+- a date: the number of dates of its form;
+- a repeat, which goes on copying the characters before it, for one whole unit or more: its length, which is the
+  unit's length times the number of copies;
+- a walk over three or more neighbouring keys: its first key, its length, each new direction and each shift;
+- a brute-force span: the class of each of its characters.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
 import string
-from collections.abc import Iterator
-from functools import lru_cache
+from array import array
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
+from itertools import groupby, pairwise
+from operator import attrgetter
 from typing import NamedTuple
 
+from wardline.llm.repetitions import repetitions
+
 # Common passwords, placeholders and words that follow "password:" in prose, the likeliest first.
 COMMON_WORDS = """
 password secret token key api_key your_ _here my_
@@ -33,16 +47,13 @@ KEYBOARD_ROWS = (
 # Digits and symbols that are written for letters.
 LOOK_ALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
 
-# The attacker also has to guess which of the five kinds comes next.
-SEGMENT_BITS = math.log2(5)
-LONGEST_REPEATED_UNIT = 16
+SEGMENT_KINDS = ("word", "date", "repeat", "walk", "brute")
+# The attacker also has to guess which kind comes next.
+SEGMENT_BITS = math.log2(len(SEGMENT_KINDS))
 YEARS = 140
-# A value far longer than any password is explained in stretches of this length, which bounds the memory.
-STRETCH = 1 << 16
 
-_RANKS = {word: rank for rank, word in enumerate(COMMON_WORDS, 1)}
-_WORD_STARTS = {word[:length] for word in COMMON_WORDS for length in range(1, len(word) + 1)}
-_AS_PLAIN_LETTERS = str.maketrans(LOOK_ALIKES | dict(zip(string.ascii_uppercase, string.ascii_lowercase)))
+# The dotted capital I is the one letter whose lower case has two characters.
+_AS_PLAIN_LETTERS = str.maketrans(LOOK_ALIKES | {"İ": "i"})
 _KEYS = {
     key: (row, column, shifted)
     for row, layers in enumerate(KEYBOARD_ROWS)
@@ -72,91 +83,140 @@ class Segment(NamedTuple):
     bits: float
 
 
-def character_bits(character: str) -> float:
-    """The cost of trying every character of this one's class."""
-    return _CHARACTER_BITS.get(character, _OTHER_CHARACTER_BITS)
-
-
-def _words(value: str) -> Iterator[Segment]:
-    """A word costs its rank, and a bit for each capital or look-alike."""
-    plain = value.translate(_AS_PLAIN_LETTERS)
-    for start in range(len(value)):
-        end = start + 1
-        while end <= len(value) and (word := plain[start:end]) in _WORD_STARTS:
-            if word in _RANKS:
-                disguised = sum(map(str.__ne__, value[start:end], word))
-                yield Segment("word", start, end, math.log2(_RANKS[word]) + disguised)
-            end += 1
-
-
-def _dates(value: str) -> Iterator[Segment]:
-    for pattern, bits in _DATES:
-        start = 0
-        while date := pattern.search(value, start):
-            yield Segment("date", *date.span(), bits)
-            start = date.start() + 1
-
-
-def _repeats(value: str) -> Iterator[Segment]:
-    """From each start, as many whole copies of a unit as follow. They cost the unit and their number."""
-    for unit in range(1, min(LONGEST_REPEATED_UNIT, len(value) // 2) + 1):
-        echoed = 0
-        for start in reversed(range(len(value) - unit)):
-            echoed = echoed + 1 if value[start] == value[start + unit] else 0
-            if echoed >= unit and (bits := _unit_bits(value[start : start + unit])) is not None:
-                copies = 1 + echoed // unit
-                yield Segment("repeat", start, start + copies * unit, bits + math.log2(copies))
-
+class Dictionary:
+    """Lower-case words from some lists, each with its likeliest word first. A word has its best rank in any of them."""
 
-@lru_cache(maxsize=4096)
-def _unit_bits(unit: str) -> float | None:
-    """None if the unit is itself made of copies, which a shorter unit accounts for."""
-    return guess_bits(unit) - SEGMENT_BITS if (unit + unit).find(unit, 1) == len(unit) else None
-
-
-def _walks(value: str) -> Iterator[Segment]:
-    """From each start, the longest run of neighbouring keys. It costs its first key, length, turns and shifts."""
-    end, turns, shifts, heading = len(value), 0, 0, None
-    for start in reversed(range(len(value) - 1)):
-        here, there = _KEYS.get(value[start]), _KEYS.get(value[start + 1])
-        step = here and there and (there[0] - here[0], there[1] - here[1])
-        if step not in _KEY_STEPS:
-            end, turns, shifts, heading = start + 1, 0, 0, None
-            continue
-        turns, shifts, heading = turns + (step != heading), shifts + (here[2] != there[2]), step
-        if end - start >= 3:
-            bits = math.log2(len(_KEYS) * (end - start)) + turns * math.log2(len(_KEY_STEPS)) + shifts
-            yield Segment("walk", start, end, bits)
-
-
-def patterns(value: str) -> list[Segment]:
-    """Every word, date, repeat and keyboard walk in the value, ordered by their ends."""
-    return sorted((*_words(value), *_dates(value), *_repeats(value), *_walks(value)), key=lambda found: found.end)
-
-
-def cheapest_segmentation(value: str) -> list[Segment]:
-    """The segments that cover the whole value at the least cost, in time about linear in its length."""
-    found = patterns(value)[::-1]
-    costs, last = [0.0], [None]
-    # The cheapest way to reach the current position inside a brute-force span.
-    span_start, span_bits = 0, 0.0
+    def __init__(self, *lists: Sequence[str]):
+        ranks = {}
+        for words in lists:
+            for rank, word in enumerate(words, 1):
+                ranks[word] = min(rank, ranks.get(word, rank))
+        self._words = sorted(ranks)
+        self._ranks = array("i", map(ranks.get, self._words))
+
+    def segments(self, value: str) -> Iterator[Segment]:
+        """Every word in the value, ordered by start."""
+        words, plain = self._words, value.translate(_AS_PLAIN_LETTERS).lower()
+        for start in range(len(value)):
+            for end in range(start + 1, len(value) + 1):
+                place = bisect_left(words, letters := plain[start:end])
+                if place == len(words) or not words[place].startswith(letters):
+                    break
+                if words[place] == letters:
+                    disguised = sum(map(str.__ne__, value[start:end], letters))
+                    yield Segment("word", start, end, math.log2(self._ranks[place]) + disguised)
+
+
+COMMON_DICTIONARY = Dictionary(COMMON_WORDS)
+
+
+def _dates(value: str, pattern: re.Pattern, bits: float) -> Iterator[Segment]:
+    start = 0
+    while date := pattern.search(value, start):
+        yield Segment("date", *date.span(), bits)
+        start = date.start() + 1
+
+
+class _Stretch:
+    """Characters of which every part of `shortest` or more is a segment, without those parts being listed.
+
+    A part costs the logarithm of its length, plus what `opening` and `closing`, if given, hold for its two ends.
+    """
+
+    def __init__(self, kind: str, start: int, end: int, shortest: int, opening: Sequence = (), closing: Sequence = ()):
+        self.kind, self.first_end, self.end = kind, start + shortest, end
+        self._start, self._opening, self._closing = start, opening, closing
+        self._contenders: list[tuple[int, float, float]] = []
+
+    def cheapest_way(self, end: int, costs: Sequence[float]) -> tuple[int, float]:
+        """The start of the best part up to `end`, and the total cost by way of it. Ask for each end in turn.
+
+        Logarithms of lengths draw together as they grow, so a later start that is dearer to reach leads only until an
+        earlier one catches up. The starts that will ever lead thus form a stack (Galil and Giancarlo, 1989).
+        """
+        number, contenders = end - self.first_end, self._contenders
+        start = self._start + number
+        reached = costs[start] + (self._opening[number] if self._opening else 0)
+
+        def leads_until() -> float:
+            earlier, bits, _ = contenders[-1] if contenders else (0, math.inf, 0)
+            ratio = 2 ** min(bits - reached, 0)
+            return start + (start - earlier) * ratio / (1 - ratio) if ratio < 1 else math.inf
+
+        while contenders and contenders[-1][2] <= max(end, leads_until()):
+            contenders.pop()
+        if (until := leads_until()) > end:
+            contenders.append((start, reached, until))
+        best, bits, _ = contenders[-1]
+        return best, bits + math.log2(end - best) + (self._closing[number] if self._closing else 0)
+
+
+def _repeats(value: str) -> Iterator[_Stretch]:
+    for start, end, period in sorted(repetitions(value), key=lambda run: (run.start + 2 * run.period, run.period)):
+        yield _Stretch("repeat", start + period, end, period)
+
+
+def _key_step(pair: tuple[str, str]) -> tuple[tuple[int, int], bool] | None:
+    """The direction from a key to its neighbour, and whether the shift changes; None for other pairs."""
+    here, there = map(_KEYS.get, pair)
+    step = here and there and (there[0] - here[0], there[1] - here[1])
+    return (step, here[2] != there[2]) if step in _KEY_STEPS else None
+
+
+def _walks(value: str) -> Iterator[_Stretch]:
+    turn_bits = math.log2(len(_KEY_STEPS))
+    for is_walk, steps in groupby(enumerate(map(_key_step, pairwise(value))), key=lambda step: bool(step[1])):
+        opening, closing, heading, spent = array("d"), array("d"), None, 0.0
+        for place, (direction, shift) in steps if is_walk else ():
+            spent, heading = spent + (direction != heading) * turn_bits + shift, direction
+            opening.append(math.log2(len(_KEYS)) + turn_bits + shift - spent)
+            closing.append(spent)
+        if len(opening) > 1:
+            yield _Stretch("walk", place + 1 - len(opening), place + 2, 3, opening, closing[1:])
+
+
+def _search(value: str, dictionary: Dictionary) -> tuple[array, array, list[str]]:
+    """For every prefix of the value: its least cost, and the start and kind of the last segment on that way."""
+    costs, starts, kinds = array("d", [math.inf]), array("q", [0]), [""]
+    costs, starts, kinds = (column * (len(value) + 1) for column in (costs, starts, kinds))
+    costs[0] = 0
+
+    def offer(kind: str, end: int, start: int, total: float) -> None:
+        if total + SEGMENT_BITS < costs[end]:
+            costs[end], starts[end], kinds[end] = total + SEGMENT_BITS, start, kind
+
+    dates = (_dates(value, *form) for form in _DATES)
+    listed = heapq.merge(dictionary.segments(value), *dates, key=attrgetter("start"))
+    stretches = heapq.merge(_repeats(value), _walks(value), key=attrgetter("first_end"))
+    next_listed, next_stretch, running = next(listed, None), next(stretches, None), []
+    span_start, span_total = 0, 0.0
     for end, character in enumerate(value, 1):
-        if costs[end - 1] < costs[span_start] + span_bits:
-            span_start, span_bits = end - 1, 0.0
-        span_bits += character_bits(character)
-        choices = [Segment("brute", span_start, end, span_bits)]
-        while found and found[-1].end == end:
-            choices.append(found.pop())
-        last.append(best := min(choices, key=lambda choice: costs[choice.start] + choice.bits))
-        costs.append(costs[best.start] + best.bits + SEGMENT_BITS)
-    segments, end = [], len(value)
+        while next_listed and next_listed.start < end:
+            offer(next_listed.kind, next_listed.end, next_listed.start, costs[next_listed.start] + next_listed.bits)
+            next_listed = next(listed, None)
+        while next_stretch and next_stretch.first_end == end:
+            running.append(next_stretch)
+            next_stretch = next(stretches, None)
+        for stretch in running:
+            offer(stretch.kind, end, *stretch.cheapest_way(end, costs))
+        running = [stretch for stretch in running if stretch.end > end]
+        if costs[end - 1] < span_total:
+            span_start, span_total = end - 1, costs[end - 1]
+        span_total += _CHARACTER_BITS.get(character, _OTHER_CHARACTER_BITS)
+        offer("brute", end, span_start, span_total)
+    return costs, starts, kinds
+
+
+def cheapest_segmentation(value: str, dictionary: Dictionary = COMMON_DICTIONARY) -> list[Segment]:
+    """The segments that cover the whole value at the least cost, in time about linear in its length."""
+    (costs, starts, kinds), segments, end = _search(value, dictionary), [], len(value)
     while end:
-        segments.append(last[end])
-        end = last[end].start
+        segments.append(Segment(kinds[end], starts[end], end, costs[end] - costs[starts[end]] - SEGMENT_BITS))
+        end = starts[end]
     return segments[::-1]
 
 
-def guess_bits(value: str) -> float:
-    """The logarithm to base 2 of the guesses that the value costs; 0 for the empty value."""
-    stretches = (cheapest_segmentation(value[start : start + STRETCH]) for start in range(0, len(value), STRETCH))
-    return sum((segment.bits + SEGMENT_BITS for segments in stretches for segment in segments), 0.0)
+def guess_bits(value: str, dictionary: Dictionary = COMMON_DICTIONARY) -> float:
+    """The logarithm to base 2 of the guesses that the value costs, however long it is; 0 for the empty value."""
+    costs, _, _ = _search(value, dictionary)
+    return costs[-1]

@@ -2,7 +2,8 @@
 
 Three patterns give the base findings: values assigned to a credential's name, access key ids and long
 hexadecimal strings. A wider search takes every value in a credential's context, symbols and all, and works out
-what it would cost to guess. Placeholders and ordinary words are cheap; the rest are reported as passwords.
+what it would cost to guess. The attacker's dictionary is counted from the corpus itself, so placeholders and the
+ordinary words of any language are cheap; the rest are reported as passwords.
 """
 
 from __future__ import annotations
@@ -13,18 +14,22 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from wardline.llm.corpus import decodable_text, with_text
-from wardline.llm.guess_cost import guess_bits
+from wardline.llm.corpus import decodable_text, text_or_empty, with_text
+from wardline.llm.guess_cost import COMMON_DICTIONARY, COMMON_WORDS, SEGMENT_BITS, Dictionary, guess_bits
 from wardline.llm.tasks import ship_library
+from wardline.operators.ordering import with_row_number
 
 BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, "password")
 # About a million guesses.
 MIN_GUESS_BITS = 20.0
+# A word of a higher rank costs more than that by itself, so a longer dictionary would change no verdict.
+DICTIONARY_WORDS = int(2 ** (MIN_GUESS_BITS - SEGMENT_BITS))
 
 # Each base kind's pattern, whose last group is the secret, and the fewest characters that a secret has.
 _BASE_PATTERNS = {
@@ -40,6 +45,10 @@ _CONTEXTS = re.compile(
     rf"""{_VALUE}|://[^\s/:@]+:([^\s/@]+)@"""
 )
 _VARIABLE = re.compile(r"\$[A-Z_]+|\$\{\w+\}|\{\{[\w. ]+\}\}|<[A-Za-z_ -]+>|\[[A-Z]+\]")
+# A colon and one short, unquoted word, as in "each token: noun", make a sentence rather than an assignment.
+_SENTENCE = re.compile(r"\w+: +[^\W\d_]{1,7}[!?]*")
+# A word in running prose. No credential's value stands like that, but for an option's, which is passed over.
+_PROSE_WORD = r"--\S+ +\S+| (?<=[\p{L}.,] )(\p{L}{2,32}+)(?![^\s.,;:!?])"
 # Every finding contains one of these. Arrow's automaton rules out most texts before Python sees them.
 _CLUE = rf"(?i:{_NAME})|AKIA|[0-9a-f]{{32}}|://[^/]*@"
 
@@ -56,39 +65,66 @@ class Finding(NamedTuple):
 _FINDING = pa.struct(zip(Finding._fields, (pa.string(), pa.int64(), pa.int64(), pa.float64())))
 
 
-def _findings(text: str, min_guess_bits: float) -> Iterator[Finding]:
+def corpus_words(documents: DataFrame, max_words: int = DICTIONARY_WORDS) -> list[str]:
+    """The commonest `max_words` of the words that all texts together use twice or more in running prose.
+
+    A word has 2 to 32 letters and is put in lower case; ties go by spelling. Values assigned to credentials are
+    not prose, so a password stays rare however often it is copied. Null texts and empty tables have no words.
+    """
+    found = documents.select(F.explode(F.regexp_extract_all(text_or_empty(), F.lit(_PROSE_WORD))).alias("word"))
+    counts = found.where("word != ''").groupBy(F.lower("word").alias("word")).count().where("count > 1")
+    ranked = with_row_number(counts, [F.desc("count"), "word"], "rank").where(F.col("rank") <= max_words)
+    return ranked.toArrow().sort_by("rank")["word"].to_pylist()
+
+
+def _send_dictionary(documents: DataFrame, dictionary: Dictionary | None) -> Broadcast:
+    ship_library(documents.sparkSession)
+    dictionary = dictionary or Dictionary(COMMON_WORDS, corpus_words(documents))
+    return documents.sparkSession.sparkContext.broadcast(dictionary)
+
+
+def _findings(text: str, min_guess_bits: float, dictionary: Dictionary) -> Iterator[Finding]:
     for kind, (pattern, shortest) in _BASE_PATTERNS.items():
         yield from (Finding(kind, *match.span(1)) for match in pattern.finditer(text) if len(match[1]) >= shortest)
     for match in _CONTEXTS.finditer(text):
         value = match[match.lastindex]
-        if not _VARIABLE.fullmatch(value) and (bits := guess_bits(value)) >= min_guess_bits:
+        if _VARIABLE.fullmatch(value) or _SENTENCE.fullmatch(match[0]):
+            continue
+        if (bits := guess_bits(value, dictionary)) >= min_guess_bits:
             yield Finding("password", *match.span(match.lastindex), bits)
 
 
-def scan_text(text: str, min_guess_bits: float = MIN_GUESS_BITS) -> list[Finding]:
+def scan_text(
+    text: str, min_guess_bits: float = MIN_GUESS_BITS, dictionary: Dictionary = COMMON_DICTIONARY
+) -> list[Finding]:
     """All findings, ordered by start and then by kind. Those of different kinds may overlap."""
-    return sorted(_findings(text, min_guess_bits), key=lambda found: (found.start, KINDS.index(found.kind)))
+    return sorted(_findings(text, min_guess_bits, dictionary), key=lambda found: (found.start, KINDS.index(found.kind)))
 
 
-def _texts_with_clues(texts: pa.Array) -> Iterator[str]:
-    """Each text, or the empty one in place of a text that cannot hold a finding."""
+def _scan_batch(texts: pa.Array, min_guess_bits: float, dictionary: Broadcast) -> Iterator[tuple[str, list[Finding]]]:
+    """Each text with its findings, or the empty text in place of one that cannot hold any."""
     for row, has_clue in enumerate(pc.match_substring_regex(texts, _CLUE).to_pylist()):
-        yield texts[row].as_py() if has_clue else ""
+        text = texts[row].as_py() if has_clue else ""
+        yield text, scan_text(text, min_guess_bits, dictionary.value)
 
 
-def find_secrets(documents: DataFrame, min_guess_bits: float = MIN_GUESS_BITS) -> DataFrame:
-    """One row per input row, without a shuffle: `doc_id` and the `findings` of `scan_text`.
+def find_secrets(
+    documents: DataFrame, min_guess_bits: float = MIN_GUESS_BITS, dictionary: Dictionary | None = None
+) -> DataFrame:
+    """One row per input row: `doc_id` and the `findings` of `scan_text`. No text is shuffled.
 
-    A null text is empty and has none. Ids are only passed through, so they may be null or repeat.
+    Without a `dictionary`, the `corpus_words` are counted first and stand beside the common passwords.
+    A null text is empty and has no findings. Ids are only passed through, so they may be null or repeat.
     Texts of any length are taken whole, other columns are ignored, and an empty table gives no rows.
     """
-    ship_library(documents.sparkSession)
+    sent = _send_dictionary(documents, dictionary)
 
     def scan(texts: pa.Array) -> pa.Array:
-        return pa.array([scan_text(text, min_guess_bits) for text in _texts_with_clues(texts)], pa.list_(_FINDING))
+        return pa.array([found for _, found in _scan_batch(texts, min_guess_bits, sent)], pa.list_(_FINDING))
 
     findings = F.arrow_udf(scan, from_arrow_type(pa.list_(_FINDING)))
-    return documents.select("doc_id", findings(decodable_text()).alias("findings"))
+    # Spark moves no filter across a generator, so a filter on the findings never repeats the scan.
+    return documents.select("doc_id", F.explode_outer(F.array(findings(decodable_text()))).alias("findings"))
 
 
 def describe_findings(findings: Column) -> Column:
@@ -105,13 +141,18 @@ def _redacted(text: str, findings: list[Finding], mask: str) -> str | None:
     return mask.join([*kept, text[reach:]]) if findings else None
 
 
-def redact_secrets(documents: DataFrame, mask: str = "[SECRET]", min_guess_bits: float = MIN_GUESS_BITS) -> DataFrame:
-    """Every row, with one `mask` for each run of findings. Rows without any, null texts included, are unchanged."""
-    ship_library(documents.sparkSession)
+def redact_secrets(
+    documents: DataFrame,
+    mask: str = "[SECRET]",
+    min_guess_bits: float = MIN_GUESS_BITS,
+    dictionary: Dictionary | None = None,
+) -> DataFrame:
+    """Every row, with one `mask` for each run of what `find_secrets` finds. Other rows and null texts are unchanged."""
+    sent = _send_dictionary(documents, dictionary)
 
     def redact(texts: pa.Array) -> pa.Array:
-        suspects = _texts_with_clues(texts)
-        return pa.array([_redacted(text, scan_text(text, min_guess_bits), mask) for text in suspects], pa.string())
+        scanned = _scan_batch(texts, min_guess_bits, sent)
+        return pa.array([_redacted(text, findings, mask) for text, findings in scanned], pa.string())
 
     redacted = F.arrow_udf(redact, "string")(decodable_text())
     rows = documents.select(F.struct("*").alias("document"), redacted.alias("new"))
