@@ -1,14 +1,17 @@
 import random
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 
 import duckdb
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
-from tests.llm.samples import assert_matches_statement, odd_rows, prose
+from tests.llm.samples import assert_matches_statement, huge_prose, near_copy, odd_rows, prose
 from wardline.llm import queries
-from wardline.llm.quality import assess_quality, filter_by_quality
+from wardline.llm.quality import QualityLimits, assess_quality, distinct_texts, filter_by_quality, text_profiles
+from wardline.llm.shuffles import BROADCAST_BYTES
 from wardline.llm.statements import statement
 
 COLUMNS = "doc_id long, text string, source string, n_chars long"
@@ -24,12 +27,52 @@ def measures(text):
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
+def spark_hash(*values):
+    seed = 42
+    for value in values:
+        encoded = value.encode() if isinstance(value, str) else value.to_bytes(8, "little", signed=True)
+        seed = xxhash.xxh64_intdigest(encoded, seed)
+    return seed - (seed >> 63 << 64)
+
+
+def cleaned_texts(rows, host):
+    """What is left of each text of one host, by going through the texts in the order of their ids."""
+    texts = list(dict.fromkeys(text for _, text, source in sorted(rows) if source == host))
+
+    def normalised(line):
+        return re.sub("[0-9]+", "0", " ".join(line.lower().split()))
+
+    holders, originals, known = defaultdict(list), set(), set()
+    for text in texts:
+        words = text.split()
+        windows = [spark_hash(*words[start : start + 3]) for start in range(len(words) - 2)]
+        sketch = set(sorted(spark_hash(spark_hash(host), *pair) for pair in zip(windows, windows[2:]))[:32])
+        if len(sketch & known) <= 0.67 * len(sketch):
+            originals.add(text)
+        known |= sketch
+        for line in set(map(normalised, text.split("\n"))) - {""}:
+            holders[line].append(text)
+
+    def goes(line, text):
+        having = holders[normalised(line)]
+        n_originals = len(originals.intersection(having))
+        is_boilerplate = len(having) > 5 and (len(having) > 0.05 * len(texts) or n_originals > 10)
+        return is_boilerplate and not (text == having[0] and n_originals <= max(5, 0.02 * len(having)))
+
+    return {text: "\n".join(line for line in text.split("\n") if not goes(line, text)) for text in texts}
+
+
+def article(n_lines, seed):
+    return "\n".join(prose(30, f"{seed} {number}") for number in range(n_lines))
+
+
 def documents(frame, rows):
     return frame([(doc_id, text, source, len(text)) for doc_id, text, source in rows], COLUMNS)
 
 
 def test_measures_of_odd_rows(corpus):
     rows = [*odd_rows(), (1, "a b c a b c d\n\n\na b\na b\r\n#<>"), (2, "x " * 500), (3, "one two")]
+    rows.append((4, huge_prose() + huge_prose()[:500_000]))
     assessed = assess_quality(corpus(rows).withColumn("source", F.lit(None).cast("string")))
     assert_rows(assessed.select(assessed.columns[:6]), [(doc_id, *measures(text or "")) for doc_id, text in rows])
 
@@ -50,14 +93,6 @@ def test_copies_and_rare_lines_are_not_boilerplate(frame):
     assert_rows(filter_by_quality(documents(frame, rows)), documents(frame, rows))
 
 
-def near_copy(text, n_edits, seed):
-    chance, lines = random.Random(seed), [line.split() for line in text.split("\n")]
-    for edit in range(n_edits):
-        line = chance.choice(lines)
-        line[chance.randrange(len(line))] = prose(1, f"{seed} {edit}")
-    return "\n".join(map(" ".join, lines))
-
-
 def test_a_footer_on_a_small_share_of_a_large_host_goes(frame):
     footers = ["on one percent"] * 20 + ["on four percent"] * 80 + ["above the ceiling"] * 11
     clean = [(i, prose(60, i) + "\nat the ceiling" * (i >= 1_990), "a") for i in range(2_000)]
@@ -67,15 +102,57 @@ def test_a_footer_on_a_small_share_of_a_large_host_goes(frame):
 
 @pytest.mark.parametrize(("n_lines", "n_edits"), [(2, 1), (12, 10)])
 def test_near_copies_on_a_large_host_lose_their_footer_and_nothing_else(frame, n_lines, n_edits):
-    original = "\n".join(prose(30, f"line {number}") for number in range(n_lines))
+    original = article(n_lines, "line")
     texts = [original, *(near_copy(original, n_edits, i) for i in range(70)), *(prose(60, i) for i in range(2_000))]
     clean = [(i, text, None) for i, text in enumerate(texts)]
     rows = documents(frame, [(i, text + "\na common footer" * (i < 90), host) for i, text, host in clean])
-    assessed = assess_quality(rows)
-    assert_rows(assessed.where("kept").select("doc_id", "clean_text", "document.source"), clean)
+    assert_rows(filter_by_quality(rows).drop("n_chars"), clean)
     with duckdb.connect() as database:
         stated = database.register("documents", rows.toArrow()).sql(statement("quality_rules")).fetchall()
-    assert_rows(assessed.drop("clean_text", "document"), stated)
+    assert_rows(assess_quality(rows).drop("removed_lines", "text_id"), stated)
+
+
+def test_the_first_of_some_near_copies_survives_on_a_host_of_any_size(frame):
+    original, rows, expected = article(12, "original"), [], []
+    for n_copies, n_others in [(5, 0), (5, 12), (5, 100), (40, 60), (3_000, 500)]:
+        host, footer = f"{n_copies} in {n_others}", "\na footer of the whole host" * bool(n_others)
+        kept = [(0, original, host), *((-i, prose(60, i), host) for i in range(1, n_others + 1))]
+        copies = [(i, near_copy(original, 1 + i % 7 * (n_copies > 5), i), host) for i in range(1, n_copies + 1)]
+        rows += [(doc_id, text + footer, host) for doc_id, text, _ in kept + copies]
+        expected += kept
+    survivors = filter_by_quality(documents(frame, rows))
+    assert_rows(survivors.where("doc_id <= 0 OR text LIKE '%footer%'"), documents(frame, expected))
+
+
+@pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES, 0])
+def test_verdicts_match_brute_force(frame, configure, broadcast_bytes):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    chance, rows = random.Random(3), []
+    ids = iter(chance.sample(range(5_000), 5_000))
+    for host, size in {"tiny": 5, "small": 14, "medium": 110, "large": 600}.items():
+        notices, texts = [prose(chance.choice([3, 20, 90]), f"notice {number}") for number in range(12)], []
+        for number in range(size):
+            lines = [prose(chance.randint(5, 45), f"{host} {number} {line}") for line in range(chance.randint(1, 5))]
+            shown = [notice for rank, notice in enumerate(notices, 2) if chance.random() < rank**-1.8]
+            lines += [f"{chance.choice([str.title, str])(notice)} \t{number}\r\n" for notice in shown]
+            copied = near_copy(chance.choice(texts[:4] or lines), chance.choice([0, 1, 3, 9]), number)
+            texts.append(copied if chance.random() < 0.3 else "\n".join(chance.sample(lines, len(lines))))
+        rows += [(next(ids), text, host) for text in texts]
+    cleaned = {host: cleaned_texts(rows, host) for host in {host for _, _, host in rows}}
+    passing = [row for row in rows if (measured := measures(row[1]))[0] >= max(50, 2 * measured[4])]
+    whole_enough = [row for row in passing if 2 * len(cleaned[row[2]][row[1]].split()) >= len(row[1].split())]
+    kept = [(doc_id, cleaned[host][text], host) for doc_id, text, host in whole_enough]
+    assert 100 < len(kept) < len(passing) - 50
+    limits = QualityLimits(broadcast_bytes=broadcast_bytes)
+    assert_rows(filter_by_quality(documents(frame, rows), limits=limits), documents(frame, kept))
+
+
+def test_the_sketch_finds_copies_with_a_similarity_of_four_fifths_and_nothing_else(frame):
+    # Eight edits change up to 40 of 356 shingles, which leaves a Jaccard similarity of 0.8.
+    originals = [(i, article(12, i), "a") for i in range(1_000)]
+    copies = [(1_000 + i, near_copy(text, 8, i), host) for i, text, host in originals]
+    found = distinct_texts(text_profiles(documents(frame, originals + copies))).where("is_near_copy").collect()
+    assert len(found) >= 995 and min(row.first_id for row in found) >= 1_000
 
 
 def test_other_columns_pass_through_and_an_empty_table_stays_empty(corpus):

@@ -8,10 +8,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A word is a run of anything but ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
-# A bare word is a run of ASCII letters and digits and of characters beyond ASCII. The separators are listed one by
-# one, because Java looks such a list up in a table but tries ranges in turn.
+# A word is a run of anything but ASCII white space. A bare word is a run of ASCII letters and digits and of characters
+# beyond ASCII. Separators are listed one by one, because Java looks a list up in a table but tries ranges in turn.
+WORD = r"[^ \t\n\x0B\f\r]+"
 BARE_WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 

@@ -1,5 +1,8 @@
 """The names and standard notices of common licences, each with its label."""
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
 # The three phrases whose word-for-word occurrences the licence report counts and locates.
 KEY_PHRASES = (
     ("mit", "under the MIT license"),
@@ -35,3 +38,9 @@ NOTICES = (
     ("mpl", "Mozilla Public License"),
     ("unlicense", "This is free and unencumbered software released into the public domain"),
 )
+
+
+def notice_table(spark: SparkSession) -> DataFrame:
+    """The `NOTICES` as templates, with the columns `label` and `text`."""
+    rows = (F.struct(F.lit(label).alias("label"), F.lit(text).alias("text")) for label, text in NOTICES)
+    return spark.tvf.inline(F.array(*rows))

@@ -1,8 +1,11 @@
 """Quality rules: measures of each text, and removal of the lines that a host repeats across its documents.
 
 Menus, footers and notices recur on many documents of one host, while real content does not. Lines are
-therefore normalised, hashed and counted per host. Only built-in Spark functions are used, and the
-counting shuffles hashes, never text.
+therefore normalised, hashed and counted per host. Content does recur in near copies, though, so these are
+recognised by a sketch, and the first of them keeps the lines that only they repeat.
+
+Only built-in Spark functions are used. One pass reduces each text to its measures and hashes, and everything else
+works on those, so the counting shuffles no text.
 """
 
 from __future__ import annotations
@@ -12,28 +15,36 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.llm.corpus import WORD, bind, covered_length, row_key, text_or_empty, window_starts, with_text, words
-from wardline.llm.shuffles import Lookup
-from wardline.sources.workspace import materialize
+from wardline.llm.corpus import WORD, bind, covered_length, text_or_empty, wide_hash, window_starts, with_text, words
+from wardline.llm.shuffles import BROADCAST_BYTES, Lookup, store
 
 SYMBOL = r"[#*$%&|<>]"
+# White space within a line, unless it is a single space already.
+SPACING = r"[ \t\x0B\f\r](?:[ \t\x0B\f\r]+|(?<! ))"
 REPEAT_WINDOW = 3
-# The hashes in a MinHash sketch, by which near copies are recognised.
+FEW_TWINS = 24
+SHINGLE_WORDS = 5
+# A text's sketch is so many of the least hashes of its shingles.
 SKETCH_SIZE = 32
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+
+_LAST_ID = 2**63 - 1
 
 
 @dataclass(frozen=True)
 class QualityLimits:
     """When a line is boilerplate and when a document is rejected.
 
-    A line is boilerplate on a host if it is in more than `max_line_documents` of the host's documents and
-    also in more than `max_line_share` of them. However large the host, that share is not needed once the line
-    is in more than `line_ceiling` documents. Towards the ceiling a group of near copies counts as one document;
-    a near copy has more than `near_copy_share` of its wording in common with others.
+    A text is a near copy if more than `near_copy_share` of its sketch is in those of its host's texts with smaller
+    ids, and else an original. A line is boilerplate on a host if it is in more than `max_line_documents` of the
+    host's texts, and also in more than `max_line_share` of them or in more than `line_ceiling` originals.
+
+    A line owes its count to near copies if the originals that have it are no more than `max_line_documents`, or than
+    the `missed_copy_share` of its texts that a sketch may misjudge. It then stays in the text with the least id.
 
-    A document is depleted if less than `min_left_share` of its words remain without those lines. It fails the
+    A document is depleted if less than `min_left_share` of its words remain without its boilerplate. It fails the
     base rules with fewer than `min_words` words, or with more than `max_repeat_percent` of them in three-word
-    windows that it repeats.
+    windows that it repeats. Tables of lines and texts are broadcast up to `broadcast_bytes` and shuffled beyond.
     """
 
     max_line_documents: int = 5
@@ -43,163 +54,172 @@ class QualityLimits:
     max_repeat_percent: int = 50
     line_ceiling: int = 10
     near_copy_share: float = 0.67
+    missed_copy_share: float = 0.02
+    broadcast_bytes: int = BROADCAST_BYTES
 
 
-def _repeated_words(text_words: Column) -> Column:
-    """Sorting the windows puts equal ones side by side, which keeps long texts at n log n."""
-
-    def window(start: Column) -> Column:
-        content = F.concat_ws(" ", *(text_words[start + step] for step in range(REPEAT_WINDOW)))
-        return F.struct(F.xxhash64(content).alias("hash"), start.alias("start"))
-
-    def covered(ordered: Column) -> Column:
-        def has_twin(item: Column, index: Column) -> Column:
-            return item["hash"].isin(F.get(ordered, index - 1)["hash"], F.get(ordered, index + 1)["hash"])
+def _text_id(host: str) -> Column:
+    """The same for equal texts on one host."""
+    return wide_hash(F.xxhash64(host), text_or_empty()).alias("text_id")
 
-        def span(item: Column) -> Column:
-            return F.struct(item["start"].alias("start"), (item["start"] + REPEAT_WINDOW).alias("end"))
 
-        return covered_length(F.transform(F.filter(ordered, has_twin), span))
+def _repeated_words(windows: Column, ordered: Column) -> Column:
+    """Among the windows' `ordered` hashes, equal ones lie side by side.
 
-    return bind(F.sort_array(F.transform(window_starts(text_words, REPEAT_WINDOW), window)), covered)
+    A few such twins are looked up at every position. Many are found by sorting the positions too, at n log n.
+    """
 
+    def by_sorting(placed: Column) -> Column:
+        def has_twin(item: Column, index: Column) -> Column:
+            return item["hash"].isin(F.get(ordered, index - 1), F.get(ordered, index + 1))
 
-def text_measures(text: Column) -> Column:
-    """A struct of `n_words`, `word_chars`, `n_symbols`, `n_dup_lines` and `n_repeat_words`.
+        return F.filter(F.sort_array(placed), has_twin)["start"]
 
-    `n_dup_lines` counts lines with a word that equal an earlier line. `n_repeat_words` counts the words inside
-    any three-word window that occurs more than once, its first occurrence included.
-    """
-    worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    def repeated_starts(twins: Column) -> Column:
+        starts = window_starts(windows, 1)
+        looked_up = F.filter(starts, lambda start: F.array_contains(twins, windows[start]))
+        few = F.when(F.size(twins) == 0, F.array()).when(F.size(twins) <= FEW_TWINS, looked_up)
+        return few.otherwise(by_sorting(F.arrays_zip(windows.alias("hash"), starts.alias("start"))))
 
-    def measure(text_words: Column) -> Column:
-        counts = {
-            "n_words": F.size(text_words),
-            "word_chars": F.length(F.concat_ws("", text_words)),
-            "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
-            "n_dup_lines": bind(worded_lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
-            "n_repeat_words": _repeated_words(text_words),
-        }
-        return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
-
-    return bind(words(text), measure)
-
-
-def _hashed_lines(rows: DataFrame) -> DataFrame:
-    """One row per line with a word. Case, spacing and the values of numbers do not tell lines apart."""
-    lines = rows.select("key", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.where(F.col("line").rlike(WORD)).select("key", "line_no", words(F.lower("line")).alias("words"))
-    normalised = F.regexp_replace(F.concat_ws(" ", "words"), "[0-9]+", "0")
-    return lines.select(
-        "key", "line_no", F.xxhash64("key.host", normalised).alias("line"), F.size("words").alias("n_words")
-    )
+    def span(start: Column) -> Column:
+        return F.struct(start.alias("start"), (start + REPEAT_WINDOW).alias("end"))
 
+    twins = F.array_distinct(F.filter(ordered, lambda window, index: window == F.get(ordered, index + 1)))
+    return covered_length(F.transform(bind(twins, repeated_starts), span))
 
-def _sketch(text: Column) -> Column:
-    """The least hashes of the whole text's three-word windows, normalised like lines.
 
-    A window takes part if its first word is its longest, which picks the same ones wherever a passage stands.
-    The hash is MD5 so that any SQL engine can give the same sketch.
-    """
+def _sketch(windows: Column) -> Column:
+    """A shingle is covered by two overlapping windows, so it is hashed from their hashes, and from its host's."""
+    later = F.slice(windows, SHINGLE_WORDS - REPEAT_WINDOW + 1, F.size(windows))
+    shingles = F.transform(later, lambda last, start: F.xxhash64("host", windows[start], last))
+    return F.array_distinct(F.slice(F.sort_array(shingles), 1, SKETCH_SIZE))
 
-    def hashes(text_words: Column) -> Column:
-        def window(start: Column) -> list[Column]:
-            return [text_words[start + step] for step in range(REPEAT_WINDOW)]
 
-        def takes_part(start: Column) -> Column:
-            first, *others = map(F.octet_length, window(start))
-            return first >= F.greatest(*others)
+def _hashed_lines(text: Column) -> Column:
+    """The hash and number of words of each line. Case, spacing and the values of numbers do not tell lines apart."""
 
-        starts = F.filter(window_starts(text_words, REPEAT_WINDOW), takes_part)
-        return F.transform(starts, lambda start: F.md5(F.concat_ws(" ", *window(start))))
+    def hashed(line: Column) -> Column:
+        spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" ")))
+        return F.when(line != "", F.struct(F.xxhash64("host", line).alias("hash"), (spaces + 1).alias("n_words")))
 
-    digests = bind(words(F.regexp_replace(F.lower(text), "[0-9]+", "0")), hashes)
-    least = F.slice(F.sort_array(F.array_distinct(digests)), 1, SKETCH_SIZE)
-    return F.transform(least, lambda digest: F.conv(F.substring(digest, 1, 15), 16, 10).cast("long"))
+    normalised = F.regexp_replace(F.regexp_replace(F.lower(text), "[0-9]+", "0"), SPACING, " ")
+    return F.transform(F.split(normalised, "\n"), lambda line: hashed(F.trim(line)))
 
 
-def _text_id() -> Column:
-    """The same for equal texts on one host."""
-    return F.xxhash64("key.host", "key.row.text_hash").alias("text_id")
+def text_profiles(documents: DataFrame, host: str = "source") -> DataFrame:
+    """Per input row: `doc_id`, hashes as `host` and `text_id`, the `MEASURES`, the hashed `lines` and the `sketch`.
 
+    `n_dup_lines` counts lines with a word that equal an earlier line. `n_repeat_words` counts the words inside
+    any three-word window that occurs more than once, its first occurrence included.
+    """
+    text, text_words, windows = F.col("text"), F.col("words"), F.col("windows")
 
-def _near_copies(rows: DataFrame, limits: QualityLimits) -> DataFrame:
-    """The `text_id` and `group` of each text whose sketch is mostly windows that its host repeats.
+    def window(start: Column) -> Column:
+        return F.xxhash64(*(text_words[start + step] for step in range(REPEAT_WINDOW)))
 
-    The group is the least hash in the commoner half of the sketch, where a copy's own edits do not get.
-    No pairs of texts are formed, so a large group costs no more than as many other texts.
-    """
-    sketches = materialize(rows.select("key.host", _text_id(), _sketch(F.col("text")).alias("sketch")).distinct())
-    windows = sketches.select("host", "text_id", F.size("sketch").alias("size"), F.explode("sketch").alias("hash"))
-    windows = windows.withColumn("window", F.xxhash64("host", "hash"))
-    repeated = Lookup(windows.groupBy("window").count().where(F.col("count") > limits.max_line_documents))
-    commonest_first = F.sort_array(F.collect_list(F.struct("count", "hash")), asc=False)["hash"]
-    texts = repeated.join(windows, "window", F.col("text_id")).groupBy("text_id", "size")
-    copies = texts.agg(commonest_first.alias("shared")).where(F.size("shared") > limits.near_copy_share * F.col("size"))
-    commoner_half = F.slice("shared", 1, F.ceil(F.col("size") / 2).cast("int"))
-    return copies.select("text_id", F.array_min(commoner_half).alias("group"))
-
-
-def _boilerplate(lines: DataFrame, near_copies: DataFrame, limits: QualityLimits) -> DataFrame:
-    """The line hashes above the limits. Distinct counts combine before they meet, so hot lines do no harm."""
-    seen = lines.select("key.host", _text_id(), "line")
-    grouped = Lookup(near_copies).join(seen.distinct(), "text_id", F.col("line"), "left")
-    groups = F.count_distinct(F.coalesce("group", "text_id"))
-    per_line = grouped.groupBy("host", "line").agg(F.count("*").alias("documents"), groups.alias("groups"))
-    per_host = seen.groupBy("host").agg(F.count_distinct("text_id").alias("host_documents"))
-    hosts = Lookup(per_host.where(F.col("host_documents") > limits.max_line_documents))
-    frequent = hosts.join(per_line.where(F.col("documents") > limits.max_line_documents), "host", F.col("line"))
-    above_share = F.col("documents") > limits.max_line_share * F.col("host_documents")
-    return frequent.where(above_share | (F.col("groups") > limits.line_ceiling)).select("line")
+    rows = documents.select("doc_id", F.xxhash64(host).alias("host"), _text_id(host), text_or_empty().alias("text"))
+    rows = rows.withColumn("words", words(text))
+    rows = rows.withColumn("windows", F.transform(window_starts(text_words, REPEAT_WINDOW), window))
+    rows = rows.withColumn("ordered", F.sort_array(windows))
+    worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    counts = (
+        F.size(text_words),
+        F.length(F.concat_ws("", text_words)),
+        F.regexp_count(text, F.lit(SYMBOL)),
+        bind(worded_lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
+        _repeated_words(windows, F.col("ordered")),
+    )
+    measured = rows.withColumns({name: count.cast("long") for name, count in zip(MEASURES, counts)})
+    hashed = {"lines": _hashed_lines(text), "sketch": _sketch(windows), "row_no": F.monotonically_increasing_id()}
+    return store(measured.withColumns(hashed).drop("text", "words", "windows", "ordered"))
 
 
-def _without_lines(text: Column, line_numbers: Column) -> Column:
-    def keep(lines: Column) -> Column:
-        return F.transform(F.array_except(window_starts(lines, 1), line_numbers), lambda number: lines[number])
+def distinct_texts(profiles: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:
+    """One profile per `text_id`, with the least id of its rows as `first_id`, and whether it `is_near_copy`.
 
-    return F.array_join(bind(F.split(text, "\n"), keep), "\n")
+    No pairs of texts are formed, so a large group of near copies costs no more than as many other texts.
+    """
+    row_no, own_id = F.col("row_no"), F.coalesce("doc_id", F.lit(_LAST_ID))
+    firsts = F.min(row_no).alias("first_row"), F.min(own_id).alias("id")
+    copied = profiles.groupBy("text_id").agg(*firsts, F.count("*").alias("copies"))
+    copied = Lookup(copied.where("copies > 1").drop("copies"), limits.broadcast_bytes)
+    texts = copied.join(profiles, "text_id", row_no, "left").where(F.coalesce("first_row", row_no) == row_no)
+    texts = texts.select("text_id", "host", "lines", "sketch", row_no, F.coalesce("id", own_id).alias("first_id"))
+
+    shingles = texts.select(row_no, "first_id", F.size("sketch").alias("size"), F.explode("sketch").alias("shingle"))
+    seen = shingles.groupBy("shingle").agg(F.min("first_id").alias("earliest"), F.max("first_id").alias("latest"))
+    seen = Lookup(seen.where("earliest < latest").drop("latest"), limits.broadcast_bytes)
+    known = seen.join(shingles, "shingle", row_no).where("earliest < first_id").groupBy(row_no, "size").count()
+    near = Lookup(known.where(F.col("count") > limits.near_copy_share * F.col("size")), limits.broadcast_bytes)
+    is_near_copy = F.col("count").isNotNull().alias("is_near_copy")
+    return texts.join(near.side, "row_no", "left").select("text_id", "host", "lines", "first_id", is_near_copy)
+
+
+def _boilerplate(texts: DataFrame, limits: QualityLimits) -> DataFrame:
+    """Each `line` above the limits, and the `keeper` that it stays in. Counts combine before they meet."""
+    lines = texts.withColumn("line", F.explode(F.array_distinct("lines.hash"))).dropna(subset="line")
+    counts = F.count("*").alias("texts"), F.count_if(~F.col("is_near_copy")).alias("originals")
+    per_line = lines.groupBy("host", "line").agg(*counts, F.min("first_id").alias("id"))
+    n_texts, n_originals = F.col("texts"), F.col("originals")
+    hosts = Lookup(texts.groupBy("host").count().where(f"count > {limits.max_line_documents}"), limits.broadcast_bytes)
+    frequent = hosts.join(per_line.where(n_texts > limits.max_line_documents), "host", F.col("line"))
+    above = frequent.where((n_texts > limits.max_line_share * F.col("count")) | (n_originals > limits.line_ceiling))
+    owed_to_copies = n_originals <= F.greatest(F.lit(limits.max_line_documents), limits.missed_copy_share * n_texts)
+    return above.select("line", F.when(owed_to_copies, F.col("id")).alias("keeper"))
+
+
+def _removals(texts: DataFrame, limits: QualityLimits) -> DataFrame:
+    """For each text that loses any: the numbers of its `removed_lines`, and `n_removed_words`."""
+    lines = texts.select("text_id", "first_id", F.posexplode("lines").alias("line_no", "hashed"))
+    lines = lines.selectExpr("text_id", "first_id", "line_no", "hashed.hash AS line", "hashed.n_words").dropna()
+    listed = Lookup(_boilerplate(texts, limits), limits.broadcast_bytes).join(lines, "line", F.col("text_id"))
+    removed = listed.where("NOT keeper <=> first_id").groupBy("text_id")
+    numbers = F.sort_array(F.collect_list("line_no"))
+    return removed.agg(numbers.alias("removed_lines"), F.sum("n_words").alias("n_removed_words"))
 
 
 def assess_quality(documents: DataFrame, host: str = "source", limits: QualityLimits = QualityLimits()) -> DataFrame:
-    """One row per input row: its measures, what is left of it without boilerplate lines, and the verdict.
+    """One row per input row: its measures, its boilerplate and the verdict.
 
-    The columns are `doc_id`, those of `text_measures`, `base_failed`, `kept`, `depleted`, `n_removed_lines`,
-    `n_removed_words`, `clean_text` and `document`, the input row as a struct.
+    The columns are `doc_id`, the `MEASURES`, `base_failed`, `kept`, `depleted`, `n_removed_lines`,
+    `n_removed_words`, the `removed_lines` by their numbers from 0, and `text_id`.
 
-    Equal texts on a host count as one document, so copies and repeated rows never deplete each other;
-    choosing among them is left to deduplication. A null text has no words and stays null. Rows with a null
-    host form one host, and ids may be null. Blank lines are neither counted nor removed.
-    Texts of any length are taken whole, other columns pass through, and an empty table gives no rows.
+    Equal texts on a host count as one, under their least id, so copies and repeated rows share a verdict;
+    choosing among them is left to deduplication. A null id comes last, and texts that tie for the least id all
+    keep a line. A null text has no words, and rows with a null host form one host. Blank lines are neither counted
+    nor removed. Texts of any length are taken whole, other columns are ignored, and an empty table gives no rows.
     """
-    key = F.struct(F.xxhash64(host).alias("host"), row_key().alias("row"))
-    rows = documents.select(key.alias("key"), text_or_empty().alias("text"), F.struct("*").alias("document"))
-    lines = materialize(_hashed_lines(rows))
-    boilerplate = _boilerplate(lines, _near_copies(rows, limits), limits)
-    removed = Lookup(boilerplate).join(lines, "line", F.col("key"), "left_semi")
-    removed = removed.groupBy("key").agg(F.collect_set(F.struct("line_no", "n_words")).alias("removed"))
-
-    measured = rows.select("key", "document", text_measures(F.col("text")).alias("measures"))
-    measured = measured.join(Lookup(removed).side, "key", "left")
-    gone, text, n_words = F.coalesce("removed", F.array()), F.col("document.text"), F.col("measures.n_words")
-    removed_words = F.aggregate(gone, F.lit(0).cast("long"), lambda total, line: total + line["n_words"])
+    profiles = text_profiles(documents, host)
+    removals = Lookup(_removals(distinct_texts(profiles, limits), limits), limits.broadcast_bytes)
+    n_words, removed_words = F.col("n_words"), F.coalesce("n_removed_words", F.lit(0))
+    removed_lines = F.coalesce("removed_lines", F.array())
     depleted = n_words - removed_words < limits.min_left_share * n_words
-    repetitive = 100 * F.col("measures.n_repeat_words") > limits.max_repeat_percent * n_words
-    base_failed = (n_words < limits.min_words) | repetitive
-    return measured.select(
-        "key.row.doc_id",
-        "measures.*",
+    base_failed = (n_words < limits.min_words) | (100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words)
+    return removals.join(profiles, "text_id", F.col("row_no"), "left").select(
+        "doc_id",
+        *MEASURES,
         base_failed.alias("base_failed"),
         (~base_failed & ~depleted).alias("kept"),
         depleted.alias("depleted"),
-        F.size(gone).cast("long").alias("n_removed_lines"),
+        F.size(removed_lines).cast("long").alias("n_removed_lines"),
         removed_words.alias("n_removed_words"),
-        F.when(F.size(gone) > 0, _without_lines(text, gone["line_no"])).otherwise(text).alias("clean_text"),
-        "document",
+        removed_lines.alias("removed_lines"),
+        "text_id",
     )
 
 
+def _without_lines(text: Column, line_numbers: Column) -> Column:
+    def keep(lines: Column) -> Column:
+        return F.transform(F.array_except(window_starts(lines, 1), line_numbers), lambda number: lines[number])
+
+    return F.when(F.size(line_numbers) > 0, F.array_join(bind(F.split(text, "\n"), keep), "\n")).otherwise(text)
+
+
 def filter_by_quality(documents: DataFrame, host: str = "source", limits: QualityLimits = QualityLimits()) -> DataFrame:
     """The documents that `assess_quality` keeps, without their boilerplate lines, in the input's columns."""
-    cleaned = with_text(F.col("document"), F.col("clean_text"), documents.columns)
-    # A filter on `kept` would be pushed below the measures, which would then be computed once per mention.
-    return assess_quality(documents, host, limits).select(F.inline(F.when(F.col("kept"), F.array(cleaned))))
+    affected = assess_quality(documents, host, limits).where("NOT kept OR n_removed_lines > 0")
+    verdicts = affected.select(F.struct("doc_id", "text_id").alias("key"), "kept", "removed_lines").distinct()
+    rows = documents.select(F.struct("doc_id", _text_id(host)).alias("key"), F.struct("*").alias("document"))
+    kept = rows.join(Lookup(verdicts, limits.broadcast_bytes).side, "key", "left").where("kept IS NOT FALSE")
+    cleaned = kept.select("document", _without_lines(F.col("document.text"), F.col("removed_lines")).alias("text"))
+    return cleaned.select(F.inline(F.array(with_text(F.col("document"), F.col("text"), documents.columns))))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardline.llm.corpus import read_table
 from wardline.llm.decontamination import measure_contamination
 from wardline.llm.language_id import fit_language_model, identify_languages
-from wardline.llm.license_notices import KEY_PHRASES, NOTICES
+from wardline.llm.license_notices import KEY_PHRASES, notice_table
 from wardline.llm.license_scan import labels_of, scan_licenses
 from wardline.llm.packing import pack_documents
 from wardline.llm.prefix_trie import build_trie, number_turns, with_turn_texts
@@ -27,6 +27,7 @@ CONTEXT_TOKENS = 2048
 COUNTING_TOKENIZER = "word_bpe_49k.json"
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT_ID = 1
+PADDING_ID = 0
 
 # Host, path and verdict.
 URL_RULES = (
@@ -52,7 +53,7 @@ def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's quality measures, how much of it is its source's boilerplate, and whether it is kept."""
-    return assess_quality(read_table(spark, sf_dir, "documents")).drop("clean_text", "document")
+    return assess_quality(read_table(spark, sf_dir, "documents")).drop("removed_lines", "text_id")
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -152,10 +153,9 @@ def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def license_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The licences that each document names, and where it has one of the three key phrases word for word."""
-    notices = literal_frame(spark, NOTICES, "label string, text string")
     phrases = [text for _, text in KEY_PHRASES]
     quoted = F.filter("findings", lambda found: found.template.text.isin(phrases) & (found.n_quotes > 0))
-    return scan_licenses(read_table(spark, sf_dir, "documents"), notices).select(
+    return scan_licenses(read_table(spark, sf_dir, "documents"), notice_table(spark)).select(
         "doc_id",
         "n_words",
         F.aggregate(quoted.n_quotes, F.lit(0).cast("long"), lambda total, count: total + count).alias("n_base"),

@@ -1,3 +1,5 @@
+-- Near copies are judged here on all their shingles. The job estimates that share from a sketch, so the two can
+-- differ for a text that is close to the limit.
 WITH texts AS (
     SELECT doc_id, source, coalesce(text, '') AS body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
     FROM documents
@@ -18,35 +20,36 @@ WITH texts AS (
         regexp_replace(lower(array_to_string(words, ' ')), '[0-9]+', '0', 'g') AS normalised
     FROM (SELECT doc_id, source, md5(body) AS digest, unnest(string_split(body, chr(10))) AS line FROM texts)
     WHERE len(words) > 0
-), sketches AS (
-    SELECT source, digest, list_sort(list_distinct([
-        md5(array_to_string(words[i:i + 2], ' ')) FOR i IN range(1, len(words) - 1)
-        IF strlen(words[i]) >= greatest(strlen(words[i + 1]), strlen(words[i + 2]))
-    ]))[1:32] AS sketch
-    FROM (
-        SELECT source, md5(body) AS digest,
-            regexp_extract_all(regexp_replace(lower(body), '[0-9]+', '0', 'g'), '[^\x20\x09-\x0D]+') AS words
-        FROM (SELECT DISTINCT source, body FROM texts)
-    )
+), distinct_texts AS (
+    SELECT source, md5(body) AS digest, min(doc_id) AS first_id, any_value(words) AS words,
+        count(*) OVER (PARTITION BY source) AS host_texts
+    FROM texts
+    GROUP BY source, body
 ), near_copies AS (
-    SELECT source AS copy_source, digest AS copy_digest,
-        list_min(list(hash ORDER BY n_texts DESC, hash DESC)[1:(size + 1) // 2]) AS copy_group
+    SELECT first_id
     FROM (
-        SELECT *, count(*) OVER (PARTITION BY source, hash) AS n_texts
-        FROM (SELECT source, digest, len(sketch) AS size, unnest(sketch) AS hash FROM sketches)
+        SELECT first_id, first_id > min(first_id) OVER (PARTITION BY source, shingle) AS is_known
+        FROM (
+            SELECT source, first_id,
+                unnest(list_distinct([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, len(words) - 3)])) AS shingle
+            FROM distinct_texts
+        )
     )
-    WHERE n_texts > 5
-    GROUP BY source, digest, size
-    HAVING count(*) > 0.67 * size
+    GROUP BY first_id
+    HAVING avg(is_known::INT) > 0.67
+), held_lines AS (
+    SELECT lines.*, first_id, host_texts, first_id NOT IN (FROM near_copies) AS is_original
+    FROM lines JOIN distinct_texts AS held ON lines.source IS NOT DISTINCT FROM held.source AND lines.digest = held.digest
 ), per_document AS (
-    SELECT doc_id, count(*) - count(DISTINCT line) AS dup_lines, count(*) FILTER (is_boilerplate) AS removed_lines,
-        sum(len(words)) FILTER (is_boilerplate) AS removed_words
+    SELECT doc_id, count(*) - count(DISTINCT line) AS dup_lines, count(*) FILTER (goes) AS removed_lines,
+        sum(len(words)) FILTER (goes) AS removed_words
     FROM (
-        SELECT *, count(DISTINCT digest) OVER (PARTITION BY source, normalised)
-            > greatest(5, 0.05 * count(DISTINCT digest) OVER (PARTITION BY source))
-            OR count(DISTINCT coalesce(copy_group, digest)) OVER (PARTITION BY source, normalised) > 10
-            AS is_boilerplate
-        FROM lines LEFT JOIN near_copies ON source IS NOT DISTINCT FROM copy_source AND digest = copy_digest
+        SELECT *, count(DISTINCT first_id) OVER holders AS n_texts,
+            count(DISTINCT first_id) FILTER (is_original) OVER holders AS n_originals,
+            first_id = min(first_id) OVER holders AND n_originals <= greatest(5, 0.02 * n_texts) AS is_keeper,
+            n_texts > 5 AND (n_texts > 0.05 * host_texts OR n_originals > 10) AND NOT is_keeper AS goes
+        FROM held_lines
+        WINDOW holders AS (PARTITION BY source, normalised)
     )
     GROUP BY doc_id
 ), measures AS (
