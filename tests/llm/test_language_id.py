@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
-from tests.llm.samples import odd_rows, prose, table_rows
+from tests.llm.samples import huge_prose, odd_rows, prose, table_rows
 from wardline.llm import gru, queries
-from wardline.llm.language_id import Training, fit_language_model, identify_languages
+from wardline.llm.language_id import LanguageModel, Training, fit_language_model, identify_languages
 
 BRIEF = Training(max_documents=10, steps=25)
 
@@ -19,14 +19,45 @@ def random_network():
     return random, gru.Weights(*(part + random.normal(0, 0.5, part.shape) for part in initial))
 
 
+def plain_pass(weights, text):
+    """The pooled probabilities of the network, written out byte by byte."""
+    scores, data = np.zeros((len(text.encode()), len(weights.bias))) + weights.bias.T, list(enumerate(text.encode()))
+    for direction, path in enumerate([data, data[::-1]]):
+        state = np.zeros(weights.recurrent.shape[2])
+        for position, byte in path:
+            given = np.split(weights.inputs[direction] @ weights.symbols[byte], 3)
+            recalled = np.split(weights.recurrent[direction] @ state, 3)
+            update, reset = ((1 + softsign(given[gate] + recalled[gate])) / 2 for gate in (0, 1))
+            state = (1 - update) * state + update * softsign(given[2] + reset * recalled[2])
+            scores[position] += weights.output[direction] @ state
+    return (np.exp(scores) / np.exp(scores).sum(axis=1, keepdims=True)).sum(axis=0) / max(len(data), 1)
+
+
+def softsign(values):
+    return values / (1 + abs(values))
+
+
+@pytest.mark.parametrize("forgets", [True, False])
+@pytest.mark.parametrize(("segments_per_piece", "pieces_per_pass"), [(1, 1), (1, 100), (2, 3), (32, 1_024)])
+def test_pieces_of_any_length_give_the_plain_pass(forgets, segments_per_piece, pieces_per_pass):
+    _, weights = random_network()
+    if not forgets:
+        # A constant input all but shuts the update gates, so that a state lasts for thousands of bytes.
+        weights.symbols[:, 0], weights.inputs[:, :3, 0] = 1, -500
+    texts = [prose(250, 1), "", "é", "x" * 63, "y" * 64, "z" * 128, prose(90, 2).upper()]
+    pooled = LanguageModel(("a", "b"), weights).probabilities(pa.array(texts), segments_per_piece, pieces_per_pass)
+    assert pooled == pytest.approx(np.array([plain_pass(weights, text) for text in texts]), abs=1e-7)
+
+
 def test_gradients_match_finite_differences():
     random, weights = random_network()
     segments, labels = np.array([[1, 2, 3, 1, 0], [3, 3, 1, gru.PAD, gru.PAD]]).T, np.array([0, 1])
+    state = random.uniform(-1, 1, (2, 3, 2))
 
     def loss(trial):
-        return -np.log(gru.label_positions(trial, segments)[:, labels, [0, 1]][segments != gru.PAD]).mean()
+        return -np.log(gru.label_positions(trial, segments, state)[:, labels, [0, 1]][segments != gru.PAD]).mean()
 
-    for name, slope in gru.gradients(weights, segments, labels)._asdict().items():
+    for name, slope in gru.gradients(weights, segments, labels, state)[0]._asdict().items():
         nudge = 1e-6 * random.normal(size=slope.shape)
         up, down = (loss(weights._replace(**{name: getattr(weights, name) + sign * nudge})) for sign in (1, -1))
         assert (up - down) / 2 == pytest.approx((slope * nudge).sum(), rel=1e-5)
@@ -52,8 +83,9 @@ def model(corpus):
     return fit_language_model(two_languages(corpus, 3), BRIEF)
 
 
-def test_the_fit_does_not_depend_on_partitioning(corpus, model):
-    assert all(map(np.array_equal, fit_language_model(two_languages(corpus, 1), BRIEF).weights, model.weights))
+def test_the_fit_depends_neither_on_partitioning_nor_on_repeats(corpus, model):
+    twice = two_languages(corpus, 1).union(two_languages(corpus, 1))
+    assert all(map(np.array_equal, fit_language_model(twice, BRIEF).weights, model.weights))
 
 
 def test_every_byte_counts_in_the_pooled_probability(model):
@@ -61,6 +93,19 @@ def test_every_byte_counts_in_the_pooled_probability(model):
     assert pooled == pytest.approx(np.array([[0.25, 0.75], [0, 0]]), abs=0.03)
 
 
+def test_a_text_of_megabytes_is_labelled_throughout(corpus, model):
+    text = huge_prose() + huge_prose()[:1_000_000].upper()
+    lower, upper = (plain_pass(model.weights, part) for part in (text[:5_000], text[-5_000:]))
+    (row,) = identify_languages(corpus([(1, text)]), model).collect()
+    assert row.probabilities["upper"] == pytest.approx(lower[1] + (upper - lower)[1] * 1_000_000 / len(text), abs=0.002)
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(corpus, model):
+    undecided = model.weights._replace(output=0 * model.weights.output, bias=0 * model.weights.bias)
+    predictions = identify_languages(corpus([(1, "ANY TEXT")]), LanguageModel(model.languages, undecided))
+    assert_rows(predictions.drop("probabilities"), [(1, "lower", 0.5)])
+
+
 def test_odd_rows(corpus, model):
     rows = [row for row in odd_rows() if row[0] != -5] + [(1, "12 ?!")]
     predictions = identify_languages(corpus(rows), model).select("doc_id", "lang_pred", F.round("score"))

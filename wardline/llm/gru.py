@@ -1,7 +1,8 @@
 """A bidirectional gated recurrent network (Cho et al., 2014) that labels every byte of a batch of segments.
 
 Arrays are laid out as (position, direction, unit, segment), so that one NumPy call serves both directions and
-all segments. The backward direction is the same recurrence over the reversed positions.
+all segments. The backward direction is the same recurrence over the reversed positions. Segments are either
+independent, as in training, or the consecutive pieces of one long sequence, which hand their states on.
 """
 
 from __future__ import annotations
@@ -11,8 +12,11 @@ from typing import NamedTuple
 
 import numpy as np
 
-# The symbol that fills a short segment. The state passes through it unchanged.
+# The symbol that lies between texts and fills a short segment. It clears the state.
 PAD = 256
+# States lie between -1 and 1, and count as the same if they differ by no more than single precision rounds.
+ROUNDING = 5e-7
+STEPS_PER_COMPARISON = 16
 LEARNING_RATE = 0.05
 MAX_GRADIENT_NORM = 1.0
 
@@ -56,9 +60,14 @@ def _slope(squashed: np.ndarray) -> np.ndarray:
     return (1 - np.abs(squashed)) ** 2
 
 
-def _run(weights: Weights, segments: np.ndarray) -> Iterator[_Step]:
-    units = weights.recurrent.shape[2]
-    state = np.zeros((2, units, segments.shape[1]), weights.recurrent.dtype)
+def clear_state(weights: Weights, n_segments: int) -> np.ndarray:
+    """The state by (direction, unit, segment) before any symbol."""
+    return np.zeros((2, weights.recurrent.shape[2], n_segments), weights.recurrent.dtype)
+
+
+def _run(weights: Weights, segments: np.ndarray, state: np.ndarray | None = None) -> Iterator[_Step]:
+    state = clear_state(weights, segments.shape[1]) if state is None else state
+    units = state.shape[1]
     for symbols in np.stack([segments, segments[::-1]], axis=1):
         vectors = weights.symbols.take(symbols, axis=0)
         gates, recalled = weights.inputs @ vectors.swapaxes(1, 2), weights.recurrent @ state
@@ -68,30 +77,63 @@ def _run(weights: Weights, segments: np.ndarray) -> Iterator[_Step]:
         switches += 1
         switches *= 0.5
         update, reset, recalled = switches[:, :units], switches[:, units:], recalled[:, 2 * units :]
-        update *= (symbols != PAD).astype(state.dtype)[:, None]
         candidate += reset * recalled
         _squash(candidate)
         before, state = state, candidate - state
         state *= update
         state += before
+        state *= (symbols != PAD).astype(state.dtype)[:, None]
         yield _Step(vectors, before, update, reset, recalled, candidate, state)
 
 
-def _probabilities(weights: Weights, steps: Iterable[_Step], segments: np.ndarray) -> np.ndarray:
-    scores = np.stack([weights.output @ step.state for step in steps])
-    scores = scores[:, 0] + scores[::-1, 1] + weights.bias
+def chained_states(weights: Weights, pieces: np.ndarray, forward: np.ndarray, backward: np.ndarray) -> np.ndarray:
+    """The states by (step, direction, unit, piece) of one pass over the pieces laid end to end.
+
+    `forward` is the state that enters the first piece, and `backward` the one that enters the last. All pieces first
+    run side by side from a clear state. They then run again from the states that their neighbours hand them, but
+    only until they meet their earlier course, and so on until no handed state changes. Each time at least one more
+    piece is final, so this holds for any weights; a network that forgets needs just one short rerun.
+    """
+    entries = clear_state(weights, pieces.shape[1])
+    entries[0, :, 0], entries[1, :, -1] = forward, backward
+    states = np.empty((len(pieces), *entries.shape), entries.dtype)
+    for time, step in enumerate(_run(weights, pieces, entries)):
+        states[time] = step.state
+    while True:
+        handed = entries.copy()
+        handed[0, :, 1:], handed[1, :, :-1] = states[-1, 0, :, :-1], states[-1, 1, :, 1:]
+        if not len(stale := np.flatnonzero(np.abs(handed - entries).max(axis=(0, 1)) > ROUNDING)):
+            return states
+        rerun = slice(stale[0], stale[-1] + 1)
+        entries[..., rerun], earlier = handed[..., rerun], states[..., rerun]
+        for time, step in enumerate(_run(weights, pieces[:, rerun], handed[..., rerun])):
+            if time % STEPS_PER_COMPARISON == 0 and np.abs(step.state - earlier[time]).max() <= ROUNDING:
+                break
+            earlier[time] = step.state
+
+
+def label_states(weights: Weights, forward: np.ndarray, backward: np.ndarray, segments: np.ndarray) -> np.ndarray:
+    """Probabilities by (position, label, segment) from both directions' states at those positions; zeros at padding."""
+    scores = weights.output[0] @ forward + weights.output[1] @ backward + weights.bias
     odds = np.exp(scores - scores.max(axis=1, keepdims=True))
     return odds * ((segments != PAD)[:, None] / odds.sum(axis=1, keepdims=True))
 
 
-def label_positions(weights: Weights, segments: np.ndarray) -> np.ndarray:
-    """Probabilities by (position, label, segment) for symbols by (position, segment); zeros at padding."""
-    return _probabilities(weights, _run(weights, segments), segments)
+def _probabilities(weights: Weights, steps: Iterable[_Step], segments: np.ndarray) -> np.ndarray:
+    states = np.stack([step.state for step in steps])
+    return label_states(weights, states[:, 0], states[::-1, 1], segments)
 
 
-def gradients(weights: Weights, segments: np.ndarray, labels: np.ndarray) -> Weights:
-    """Backpropagation through time of the mean cross-entropy over all positions; `labels` has one per segment."""
-    steps, is_byte = list(_run(weights, segments)), segments != PAD
+def label_positions(weights: Weights, segments: np.ndarray, state: np.ndarray | None = None) -> np.ndarray:
+    """`label_states` of independent segments, whose symbols are by (position, segment), from a given or clear state."""
+    return _probabilities(weights, _run(weights, segments, state), segments)
+
+
+def gradients(
+    weights: Weights, segments: np.ndarray, labels: np.ndarray, state: np.ndarray | None = None
+) -> tuple[Weights, np.ndarray]:
+    """Backpropagation through time of the mean cross-entropy, with one of `labels` per segment; and the last state."""
+    steps, is_byte = list(_run(weights, segments, state)), segments != PAD
     errors = _probabilities(weights, steps, segments)
     errors[:, labels, np.arange(len(labels))] -= is_byte
     errors /= is_byte.sum()
@@ -101,6 +143,7 @@ def gradients(weights: Weights, segments: np.ndarray, labels: np.ndarray) -> Wei
     for time, step in reversed(list(enumerate(steps))):
         d_scores = errors[[time, -1 - time]]
         d_state += weights.output.swapaxes(1, 2) @ d_scores
+        d_state *= is_byte[[time, -1 - time], None]
         d_candidate = d_state * step.update * _slope(step.candidate)
         d_update = d_state * (step.candidate - step.before) * _slope(2 * step.update - 1) / 2
         d_reset = d_candidate * step.recalled * _slope(2 * step.reset - 1) / 2
@@ -113,15 +156,19 @@ def gradients(weights: Weights, segments: np.ndarray, labels: np.ndarray) -> Wei
         d_state = d_state * (1 - step.update) + weights.recurrent.swapaxes(1, 2) @ d_recalled
     for column, slopes in zip(total.symbols.T, np.moveaxis(d_vectors[:, 0] + d_vectors[::-1, 1], 2, 0)):
         column[:] = np.bincount(segments.ravel(), slopes.ravel(), PAD + 1)
-    return total
+    return total, steps[-1].state
 
 
 def train(weights: Weights, batches: Iterable[tuple[np.ndarray, np.ndarray]], n_steps: int) -> Weights:
-    """Adam with clipped gradients and a learning rate that falls to zero, over `(segments, labels)` batches."""
-    weights = Weights(*map(np.copy, weights))
+    """Adam with clipped gradients and a learning rate that falls to zero, over `(segments, labels)` batches.
+
+    Each batch starts from the state that the one before it left. The network thus meets the states of long texts,
+    and learns to let go of a label when the text changes.
+    """
+    weights, state = Weights(*map(np.copy, weights)), None
     means, squares = (list(map(np.zeros_like, weights)) for _ in range(2))
     for step, batch in zip(range(1, n_steps + 1), batches):
-        slopes = gradients(weights, *batch)
+        slopes, state = gradients(weights, *batch, state)
         norm = sum(float((slope**2).sum()) for slope in slopes) ** 0.5
         rate = LEARNING_RATE * (1 - (step - 1) / n_steps) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
         for weight, slope, mean, square in zip(weights, slopes, means, squares):

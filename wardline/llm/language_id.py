@@ -1,7 +1,8 @@
 """Language identification with a bidirectional recurrent network over bytes.
 
-A text is cut into segments, which run through the network side by side, so memory does not depend on its
-length. Every byte gets a probability for each language, and a document's is the mean over all its bytes.
+Every byte gets a probability for each language from all the text before and after it, and a document's is the mean
+over its bytes. Texts are laid end to end and cut into pieces that run side by side and hand their states on in
+both directions. So neither speed nor memory depends on a text's length, and no result on where the cuts fall.
 """
 
 from __future__ import annotations
@@ -20,10 +21,13 @@ from wardline.llm.corpus import text_or_empty
 from wardline.llm.tasks import flat_bytes, ship_library, small_batches
 
 UNDETERMINED = "und"
+# A segment lies within one text. It is the unit of pooling, and the reach of a gradient in training.
 SEGMENT_BYTES = 64
-SEGMENTS_PER_PASS = 500
 SEGMENTS_PER_TRAINING_STEP = 96
-BATCH_BYTES = 8 << 20
+SEGMENTS_PER_PIECE = 32
+PIECES_PER_PASS = 1_024
+# Half a pass, so that only a single long text ever needs more than one.
+BATCH_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -45,7 +49,7 @@ class Training:
 def _segments(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The symbols by (position, segment) from each start, padded beyond the end of its text."""
     places = starts + np.arange(SEGMENT_BYTES)[:, None]
-    return np.where(places < ends, data.take(places, mode="clip"), np.intp(gru.PAD))
+    return np.where(places < ends, data.take(places, mode="clip"), np.int16(gru.PAD))
 
 
 @dataclass(frozen=True)
@@ -55,19 +59,41 @@ class LanguageModel:
     languages: tuple[str, ...]
     weights: gru.Weights
 
-    def probabilities(self, texts: pa.Array) -> np.ndarray:
+    def probabilities(
+        self, texts: pa.Array, segments_per_piece: int = SEGMENTS_PER_PIECE, pieces_per_pass: int = PIECES_PER_PASS
+    ) -> np.ndarray:
         """The mean over all bytes, by (text, language); zeros for an empty text."""
-        data, offsets = flat_bytes(texts)
-        lengths = np.diff(offsets)
-        counts = -(-lengths // SEGMENT_BYTES) * bool(self.languages)
+        (data, offsets), totals = flat_bytes(texts), np.zeros((len(texts), len(self.languages)))
+        if not len(data) or not self.languages:
+            return totals
+        # Every text ends in padding, and the last one has enough of it to fill its piece.
+        counts = np.diff(offsets) // SEGMENT_BYTES + 1
+        counts[-1] += -counts.sum() % segments_per_piece
         owners = np.repeat(np.arange(len(texts)), counts)
         starts = offsets[owners] + SEGMENT_BYTES * (np.arange(len(owners)) - (np.cumsum(counts) - counts)[owners])
-        totals = np.zeros((len(texts), len(self.languages)))
-        for first in range(0, len(owners), SEGMENTS_PER_PASS):
-            part = slice(first, first + SEGMENTS_PER_PASS)
-            labelled = gru.label_positions(self.weights, _segments(data, starts[part], offsets[owners[part] + 1]))
-            np.add.at(totals, owners[part], labelled.sum(axis=0).T)
-        return np.minimum(totals / np.maximum(lengths, 1)[:, None], 1)
+        per_pass = segments_per_piece * pieces_per_pass
+        passes = [slice(first, first + per_pass) for first in range(0, len(owners), per_pass)]
+
+        def pieces(part: slice) -> np.ndarray:
+            segments = _segments(data, starts[part], offsets[owners[part] + 1])
+            return np.ascontiguousarray(segments.T.reshape(-1, segments_per_piece * SEGMENT_BYTES).T)
+
+        # A pass needs the backward state from all later ones, so those are worked out first.
+        forward = gru.clear_state(self.weights, 1)[0, :, 0]
+        backward = [forward]
+        for part in passes[:0:-1]:
+            backward.append(gru.chained_states(self.weights, pieces(part), forward, backward[-1])[-1, 1, :, 0].copy())
+        for part in passes:
+            sums, forward = self._segment_sums(pieces(part), forward, backward.pop())
+            np.add.at(totals, owners[part], sums)
+        return np.minimum(totals / np.maximum(np.diff(offsets), 1)[:, None], 1)
+
+    def _segment_sums(self, pieces: np.ndarray, forward: np.ndarray, backward: np.ndarray) -> tuple[np.ndarray, ...]:
+        """One pass: the summed probabilities by (segment, language), and the forward state at its end."""
+        states = gru.chained_states(self.weights, pieces, forward, backward)
+        by_segment = (np.split(rows, len(pieces) // SEGMENT_BYTES) for rows in (states[:, 0], states[::-1, 1], pieces))
+        sums = np.stack([gru.label_states(self.weights, *segments).sum(axis=0).T for segments in zip(*by_segment)], 1)
+        return sums.reshape(-1, len(self.languages)), states[-1, 0, :, -1].copy()
 
 
 def _has_letter() -> Column:
@@ -100,6 +126,7 @@ def fit_language_model(documents: DataFrame, training: Training = Training()) ->
     """Learn from a bounded sample of the rows that have a `lang` and a letter in their `text`.
 
     Each step draws equally from all languages. Without any such row, the model knows no language.
+    A repeated row counts once, ids may be null, and other columns are ignored.
     """
     sample, random = _training_sample(documents, training), np.random.default_rng(training.seed)
     languages, firsts, counts = np.unique(sample["lang"].to_numpy(), return_index=True, return_counts=True)
