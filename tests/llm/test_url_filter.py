@@ -1,10 +1,11 @@
+import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
-from tests.llm.samples import assert_matches_statement
+from tests.llm.samples import assert_matches_statement, plan_of
 from wardline.llm import bloom_cascade, queries
 from wardline.llm.url_filter import judge_urls
 
@@ -24,6 +25,7 @@ CASES = [
     ("http://bad.com@good.net/", "bad.com@good.net", "/", None, "allow", None),
     ("http://tie.net/x", "tie.net", "/x", "tie.net", "block", None),
     ("http://É" + ".a" * 5_000 + ".org/\n", "É" + ".a" * 5_000 + ".org", "/\n", "org/", "allow", None),
+    ("http://example.org/es/" + "é" * 2**21, "example.org", "/es/" + "é" * 2**21, "example.org/es/", "block", None),
     ("example.org/es/", "", "", None, "allow", None),
     ("", "", "", None, "allow", None),
     (None, "", "", None, "allow", None),
@@ -38,6 +40,35 @@ def test_the_longest_rule_decides_and_then_the_domain_list(frame, max_cascade_by
     assert_rows(judge_urls(pages, rules, domains, max_cascade_bytes), [(None, *case[1:]) for case in CASES * 2])
 
 
+def test_the_verdicts_can_be_filtered_and_joined_on_every_column(frame):
+    pages = frame([(number, case[0], "extra") for number, case in enumerate(CASES[:11])], PAGES)
+    judged = judge_urls(pages, frame(queries.URL_RULES, RULES), frame([("bad.com",)], "host string"))
+    rows = judged.collect()
+    for name, value in rows[7].asDict().items():
+        wanted = [row for row in rows if row[name] == value]
+        assert_rows(judged.where(F.col(name) == value), wanted)
+        assert_rows(judged.join(frame([(value,)], judged.select(name).schema), name).select(judged.columns), wanted)
+        assert_rows(judged.where(F.col(name).isNull()), [row for row in rows if row[name] is None])
+
+
+def test_a_million_listed_domains_match_a_set(spark, frame):
+    chance, listed = random.Random(0), {f"s{number}.{('com', 'org')[number % 2]}" for number in range(0, 3_000_000, 3)}
+    domains = spark.range(0, 3_000_000, 3).selectExpr("concat('s', id, if(id % 2 = 0, '.com', '.org')) AS host")
+    pages, expected = [], []
+    for page_id in range(60_000):
+        site = chance.choice(["example", *3 * [f"s{chance.randrange(3_000_000)}"]])
+        labels = [*chance.sample(["www", "m"], chance.randint(0, 2)), site, chance.choice(["com", "org"])]
+        host, path = ".".join(labels), chance.choice(["", "/", "/es/", "/en/1", "/en/21", "/fr/a", "/de/", "/de"])
+        suffixes = [".".join(labels[first:]) for first in range(len(labels))]
+        rules = {h + p: verdict for h, p, verdict in queries.URL_RULES if h in suffixes and path.startswith(p)}
+        rule, domain = max(rules, key=len, default=None), max(listed.intersection(suffixes), default=None)
+        pages.append((page_id, f"https://{host.title()}{path}?x", None))
+        expected.append((page_id, host, path, rule, rules.get(rule, "block" if domain else "allow"), domain))
+    judged = judge_urls(frame(pages, PAGES), frame(queries.URL_RULES, RULES), domains)
+    assert "Join" not in plan_of(judged)
+    assert_rows(judged, expected)
+
+
 def test_empty_tables(frame):
     assert judge_urls(frame([], PAGES), frame(queries.URL_RULES, RULES)).count() == 0
     assert judge_urls(frame([(1, "http://a.org/", None)], PAGES), frame([], RULES)).first().verdict == "allow"
@@ -47,7 +78,7 @@ def test_a_cascade_corrects_its_false_positives(spark):
     universe = spark.range(60_000, numPartitions=2).select("id", F.col("id").cast("string").alias("key"))
     cascade = bloom_cascade.build_cascade(universe.where("id % 7 = 0"), universe)
     assert len(cascade.levels) >= 3
-    listed = universe.select(F.explode(cascade.listed_among(F.array("key"))))
+    listed = cascade.with_matches(universe.select(F.array("key").alias("keys"))).select(F.explode("matches"))
     assert_rows(listed, [(str(key),) for key in range(0, 60_000, 7)])
 
 
@@ -61,5 +92,5 @@ def test_the_job_blocks_the_listed_sites_under_every_suffix(spark, request, fold
 
 def test_the_job_matches_its_statement_without_a_join(spark, medium_dir):
     assert_matches_statement(queries.url_verdicts, spark, medium_dir)
-    plan = queries.url_verdicts(spark, medium_dir)._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(queries.url_verdicts(spark, medium_dir))
     assert "Join" not in plan and "Exchange" not in plan

@@ -8,7 +8,7 @@ first level to refuse it is an odd one. That is exact for every key of the unive
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -71,22 +71,33 @@ class BloomCascade:
     spark: SparkSession
     levels: tuple[np.ndarray, ...] = ()
 
-    def levels_passed(self, digests: Column) -> Column:
-        """For each digest of an array, how many levels accept it before one refuses."""
+    def passing(self, digests: DataFrame) -> DataFrame:
+        """The rows whose `digest` every level accepts."""
         levels = self.spark.sparkContext.broadcast(self.levels)
 
-        def probe(lists: pa.Array) -> pa.Array:
-            offsets = lists.offsets.to_numpy()
-            return pa.ListArray.from_arrays(
-                offsets - offsets[0], _levels_passed(levels.value, _as_integers(lists.flatten()))
-            )
+        def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(_levels_passed(levels.value, _as_integers(batch["digest"])) == len(levels.value))
 
-        return F.arrow_udf(probe, "array<int>")(digests)
+        return digests.mapInArrow(probe, digests.schema)
 
-    def listed_among(self, keys: Column) -> Column:
-        """The listed keys of an array of keys, all of which must be from the universe."""
-        passed = self.levels_passed(F.transform(keys, digest))
-        return F.array_compact(F.zip_with(keys, passed, lambda key, levels: F.when(levels % 2 == 1, key)))
+    def with_matches(self, rows: DataFrame) -> DataFrame:
+        """Replace each row's array of `keys`, all from the universe, by the listed ones among them as `matches`.
+
+        The probe is a step of its own in the plan, so filters and joins on its outcome stay behind it.
+        """
+        levels = self.spark.sparkContext.broadcast(self.levels)
+
+        def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                is_listed = _levels_passed(levels.value, _as_integers(batch["digests"].flatten())) % 2 == 1
+                offsets = batch["keys"].offsets.to_numpy()
+                bounds = np.append(0, np.cumsum(is_listed))[offsets - offsets[0]]
+                matches = pa.ListArray.from_arrays(bounds, batch["keys"].flatten().filter(is_listed))
+                yield batch.drop_columns(["keys", "digests"]).append_column("matches", matches)
+
+        schema = rows.withColumn("matches", F.col("keys")).drop("keys").schema.toNullable()
+        return rows.withColumn("digests", F.transform("keys", digest)).mapInArrow(probe, schema)
 
 
 def _build_level(members: DataFrame, depth: int, n_words: int) -> np.ndarray:
@@ -118,7 +129,7 @@ def build_cascade(listed: DataFrame, universe: DataFrame, max_bytes: int = MAX_C
         if 8 * (n_words + sum(map(len, cascade.levels))) > max_bytes:
             raise CascadeTooLarge(f"level {depth} has {count} keys, which takes the cascade over {max_bytes} bytes")
         cascade = BloomCascade(cascade.spark, (*cascade.levels, _build_level(members, depth, n_words)))
-        accepted = others.where(cascade.levels_passed(F.array("digest"))[0] > depth)
+        accepted = cascade.passing(others)
         mistaken = accepted if depth else accepted.distinct().join(members, "digest", "left_anti")
         members, others = materialize(mistaken), members
     return cascade

@@ -94,7 +94,7 @@ def judge_urls(
     urls = urls.withColumn("keys", _candidate_keys(listed))
     try:
         cascade = build_cascade(listed, urls.select(F.explode_outer("keys").alias("key")), max_cascade_bytes)
-        matched = urls.withColumn("matches", cascade.listed_among(F.col("keys")))
+        matched = cascade.with_matches(urls)
     except CascadeTooLarge:
         matched = _matches_by_join(urls, listed)
 
