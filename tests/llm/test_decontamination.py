@@ -1,23 +1,21 @@
 import random
-import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
-from tests.llm.samples import assert_matches_statement, odd_rows, prose
+from tests.llm.samples import assert_matches_statement, bare_words, huge_prose, odd_rows, prose
 from wardline.llm import queries
-from wardline.llm.decontamination import OverlapRule, drop_contaminated, measure_contamination
+from wardline.llm.corpus import read_table
+from wardline.llm.decontamination import OverlapRule, drop_contaminated, measure_contamination, sightings
+from wardline.llm.sieve import sift
 
 BENCHMARK = "item_id long, text string"
 
 
-def words(text):
-    return re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower())
-
-
 def brute_force(text, items, rule):
-    found, hit, item_ids = words(text), set(), set()
-    for item_id, item in ((item_id, words(text)) for item_id, text in items if words(text)):
+    found, hit, item_ids = bare_words(text), set(), set()
+    for item_id, item in ((item_id, bare_words(text)) for item_id, text in items if bare_words(text)):
         size = min(len(item), rule.window_words)
         width = min(size, rule.shingle_words)
         for window in (item[first : first + size] for first in range(len(item) - size + 1)):
@@ -49,10 +47,23 @@ def test_a_tiny_vocabulary_matches_brute_force(corpus, frame, rule):
 def test_only_documents_that_quote_ten_words_are_dropped(corpus, frame):
     item = prose(30, "item").split()
     clean = [*odd_rows(), (1, " ".join(item[4:13]))]
-    quoting = (2, f"{prose(20_000, 2)} {' '.join(item[4:14])}")
+    quoting = (2, f"{huge_prose()} {' '.join(item[4:14])}")
     assert_rows(drop_contaminated(corpus([*clean, quoting]), frame([(1, " ".join(item))], BENCHMARK)), corpus(clean))
 
 
+def test_ten_million_unrelated_shingles_let_hardly_a_position_through(spark, medium_dir):
+    documents = read_table(spark, medium_dir, "documents")
+    unrelated = spark.range(10_000_000).selectExpr("xxhash64(id) AS shingle", "3 AS width")
+    positions = sum(len(bare_words(row.text)) for row in documents.collect())
+    assert sightings(documents, unrelated).count() < positions / 500
+
+
+def test_a_crowded_sieve_still_loses_no_wanted_row(spark):
+    rows = spark.range(100_000).select("id", F.xxhash64("id").alias("hash"))
+    passed = {row.id for row in sift(rows, rows.where("id < 4096"), "hash", 4_096, max_bytes=0).collect()}
+    assert passed >= set(range(4_096)) and len(passed) < 4_096 + 960
+
+
 def test_empty_tables(corpus, frame):
     assert_rows(measure_contamination(corpus([(1, "a b")]), frame([], BENCHMARK)), [(1, 2, 0, [], [])])
     assert measure_contamination(corpus([]), frame([(1, "a b")], BENCHMARK)).count() == 0

@@ -4,6 +4,10 @@ Each benchmark item is cut into windows, and each window is a set of word shingl
 stretch of a document that holds enough of that set must hold one of the window's rarest few shingles, its
 prefix. So only prefixes are joined to the corpus. A candidate must also leave room for the whole window in
 its document, and is then verified on the words themselves. Only built-in Spark functions are used.
+
+The corpus is scanned twice, each time through a sieve. The first scan counts the benchmark's shingles and shuffles
+only hashes. Windows of which the corpus has too few shingles end there. The second scan looks for the prefixes of the
+others, all confirmed to occur, and only their sightings take the surrounding words along.
 """
 
 from __future__ import annotations
@@ -13,16 +17,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardline.llm.corpus import ascii_lower, covered_length, keyed, row_key, text_or_empty, window_starts, words
+from wardline.llm.corpus import (
+    BARE_WORD,
+    bare_words,
+    covered_length,
+    keyed,
+    row_key,
+    share_of,
+    text_or_empty,
+    wide_hash,
+    window_starts,
+)
 from wardline.llm.shuffles import BROADCAST_BYTES, Lookup
+from wardline.llm.sieve import MAX_SIEVE_BYTES, sift
 from wardline.sources.workspace import materialize
 
-# A word is a run of ASCII letters and digits and of characters beyond ASCII. The separators are listed one by one,
-# because Java looks such a list up in a table but tries ranges in turn.
-WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
-# Shingles are first sieved by their hash modulo this number, which bounds the sieve for any benchmark.
-SIEVE_SLOTS = 1 << 22
-
 
 @dataclass(frozen=True)
 class OverlapRule:
@@ -31,81 +40,82 @@ class OverlapRule:
     A window is `window_words` consecutive words of an item, or the whole of a shorter item. It occurs where a
     stretch of as many document words has at least `containment` of its shingles in their places; at 1 the
     words are equal. Tables made from the benchmark are broadcast up to `broadcast_bytes` and shuffled beyond.
+    The sieve that keeps the rest of the corpus out of those shuffles grows with the benchmark, up to `sieve_bytes`.
     """
 
     window_words: int = 10
     shingle_words: int = 3
     containment: float = 1.0
     broadcast_bytes: int = BROADCAST_BYTES
+    sieve_bytes: int = MAX_SIEVE_BYTES
 
     def __post_init__(self):
         if min(self.window_words, self.shingle_words) < 1 or not 0 < self.containment <= 1:
             raise ValueError("windows and shingles need a word at least, and containment must lie in (0, 1]")
 
 
-def _words() -> Column:
-    return words(ascii_lower(text_or_empty()), WORD)
-
-
-def _shingle(start: Column, width: Column, rule: OverlapRule) -> Column:
+def _shingle(start: Column, rule: OverlapRule) -> Column:
     """The hash of `width` words from `start`. It has no lambda, so it is compiled into the scan's loop."""
-    return F.xxhash64(*(F.when(width > step, F.get("words", start + step)) for step in range(rule.shingle_words)))
+    steps = range(rule.shingle_words)
+    return F.xxhash64(*(F.when(F.col("width") > step, F.get("words", start + step)) for step in steps))
 
 
-def _item_windows(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), _words().alias("words"))
+def _items(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
+    """The items that have `words`, with the `size` of their windows and the `width` of their shingles."""
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), bare_words().alias("words"))
     size = F.least(F.size("words"), F.lit(rule.window_words))
-    starts = items.where(size > 0).withColumn("start", F.explode(window_starts(F.col("words"), size)))
-    return starts.select("item_id", F.concat_ws(" ", F.slice("words", F.col("start") + 1, size)).alias("window"))
+    return items.withColumns({"size": size, "width": F.least(size, F.lit(rule.shingle_words))}).where("size > 0")
+
 
+def _windows(items: DataFrame) -> DataFrame:
+    """Each window of each item, with its own `words` and their hash as the id `window`."""
+    starts = items.withColumn("start", F.explode(window_starts(F.col("words"), F.col("size"))))
+    cut = starts.withColumn("words", F.slice("words", F.col("start") + 1, F.col("size")))
+    return cut.withColumn("window", wide_hash("words")).drop("start")
 
-def _window_shingles(windows: DataFrame, rule: OverlapRule) -> DataFrame:
-    sized = windows.select("window").distinct().withColumn("words", F.split("window", " "))
-    sized = sized.withColumns({"size": F.size("words"), "width": F.least(F.size("words"), F.lit(rule.shingle_words))})
-    placed = sized.withColumn("place", F.explode(window_starts(F.col("words"), F.col("width"))))
-    return placed.withColumn("shingle", _shingle(F.col("place"), F.col("width"), rule)).drop("words")
 
+def _shingles(passages: DataFrame, rule: OverlapRule) -> DataFrame:
+    placed = passages.withColumn("place", F.explode(window_starts(F.col("words"), F.col("width"))))
+    return placed.withColumn("shingle", _shingle(F.col("place"), rule)).drop("item_id", "words")
 
-def _sightings(documents: DataFrame, wanted: DataFrame, widths: list[int], rule: OverlapRule) -> DataFrame:
-    """The document shingles that may be among `wanted`, each with the words that a window around it can reach."""
-    spots = documents.select(row_key().alias("row_key"), _words().alias("words"))
+
+def sightings(documents: DataFrame, wanted: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
+    """The positions in the documents whose `shingle` passes a sieve made for those of `wanted`, at their `width`."""
+    n_wanted, widths = wanted.select(F.count("*"), F.collect_set("width")).first()
+    spots = documents.where(F.lit(n_wanted > 0)).select(row_key().alias("row_key"), bare_words().alias("words"))
     spots = spots.select("*", F.posexplode_outer("words").alias("position", "word"))
-    spots = spots.withColumn("width", F.explode(F.lit(widths)))
-    spots = spots.withColumn("shingle", _shingle(F.col("position"), F.col("width"), rule))
-    slot = F.pmod("shingle", F.lit(SIEVE_SLOTS))
-    sieve = wanted.select(slot.alias("slot")).distinct()
+    spots = spots.withColumn("width", F.explode(F.lit(widths or [rule.shingle_words])))
+    spots = spots.withColumn("shingle", _shingle(F.col("position"), rule)).drop("word", "width")
+    return sift(spots, wanted, "shingle", n_wanted, rule.sieve_bytes)
+
+
+def _with_context(spots: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Swap a document's words for those that a window around the position can reach."""
     first = F.greatest(F.col("position") - rule.window_words + 1, F.lit(0))
-    return spots.join(F.broadcast(sieve), slot == F.col("slot"), "left_semi").select(
-        "row_key",
-        "position",
-        "shingle",
-        F.size("words").alias("n_words"),
-        first.alias("context_start"),
-        F.slice("words", first + 1, 2 * rule.window_words - 1).alias("context"),
-    )
+    context = F.concat_ws(" ", F.slice("words", first + 1, 2 * rule.window_words - 1))
+    return spots.withColumns({"n_words": F.size("words"), "context_start": first, "context": context}).drop("words")
 
 
 def _prefixes(shingles: DataFrame, frequencies: Lookup, rule: OverlapRule) -> DataFrame:
-    """The rarest shingles of each window: one more of them than an occurrence may lack."""
-    n_shingles = F.col("size") - F.col("width") + 1
-    needed = F.greatest(F.ceil(F.round(n_shingles * rule.containment, 9)), F.lit(1))
-    rarest_first = Window.partitionBy("window").orderBy(F.asc_nulls_first("count"), "shingle", "place")
-    ranked = frequencies.join(shingles, "shingle", F.col("window"), "left")
-    ranked = ranked.withColumns({"needed": needed, "rank": F.row_number().over(rarest_first)})
-    return ranked.where(F.col("rank") <= n_shingles - F.col("needed") + 1).drop("count", "rank")
+    """The rarest shingles of each window, one more than an occurrence may lack, less those that the corpus lacks."""
+    needed = F.greatest(share_of(F.col("size") - F.col("width") + 1, rule.containment), F.lit(1))
+    commonest_first = Window.partitionBy("window").orderBy(F.desc("count"), "shingle", "place")
+    seen = frequencies.join(shingles, "shingle", F.col("window")).distinct()
+    ranked = seen.withColumns({"needed": needed, "rank": F.row_number().over(commonest_first)})
+    return ranked.where("rank >= needed").drop("count", "rank")
 
 
-def _verified(candidates: DataFrame) -> DataFrame:
+def _verified(candidates: DataFrame, wordings: Lookup) -> DataFrame:
     """The candidates that pass the length and position bounds, and then the comparison of words."""
     start, size, width = F.col("position") - F.col("place"), F.col("size"), F.col("width")
     bounded = candidates.where((F.col("n_words") >= size) & start.between(0, F.col("n_words") - size))
-    window = F.split("window", " ")
+    stretch = F.slice(F.split("context", " "), F.greatest(start - F.col("context_start"), F.lit(0)) + 1, size)
+    compared = wordings.join(bounded.withColumn("context", stretch), "window", F.col("row_key"))
 
     def in_place(place: Column) -> Column:
-        found = F.slice("context", F.greatest(start - F.col("context_start") + place, F.lit(0)) + 1, width)
-        return found == F.slice(window, place + 1, width)
+        return F.slice("context", place + 1, width) == F.slice("words", place + 1, width)
 
-    contained = bounded.where(F.size(F.filter(window_starts(window, width), in_place)) >= F.col("needed"))
+    contained = compared.where(F.size(F.filter(window_starts(F.col("words"), width), in_place)) >= F.col("needed"))
     span = F.struct(start.alias("start"), (start + size).alias("end"))
     return contained.select("row_key", "window", span.alias("span"))
 
@@ -118,16 +128,17 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule
     contaminates documents but is not listed. Repeated items and documents count once.
     Texts of any length are taken whole, other columns are ignored, and an empty table overlaps nothing.
     """
-    items = Lookup(_item_windows(benchmark, rule).distinct(), rule.broadcast_bytes)
-    shingles = materialize(_window_shingles(items.rows, rule))
-    widths = shingles.select(F.collect_set("width")).first()[0] or [rule.shingle_words]
-    frequencies = _sightings(documents, shingles, widths, rule).groupBy("shingle").count()
-    prefixes = Lookup(_prefixes(shingles, Lookup(frequencies, rule.broadcast_bytes), rule), rule.broadcast_bytes)
-    candidates = prefixes.join(_sightings(documents, prefixes.rows, widths, rule), "shingle", F.col("row_key"))
-    occurrences = materialize(_verified(candidates))
+    items, limit = _items(benchmark, rule), rule.broadcast_bytes
+    frequencies = Lookup(sightings(documents, _shingles(items, rule), rule).groupBy("shingle").count(), limit)
+    prefixes = Lookup(_prefixes(_shingles(_windows(items), rule), frequencies, rule), limit)
+    possible = prefixes.join(_windows(items), "window", F.col("item_id"), "left_semi")
+    possible = Lookup(possible.select("window", "words", "item_id").distinct(), limit)
+    wordings = Lookup(possible.rows.drop("item_id").distinct(), limit)
+    spots = _with_context(sightings(documents, prefixes.rows, rule), rule)
+    occurrences = materialize(_verified(prefixes.join(spots, "shingle", F.col("row_key")), wordings))
 
     spans = occurrences.groupBy("row_key").agg(F.sort_array(F.collect_set("span")).alias("spans"))
-    found = items.join(occurrences.select("row_key", "window").distinct(), "window", F.col("row_key"))
+    found = possible.join(occurrences.select("row_key", "window").distinct(), "window", F.col("row_key"))
     item_ids = found.groupBy("row_key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     return spans.join(item_ids, "row_key")
 
@@ -137,7 +148,7 @@ def measure_contamination(documents: DataFrame, benchmark: DataFrame, rule: Over
 
     `n_hit` counts the words inside any occurrence that `find_overlaps` finds.
     """
-    n_words = F.size(words(text_or_empty(), WORD)).cast("long")
+    n_words = F.regexp_count(text_or_empty(), F.lit(BARE_WORD)).cast("long")
     sizes = documents.select(row_key().alias("row_key"), n_words.alias("n_words"))
     spans = F.coalesce("spans", F.array())
     return sizes.join(find_overlaps(documents, benchmark, rule), "row_key", "left").select(
