@@ -55,7 +55,8 @@ def test_odd_rows_come_back_from_their_sequences(corpus, library_ids):
 def test_a_power_of_two_is_not_padded_and_an_empty_table_has_no_pieces(corpus):
     (sequence,) = assemble_sequences(pack_documents(corpus([(2, None), (1, "")] * 2), TOKENIZER, 1), 0).collect()
     assert (sequence.doc_ids, as_ids(sequence.ids)) == ([1, 1, 2, 2], [1] * 4)
-    assert pack_documents(corpus([]), TOKENIZER, 1).count() == 0
+    no_pieces = pack_documents(corpus([]), TOKENIZER, 1)
+    assert no_pieces.count() == assemble_sequences(no_pieces, 0).count() == 0
 
 
 def test_the_pieces_of_a_long_document_do_not_each_carry_all_of_it(corpus, library_ids):

@@ -127,7 +127,9 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int, sequence_t
 def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_tokens: int = 2048) -> DataFrame:
     """Join the pieces into `sequence_id`, `n_tokens`, `doc_ids` and `ids`.
 
-    `ids` is padded to `sequence_tokens`, unless `n_tokens` is a power of two.
+    `ids` is padded to `sequence_tokens`, unless `n_tokens` is a power of two. The pieces are those of
+    `pack_documents`, so a sequence is bounded however long its documents are. Null and repeated ids are listed as
+    they are, other columns are ignored, and an empty table gives no rows.
     """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     sequences = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), in_order.alias("pieces"))

@@ -14,6 +14,8 @@ from wardline.sources.workspace import materialize, output_folder
 BROADCAST_BYTES = 32 << 20
 # A running total is worked out in runs of 4,096 consecutive positions.
 RUN_BITS = 12
+# Small row groups bound the memory of the tasks that write and read texts.
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": 32 << 20}
 
 
 def shuffle_width(rows: DataFrame) -> int:
@@ -90,5 +92,5 @@ class Lookup:
 def store(rows: DataFrame) -> DataFrame:
     """Compute `rows` into a new table in the shared folder. Unlike a checkpoint, it can be read by column."""
     path = output_folder(rows.sparkSession, None)
-    rows.write.options(compression="zstd", **{"parquet.block.size": 32 << 20}).parquet(path)
+    rows.write.options(**PARQUET_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -19,7 +19,7 @@ from pyspark.sql.types import LongType, StructType
 
 from wardline.llm.components import component_roots
 from wardline.llm.corpus import ascii_lower, bind, keyed, row_key, text_or_empty, window_starts, words
-from wardline.llm.shuffles import shuffle_width, spread_join, with_group_total
+from wardline.llm.shuffles import Lookup, shuffle_width, spread_join, with_group_total
 from wardline.llm.tasks import ship_library
 from wardline.sources.workspace import materialize
 
@@ -112,8 +112,14 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_dist
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """The first document of each of the `near_duplicate_groups`, unchanged, and once even if its row repeats."""
-    firsts = near_duplicate_groups(documents, shingle_words, max_distance).where("is_first").select("row_key")
-    kept = keyed(documents).join(firsts, "row_key", "left_semi")
-    by_other_columns = Window.partitionBy("row_key").orderBy(F.col("document").dropFields("text").cast("string"))
-    return kept.withColumn("copy", F.row_number().over(by_other_columns)).where("copy = 1").select("document.*")
+    """The first document of each of the `near_duplicate_groups`, unchanged, and once even if its row repeats.
+
+    Only the rows that do repeat are grouped, and they combine before they are shuffled.
+    """
+    rows = keyed(documents)
+    counted = near_duplicate_groups(documents, shingle_words, max_distance).groupBy("row_key", "is_first").count()
+    surplus = Lookup(counted.where("NOT is_first OR count > 1").drop("count"))
+    repeated = rows.join(Lookup(surplus.rows.where("is_first")).side, "row_key", "left_semi")
+    least = F.min_by("document", F.col("document").dropFields("text").cast("string"))
+    single = rows.join(surplus.side, "row_key", "left_anti")
+    return single.union(repeated.groupBy("row_key").agg(least)).select("document.*")
