@@ -11,17 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardline.llm.corpus import read_table
 from wardline.llm.decontamination import drop_contaminated
+from wardline.llm.packing import assemble_sequences
 from wardline.llm.quality import filter_by_quality
-from wardline.llm.queries import training_pieces
+from wardline.llm.queries import CONTEXT_TOKENS, PADDING_ID, training_pieces
 from wardline.llm.secret_scan import redact_secrets
-from wardline.llm.shuffles import store
 from wardline.llm.simhash import drop_near_duplicates
+from wardline.llm.stages import run_stages
+from wardline.sources.workspace import output_folder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove each source's boilerplate lines, and the documents that are short, repetitive or depleted.
 
-    Null and empty texts are short. Repeated rows share a verdict, and null sources count as one.
+    The first of a group of near copies keeps its content. Null and empty texts are short.
+    Repeated rows share a verdict, and null sources count as one.
     """
     return filter_by_quality(docs)
 
@@ -67,9 +70,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`. Their tables go to the session's shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+def sequences(spark: SparkSession, pieces: DataFrame, sf_dir: str) -> DataFrame:
+    """Join the packed pieces into the padded sequences that a trainer reads."""
+    return assemble_sequences(pieces, PADDING_ID, CONTEXT_TOKENS)
+
+
+def run(spark: SparkSession, sf_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's `documents`, and return the packed pieces.
+
+    Each stage's table, and finally the padded `sequences`, is saved under its name in `output_dir`, by default a new
+    folder in the session's shared one. Run again on the same folder and inputs, it does only what is unfinished.
+    """
+    steps = [*STAGES, ("sequences", sequences)]
+    return run_stages(spark, sf_dir, ["documents", "benchmark"], steps, output_folder(spark, output_dir))["packing"]
