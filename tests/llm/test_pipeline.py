@@ -4,7 +4,8 @@ import pytest
 
 import corpus_pipeline
 from tests.compare import assert_rows
-from tests.llm.samples import prose
+from tests.interruption import stopped_while_saving
+from tests.llm.samples import near_copy, prose
 from wardline.llm.corpus import read_table
 from wardline.llm.queries import PACKING_TOKENIZER
 from wardline.llm.shuffles import store
@@ -41,6 +42,34 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path, libr
     assert_rows(pieces, [(i, len(library_ids(PACKING_TOKENIZER, text)) + 1) for i, text in [*clean, masked]])
 
 
+def test_a_stopped_run_is_resumed_and_saves_padded_sequences(spark, tmp_path, monkeypatch, library_ids):
+    original = "\n".join(prose(30, f"line {number}") for number in range(12))
+    kept = [(0, original), *((i, prose(60, i)) for i in range(6, 106))]
+    folder = write_corpus(tmp_path, kept + [(i, near_copy(original, 1, i)) for i in range(1, 6)], "an item")
+    names, output, started = list(dict(corpus_pipeline.STAGES)), str(tmp_path / "out"), []
+
+    def noting(name, stage):
+        return name, lambda *arguments: started.append(name) or stage(*arguments)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [noting(*stage) for stage in corpus_pipeline.STAGES])
+    with stopped_while_saving("secret_scans"):
+        corpus_pipeline.run(spark, folder, output_dir=output)
+    for _ in range(2):
+        pieces = corpus_pipeline.run(spark, folder, output_dir=output)
+    assert started == names[:4] + names[3:]
+
+    order = [row.doc_id for row in pieces.where("start = 0").orderBy("sequence_id", "offset").collect()]
+    assert sorted(order) == list(dict(kept))
+    tokens = [token for i in order for token in [*library_ids(PACKING_TOKENIZER, dict(kept)[i]), 1]]
+    saved = b"".join(pq.read_table(f"{output}/sequences").sort_by("sequence_id")["ids"].to_pylist())
+    assert memoryview(saved).cast("I").tolist() == tokens + [0] * (-len(tokens) % 2048)
+
+    write_corpus(tmp_path, kept[:3], "an item")
+    with stopped_while_saving("near_duplicates"):
+        corpus_pipeline.run(spark, folder, output_dir=output)
+    assert started[6:] == names[:2]
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     pieces = corpus_pipeline.run(spark, write_corpus(tmp_path, [], "an item"))
     assert "sequence_id" in pieces.columns and pieces.count() == 0
