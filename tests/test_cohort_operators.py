@@ -135,6 +135,14 @@ def test_each_frailty_stem_counts_once(frame):
     assert sorted(map(tuple, result.collect())) == [("everything", 109, 173.2), ("stroke", 1, 3.7)]
 
 
+def test_a_summary_holds_only_the_rules_that_it_matches(frame):
+    rules = [(f"Z{number:05d}", f"category {number}", 1, 1, None) for number in range(20_000)]
+    profile = HistoryProfile(scores=scores.score_rules(charlson_map=frame(rules, SCHEMAS["charlson_map"])))
+    diagnoses = frame([("a", 1, "a", code) for code in ("Z00007", "Z000071", "I21")], DIAGNOSES)
+    (summary,) = profile.summarize(profile.evidence(diagnoses.drop("concept_code"), diagnoses)).collect()
+    assert len(summary) == 5 and [rule.category for rule in summary.rules] == ["category 7"]
+
+
 @pytest.mark.parametrize("size", [1_500, 5_000])
 def test_score_tables_may_have_thousands_of_categories(spark, tmp_path, size):
     tables = awkward_tables()

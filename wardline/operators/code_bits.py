@@ -1,15 +1,15 @@
 """Which code sets occur in a group of diagnoses, as one bit per set.
 
-Disease flags and scores depend only on which of some hundred code sets a patient has. A few
-integers hold that, and they combine by bitwise or. So the largest table is read once, is reduced
-before its only shuffle, and costs the same per patient however many diagnoses they have.
+Disease flags depend only on which of a few code sets a patient has. An integer or two hold
+that, and they combine by bitwise or. So the largest table is read once, is reduced before its
+only shuffle, and costs the same per patient however many diagnoses they have.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.codes import CodeSet
@@ -39,41 +39,28 @@ def match_patterns(diagnoses: DataFrame, patterns: DataFrame, prefix_lengths: Co
 
 
 class RuleTable:
-    """Code sets that come as a table of `pattern`, `is_prefix` and further columns that say what a match means.
+    """Any number of code sets that come as `rows` of `pattern`, `is_prefix` and the `rule` that a match brings in.
 
-    Rows with the same meaning are one rule, and `rows` numbers the rules from 0 as `rule_no`. Only a summary
-    of the table is collected.
+    Only a summary of the table is collected.
     """
 
-    def __init__(self, patterns: DataFrame):
-        by_meaning = Window.orderBy(*patterns.drop("pattern", "is_prefix").columns)
-        self.rows = patterns.coalesce(1).withColumn("rule_no", F.dense_rank().over(by_meaning) - 1)
-        self.n_words, self.prefix_lengths, self.fingerprint = self.rows.selectExpr(
-            f"coalesce(max(rule_no), 0) div {_BITS_PER_WORD} + 1",
-            "collect_set(length(pattern)) FILTER (WHERE is_prefix)",
-            "string(sum(CAST(xxhash64(*) AS decimal(20))))",
+    def __init__(self, rows: DataFrame):
+        self.rows = rows
+        self.prefix_lengths, self.fingerprint = rows.coalesce(1).selectExpr(
+            "collect_set(length(pattern)) FILTER (WHERE is_prefix)", "string(sum(CAST(xxhash64(*) AS decimal(20))))"
         ).first()
 
 
-def rule_numbers(words: Sequence[str]) -> Column:
-    """The numbers of the rules whose bits are set in `words`."""
-    set_bits = f"filter(sequence(0, {_BITS_PER_WORD - 1}), bit -> getbit(word, bit) = 1)"
-    numbers = f"if(word = 0, array(), transform({set_bits}, bit -> word_no * {_BITS_PER_WORD} + bit))"
-    return F.expr(f"flatten(transform(array({', '.join(words)}), (word, word_no) -> {numbers}))")
-
-
 class CodeBits:
-    """A layout in the bigint columns `words`: first the code sets, and then in `rule_words` a table's rules."""
+    """A layout of code sets in the bigint columns `words`."""
 
-    def __init__(self, code_sets: Iterable[CodeSet], rules: RuleTable | None = None):
-        self.code_sets, self._rules = tuple(dict.fromkeys(code_sets)), rules
+    def __init__(self, code_sets: Iterable[CodeSet]):
+        self.code_sets = tuple(dict.fromkeys(code_sets))
         self._places = {code_set: place for place, code_set in enumerate(self.code_sets)}
-        self._set_words = -(-len(self.code_sets) // _BITS_PER_WORD)
-        self.words = [f"code_bits_{word}" for word in range(max(self._set_words + (rules.n_words if rules else 0), 1))]
-        self.rule_words = self.words[self._set_words :]
+        self.words = [f"code_bits_{word}" for word in range(max(-(-len(self.code_sets) // _BITS_PER_WORD), 1))]
 
-    def encode(self, diagnoses: DataFrame) -> DataFrame:
-        """Replace `concept_code` by the words of each pattern it matches. Other codes give no row."""
+    def encode(self, diagnoses: DataFrame, rules: RuleTable | None = None) -> DataFrame:
+        """Replace `concept_code` by the words or the `rule` of each pattern it matches. Other codes give no row."""
         listed = [
             (pattern, is_prefix, place)
             for code_set, place in self._places.items()
@@ -82,10 +69,9 @@ class CodeBits:
         ]
         patterns = literal_frame(diagnoses.sparkSession, listed, "pattern string, is_prefix boolean, place int")
         prefix_lengths = {len(pattern) for pattern, is_prefix, _ in listed if is_prefix}
-        if self._rules:
-            place = F.col("rule_no") + self._set_words * _BITS_PER_WORD
-            patterns = patterns.union(self._rules.rows.select("pattern", "is_prefix", place))
-            prefix_lengths.update(self._rules.prefix_lengths)
+        if rules:
+            patterns = patterns.unionByName(rules.rows, allowMissingColumns=True)
+            prefix_lengths.update(rules.prefix_lengths)
         bit = f"shiftleft(1L, place % {_BITS_PER_WORD})"
         words = [f"if(place div {_BITS_PER_WORD} = {no}, {bit}, 0L) AS {word}" for no, word in enumerate(self.words)]
         return match_patterns(diagnoses, patterns, prefix_lengths).selectExpr("*", *words).drop("concept_code", "place")

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from wardline.functions.codes import CodeSet
 from wardline.operators.code_bits import CodeBits, RuleTable
 from wardline.operators.hospitalizations import HOSPITALIZATION_KEY, collapse, is_history, is_inclusion, pick_index
-from wardline.operators.joins import attach
-from wardline.operators.scores import with_scores
+from wardline.operators.scores import score_columns
 
 
 class Measure(Protocol):
@@ -28,32 +27,33 @@ class Measure(Protocol):
 class HistoryProfile:
     """Computes several measures together, and with the `score_rules` given as `scores` those too.
 
-    `summarize(evidence(...))` gives one fixed-width row per hospitalisation. Such rows can be saved
+    `summarize(evidence(...))` gives one small row per hospitalisation. Such rows can be saved
     and later summarised again with newer evidence, which is how refreshes and streams work.
     """
 
     def __init__(self, *measures: Measure, scores: RuleTable | None = None):
         self.measures, self._scores = measures, scores
-        self.bits = CodeBits((code_set for measure in measures for code_set in measure.code_sets), scores)
+        self.bits = CodeBits(code_set for measure in measures for code_set in measure.code_sets)
 
     def evidence(self, stays: DataFrame, diagnoses: DataFrame) -> DataFrame:
         """Stays and relevant diagnoses as one table, so that grouping brings them together without a join."""
         linked = diagnoses.where(F.col("hosp_id").isNotNull())
-        return stays.unionByName(self.bits.encode(linked), allowMissingColumns=True)
+        return stays.unionByName(self._encode(linked), allowMissingColumns=True)
 
     def summarize(self, evidence: DataFrame, *extra: Column) -> DataFrame:
         """One row per hospitalisation, with any `extra` aggregates. If only its diagnoses are known, flags are null."""
-        return collapse(evidence, *self.bits.merged(), *extra)
+        return collapse(self._rule_by_rule(evidence), *self._merged(), *extra)
 
     def cohort(self, summary: DataFrame) -> DataFrame:
         """Each included patient's index hospitalisation, with the measures of their history."""
-        relevant = summary.where(is_inclusion() | (is_history() & self.bits.any_set()))
-        return self._decode(pick_index(relevant, *self.bits.merged(where=is_history())))
+        matters = self.bits.any_set() | (F.size("rules") > 0 if self._scores else False)
+        relevant = summary.where(is_inclusion() | (is_history() & matters))
+        return self._decode(pick_index(self._rule_by_rule(relevant), *self._merged(where=is_history())))
 
     def per_hospitalization(self, hospitalizations: DataFrame, diagnoses: DataFrame) -> DataFrame:
         """The given hospitalisations, each with the measures of its own diagnoses."""
-        found = self.bits.encode(diagnoses).groupBy(*HOSPITALIZATION_KEY).agg(*self.bits.merged())
-        return self._decode(attach(hospitalizations, found, HOSPITALIZATION_KEY))
+        found = self._rule_by_rule(self._encode(diagnoses)).groupBy(*HOSPITALIZATION_KEY).agg(*self._merged())
+        return self._decode(hospitalizations.join(found, HOSPITALIZATION_KEY, "left").fillna(0, self.bits.words))
 
     def digest(self) -> str:
         """A hash that changes whenever the meaning of a summary's bits, or of a measure's columns, does."""
@@ -61,8 +61,19 @@ class HistoryProfile:
         meaning = self.bits.code_sets, columns, self._scores and self._scores.fingerprint
         return hashlib.sha256(repr(meaning).encode()).hexdigest()
 
+    def _encode(self, diagnoses: DataFrame) -> DataFrame:
+        found = self.bits.encode(diagnoses, self._scores)
+        return found.withColumn("rules", F.array("rule")).drop("rule") if self._scores else found
+
+    def _rule_by_rule(self, rows: DataFrame) -> DataFrame:
+        """Rules are united one by one, so that no group ever holds more than its distinct ones."""
+        return rows.withColumn("rule", F.explode_outer("rules")) if self._scores else rows
+
+    def _merged(self, where: Column | None = None) -> list[Column]:
+        rules = F.collect_set(F.col("rule") if where is None else F.when(where, F.col("rule"))).alias("rules")
+        return self.bits.merged(where) + ([rules] if self._scores else [])
+
     def _decode(self, rows: DataFrame) -> DataFrame:
-        if self._scores:
-            rows = with_scores(rows, self._scores, self.bits.rule_words)
-        columns = {name: F.expr(sql) for measure in self.measures for name, sql in measure.columns(self.bits).items()}
-        return rows.withColumns(columns).drop(*self.bits.words)
+        columns = {name: sql for measure in self.measures for name, sql in measure.columns(self.bits).items()}
+        columns |= score_columns() if self._scores else {}
+        return rows.withColumns({name: F.expr(sql) for name, sql in columns.items()}).drop(*self.bits.words, "rules")

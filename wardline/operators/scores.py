@@ -1,34 +1,25 @@
 """The Charlson comorbidity index and the hospital frailty risk score (HFRS).
 
-The score tables stay tables, whatever their size. Each of their rules gets a bit beside those of the diseases,
-so one pass over the diagnoses serves flags and scores alike. A patient's bits are then joined back to the rules.
+The score tables stay tables, whatever their size, and are matched in the same pass over the diagnoses as the
+diseases. A row carries only the set of rules that it has matched, so rules that nobody matches cost nothing, and
+a patient's totals are worked out within their row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.operators.code_bits import RuleTable, rule_numbers
+from wardline.operators.code_bits import RuleTable
 from wardline.operators.diagnoses import STEM_LENGTH
-from wardline.operators.joins import lookup_join
 
 # Each of these ages adds one point to the Charlson index.
 AGE_POINT_LIMITS = (50, 60, 70, 80)
 # The frailty scores from the first through the second of these mean an intermediate risk (Gilbert 2018).
 INTERMEDIATE_FRAILTY = (5, 15)
 
-_TOTALS = {
-    "categories": "int(count_if(NOT is_frailty AND NOT cancelled))",
-    "charlson_score": "int(sum(if(NOT is_frailty AND NOT cancelled, weight, 0)))",
-    "charlson_alt_score": "int(sum(if(NOT is_frailty AND NOT cancelled, alt_weight, 0)))",
-    "stems": "int(count_if(is_frailty))",
-    "hfrs_score": "sum(if(is_frailty, weight, 0)) / 10D",
-}
-
 
 def age_points(age: Column) -> Column:
     """The points that age adds to the Charlson index; null for an unknown age."""
@@ -52,23 +43,34 @@ def score_rules(charlson_map: DataFrame | None = None, frailty_map: DataFrame |
     tables = [table.selectExpr(*columns).toDF(*names) for table, columns in forms if table is not None]
     if not tables:
         return None
-    return RuleTable(reduce(DataFrame.union, tables).where(f"NOT is_frailty OR length(pattern) <= {STEM_LENGTH}"))
+    rows = reduce(DataFrame.union, tables).where(f"NOT is_frailty OR length(pattern) <= {STEM_LENGTH}")
+    return RuleTable(rows.select("pattern", "is_prefix", F.struct(*names[2:]).alias("rule")))
+
 
+def _counting_weights(is_frailty: bool, weight: str) -> str:
+    """Sorted, the last claim on a category is one that cancels it, or else that of its greatest weight."""
+    own = f"named_struct('category', rule.category, 'cancelled', false, 'weight', rule.{weight})"
+    cancelling = "named_struct('category', rule.cancels, 'cancelled', true, 'weight', 0)"
+    of_rule = f"rule -> if(rule.is_frailty = {is_frailty}, array({own}, {cancelling}), array())"
+    claims = f"sort_array(flatten(transform(nvl(rules, array()), {of_rule})))"
+    counts = "(claim, place) -> NOT claim.cancelled AND NOT claim.category <=> get(claims, place + 1).category"
+    return f"transform(array({claims}), claims -> filter(claims, {counts}))[0].weight"
 
-def with_scores(rows: DataFrame, rules: RuleTable, words: Sequence[str]) -> DataFrame:
-    """Replace the `words` that hold the bits of `score_rules` by the scores. The other columns identify a row.
 
-    A category counts once, at its greatest matching weight, unless a matching rule cancels it. Rows that are
-    already partitioned by one of their columns are not shuffled again.
+def score_columns() -> dict[str, str]:
+    """SQL for the scores of a row whose array `rules` holds the `score_rules` that it matches.
+
+    A category counts once, at its greatest matching weight, unless a matching rule cancels it.
     """
-    own = [name for name in rows.columns if name not in words]
-    claim = "stack(2, category, false, cancels, true) AS (category, cancelled)"
-    claims = rules.rows.selectExpr("rule_no", "is_frailty", "weight", "alt_weight", claim).dropna(subset="category")
-    hits = rows.select(*own, F.explode_outer(rule_numbers(words)).alias("rule_no"))
-    return (
-        lookup_join(hits, claims.distinct(), ["rule_no"], "left")
-        .groupBy(*own, "is_frailty", "category")
-        .agg(*(F.max(name).alias(name) for name in ("weight", "alt_weight", "cancelled")))
-        .groupBy(*own)
-        .agg(*(F.expr(total).alias(name) for name, total in _TOTALS.items()))
-    )
+
+    def total(weights: str) -> str:
+        return f"aggregate({weights}, 0, (points, weight) -> points + nvl(weight, 0))"
+
+    charlson, frailty = _counting_weights(False, "weight"), _counting_weights(True, "weight")
+    return {
+        "categories": f"size({charlson})",
+        "charlson_score": total(charlson),
+        "charlson_alt_score": total(_counting_weights(False, "alt_weight")),
+        "stems": f"size({frailty})",
+        "hfrs_score": f"{total(frailty)} / 10D",
+    }
