@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.sources.workspace import materialize, side_by_side, task_count
+from wardline.sources.workspace import materialize, task_count
 
 # Fewer cells than this are not worth a task of their own.
 CELLS_PER_TASK = 100_000
@@ -45,18 +46,18 @@ def count_cells(rows: DataFrame, terms: Terms, keys: Sequence[Column | str] = ()
     )
 
 
-def _summarize(cells: DataFrame, size: int, intercept: bool) -> DataFrame:
-    centres = [f"sum(patients * {x}) / sum(patients)" for x in value_columns(size)]
-    spreads = [f"max({x}) - min({x})" for x in value_columns(size)]
+def _census(cells: DataFrame, keys: Sequence[str], size: int, intercept: bool) -> DataFrame:
+    """Per model: its cells, those of its most crowded key, its size, and the centre and spread of each term."""
+    values, counts = value_columns(size), ["sum(patients) AS patients", "sum(events) AS events"]
+    parts = {"sum": "sum(patients * {})", "min": "min({})", "max": "max({})"}
+    moments = [f"{part.format(x)} AS {name}_{x}" for x in values for name, part in parts.items()]
+    per_key = cells.groupBy(*keys).agg(*map(F.expr, ["count(*) AS cells", *counts, *moments]))
+    centres = [f"sum(sum_{x}) / sum(patients)" for x in values]
+    spreads = [f"max(max_{x}) - min(min_{x})" for x in values]
     if intercept:
         centres[0], spreads[0] = "0D", "1D"
-    return cells.groupBy("model").agg(
-        F.count("*").alias("cells"),
-        F.sum("patients").alias("patients"),
-        F.sum("events").alias("events"),
-        F.expr(f"array({', '.join(centres)})").alias("centre"),
-        F.expr(f"array({', '.join(spreads)})").alias("spread"),
-    )
+    terms = [f"array({', '.join(centres)}) AS centre", f"array({', '.join(spreads)}) AS spread"]
+    return per_key.groupBy("model").agg(*map(F.expr, ["sum(cells) AS cells", "max(cells) AS largest", *counts, *terms]))
 
 
 def _rounded(means: Sequence[float], spreads: Sequence[float]) -> np.ndarray:
@@ -79,16 +80,24 @@ class Design:
         self.populations = [Population(0, 0, np.zeros(len(terms)), np.zeros(len(terms)))] * models
         values = value_columns(len(terms))
         keys = [name for name in stored.columns if name not in (*values, "patients", "events")]
-        largest_key = stored.groupBy(*keys).count().selectExpr("coalesce(max(count), 0)")
-        census = {"summaries": _summarize(stored, len(terms), intercept).collect, "largest": largest_key.first}
-        summaries, (largest,) = side_by_side(cells.sparkSession, census).values()
-        for model, _, patients, events, centre, spread in summaries:
+        summaries = _census(stored, keys, len(terms), intercept).collect()
+        for model, _, _, patients, events, centre, spread in summaries:
             self.populations[model] = Population(patients, events, _rounded(centre, spread), np.array(spread))
+        largest = max((summary.largest for summary in summaries), default=0)
         self.tasks = task_count(cells.sparkSession, sum(summary.cells for summary in summaries), CELLS_PER_TASK)
         # A key's cells stay together, so a task's sums are few, unless a key is crowded: then term values split them.
         part = F.pmod(F.xxhash64(*values), F.lit(1 + PARTS_PER_TASK * largest // CELLS_PER_TASK))
         # The cells' own values decide their task and order, which makes the estimates repeat to the last digit.
-        self.cells = materialize(stored.repartition(self.tasks, *keys, part).sortWithinPartitions(*stored.columns))
+        self.cells = stored.repartition(self.tasks, *keys, part).sortWithinPartitions(*stored.columns)
+
+    @contextmanager
+    def cached(self) -> Iterator[None]:
+        """Keep the cells on the executors between passes. Those of a lost executor come from the checkpoint again."""
+        self.cells.persist()
+        try:
+            yield
+        finally:
+            self.cells.unpersist()
 
     def parameters(self, points: Mapping[int, np.ndarray]) -> tuple[DataFrame, np.ndarray, np.ndarray]:
         """The cells of the models in `points`, and every model's term means and coefficients as matrix rows."""

@@ -102,14 +102,15 @@ def maximize(
     climbs = [climb(np.zeros(size) if start is None else start, population) for population in design.populations]
     estimates = [Estimate(failure=f"the fit has not settled after {MAX_PASSES} passes")] * len(climbs)
     likelihoods = dict.fromkeys(range(len(climbs)))
-    for _ in range(MAX_PASSES):
-        points = {}
-        for model, likelihood in likelihoods.items():
-            try:
-                points[model] = climbs[model].send(likelihood)
-            except StopIteration as finished:
-                estimates[model] = finished.value
-        if not points:
-            break
-        likelihoods = add_up(evaluate(design, points), size)
+    with design.cached():
+        for _ in range(MAX_PASSES):
+            points = {}
+            for model, likelihood in likelihoods.items():
+                try:
+                    points[model] = climbs[model].send(likelihood)
+                except StopIteration as finished:
+                    estimates[model] = finished.value
+            if not points:
+                break
+            likelihoods = add_up(evaluate(design, points), size)
     return estimates

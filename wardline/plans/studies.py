@@ -23,7 +23,7 @@ from wardline.presets.diseases import CV_LABELS
 from wardline.presets.drugs import OMT_LEVELS
 from wardline.presets.wards import ICU_LABELS
 from wardline.sources.results import ResultTable, save_all, supporting_folder
-from wardline.sources.workspace import materialize
+from wardline.sources.workspace import materialize, side_by_side
 from wardline.survival import contingency, curves, logrank
 
 # The study populations, each with the values that a patient must have.
@@ -77,13 +77,14 @@ class Comparison(ABC):
         tables = {
             "suspect_followup": suspects(counted),
             "at_risk": curves.numbers_at_risk(events, [self.group], self.tick_days),
-            **self._tests(events),
         }
         if self.with_overall_tables:
             pooled = curves.pool(events)
             tables["overall_curve"] = curves.curve_with_interval(pooled)
             tables["life_table"] = curves.monthly_life_table(pooled)
-        saved = save_all(tables, supporting_folder(spark, output_dir, self.name))
+        folder = supporting_folder(spark, output_dir, self.name)
+        steps = {"tests": lambda: save_all(self._tests(events), folder), "tables": lambda: save_all(tables, folder)}
+        saved = side_by_side(spark, steps)["tests"]
         return self._with_tests(curves.curve_with_interval(events, [self.group]), saved)
 
     @abstractmethod
