@@ -80,7 +80,8 @@ def test_odd_rows(frame):
 
 
 def test_conversations_of_thousands_of_turns(spark):
-    rows = spark.range(20_000).selectExpr("id % 2 conv_id", "id turn", "'' role", "if(id < 18000, 'x', string(id)) text")
+    text = "if(id < 18000, 'x', string(id)) AS text"
+    rows = spark.range(20_000).selectExpr("id % 2 AS conv_id", "id AS turn", "'user' AS role", text)
     shared = [(0, depth, 0, 2, 1 + (depth == 9_000), 2, 9_001 - depth) for depth in range(1, 9_001)]
     tails = [(c, d, c * (d > 9_001), 1, int(d < 10_000), 1, 0) for c in (0, 1) for d in range(9_001, 10_001)]
     assert_rows(nodes_of(rows).select(*NUMBERS), [(0, 0, None, 2, 1, 2, 9_000), *shared, *tails])
