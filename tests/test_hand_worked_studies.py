@@ -105,7 +105,7 @@ def test_therapy_coverage(run):
     # Beta-blocker on the days 0 to 14, ACE inhibitor on 9 to 19, and aldosterone antagonist on day 10 alone.
     spans = [("C07AB07", 20191201, 20200110), ("C07AB02", 20200105, 20200115), ("C09AA05", 20200110, 20201231)]
     spans += [("C03DA01", 20200111, 20200101), ("C03CA01", 20200231, 20200301)]
-    mentions = [{"patient_id": "A", "code_atc": code, "ent_start": first, "ent_end": last} for code, first, last in spans]
+    mentions = [dict(zip(("code_atc", "ent_start", "ent_end"), span), patient_id="A") for span in spans]
     visits = stays(("A", 0, 1, 1, "ward"), ("B", 0, 1, 1, "ward"), ("C", 0, 1, 1, "ward"))
     coverage = run("therapy_coverage", {"stay": visits, "patient": deaths(A=20, C=0), "traitement": mentions})
     assert_rows(coverage, [("A", 20, 15, 11, 0, 1, 0, 1, 27 / 20), ("B", 365, 0, 0, 0, 0, 0, 0, 0.0)])

@@ -62,7 +62,8 @@ def test_upserts_and_removals(open_table, rows, tmp_path, configure):
     expected = {1: "a", 2: "b", 3: "c"}
     table = open_table().replace(rows(expected), {"kept": True})
     configure("spark.sql.shuffle.partitions", "3")
-    for changes in ({1: "x", 4: None}, {1: "gone", 2: "gone"}, {1: "back"}, {}, dict.fromkeys(range(9), "gone"), {7: "z"}):
+    all_gone = dict.fromkeys(range(9), "gone")
+    for changes in ({1: "x", 4: None}, {1: "gone", 2: "gone"}, {1: "back"}, {}, all_gone, {7: "z"}):
         table.upsert(rows(changes).where("NOT value <=> 'gone'"), rows(changes).where("value = 'gone'"))
         expected = {key: value for key, value in (expected | changes).items() if value != "gone"}
         assert_plainly_read(tmp_path, expected)

@@ -28,7 +28,7 @@ def assert_finest_anonymous_groups(record: pd.DataFrame, k: int) -> None:
             assert any(one[low + 1] < other[low] or other[low + 1] < one[low] for low in (0, 2))
 
 
-@pytest.mark.parametrize(("tables", "k"), [("medium_dir", 10), ("small_dir", 10), ("awkward_dir", 2), ("empty_dir", 10)])
+@pytest.mark.parametrize(("tables", "k"), [("medium_dir", 10), ("small_dir", 10), ("awkward_dir", 2), ("empty_dir", 2)])
 def test_the_release_is_the_complete_cases_in_the_finest_groups(spark, request, tmp_path, tables, k):
     folder = request.getfixturevalue(tables)
     record = k_anonymous_release(spark, folder, output_dir=str(tmp_path), k=k).toPandas()

@@ -38,7 +38,8 @@ def k_anonymous_release(
     # Sorted by their own values, the rows keep no trace of the order of the ids.
     release = grouped.where("released").select(*shared).orderBy(*shared)
     withheld = grouped.selectExpr("count(*) AS patients", "count_if(NOT released) AS withheld")
-    saved = save_all({"release": release, "withheld": withheld}, supporting_folder(spark, folder, "k_anonymous_release"))
+    tables = {"release": release, "withheld": withheld}
+    saved = save_all(tables, supporting_folder(spark, folder, "k_anonymous_release"))
     require_anonymity(saved["release"].read(), [*STRATA, *bounds], k)
     log.info("of %d patients, %d are withheld", *saved["withheld"].read().first())
     record = grouped.select("patient_id", *STRATA, *COARSENED, "released", *bounds, "group_size")

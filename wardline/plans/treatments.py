@@ -44,7 +44,7 @@ def therapy_coverage(spark: SparkSession, data_dir: str, *, patient_table: str |
 
 
 def recover_drug_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each drug mention with its own ATC code or else that of its name, and its patient's OMT score before and after."""
+    """Each drug mention with its own ATC code or else its name's, and its patient's OMT score before and after."""
     mentions = resolve_codes(Warehouse(spark, data_dir)["traitement"])
 
     def score(code: str, name: str) -> DataFrame:

@@ -31,7 +31,8 @@ def patient_upsert(spark: SparkSession, data_dir: str, *, output_dir: str | None
     can serve as an input; it starts out as `patient`, and a delivery rewrites only the buckets that it changes.
     """
     tables, folder = Warehouse(spark, data_dir).check("patient", "patient_update"), output_folder(spark, output_dir)
-    patients, versions = (KeyedTable(spark, f"{folder}/{name}", ["patient_id"]) for name in ("patient", "patient_state"))
+    patients = KeyedTable(spark, f"{folder}/patient", ["patient_id"])
+    versions = KeyedTable(spark, f"{folder}/patient_state", ["patient_id"])
     if patients.is_new():
         patients.replace(tables["patient"].selectExpr("*", "bigint(NULL) AS update_id", "'unchanged' AS merge_action"))
     delivered = accumulate(versions, tables["patient_update"], latest_versions)

@@ -14,8 +14,9 @@ class StoragePath:
 
     def __init__(self, spark: SparkSession, path: str):
         self._make_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._path = self._make_path(path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        given = self._make_path(path)
+        self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._files.makeQualified(given)
 
     def __truediv__(self, relative: str) -> StoragePath:
         joined = copy.copy(self)
@@ -24,7 +25,7 @@ class StoragePath:
 
     def qualified(self) -> str:
         """The absolute path with its scheme, which means the same on every machine."""
-        return self._files.makeQualified(self._path).toString()
+        return self._path.toString()
 
     def exists(self) -> bool:
         return self._files.exists(self._path)

@@ -37,7 +37,7 @@ class ResultTable:
         self._folder = StoragePath(spark, path)
         self._name = self._folder.qualified().rpartition("/")[2]
         self._claim, self._staged = self._beside("wardline"), self._beside("staged")
-        # The names in the folder that this writer has made, as long as its last write is the table's last.
+        # The names in the folder that this writer has made, as long as the table is just as its last write left it.
         self._made, self._last_write = set(), None
 
     def is_claimed(self) -> bool:
@@ -102,7 +102,7 @@ class ResultTable:
 
     def _swap(self, record: dict, is_own: bool) -> None:
         """Moves that were made before a stop are skipped. If one fails, the last result is put back."""
-        if _receipt_in(self._folder).get("write") != self._last_write:
+        if (self._record() or {}).get("write") != self._last_write:
             self._made = set()
         shelf = self._folder / f"../_replaced/{self._name}-{uuid.uuid4().hex}"
         scrap = self._beside(f"superseded-{uuid.uuid4().hex}")
