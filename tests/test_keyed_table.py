@@ -78,6 +78,13 @@ def test_one_key_reads_and_rewrites_one_bucket(open_table, rows, tmp_path):
     assert len(files(tmp_path / "table") - before) == len(files(tmp_path / "_replaced")) == 1
 
 
+def test_the_rows_of_one_first_key_are_spread_over_all_buckets(spark, tmp_path):
+    visits = spark.range(800).selectExpr("'catch-all' AS patient_id", "id")
+    table = KeyedTable(spark, str(tmp_path / "visits"), visits.columns).replace(visits)
+    assert max(pq.read_metadata(file).num_rows for file in tmp_path.glob("visits/part-*")) < 150
+    assert table.read_around(visits.select("patient_id")).count() == 800
+
+
 def test_a_writer_discards_only_what_it_wrote_itself(open_table, rows, tmp_path):
     open_table().replace(rows(START))
     table, of_other_runs = open_table(), files(tmp_path)

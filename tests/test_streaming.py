@@ -1,5 +1,7 @@
 """Every stream ends with the rows of its batch job."""
 
+from datetime import datetime
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -74,3 +76,28 @@ def test_unit_codes_may_be_integers(spark, ten_patients_dir, tmp_path, configure
     as_integers = stays["unit_code"].cast(pa.int64())
     pq.write_table(stays.drop_columns("unit_code").append_column("unit_code", as_integers), file)
     assert_matches_sql(JOBS[name](spark, folder), statement(STREAMS[name][1]), ten_patients_dir)
+
+
+def test_the_live_patient_table_follows_late_rows_of_every_feed(spark, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", "2")
+    folder, output = write_tables(tmp_path / "in", ten_patients() | {"patient_update": []}), str(tmp_path / "out")
+    columns = "patient_id", "hosp_id", "heart_failure", "charlson_score", "beta_blocker", "death_flag"
+    before = set(JOBS["stream_patient_table"](spark, folder, output_dir=output).select(*columns).collect())
+    late = {
+        "stay": [
+            {"patient_id": "P003", "centre": "nantes", "hosp_id": 3001, "inclusion_flag": 1},
+            {"patient_id": "P007", "centre": "nantes", "hosp_id": 7001, "inclusion_flag": 2},
+        ],
+        "traitement": [{"patient_id": "P008", "code_atc": "C07AB07"}],
+        "patient_update": [{"update_id": 1, "extracted_at": datetime(2025, 1, 1), "patient_id": "P008"}],
+    }
+    write_tables(tmp_path / "in", late, part=1)
+    after = set(JOBS["stream_patient_table"](spark, folder, output_dir=output).select(*columns).collect())
+    assert {row.patient_id for row in before - after} == {"P003", "P007", "P008"}
+    moved, revived = sorted(after - before)
+    assert (moved[:4], revived[4:]) == (("P003", 3001, 0, 0), (1, 0))
+    assert spark.read.parquet(f"{output}/stream_patient_table_tables/patient_comorbidities").count() == 9
+
+    write_tables(tmp_path / "in", {"frailty_map": []})
+    with pytest.raises(ValueError, match="code sets and weights"):
+        JOBS["stream_patient_table"](spark, folder, output_dir=output)

@@ -39,13 +39,14 @@ def revise(
 
     If nothing has been saved yet, everyone is worked out.
     """
-    concerned = KeySet(patients.select("patient_id"))
+    ids = patients.select("patient_id")
+    concerned = KeySet(ids)
 
     def whole_rows(rows: DataFrame, name: str) -> DataFrame:
         return rows.select("patient_id", F.struct("*").alias(name))
 
     def their_rows(table: KeyedTable | DataFrame) -> DataFrame:
-        return concerned.pick(table.read_around(patients) if isinstance(table, KeyedTable) else table)
+        return concerned.pick(table.read_around(ids) if isinstance(table, KeyedTable) else table)
 
     if saved.is_new():
         everyone = build(*(table.read() if isinstance(table, KeyedTable) else table for table in inputs))

@@ -24,8 +24,9 @@ def _files(folder: StoragePath) -> dict[str, int]:
 
 
 class KeyedTable(ResultTable):
-    """The writer's view of a result with unique non-null `keys`, of which the first decides a row's bucket.
+    """The writer's view of a result with unique non-null `keys`.
 
+    All keys together decide a row's bucket, so even a catch-all patient's hospitalisations are spread evenly.
     A table keeps the number of buckets that `state_partitions` gave when it was last replaced.
     """
 
@@ -44,7 +45,9 @@ class KeyedTable(ResultTable):
         return self._replace(self._writer(rows, buckets), rows.schema, note, buckets=buckets)
 
     def read_around(self, rows: DataFrame) -> DataFrame:
-        """The saved rows of just the buckets in which the keys of `rows` lie."""
+        """The saved rows of just the buckets in which the keys of `rows` lie; of all, if they lack a key column."""
+        if not set(self.keys) <= set(rows.columns):
+            return self.read()
         return self._read_files(self._files_of(self._buckets_of(rows)))
 
     def upsert(self, rows: DataFrame, removed: DataFrame | None = None, note: Mapping | None = None) -> KeyedTable:
@@ -68,7 +71,7 @@ class KeyedTable(ResultTable):
         return self
 
     def _bucket(self, buckets: int) -> Column:
-        return F.pmod(F.xxhash64(self.keys[0]), F.lit(buckets)).cast("int")
+        return F.pmod(F.xxhash64(*self.keys), F.lit(buckets)).cast("int")
 
     def _buckets_of(self, rows: DataFrame) -> set[int]:
         return set(rows.select(F.collect_set(self._bucket(self._required_record()["buckets"]))).first()[0])
