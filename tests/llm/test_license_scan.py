@@ -4,13 +4,14 @@ import re
 import pytest
 
 from tests.compare import assert_rows
-from tests.llm.samples import bare_words, huge_prose, odd_rows, plan_of, prose, table_rows
+from tests.llm.samples import bare_words, huge_prose, near_copy, odd_rows, plan_of, prose, table_rows
 from wardline.llm import queries
 from wardline.llm.license_notices import KEY_PHRASES, NOTICES
 from wardline.llm.license_scan import match_templates, scan_licenses
 from wardline.llm.shuffles import BROADCAST_BYTES
 
 TEMPLATES = "label string, text string"
+MATCH = ("row_key.doc_id", "start", "end", "template.label", "containment", "quotes")
 
 
 def quotes(words, phrase, places):
@@ -42,8 +43,7 @@ def test_the_filters_lose_no_match(corpus, frame, containment, broadcast_bytes):
     odd_templates = [templates[3], (None, "w1"), ("no text", None), ("no words", "?!")]
     listed = frame(templates + odd_templates, TEMPLATES)
     found = match_templates(corpus(rows + rows[:3]), listed, containment, broadcast_bytes)
-    found = found.select("row_key.doc_id", "start", "end", "template.label", "containment", "quotes")
-    assert_rows(found, every_block_against_every_template(rows, templates, containment))
+    assert_rows(found.select(*MATCH), every_block_against_every_template(rows, templates, containment))
 
 
 def test_notices_are_found_reworded_and_told_from_their_relatives(corpus, frame):
@@ -62,6 +62,15 @@ def test_notices_are_found_reworded_and_told_from_their_relatives(corpus, frame)
     assert [row.score for row in scanned] == pytest.approx([13 / 15, 1, 1, 1, 1, 1, 0])
 
 
+def test_a_whole_licence_text_may_be_the_template(corpus, frame):
+    terms = prose(5_000, "terms")
+    texts = [terms, near_copy(terms, 400, 1), near_copy(terms, 2_500, 2), prose(20_000, 3), "short"]
+    rows = [(i, f"{prose(3_000 * i, i)} {text}") for i, text in enumerate(texts)]
+    found = match_templates(corpus(rows), frame([("long", terms)], TEMPLATES)).select(*MATCH).collect()
+    assert_rows(found, every_block_against_every_template(rows, [("long", terms)], 0.8))
+    assert {row.doc_id for row in found} == {0, 1}
+
+
 def test_odd_rows(corpus, frame):
     huge = (1, f"cc by nc {huge_prose()} " + "CC-BY-NC " * 5_000)
     rows = [*odd_rows(), huge, (None, "cc by nc"), (2, "cc by nc"), (2, "cc by nc"), (2, "nc by cc")]

@@ -12,17 +12,16 @@ of its length lies whole in one of them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardline.llm.corpus import BARE_WORD, bare_words, row_key, share_of, text_or_empty
+from wardline.llm.corpus import bare_words, row_key, share_of, wide_hash
 from wardline.llm.shuffles import BROADCAST_BYTES, Lookup
+from wardline.sources.workspace import materialize
 
 CONTAINMENT = 0.8
 SHORTEST_STRIDE = 8
 
-_BLOCK = ("row_key", "stride", "start", "block_words")
-
 
 def _token_frequencies(documents: DataFrame, templates: DataFrame, broadcast_bytes: int) -> Lookup:
     """How often the corpus has each word of any template. Other words add to no overlap, so they need no rank."""
@@ -35,45 +34,102 @@ def _token_frequencies(documents: DataFrame, templates: DataFrame, broadcast_byt
     return Lookup(counts.fillna(0), broadcast_bytes)
 
 
-def _with_ordered_set(rows: DataFrame, words: str, name: str, frequencies: Lookup) -> DataFrame:
-    """The distinct rows, with those of their `words` that have a frequency as a set, the rarest first."""
-    tokens = rows.withColumn("token", F.explode(words))
-    ranked = frequencies.join(tokens, "token", F.struct(*rows.columns))
-    return ranked.groupBy(*rows.columns).agg(F.sort_array(F.collect_set(F.struct("count", "token"))).token.alias(name))
+def _template_sets(templates: DataFrame, containment: float) -> DataFrame:
+    """Each distinct template with its id, its words as `phrase`, their number as a set, and how many are `needed`."""
+    worded = templates.distinct().select(
+        wide_hash("label", "text").alias("template_id"), F.struct("*").alias("template"), bare_words().alias("phrase")
+    )
+    size = F.size(F.array_distinct("phrase"))
+    stride = F.expr(f"greatest({SHORTEST_STRIDE}, shiftleft(1, length(bin(size(phrase) - 1))))")
+    needed = F.greatest(share_of(size, containment), F.lit(1))
+    return worded.withColumns({"template_size": size, "stride": stride, "needed": needed})
 
 
-def _template_sets(templates: DataFrame, frequencies: Lookup, containment: float) -> DataFrame:
-    worded = templates.select(F.struct("label", "text").alias("template"), bare_words().alias("phrase"))
-    stride = F.expr(f"greatest({SHORTEST_STRIDE}, shiftleft(1, length(bin(size(phrase) - 1))))")
-    sets = _with_ordered_set(worded, "phrase", "wanted", frequencies)
-    return sets.withColumns({"stride": stride, "needed": F.greatest(share_of(F.size("wanted"), containment), F.lit(1))})
-
-
-def _blocks(documents: DataFrame, prefixes: Lookup) -> DataFrame:
-    """The blocks that have a word of a prefix of their stride; all blocks, if the prefixes cannot be broadcast."""
-    texts, stride = documents.select(row_key().alias("row_key"), bare_words().alias("words")), F.col("stride")
-    if prefixes.is_small:
-        spots = texts.select("*", F.posexplode_outer("words").alias("position", "token"))
-        spots = spots.join(F.broadcast(prefixes.rows.select("probe.*").distinct()), "token")
-        own = F.col("position") - F.col("position") % stride
-        starts = spots.withColumn("start", F.explode(F.array(F.greatest(own - stride, F.lit(0)), own)))
-    else:
-        (strides,) = prefixes.rows.select(F.collect_set("probe.stride")).first()
-        strided = texts.withColumn("stride", F.explode(F.lit(strides).cast("array<int>")))
-        starts = strided.withColumn("start", F.explode(F.sequence(F.lit(0), F.size("words"), stride)))
-    return starts.withColumn("block_words", F.slice("words", F.col("start") + 1, 2 * stride)).select(*_BLOCK).distinct()
-
-
-def _candidates(blocks: DataFrame, prefixes: Lookup) -> DataFrame:
-    """The pairs of a block and a template that pass the prefix, length and positional filters."""
-    size, rank, needed = F.size("held"), F.col("block_rank"), F.col("needed")
-    probes = blocks.select("*", F.posexplode("held").alias("block_rank", "token"))
-    pairs = prefixes.join(probes.withColumn("probe", F.struct("stride", "token")), "probe", F.struct(*_BLOCK))
-    in_both_prefixes = pairs.where((size >= needed) & (rank <= size - needed))
+def _ordered_tokens(sets: DataFrame, key: str, words: str, frequencies: Lookup) -> DataFrame:
+    """In place of a set's `words`, a row for each one that has a frequency, with its `rank` from 0, rarest first."""
+    tokens = sets.withColumn("token", F.explode(F.array_distinct(words))).drop(words)
+    rank = F.row_number().over(Window.partitionBy(key).orderBy("count", "token")) - 1
+    ranked = frequencies.join(tokens, "token", F.col(key)).withColumn("rank", rank)
+    return ranked.withColumn("probe", F.struct("stride", "token")).drop("stride", "token", "count")
+
+
+def _scan(documents: DataFrame, prefixes: Lookup) -> DataFrame:
+    """Per input row: `row_key`, `n_words`, and the `blocks` that are long enough for some template of their stride.
+
+    Where the prefixes are few enough to be sent along, blocks that have none of their words are dropped right here.
+    """
+    words, size = F.col("words"), F.size("words")
+    tokens = F.concat_ws(" ", F.collect_set("probe.token")) if prefixes.is_small else F.lit("")
+    strides = prefixes.rows.groupBy("probe.stride").agg(F.min("needed"), tokens.alias("tokens")).collect()
+
+    def has_any(some_words: Column, listed: str) -> Column:
+        return F.size(F.array_intersect(some_words, F.split(F.lit(listed), " "))) > 0 if listed else F.lit(True)
+
+    def block(stride: int, start: Column) -> Column:
+        cut = F.slice(words, start + 1, 2 * stride)
+        return F.struct(F.lit(stride).alias("stride"), start.alias("start"), cut.alias("words"))
+
+    def blocks_of(stride: int, needed: int, listed: str) -> Column:
+        starts = F.when(size >= needed, F.sequence(F.lit(0), size - needed, F.lit(stride))).otherwise(F.array())
+        return F.filter(F.transform(starts, lambda at: block(stride, at)), lambda cut: has_any(cut.words, listed))
+
+    no_blocks = F.array_repeat(block(0, F.lit(0)), 0)
+    blocks = F.concat(no_blocks, *(blocks_of(*stride) for stride in strides))
+    blocks = F.when(has_any(words, " ".join(stride.tokens for stride in strides).strip()), blocks)
+    texts = documents.select(row_key().alias("row_key"), bare_words().alias("words"))
+    return materialize(texts.select("row_key", size.cast("long").alias("n_words"), blocks.alias("blocks")))
+
+
+def _candidates(blocks: DataFrame, prefixes: Lookup, frequencies: Lookup) -> DataFrame:
+    """The pairs of a `block` and a `template_id` that pass the prefix, length and positional filters."""
+    size, rank, needed = F.col("size"), F.col("rank"), F.col("needed")
+    probes = _ordered_tokens(blocks, "block", "words", frequencies)
+    probes = probes.withColumn("size", F.count("*").over(Window.partitionBy("block")))
+    in_both_prefixes = prefixes.join(probes, "probe", F.col("block")).where((size >= needed) & (rank <= size - needed))
     # Beyond the last word that the prefixes share, the overlap can grow by no more than the shorter remainder.
-    remainder = F.least(size - rank, F.size("wanted") - F.col("template_rank")) - 1
-    bounded = in_both_prefixes.groupBy(*_BLOCK, "template", "phrase", "wanted", "needed")
-    return bounded.agg((F.count("*") + F.min(remainder)).alias("reachable")).where(F.col("reachable") >= needed)
+    remainder = F.least(size - rank, F.col("template_size") - F.col("template_rank")) - 1
+    pairs = in_both_prefixes.groupBy("block", "template_id", "needed")
+    bounded = pairs.agg((F.count("*") + F.min(remainder)).alias("reachable")).where(F.col("reachable") >= needed)
+    return bounded.select("block", "template_id")
+
+
+def _verified(pairs: DataFrame) -> DataFrame:
+    start, words, phrase = F.col("block.start"), F.col("words"), F.col("phrase")
+
+    def is_quote(place: Column) -> Column:
+        offset = place - start
+        return (F.get(words, offset) == phrase[0]) & (F.slice(words, offset + 1, F.size(phrase)) == phrase)
+
+    matches = pairs.withColumn("shared", F.array_intersect(phrase, words)).where(F.size("shared") >= F.col("needed"))
+    return matches.select(
+        "block.row_key",
+        start,
+        (start + F.size(words)).alias("end"),
+        "template",
+        F.sort_array("shared").alias("shared"),
+        (F.size("shared") / F.col("template_size")).alias("containment"),
+        F.filter(F.sequence(start, start + F.col("block.stride") - 1), is_quote).alias("quotes"),
+    )
+
+
+def _search(
+    documents: DataFrame, templates: DataFrame, containment: float, broadcast_bytes: int
+) -> tuple[DataFrame, DataFrame]:
+    """Every row's number of words, and the matches. The corpus is read twice: for frequencies, and for blocks."""
+    if not 0 < containment <= 1:
+        raise ValueError("containment must lie in (0, 1]")
+    templates = templates.select("label", "text").dropna()
+    frequencies = _token_frequencies(documents, templates, broadcast_bytes)
+    sets = Lookup(_template_sets(templates, containment), broadcast_bytes)
+    tokens = _ordered_tokens(sets.rows.drop("template"), "template_id", "phrase", frequencies)
+    prefixes = tokens.where("rank <= template_size - needed").withColumnRenamed("rank", "template_rank")
+    prefixes = Lookup(prefixes, broadcast_bytes)
+
+    scanned = _scan(documents, prefixes)
+    blocks = scanned.select("row_key", F.inline("blocks")).withColumn("block", F.struct("row_key", "stride", "start"))
+    blocks = blocks.select("block", "stride", "words").distinct()
+    pairs = _candidates(blocks, prefixes, frequencies).join(blocks.drop("stride"), "block")
+    return scanned.drop("blocks"), _verified(sets.join(pairs, "template_id", F.col("block")))
 
 
 def match_templates(
@@ -88,31 +144,8 @@ def match_templates(
     match nothing, and templates without a label are ignored. Repeated documents and templates count once.
     Texts of any length are taken whole, other columns are ignored, and an empty table matches nothing.
     """
-    if not 0 < containment <= 1:
-        raise ValueError("containment must lie in (0, 1]")
-    templates = templates.select("label", "text").dropna()
-    frequencies = _token_frequencies(documents, templates, broadcast_bytes)
-    prefix = F.slice("wanted", 1, F.size("wanted") - F.col("needed") + 1)
-    prefixes = _template_sets(templates, frequencies, containment)
-    prefixes = prefixes.select("*", F.posexplode(prefix).alias("template_rank", "token"))
-    prefixes = prefixes.withColumn("probe", F.struct("stride", "token")).drop("stride", "token")
-    prefixes = Lookup(prefixes, broadcast_bytes)
-    blocks = _with_ordered_set(_blocks(documents, prefixes), "block_words", "held", frequencies)
-
-    def is_quote(place: Column) -> Column:
-        return F.slice("block_words", place - F.col("start") + 1, F.size("phrase")) == F.col("phrase")
-
-    shared = F.array_intersect("wanted", "block_words")
-    verified = _candidates(blocks, prefixes).withColumn("shared", shared).where(F.size("shared") >= F.col("needed"))
-    return verified.select(
-        "row_key",
-        "start",
-        (F.col("start") + F.size("block_words")).alias("end"),
-        "template",
-        F.sort_array("shared").alias("shared"),
-        (F.size("shared") / F.size("wanted")).alias("containment"),
-        F.filter(F.expr("sequence(start, start + stride - 1)"), is_quote).alias("quotes"),
-    )
+    _, matches = _search(documents, templates, containment, broadcast_bytes)
+    return matches
 
 
 def labels_of(findings: Column) -> Column:
@@ -140,8 +173,8 @@ def scan_licenses(
     is quoted, or if no other finding has all its words and either more of them or a higher containment.
     `score` is the highest containment, or 0 without a finding.
     """
-    per_template = match_templates(documents, templates, containment, broadcast_bytes).groupBy("row_key", "template")
-    per_template = per_template.agg(
+    rows, matches = _search(documents, templates, containment, broadcast_bytes)
+    per_template = matches.groupBy("row_key", "template").agg(
         F.max("containment").alias("containment"),
         F.max(F.struct("containment", "shared")).shared.alias("shared"),
         F.sum(F.size("quotes")).alias("n_quotes"),
@@ -150,8 +183,7 @@ def scan_licenses(
     )
     finding = F.struct(*per_template.drop("row_key").columns)
     found = per_template.groupBy("row_key").agg(F.sort_array(F.collect_list(finding)).alias("findings"))
-    n_words = F.regexp_count(text_or_empty(), F.lit(BARE_WORD)).cast("long")
-    rows = documents.select(row_key().alias("row_key"), n_words.alias("n_words")).join(found, "row_key", "left")
+    rows = rows.join(found, "row_key", "left")
     return rows.withColumn("findings", F.coalesce("findings", F.array())).select(
         "row_key.doc_id",
         "n_words",
