@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wardline.functions.codes import CodeSet
 from wardline.operators.code_bits import CodeBits, RuleTable
 from wardline.operators.hospitalizations import HOSPITALIZATION_KEY, collapse, is_history, is_inclusion, pick_index
-from wardline.operators.scores import score_columns
+from wardline.operators.scores import with_scores
 
 
 class Measure(Protocol):
@@ -74,6 +74,7 @@ class HistoryProfile:
         return self.bits.merged(where) + ([rules] if self._scores else [])
 
     def _decode(self, rows: DataFrame) -> DataFrame:
-        columns = {name: sql for measure in self.measures for name, sql in measure.columns(self.bits).items()}
-        columns |= score_columns() if self._scores else {}
-        return rows.withColumns({name: F.expr(sql) for name, sql in columns.items()}).drop(*self.bits.words, "rules")
+        if self._scores:
+            rows = with_scores(rows)
+        columns = {name: F.expr(sql) for measure in self.measures for name, sql in measure.columns(self.bits).items()}
+        return rows.withColumns(columns).drop(*self.bits.words)

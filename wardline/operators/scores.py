@@ -47,18 +47,18 @@ def score_rules(charlson_map: DataFrame | None = None, frailty_map: DataFrame |
     return RuleTable(rows.select("pattern", "is_prefix", F.struct(*names[2:]).alias("rule")))
 
 
-def _counting_weights(is_frailty: bool, weight: str) -> str:
+def _counting_weights(is_frailty: bool, weight: str) -> Column:
     """Sorted, the last claim on a category is one that cancels it, or else that of its greatest weight."""
     own = f"named_struct('category', rule.category, 'cancelled', false, 'weight', rule.{weight})"
     cancelling = "named_struct('category', rule.cancels, 'cancelled', true, 'weight', 0)"
-    of_rule = f"rule -> if(rule.is_frailty = {is_frailty}, array({own}, {cancelling}), array())"
-    claims = f"sort_array(flatten(transform(nvl(rules, array()), {of_rule})))"
+    both = f"if(rule.cancels IS NULL, array({own}), array({own}, {cancelling}))"
+    claims = f"transform(coalesce(rules, array()), rule -> if(rule.is_frailty = {is_frailty}, {both}, array()))"
     counts = "(claim, place) -> NOT claim.cancelled AND NOT claim.category <=> get(claims, place + 1).category"
-    return f"transform(array({claims}), claims -> filter(claims, {counts}))[0].weight"
+    return F.expr(f"transform(array(sort_array(flatten({claims}))), claims -> filter(claims, {counts}))[0].weight")
 
 
-def score_columns() -> dict[str, str]:
-    """SQL for the scores of a row whose array `rules` holds the `score_rules` that it matches.
+def with_scores(rows: DataFrame) -> DataFrame:
+    """Replace the array `rules`, of the `score_rules` that a row matches, by its scores.
 
     A category counts once, at its greatest matching weight, unless a matching rule cancels it.
     """
@@ -66,11 +66,17 @@ def score_columns() -> dict[str, str]:
     def total(weights: str) -> str:
         return f"aggregate({weights}, 0, (points, weight) -> points + nvl(weight, 0))"
 
-    charlson, frailty = _counting_weights(False, "weight"), _counting_weights(True, "weight")
-    return {
-        "categories": f"size({charlson})",
-        "charlson_score": total(charlson),
-        "charlson_alt_score": total(_counting_weights(False, "alt_weight")),
-        "stems": f"size({frailty})",
-        "hfrs_score": f"{total(frailty)} / 10D",
+    weights = {
+        "_charlson": _counting_weights(False, "weight"),
+        "_alternative": _counting_weights(False, "alt_weight"),
+        "_frailty": _counting_weights(True, "weight"),
     }
+    scored = rows.withColumns(weights).selectExpr(
+        "*",
+        "size(_charlson) AS categories",
+        f"{total('_charlson')} AS charlson_score",
+        f"{total('_alternative')} AS charlson_alt_score",
+        "size(_frailty) AS stems",
+        f"{total('_frailty')} / 10D AS hfrs_score",
+    )
+    return scored.drop("rules", *weights)
