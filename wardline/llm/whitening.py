@@ -2,7 +2,7 @@
 
 Every partition updates a spectrum of its own rows, and the spectra are merged in a tree of tasks. A second pass
 over all rows then refines the leading subspace by the Rayleigh-Ritz method, which removes the rounding that the
-updates have gathered. No vector is shuffled for the fit, and the driver sees only one spectrum.
+updates have gathered. No vector is shuffled for the fit, and only one spectrum is collected.
 """
 
 from __future__ import annotations
