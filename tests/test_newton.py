@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tests import brute_force
 from wardline.models import kernels, newton
@@ -15,29 +16,32 @@ def has_unique_maximum(time, event, x) -> bool:
     return np.linalg.matrix_rank(leads) == 3 and not (leads @ edges[edges.any(axis=1)].T >= 0).all(axis=0).any()
 
 
-def fit_in_one_batch(time, event, x) -> newton.Estimate:
+def fit_in_one_batch(time, event, x, probing: bool, passes: int = newton.MAX_PASSES) -> newton.Estimate:
     size = len(time)
     keys = {"model": [0] * size, "stratum": [""] * size, "time_days": time}
     cells = pa.record_batch({**keys, **dict(zip(value_columns(3), x.T)), "patients": [1] * size, "events": event})
     population = Population(size, event.sum(), x.mean(axis=0), np.ptp(x, axis=0))
-    climb, likelihood = newton.climb(np.zeros(3), population), None
+    climb, likelihoods = newton.climb(np.zeros(3), population, probing), None
     try:
-        for _ in range(newton.MAX_PASSES):
-            (sums,) = kernels.day_sums([cells], population.centre[None], climb.send(likelihood)[None])
-            totals = kernels.totals_by_model(kernels.death_days(sums, 3))["totals"].flatten().to_numpy()
-            likelihood = newton.Likelihood(totals[0], totals[1:4], totals[4:].reshape(3, 3))
+        for _ in range(passes + 1):
+            points = climb.send(likelihoods)
+            trials = kernels.Trials(np.tile(population.centre, (len(points), 1)), points, np.array([len(points)]))
+            (sums,) = kernels.day_sums(trials.repeat([cells]), trials.centres, trials.coefficients)
+            totals = np.array(kernels.totals_by_model(kernels.death_days(sums, 3))["totals"].to_pylist())
+            likelihoods = [newton.Likelihood(row[0], row[1:4], row[4:].reshape(3, 3)) for row in totals]
     except StopIteration as finished:
         return finished.value
-    raise AssertionError("the solver reached no verdict")
+    raise TimeoutError("the solver reached no verdict")
 
 
-def test_small_therapy_models_are_estimated_exactly_when_they_can_be():
+@pytest.mark.parametrize("probing", [False, True])
+def test_small_therapy_models_are_estimated_exactly_when_they_can_be(probing):
     draw, verdicts = np.random.default_rng(0), set()
     for size in draw.integers(2, 50, 200):
         time, event = draw.integers(0, draw.choice([3, 365]), size), np.append(1, draw.random(size - 1) < 0.3)
         omt, furosemide = draw.integers(0, 4, size), (draw.random(size) < 0.3).astype(int)
         x = np.column_stack([omt, furosemide, omt * furosemide])
-        estimate = fit_in_one_batch(time, event, x)
+        estimate = fit_in_one_batch(time, event, x, probing)
         assert (estimate.failure is None) == has_unique_maximum(time, event, x)
         if estimate.failure is None:
             np.testing.assert_allclose(brute_force.efron(time, event, x, estimate.coefficients)[1], 0, atol=1e-9)
@@ -45,12 +49,39 @@ def test_small_therapy_models_are_estimated_exactly_when_they_can_be():
     assert verdicts == {None, newton.NOT_IDENTIFIED, newton.SEPARATED}
 
 
-def test_risks_further_apart_than_a_double_can_hold_do_not_spoil_a_fit():
+@pytest.mark.parametrize("probing", [False, True])
+def test_risks_further_apart_than_a_double_can_hold_do_not_spoil_a_fit(probing):
     draw = np.random.default_rng(1)
     x = draw.normal(size=(200, 3))
     time, event = 1 + np.ceil(draw.exponential(20 / np.exp(x @ [1, 0.5, 0]))).astype(int), np.ones(200, int)
     # One patient at overwhelming risk dies first and one at no risk last. Neither says anything about the terms.
     extremes = np.array([[1_500, 0, 0], [-1_500, 0, 0]])
     all_times = np.append(time, [0, time.max() + 1])
-    estimate = fit_in_one_batch(all_times, np.append(event, [1, 1]), np.vstack([x, extremes]))
+    estimate = fit_in_one_batch(all_times, np.append(event, [1, 1]), np.vstack([x, extremes]), probing)
     np.testing.assert_allclose(estimate.coefficients, brute_force.cox(time, event, x)[0], atol=1e-7)
+
+
+def test_probes_reach_the_same_estimate_in_fewer_passes():
+    draw = np.random.default_rng(2)
+    omt, furosemide = draw.integers(0, 4, 2_000), draw.integers(0, 2, 2_000)
+    x = np.column_stack([omt, furosemide, omt * furosemide])
+    days = np.ceil(draw.exponential(900 / np.exp(x @ [-0.3, 0.5, 0.1]))).astype(int)
+    followup = np.minimum(days, 365), (days < 365).astype(int), x
+    with pytest.raises(TimeoutError):
+        fit_in_one_batch(*followup, probing=False, passes=3)
+    plain, probed = fit_in_one_batch(*followup, probing=False), fit_in_one_batch(*followup, probing=True, passes=3)
+    np.testing.assert_allclose(probed.coefficients, plain.coefficients, atol=1e-11)
+    np.testing.assert_allclose(probed.covariance, plain.covariance, rtol=1e-7)
+    assert probed.log_likelihood == pytest.approx(plain.log_likelihood, rel=1e-13)
+
+
+def test_one_pass_finds_the_longest_safe_share_of_a_step_that_went_too_far():
+    def likelihoods(points):
+        gaps = points[:, 0] - 0.4
+        return [newton.Likelihood(-(gap**2), np.array([-2 * gap]), np.array([[0.1]])) for gap in gaps]
+
+    climb = newton.climb(np.zeros(1), Population(1, 1, np.zeros(1), np.ones(1)), probing=False)
+    too_far = climb.send(likelihoods(next(climb)))
+    retreats = climb.send(likelihoods(too_far))
+    assert [*too_far[:, 0], *retreats[:, 0]] == pytest.approx([8, 4, 2, 1, 0.5])
+    assert climb.send(likelihoods(retreats))[0, 0] == pytest.approx(0.5 - 2)

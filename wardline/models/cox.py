@@ -1,6 +1,6 @@
 """Cox proportional hazards regression (Cox 1972), with Efron's rule for ties and no intercept or penalty.
 
-A pass of the fit is one Spark job. Every task reduces its cells to sums per stratum and day; those
+In a pass of the fit, every task reduces its cells to sums per trial point, stratum and day; those
 are shuffled by stratum and accumulated into risk sets; and the strata's likelihoods are added up.
 """
 
@@ -31,11 +31,11 @@ Batches = Iterable[pa.RecordBatch]
 
 def _evaluate(design: Design, points: Mapping[int, np.ndarray], report: Report, schema: str) -> DataFrame:
     """The columns that `report` makes of the death days at the given coefficients, some whole strata at a time."""
-    cells, centres, coefficients = design.parameters(points)
+    cells, trials = design.trials(points)
     size = len(design.terms)
 
     def reduce_cells(batches: Batches) -> Batches:
-        return day_sums(batches, centres, coefficients)
+        return day_sums(trials.repeat(batches), trials.centres, trials.coefficients)
 
     def finish_strata(batches: Batches) -> Batches:
         if sums := list(batches):
@@ -49,7 +49,7 @@ def _evaluate(design: Design, points: Mapping[int, np.ndarray], report: Report,
 
 
 def partial_likelihood(design: Design, points: Mapping[int, np.ndarray]) -> DataFrame:
-    """Parts of each model's likelihood at the given coefficients, which add up to the whole."""
+    """Parts of each model's likelihood at each of its trial points, which add up to the whole."""
     return _evaluate(design, points, totals_by_model, TOTALS)
 
 
@@ -96,7 +96,7 @@ class CoxFit:
 
     def evaluate(self, report: Report, schema: str) -> DataFrame:
         """The columns that `report` makes of the death days at the fitted coefficients."""
-        return _evaluate(self.design, {0: self.estimate.coefficients}, report, schema)
+        return _evaluate(self.design, {0: self.estimate.coefficients[None]}, report, schema)
 
     def summary(self) -> DataFrame:
         """Per term: coefficient, standard error, hazard ratio with 95% interval, and Wald test."""

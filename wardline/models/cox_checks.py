@@ -38,7 +38,7 @@ def fit_statistics(fit: CoxFit) -> DataFrame:
 def _concordance_of(fit: CoxFit) -> float | None:
     coefficients = fit.estimate.coefficients.tolist()
     risk = sum(F.col(x) * coefficient for x, coefficient in zip(value_columns(len(coefficients)), coefficients))
-    cells = fit.design.cells.withColumns({"risk": risk, "censored": F.expr("patients - events")})
+    cells = fit.design.stored.withColumns({"risk": risk, "censored": F.expr("patients - events")})
     over_strata = [F.sum(kind).alias(kind) for kind in PAIR_KINDS]
     return concordance(cells, "risk", by=["stratum"]).agg(*over_strata).select(concordance_index()).first()[0]
 

@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardline.models.kernels import Trials
 from wardline.sources.workspace import materialize, task_count
 
 # Fewer cells than this are not worth a task of their own.
@@ -67,7 +68,7 @@ def _rounded(means: Sequence[float], spreads: Sequence[float]) -> np.ndarray:
 
 
 class Design:
-    """Cells from `count_cells`, checkpointed for the repeated passes of a fit.
+    """Cells from `count_cells`: checkpointed as `stored`, and laid out for the repeated passes of a fit as `cells`.
 
     With a column `model` that numbers them from 0, the cells hold several models with the same
     terms. Those are fitted side by side, one pass serving all of them.
@@ -76,7 +77,7 @@ class Design:
     def __init__(self, cells: DataFrame, terms: Sequence[str], models: int = 1, intercept: bool = False):
         """With `intercept`, the first term is the constant 1."""
         self.terms = list(terms)
-        stored = materialize(cells if "model" in cells.columns else cells.selectExpr("0 AS model", "*"))
+        self.stored = stored = materialize(cells if "model" in cells.columns else cells.selectExpr("0 AS model", "*"))
         self.populations = [Population(0, 0, np.zeros(len(terms)), np.zeros(len(terms)))] * models
         values = value_columns(len(terms))
         keys = [name for name in stored.columns if name not in (*values, "patients", "events")]
@@ -99,9 +100,12 @@ class Design:
         finally:
             self.cells.unpersist()
 
-    def parameters(self, points: Mapping[int, np.ndarray]) -> tuple[DataFrame, np.ndarray, np.ndarray]:
-        """The cells of the models in `points`, and every model's term means and coefficients as matrix rows."""
-        centres = np.array([population.centre for population in self.populations])
+    def trials(self, points: Mapping[int, np.ndarray]) -> tuple[DataFrame, Trials]:
+        """The cells of the models in `points`, and what tasks need to evaluate each at its rows of coefficients."""
+        models = len(self.populations)
+        counts = np.array([len(points.get(model, ())) for model in range(models)])
+        centres = np.tile([population.centre for population in self.populations], (counts.max(), 1))
         coefficients = np.zeros_like(centres)
-        coefficients[list(points)] = list(points.values())
-        return self.cells.where(f"model IN ({', '.join(map(str, points))})"), centres, coefficients
+        for model, rows in points.items():
+            coefficients[model::models][: len(rows)] = rows
+        return self.cells.where(f"model IN ({', '.join(map(str, points))})"), Trials(centres, coefficients, counts)

@@ -41,6 +41,25 @@ class DeathDays(NamedTuple):
     information: np.ndarray
 
 
+class Trials(NamedTuple):
+    """The points of one pass. With m models, the key of a model's trial t is model + t * m.
+
+    `centres` and `coefficients` have a row per key, and `counts` says how many trials each model has.
+    """
+
+    centres: np.ndarray
+    coefficients: np.ndarray
+    counts: np.ndarray
+
+    def repeat(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The cells once for each trial of their model, with its key as their `model`."""
+        for cells in batches:
+            model, place = cells["model"].to_numpy(), cells.schema.get_field_index("model")
+            for trial in range(self.counts[model].max(initial=0)):
+                keyed = cells.set_column(place, "model", pa.array(model + trial * len(self.counts)))
+                yield keyed.filter(self.counts[model] > trial)
+
+
 def to_lists(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as a column of lists."""
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())

@@ -1,13 +1,18 @@
-"""Newton's method for concave log-likelihoods whose derivatives a Spark job supplies."""
+"""Newton's method for concave log-likelihoods whose derivatives a pass over a design's cells supplies.
+
+A pass evaluates several trial points, so that a fit needs few passes. Probes just beside a point, one per term, show
+how the information changes there, which turns Newton's step into Halley's and triples the correct digits instead of
+doubling them. After a step that went too far, several shorter ones are tried together.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Generator, Mapping
+from collections.abc import Callable, Generator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wardline.models.design import Design, Population
 
@@ -15,6 +20,12 @@ MAX_PASSES = 80
 # Steps are measured by how much they change the linear predictor across a term's range.
 CONVERGED_STEP = 1e-8
 FIRST_STEP_LIMIT = 10.0
+# How far the probes lie from their point. Within that distance they give the information to CONVERGED_STEP.
+PROBE_STEP = CONVERGED_STEP**0.5
+# Each probe costs as much arithmetic as its point, so designs with more coefficients than this do without.
+MAX_PROBED_COEFFICIENTS = 3
+# The shares of a failed step that one pass tries.
+RETREATS = 0.5 ** np.arange(1, 5)
 # With less information than this per event in some direction, the likelihood counts as flat.
 FLAT = 1e-12
 
@@ -54,11 +65,9 @@ def add_up(parts: DataFrame, size: int) -> dict[int, Likelihood]:
 
     A key has one row per task at most. They are sorted first, so that their sum does not depend on which comes first.
     """
-    zeros = f"array_repeat(0D, {1 + size + size * size})"
-    total = f"aggregate(sort_array(collect_list(totals)), {zeros}, (sum, row) -> zip_with(sum, row, (a, b) -> a + b))"
     likelihoods = {}
-    for key, entries in sorted(parts.groupBy("key").agg(F.expr(total)).collect()):
-        value, score, information = np.split(np.array(entries), [1, 1 + size])
+    for key, rows in groupby(sorted(parts.collect()), key=lambda row: row.key):
+        value, score, information = np.split(np.sum([row.totals for row in rows], axis=0), [1, 1 + size])
         likelihoods[key] = Likelihood(value.item(), score, information.reshape(size, size))
     return likelihoods
 
@@ -68,25 +77,52 @@ def is_flat(information: np.ndarray, spread: np.ndarray, events: int) -> bool:
     return not spread.all() or np.linalg.eigvalsh(information / np.outer(spread, spread))[0] < FLAT * events
 
 
-def climb(point: np.ndarray, population: Population) -> Generator[np.ndarray, Likelihood, Estimate]:
-    """Yield points to evaluate, receive the likelihood at each, and finish with the estimate."""
+def _inverse(information: np.ndarray, spread: np.ndarray) -> np.ndarray:
+    scale = np.outer(spread, spread)
+    return np.linalg.inv(information / scale) / scale
+
+
+def _bend(here: Likelihood, probes: Sequence[Likelihood], spread: np.ndarray) -> np.ndarray | None:
+    """How the information changes over Newton's step; None without probes, or if it is too much to extrapolate."""
+    if not probes or not all(probe.is_finite() for probe in probes):
+        return None
+    covariance = _inverse(here.information, spread)
+    distances = covariance @ here.score * spread / PROBE_STEP
+    bend = sum(distance * (probe.information - here.information) for distance, probe in zip(distances, probes))
+    return bend if np.abs(np.linalg.eigvals(covariance @ bend)).max() < 1 else None
+
+
+def _is_no_worse(there: Likelihood, here: Likelihood) -> bool:
+    return there.is_finite() and there.value >= here.value - 1e-11 * (1 + abs(here.value))
+
+
+def climb(
+    point: np.ndarray, population: Population, probing: bool
+) -> Generator[np.ndarray, Sequence[Likelihood], Estimate]:
+    """Yield each pass's trial points as rows, receive the likelihood at each, and finish with the estimate."""
+    spread, limit = population.spread, FIRST_STEP_LIMIT
     if not population.events:
         return Estimate(failure=NO_EVENTS)
-    scale = np.outer(population.spread, population.spread)
-    here = start = yield point
-    limit = FIRST_STEP_LIMIT
-    while here.is_finite() and not is_flat(here.information, population.spread, population.events):
-        covariance = np.linalg.inv(here.information / scale) / scale
-        step = covariance @ here.score
-        length = np.abs(step * population.spread).max()
-        if length < CONVERGED_STEP:
-            return Estimate(point + step, covariance, here.value, start.value)
+    if not spread.all():
+        return Estimate(failure=NOT_IDENTIFIED)
+    offsets = np.vstack([np.zeros(len(point)), *(np.diag(PROBE_STEP / spread) if probing else ())])
+    start, *probes = yield point + offsets
+    here = start
+    while here.is_finite() and not is_flat(here.information, spread, population.events):
+        bend = _bend(here, probes, spread)
+        change, close_enough = (0, CONVERGED_STEP) if bend is None else (bend, PROBE_STEP)
+        step = _inverse(here.information + change / 2, spread) @ here.score
+        length = np.abs(step * spread).max()
+        if length < close_enough:
+            covariance = _inverse(here.information + change, spread)
+            return Estimate(point + step, covariance, here.value + float(here.score @ step) / 2, start.value)
         if length > limit:
             step, limit = step * limit / length, 2 * limit
-        there = yield point + step
-        while not there.is_finite() or there.value < here.value - 1e-11 * (1 + abs(here.value)):
-            step = step / 2
-            there = yield point + step
+        there, *probes = yield point + step + offsets
+        while not _is_no_worse(there, here):
+            steps, probes = RETREATS[:, None] * step, []
+            tried = list(zip(steps, (yield point + steps)))
+            step, there = next((trial for trial in tried if _is_no_worse(trial[1], here)), tried[-1])
         point, here = point + step, there
     return Estimate(failure=NOT_IDENTIFIED if here is start else SEPARATED)
 
@@ -94,23 +130,26 @@ def climb(point: np.ndarray, population: Population) -> Generator[np.ndarray, Li
 def maximize(
     design: Design, evaluate: Callable[[Design, Mapping[int, np.ndarray]], DataFrame], start: np.ndarray | None = None
 ) -> list[Estimate]:
-    """Fit every model of the design. Each pass is one Spark job over the models still climbing.
+    """Fit every model of the design. Each pass serves all the models still climbing.
 
-    `evaluate` maps those models' coefficients to rows of `TOTALS`, with the model as their key.
+    `evaluate` maps those models' trial points to rows of `TOTALS`, with the keys that `Design.trials` gives them.
     """
-    size = len(design.terms)
-    climbs = [climb(np.zeros(size) if start is None else start, population) for population in design.populations]
-    estimates = [Estimate(failure=f"the fit has not settled after {MAX_PASSES} passes")] * len(climbs)
-    likelihoods = dict.fromkeys(range(len(climbs)))
+    size, models = len(design.terms), len(design.populations)
+    origin, probing = np.zeros(size) if start is None else start, models * size <= MAX_PROBED_COEFFICIENTS
+    climbs = [climb(origin, population, probing) for population in design.populations]
+    estimates = [Estimate(failure=f"the fit has not settled after {MAX_PASSES} passes")] * models
+    answers = dict.fromkeys(range(models))
     with design.cached():
         for _ in range(MAX_PASSES):
             points = {}
-            for model, likelihood in likelihoods.items():
+            for model, likelihoods in answers.items():
                 try:
-                    points[model] = climbs[model].send(likelihood)
+                    points[model] = climbs[model].send(likelihoods)
                 except StopIteration as finished:
                     estimates[model] = finished.value
             if not points:
                 break
-            likelihoods = add_up(evaluate(design, points), size)
+            answers = {model: [] for model in points}
+            for key, likelihood in add_up(evaluate(design, points), size).items():
+                answers[key % models].append(likelihood)
     return estimates

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -18,11 +19,14 @@ log = logging.getLogger(__name__)
 
 
 def _likelihood(design: Design, points: Mapping[int, np.ndarray]) -> DataFrame:
-    cells, centres, coefficients = design.parameters(points)
+    cells, trials = design.trials(points)
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if totals := [logistic_totals(batch, centres, coefficients) for batch in batches]:
-            yield pa.record_batch({"key": [0], "totals": to_lists(sum(totals)[None])})
+        totals = defaultdict(float)
+        for batch in trials.repeat(batches):
+            totals[batch["model"][0].as_py()] += logistic_totals(batch, trials.centres, trials.coefficients)
+        if totals:
+            yield pa.record_batch({"key": list(totals), "totals": to_lists(np.array(list(totals.values())))})
 
     return cells.mapInArrow(per_task, TOTALS)
 
