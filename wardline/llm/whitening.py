@@ -7,6 +7,7 @@ updates have gathered. No vector is shuffled for the fit, and only one spectrum
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -53,9 +54,12 @@ class Whitening:
 
 
 def _is_usable(dimensions: int | None = None) -> Column:
-    size = F.size("embedding")
-    is_finite = F.forall("embedding", lambda entry: F.abs(entry.cast("double")) < LARGEST_ENTRY)
-    return is_finite & (size == dimensions if dimensions else size > 0)
+    """Every pass applies this, so it has no lambda, which Spark would interpret entry by entry."""
+    size, entries = F.size("embedding"), F.col("embedding").cast("array<double>")
+    # The search gives null, which no filter passes, if an entry is null.
+    is_complete = ~F.array_contains(entries, math.nan)
+    is_finite = (F.array_min(entries) > -LARGEST_ENTRY) & (F.array_max(entries) < LARGEST_ENTRY)
+    return is_complete & is_finite & (size == dimensions if dimensions else size > 0)
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
