@@ -127,8 +127,10 @@ def test_without_censoring_the_curve_is_the_share_still_alive(events_of, days):
     assert_rows(curve, [(day, sum(other > day for other in days) / len(days)) for day in set(days)])
 
 
+@pytest.mark.parametrize("merge_small_tasks", ["true", "false"])
 @pytest.mark.parametrize("distinct_risks", [1, 2, 5, 10_000])
-def test_concordance_counts_every_pair(frame, distinct_risks):
+def test_concordance_counts_every_pair(frame, configure, distinct_risks, merge_small_tasks):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", merge_small_tasks)
     draw = np.random.default_rng(distinct_risks)
     time, event = draw.integers(0, 15, 400), draw.integers(0, 2, 400)
     risk = draw.integers(0, distinct_risks, 400) / 7 - 3

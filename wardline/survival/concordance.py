@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardline.operators.ordering import with_row_number
+from wardline.sources.workspace import materialize
 
 PAIR_KINDS = ("concordant", "discordant", "tied")
 
@@ -24,14 +24,17 @@ def concordance(events: DataFrame, risk: str, by: Sequence[str] = ()) -> DataFra
     days give its pairs. Work grows with the logarithm of the number of risks, and no window holds
     more than one row per day.
     """
-    ranks = with_row_number(events.select(risk).dropna().distinct(), [risk], "rank")
-    levels = max(ranks.count() - 1, 0).bit_length()
+    # Ranks may have gaps, so each task numbers its own range of the risks. Bits that no rank has need no level.
+    in_order = events.select(risk).dropna().distinct().orderBy(risk)
+    ranks = materialize(in_order.withColumn("rank", F.monotonically_increasing_id()))
+    used_bits = ranks.select(F.bit_or("rank")).first()[0] or 0
     # At level 0 a block is a single rank, which counts the ties.
+    levels = [0, *(bit + 1 for bit in range(used_bits.bit_length()) if used_bits >> bit & 1)]
     blocks = (
         events.join(ranks, risk)
-        .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(levels))))
-        .withColumn("upper", F.expr("level > 0 AND getbit(rank - 1, greatest(level - 1, 0)) = 1"))
-        .groupBy(*by, "level", F.expr("shiftright(rank - 1, level)").alias("block"), "time_days")
+        .withColumn("level", F.explode(F.lit(levels)))
+        .withColumn("upper", F.expr("level > 0 AND getbit(rank, greatest(level - 1, 0)) = 1"))
+        .groupBy(*by, "level", F.expr("shiftright(rank, level)").alias("block"), "time_days")
         .agg(
             F.expr("sum(if(upper, events, 0)) AS upper_events"),
             F.expr("sum(if(upper, censored, 0)) AS upper_censored"),
