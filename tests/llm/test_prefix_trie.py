@@ -2,7 +2,7 @@
 
 import hashlib
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -87,6 +87,19 @@ def test_conversations_of_thousands_of_turns(spark):
     assert_rows(nodes_of(rows).select(*NUMBERS), [(0, 0, None, 2, 1, 2, 9_000), *shared, *tails])
 
 
+@pytest.mark.parametrize("turn", ["bigint(null)", "id * 100000"])
+def test_a_conversation_with_a_third_of_the_rows_is_numbered_by_many_tasks(spark, configure, turn):
+    configure("spark.sql.adaptive.enabled", "false")
+    columns = "if(id % 3 < 2, id % 3, 2 + id div 30) AS conv_id", f"{turn} AS turn", "'user' AS role"
+    rows = spark.range(6_000, numPartitions=4).selectExpr(*columns, "string(id % 2) AS text")
+    numbered = number_turns(rows, turns_per_task=500).selectExpr("*", "spark_partition_id() AS task").collect()
+    texts = {row.turn: str(row.depth - 1) for row in number_turns(rows.where("conv_id = 0").limit(2)).collect()}
+    talks = in_order(rows.collect())
+    expected = [(conv_id, depth, text) for conv_id, talk in talks.items() for depth, (_, text) in enumerate(talk, 1)]
+    assert_rows([(row.conv_id, row.depth, texts[row.turn]) for row in numbered], expected)
+    assert max(Counter(row.task for row in numbered if row.conv_id == 0).values()) < 1_000
+
+
 def test_the_job_gives_each_node_its_text(spark, medium_dir):
     talks = in_order(table_rows(medium_dir, "conversations", "conv_id", "turn", "role", "text"))
     expected = [(*node[:7], *[(None, None), *talks[node[0]]][node[1]]) for node in walk_trie(talks)]

@@ -18,15 +18,17 @@ from itertools import groupby, islice
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.llm.corpus import text_or_empty, wide_hash
 from wardline.llm.shuffles import Lookup, spread_join, with_earlier_totals, with_group_total
 from wardline.llm.tasks import ship_library
+from wardline.operators.ordering import with_row_number
 from wardline.sources.workspace import materialize
 
 BLOCK_TURNS = 8
+TURNS_PER_TASK = 100_000
 # The ids that end at a node are gathered in lists of at most 65,536.
 ID_LIST_BITS = 16
 DIGESTS_PER_BATCH = 10_000
@@ -54,22 +56,41 @@ def _turn_id() -> Column:
     return wide_hash(text_or_empty("role"), text_or_empty()).withField("n_chars", F.length(text_or_empty()))
 
 
-def number_turns(conversations: DataFrame) -> DataFrame:
+def _number_within_tasks(rows: DataFrame) -> DataFrame:
+    depth = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "tie_break"))
+    return rows.select("conv_id", depth.cast("long").alias("depth"), F.col("id").alias("turn"))
+
+
+def _number_across_tasks(rows: DataFrame) -> DataFrame:
+    """Number all rows in one order, which is cut into even ranges, and count from each conversation's first."""
+    position = F.col("position")
+    numbered = with_row_number(rows, ["conv_id", "turn", "tie_break"], "position").select("conv_id", "position", "id")
+    numbered = with_group_total(numbered, "conv_id", "first", F.min, position, position)
+    return numbered.selectExpr("conv_id", "position - first + 1 AS depth", "id AS turn")
+
+
+def number_turns(conversations: DataFrame, turns_per_task: int = TURNS_PER_TASK) -> DataFrame:
     """From `conv_id`, `turn`, `role` and `text` to `conv_id`, `depth` from 1, and as `turn` an id of the content.
 
-    Turns go by their integer `turn`, null first, and ties by role and text; only tied turns have their text
-    shuffled. A null role or text is empty, a repeated row is a turn each time, and a row with a null `conv_id`
+    Turns go by their `turn`, null first, and ties by role and text; only tied turns have their text shuffled.
+    A conversation of more than `turns_per_task` rows is split over tasks, even if its turns are all tied.
+
+    A null role or text is empty, a repeated row is a turn each time, and a row with a null `conv_id`
     is ignored. Texts of any length are taken whole, other columns are ignored, and an empty table gives no rows.
     """
-    rows = conversations.where(F.col("conv_id").isNotNull()).select(
+    conversations = conversations.where(F.col("conv_id").isNotNull())
+    rows = conversations.select(
         F.struct("conv_id", "turn").alias("place"), _content().alias("content"), _turn_id().alias("id")
     )
     tied = Lookup(rows.groupBy("place").count().where("count > 1"))
     rows = tied.join(rows, "place", F.col("id"), "left").select(
         "place.*", "id", F.when(F.col("count") > 1, F.col("content")).alias("tie_break")
     )
-    numbered = with_earlier_totals(rows, "conv_id", ["turn", "tie_break"], {"earlier": F.lit(1)})
-    return numbered.selectExpr("conv_id", "earlier + 1 AS depth", "id AS turn")
+    huge = Lookup(conversations.groupBy("conv_id").count().where(F.col("count") > turns_per_task))
+    if huge.rows.isEmpty():
+        return _number_within_tasks(rows)
+    rows, is_huge = materialize(huge.join(rows, "conv_id", F.struct("turn", "id"), "left")), F.col("count").isNotNull()
+    return _number_within_tasks(rows.where(~is_huge)).union(_number_across_tasks(rows.where(is_huge)))
 
 
 def _node_id(turns: list[Column]) -> Column:
