@@ -14,6 +14,7 @@ from wardline.models.design import Design
 from wardline.models.newton import maximize
 from wardline.operators import joins
 from wardline.operators.ordering import with_row_number, with_running_minimum
+from wardline.operators.quality import unmatched
 from wardline.plans.cohort import build_cohort, patient_table_columns
 from wardline.sources.keyed_table import KeyedTable
 from wardline.sources.warehouse import Warehouse
@@ -77,6 +78,25 @@ def test_a_key_set_is_broadcast_only_if_it_measures_small(spark, frame, configur
     assert sorted(row.id for row in picked.collect()) == [0, 1, 3, 4]
 
 
+def test_matched_rows_are_not_shuffled_when_the_failing_keys_are_too_many_to_broadcast(spark, configure, shuffled):
+    configure("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(0, 50_000, 1, 4).selectExpr("nullif(id div 2, 7) AS key", "md5(string(id div 2)) AS payload")
+    failing = unmatched(rows, spark.range(25_000).where("id % 100 > 0").toDF("key"), ["key"])
+    assert_rows(failing.collect(), rows.where("key IS NULL OR key % 100 = 0").collect())
+
+    def payloads_shuffled(node) -> int:
+        carries = node.nodeName() == "Exchange" and "payload" in node.schema().catalogString()
+        own = node.metrics().apply("shuffleRecordsWritten").value() if carries else 0
+        return own + sum(payloads_shuffled(node.children().apply(no)) for no in range(node.children().size()))
+
+    assert 502 <= payloads_shuffled(failing._jdf.queryExecution().executedPlan()) < 600
+
+
+def test_a_large_key_set_picks_keys_of_a_wider_type(spark, frame, shuffled):
+    picked = joins.KeySet(frame([(1,), (4,)], "id int")).pick(spark.range(6))
+    assert_rows(picked, [(1,), (4,)])
+
+
 def test_running_minimum_spans_tasks(spark, shuffled):
     values = [(7919 * (number + 1)) % 1009 for number in range(500)]
     lowest = with_running_minimum(spark.range(500), ["id"], "lowest", F.expr("7919 * (id + 1) % 1009"))

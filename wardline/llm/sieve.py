@@ -1,30 +1,5 @@
-"""A blocked Bloom filter (Putze et al., 2007) made of built-in Spark functions, for thinning rows out in a scan."""
+"""The Bloom sieve, which the corpus operators share with the joins of clinical tables."""
 
-from __future__ import annotations
+from wardline.operators.sieve import MAX_SIEVE_BYTES, sift
 
-import math
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-MAX_SIEVE_BYTES = 32 << 20
-# A hash sets so many bits, all in one 64-bit word. Its low bits choose them, six each, and the others the word.
-PROBES = 6
-WORDS_PER_PAGE = 1_024
-
-
-def sift(rows: DataFrame, wanted: DataFrame, key: str, n_wanted: int, max_bytes: int = MAX_SIEVE_BYTES) -> DataFrame:
-    """The rows whose `key`, a 64-bit hash, is among those of `wanted`, and a few others. They are not shuffled.
-
-    The filter gets a word for each of the `n_wanted` hashes, and then passes under one in 10,000 other rows. It never
-    exceeds `max_bytes` or one page; with four hashes to a word it still passes under one in 100.
-    """
-    n_words = WORDS_PER_PAGE * max(1, min(math.ceil(n_wanted / WORDS_PER_PAGE), max_bytes // (8 * WORDS_PER_PAGE)))
-    slot = f"int(shiftrightunsigned({key}, {6 * PROBES})) % {n_words}"
-    mask = " | ".join(f"shiftleft(1L, int(shiftright({key}, {6 * probe}) & 63))" for probe in range(PROBES))
-    blank = rows.sparkSession.range(n_words).selectExpr("id AS slot", "0L AS bits")
-    words = blank.union(wanted.selectExpr(slot, mask)).groupBy("slot").agg(F.bit_or("bits").alias("bits"))
-    pages = words.groupBy(F.expr(f"slot div {WORDS_PER_PAGE} AS sieve_page"))
-    pages = pages.agg(F.sort_array(F.collect_list(F.struct("slot", "bits")))["bits"].alias("sieve_words"))
-    on_page, word = f"{slot} div {WORDS_PER_PAGE} = sieve_page", f"sieve_words[{slot} % {WORDS_PER_PAGE}]"
-    return rows.join(F.broadcast(pages), F.expr(f"{on_page} AND ~{word} & ({mask}) = 0"), "left_semi")
+__all__ = ["MAX_SIEVE_BYTES", "sift"]

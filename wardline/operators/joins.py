@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardline.functions.flags import quoted
+from wardline.operators.sieve import sift
 from wardline.sources.literals import literal_frame
 from wardline.sources.workspace import materialize
 
@@ -72,7 +73,8 @@ class KeySet:
     """The distinct rows of `keys`, for picking their rows out of large tables. Nulls count as equal.
 
     Spark cannot foresee how few keys a delivery or an anti-join has. They are therefore stored and
-    measured on first use; if they fit a broadcast, the large tables are never shuffled.
+    measured on first use; if they fit a broadcast, the large tables are never shuffled. Otherwise a
+    sieve of bounded size thins a table out in its scan, and little more than the wanted rows is shuffled.
     """
 
     def __init__(self, keys: DataFrame):
@@ -97,12 +99,18 @@ class KeySet:
         lists = [F.col(name).isin(known[at : at + _KEYS_PER_LIST]) for at in range(0, len(known), _KEYS_PER_LIST)]
         return reduce(or_, lists, F.col(name).isNull() & F.lit(None in values))
 
+    def _candidates(self, keyed: DataFrame) -> DataFrame:
+        # Equal keys have equal hashes only if they are of one type.
+        common_type = self._stored.union(keyed.select("_key")).schema["_key"].dataType
+        hashed = F.xxhash64(F.col("_key").cast(common_type)).alias("_hash")
+        return sift(keyed.select("*", hashed), self._stored.select(hashed), "_hash", self._size.keys).drop("_hash")
+
     def pick(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the set."""
         keyed = rows.where(self._pushed_filter).withColumn("_key", F.struct(*self._keys.columns))
         if self._size.bytes <= _broadcast_limit(rows.sparkSession):
             return keyed.join(F.broadcast(self._stored), "_key", "left_semi").drop("_key")
-        return _shuffled_join(keyed, self._stored, ["_key"], "left_semi", keyed).drop("_key")
+        return _shuffled_join(self._candidates(keyed), self._stored, ["_key"], "left_semi", keyed).drop("_key")
 
 
 def attach(rows: DataFrame, measures: DataFrame, keys: Sequence[str] = ("patient_id",)) -> DataFrame:
