@@ -54,15 +54,19 @@ _CLUE = rf"(?i:{_NAME})|AKIA|[0-9a-f]{{32}}|://[^/]*@"
 
 
 class Finding(NamedTuple):
-    """A secret from code point `start` up to `end`. A password also has its guess cost."""
+    """A secret from code point `start` up to `end`. A password also has its guess cost.
+
+    An assignment begins `lead` code points before its secret, at the credential's name.
+    """
 
     kind: str
     start: int
     end: int
     guess_bits: float | None = None
+    lead: int = 0
 
 
-_FINDING = pa.struct(zip(Finding._fields, (pa.string(), pa.int64(), pa.int64(), pa.float64())))
+_FINDING = pa.struct(zip(Finding._fields, (pa.string(), pa.int64(), pa.int64(), pa.float64(), pa.int64())))
 
 
 def corpus_words(documents: DataFrame, max_words: int = DICTIONARY_WORDS) -> list[str]:
@@ -85,7 +89,9 @@ def _send_dictionary(documents: DataFrame, dictionary: Dictionary | None) -> Bro
 
 def _findings(text: str, min_guess_bits: float, dictionary: Dictionary) -> Iterator[Finding]:
     for kind, (pattern, shortest) in _BASE_PATTERNS.items():
-        yield from (Finding(kind, *match.span(1)) for match in pattern.finditer(text) if len(match[1]) >= shortest)
+        for match in pattern.finditer(text):
+            if len(match[1]) >= shortest:
+                yield Finding(kind, *match.span(1), lead=match.start(1) - match.start())
     for match in _CONTEXTS.finditer(text):
         value = match[match.lastindex]
         if _VARIABLE.fullmatch(value) or _SENTENCE.fullmatch(match[0]):
@@ -128,8 +134,13 @@ def find_secrets(
 
 
 def describe_findings(findings: Column) -> Column:
-    """The findings as `kind:start:end`, joined by commas."""
-    return F.array_join(F.transform(findings, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+    """The findings as `kind:start:end`, by start and then by kind, joined by commas. An assignment is given whole."""
+
+    def placed(one: Column) -> Column:
+        start, rank = one["start"] - one["lead"], F.array_position(F.lit(list(KINDS)), one["kind"])
+        return F.struct(start, rank, F.concat_ws(":", one["kind"], start, one["end"]).alias("span"))
+
+    return F.array_join(F.sort_array(F.transform(findings, placed))["span"], ",")
 
 
 def _redacted(text: str, findings: list[Finding], mask: str) -> str | None:
