@@ -1,6 +1,8 @@
 import json
 import os
+from itertools import islice, product
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -57,6 +59,33 @@ def test_an_overlap_inside_one_word_is_widened(named_encoder, library_ids):
     assert count.n_widenings > 0 and count.n_chunks > 3
 
 
+def test_a_word_is_not_encoded_anew_for_each_mark_that_follows_it(named_encoder, library_ids, monkeypatch):
+    name, encoder = named_encoder
+    marks = ["!", "?", ";", ":", '")', "***", " |"]
+    text = " ".join(word + mark for word in prose(200, "marked").split() if word.isascii() for mark in marks)
+    monkeypatch.setattr(encoder, "tokenizer", Mock(wraps=encoder.tokenizer))
+    assert encoder.encode(pa.array([text]))[0].tolist() == library_ids(name, text)
+    assert encoder.tokenizer.encode.call_count <= len(marks)
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(text=st.lists(st.sampled_from([*FRAGMENTS, *';:?"()#$%&* \n', "\u0338"]), max_size=120).map("".join))
+def test_cutting_at_marks_keeps_the_ids_of_the_whole_text(named_encoder, library_ids, text):
+    name, encoder = named_encoder
+    assert encoder.encode(pa.array([text]))[0].tolist() == library_ids(name, text)
+
+
+def test_a_large_vocabulary_is_not_encoded_over_and_over():
+    encoder = Encoder(definition(queries.PACKING_TOKENIZER))
+    words = map("".join, product("etaoinshrdlucmf", repeat=5))
+    batches = [pa.array([" ".join(islice(words, 25_000))]) for _ in range(25)]
+    first = [encoder.encode(batch)[0].tobytes() for batch in batches]
+    model, repeated = encoder._model, []
+    encoder._model = Mock(tokenize=lambda word: repeated.append(word) or model.tokenize(word))
+    assert [encoder.encode(batch)[0].tobytes() for batch in batches] == first
+    assert len(repeated) < 625_000 / 100
+
+
 def test_a_tokenizer_that_looks_back_gets_whole_texts():
     changed = json.loads(definition(queries.PACKING_TOKENIZER))
     changed["pre_tokenizer"]["add_prefix_space"] = True

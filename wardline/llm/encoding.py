@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
 import re
 from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import compress
 from pathlib import Path
 
 import numpy as np
@@ -16,10 +19,11 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from wardline.llm.memo import Memo
 from wardline.llm.tasks import cut_bytes, flat_bytes, ship_library
 
 # Together these keep the memo of a worker under about 100 MB.
-MEMO_PIECES = 600_000
+MEMO_PIECES = 1_800_000
 MEMO_PIECE_BYTES = 48
 
 # The settings under which `_piece_starts` cuts only where the tokenizer itself does.
@@ -39,6 +43,9 @@ _DROPPING_SPACES = [
 _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 # Byte-level models write a printable byte as its Latin-1 character, and the others in order from U+0100.
 _STAND_INS = {byte: 256 + rank for rank, byte in enumerate(sorted({*range(256)} - {*map(ord, ByteLevel.alphabet())}))}
+_BYTE_CHARACTERS = "".join(chr(_STAND_INS.get(byte, byte)) for byte in range(256))
+# Marks that never share a token with the letter before them.
+_STOPS = '.,;:!?")#$%&*'
 
 
 def _byte_set(pattern: bytes) -> np.ndarray:
@@ -50,9 +57,10 @@ def _cut_table() -> np.ndarray:
 
     No character that begins with a byte from C3 to DF is white space.
     """
-    visible = _byte_set(rb"[A-Za-z0-9\xC3-\xDF]")
+    stops = _byte_set(f"[{_STOPS}]".encode())
+    visible = _byte_set(rb"[A-Za-z0-9(|>\xC3-\xDF]") | stops
     at_first = np.outer(_byte_set(rb"[ \n]"), visible)
-    at_second = np.outer(_byte_set(rb"\n"), visible) | np.outer(_byte_set(rb"[A-Za-z]"), _byte_set(rb"[.,]"))
+    at_second = np.outer(_byte_set(rb"\n"), visible) | np.outer(_byte_set(rb"[A-Za-z]"), stops)
     return (at_first + 2 * at_second).astype(np.uint8).ravel()
 
 
@@ -77,7 +85,7 @@ def _steps(setting: dict | None, name: str) -> list[dict]:
 def _splits_at_words(settings: dict) -> bool:
     def is_plain(token: dict) -> bool:
         options = token["lstrip"], token["rstrip"], token["single_word"], token["normalized"]
-        return not any(options) and re.fullmatch(r"<[^\s.,]*>", token["content"]) is not None
+        return not any(options) and re.fullmatch(rf"<[^\s{_STOPS}]*>", token["content"]) is not None
 
     return (
         all(step in _LOCAL_NORMALIZERS for step in _steps(settings["normalizer"], "normalizers"))
@@ -105,31 +113,29 @@ class Encoder:
         self._keeps_spaces = [settings["pre_tokenizer"]] == _KEEPING_SPACES
         self._normalize = self.tokenizer.normalizer.normalize_str if settings["normalizer"] else str
         self._model = self.tokenizer.model
-        self._memo: dict[bytes, bytes] = {}
-
-    def _piece_ids(self, piece: str) -> list[int]:
-        if not (self.splits_at_words and _PLAIN_WORD.fullmatch(piece)):
-            return self.tokenizer.encode(piece, add_special_tokens=False).ids
-        word = self._normalize(piece if self._keeps_spaces else piece.lstrip())
-        return [token.id for token in self._model.tokenize(word.encode().decode("latin-1").translate(_STAND_INS))]
-
-    def _look_up(self, pieces: list[bytes]) -> pa.Array:
-        encoded = list(map(self._memo.get, pieces))
-        for index in [index for index, ids in enumerate(encoded) if ids is None]:
-            encoded[index] = array("I", self._piece_ids(pieces[index].decode())).tobytes()
-            if len(pieces[index]) <= MEMO_PIECE_BYTES:
-                self._memo[pieces[index]] = encoded[index]
-        if len(self._memo) > MEMO_PIECES:
-            # Frequent words are met early, so the latest third is the one to forget.
-            for _ in range(len(self._memo) - MEMO_PIECES * 2 // 3):
-                self._memo.popitem()
-        return pa.array(encoded, pa.large_binary())
+        self._memo = Memo(self._packed_ids, MEMO_PIECES, MEMO_PIECE_BYTES)
+
+    def _word_ids(self, pieces: Iterable[str]) -> Iterator[list[int]]:
+        """Plain words are respelled for the model all at once, with a full stop between them."""
+        words = map(self._normalize, pieces if self._keeps_spaces else map(str.lstrip, pieces))
+        respelled, _ = codecs.charmap_decode(".".join(words).encode(), "strict", _BYTE_CHARACTERS)
+        return ([token.id for token in tokens] for tokens in map(self._model.tokenize, respelled.split(".")))
+
+    def _piece_ids(self, pieces: list[str]) -> Iterator[list[int]]:
+        are_words = [self.splits_at_words and _PLAIN_WORD.fullmatch(piece) is not None for piece in pieces]
+        word_ids = self._word_ids(compress(pieces, are_words))
+        for piece, is_word in zip(pieces, are_words):
+            yield next(word_ids) if is_word else self.tokenizer.encode(piece, add_special_tokens=False).ids
+
+    def _packed_ids(self, pieces: pa.Array) -> pa.Array:
+        encoded = self._piece_ids(pieces.cast(pa.string()).to_numpy(False).tolist())
+        return pa.array([array("I", ids).tobytes() for ids in encoded], pa.large_binary())
 
     def encode_in_pieces(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids of the texts between `offsets`, and the bounds of their independent pieces in bytes and in ids."""
         starts = _piece_starts(data, offsets) if self.splits_at_words else np.unique(offsets)
         pieces = cut_bytes(data, starts).dictionary_encode()
-        ids, bounds = flat_bytes(self._look_up(pieces.dictionary.to_numpy(False).tolist()).take(pieces.indices))
+        ids, bounds = flat_bytes(self._memo.look_up(pieces.dictionary).take(pieces.indices))
         return ids.view(np.uint32), starts, bounds // 4
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
