@@ -1,14 +1,18 @@
 """Refreshing the patient table and merging patient updates."""
 
 from datetime import date, datetime
+from unittest.mock import patch
 
 import pytest
 
 from tests.compare import assert_matches_sql, assert_rows, run_sql
 from tests.interruption import stopped_while_saving
 from tests.sample_data import awkward_tables, ten_patients, write_tables
+from wardline.operators import joins
+from wardline.operators.changes import revise
 from wardline.plans.cohort import patient_table
 from wardline.plans.updates import patient_table_refresh, patient_upsert
+from wardline.sources.keyed_table import KeyedTable
 from wardline.statements import statement
 
 DELIVERED = ("stay", "document_data", "traitement")
@@ -72,6 +76,33 @@ def test_a_delivery_for_one_patient_rewrites_one_bucket_of_each_table(spark, tmp
     assert len(written) == len({file.parent for file in written}) == 2 < len(before) / 2
 
 
+def test_a_delivery_too_large_to_broadcast_needs_no_extra_scans_for_hot_keys(spark, awkward_dir, tmp_path, configure):
+    tables, output = awkward_tables(), str(tmp_path / "out")
+    early = write_tables(tmp_path / "early", tables | {name: tables[name][::2] for name in DELIVERED})
+    patient_table(spark, early, output_dir=output)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with patch.object(joins, "_hot_key_hashes", wraps=joins._hot_key_hashes) as census:
+        refreshed = patient_table_refresh(spark, awkward_dir, output_dir=output)
+    scanned = {file for call in census.call_args_list for file in call.args[0].inputFiles()}
+    assert not [file for file in scanned if output in file or "/patient.parquet" in file]
+    assert_matches_sql(refreshed.drop("merge_action"), statement("patient_table"), awkward_dir)
+
+
+@pytest.mark.parametrize("limit", ["10m", "-1"])
+@pytest.mark.parametrize("ids", [["A", "A", "B", "C", "E", None], ["A"], []])
+def test_only_the_given_patients_are_revised_whatever_the_sieve_lets_through(
+    spark, frame, tmp_path, configure, monkeypatch, limit, ids
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", limit)
+    monkeypatch.setattr(joins, "sift", lambda rows, *_: rows)
+    schema = "patient_id string, score int"
+    saved = KeyedTable(spark, f"{tmp_path}/scores", ["patient_id"]).replace(frame(zip("ABCD", [1, 1, None, 1]), schema))
+    scores = frame([("A", 2), ("A", 2), ("C", None), ("D", 2), ("E", None), ("F", 2), (None, 3)], schema)
+    changes = revise(saved, frame(zip(ids), "patient_id string"), lambda rows: rows.distinct(), scores)
+    possible = [("A", ("A", 1), ("A", 2)), ("B", ("B", 1), None), ("E", None, ("E", None)), (None, None, (None, 3))]
+    assert {tuple(row) for row in changes.collect()} == {change for change in possible if change[0] in ids}
+
+
 def test_a_refresh_refuses_other_definitions(spark, ten_patients_dir, awkward_dir, tmp_path):
     patient_table_refresh(spark, ten_patients_dir, output_dir=str(tmp_path))
     with pytest.raises(ValueError, match="code sets and weights"):

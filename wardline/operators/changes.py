@@ -27,7 +27,7 @@ def accumulate(saved: KeyedTable, rows: DataFrame, summarize: Callable[[DataFram
     if saved.is_new():
         saved.replace(delivered)
     else:
-        known = KeySet(delivered.select(*saved.keys)).pick(saved.read_around(delivered))
+        known = KeySet(delivered.select(*saved.keys)).pick(saved.read_around(delivered), unique=True)
         saved.upsert(materialize(summarize(known.unionByName(delivered))))
     return delivered.select("patient_id")
 
@@ -37,7 +37,8 @@ def revise(
 ) -> DataFrame:
     """The changes that come of working some patients out anew, as `build` of their rows in the `inputs`.
 
-    If nothing has been saved yet, everyone is worked out.
+    Each table is scanned once. That may let a few other patients through, with only some of their rows, so what
+    is worked out for them is dropped at the end. If nothing has been saved yet, everyone is worked out.
     """
     ids = patients.select("patient_id")
     concerned = KeySet(ids)
@@ -46,13 +47,13 @@ def revise(
         return rows.select("patient_id", F.struct("*").alias(name))
 
     def their_rows(table: KeyedTable | DataFrame) -> DataFrame:
-        return concerned.pick(table.read_around(ids) if isinstance(table, KeyedTable) else table)
+        return concerned.narrow(table.read_around(ids) if isinstance(table, KeyedTable) else table)
 
     if saved.is_new():
         everyone = build(*(table.read() if isinstance(table, KeyedTable) else table for table in inputs))
         return materialize(whole_rows(everyone, "new").withColumn("old", F.when(F.lit(False), F.col("new"))))
     old, new = whole_rows(their_rows(saved), "old"), whole_rows(build(*map(their_rows, inputs)), "new")
-    return materialize(old.join(new, "patient_id", "full").where("NOT old <=> new"))
+    return materialize(concerned.pick(old.join(new, "patient_id", "full").where("NOT old <=> new"), unique=True))
 
 
 def merge_action() -> Column:

@@ -43,9 +43,11 @@ def _hot_key_hashes(rows: DataFrame, keys: list[str]) -> list[int]:
     return [row.key for row in hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
 
 
-def _shuffled_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, census: DataFrame) -> DataFrame:
-    """Salt the rows of hot keys, and copy only those keys' lookup rows for each salt."""
-    hot = [] if rows.isStreaming else _hot_key_hashes(census, keys)
+def _shuffled_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, census: DataFrame | None
+) -> DataFrame:
+    """Salt the rows of the keys that are hot in `census`, and copy only those keys' lookup rows for each salt."""
+    hot = [] if census is None or rows.isStreaming else _hot_key_hashes(census, keys)
     if not hot:
         return rows.join(lookup, keys, how)
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -99,18 +101,31 @@ class KeySet:
         lists = [F.col(name).isin(known[at : at + _KEYS_PER_LIST]) for at in range(0, len(known), _KEYS_PER_LIST)]
         return reduce(or_, lists, F.col(name).isNull() & F.lit(None in values))
 
+    def _fits_broadcast(self) -> bool:
+        return self._size.bytes <= _broadcast_limit(self._keys.sparkSession)
+
+    def _keyed(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self._pushed_filter).withColumn("_key", F.struct(*self._keys.columns))
+
     def _candidates(self, keyed: DataFrame) -> DataFrame:
+        if self._fits_broadcast():
+            return keyed.join(F.broadcast(self._stored), "_key", "left_semi")
         # Equal keys have equal hashes only if they are of one type.
         common_type = self._stored.union(keyed.select("_key")).schema["_key"].dataType
         hashed = F.xxhash64(F.col("_key").cast(common_type)).alias("_hash")
         return sift(keyed.select("*", hashed), self._stored.select(hashed), "_hash", self._size.keys).drop("_hash")
 
-    def pick(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key is in the set."""
-        keyed = rows.where(self._pushed_filter).withColumn("_key", F.struct(*self._keys.columns))
-        if self._size.bytes <= _broadcast_limit(rows.sparkSession):
-            return keyed.join(F.broadcast(self._stored), "_key", "left_semi").drop("_key")
-        return _shuffled_join(self._candidates(keyed), self._stored, ["_key"], "left_semi", keyed).drop("_key")
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is in the set, and perhaps those of a few other keys, in one scan and with no shuffle."""
+        return self._candidates(self._keyed(rows)).drop("_key")
+
+    def pick(self, rows: DataFrame, unique: bool = False) -> DataFrame:
+        """The rows whose key is in the set. If their keys are `unique`, they need no second scan for hot ones."""
+        keyed = self._keyed(rows)
+        picked = self._candidates(keyed)
+        if not self._fits_broadcast():
+            picked = _shuffled_join(picked, self._stored, ["_key"], "left_semi", None if unique else keyed)
+        return picked.drop("_key")
 
 
 def attach(rows: DataFrame, measures: DataFrame, keys: Sequence[str] = ("patient_id",)) -> DataFrame:
