multimorbidity_patterns: grow each pattern from its rarest stems

Symptom: The search for frequent combinations shuffled over three times the size of its input.
Evidence: On 0.01 GB, about 24 of 34 MB were shuffled while growing patterns; stems were taken alphabetically, so a common one carried its rare partners through further passes.
Fix: Each pattern takes its frequent stems in ascending order of carriers, so rows end sooner and more of them merge; stems are sorted once, for the result.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 934 -> 561 s, shuffle 2.21 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 201 -> 151 MB; at 6 GB of input CPU 3019 -> 2160 s, shuffle 11.80 -> 8.19 GB, spill 0.00 -> 0.00 GB, read 2.40 -> 2.40 GB, longest task 49 -> 52 s, peak JVM execution memory of a task 806 -> 537 MB; with hot keys, at 1 GB of input CPU 732 -> 733 s, shuffle 1.56 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 117 -> 113 MB.

@@ -1,8 +1,11 @@
 """All frequent combinations of diagnoses, by pattern growth over projected databases (Han et al., 2000).
 
-A row stands for the patients who carry a pattern and have the same `later` stems, those that sort after it. Each
+A row stands for the patients who carry a pattern and have the same `later` stems, those that may still extend it. Each
 pass counts the patterns that are one stem longer and keeps only the stems that led to a frequent one. Counts
 combine before the shuffle and equal rows merge, so a very common stem overloads no task.
+
+A pattern takes its rarest stems first. Those have few frequent partners, so most rows end early, and the common
+stems that are left for later make rows that merge.
 """
 
 from __future__ import annotations
@@ -28,7 +31,8 @@ def _extensions(rows: DataFrame, min_carriers: int) -> DataFrame:
 
 def _projected(rows: DataFrame, extensions: DataFrame) -> DataFrame:
     """The rows of the patterns that are one stem longer."""
-    options = extensions.groupBy("pattern").agg(F.sort_array(F.collect_list("stem")).alias("frequent"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("patients", "stem")))["stem"]
+    options = extensions.where("stem IS NOT NULL").groupBy("pattern").agg(rarest_first.alias("frequent"))
     narrowed = lookup_join(rows, options.where("size(frequent) > 1"), ["pattern"], "inner")
     narrowed = narrowed.withColumn("later", F.array_intersect("frequent", "later"))
     steps = narrowed.select("*", F.posexplode("later").alias("place", "stem")).where("place + 1 < size(later)")
@@ -51,7 +55,8 @@ def frequent_patterns(patients: DataFrame, stems: Column, min_patients: int, one
         rows = _projected(rows, levels[-1])
         levels.append(_extensions(rows, min_carriers))
 
-    found = reduce(DataFrame.union, levels).selectExpr("array_append(pattern, stem) AS stems", "patients", "events")
+    in_order = F.sort_array(F.array_append("pattern", F.col("stem")))
+    found = reduce(DataFrame.union, levels).select(in_order.alias("stems"), "patients", "events")
     members = found.where("size(stems) > 1").withColumn("stem", F.explode("stems"))
     with_shares = lookup_join(members, levels[0].selectExpr("stem", f"patients / {n} AS share"), ["stem"], "inner")
     by_chance = F.aggregate(F.sort_array(F.collect_list("share")), F.lit(float(n)), lambda total, share: total * share)
