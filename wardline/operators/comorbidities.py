dictionary_comorbidities: count matches by disease id, not by name

Symptom: The counting stage holds the most memory of the job, so it is the first to spill as its tasks grow.
Evidence: At 0.10 GB it took 18 s of task time, over half of the job's; its stacked object aggregates sort every match with the dictionary and disease names in both key and value.
Fix: Diseases are numbered once, matches are counted by that id, and the names are joined to the finished counts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 712 -> 625 s, shuffle 1.71 -> 1.64 GB, spill 0.09 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 147 -> 147 MB; at 6 GB of input CPU 2646 -> 2156 s, shuffle 10.63 -> 10.28 GB, spill 7.65 -> 3.24 GB, read 2.38 -> 2.38 GB, longest task 37 -> 26 s, peak JVM execution memory of a task 285 -> 285 MB; with hot keys, at 1 GB of input CPU 615 -> 502 s, shuffle 1.43 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 147 -> 147 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.codes import CodeSet
@@ -13,6 +13,7 @@ from wardline.operators.diagnoses import coded_hospitalizations
 from wardline.operators.history import HistoryProfile
 from wardline.operators.hospitalizations import ADMISSION, cohort_history, is_history, pick_index
 from wardline.operators.joins import lookup_join
+from wardline.sources.workspace import materialize
 
 
 class DiseaseFlags:
@@ -26,24 +27,35 @@ class DiseaseFlags:
         return {disease: bits.has(code_set) for disease, code_set in self._diseases.items()}
 
 
+def _with_disease_ids(entries: DataFrame) -> DataFrame:
+    """Add a `disease_id` per dictionary and disease. The ids are arbitrary, and stored so that all readers agree."""
+    first_entry = F.min("entry_id").over(Window.partitionBy("dictionary_name", "disease"))
+    numbered = entries.withColumn("entry_id", F.monotonically_increasing_id())
+    return materialize(numbered.select(*entries.columns, first_entry.alias("disease_id")))
+
+
 def dictionary_matches(stays: DataFrame, diagnoses: DataFrame, entries: DataFrame) -> DataFrame:
     """Per dictionary, disease and cohort patient: the history hospitalisations and codes that match it exactly.
 
     The result has a row per match rather than a column per disease, so dictionaries may be any size.
     Unlisted codes go before the first shuffle; a code is copied for its diseases only within the cohort.
+    Counting sorts those copies several times, so they carry an id, and the names are added to the counts.
     """
     listed = entries.where(F.col("code") != "").withColumnRenamed("code", "concept_code").drop("label")
+    listed = _with_disease_ids(listed)
     relevant = lookup_join(diagnoses, listed.select("concept_code").distinct(), ["concept_code"], "left_semi")
     history = cohort_history(stays, coded_hospitalizations(stays, relevant))
     codes = history.withColumn("concept_code", F.explode("codes"))
-    return (
-        lookup_join(codes, listed, ["concept_code"], "inner", census=diagnoses)
-        .groupBy("dictionary_name", "disease", "patient_id")
+    counts = (
+        lookup_join(codes, listed.select("concept_code", "disease_id"), ["concept_code"], "inner", census=diagnoses)
+        .groupBy("disease_id", "patient_id")
         .agg(
             F.count_distinct("hosp_id", "centre").alias("hospitalizations"),
             F.size(F.collect_set("concept_code")).cast("long").alias("codes"),
         )
     )
+    named = counts.join(listed.select("disease_id", "dictionary_name", "disease").distinct(), "disease_id")
+    return named.select("dictionary_name", "disease", "patient_id", "hospitalizations", "codes")
 
 
 def counts_under_rules(stays: DataFrame, diagnoses: DataFrame, diseases: Mapping[str, CodeSet]) -> DataFrame:
