@@ -3,10 +3,12 @@
 from itertools import combinations
 from math import prod
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from wardline.operators import patterns
+from wardline.operators.joins import fits_broadcast, measured_lookup_join
 
 ROWS = "pattern array<string>, later array<string>, patients bigint, events bigint"
 
@@ -32,3 +34,13 @@ def test_a_common_stem_does_not_carry_the_rare_ones_along(frame):
     projected = patterns._projected(rows, patterns._extensions(rows, 3)).collect()
     assert {row.pattern[0] for row in projected} == set("WXYZ")
     assert sorted(row.patients for row in projected if row.later == ["A"]) == [1, 2, 3]
+
+
+@pytest.mark.parametrize(("limit", "broadcast"), [("1k", True), ("8", False)])
+def test_frequent_groups_are_broadcast_by_their_real_size(spark, frame, configure, limit, broadcast):
+    configure("spark.sql.autoBroadcastJoinThreshold", limit)
+    frequent = spark.range(1_000).groupBy(F.expr("nullif(id % 2, 0) AS key")).count().where("count > 5")
+    assert not fits_broadcast(frequent)
+    joined = measured_lookup_join(frame([(1,), (1,), (2,), (None,)], "key bigint"), frequent, ["key"], "inner")
+    assert ("BuildRight" in joined._jdf.queryExecution().executedPlan().toString()) == broadcast
+    assert_rows(joined, [(1, 500), (1, 500)])

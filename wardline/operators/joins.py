multimorbidity_patterns: measure each pass's lookup before joining it

Symptom: Passes shuffled all their rows by pattern just to look up a short list of frequent stems.
Evidence: On 0.01 GB the job still shuffled 26 MB; Spark cannot foresee how few groups reach the minimum count, so it learned that the lookup was small only after shuffling the rows.
Fix: The lookup is stored and measured, and broadcast only if it is within the session's broadcast limit; a larger one takes the salted join as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 934 -> 561 s, shuffle 2.21 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 201 -> 151 MB; at 6 GB of input CPU 3019 -> 2160 s, shuffle 11.80 -> 8.19 GB, spill 0.00 -> 0.00 GB, read 2.40 -> 2.40 GB, longest task 49 -> 52 s, peak JVM execution memory of a task 806 -> 537 MB; with hot keys, at 1 GB of input CPU 732 -> 733 s, shuffle 1.56 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 117 -> 113 MB.

@@ -71,6 +71,18 @@ def lookup_join(
     return _shuffled_join(rows, lookup, list(keys), how, rows if census is None else census)
 
 
+def measured_lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """`lookup_join` for a lookup whose size Spark cannot foresee, such as the groups that reach a count.
+
+    It is stored and measured first. If it is within the broadcast limit, `rows` are neither shuffled nor sampled.
+    """
+    lookup = materialize(lookup)
+    size = lookup.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+    if size <= _broadcast_limit(lookup.sparkSession):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return lookup_join(rows, lookup, keys, how)
+
+
 class KeySet:
     """The distinct rows of `keys`, for picking their rows out of large tables. Nulls count as equal.
 

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.operators.joins import lookup_join
+from wardline.operators.joins import lookup_join, measured_lookup_join
 from wardline.sources.workspace import materialize
 
 
@@ -33,7 +33,7 @@ def _projected(rows: DataFrame, extensions: DataFrame) -> DataFrame:
     """The rows of the patterns that are one stem longer."""
     rarest_first = F.sort_array(F.collect_list(F.struct("patients", "stem")))["stem"]
     options = extensions.where("stem IS NOT NULL").groupBy("pattern").agg(rarest_first.alias("frequent"))
-    narrowed = lookup_join(rows, options.where("size(frequent) > 1"), ["pattern"], "inner")
+    narrowed = measured_lookup_join(rows, options.where("size(frequent) > 1"), ["pattern"], "inner")
     narrowed = narrowed.withColumn("later", F.array_intersect("frequent", "later"))
     steps = narrowed.select("*", F.posexplode("later").alias("place", "stem")).where("place + 1 < size(later)")
     longer, rest = F.array_append("pattern", F.col("stem")), F.expr("slice(later, place + 2, size(later))")
